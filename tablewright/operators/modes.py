@@ -1,0 +1,35 @@
+"""The commonest value of many columns at once, without holding a column's values in one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.functions.columns import NUMERIC_KINDS, Names, as_list, column, column_kinds, columns, constant
+from tablewright.operators.cleaning import blank_nan
+
+
+def commonest_values(df: DataFrame, names: Sequence[str], by: Names = ()) -> DataFrame:
+    """``by``, ``col_name``, ``n_values`` and ``mode`` (as text), for each group and column with a value.
+
+    On a tie the lowest value wins: numbers by value, text by code point, false before true.
+    """
+    kinds, groups = column_kinds(df), columns(as_list(by))
+    # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
+    values = [(column(name) + 0 if kinds[name] == "float" else column(name)).cast("string") for name in names]
+    cells = blank_nan(df).select(
+        *groups, F.posexplode(F.array(*values).cast("array<string>")).alias("_col_no", "_value")
+    )
+    counts = (
+        cells.where(F.col("_value").isNotNull())
+        .groupBy(*groups, "_col_no", "_value")
+        .agg(F.count("*").alias("_count"))
+    )
+    is_number = F.get(constant([kinds[name] in NUMERIC_KINDS for name in names], "array<boolean>"), "_col_no")
+    preference = F.struct(-F.col("_count"), F.when(is_number, F.col("_value").cast("double")), "_value")
+    return (
+        counts.groupBy(*groups, "_col_no")
+        .agg(F.sum("_count").alias("n_values"), F.min(preference)["_value"].alias("mode"))
+        .withColumn("col_name", F.get(constant(list(names), "array<string>"), "_col_no"))
+        .select(*groups, "col_name", "n_values", "mode")
+    )
