@@ -2,9 +2,9 @@
 
 ACCOUNTS_WITHOUT_NAN = """(
     SELECT * REPLACE (
-        nullif(checking, 'nan'::DOUBLE) AS checking,
-        nullif(savings, 'nan'::DOUBLE) AS savings,
-        nullif(credit_limit, 'nan'::DOUBLE) AS credit_limit)
+        CASE WHEN NOT isnan(checking) THEN checking END AS checking,
+        CASE WHEN NOT isnan(savings) THEN savings END AS savings,
+        CASE WHEN NOT isnan(credit_limit) THEN credit_limit END AS credit_limit)
     FROM account_rows)"""
 
 FINITE_ACCOUNTS = """(

@@ -8,7 +8,7 @@ SPECIMEN_CELLS = f"""(
     SELECT specimen_id, class_name, unnest(range(11)) AS col_no,
         unnest(string_split('{TEXT_FEATURES}, lobe_count', ', ')) AS col_name,
         unnest([{TEXT_FEATURES}, NULL]) AS category_str,
-        unnest(list_resize([]::DOUBLE[], 10) || [nullif(lobe_count, 'nan'::DOUBLE)]) AS category_num
+        unnest(list_resize([]::DOUBLE[], 10) || [CASE WHEN NOT isnan(lobe_count) THEN lobe_count END]) AS category_num
     FROM specimens)"""
 
 READABLE_IMAGES = """(

@@ -3,7 +3,7 @@
 from tablewright.queries.datasets_sql import ACCOUNT_KINDS, ACCOUNTS_WITHOUT_NAN
 
 EXPORT_ACCOUNTS_CSV = f"""
-SELECT * REPLACE (
+SELECT * EXCLUDE (row_id) REPLACE (
     {", ".join(f"nullif({name}, '') AS {name}" for name, kind in ACCOUNT_KINDS.items() if kind == "text")})
 FROM {ACCOUNTS_WITHOUT_NAN}
 """

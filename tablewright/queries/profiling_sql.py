@@ -15,22 +15,31 @@ OUTLYING_CELLS = f"""(
     WINDOW own AS (PARTITION BY col_name)
     QUALIFY number < lower_fence OR number > upper_fence)"""
 
-TABLE_OVERVIEW = f"WITH source AS {ACCOUNTS_WITHOUT_NAN} " + " UNION ALL ".join(
-    f"""SELECT '{name}' AS col_name, {col_no} AS col_no, '{kind}' AS col_type, count(*) AS n_rows,
-        {len(ACCOUNT_KINDS)} AS n_cols, count(DISTINCT {name}) AS n_distinct FROM source"""
-    for col_no, (name, kind) in enumerate(ACCOUNT_KINDS.items())
-)
+
+def _for_each_column(select: str, kinds: tuple[str, ...] = ("integer", "float", "boolean", "text")) -> str:
+    return " UNION ALL ".join(
+        select.format(name=name, kind=kind, col_no=col_no)
+        for col_no, (name, kind) in enumerate(ACCOUNT_KINDS.items())
+        if kind in kinds
+    )
+
+
+TABLE_OVERVIEW = f"WITH source AS {ACCOUNTS_WITHOUT_NAN}" + _for_each_column("""
+SELECT '{name}' AS col_name, {col_no} AS col_no, '{kind}' AS col_type, count(*) AS n_rows, 14 AS n_cols,
+    count(DISTINCT {name}) AS n_distinct
+FROM source
+""")
 
 DUPLICATE_COUNTS = f"""
 SELECT row_id NOT IN (SELECT row_id FROM {FIRST_COPIES}) AS is_duplicate, count(*) AS n_rows
 FROM account_rows GROUP BY 1
 """
 
-MISSING_VALUE_REPORT = f"""
-SELECT col_name, count(*) - count(number) - count(word) AS n_missing,
-    n_missing / count(*) AS missing_rate, missing_rate > 0.5 AS is_high
-FROM {FINITE_CELLS} GROUP BY col_name
-"""
+MISSING_VALUE_REPORT = f"WITH source AS {FINITE_ACCOUNTS}" + _for_each_column("""
+SELECT '{name}' AS col_name, count(*) - count({name}) AS n_missing,
+    n_missing / nullif(count(*), 0) AS missing_rate, coalesce(missing_rate > 0.5, false) AS is_high
+FROM source
+""")
 
 MISSING_BY_GROUP = f"""
 SELECT tier, col_name, count(number) + count(word) AS n_present, count(*) - n_present AS n_missing
@@ -41,12 +50,15 @@ NEGATIVE_VALUE_REPORT = f"""
 SELECT col_name, count(*) AS n_negative FROM {FINITE_CELLS} WHERE number < 0 GROUP BY col_name
 """
 
-DESCRIBE_NUMERIC_COLUMNS = f"""
-SELECT col_name, count(number) AS n_values, avg(number) AS mean, stddev_samp(number) AS std,
-    min(number) AS min_value, quantile_cont(number, 0.25) AS q1, median(number) AS median,
-    quantile_cont(number, 0.75) AS q3, max(number) AS max_value
-FROM {FINITE_CELLS} WHERE col_type IN ('integer', 'float') GROUP BY col_name
-"""
+DESCRIBE_NUMERIC_COLUMNS = f"WITH source AS {FINITE_ACCOUNTS}" + _for_each_column(
+    """
+    SELECT '{name}' AS col_name, count(number) AS n_values, avg(number) AS mean, stddev_samp(number) AS std,
+        min(number) AS min_value, quantile_cont(number, 0.25) AS q1, median(number) AS median,
+        quantile_cont(number, 0.75) AS q3, max(number) AS max_value
+    FROM (SELECT {name}::DOUBLE AS number FROM source)
+    """,
+    kinds=("integer", "float"),
+)
 
 OUTLIER_SUMMARY = f"""
 SELECT col_name, q1, q3, lower_fence, upper_fence, count(*) AS n_outliers FROM {OUTLYING_CELLS} GROUP BY ALL

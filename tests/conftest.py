@@ -5,6 +5,7 @@ import pytest
 
 from tablewright.runtime import get_session
 from tests import odd_rows
+from tests.plain import StoredModel
 from tests.support import with_tables
 
 
@@ -56,3 +57,8 @@ def empty_dir(data_dir, tmp_path_factory) -> str:
 def any_dir(request) -> str:
     """In turn: the given tables, the made-up awkward ones, and tables without rows."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def stored_model(data_dir) -> StoredModel:
+    return StoredModel(data_dir)

@@ -8,15 +8,15 @@ from tests.support import INF, NAN
 START = datetime(2025, 3, 30, 2, 30)
 NUMBERS = [None, NAN, INF, -INF, -0.0, 0.0, -3.5, 1e12, *[10.0, 11.25, 12.0, 12.5, 14.0] * 3]
 TEXTS = [
-    *(None, None, "", " ", "NA", "null", "basic", "Basic", "plus", "é", "é", "😀a😀-b", "#hash"),
+    *(None, None, "", " ", "NA", "null", "basic", "Basic", "plus", "é", "e\u0301", "😀a😀-b", "#hash"),
     *('say "hi", ok', "back\\slash\\", "two\nlines", "two\r\nlines", "lone\rreturn", " padded ", '"', "a\x00b"),
     *("$1,200.50", "$5\n", "$,", "$,.5", "$8.", "-$5.00", "(5)", "1e5", "1d", "10-20", "inf", ".", "-.5", "+7"),
     *("a007b12", "000", "٣ kg", "9" * 30, "03-14-1990", "03141990", "3--", "1-2-3-4-5", "7"),
     *("https://shop.example/7", "HTTP://a.example", " https://x", "https://", "https://https://x", "httpſ://x"),
 ]
 SENTENCES = [
-    *(None, "", " \t\n", " ", "​", "[MASK]", "a[MASK]b [MASK][SEP] [mask] [MA​SK] [PAD]"),
-    *("Theol, THEOL théol théol!", "flo sko nu\x0btal\x85mo", "水火 😀 x😀 ##flo $10.50 —"),
+    *(None, "", " \t\n", "\u00a0", "\u200b", "[MASK]", "a[MASK]b [MASK][SEP] [mask] [MA\u200bSK] [PAD]"),
+    *("Theol, THEOL théol the\u0301ol!", "flo\u00a0sko\u2003nu\x0btal\x85mo", "水火 😀 x😀 ##flo $10.50 —"),
     *("a" * 100 + " " + "a" * 101, "theol flo " * 300, "sko nu tal " * 90, "pair " * 255, "Parain Doukleol sur"),
 ]
 
@@ -190,8 +190,8 @@ def delimited_files() -> list[dict]:
     payloads = [
         text.encode(),
         text.encode("utf-8-sig"),
-        ("﻿\r\n\n" + text.replace(",", ";") + "😀").encode("utf-16-le"),
-        ("﻿" + text.replace(",", "\t") + "ĀਊĀ").encode("utf-16-be"),
+        ("\ufeff\r\n\n" + text.replace(",", ";") + "😀").encode("utf-16-le"),
+        ("\ufeff" + text.replace(",", "\t") + "Ā\u0a0aĀ").encode("utf-16-be"),
         text.encode("latin-1"),
         text.encode("utf-16")[:-1],
         b"\xef\xbb\xbf" + text.encode("latin-1"),
@@ -213,7 +213,7 @@ def delimited_files() -> list[dict]:
 
 
 def documents() -> list[dict]:
-    texts = [*SENTENCES, "<|endoftext|> it's  two  spaces \n\n tab\t ", "end  ", "Next", "﻿mark\x00\r\n"]
+    texts = [*SENTENCES, "<|endoftext|> it's  two  spaces \n\n tab\t ", "end  ", "Next", "\ufeffmark\x00\r\n"]
     return [{"doc_id": no, "text": text} for no, text in enumerate(texts * 2)]
 
 

@@ -15,7 +15,7 @@ def queries_with_sql():
         if found.name.endswith("_sql"):
             statements, jobs = import_module(found.name), import_module(found.name.removesuffix("_sql"))
             for name, query in inspect.getmembers(jobs, inspect.isfunction):
-                if hasattr(statements, name.upper()):
+                if query.__module__ == jobs.__name__ and hasattr(statements, name.upper()):
                     yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
