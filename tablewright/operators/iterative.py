@@ -49,11 +49,7 @@ def fill_iterative(
     """
     names = numeric_columns(df, key) if names is None else as_list(names)
     table = df.withColumns({name: finite_or_null(column(name).cast("double")) for name in names})
-    profile = per_column(
-        table,
-        names,
-        lambda _, value: {"n_values": F.count(value), "n_rows": F.count("*"), "mean": F.avg(value), "largest": F.max(F.abs(value))},
-    )
+    profile = per_column(table, names, _profile)
     observed = dict(enumerate(profile.where("n_values > 0").collect(), start=1))
     incomplete = [no for no, found in observed.items() if found.n_values < found.n_rows]
     targets = sorted(incomplete, key=lambda no: -observed[no].n_values)
@@ -74,6 +70,16 @@ def fill_iterative(
     return estimates.withColumns(filled).select(columns(df.columns))
 
 
+def _profile(_: str, value: Column) -> dict[str, Column]:
+    return {
+        "n_values": F.count(value),
+        "n_rows": F.count("*"),
+        # Rounding in the mean of a constant column would make its gaps look like a signal.
+        "mean": F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value)),
+        "largest": F.max(F.abs(value)),
+    }
+
+
 def _rounded(value: Column, decimals: int | None) -> Column:
     if decimals is None:
         return value

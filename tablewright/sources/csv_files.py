@@ -11,10 +11,11 @@ from tablewright.functions.columns import Names, column, column_kinds
 
 # A file with quoted line breaks is read by a single task, so no file may grow without bound.
 MAX_ROWS_PER_FILE = 1_000_000
-# Spark's defaults escape with a backslash, trim spaces and rewrite line breaks inside quotes.
+# Spark's defaults escape with a backslash, trim spaces, and alter line breaks and NULs inside quotes.
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -71,7 +71,15 @@ class StreamJob(ABC):
 
 def upsert_into(table: KeyedTable, aggregates: DataFrame) -> DataStreamWriter:
     """Merge the groups that each batch changed into a stored table."""
-    return aggregates.writeStream.outputMode("update").foreachBatch(lambda changed, batch_id: table.merge(changed, batch_id))
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        if table.has_version(batch_id):
+            # The table has this batch already, but Spark stores the state only if the batch is computed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.merge(changed, batch_id)
+
+    return aggregates.writeStream.outputMode("update").foreachBatch(upsert)
 
 
 @contextmanager

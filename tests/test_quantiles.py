@@ -35,7 +35,7 @@ def test_quantiles_are_exact_however_often_bins_are_narrowed(spark, monkeypatch,
     for name, found in exact_quantiles(df, list(COLUMNS), PROBABILITIES).items():
         n_values, expected = expected_for(name)
         assert found.n_values == n_values
-        assert list(found.values) == pytest.approx(expected, rel=1e-15, abs=1e-320)
+        assert list(found.values) == [value and pytest.approx(value, rel=1e-15, abs=1e-320) for value in expected]
 
 
 def test_quantiles_by_group_are_exact(spark):
