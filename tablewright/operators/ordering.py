@@ -7,18 +7,17 @@ through. That summary has at most two rows per range, so it can be broadcast, an
 is shuffled once. The cuts are literals in the plan: a task that is run again sees the same ranges.
 """
 
-import json
 import math
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tablewright.functions.columns import Names, as_list, column, columns
+from tablewright.functions.columns import Names, as_list, column, columns, quoted
 
 ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 100_000
+MAX_RANGES = 1 << 17
 SAMPLED_KEYS_PER_RANGE = 30
 MIN_SAMPLED_KEYS = 2_000
 RANGE = "_range"
@@ -29,9 +28,10 @@ MICROSECONDS = {
 
 
 def range_count(df: DataFrame, n_rows: int) -> int:
-    """How many ranges keep all cores busy and each range at a size that one task sorts easily."""
+    """The power of two of ranges that keeps all cores busy and each range easy for one task to sort."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return min(MAX_RANGES, max(2, cores, math.ceil(n_rows / ROWS_PER_RANGE)))
+    wanted = max(2, cores, math.ceil(n_rows / ROWS_PER_RANGE))
+    return min(MAX_RANGES, 1 << (wanted - 1).bit_length())
 
 
 class RangeWindow:
@@ -112,12 +112,12 @@ class RangeWindow:
 
     def with_columns(self, results: Mapping[str, Column]) -> DataFrame:
         """The table with columns added or replaced by expressions over this window's columns."""
-        cuts, n_cuts = self._choose_cuts()
         key = F.struct(*columns([*self._group, *self._order]))
-        ranged = self._df.withColumn(RANGE, _count_below(cuts, n_cuts, lambda cut: cut < key))
+        cuts = self._choose_cuts(key)
+        ranged = _with_range(self._df, key, [cut.as_json for cut in cuts])
         piece = [RANGE, *self._group]
         summary = (
-            self._rows_of_cut_groups(ranged, cuts, n_cuts)
+            self._rows_of_cut_groups(ranged, cuts)
             .groupBy(*columns(piece))
             .agg(*(partial.alias(name) for name, partial in self._per_range.items()))
             .select(
@@ -128,7 +128,7 @@ class RangeWindow:
         same_piece = [column(name).eqNullSafe(F.col(f"_piece_{number}")) for number, name in enumerate(piece)]
         kept = dict(zip(self._df.columns, columns(self._df.columns), strict=True))
         return (
-            ranged.repartitionById(n_cuts + 1, RANGE)
+            ranged.repartitionById(len(cuts) + 1, RANGE)
             .withColumns(self._within_range)
             .join(F.broadcast(summary), same_piece, "left")
             .select(*(value.alias(name) for name, value in {**kept, **results}.items()))
@@ -158,44 +158,40 @@ class RangeWindow:
     def _ranges_before(self, direction: Callable[[Column], Column]) -> WindowSpec:
         return self._pieces.orderBy(direction(F.col(RANGE))).rowsBetween(Window.unboundedPreceding, -1)
 
-    def _choose_cuts(self) -> tuple[Column, int]:
-        """Evenly spaced keys from a sample of bounded size, as a sorted array literal, and their number."""
-        keys = self._keys_like.select(F.struct(*columns([*self._group, *self._order])).alias("key"))
+    def _choose_cuts(self, key: Column) -> list[Row]:
+        """Evenly spaced keys from a sample of bounded size, in order, each with the hash of its group."""
+        keys = self._keys_like.select(key.alias("key"))
         n_rows = keys.count()
         n_ranges = range_count(keys, n_rows)
         share = max(MIN_SAMPLED_KEYS, SAMPLED_KEYS_PER_RANGE * n_ranges) / max(n_rows, 1)
-        sample = keys.sample(min(share, 1.0), seed=0).agg(F.sort_array(F.collect_list("key")).alias("keys"))
-        spaced = F.transform(
-            F.sequence(F.lit(1), F.lit(n_ranges - 1)),
-            lambda cut_no: F.get("keys", (cut_no / n_ranges * F.size("keys")).cast("int")),
+        group = "".join(f", cut.{quoted(name)}" for name in self._group)
+        return (
+            keys.sample(min(share, 1.0), seed=0)
+            .selectExpr("sort_array(collect_list(key)) AS keys")
+            .selectExpr(f"explode(transform(sequence(1, {n_ranges - 1}), no -> get(keys, int(no / {n_ranges} * size(keys))))) AS cut")
+            .select(F.to_json("cut", MICROSECONDS).alias("as_json"), F.expr(f"xxhash64(0{group}) AS group_hash"))
+            .collect()
         )
-        [[as_json]] = sample.select(F.to_json(F.array_compact(spaced), MICROSECONDS)).collect()
-        cuts = F.from_json(F.lit(as_json), ArrayType(keys.schema["key"].dataType), MICROSECONDS)
-        return cuts, len(json.loads(as_json))
 
-    def _rows_of_cut_groups(self, ranged: DataFrame, cuts: Column, n_cuts: int) -> DataFrame:
-        """Only a group that a cut falls in can lie in more than one range."""
+    def _rows_of_cut_groups(self, ranged: DataFrame, cuts: list[Row]) -> DataFrame:
+        """Only a group that a cut falls in can lie in more than one range. A chance match does no harm."""
         if not self._group:
             return ranged
-
-        def group_of(cut: Column) -> Column:
-            return F.struct(*(cut[name].alias(name) for name in self._group))
-
-        group = F.struct(*columns(self._group))
-        next_cut = F.get(cuts, _count_below(cuts, n_cuts, lambda cut: group_of(cut) < group))
-        return ranged.where(group_of(next_cut) == group)
-
-
-def _count_below(cuts: Column, n_cuts: int, is_below: Callable[[Column], Column]) -> Column:
-    """How many of the sorted cuts lie below a row, found by bisection."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(n_cuts, 1).bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda count, stride: F.when(
-            (count + stride <= n_cuts) & is_below(F.get(cuts, count + stride - 1)), count + stride
-        ).otherwise(count),
-    )
+        hashes = ", ".join(sorted({f"{cut.group_hash}L" for cut in cuts}))
+        return ranged.where(f"xxhash64(0, {', '.join(map(quoted, self._group))}) IN ({hashes})")
+
+
+def _with_range(df: DataFrame, key: Column, cuts: list[str | None]) -> DataFrame:
+    """Add how many cuts lie below each row's key, by a bisection that is unrolled so that it is compiled."""
+    ranged = df.withColumns({"_key": key, RANGE: F.lit(0)})
+    cut_type = ArrayType(ranged.schema["_key"].dataType)
+    stride = len(cuts) + 1
+    while stride > 1:
+        middles = ", ".join(cut or "null" for cut in cuts[stride // 2 - 1 :: stride])
+        middle = F.get(F.from_json(F.lit(f"[{middles}]"), cut_type, MICROSECONDS), RANGE)
+        ranged = ranged.withColumn(RANGE, F.col(RANGE) * 2 + F.when(middle < F.col("_key"), 1).otherwise(0))
+        stride //= 2
+    return ranged.drop("_key")
 
 
 def number_rows(
