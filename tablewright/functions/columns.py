@@ -1,7 +1,12 @@
-"""Naming columns safely, and sorting them into the kinds that the cleaning rules tell apart."""
+"""Naming columns safely, and sorting them into the kinds that the cleaning rules tell apart.
+
+Operators write what they repeat for every column of a table as SQL text, with the helpers here. Each
+``Column`` method is several calls into the JVM, which adds up to many seconds on a wide table.
+"""
 
 import json
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -18,19 +23,40 @@ TYPES_BY_KIND = {
     "boolean": (T.BooleanType,),
     "text": (T.StringType,),
 }
+# Without these options, Spark's JSON functions cut timestamps to milliseconds.
+JSON_MICROSECONDS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def as_list(names: Names) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
+def as_schema(schema: T.StructType | str) -> T.StructType:
+    return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def quoted(name: str) -> str:
     """A column name as SQL. Names taken from file headers may hold dots, spaces and backticks."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(value: str | float | None) -> str:
+    """Text or a double as SQL."""
+    if isinstance(value, str):
+        return "'" + re.sub(r"['\\{]", r"\\\g<0>", value) + "'"
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
+def struct_of(fields: Mapping[str, str]) -> str:
+    """The SQL for a struct, from the SQL for each of its fields."""
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+
+
 def column(name: str) -> Column:
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def columns(names: Iterable[str]) -> list[Column]:

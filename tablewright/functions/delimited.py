@@ -12,6 +12,7 @@ import codecs
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import constant
 from tablewright.functions.text import DECIMAL_NUMBER, WHITE_SPACE, whole
 
 # In order of preference when a header holds several equally often.
@@ -23,26 +24,29 @@ VALUE_PATTERNS = {"integer": "[+-]?[0-9]+", "float": f"{DECIMAL_NUMBER}|-?inf",
 
 INSIDE_QUOTES = '(?:[^"]++|"")*+'
 QUOTED_START = f'(?:"{INSIDE_QUOTES}"?+)?+'
+QUOTED_FIELD = f'(?s)"({INSIDE_QUOTES})"?(.*)'
 THROUGH_HEADER = r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
 
 # These are templates: %s stands for the delimiter. They mean the same to Java and to Python.
 FIELD = QUOTED_START + r"(?:[^%s\r\n]++|\r(?!\n))*+"
-RECORD = rf"(?!\r?\n)(?=[\s\S]){FIELD}(?:%s{FIELD})*+"
+LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?=\r?\n)'
+RECORD = rf"{LINE_WITHOUT_QUOTES}|(?!\r?\n)(?=[\s\S]){FIELD}(?:%s{FIELD})*+"
 UNCLOSED_RECORD = rf'\A(?:{FIELD}%s)*+"{INSIDE_QUOTES}(?![\s\S])'
+DELIMITER_AND_FIELD = f"%s({QUOTED_START}[^%s]*+)"
 
 # Valid UTF-16 behind a byte-order mark, with each byte read as a character: surrogates come in pairs.
 UTF16_LITTLE_ENDIAN = r"\xFF\xFE(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+"
 UTF16_BIG_ENDIAN = r"\xFE\xFF(?:[^\xD8-\xDF].|[\xD8-\xDB].[\xDC-\xDF].)*+"
 
 
-def _for_delimiter(template: str, delimiter: Column) -> Column:
-    return F.coalesce(*(F.when(delimiter == known, template.replace("%s", known)) for known in DELIMITERS))
-
-
 def encoding_of(payload: Column) -> Column:
     """utf-8 if all of the bytes are valid as such, else utf-16 if they are with a mark, else latin-1."""
-    is_utf16 = F.decode(payload, "ISO-8859-1").rlike("(?s)" + whole(f"{UTF16_LITTLE_ENDIAN}|{UTF16_BIG_ENDIAN}"))
-    return F.when(F.is_valid_utf8(payload.cast("string")), "utf-8").when(is_utf16, "utf-16").otherwise("latin-1")
+    utf16 = "(?s)" + whole(f"{UTF16_LITTLE_ENDIAN}|{UTF16_BIG_ENDIAN}")
+    return (
+        F.when(F.is_valid_utf8(payload.cast("string")), "utf-8")
+        .when(F.decode(payload, "ISO-8859-1").rlike(utf16), "utf-16")
+        .otherwise("latin-1")
+    )
 
 
 def decode_text(payload: Column, encoding: Column) -> Column:
@@ -66,9 +70,9 @@ def after_header(text: Column) -> Column:
 
 def delimiter_of(header: Column) -> Column:
     """The known delimiter that the header holds most often."""
-    length_without = [F.length(F.replace(header, F.lit(known))) for known in DELIMITERS]
-    shortest = F.least(*length_without)
-    return F.coalesce(*(F.when(length == shortest, known) for length, known in zip(length_without, DELIMITERS, strict=True)))
+    counts = F.array(*(F.regexp_count(header, F.lit(known)) for known in DELIMITERS))
+    place = F.array_position(counts, F.array_max(counts)).cast("int")
+    return F.element_at(constant(list(DELIMITERS), "array<string>"), place)
 
 
 def standard_name(name: Column) -> Column:
@@ -82,28 +86,36 @@ def split_records(text: Column, delimiter: Column) -> Column:
 
 
 def has_unclosed_quote(record: Column, delimiter: Column) -> Column:
-    return record.contains('"') & F.rlike(record, _for_delimiter(UNCLOSED_RECORD, delimiter))
+    # Unlike rlike, regexp_instr does not compile a pattern that comes from a column anew for every row.
+    return record.contains('"') & (F.regexp_instr(record, _for_delimiter(UNCLOSED_RECORD, delimiter)) > 0)
 
 
 def split_fields(record: Column, delimiter: Column) -> Column:
     """The record's values, without enclosing quotes. Records that hold no quote take a plain split."""
-    quoted_field = f'(?s)"({INSIDE_QUOTES})"?(.*)'
-
-    def unquoted(field: Column) -> Column:
-        inside = F.replace(F.regexp_extract(field, quoted_field, 1), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, quoted_field, 2))).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(delimiter, record), _for_delimiter(f"%s({QUOTED_START}[^%s]*+)", delimiter), 1)
-    return F.when(record.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, delimiter, -1))
+    fields = F.regexp_extract_all(F.concat(delimiter, record), _for_delimiter(DELIMITER_AND_FIELD, delimiter))
+    return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, delimiter))
 
 
 def present_value(field: Column) -> Column:
     """The field, or null if it is one of the ``MISSING_MARKERS``."""
-    return F.when(~field.isin(*MISSING_MARKERS), field)
+    return F.when(~F.array_contains(constant(MISSING_MARKERS, "array<string>"), field), field)
+
+
+def looks_like(field: Column, kind: str) -> Column:
+    return field.rlike(whole(VALUE_PATTERNS[kind]))
 
 
 def typed_value(field: Column, kind: str, data_type: str) -> Column:
     """The field as a value of a type; null if it does not fit. Nothing is trimmed."""
-    if kind in VALUE_PATTERNS:
-        field = F.when(field.rlike(whole(VALUE_PATTERNS[kind])), field)
-    return field.try_cast(data_type)
+    return (F.when(looks_like(field, kind), field) if kind in VALUE_PATTERNS else field).try_cast(data_type)
+
+
+def _for_delimiter(template: str, delimiter: Column) -> Column:
+    patterns = {known: template.replace("%s", known) for known in DELIMITERS}
+    return F.element_at(constant(patterns, "map<string, string>"), delimiter)
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.regexp_extract(field, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    after_quotes = F.regexp_extract(field, QUOTED_FIELD, 2)
+    return F.when(field.startswith('"'), F.concat(inside, after_quotes)).otherwise(field)

@@ -1,6 +1,6 @@
 """Which model serves which task."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -8,9 +8,8 @@ from pyspark.sql import SparkSession
 from tablewright.models import media, text
 from tablewright.models.model import Model
 from tablewright.models.tokenizing import SubwordTokenizer, Tokenizer
-from tablewright.models.weights import Layer, Vocabulary, load_layers
+from tablewright.models.weights import Layer, Vocabulary, load_vocabulary, load_weights
 from tablewright.runtime import concurrently
-from tablewright.sources.tables import read_table
 
 GENERATION_TASKS = ("text-generation", "summarization", "translation")
 
@@ -22,7 +21,9 @@ STORED_MODELS = {
     "ner": lambda stored: text.token_tagger(stored.vocabulary, stored.layers["entity"]),
     "fill-mask": lambda stored: text.mask_filler(stored.vocabulary),
     "question-answering": lambda stored: text.span_scorer(stored.vocabulary, stored.layers["span"]),
-    **dict.fromkeys(GENERATION_TASKS, lambda stored: text.text_generator(stored.vocabulary, stored.layers["next_token"])),
+    **dict.fromkeys(
+        GENERATION_TASKS, lambda stored: text.text_generator(stored.vocabulary, stored.layers["next_token"])
+    ),
     "image-classification": lambda stored: media.byte_histogram_classifier(stored.layers["picture"]),
     "audio-classification": lambda stored: media.byte_histogram_classifier(stored.layers["sound"]),
 }
@@ -37,7 +38,7 @@ BASELINE_MODELS = {
 
 
 class ModelCatalog:
-    """The models made from a folder's ``vocabulary`` and ``model_weights`` tables, each read when first needed.
+    """The models made from a folder's tables ``vocabulary`` and ``model_weights``, read when first needed.
 
     ``models`` replaces the model of any task, and ``tokenizer`` the tokenizer that feeds the text models.
     """
@@ -52,14 +53,15 @@ class ModelCatalog:
         self._spark, self._data_dir = spark, data_dir
         self._supplied = dict(models or {})
         self._tokenizer = tokenizer
+        self._built: dict[Callable, Model] = {}
 
     @cached_property
     def vocabulary(self) -> Vocabulary:
-        return Vocabulary.from_table(read_table(self._spark, self._data_dir, "vocabulary"))
+        return load_vocabulary(self._spark, self._data_dir)
 
     @cached_property
     def layers(self) -> dict[str, Layer]:
-        return load_layers(read_table(self._spark, self._data_dir, "model_weights"))
+        return load_weights(self._spark, self._data_dir)
 
     @property
     def tokenizer(self) -> Tokenizer:
@@ -74,6 +76,10 @@ class ModelCatalog:
         return task in self._supplied or task in STORED_MODELS
 
     def __getitem__(self, task: str) -> Model:
+        """The task's model. Tasks that share a model get the same object."""
         if task in self._supplied:
             return self._supplied[task]
-        return STORED_MODELS[task](self) if task in STORED_MODELS else BASELINE_MODELS[task]()
+        build = STORED_MODELS.get(task) or BASELINE_MODELS[task]
+        if build not in self._built:
+            self._built[build] = build(self) if task in STORED_MODELS else build()
+        return self._built[build]

@@ -10,7 +10,7 @@ import re
 import unicodedata
 import wave
 from collections.abc import Callable
-from itertools import groupby
+from itertools import filterfalse, groupby
 from typing import Any
 
 import numpy as np
@@ -23,6 +23,7 @@ from tablewright.models.model import Model
 from tablewright.models.weights import Layer
 
 FILES_PER_BATCH = 64
+BOX = "struct<label_name: string, score: double, xmin: int, ymin: int, xmax: int, ymax: int>"
 
 PPM_HEADER = re.compile(rb"P6\s+(\d{1,9})\s+(\d{1,9})\s+255\s")
 MIN_CONTRAST = 48
@@ -75,11 +76,11 @@ def contrast_detector() -> Model:
         picture = _read_ppm(payload)
         return None if picture is None else _boxes(picture)
 
-    return row_model(detect, "array<struct<label_name: string, score: double, xmin: int, ymin: int, xmax: int, ymax: int>>")
+    return row_model(detect, f"array<{BOX}>")
 
 
 def colour_captioner() -> Model:
-    """(PPM bytes, prompt) -> the prompt, if any, continued by the colours of the objects and the background."""
+    """(PPM bytes, prompt) -> the prompt, if any, continued by the colours of objects and background."""
 
     def caption(payload: bytes, prompt: str | None) -> str | None:
         picture = _read_ppm(payload)
@@ -95,8 +96,8 @@ def tone_synthesizer() -> Model:
     """text -> a WAV file that spells it in the ``TONE_ALPHABET``."""
 
     def synthesize(text: str) -> bytes:
-        plain = (char for char in unicodedata.normalize("NFD", text.lower()) if not unicodedata.combining(char))
-        spelled = re.sub(f"[^{TONE_ALPHABET[1:]}]", "?", " ".join("".join(plain).split()))
+        plain = "".join(filterfalse(unicodedata.combining, unicodedata.normalize("NFD", text.lower())))
+        spelled = re.sub(f"[^{TONE_ALPHABET[1:]}]", "?", " ".join(plain.split()))
         cycles = [TONE_ALPHABET.index(symbol) for symbol in re.sub(r"(.)(?=\1)", r"\1_", spelled)]
         samples = 128 + 100 * np.sin(2 * np.pi * np.outer(cycles, np.arange(FRAME_SAMPLES) / FRAME_SAMPLES))
         content = io.BytesIO()
@@ -109,7 +110,7 @@ def tone_synthesizer() -> Model:
 
 
 def tone_transcriber() -> Model:
-    """WAV bytes -> the ``TONE_ALPHABET`` symbol of each sustained tone; the inverse of ``tone_synthesizer``."""
+    """WAV bytes -> the ``TONE_ALPHABET`` symbol of each sustained tone; undoes ``tone_synthesizer``."""
 
     def transcribe(payload: bytes) -> str | None:
         samples = _read_wav(payload)
@@ -136,9 +137,10 @@ def _read_wav(payload: bytes) -> np.ndarray | None:
     try:
         with wave.open(io.BytesIO(payload)) as sound:
             width, channels = sound.getsampwidth(), sound.getnchannels()
-            high_bytes = np.frombuffer(sound.readframes(sound.getnframes()), np.uint8)[width - 1 :: width * channels]
+            frames = sound.readframes(sound.getnframes())
     except (wave.Error, EOFError, RuntimeError):
         return None
+    high_bytes = np.frombuffer(frames, np.uint8)[width - 1 :: width * channels]
     return high_bytes - 128.0 if width == 1 else high_bytes.astype(np.int8).astype(float)
 
 
@@ -156,7 +158,7 @@ def _runs(flags: np.ndarray) -> np.ndarray:
 
 
 def _boxes(picture: np.ndarray) -> list[tuple]:
-    """Cut the contrasting pixels apart at empty rows, then at empty columns. The score is how full a box is."""
+    """Cut the contrasting pixels apart at empty rows, then columns. The score is how full a box is."""
     stands_out = np.abs(picture - _background(picture)).max(axis=2) > MIN_CONTRAST
     boxes = []
     for top, bottom in _runs(stands_out.any(axis=1)):

@@ -9,9 +9,9 @@ from tablewright.functions.batches import BatchFunction, apply_in_batches
 from tablewright.functions.columns import column
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Model:
-    """Any function over Arrow arrays, to be called on columns: ``df.withColumn("logits", model("input_ids"))``.
+    """Any function over Arrow arrays, called on columns: ``df.withColumn("logits", model("input_ids"))``.
 
     ``load`` runs once in each task and returns that function, so heavy weights can be opened on the
     executor. The function gets one array per input, with at most ``batch_size`` rows, and returns an array

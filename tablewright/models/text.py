@@ -4,16 +4,19 @@ Each takes unpadded lists of token ids. They are the stored models of the ready-
 what a job in ``operators.inference`` expects of a model that replaces them.
 """
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 
-from tablewright.functions.batches import from_matrix, from_ragged, offsets_of, to_ragged
+from tablewright.functions.batches import from_matrix, from_ragged, to_ragged
 from tablewright.functions.tokens import MASK, SEP, SPECIAL_TOKENS
 from tablewright.models.model import Model
 from tablewright.models.weights import Layer, Vocabulary
 
 CONTEXT_TOKENS = 4
-SEQUENCES_PER_BATCH = 128
+# How many rows are scored against the whole vocabulary at once.
+ROWS_PER_BLOCK = 64
 
 
 def _mean_embeddings(vocabulary: Vocabulary, lists: pa.Array) -> np.ndarray:
@@ -26,6 +29,13 @@ def _mean_embeddings(vocabulary: Vocabulary, lists: pa.Array) -> np.ndarray:
     return means
 
 
+def _last_embeddings(vocabulary: Vocabulary, lists: pa.Array) -> np.ndarray:
+    """The embeddings of each list's last ``CONTEXT_TOKENS`` tokens, led by zeros if it has fewer."""
+    ids, offsets = to_ragged(lists)
+    places = offsets[1:, None] + np.arange(-CONTEXT_TOKENS, 0)
+    return vocabulary.embed(ids[places.clip(0)]) * (places >= offsets[:-1, None])[..., None]
+
+
 def _best_rows(scores: np.ndarray, count: int) -> np.ndarray:
     """The positions of the ``count`` largest scores, falling, and the lower position first on a tie."""
     count = min(count, len(scores))
@@ -81,7 +91,8 @@ def span_scorer(vocabulary: Vocabulary, head: Layer) -> Model:
         ids, offsets = to_ragged(passages)
         asked = np.repeat(_mean_embeddings(vocabulary, questions), np.diff(offsets), axis=0)
         starts, ends = head(vocabulary.embed(ids) * asked).T
-        return pa.StructArray.from_arrays([from_ragged(starts, offsets), from_ragged(ends, offsets)], ["starts", "ends"])
+        per_passage = [from_ragged(logits, offsets) for logits in (starts, ends)]
+        return pa.StructArray.from_arrays(per_passage, ["starts", "ends"])
 
     return Model(lambda: run, "starts array<double>, ends array<double>")
 
@@ -93,19 +104,21 @@ def mask_filler(vocabulary: Vocabulary) -> Model:
     """
     candidate = pa.struct({"token_id": pa.int64(), "token": pa.string(), "score": pa.float64()})
 
-    def shortlist(neighbours: np.ndarray, count: int) -> list[tuple[int, str, float]]:
-        logits = np.einsum("ti,i->t", vocabulary.embeddings, vocabulary.embed(neighbours).sum(axis=0))
+    def shortlist(logits: np.ndarray, count: int) -> list[tuple[int, str, float]]:
         weights = np.exp(logits - logits.max())
-        scores = weights / weights.sum()
-        return [(vocabulary.ids[row], vocabulary.tokens[row], scores[row]) for row in _best_rows(logits, count)]
+        rows = _best_rows(logits, count)
+        tokens = (vocabulary.tokens[row] for row in rows)
+        return list(zip(vocabulary.ids[rows], tokens, weights[rows] / weights.sum(), strict=True))
 
     def run(lists: pa.Array, top_k: pa.Array) -> pa.Array:
         ids, offsets = to_ragged(lists)
         masks = np.flatnonzero(ids == vocabulary.id_of(MASK))
         mask_offsets = np.searchsorted(masks, offsets)
+        neighbours = vocabulary.embed(ids[masks - 1]) + vocabulary.embed(ids[masks + 1])
+        blocks = np.split(neighbours, range(ROWS_PER_BLOCK, len(masks), ROWS_PER_BLOCK))
+        logits = chain.from_iterable(map(vocabulary.scores, blocks))
         counts = np.repeat(top_k.to_numpy(), np.diff(mask_offsets))
-        shortlists = [shortlist(ids[[at - 1, at + 1]], count) for at, count in zip(masks, counts, strict=True)]
-        return from_ragged(pa.array(shortlists, pa.list_(candidate)), mask_offsets)
+        return from_ragged(pa.array(map(shortlist, logits, counts), pa.list_(candidate)), mask_offsets)
 
     return Model(lambda: run, "array<array<struct<token_id: long, token: string, score: double>>>")
 
@@ -114,30 +127,31 @@ def text_generator(vocabulary: Vocabulary, head: Layer) -> Model:
     """(prompt ids, sequence number, min length, max length) -> the generated ids.
 
     Decoding is greedy over the last ``CONTEXT_TOKENS`` tokens and never repeats a token. Sequence n opens
-    with the n-th best one, so sequences differ without chance. ``[SEP]`` ends a sequence that is long enough.
+    with the n-th best one, so sequences differ without chance. ``[SEP]`` ends one that is long enough. All
+    sequences of a batch grow together, a token per step.
     """
-    embeddings, end = vocabulary.embeddings, vocabulary.tokens.index(SEP)
-    special = [vocabulary.tokens.index(token) for token in SPECIAL_TOKENS]
-
-    def generate(prompt: np.ndarray, sequence_no: int, min_length: int, max_length: int) -> np.ndarray:
-        context, chosen = list(vocabulary.rows_of(prompt[-CONTEXT_TOKENS:])), []
-        while len(chosen) < max_length:
-            scores = embeddings @ head(embeddings[context[-CONTEXT_TOKENS:]].sum(axis=0))
-            barred = chosen + [row for row in special if row != end or len(chosen) < min_length]
-            rank = 1 if chosen else sequence_no
-            if rank > len(scores) - len(barred):
-                break
-            scores[barred] = -np.inf
-            row = scores.argmax() if rank == 1 else _best_rows(scores, rank)[-1]
-            if row == end:
-                break
-            chosen.append(row)
-            context.append(row)
-        return vocabulary.ids[chosen]
+    end = vocabulary.tokens.index(SEP)
+    never = [vocabulary.tokens.index(token) for token in SPECIAL_TOKENS if token != SEP]
 
-    def run(prompts: pa.Array, *settings: pa.Array) -> pa.Array:
-        ids, offsets = to_ragged(prompts)
-        sequences = map(generate, np.split(ids, offsets[1:-1]), *(values.to_pylist() for values in settings))
-        return pa.array(sequences, pa.list_(pa.int64()))
+    def nth_best(scores: np.ndarray, rank: int) -> int:
+        return _best_rows(scores, rank)[-1] if rank > 1 else scores.argmax()
 
-    return Model(lambda: run, "array<long>", batch_size=SEQUENCES_PER_BATCH)
+    def run(prompts: pa.Array, *settings: pa.Array) -> pa.Array:
+        sequence_no, min_length, max_length = (values.to_numpy() for values in settings)
+        context = _last_embeddings(vocabulary, prompts)
+        growing, chosen = np.arange(len(prompts)), np.empty((len(prompts), 0), int)
+        sequences = {}
+        while len(growing):
+            length = chosen.shape[1]
+            scores = vocabulary.scores(head(context.sum(axis=1)))
+            scores[:, never] = scores[length < min_length[growing], end] = -np.inf
+            np.put_along_axis(scores, chosen, -np.inf, axis=1)
+            best = scores.argmax(axis=1) if length else np.fromiter(map(nth_best, scores, sequence_no), int)
+            is_candidate = scores[np.arange(len(best)), best] > -np.inf
+            goes_on = is_candidate & (best != end) & (length < max_length[growing])
+            sequences.update(zip(growing[~goes_on], vocabulary.ids[chosen[~goes_on]], strict=True))
+            growing, chosen = growing[goes_on], np.column_stack([chosen, best])[goes_on]
+            context = np.concatenate([context[:, 1:], vocabulary.embeddings[best, None]], axis=1)[goes_on]
+        return pa.array((sequences[row] for row in range(len(prompts))), pa.list_(pa.int64()))
+
+    return Model(lambda: run, "array<long>", batch_size=ROWS_PER_BLOCK)

@@ -1,7 +1,7 @@
 """Tokenizers as column functions: word pieces from a stored vocabulary, or any ``tokenizers`` file."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import chain
 from typing import Protocol
 
@@ -26,7 +26,10 @@ MAX_TOKENIZER_BYTES = 256 << 20
 INVISIBLE = r"[\p{Cc}\p{Cf}&&[^\t\n\r]]"
 PUNCTUATION = r"\p{P}!-/:-@\[-`{-~"
 # The blocks of CJK ideographs: unified, extensions A to E, and the compatibility ideographs.
-IDEOGRAPHS = r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{2A6DF}\x{2A700}-\x{2CEAF}\x{2F800}-\x{2FA1F}"
+IDEOGRAPHS = (
+    r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}"
+    r"\x{20000}-\x{2A6DF}\x{2A700}-\x{2CEAF}\x{2F800}-\x{2FA1F}"
+)
 
 
 class Tokenizer(Protocol):
@@ -79,6 +82,16 @@ class SubwordTokenizer:
 
         return apply_in_batches(lambda: run, "array<string>", TEXTS_PER_BATCH, ids)
 
+    def look_up(self, tokens: Column) -> Column:
+        """The id of each token exactly as it is spelled; that of ``[UNK]`` if the vocabulary lacks it."""
+        token_ids, known = self.vocabulary.ids, self.vocabulary.tokens
+
+        def run(lists: pa.Array) -> pa.Array:
+            rows = pc.index_in(lists.flatten(), pa.array(known)).fill_null(known.index(UNK))
+            return from_ragged(token_ids[rows.to_numpy()], offsets_of(lists.value_lengths().to_numpy()))
+
+        return apply_in_batches(lambda: run, "array<long>", TEXTS_PER_BATCH, tokens)
+
     def text(self, ids: Column, skip_special: bool = False) -> Column:
         for token in SPECIAL_TOKENS if skip_special else ():
             ids = F.array_remove(ids, self.special_id(token))
@@ -116,7 +129,8 @@ class FileTokenizer:
         def look_up(backend: tokenizers.Tokenizer, lists: pa.Array) -> pa.Array:
             values, offsets = to_ragged(lists)
             distinct, places = np.unique(values, return_inverse=True)
-            return from_ragged(pa.array(map(backend.id_to_token, distinct), pa.string()).take(places), offsets)
+            spellings = pa.array(map(backend.id_to_token, distinct), pa.string())
+            return from_ragged(spellings.take(places), offsets)
 
         return self._apply(look_up, "array<string>", ids)
 
@@ -133,7 +147,7 @@ class FileTokenizer:
             raise ValueError(f"The tokenizer file has no {token}; pass its id in special_ids.")
         return self._special_ids[token]
 
-    def _apply(self, function, returns: str, values: Column) -> Column:
+    def _apply(self, function: Callable[..., pa.Array], returns: str, values: Column) -> Column:
         content = self._content
 
         def load() -> BatchFunction:
@@ -157,9 +171,8 @@ def _word_piece_backend(tokens: tuple[str, ...]) -> tokenizers.Tokenizer:
             normalizers.Lowercase(),
         ]
     )
-    backend.pre_tokenizer = pre_tokenizers.Sequence(
-        [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Split(Regex(f"[{PUNCTUATION}{IDEOGRAPHS}]"), "isolated")]
-    )
+    single_characters = pre_tokenizers.Split(Regex(f"[{PUNCTUATION}{IDEOGRAPHS}]"), "isolated")
+    backend.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), single_characters])
     backend.add_special_tokens(list(SPECIAL_TOKENS))
     return backend
 
@@ -181,10 +194,11 @@ def _encode(backend: tokenizers.Tokenizer, texts: pa.Array) -> tuple[np.ndarray,
 
 
 def _encode_distinct_words(backend: tokenizers.Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The result of ``_encode`` at a fraction of the cost: words repeat, and each is encoded once per batch."""
+    """The result of ``_encode`` at a fraction of the cost: each distinct word is encoded once per batch."""
     words, first_words = _cut_before_words(texts)
-    vocabulary = words.dictionary_encode()
-    values, word_offsets = to_ragged(from_ragged(*_encode(backend, vocabulary.dictionary)).take(vocabulary.indices))
+    numbered = words.dictionary_encode()
+    ids_of_distinct = from_ragged(*_encode(backend, numbered.dictionary))
+    values, word_offsets = to_ragged(ids_of_distinct.take(numbered.indices))
     return values, word_offsets[first_words]
 
 

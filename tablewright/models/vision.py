@@ -25,13 +25,16 @@ def _convolve(tensors: np.ndarray, layer: Layer) -> np.ndarray:
     return (layer.weights @ patches + layer.bias[:, None]).reshape(count, -1, height, width)
 
 
-def convolutional_classifier(image_format: ImageFormat, convolutions: Sequence[Layer], dense: Sequence[Layer]) -> Model:
+def convolutional_classifier(
+    image_format: ImageFormat, convolutions: Sequence[Layer], dense: Sequence[Layer]
+) -> Model:
     """pixels -> a logit per class.
 
     Each convolution (square kernel, stride 1, no padding) is followed by rectification and 2 x 2 max
     pooling, and each dense layer but the last by rectification.
     """
-    shape, normalized, pooled = image_format.shape, normalize(image_format.mean, image_format.std), pool(2, np.max)
+    shape = image_format.shape
+    normalized, pooled = normalize(image_format.mean, image_format.std), pool(2, np.max)
 
     def run(pixels: pa.Array) -> pa.Array:
         values = normalized(to_tensor(to_matrix(pixels).reshape(-1, *shape)))

@@ -5,18 +5,21 @@ A model that exceeds it should be opened on the executors instead, in the ``load
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.functions.batches import from_matrix, to_matrix
-from tablewright.runtime import collect_bounded, concurrently
+from tablewright.runtime import collect_bounded, concurrently, small_table
 from tablewright.sources import filesystem
+from tablewright.sources.tables import read_table, table_path
 
 MAX_TOKENS = 500_000
 MAX_UNITS = 100_000
+LAYERS_SCHEMA = "layer string, unit_no int, unit_name string, bias double, weights array<double>"
+VOCABULARY_SCHEMA = "token_id long, token string, embedding array<double>"
 
 
 @dataclass(frozen=True, eq=False)
@@ -32,21 +35,18 @@ class Layer:
         return np.einsum("...i,ui->...u", vectors, self.weights) + self.bias
 
 
-def load_layers(weights: DataFrame, *names: str) -> dict[str, Layer]:
-    """The named layers, or all, of a table of ``layer``, ``unit_no``, ``unit_name``, ``bias`` and ``weights``."""
-    wanted = weights.where(F.col("layer").isin(*names)) if names else weights
-    units: dict[str, dict[int, dict]] = {}
-    for unit in collect_bounded(wanted, MAX_UNITS, "The weights table").sort_by("unit_no").to_pylist():
-        units.setdefault(unit["layer"], {})[unit["unit_no"]] = unit
-    if absent := [name for name in names if name not in units]:
-        raise ValueError(f"The weights table has no layers {absent}.")
+def layers_of(weights: DataFrame) -> dict[str, Layer]:
+    """The layers of a table with the ``LAYERS_SCHEMA``, by name."""
+    units_by_layer: dict[str, dict[int, dict]] = {}
+    for unit in collect_bounded(weights, MAX_UNITS, "The weights table").sort_by("unit_no").to_pylist():
+        units_by_layer.setdefault(unit["layer"], {})[unit["unit_no"]] = unit
     return {
         name: Layer(
-            tuple(unit["unit_name"] for unit in units[name].values()),
-            np.array([unit["bias"] for unit in units[name].values()]),
-            np.array([unit["weights"] for unit in units[name].values()]),
+            tuple(unit["unit_name"] for unit in units.values()),
+            np.array([unit["bias"] for unit in units.values()]),
+            np.array([unit["weights"] for unit in units.values()]),
         )
-        for name in names or units
+        for name, units in units_by_layer.items()
     }
 
 
@@ -60,7 +60,7 @@ class Vocabulary:
 
     @classmethod
     def from_table(cls, vocabulary: DataFrame) -> "Vocabulary":
-        """Load a table of ``token_id``, ``token`` and ``embedding``."""
+        """Load a table with the ``VOCABULARY_SCHEMA``."""
         table = collect_bounded(vocabulary, MAX_TOKENS, "The vocabulary").sort_by("token_id")
         embeddings = to_matrix(table["embedding"].combine_chunks())
         return cls(table["token_id"].to_numpy(), tuple(table["token"].to_pylist()), embeddings)
@@ -80,25 +80,44 @@ class Vocabulary:
     def embed(self, ids: np.ndarray) -> np.ndarray:
         return self.embeddings[self.rows_of(ids)]
 
+    def scores(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's dot product with every token's embedding. Equal embeddings score exactly alike."""
+        scores = vectors @ self.embeddings.T
+        repeats, originals = self._repeated_rows
+        scores[:, repeats] = scores[:, originals]
+        return scores
+
+    @cached_property
+    def _repeated_rows(self) -> tuple[np.ndarray, np.ndarray]:
+        _, firsts, kinds = np.unique(self.embeddings, axis=0, return_index=True, return_inverse=True)
+        repeats = np.flatnonzero(firsts[kinds] != np.arange(len(kinds)))
+        return repeats, firsts[kinds[repeats]]
+
 
 def save_vocabulary(spark: SparkSession, folder: str, vocabulary: Vocabulary) -> None:
-    _save_small(vocabulary.to_table(spark), filesystem.join(folder, "vocabulary"))
+    _save_small(vocabulary.to_table(spark), folder, "vocabulary")
 
 
 def load_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
-    return Vocabulary.from_table(spark.read.parquet(filesystem.join(folder, "vocabulary")))
+    """The table ``vocabulary`` of a folder."""
+    return Vocabulary.from_table(read_table(spark, folder, "vocabulary", VOCABULARY_SCHEMA))
+
+
+def load_weights(spark: SparkSession, folder: str) -> dict[str, Layer]:
+    """The table ``model_weights`` of a folder."""
+    return layers_of(read_table(spark, folder, "model_weights", LAYERS_SCHEMA))
 
 
 def save_model(spark: SparkSession, folder: str, layers: dict[str, Layer], vocabulary: Vocabulary) -> None:
     """Store layers, with their label names, and their vocabulary in a folder, which is created if absent."""
     units = [
-        {"layer": name, "unit_no": no, "unit_name": label, "bias": layer.bias[no], "weights": layer.weights[no]}
+        (name, unit_no, unit_name, layer.bias[unit_no], layer.weights[unit_no])
         for name, layer in layers.items()
-        for no, label in enumerate(layer.unit_names)
+        for unit_no, unit_name in enumerate(layer.unit_names)
     ]
     concurrently(
         spark,
-        lambda: _save_small(spark.createDataFrame(pa.Table.from_pylist(units)), filesystem.join(folder, "layers")),
+        lambda: _save_small(small_table(spark, units, LAYERS_SCHEMA), folder, "model_weights"),
         lambda: save_vocabulary(spark, folder, vocabulary),
     )
 
@@ -107,12 +126,10 @@ def load_model(spark: SparkSession, folder: str) -> tuple[dict[str, Layer], Voca
     """The layers and the vocabulary that ``save_model`` stored. A missing folder is an error."""
     filesystem.require(spark, folder)
     layers, vocabulary = concurrently(
-        spark,
-        lambda: load_layers(spark.read.parquet(filesystem.join(folder, "layers"))),
-        lambda: load_vocabulary(spark, folder),
+        spark, lambda: load_weights(spark, folder), lambda: load_vocabulary(spark, folder)
     )
     return layers, vocabulary
 
 
-def _save_small(table: DataFrame, path: str) -> None:
-    table.coalesce(1).write.mode("overwrite").parquet(path)
+def _save_small(table: DataFrame, folder: str, name: str) -> None:
+    table.coalesce(1).write.mode("overwrite").parquet(table_path(folder, name))

@@ -34,11 +34,9 @@ def keep_where(df: DataFrame, name: str, is_valid: Column) -> DataFrame:
 
 def drop_missing(df: DataFrame, required: Names | None = None) -> DataFrame:
     """Drop the rows with a null or NaN in a required column; by default all are required."""
-    kinds = column_kinds(df)
-    present = [
-        column(name).isNotNull() & ~F.isnan(column(name)) if kinds[name] == "float" else column(name).isNotNull()
-        for name in (df.columns if required is None else as_list(required))
-    ]
+    names, kinds = df.columns if required is None else as_list(required), column_kinds(df)
+    present = [F.isnotnull(column(name)) for name in names]
+    present += [~F.isnan(column(name)) for name in names if kinds[name] == "float"]
     return df.where(reduce(and_, present, F.lit(True)))
 
 
@@ -78,7 +76,5 @@ def strip_prefix(df: DataFrame, name: str, prefix: str, mode: str = "chars") ->
 
 def truncate_chars(df: DataFrame, name: str, max_chars: int, out: str | None = None) -> DataFrame:
     """Cut a text to ``max_chars``, adding its former length, ``n_chars``, and ``was_cut``."""
-    n_chars = F.length(column(name))
-    return df.withColumns(
-        {"n_chars": n_chars, out or name: F.substring(column(name), 1, max_chars), "was_cut": n_chars > max_chars}
-    )
+    n_chars, short = F.length(column(name)), F.substring(column(name), 1, max_chars)
+    return df.withColumns({"n_chars": n_chars, out or name: short, "was_cut": n_chars > max_chars})

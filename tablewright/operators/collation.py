@@ -15,7 +15,8 @@ def _fillers(pad_id: int) -> dict[str, int]:
 
 
 def _pad_to(df: DataFrame, length: Column, pad_id: int) -> DataFrame:
-    return df.withColumns({name: padded(F.col(name), length, filler) for name, filler in _fillers(pad_id).items()})
+    fillers = _fillers(pad_id)
+    return df.withColumns({name: padded(F.col(name), length, filler) for name, filler in fillers.items()})
 
 
 def pad(encoded: DataFrame, pad_id: int, length: int | None = None) -> DataFrame:
@@ -29,13 +30,16 @@ def pad(encoded: DataFrame, pad_id: int, length: int | None = None) -> DataFrame
 def pad_per_batch(batched: DataFrame, pad_id: int, batch: Names = "batch_no") -> DataFrame:
     """Pad each encoding only to the longest of its batch, keeping a row per example."""
     in_batch = Window.partitionBy(*columns(as_list(batch)))
-    return _pad_to(batched.withColumn("_width", F.max("n_tokens").over(in_batch)), F.col("_width"), pad_id).drop("_width")
+    measured = batched.withColumn("_width", F.max("n_tokens").over(in_batch))
+    return _pad_to(measured, F.col("_width"), pad_id).drop("_width")
 
 
-def collate(batched: DataFrame, pad_id: int, lists: Mapping[str, Column], batch: Names = "batch_no") -> DataFrame:
+def collate(
+    batched: DataFrame, pad_id: int, lists: Mapping[str, Column], batch: Names = "batch_no"
+) -> DataFrame:
     """One row per batch, with its ``width``, and its encodings as matrices padded to that width.
 
-    Examples follow their ``position_no``. ``lists`` names further values to gather per example, such as labels.
+    Examples follow their ``position_no``. ``lists`` names further values to gather, such as labels.
     """
     groups, fillers = columns(as_list(batch)), _fillers(pad_id)
     example = F.struct("position_no", *(value.alias(name) for name, value in lists.items()), *fillers)
@@ -44,7 +48,8 @@ def collate(batched: DataFrame, pad_id: int, lists: Mapping[str, Column], batch:
         .groupBy(*groups)
         .agg(F.max("n_tokens").alias("width"), F.sort_array(F.collect_list(example)).alias("_examples"))
     )
-    return batches.select(*groups, "width", *(F.col("_examples")[name].alias(name) for name in [*lists, *fillers]))
+    gathered = (F.col("_examples")[name].alias(name) for name in [*lists, *fillers])
+    return batches.select(*groups, "width", *gathered)
 
 
 def batch_report(batched: DataFrame, by: Names = (), epochs: int = 1) -> DataFrame:

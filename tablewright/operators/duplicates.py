@@ -7,7 +7,7 @@ repeated billions of times reaches its reducer once per input partition.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import Names, as_list, column, columns, data_columns
+from tablewright.functions.columns import Names, as_list, column, columns, data_columns, quoted
 from tablewright.operators.cleaning import blank_nan
 
 
@@ -26,21 +26,33 @@ def drop_duplicates(df: DataFrame, key: Names, subset: Names | None = None) -> D
 
 def later_copies(df: DataFrame, key: Names, by: Names = ()) -> DataFrame:
     """The ``by`` and ``key`` columns of the rows that repeat an earlier row of their group."""
-    identity = as_list(by) + as_list(key)
-    firsts = drop_duplicates(df, key).select(F.struct(*columns(identity)).alias("_id"))
-    every_row = df.select(F.struct(*columns(identity)).alias("_id"))
-    return every_row.join(firsts, "_id", "left_anti").select("_id.*")
-
-
-def duplicate_counts(df: DataFrame, key: Names = ()) -> DataFrame:
-    """``n_rows`` of first occurrences and of later copies (``is_duplicate``); a count of 0 is left out."""
-    copies = blank_nan(df).groupBy(*columns(data_columns(df, key))).agg(F.count("*").alias("_copies"))
-    totals = copies.agg(F.count("*").alias("firsts"), F.sum(F.col("_copies") - 1).alias("later"))
-    return totals.selectExpr("stack(2, false, firsts, true, later) AS (is_duplicate, n_rows)").where("n_rows > 0")
+    identity = columns(as_list(by) + as_list(key))
+    firsts = drop_duplicates(df, key).select(identity).alias("kept")
+    same_group = [F.expr(f"every.{name} <=> kept.{name}") for name in map(quoted, as_list(by))]
+    same_key = [F.expr(f"every.{name} = kept.{name}") for name in map(quoted, as_list(key))]
+    # Nearly all rows are first occurrences, however small Spark estimates their one column to be.
+    return df.select(identity).alias("every").join(firsts.hint("merge"), same_group + same_key, "left_anti")
+
+
+def duplicate_counts(df: DataFrame, key: Names = (), deduplicated: DataFrame | None = None) -> DataFrame:
+    """``n_rows`` of first occurrences and of later copies (``is_duplicate``); a count of 0 is left out.
+
+    A job that has stored the ``deduplicated`` table anyway can pass it, which spares grouping the rows again.
+    """
+    if deduplicated is None:
+        sets = blank_nan(df).groupBy(*columns(data_columns(df, key))).agg(F.count("*").alias("_copies"))
+        tally = sets.selectExpr("1 AS firsts", "_copies AS total")
+    else:
+        tally = deduplicated.selectExpr("1 AS firsts", "0 AS total").union(df.selectExpr("0", "1"))
+    counts = tally.selectExpr("sum(firsts) AS firsts", "sum(total - firsts) AS later").selectExpr(
+        "stack(2, false, firsts, true, later) AS (is_duplicate, n_rows)"
+    )
+    return counts.where("n_rows > 0")
 
 
 def latest_per_key(df: DataFrame, key: Names, order_by: Names) -> DataFrame:
     """Keep, of the rows that share a key, the one that sorts last."""
     key = as_list(key)
     latest = F.max_by(F.struct(*columns(data_columns(df, key))), F.struct(*columns(as_list(order_by))))
-    return df.groupBy(*columns(key)).agg(latest.alias("_latest")).select("*", "_latest.*").select(columns(df.columns))
+    winners = df.groupBy(*columns(key)).agg(latest.alias("_latest"))
+    return winners.select("*", "_latest.*").select(columns(df.columns))

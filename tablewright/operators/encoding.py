@@ -5,20 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import column, columns, constant, numeric_columns, quoted
+from tablewright.functions.columns import column, columns, constant, literal, numeric_columns, quoted
 from tablewright.operators.lookups import join_lookup
 from tablewright.operators.ordering import number_rows
-from tablewright.runtime import checkpoint, materialize
+from tablewright.runtime import collect_if_few, materialize, small_table
 
 MAX_INLINED_CATEGORIES = 2_000
 CATEGORY = ["category_str", "category_num"]
-
-
-def _category_sql(name: str, is_numeric: bool) -> tuple[str, str]:
-    """A value as ``CATEGORY``: numbers as doubles, all else as text, and both null if it is missing."""
-    if is_numeric:
-        return "string(NULL)", f"nanvl(double({quoted(name)}), NULL)"
-    return f"string({quoted(name)})", "double(NULL)"
+CATEGORY_ORDER = ["col_no", "is_missing", *CATEGORY]
+CATEGORIES_SCHEMA = "feature_no int, col_name string, category_str string, category_num double, n_rows long"
 
 
 def fit_categories(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -27,23 +22,26 @@ def fit_categories(df: DataFrame, names: Sequence[str]) -> DataFrame:
     Columns follow each other in the order of ``names``. Within one, the distinct values ascend (text by
     code point, numbers by value), followed by a category for null and NaN if they occur. None is dropped.
     """
-    numeric = numeric_columns(df)
-    cells = ["{}, {}, {}".format(no, *_category_sql(name, name in numeric)) for no, name in enumerate(names)]
+    cells = ", ".join(f"{no}, {', '.join(_as_category(df, name).values())}" for no, name in enumerate(names))
     counts = (
-        df.selectExpr(f"stack({len(names)}, {', '.join(cells)}) AS (col_no, category_str, category_num)")
+        df.selectExpr(f"stack({len(names)}, {cells}) AS (col_no, category_str, category_num)")
         .groupBy("col_no", *CATEGORY)
         .agg(F.count("*").alias("n_rows"))
         .withColumn("is_missing", F.expr("category_str IS NULL AND category_num IS NULL"))
+        .withColumn("col_name", F.get(constant(list(names), "array<string>"), "col_no"))
     )
-    return number_rows(checkpoint(counts), ["col_no", "is_missing", *CATEGORY], "feature_no").select(
-        F.col("feature_no").cast("int"),
-        F.get(constant(list(names), "array<string>"), "col_no").alias("col_name"),
-        *CATEGORY,
-        "n_rows",
-    )
+    details = ["col_name", *CATEGORY, "n_rows"]
+    few = collect_if_few(counts.orderBy(CATEGORY_ORDER).select(details), MAX_INLINED_CATEGORIES)
+    if few is not None:
+        numbered = ((feature_no, *row) for feature_no, row in enumerate(few))
+        return small_table(df.sparkSession, numbered, CATEGORIES_SCHEMA).coalesce(1)
+    numbered = number_rows(materialize(counts), CATEGORY_ORDER, "feature_no")
+    return numbered.selectExpr("int(feature_no) AS feature_no", *details)
 
 
-def one_hot(df: DataFrame, categories: DataFrame, names: Sequence[str], fail_on_unknown: bool = False) -> DataFrame:
+def one_hot(
+    df: DataFrame, categories: DataFrame, names: Sequence[str], fail_on_unknown: bool = False
+) -> DataFrame:
     """Add the dense ``features`` vector, and ``unknown_columns``, where a value is no fitted category.
 
     ``names`` are the columns that were fitted, in the same order. A row with an unknown value has null
@@ -51,38 +49,42 @@ def one_hot(df: DataFrame, categories: DataFrame, names: Sequence[str], fail_on_
     """
     located, width = _locate(df, categories, names)
     positions = [f"_position{no}" for no in range(len(names))]
-    gaps = zip(["-1", *positions], [*positions, str(width)], strict=True)
-    features = F.expr(
-        "concat(" + ", array(1F), ".join(f"array_repeat(0F, {after} - ({before}) - 1)" for before, after in gaps) + ")"
+    bounds = zip(["(-1)", *positions], [*positions, width], strict=True)
+    zeros = (f"array_repeat(0F, {after} - {before} - 1)" for before, after in bounds)
+    features = F.expr(f"concat({', array(1F), '.join(zeros)})")
+    names_if_unknown = (
+        f"array_repeat({literal(name)}, int({position} IS NULL))"
+        for name, position in zip(names, positions, strict=True)
     )
-    unknown = F.array_compact(F.array(*(F.when(F.isnull(at), name) for at, name in zip(positions, names, strict=True))))
+    unknown = F.expr(f"concat({', '.join(names_if_unknown)})")
     if fail_on_unknown:
-        complaint = F.format_string(
-            "Unknown categories in %s of the row %s", F.array_join(unknown, ", "), F.to_json(F.struct(*columns(names)))
-        )
+        listed, row = F.array_join(unknown, ", "), F.to_json(F.struct(*columns(names)))
+        complaint = F.format_string("Unknown categories in %s of the row %s", listed, row)
         features = F.coalesce(features, F.raise_error(complaint))
-    return located.select(*columns(df.columns), features.alias("features"), unknown.alias("unknown_columns"))
+    return located.withColumns({"features": features, "unknown_columns": unknown}).drop(*positions)
 
 
 def encode_labels(df: DataFrame, classes: DataFrame, name: str, out: str = "label") -> DataFrame:
-    """Add each class's rank from 0, or null for an unknown one. ``classes`` is ``fit_categories(df, [name])``."""
+    """Add each class's rank from 0, null if unknown. ``classes`` is ``fit_categories(df, [name])``."""
     located, _ = _locate(df, classes, [name])
-    return located.withColumn(out, F.col("_position0")).drop("_position0")
+    return located.withColumn(out, column("_position0")).drop("_position0")
 
 
 def decode_labels(df: DataFrame, classes: DataFrame, name: str, out: str) -> DataFrame:
     """Turn the class numbers in a column back into the classes, as text."""
-    text = F.coalesce("category_str", F.col("category_num").cast("string"))
-    lookup = classes.select(F.col("feature_no").alias(name), text.alias(out))
-    few = _if_few(lookup)
+    lookup = classes.selectExpr("feature_no", "coalesce(category_str, string(category_num))").toDF(name, out)
+    few = collect_if_few(lookup, MAX_INLINED_CATEGORIES)
     if few is None:
         return join_lookup(df, lookup, name, row_key=df.columns)
-    return df.withColumn(out, F.get(constant([label for _, label in sorted(few)], "array<string>"), column(name)))
+    labels = constant([label for _, label in sorted(few)], "array<string>")
+    return df.withColumn(out, F.get(labels, column(name)))
 
 
-def _if_few(categories: DataFrame) -> list[Row] | None:
-    rows = categories.limit(MAX_INLINED_CATEGORIES + 1).collect()
-    return rows if len(rows) <= MAX_INLINED_CATEGORIES else None
+def _as_category(df: DataFrame, name: str) -> dict[str, str]:
+    """The SQL for a value as ``CATEGORY``: numbers as doubles, all else as text, both null if missing."""
+    if name in numeric_columns(df):
+        return {"category_str": "string(NULL)", "category_num": f"nanvl(double({quoted(name)}), NULL)"}
+    return {"category_str": f"string({quoted(name)})", "category_num": "double(NULL)"}
 
 
 def _locate(df: DataFrame, categories: DataFrame, names: Sequence[str]) -> tuple[DataFrame, int]:
@@ -90,30 +92,26 @@ def _locate(df: DataFrame, categories: DataFrame, names: Sequence[str]) -> tuple
 
     Few categories become literals of the plan. Many are joined, salted against a dominant one.
     """
-    few, numeric = _if_few(categories), numeric_columns(df)
-    values = {name: _category_sql(name, name in numeric) for name in names}
+    few = collect_if_few(categories, MAX_INLINED_CATEGORIES)
     if few is not None:
-        positions = {
-            f"_position{no}": _inlined_position([row for row in few if row.col_name == name], values[name], name in numeric)
-            for no, name in enumerate(names)
-        }
+        positions = {f"_position{no}": _inlined_position(df, name, few) for no, name in enumerate(names)}
         return df.withColumns(positions), len(few)
     located = df
     for no, name in enumerate(names):
-        keyed = located.withColumns(dict(zip(CATEGORY, map(F.expr, values[name]), strict=True)))
-        lookup = categories.where(F.col("col_name") == name).select(*CATEGORY, F.col("feature_no").alias(f"_position{no}"))
+        keyed = located.withColumns({side: F.expr(value) for side, value in _as_category(df, name).items()})
+        own = categories.where(column("col_name") == name)
+        lookup = own.selectExpr(*CATEGORY, f"feature_no AS _position{no}")
         located = join_lookup(keyed, lookup, CATEGORY, row_key=df.columns).drop(*CATEGORY)
-        located = materialize(located) if no < len(names) - 1 else located
     return located, categories.count()
 
 
-def _inlined_position(fitted: list[Row], value_sql: tuple[str, str], is_numeric: bool) -> Column:
-    side = 1 if is_numeric else 0
-    value, field = F.expr(value_sql[side]), CATEGORY[side]
-    present = [row for row in fitted if row[field] is not None]
-    missing = next((row.feature_no for row in fitted if row[field] is None), None)
-    numbers = F.map_from_arrays(
-        constant([row[field] for row in present], "array<double>" if is_numeric else "array<string>"),
-        constant([row.feature_no for row in present], "array<int>"),
+def _inlined_position(df: DataFrame, name: str, categories: list[Row]) -> Column:
+    is_numeric = name in numeric_columns(df)
+    side, side_type = ("category_num", "double") if is_numeric else ("category_str", "string")
+    positions = {row[side]: row.feature_no for row in categories if row.col_name == name}
+    of_missing = positions.pop(None, None)
+    of_present = F.map_from_arrays(
+        constant(list(positions), f"array<{side_type}>"), constant(list(positions.values()), "array<int>")
     )
-    return F.when(value.isNull(), missing).otherwise(F.try_element_at(numbers, value))
+    value = F.expr(_as_category(df, name)[side])
+    return F.when(F.isnull(value), of_missing).otherwise(F.try_element_at(of_present, value))

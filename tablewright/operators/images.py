@@ -29,7 +29,8 @@ class ImageFormat:
 
     def normalized(self, *further_steps: ImageStep) -> Column:
         """``pixels`` as a normalized channel-first tensor, optionally passed through further steps."""
-        return map_images(F.col("pixels"), self.shape, to_tensor, normalize(self.mean, self.std), *further_steps)
+        steps = to_tensor, normalize(self.mean, self.std), *further_steps
+        return map_images(F.col("pixels"), self.shape, *steps)
 
 
 # The usual ten-class set of small colour images, with its per-channel means and deviations.
@@ -60,7 +61,8 @@ def readable_images(df: DataFrame, image_format: ImageFormat) -> DataFrame:
 
 def labelled_images(df: DataFrame, image_format: ImageFormat) -> DataFrame:
     """The readable images whose label is one of the classes."""
-    return readable_images(df.where(F.col("label_no").between(0, len(image_format.classes) - 1)), image_format)
+    has_class = F.col("label_no").between(0, len(image_format.classes) - 1)
+    return readable_images(df.where(has_class), image_format)
 
 
 def channel_stats(df: DataFrame, image_format: ImageFormat) -> DataFrame:

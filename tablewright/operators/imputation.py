@@ -5,7 +5,7 @@ A gap is a null or NaN. Infinities are values; use ``blank_non_finite`` first to
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
-from operator import or_
+from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -21,9 +21,10 @@ from tablewright.functions.columns import (
     numeric_columns,
 )
 from tablewright.operators.cleaning import blank_nan
-from tablewright.operators.modes import commonest_values
+from tablewright.operators.frequencies import frequency_profile
 from tablewright.operators.ordering import RangeWindow
 from tablewright.operators.quantiles import exact_quantiles
+from tablewright.runtime import concurrently
 
 UNKNOWN = "UNK"
 
@@ -37,21 +38,6 @@ SEQUENCE_FILLS: dict[str, Callable[[RangeWindow, Column], Column]] = {
 }
 
 
-def _fill_constants(df: DataFrame, fills: Mapping[str, Any], as_double: bool = False) -> DataFrame:
-    def filled(name: str) -> Column:
-        data_type = "double" if as_double else df.schema[name].dataType
-        return F.coalesce(column(name).cast(data_type), F.lit(fills[name]).cast(data_type))
-
-    return blank_nan(df).withColumns({name: filled(name) for name in fills})
-
-
-def _aggregate(df: DataFrame, names: Sequence[str], aggregate: Callable[[Column], Column]) -> dict[str, Any]:
-    if not names:
-        return {}
-    [values] = blank_nan(df).agg(*map(aggregate, columns(names))).collect()
-    return dict(zip(names, values, strict=True))
-
-
 def fill_mean(df: DataFrame, names: Names | None = None, key: Names = ()) -> DataFrame:
     """Fill numeric columns, by default all, with their mean. They become doubles to hold a fraction."""
     names = numeric_columns(df, key) if names is None else as_list(names)
@@ -61,19 +47,28 @@ def fill_mean(df: DataFrame, names: Names | None = None, key: Names = ()) -> Dat
 def fill_median(df: DataFrame, names: Names | None = None, key: Names = ()) -> DataFrame:
     """Fill numeric columns, by default all, with their exact median. They become doubles."""
     names = numeric_columns(df, key) if names is None else as_list(names)
-    medians = {name: found.values[0] for name, found in exact_quantiles(df, names, [0.5]).items()}
-    return _fill_constants(df, medians, as_double=True)
+    return _fill_constants(df, _medians(df, names), as_double=True)
 
 
-def fill_mode(df: DataFrame, names: Names | None = None, key: Names = (), default: str = UNKNOWN) -> DataFrame:
+def fill_mode(
+    df: DataFrame, names: Names | None = None, key: Names = (), default: str = UNKNOWN
+) -> DataFrame:
     """Fill columns, by default the non-numeric ones, with their commonest value, the lowest on a tie.
 
     A text column without any value is filled with ``default``.
     """
     names = data_columns(df, as_list(key) + numeric_columns(df)) if names is None else as_list(names)
-    defaults = {name: default for name in names if column_kinds(df)[name] == "text"}
-    modes = {row.col_name: row.mode for row in commonest_values(df, names).collect()}
-    return _fill_constants(df, defaults | modes)
+    return _fill_constants(df, _modes(df, names, default))
+
+
+def fill_median_and_mode(df: DataFrame, key: Names = (), default: str = UNKNOWN) -> DataFrame:
+    """``fill_median`` for the numeric columns and ``fill_mode`` for all others, fitted side by side."""
+    numeric = numeric_columns(df, key)
+    others = data_columns(df, as_list(key) + numeric)
+    medians, modes = concurrently(
+        df.sparkSession, lambda: _medians(df, numeric), lambda: _modes(df, others, default)
+    )
+    return _fill_constants(_fill_constants(df, modes), medians, as_double=True)
 
 
 def fill_baseline(df: DataFrame, names: Names, baseline: str = "mean", order_by: Names = ()) -> DataFrame:
@@ -94,36 +89,65 @@ def fill_worst(df: DataFrame, names: Names, worst: str = "min") -> DataFrame:
 
 
 def fill_sequences(
-    df: DataFrame, methods: Mapping[str, str], order_by: Names, partition_by: Names = (), keys_like: DataFrame | None = None
+    df: DataFrame, methods: Mapping[str, str], order_by: Names, partition_by: Names = ()
 ) -> DataFrame:
     """Fill each named column by its own method, from its own sequence only, in one shuffle.
 
     The methods are ``forward``, ``backward``, ``mean``, ``first``, ``min`` and ``max``. A sequence is the
     whole table or one group, however large. A row with a null in ``partition_by`` belongs to no group
-    and keeps its gaps. For ``keys_like``, see ``RangeWindow``.
+    and keeps its gaps.
     """
     if unknown := set(methods.values()) - set(SEQUENCE_FILLS):
         raise ValueError(f"Unknown fill methods {sorted(unknown)}; choose from {list(SEQUENCE_FILLS)}.")
-    window = RangeWindow(blank_nan(df), order_by, partition_by, keys_like)
-    stands_alone = reduce(or_, (group.isNull() for group in columns(as_list(partition_by))), F.lit(False))
+    window = RangeWindow(blank_nan(df), order_by, partition_by)
+    has_group = reduce(and_, map(F.isnotnull, columns(as_list(partition_by))), F.lit(True))
+    fills = {name: SEQUENCE_FILLS[method](window, column(name)) for name, method in methods.items()}
     return window.with_columns(
-        {
-            name: F.coalesce(column(name), F.when(~stands_alone, SEQUENCE_FILLS[method](window, column(name))))
-            for name, method in methods.items()
-        }
+        {name: F.ifnull(column(name), F.when(has_group, fill)) for name, fill in fills.items()}
     )
 
 
-def fill_forward(df: DataFrame, order_by: Names, names: Names | None = None, partition_by: Names = ()) -> DataFrame:
+def fill_forward(
+    df: DataFrame, order_by: Names, names: Names | None = None, partition_by: Names = ()
+) -> DataFrame:
     """Carry the last observation forward, by default in all columns. Leading gaps stay."""
     return _fill_one_way(df, "forward", order_by, names, partition_by)
 
 
-def fill_backward(df: DataFrame, order_by: Names, names: Names | None = None, partition_by: Names = ()) -> DataFrame:
+def fill_backward(
+    df: DataFrame, order_by: Names, names: Names | None = None, partition_by: Names = ()
+) -> DataFrame:
     """Carry the next observation backward, by default in all columns. Trailing gaps stay."""
     return _fill_one_way(df, "backward", order_by, names, partition_by)
 
 
-def _fill_one_way(df: DataFrame, method: str, order_by: Names, names: Names | None, partition_by: Names) -> DataFrame:
+def _fill_one_way(
+    df: DataFrame, method: str, order_by: Names, names: Names | None, partition_by: Names
+) -> DataFrame:
     names = data_columns(df, as_list(order_by) + as_list(partition_by)) if names is None else as_list(names)
     return fill_sequences(df, dict.fromkeys(names, method), order_by, partition_by)
+
+
+def _fill_constants(df: DataFrame, fills: Mapping[str, Any], as_double: bool = False) -> DataFrame:
+    def filled(name: str) -> Column:
+        data_type = "double" if as_double else df.schema[name].dataType
+        return F.ifnull(column(name), F.lit(fills[name]).cast(data_type))
+
+    return blank_nan(df).withColumns({name: filled(name) for name in fills})
+
+
+def _aggregate(df: DataFrame, names: Sequence[str], aggregate: Callable[[Column], Column]) -> dict[str, Any]:
+    if not names:
+        return {}
+    [values] = blank_nan(df).agg(*map(aggregate, columns(names))).collect()
+    return dict(zip(names, values, strict=True))
+
+
+def _medians(df: DataFrame, names: Sequence[str]) -> dict[str, float | None]:
+    return {name: found.values[0] for name, found in exact_quantiles(df, names, [0.5]).items()}
+
+
+def _modes(df: DataFrame, names: Sequence[str], default: str) -> dict[str, str]:
+    kinds = column_kinds(df)
+    found = frequency_profile(df, names).where("n_values > 0").select("col_name", "mode").collect()
+    return {name: default for name in names if kinds[name] == "text"} | dict(found)

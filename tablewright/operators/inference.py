@@ -18,6 +18,7 @@ from tablewright.functions.tokens import CONTINUATION, MASK, join_pieces
 from tablewright.models.model import Model
 from tablewright.models.tokenizing import Tokenizer
 from tablewright.operators.tokenization import MODEL_MAX_LENGTH, input_ids
+from tablewright.runtime import core_count
 
 OUTSIDE_TAG = "O"
 
@@ -32,7 +33,9 @@ def predict(df: DataFrame, model: Model, *inputs: str) -> DataFrame:
     )
 
 
-def best_label(df: DataFrame, values: str, models: Model | Mapping[str, Model], route_by: str = "task") -> DataFrame:
+def best_label(
+    df: DataFrame, values: str, models: Model | Mapping[str, Model], route_by: str = "task"
+) -> DataFrame:
     """Add the likeliest ``label_name`` and its ``score``.
 
     Given several models, each row goes to the one that its ``route_by`` column names, all in one pass.
@@ -41,8 +44,10 @@ def best_label(df: DataFrame, values: str, models: Model | Mapping[str, Model],
         routes = [(F.lit(True), models)]
     else:
         routes = [(column(route_by) == route, model) for route, model in models.items()]
-    logits = {f"_logits{no}": model(F.when(is_mine, column(values))) for no, (is_mine, model) in enumerate(routes)}
-    labels = [label_name(argmax(F.col(name)), model.labels) for name, (_, model) in zip(logits, routes, strict=True)]
+    logits, labels = {}, []
+    for number, (is_routed_here, model) in enumerate(routes):
+        logits[f"_logits{number}"] = model(F.when(is_routed_here, column(values)))
+        labels.append(label_name(argmax(column(f"_logits{number}")), model.labels))
     results = {"label_name": F.coalesce(*labels), "score": top_probability(F.coalesce(*logits))}
     return df.withColumns(logits).withColumns(results).drop(*logits)
 
@@ -63,9 +68,11 @@ def classify(
 def label_scores(
     df: DataFrame, text: str, tokenizer: Tokenizer, model: Model, max_length: int | None = MODEL_MAX_LENGTH
 ) -> DataFrame:
-    """A row per text and label, with ``n_tokens``, ``label_name``, ``logit``, ``probability`` and ``is_top``."""
-    encoded = df.withColumn("_ids", input_ids(text, tokenizer, max_length)).withColumn("n_tokens", F.size("_ids"))
-    per_label = predict(encoded, model, "_ids").select("*", F.posexplode("logits").alias("_label_no", "logit"))
+    """A row per text and label: ``label_name``, ``n_tokens``, ``logit``, ``probability`` and ``is_top``."""
+    scored = predict(df.withColumn("_ids", input_ids(text, tokenizer, max_length)), model, "_ids")
+    per_label = scored.select(
+        "*", F.size("_ids").alias("n_tokens"), F.posexplode("logits").alias("_label_no", "logit")
+    )
     return per_label.select(
         *columns(df.columns),
         label_name(F.col("_label_no"), model.labels).alias("label_name"),
@@ -84,11 +91,13 @@ def embed(
     return features.select(*columns(df.columns), "_features.*")
 
 
-def zero_shot(df: DataFrame, key: Names, text: str, candidates: Column, tokenizer: Tokenizer, encoder: Model) -> DataFrame:
+def zero_shot(
+    df: DataFrame, key: Names, text: str, candidates: Column, tokenizer: Tokenizer, encoder: Model
+) -> DataFrame:
     """Rank each row's own list of candidate labels by the dot product of their vectors with the text's.
 
-    Gives ``key``, ``candidate_no``, ``label_name``, ``score`` (a softmax over the row's candidates) and ``rank_no``.
-    The text is encoded once, however many candidates it has.
+    Gives ``key``, ``candidate_no``, ``label_name``, ``score`` (a softmax over the row's candidates) and
+    ``rank_no``. The text is encoded once, however many candidates it has.
     """
     keys, logit = columns(as_list(key)), F.col("logit")
     per_row = Window.partitionBy(*keys)
@@ -108,11 +117,13 @@ def zero_shot(df: DataFrame, key: Names, text: str, candidates: Column, tokenize
     )
 
 
-def fill_mask(df: DataFrame, key: Names, text: str, top_k: Column, tokenizer: Tokenizer, model: Model) -> DataFrame:
+def fill_mask(
+    df: DataFrame, key: Names, text: str, top_k: Column, tokenizer: Tokenizer, model: Model
+) -> DataFrame:
     """The ``top_k`` likeliest tokens for every ``[MASK]`` of each whole text.
 
-    Gives ``key``, ``mask_no``, ``rank_no``, ``token_id``, ``token``, ``score`` and ``filled_text``, which is the
-    original text with that one mask replaced.
+    Gives ``key``, ``mask_no``, ``rank_no``, ``token_id``, ``token``, ``score`` and ``filled_text``, which is
+    the original text with that one mask replaced.
     """
     keys, mask_no, around = columns(as_list(key)), F.col("mask_no"), F.col("_around")
     filled_text = F.concat(
@@ -120,42 +131,47 @@ def fill_mask(df: DataFrame, key: Names, text: str, top_k: Column, tokenizer: To
         strip_prefix(F.col("_best.token"), CONTINUATION, "literal"),
         F.array_join(F.slice(around, mask_no + 2, F.size(around)), MASK),
     )
-    shortlists = model(input_ids(text, tokenizer, max_length=None), top_k)
     return (
         df.where(column(text).contains(MASK) & (top_k >= 1))
-        .select(*keys, F.split(column(text), re.escape(MASK), -1).alias("_around"), shortlists.alias("_shortlists"))
+        .withColumn("_shortlists", model(input_ids(text, tokenizer, max_length=None), top_k))
+        .withColumn("_around", F.split(column(text), re.escape(MASK), -1))
         .select(*keys, around, F.posexplode("_shortlists").alias("mask_no", "_shortlist"))
         .select(*keys, around, mask_no, F.posexplode("_shortlist").alias("_place", "_best"))
-        .select(*keys, mask_no, (F.col("_place") + 1).alias("rank_no"), "_best.*", filled_text.alias("filled_text"))
+        .withColumns({"rank_no": F.col("_place") + 1, "filled_text": filled_text})
+        .select(*keys, mask_no, "rank_no", "_best.*", "filled_text")
     )
 
 
-def entities(df: DataFrame, key: Names, text: str, grouped: Column, tokenizer: Tokenizer, model: Model) -> DataFrame:
-    """Tag the tokens of each whole text: ``key``, ``first_token``, ``last_token``, ``entity``, ``word``, ``score``.
+def entities(
+    df: DataFrame, key: Names, text: str, grouped: Column, tokenizer: Tokenizer, model: Model
+) -> DataFrame:
+    """Tag the tokens of each whole text, leaving out those tagged ``O``.
 
-    Tokens tagged ``O`` are left out. Where ``grouped`` is true, adjacent tokens of one type are merged
-    until a ``B-`` tag starts anew, and their scores are averaged.
+    Gives ``key``, ``first_token``, ``last_token``, ``entity``, ``word`` and ``score``. Where ``grouped`` is
+    true, adjacent tokens of one type are merged until a ``B-`` tag starts anew, and their scores averaged.
     """
-    keys, position, tag, logits = columns(as_list(key)), F.col("position"), F.col("tag"), F.col("_token.logits")
+    keys, position, tag, logits = columns(as_list(key)), F.col("position"), F.col("tag"), F.col("_at.logits")
+    entity = F.when(F.col("grouped"), F.regexp_replace(tag, "^[BI]-", "")).otherwise(tag)
     tagged = (
-        df.select(*keys, F.coalesce(grouped, F.lit(False)).alias("grouped"), tokenizer.ids(column(text)).alias("_ids"))
+        df.withColumns({"grouped": F.coalesce(grouped, F.lit(False)), "_ids": tokenizer.ids(column(text))})
         .withColumns({"token": tokenizer.tokens(F.col("_ids")), "logits": model("_ids")})
-        .select(*keys, "grouped", F.posexplode(F.arrays_zip("token", "logits")).alias("position", "_token"))
+        .select(*keys, "grouped", F.posexplode(F.arrays_zip("token", "logits")).alias("position", "_at"))
         .withColumn("tag", label_name(argmax(logits), model.labels))
         .where(tag != OUTSIDE_TAG)
         .select(
             *keys,
             position,
-            "_token.token",
+            "_at.token",
             top_probability(logits).alias("score"),
-            F.when(F.col("grouped"), F.regexp_replace(tag, "^[BI]-", "")).otherwise(tag).alias("entity"),
+            entity.alias("entity"),
             (F.col("grouped") & ~tag.startswith("B-")).alias("may_continue"),
         )
     )
     in_text = Window.partitionBy(*keys).orderBy(position)
-    follows_its_kind = (F.lag(position).over(in_text) == position - 1) & (F.lag("entity").over(in_text) == F.col("entity"))
+    is_adjacent = F.lag(position).over(in_text) == position - 1
+    continues = F.col("may_continue") & is_adjacent & (F.lag("entity").over(in_text) == F.col("entity"))
     return (
-        tagged.withColumn("opens_at", F.when(F.col("may_continue") & follows_its_kind, None).otherwise(position))
+        tagged.withColumn("opens_at", F.when(continues, None).otherwise(position))
         .withColumn("first_token", F.max("opens_at").over(in_text))
         .groupBy(*keys, "first_token", "entity")
         .agg(
@@ -168,12 +184,19 @@ def entities(df: DataFrame, key: Names, text: str, grouped: Column, tokenizer: T
 
 
 def answer(
-    df: DataFrame, key: Names, question: str, passage: str, tokenizer: Tokenizer, model: Model, max_answer_tokens: int = 15
+    df: DataFrame,
+    key: Names,
+    question: str,
+    passage: str,
+    tokenizer: Tokenizer,
+    model: Model,
+    max_answer_tokens: int = 15,
 ) -> DataFrame:
     """The span of each whole passage with the largest product of start and end probability.
 
-    Gives ``key``, ``start_token``, ``end_token``, ``answer`` and ``score`` for rows in which both texts have
-    tokens. The earliest span wins a tie. Each start is paired with its best end only, so spans are never listed.
+    Gives ``key``, ``start_token``, ``end_token``, ``answer`` and ``score`` for rows in which both texts
+    have tokens. The earliest span wins a tie. Each start is paired with its best end only, so spans are
+    never listed.
     """
     keys, start, end = columns(as_list(key)), F.col("start_token"), F.col("end_token")
     starts, ends = F.col("_logits.starts"), F.col("_logits.ends")
@@ -182,7 +205,8 @@ def answer(
         return F.slice(ends, position + 1, max_answer_tokens)
 
     return (
-        df.select(*keys, tokenizer.ids(column(question)).alias("_asked"), tokenizer.ids(column(passage)).alias("_read"))
+        df.withColumns({"_asked": tokenizer.ids(column(question)), "_read": tokenizer.ids(column(passage))})
+        .select(*keys, "_asked", "_read")
         .where((F.size("_asked") > 0) & (F.size("_read") > 0))
         .withColumn("_logits", model("_asked", "_read"))
         .withColumn("_totals", F.transform(starts, lambda logit, at: logit + F.array_max(ends_from(at))))
@@ -209,7 +233,8 @@ def generate(
 ) -> DataFrame:
     """``n_sequences`` continuations of each text that has tokens, between the two ``lengths``.
 
-    Gives ``key``, ``sequence_no`` (from 1), ``token_ids`` and ``generated_text``.
+    Gives ``key``, ``sequence_no`` (from 1), ``token_ids`` and ``generated_text``. Generating costs far more
+    than a prompt's size suggests, so the sequences are dealt evenly to all cores first.
     """
     keys, (min_length, max_length) = columns(as_list(key)), lengths
     return (
@@ -217,6 +242,7 @@ def generate(
         .withColumn("_ids", tokenizer.ids(column(text)))
         .where(F.size("_ids") > 0)
         .withColumn("sequence_no", F.explode(F.sequence(F.lit(1), n_sequences)))
+        .repartition(core_count(df.sparkSession), *keys, "sequence_no")
         .select(*keys, "sequence_no", model("_ids", "sequence_no", min_length, max_length).alias("token_ids"))
         .withColumn("generated_text", tokenizer.text(F.col("token_ids")))
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import Names, as_list, column, columns, numeric_columns
 from tablewright.functions.missing import finite_or_null
 from tablewright.operators.profiling import per_column
-from tablewright.runtime import checkpoint
+from tablewright.runtime import checkpoint, collect_if_few
 
 MAX_PATTERN_MOMENTS = 2_000_000
 RIDGE = 1e-9
@@ -70,13 +70,13 @@ def fill_iterative(
     return estimates.withColumns(filled).select(columns(df.columns))
 
 
-def _profile(_: str, value: Column) -> dict[str, Column]:
+def _profile(_: str, value: str) -> dict[str, str]:
     return {
-        "n_values": F.count(value),
-        "n_rows": F.count("*"),
+        "n_values": f"count({value})",
+        "n_rows": "count(*)",
         # Rounding in the mean of a constant column would make its gaps look like a signal.
-        "mean": F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value)),
-        "largest": F.max(F.abs(value)),
+        "mean": f"IF(min({value}) = max({value}), min({value}), avg({value}))",
+        "largest": f"max(abs({value}))",
     }
 
 
@@ -105,8 +105,8 @@ def _fit(state: DataFrame, width: int, targets: list[int], max_sweeps: int, sett
     gaps = F.array(F.lit(False), *(f"_gap{no}" for no in range(1, width + 1))).alias("gaps")
     max_patterns = MAX_PATTERN_MOMENTS // (width + 1) ** 2
     grouped = state.groupBy(*(f"_gap{no}" for no in range(1, width + 1))).agg(gaps, _moments(width))
-    patterns = grouped.limit(max_patterns + 1).collect()
-    if len(patterns) > max_patterns:
+    patterns = collect_if_few(grouped, max_patterns)
+    if patterns is None:
         return _fit_pass_by_pass(state, width, targets, max_sweeps, settled)
 
     lacks = np.array([pattern.gaps for pattern in patterns])
@@ -156,7 +156,7 @@ def _symmetric(upper_triangle: Sequence[float], width: int) -> np.ndarray:
 
 
 def _solve(moments: np.ndarray, target: int) -> Regression:
-    """Least squares with an intercept. Constant predictors are left out; a faint ridge settles collinear ones."""
+    """Least squares with an intercept, without constant predictors. A faint ridge settles collinear ones."""
     averages = moments / moments[0, 0]
     means = averages[0]
     covariance = averages - np.outer(means, means)

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import Names, as_list, columns, data_columns
-from tablewright.runtime import checkpoint
+from tablewright.runtime import checkpoint, small_table
 
 MAX_BROADCAST_BYTES = 64 << 20
-KEY, SALT = "_key", "_salt"
+ROWS_PER_SALT = 1_000_000
+MAX_SALTED_KEYS = 100_000
+KEY, KEY_HASH, N_SALTS, SALT = "_key", "_key_hash", "_n_salts", "_salt"
 
 
 def rows_for(df: DataFrame, ids: DataFrame, key: Names) -> DataFrame:
@@ -22,22 +24,36 @@ def join_lookup(df: DataFrame, lookup: DataFrame, on: Names, row_key: Names) ->
     The lookup is computed and measured first. A small one is broadcast; a large one gets a ``salted_join``.
     """
     lookup = checkpoint(lookup)
-    [[n_bytes]] = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()
+    [[n_bytes]] = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").collect()
     if (n_bytes or 0) > MAX_BROADCAST_BYTES:
-        return salted_join(df, lookup, on, row_key)
+        return salted_join(df, lookup, on, row_key, ROWS_PER_SALT)
     return _keyed(df, on).join(F.broadcast(_details(lookup, on)), KEY, "left").drop(KEY)
 
 
-def salted_join(df: DataFrame, lookup: DataFrame, on: Names, row_key: Names) -> DataFrame:
-    """The shuffled form of ``join_lookup``.
+def salted_join(df: DataFrame, lookup: DataFrame, on: Names, row_key: Names, rows_per_salt: int) -> DataFrame:
+    """The shuffled form of ``join_lookup``, for sides of any size.
 
-    Rows are salted by their own identity, ``row_key``, so a popular key is spread over all cores. A lookup
-    row is copied only for the salts that its key really has, so a rare key costs one copy.
+    The rows of a key that has more than ``rows_per_salt`` are dealt into parts of about that size by their
+    own identity, ``row_key``, and its lookup row is copied once per part. Other keys are joined as they are.
+    So are popular keys beyond the ``MAX_SALTED_KEYS`` largest, each of which holds a negligible share.
     """
-    n_salts = df.sparkSession.sparkContext.defaultParallelism
-    salted = _keyed(df, on).withColumn(SALT, F.pmod(F.xxhash64(*columns(as_list(row_key))), F.lit(n_salts)))
-    copies = salted.select(KEY, SALT).distinct().join(_details(lookup, on), KEY)
-    return salted.join(copies, [KEY, SALT], "left").drop(KEY, SALT)
+    keyed = _keyed(df, on)
+    popular = (
+        keyed.groupBy(F.xxhash64(KEY).alias(KEY_HASH))
+        .agg(F.ceil(F.count("*") / rows_per_salt).alias(N_SALTS))
+        .where(F.col(N_SALTS) > 1)
+    )
+    largest = popular.orderBy(F.desc(N_SALTS)).limit(MAX_SALTED_KEYS).collect()
+    salts = F.broadcast(small_table(df.sparkSession, largest, popular.schema))
+
+    def with_salt_count(side: DataFrame) -> DataFrame:
+        return side.withColumn(KEY_HASH, F.xxhash64(KEY)).join(salts, KEY_HASH, "left").drop(KEY_HASH)
+
+    n_salts = F.coalesce(N_SALTS, F.lit(1))
+    rows = with_salt_count(keyed).withColumn(SALT, F.pmod(F.xxhash64(*columns(as_list(row_key))), n_salts))
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    copies = with_salt_count(_details(lookup, on)).withColumn(SALT, every_salt)
+    return rows.drop(N_SALTS).join(copies.drop(N_SALTS), [KEY, SALT], "left").drop(KEY, SALT)
 
 
 def _keyed(df: DataFrame, on: Names) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.functions.batches import BatchFunction, apply_in_batches
-from tablewright.functions.columns import Names, as_list, columns
+from tablewright.functions.columns import Names, as_list, as_schema, columns
 
 ColumnLists = Mapping[str, Sequence]
 
@@ -26,14 +26,15 @@ def map_batches(
     ``make_function`` runs once per task, so it may load something heavy. The function returns such a dict
     for ``new_columns``, with a value for every row. Columns outside ``inputs`` never leave the JVM.
     """
-    schema = StructType.fromDDL(new_columns) if isinstance(new_columns, str) else new_columns
+    schema = as_schema(new_columns)
     arrow_schema = to_arrow_schema(schema)
 
     def load() -> BatchFunction:
         function = make_function()
 
         def run(rows: pa.StructArray) -> pa.Array:
-            result = pa.RecordBatch.from_pydict(function(pa.RecordBatch.from_struct_array(rows).to_pydict()), arrow_schema)
+            given = pa.RecordBatch.from_struct_array(rows).to_pydict()
+            result = pa.RecordBatch.from_pydict(function(given), arrow_schema)
             if len(result) != len(rows):
                 raise ValueError(f"The function returned {len(result)} rows for a batch of {len(rows)}.")
             return result.to_struct_array()

@@ -15,38 +15,46 @@ from tablewright.operators.inference import best_label
 from tablewright.operators.lookups import join_lookup, salted_join
 
 PATH = "media_path"
+INPUTS_PER_FILE_COPY = 1_000
 
 
-def _per_distinct_input(
-    requests: DataFrame, media: DataFrame, key: Names, also_by: Names, score: Callable[[DataFrame], DataFrame]
+def score_media(
+    requests: DataFrame, media: DataFrame, key: Names, model: Model, out: str, also: Names = ()
 ) -> DataFrame:
-    inputs = [PATH, *as_list(also_by)]
-    files = media.where(F.length("payload") > 0).select(PATH, "payload")
-    wanted = requests.select(columns(inputs)).distinct()
-    # With further inputs, one file may have any number of them, so these are spread as well.
-    fetched = salted_join(wanted, files, PATH, inputs) if also_by else wanted.join(files, PATH)
-    return join_lookup(requests, score(fetched).drop("payload"), inputs, key)
-
-
-def score_media(requests: DataFrame, media: DataFrame, key: Names, model: Model, out: str, also: Names = ()) -> DataFrame:
     """Add ``out``, the model's result for the file's bytes and for the request's ``also`` columns.
 
     It is null if the request's ``media_path`` is null or unknown, or if the file is empty.
     """
-    return _per_distinct_input(
-        requests, media, key, also, lambda files: files.withColumn(out, model("payload", *as_list(also)))
-    )
+    result = model("payload", *as_list(also))
+    return _per_distinct_input(requests, media, key, also, lambda files: files.withColumn(out, result))
 
 
 def classify_media(
     requests: DataFrame, media: DataFrame, key: Names, models: Mapping[str, Model], route_by: str = "task"
 ) -> DataFrame:
     """Add the ``label_name`` and ``score`` of each request's file, by the model that ``route_by`` names."""
-    return _per_distinct_input(requests, media, key, route_by, lambda files: best_label(files, "payload", models, route_by))
+    return _per_distinct_input(
+        requests, media, key, route_by, lambda files: best_label(files, "payload", models, route_by)
+    )
 
 
 def media_inventory(media: DataFrame, requests: DataFrame, key: Names) -> DataFrame:
     """Replace each file's bytes by their ``sha256``, and count the distinct requests that name it."""
-    demand = requests.select(PATH, *columns(as_list(key))).distinct().groupBy(PATH).agg(F.count("*").alias("n_requests"))
+    named = requests.select(PATH, *columns(as_list(key))).dropna(subset=PATH).distinct()
+    demand = named.groupBy(PATH).agg(F.count("*").alias("n_requests"))
     described = media.withColumn("sha256", F.sha2("payload", 256)).drop("payload")
     return described.join(demand, PATH, "left").fillna(0, "n_requests")
+
+
+def _per_distinct_input(
+    requests: DataFrame, media: DataFrame, key: Names, also_by: Names, score: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    inputs = [PATH, *as_list(also_by)]
+    files = media.where(F.length("payload") > 0).select(PATH, "payload")
+    wanted = requests.select(columns(inputs)).dropna(subset=PATH).distinct()
+    if also_by:
+        # One file may come with any number of further inputs, so these are spread as well.
+        fetched = salted_join(wanted, files, PATH, inputs, INPUTS_PER_FILE_COPY)
+    else:
+        fetched = wanted.join(files, PATH)
+    return join_lookup(requests, score(fetched).drop("payload"), inputs, key)

@@ -30,7 +30,8 @@ def judge_outputs(df: DataFrame, logits: str = "logits", label: str = "label_no"
     """
     scores, label_no = column(logits), column(label)
     usable = df.where(are_finite(scores) & label_no.between(0, F.size(scores) - 1))
-    return usable.withColumns({"loss": cross_entropy(scores, label_no), "predicted_no": argmax(scores)}).drop(logits)
+    verdict = {"loss": cross_entropy(scores, label_no), "predicted_no": argmax(scores)}
+    return usable.withColumns(verdict).drop(logits)
 
 
 def loss_by_phase(judged: DataFrame, by: Names, phases: Sequence[str] = ("train", "validation")) -> DataFrame:
@@ -59,7 +60,9 @@ def loss_curve(judged: DataFrame, by: Names, block_sizes: Sequence[int] = (2000,
     )
 
 
-def accuracy(df: DataFrame, by: Names = (), predicted: str = "predicted_no", label: str = "label_no") -> DataFrame:
+def accuracy(
+    df: DataFrame, by: Names = (), predicted: str = "predicted_no", label: str = "label_no"
+) -> DataFrame:
     """``n_outputs``, ``n_correct``, ``accuracy``, and ``whole_percent``, which is rounded down exactly."""
     counts = df.groupBy(*columns(as_list(by))).agg(
         F.count("*").alias("n_outputs"), F.count_if(column(predicted) == column(label)).alias("n_correct")
@@ -72,7 +75,9 @@ def accuracy(df: DataFrame, by: Names = (), predicted: str = "predicted_no", lab
 
 
 def binary_metrics(
-    df: DataFrame, by: Names = (), predicted: str = "predicted_no", label: str = "label_no", more: Sequence[Column] = ()
+    df: DataFrame, by: Names = (), predicted: str = "predicted_no", label: str = "label_no", more: Sequence[
+        Column
+    ] = ()
 ) -> DataFrame:
     """The confusion counts with class 1 as positive, ``accuracy``, and ``f1``, which is 0 where undefined.
 

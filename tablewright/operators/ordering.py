@@ -9,28 +9,27 @@ is shuffled once. The cuts are literals in the plan: a task that is run again se
 
 import math
 from collections.abc import Callable, Mapping
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tablewright.functions.columns import Names, as_list, column, columns, quoted
+from tablewright.functions.columns import JSON_MICROSECONDS, Names, as_list, column, columns, quoted
+from tablewright.runtime import core_count
 
 ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 1 << 17
 SAMPLED_KEYS_PER_RANGE = 30
 MIN_SAMPLED_KEYS = 2_000
 RANGE = "_range"
-MICROSECONDS = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 
+Direction = Callable[[Column], Column]
 
-def range_count(df: DataFrame, n_rows: int) -> int:
+
+def range_count(spark: SparkSession, n_rows: int) -> int:
     """The power of two of ranges that keeps all cores busy and each range easy for one task to sort."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    wanted = max(2, cores, math.ceil(n_rows / ROWS_PER_RANGE))
+    wanted = max(2, core_count(spark), math.ceil(n_rows / ROWS_PER_RANGE))
     return min(MAX_RANGES, 1 << (wanted - 1).bit_length())
 
 
@@ -50,33 +49,32 @@ class RangeWindow:
     ):
         self._df = df
         self._keys_like = df if keys_like is None else keys_like
-        self._order = as_list(order_by)
-        self._group = as_list(partition_by)
+        self._order, self._group = as_list(order_by), as_list(partition_by)
+        self._order_key = F.struct(*columns(self._order))
         self._within_range: dict[str, Column] = {}
         self._per_range: dict[str, Column] = {}
         self._across_ranges: dict[str, Column] = {}
         self._piece = Window.partitionBy(RANGE, *columns(self._group))
         # Without groups, the summary (a row per range) is one sequence. The always-true key says so
         # and spares the log Spark's warning that all data is being moved to a single partition.
-        self._pieces = Window.partitionBy(*columns(self._group) or [F.col(RANGE) >= 0])
+        self._pieces = Window.partitionBy(*columns(self._group) or [column(RANGE) >= 0])
+        self._frames = cache(self._make_frames)
 
     def position(self) -> Column:
         """The row's number in its group, from 0 and without gaps."""
+        rows_so_far, ranges_before = self._frames(F.asc)
         local, earlier = self._register(
-            F.row_number().over(self._piece.orderBy(*columns(self._order))),
-            F.count("*"),
-            lambda count: F.sum(count).over(self._ranges_before(F.asc)),
+            F.row_number().over(rows_so_far), F.count("*"), lambda count: F.sum(count).over(ranges_before)
         )
-        return F.coalesce(earlier, F.lit(0)) + local - 1
+        return F.zeroifnull(earlier) + local - 1
 
     def running_sum(self, value: Column) -> Column:
         """The sum of a never-null value up to and including the row."""
+        rows_so_far, ranges_before = self._frames(F.asc)
         local, earlier = self._register(
-            F.sum(value).over(self._rows_so_far(F.asc)),
-            F.sum(value),
-            lambda total: F.sum(total).over(self._ranges_before(F.asc)),
+            F.sum(value).over(rows_so_far), F.sum(value), lambda total: F.sum(total).over(ranges_before)
         )
-        return F.coalesce(earlier, F.lit(0)) + local
+        return F.zeroifnull(earlier) + local
 
     def last_present(self, value: Column) -> Column:
         """The value, or else the nearest earlier one that is not null."""
@@ -97,13 +95,14 @@ class RangeWindow:
             aggregate(value),
             lambda partial: aggregate(partial).over(self._pieces),
         )
-        return F.coalesce(combined, local)
+        # The summary of an ungrouped table covers every range, so no task needs to buffer its own.
+        return F.ifnull(combined, local) if self._group else combined
 
     def count(self) -> Column:
         return self.overall(F.sum, F.lit(1))
 
     def mean(self, value: Column) -> Column:
-        n_values = self.overall(F.sum, value.isNotNull().cast("long"))
+        n_values = self.overall(F.sum, F.isnotnull(value).cast("long"))
         return F.try_divide(self.overall(F.sum, value.cast("double")), n_values)
 
     def first(self, value: Column) -> Column:
@@ -115,61 +114,66 @@ class RangeWindow:
         key = F.struct(*columns([*self._group, *self._order]))
         cuts = self._choose_cuts(key)
         ranged = _with_range(self._df, key, [cut.as_json for cut in cuts])
-        piece = [RANGE, *self._group]
+        piece = {f"_piece_{number}": name for number, name in enumerate([RANGE, *self._group])}
         summary = (
             self._rows_of_cut_groups(ranged, cuts)
-            .groupBy(*columns(piece))
-            .agg(*(partial.alias(name) for name, partial in self._per_range.items()))
-            .select(
-                *(column(name).alias(f"_piece_{number}") for number, name in enumerate(piece)),
-                *(carried.alias(name) for name, carried in self._across_ranges.items()),
-            )
+            .groupBy(*columns(piece.values()))
+            .agg(*self._per_range.values())
+            .toDF(*piece.values(), *self._per_range)
+            .select(*columns(piece.values()), *self._across_ranges.values())
+            .toDF(*piece, *self._across_ranges)
         )
-        same_piece = [column(name).eqNullSafe(F.col(f"_piece_{number}")) for number, name in enumerate(piece)]
-        kept = dict(zip(self._df.columns, columns(self._df.columns), strict=True))
+        same_piece = " AND ".join(f"{quoted(name)} <=> {alias}" for alias, name in piece.items())
         return (
             ranged.repartitionById(len(cuts) + 1, RANGE)
             .withColumns(self._within_range)
-            .join(F.broadcast(summary), same_piece, "left")
-            .select(*(value.alias(name) for name, value in {**kept, **results}.items()))
+            .join(F.broadcast(summary), F.expr(same_piece), "left")
+            .withColumns(dict(results))
+            .selectExpr(*map(quoted, dict.fromkeys([*self._df.columns, *results])))
         )
 
     def _register(
         self, within_range: Column, per_range: Column, across_ranges: Callable[[Column], Column]
     ) -> tuple[Column, Column]:
-        local, partial, carried = (f"_{part}_{len(self._per_range)}" for part in ("local", "partial", "carried"))
-        self._within_range[local] = within_range
-        self._per_range[partial] = per_range
-        self._across_ranges[carried] = across_ranges(F.col(partial))
-        return F.col(local), F.col(carried)
-
-    def _nearest_present(self, value: Column, direction: Callable, final_by: Callable, through: int = 0) -> Column:
+        """Note the three parts of a result, and refer to the row's own and to what is carried to it."""
+        number = len(self._per_range)
+        self._within_range[f"_local_{number}"] = within_range
+        self._per_range[f"_partial_{number}"] = per_range
+        self._across_ranges[f"_carried_{number}"] = across_ranges(column(f"_partial_{number}"))
+        return column(f"_local_{number}"), column(f"_carried_{number}")
+
+    def _nearest_present(
+        self, value: Column, direction: Direction, final_by: Callable[..., Column], through: int = 0
+    ) -> Column:
+        rows_so_far, ranges_before = self._frames(direction, through)
         local, carried = self._register(
-            F.last(value, ignorenulls=True).over(self._rows_so_far(direction, through)),
-            final_by(value, F.when(value.isNotNull(), F.struct(*columns(self._order)))),
-            lambda final: F.last(final, ignorenulls=True).over(self._ranges_before(direction)),
+            F.last(value, ignorenulls=True).over(rows_so_far),
+            final_by(value, F.when(F.isnotnull(value), self._order_key)),
+            lambda final: F.last(final, ignorenulls=True).over(ranges_before),
         )
-        return F.coalesce(local, carried)
-
-    def _rows_so_far(self, direction: Callable[[Column], Column], through: int = 0) -> WindowSpec:
-        ordered = self._piece.orderBy(*map(direction, columns(self._order)))
-        return ordered.rowsBetween(Window.unboundedPreceding, through)
+        return F.ifnull(local, carried)
 
-    def _ranges_before(self, direction: Callable[[Column], Column]) -> WindowSpec:
-        return self._pieces.orderBy(direction(F.col(RANGE))).rowsBetween(Window.unboundedPreceding, -1)
+    def _make_frames(self, direction: Direction, through: int = 0) -> tuple[WindowSpec, WindowSpec]:
+        """The rows so far within a range, and the ranges before it."""
+        rows = self._piece.orderBy(*map(direction, columns(self._order)))
+        ranges = self._pieces.orderBy(direction(column(RANGE)))
+        start = Window.unboundedPreceding
+        return rows.rowsBetween(start, through), ranges.rowsBetween(start, -1)
 
     def _choose_cuts(self, key: Column) -> list[Row]:
         """Evenly spaced keys from a sample of bounded size, in order, each with the hash of its group."""
         keys = self._keys_like.select(key.alias("key"))
         n_rows = keys.count()
-        n_ranges = range_count(keys, n_rows)
+        n_ranges = range_count(keys.sparkSession, n_rows)
         share = max(MIN_SAMPLED_KEYS, SAMPLED_KEYS_PER_RANGE * n_ranges) / max(n_rows, 1)
+        evenly_spaced = f"transform(sequence(1, {n_ranges - 1}), no -> get(keys, int(no / {n_ranges} * n)))"
         group = "".join(f", cut.{quoted(name)}" for name in self._group)
         return (
             keys.sample(min(share, 1.0), seed=0)
-            .selectExpr("sort_array(collect_list(key)) AS keys")
-            .selectExpr(f"explode(transform(sequence(1, {n_ranges - 1}), no -> get(keys, int(no / {n_ranges} * size(keys))))) AS cut")
-            .select(F.to_json("cut", MICROSECONDS).alias("as_json"), F.expr(f"xxhash64(0{group}) AS group_hash"))
+            .selectExpr("sort_array(collect_list(key)) AS keys", "count(*) AS n")
+            .selectExpr(f"explode_outer({evenly_spaced}) AS cut")
+            .withColumn("as_json", F.to_json("cut", JSON_MICROSECONDS))
+            .selectExpr("as_json", f"xxhash64(0{group}) AS group_hash")
             .collect()
         )
 
@@ -187,11 +191,11 @@ def _with_range(df: DataFrame, key: Column, cuts: list[str | None]) -> DataFrame
     cut_type = ArrayType(ranged.schema["_key"].dataType)
     stride = len(cuts) + 1
     while stride > 1:
-        middles = ", ".join(cut or "null" for cut in cuts[stride // 2 - 1 :: stride])
-        middle = F.get(F.from_json(F.lit(f"[{middles}]"), cut_type, MICROSECONDS), RANGE)
-        ranged = ranged.withColumn(RANGE, F.col(RANGE) * 2 + F.when(middle < F.col("_key"), 1).otherwise(0))
+        middles = "[" + ", ".join(cut or "null" for cut in cuts[stride // 2 - 1 :: stride]) + "]"
+        ranged = ranged.withColumn("_middles", F.from_json(F.lit(middles), cut_type, JSON_MICROSECONDS))
+        ranged = ranged.withColumn(RANGE, F.expr(f"{RANGE} * 2 + IF(get(_middles, {RANGE}) < _key, 1, 0)"))
         stride //= 2
-    return ranged.drop("_key")
+    return ranged.drop("_key", "_middles")
 
 
 def number_rows(

@@ -1,11 +1,11 @@
-"""Outliers by the interquartile rule: finite values strictly more than ``factor`` ranges beyond a quartile."""
+"""Outliers by the interquartile rule: finite values more than ``factor`` ranges beyond a quartile."""
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import Names, column, numeric_columns
+from tablewright.functions.columns import Names, literal, numeric_columns, quoted
 from tablewright.operators.cleaning import blank_non_finite
 from tablewright.operators.profiling import per_column
 from tablewright.operators.quantiles import QUARTILES, exact_quantiles
@@ -18,8 +18,9 @@ class Fences(NamedTuple):
     lower_fence: float | None = None
     upper_fence: float | None = None
 
-    def exclude(self, values: Column) -> Column:
-        return (values < self.lower_fence) | (values > self.upper_fence)
+    def exclude(self, value: str) -> str:
+        """The SQL for whether a value lies strictly outside."""
+        return f"({value} < {literal(self.lower_fence)} OR {value} > {literal(self.upper_fence)})"
 
 
 def fit_fences(
@@ -32,7 +33,7 @@ def fit_fences(
     """
     finite, names = blank_non_finite(df), numeric_columns(df, key)
     if rank_error:
-        doubles = finite.select(*(column(name).cast("double").alias(f"c{no}") for no, name in enumerate(names)))
+        doubles = finite.selectExpr(*(f"double({quoted(name)}) AS c{no}" for no, name in enumerate(names)))
         estimates = doubles.approxQuantile(doubles.columns, list(QUARTILES), rank_error)
         quartiles = {name: values for name, values in zip(names, estimates, strict=True) if values}
     else:
@@ -47,12 +48,12 @@ def fit_fences(
 def count_outliers(df: DataFrame, fences: dict[str, Fences]) -> DataFrame:
     """Per fenced column: its number of finite values, its quartiles and fences, and ``n_outliers``."""
 
-    def measures(name: str, values: Column) -> dict[str, Column]:
+    def measures(name: str, value: str) -> dict[str, str]:
         fenced = fences.get(name, Fences())
         return {
-            "n_values": F.count(values),
-            **{label: F.lit(value).cast("double") for label, value in fenced._asdict().items()},
-            "n_outliers": F.count_if(fenced.exclude(values)),
+            "n_values": f"count({value})",
+            **{label: literal(number) for label, number in fenced._asdict().items()},
+            "n_outliers": f"count_if({fenced.exclude(value)})",
         }
 
     return per_column(blank_non_finite(df), list(fences), measures)
@@ -60,12 +61,12 @@ def count_outliers(df: DataFrame, fences: dict[str, Fences]) -> DataFrame:
 
 def outlier_summary(df: DataFrame, fences: dict[str, Fences]) -> DataFrame:
     """Quartiles, fences and outlier counts of the columns that have outliers."""
-    return count_outliers(df, fences).where(F.col("n_outliers") > 0).drop("n_values", "median")
+    return count_outliers(df, fences).where("n_outliers > 0").drop("n_values", "median")
 
 
 def outlier_rows(df: DataFrame, fences: dict[str, Fences]) -> DataFrame:
     """The rows that have an outlier, each once, with the columns concerned in ``outlier_columns``."""
-    flags = [F.when(fenced.exclude(column(name)), name) for name, fenced in fences.items()]
+    flags = [F.when(F.expr(fenced.exclude(quoted(name))), name) for name, fenced in fences.items()]
     flags = flags or [F.lit(None).cast("string")]
     flagged = blank_non_finite(df).where(F.coalesce(*flags).isNotNull())
     return flagged.withColumn("outlier_columns", F.array_compact(F.array(*flags)))

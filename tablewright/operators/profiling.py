@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import (
@@ -12,65 +12,72 @@ from tablewright.functions.columns import (
     column_kinds,
     columns,
     data_columns,
+    literal,
     numeric_columns,
+    quoted,
+    struct_of,
 )
 from tablewright.operators.cleaning import blank_nan, blank_non_finite
+from tablewright.operators.frequencies import frequency_profile
 from tablewright.operators.quantiles import exact_quantiles
 
 # 2**15 registers give a standard error of about 0.6%.
 SKETCH_PRECISION = 15
 
+Measures = Callable[[str, str], dict[str, str]]
 
-def per_column(
-    df: DataFrame, names: Sequence[str], measures: Callable[[str, Column], dict[str, Column]], by: Names = ()
-) -> DataFrame:
-    """Aggregate ``measures(name, values)`` for all columns at once, then give each column its own row."""
-    groups = columns(as_list(by))
 
-    def entry(name: str, values: Column) -> Column:
-        named = (measure.alias(label) for label, measure in measures(name, values).items())
-        return F.struct(F.lit(name).alias("col_name"), *named)
+def per_column(df: DataFrame, names: Sequence[str], measures: Measures, by: Names = ()) -> DataFrame:
+    """Aggregate all columns at once, then give each column its own row.
+
+    ``measures`` gets a column's name and the SQL for its value, and returns SQL aggregates by their names.
+    """
+
+    def entry(name: str, value: str) -> str:
+        return struct_of({"col_name": literal(name), **measures(name, value)})
 
     # Without columns, a placeholder still gives the empty report its schema.
-    entries = [entry(name, column(name)) for name in names] or [entry("", F.lit(None).cast("double"))]
-    report = df.groupBy(*groups).agg(F.array(*entries).alias("_entries")).select(*groups, F.inline("_entries"))
+    entries = [entry(name, quoted(name)) for name in names] or [entry("", literal(None))]
+    groups = columns(as_list(by))
+    measured = df.groupBy(*groups).agg(F.expr(f"array({', '.join(entries)}) AS _entries"))
+    report = measured.select(*groups, F.inline_outer("_entries"))
     return report if names else report.limit(0)
 
 
 def overview(df: DataFrame, key: Names = ()) -> DataFrame:
     """Each column's position and kind, with the table's numbers of rows and columns."""
-    return per_column(df, data_columns(df, key), _shape_measures(df, key))
+    return per_column(df, data_columns(df, key), _shape_measures(df, key, n_rows="count(*)"))
 
 
 def distinct_counts(df: DataFrame, key: Names = ()) -> DataFrame:
     """The ``overview`` with each column's exact number of distinct values other than null and NaN."""
-    shape = _shape_measures(df, key)
-    return per_column(
-        blank_nan(df),
-        data_columns(df, key),
-        lambda name, values: {**shape(name, values), "n_distinct": F.count_distinct(values)},
-    )
+    names, shape = data_columns(df, key), _shape_measures(df, key, n_rows="coalesce(max(n_rows), 0)")
+
+    def measures(name: str, value: str) -> dict[str, str]:
+        own_count = f"max(n_distinct) FILTER (WHERE col_name = {literal(name)})"
+        return {**shape(name, value), "n_distinct": f"coalesce({own_count}, 0)"}
+
+    return per_column(frequency_profile(df, names), names, measures)
 
 
-def _shape_measures(df: DataFrame, key: Names) -> Callable[[str, Column], dict[str, Column]]:
+def _shape_measures(df: DataFrame, key: Names, n_rows: str) -> Measures:
     kinds = column_kinds(df, key)
     positions = {name: position for position, name in enumerate(kinds)}
     return lambda name, _: {
-        "col_no": F.lit(positions.get(name, 0)),
-        "col_type": F.lit(kinds.get(name, "")),
-        "n_rows": F.count("*"),
-        "n_cols": F.lit(len(kinds)),
+        "col_no": str(positions.get(name, 0)),
+        "col_type": literal(kinds.get(name, "")),
+        "n_rows": n_rows,
+        "n_cols": str(len(kinds)),
     }
 
 
 def approx_distinct_counts(df: DataFrame, key: Names = ()) -> DataFrame:
     """Estimate distinct values from HyperLogLog sketches, so that no value is shuffled."""
 
-    def measures(_: str, values: Column) -> dict[str, Column]:
+    def measures(_: str, value: str) -> dict[str, str]:
         # The sketch takes neither doubles nor booleans and skips empty text, so it is fed hashes.
-        hashes = F.when(values.isNotNull(), F.xxhash64(values))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(hashes, SKETCH_PRECISION))
-        return {"n_values": F.count(values), "approx_distinct": estimate}
+        sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {SKETCH_PRECISION})"
+        return {"n_values": f"count({value})", "approx_distinct": f"hll_sketch_estimate({sketch})"}
 
     return per_column(blank_nan(df), data_columns(df, key), measures)
 
@@ -78,12 +85,12 @@ def approx_distinct_counts(df: DataFrame, key: Names = ()) -> DataFrame:
 def missing_report(df: DataFrame, key: Names = (), threshold: float = 0.5) -> DataFrame:
     """Count null, NaN and infinite cells, and flag columns whose share is strictly above the threshold."""
 
-    def measures(_: str, values: Column) -> dict[str, Column]:
-        n_missing = F.count("*") - F.count(values)
-        return {"n_missing": n_missing, "missing_rate": F.try_divide(n_missing, F.count("*"))}
+    def measures(_: str, value: str) -> dict[str, str]:
+        n_missing = f"count(*) - count({value})"
+        return {"n_missing": n_missing, "missing_rate": f"try_divide({n_missing}, count(*))"}
 
     report = per_column(blank_non_finite(df), data_columns(df, key), measures)
-    return report.withColumn("is_high", F.coalesce(F.col("missing_rate") > threshold, F.lit(False)))
+    return report.withColumn("is_high", F.coalesce(column("missing_rate") > threshold, F.lit(False)))
 
 
 def missing_crosstab(df: DataFrame, by: str, key: Names = ()) -> DataFrame:
@@ -91,17 +98,16 @@ def missing_crosstab(df: DataFrame, by: str, key: Names = ()) -> DataFrame:
     return per_column(
         blank_non_finite(df).where(column(by).isNotNull()),
         data_columns(df, [*as_list(key), by]),
-        lambda _, values: {"n_present": F.count(values), "n_missing": F.count("*") - F.count(values)},
+        lambda _, value: {"n_present": f"count({value})", "n_missing": f"count(*) - count({value})"},
         by,
     )
 
 
 def negative_counts(df: DataFrame, key: Names = ()) -> DataFrame:
     """Count finite values below zero, for the numeric columns that have any."""
-    counts = per_column(
-        blank_non_finite(df), numeric_columns(df, key), lambda _, values: {"n_negative": F.count_if(values < 0)}
-    )
-    return counts.where(F.col("n_negative") > 0)
+    finite, names = blank_non_finite(df), numeric_columns(df, key)
+    counts = per_column(finite, names, lambda _, value: {"n_negative": f"count_if({value} < 0)"})
+    return counts.where("n_negative > 0")
 
 
 def describe(df: DataFrame, key: Names = ()) -> DataFrame:
@@ -109,18 +115,17 @@ def describe(df: DataFrame, key: Names = ()) -> DataFrame:
     finite, names = blank_non_finite(df), numeric_columns(df, key)
     quartiles = {name: found.values for name, found in exact_quantiles(finite, names).items()}
 
-    def measures(name: str, values: Column) -> dict[str, Column]:
-        q1, median, q3 = (F.lit(value).cast("double") for value in quartiles.get(name, [None] * 3))
-        values = values.cast("double")
+    def measures(name: str, value: str) -> dict[str, str]:
+        q1, median, q3 = map(literal, quartiles.get(name, [None] * 3))
         return {
-            "n_values": F.count(values),
-            "mean": F.avg(values),
-            "std": F.stddev_samp(values),
-            "min_value": F.min(values),
+            "n_values": f"count({value})",
+            "mean": f"avg(double({value}))",
+            "std": f"stddev_samp({value})",
+            "min_value": f"double(min({value}))",
             "q1": q1,
             "median": median,
             "q3": q3,
-            "max_value": F.max(values),
+            "max_value": f"double(max({value}))",
         }
 
     return per_column(finite, names, measures)

@@ -7,15 +7,12 @@ between opposite infinities is null.
 
 import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import Names, as_list, column, columns
-from tablewright.functions.missing import nan_to_null
+from tablewright.functions.columns import Names, as_list, column, constant, literal, quoted
 from tablewright.operators.ordering import RangeWindow
 from tablewright.runtime import small_table
 
@@ -30,13 +27,6 @@ class Quantiles(NamedTuple):
     values: tuple[float | None, ...]
 
 
-def numeric_cells(df: DataFrame, names: Sequence[str], keep: Names = ()) -> DataFrame:
-    """One row per present cell: its ``value`` as a double, and its column's position in ``names``."""
-    values = F.array(*(column(name).cast("double") for name in names)).cast("array<double>")
-    cells = df.select(*columns(as_list(keep)), F.posexplode(values).alias("_col_no", "_value"))
-    return cells.where(F.col("_value") <= math.inf)
-
-
 def exact_quantiles(
     df: DataFrame, names: Sequence[str], probabilities: Sequence[float] = QUARTILES
 ) -> dict[str, Quantiles]:
@@ -46,10 +36,10 @@ def exact_quantiles(
     hold a wanted rank, until such a bin holds a single distinct value. Only bin counts are shuffled and
     only the wanted bins are collected. Millions of rows take two passes and a trillion about four.
     """
-    cells, value = numeric_cells(df, names), F.col("_value")
-    magnitude = F.rint(F.log2(F.abs(value)) * BINS_PER_DOUBLING)
-    histogram = _count_bins(cells, ["_col_no"], F.signum(value), magnitude).withColumns(
-        {"total": F.sum("n").over(Window.partitionBy("_col_no")), "offset": F.lit(0).cast("long")}
+    cells = _numeric_cells(df, names)
+    magnitude = f"rint(log2(abs(_value)) * {BINS_PER_DOUBLING})"
+    histogram = _count_bins(cells, "_col_no", "signum(_value)", magnitude).selectExpr(
+        "*", "sum(n) OVER (PARTITION BY _col_no) AS total", "0L AS rank_of_parent"
     )
     settled: list[Row] = []
     while True:
@@ -66,36 +56,75 @@ def exact_quantiles(
     }
 
 
-def _count_bins(cells: DataFrame, keys: list[str], *bin_of: Column) -> DataFrame:
-    return cells.groupBy(*keys, *bin_of).agg(
-        F.count("*").alias("n"), F.min("_value").alias("low"), F.max("_value").alias("high")
+def quantiles_by_group(
+    df: DataFrame, names: Sequence[str], by: Names, probabilities: Sequence[float] = QUARTILES
+) -> DataFrame:
+    """Quantiles for any number of groups of any size.
+
+    Returns ``by``, ``col_name``, ``n_values`` and the list ``quantiles``, for each group and column that
+    has a value. Equal values are counted before they are ranked, and the ranking is cut into ranges, so
+    neither a dominant value nor a dominant group weighs on one task.
+    """
+    group = f"struct({', '.join(map(quoted, as_list(by)))}) AS _group"
+    cells = _numeric_cells(df, names, group)
+    counts = cells.groupBy("_group", "_col_no", "_value").agg(F.expr("count(*) AS n"))
+    window, n = RangeWindow(counts, "_value", ["_group", "_col_no"], keys_like=cells), column("n")
+    ranked = window.with_columns({"first_rank": window.running_sum(n) - n, "total": window.overall(F.sum, n)})
+
+    def quantile(probability: float) -> str:
+        below, above = (f"max(IF({_holds(rank)}, _value, NULL))" for rank in _ranks_around(probability))
+        share = f"((total - 1) * {literal(probability)} % 1)"
+        return f"IF({below} = {above}, {below}, nanvl({below} * (1 - {share}) + {above} * {share}, NULL))"
+
+    return (
+        ranked.where(_holds_any_rank(probabilities))
+        .groupBy("_group", "_col_no", "total")
+        .agg(F.expr(f"array({', '.join(map(quantile, probabilities))}) AS quantiles"))
+        .withColumn("col_name", F.get(constant(list(names), "array<string>"), "_col_no"))
+        .selectExpr("_group.*", "col_name", "total AS n_values", "quantiles")
     )
 
 
+def _numeric_cells(df: DataFrame, names: Sequence[str], *kept: str) -> DataFrame:
+    """One row per present cell: its ``_value`` as a double, and its column's position in ``names``."""
+    values = ", ".join(f"double({quoted(name)})" for name in names)
+    cells = df.selectExpr(*kept, f"posexplode(cast(array({values}) AS array<double>)) AS (_col_no, _value)")
+    return cells.where("_value IS NOT NULL AND NOT isnan(_value)")
+
+
+def _count_bins(cells: DataFrame, *bin_key: str) -> DataFrame:
+    measures = ("count(*) AS n", "min(_value) AS low", "max(_value) AS high")
+    return cells.groupBy(*map(F.expr, bin_key)).agg(*map(F.expr, measures))
+
+
 def _subdivide(cells: DataFrame, bins: DataFrame) -> DataFrame:
     """Split bins, of which there are at most two per column and probability, into narrower ones."""
-    value, low, high = F.col("_value"), F.col("low"), F.col("high")
-    inside = cells.join(F.broadcast(bins.withColumnRenamed("first_rank", "offset")), "_col_no")
-    narrower = F.when(F.col("n") <= MAX_VALUES_SORTED_TOGETHER, value).otherwise(
-        F.rint((value - low) / (high - low) * BINS_PER_REFINEMENT)
-    )
-    return _count_bins(inside.where(value.between(low, high)), ["_col_no", "total", "offset"], narrower)
+    parents = F.broadcast(bins.withColumnRenamed("first_rank", "rank_of_parent"))
+    inside = cells.join(parents, "_col_no").where("_value BETWEEN low AND high")
+    step = f"rint((_value - low) / (high - low) * {BINS_PER_REFINEMENT})"
+    narrower = f"IF(n <= {MAX_VALUES_SORTED_TOGETHER}, _value, {step})"
+    return _count_bins(inside, "_col_no", "total", "rank_of_parent", narrower)
 
 
 def _wanted_bins(histogram: DataFrame, probabilities: Sequence[float]) -> DataFrame:
-    so_far = F.sum("n").over(Window.partitionBy("_col_no", "offset").orderBy("low"))
-    ranked = histogram.withColumn("first_rank", F.col("offset") + so_far - F.col("n"))
-    holds_a_rank = reduce(or_, (_holds(rank) for p in probabilities for rank in _ranks_around(p)))
-    return ranked.where(holds_a_rank).select("_col_no", "total", "first_rank", "n", "low", "high")
+    so_far = "sum(n) OVER (PARTITION BY _col_no, rank_of_parent ORDER BY low)"
+    first_rank = f"rank_of_parent + {so_far} - n AS first_rank"
+    ranked = histogram.selectExpr("_col_no", "total", first_rank, "n", "low", "high")
+    return ranked.where(_holds_any_rank(probabilities))
 
 
-def _ranks_around(probability: float) -> tuple[Column, Column]:
-    rank = (F.col("total") - 1) * probability
-    return F.floor(rank), F.ceil(rank)
+def _ranks_around(probability: float) -> tuple[str, str]:
+    rank = f"(total - 1) * {literal(probability)}"
+    return f"floor({rank})", f"ceil({rank})"
 
 
-def _holds(rank: Column) -> Column:
-    return (rank - F.col("first_rank")).between(0, F.col("n") - 1)
+def _holds(rank: str) -> str:
+    """Whether the ``n`` values from ``first_rank`` on include a rank."""
+    return f"(first_rank <= {rank} AND {rank} < first_rank + n)"
+
+
+def _holds_any_rank(probabilities: Sequence[float]) -> str:
+    return " OR ".join(_holds(rank) for probability in probabilities for rank in _ranks_around(probability))
 
 
 def _read_off(bins: list[Row], probabilities: Sequence[float]) -> Quantiles:
@@ -111,32 +140,4 @@ def _read_off(bins: list[Row], probabilities: Sequence[float]) -> Quantiles:
         return None if math.isnan(result) else result
 
     total = bins[0].total
-    return Quantiles(total, tuple(quantile((total - 1) * p) for p in probabilities))
-
-
-def quantiles_by_group(
-    df: DataFrame, names: Sequence[str], by: Names, probabilities: Sequence[float] = QUARTILES
-) -> DataFrame:
-    """Quantiles for any number of groups of any size.
-
-    Returns ``by``, ``col_name``, ``n_values`` and the list ``quantiles``, for each group and column that
-    has a value. Equal values are counted before they are ranked, and the ranking is cut into ranges, so
-    neither a dominant value nor a dominant group weighs on one task.
-    """
-    group = F.struct(*columns(as_list(by))).alias("_group")
-    cells = numeric_cells(df, names, by).select(group, "_col_no", "_value")
-    counts = cells.groupBy("_group", "_col_no", "_value").agg(F.count("*").alias("n"))
-    window = RangeWindow(counts, "_value", ["_group", "_col_no"], keys_like=cells)
-    n = F.col("n")
-    ranked = window.with_columns({"first_rank": window.running_sum(n) - n, "total": window.overall(F.sum, n)})
-
-    def quantile(probability: float) -> Column:
-        below, above = (F.max(F.when(_holds(rank), F.col("_value"))) for rank in _ranks_around(probability))
-        share = (F.col("total") - 1) * probability % 1
-        return nan_to_null(F.when(below == above, below).otherwise(below * (1 - share) + above * share))
-
-    found = ranked.groupBy("_group", "_col_no", "total").agg(
-        F.array(*map(quantile, probabilities)).alias("quantiles")
-    )
-    col_name = F.get(F.lit(list(names)).cast("array<string>"), "_col_no").alias("col_name")
-    return found.select("_group.*", col_name, F.col("total").alias("n_values"), "quantiles")
+    return Quantiles(total, tuple(quantile((total - 1) * probability) for probability in probabilities))

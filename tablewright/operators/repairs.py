@@ -2,32 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructField
+from pyspark.sql.types import AtomicType, NumericType
 
-from tablewright.functions.columns import NUMERIC_KINDS, Names, as_list, column, columns, data_columns, kind_of, numeric_columns, quoted
+from tablewright.functions.columns import (
+    Names,
+    as_list,
+    column,
+    columns,
+    data_columns,
+    literal,
+    numeric_columns,
+    quoted,
+)
 from tablewright.functions.missing import finite_or_null
 from tablewright.operators.rules import DUPLICATE
 
 IS_DROPPED = "_is_dropped"
 
 
-def as_stored(field: StructField, sugg_num: str, sugg_str: str) -> str:
-    """The SQL for a suggestion as a value of its column: null if it does not fit, like UNK for a boolean."""
-    if kind_of(field.dataType) in NUMERIC_KINDS:
-        return sugg_num
-    if isinstance(field.dataType, AtomicType):
-        return f"try_cast({sugg_str} AS {field.dataType.simpleString()})"
-    return "NULL"
-
-
-def finished(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The last step of every repair: numbers become doubles, and a NaN or infinity still there becomes null."""
-    numeric = [name for name in numeric_columns(df) if name in names]
-    return df.withColumns({name: finite_or_null(column(name).cast("double")) for name in numeric})
-
-
 def apply_fixes(df: DataFrame, accepted: DataFrame, key: Names) -> DataFrame:
     """Repair a table from the accepted part of its issue table, counting fixed cells in ``n_fixed``.
 
@@ -38,24 +32,42 @@ def apply_fixes(df: DataFrame, accepted: DataFrame, key: Names) -> DataFrame:
 
 
 def mark_fixes(df: DataFrame, accepted: DataFrame, key: Names) -> DataFrame:
-    """Like ``apply_fixes``, but rows to drop stay and are flagged in ``IS_DROPPED``, as a merge needs them."""
+    """Like ``apply_fixes``, but rows to drop stay and are flagged in ``IS_DROPPED``, as a merge needs."""
     key = as_list(key)
-    names = data_columns(df, key)
-    suggestion, col_name = F.struct("rule_no", "sugg_num", "sugg_str"), F.col("col_name")
-    fixes = accepted.groupBy(*columns(key)).agg(
-        F.bool_or(F.col("rule_no") == DUPLICATE.number).alias(IS_DROPPED),
-        *(F.max(F.when(col_name == name, suggestion)).alias(f"_fix{no}") for no, name in enumerate(names)),
+    fix_columns = {name: f"_fix{no}" for no, name in enumerate(data_columns(df, key))}
+    highest_rule = "max(struct(rule_no, sugg_num, sugg_str))"
+    winners = (f"{highest_rule} FILTER (WHERE col_name = {literal(name)})" for name in fix_columns)
+    fixes = (
+        accepted.groupBy(*columns(key))
+        .agg(F.bool_or(column("rule_no") == DUPLICATE.number), *map(F.expr, winners))
+        .toDF(*key, IS_DROPPED, *fix_columns.values())
     )
 
-    def fixed(no: int, name: str) -> str:
-        suggested = as_stored(df.schema[name], f"_fix{no}.sugg_num", f"_fix{no}.sugg_str")
-        return f"IF(_fix{no} IS NULL, {quoted(name)}, {suggested})"
+    def fixed(name: str, fix: str) -> Column:
+        suggested = as_stored(df, name, f"{fix}.sugg_num", f"{fix}.sugg_str")
+        return F.expr(f"IF({fix} IS NULL, {quoted(name)}, {suggested})")
 
     repaired = df.join(fixes, key, "left").withColumns(
         {
-            **{name: F.expr(fixed(no, name)) for no, name in enumerate(names)},
-            "n_fixed": F.expr(" + ".join(f"int(_fix{no} IS NOT NULL)" for no in range(len(names)))),
+            **{name: fixed(name, fix) for name, fix in fix_columns.items()},
+            "n_fixed": F.expr(" + ".join(f"int({fix} IS NOT NULL)" for fix in fix_columns.values())),
             IS_DROPPED: F.coalesce(IS_DROPPED, F.lit(False)),
         }
     )
-    return finished(repaired, names).select(*columns(df.columns), "n_fixed", IS_DROPPED)
+    return finished(repaired, list(fix_columns)).select(*columns(df.columns), "n_fixed", IS_DROPPED)
+
+
+def as_stored(df: DataFrame, name: str, sugg_num: str, sugg_str: str) -> str:
+    """The SQL for a suggestion as a value of a column: null if it does not fit, like UNK for a boolean."""
+    data_type = df.schema[name].dataType
+    if isinstance(data_type, NumericType):
+        return sugg_num
+    if isinstance(data_type, AtomicType):
+        return f"try_cast({sugg_str} AS {data_type.simpleString()})"
+    return "NULL"
+
+
+def finished(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The last step of every repair: numbers become doubles, and a NaN or infinity left becomes null."""
+    numeric = [name for name in numeric_columns(df) if name in names]
+    return df.withColumns({name: finite_or_null(column(name).cast("double")) for name in numeric})

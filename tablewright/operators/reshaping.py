@@ -60,7 +60,9 @@ def melt_numbered(
     return long.withColumn(number_name, number).drop("_position", "_n_rows")
 
 
-def _labels(df: DataFrame, ids: list[str], values: Sequence[str] | Mapping[str, str] | None) -> dict[str, str]:
+def _labels(
+    df: DataFrame, ids: list[str], values: Sequence[str] | Mapping[str, str] | None
+) -> dict[str, str]:
     if isinstance(values, Mapping):
         return dict(values)
     return {name: name for name in values or column_kinds(df, ids)}
@@ -93,7 +95,9 @@ def split_to_list(df: DataFrame, name: str, delimiter: str = "-", out: str = "pa
     return df.withColumn(out, F.coalesce(padded, padding))
 
 
-def split_fixed(df: DataFrame, name: str, cuts: Sequence[int], into: Sequence[str] | None = None) -> DataFrame:
+def split_fixed(
+    df: DataFrame, name: str, cuts: Sequence[int], into: Sequence[str] | None = None
+) -> DataFrame:
     """Add a column per fixed slice; cuts at 2 and 4 turn MMDDYYYY into month, day and year."""
     slices = fixed_slices(column(name), cuts)
     return df.withColumns(dict(zip(into or _part_names(name, len(slices)), slices, strict=True)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import column, columns, constant, data_columns
+from tablewright.functions.columns import columns, constant, data_columns
 from tablewright.operators.cleaning import blank_nan
 from tablewright.operators.duplicates import latest_per_key
 from tablewright.operators.ordering import RangeWindow
@@ -38,7 +38,7 @@ def current_decisions(decisions: DataFrame, key: str) -> DataFrame:
 def review_progress(issues: DataFrame, decisions: DataFrame, key: str) -> DataFrame:
     """Per column and rule: issues accepted, refused and open, and decisions that name no issue."""
     found = issues.select(*columns(issue_key(key)), F.lit(True).alias("is_issue"))
-    decided = current_decisions(decisions.select(column(key), "col_name", "rule_no", "accepted", *DECISION_ORDER), key)
+    decided = current_decisions(decisions.select(*columns(issue_key(key)), "accepted", *DECISION_ORDER), key)
     is_issue, accepted = F.col("is_issue").isNotNull(), F.col("accepted")
     return (
         found.join(decided, issue_key(key), "full")

@@ -1,37 +1,30 @@
 """The eight data-quality rules: when each fires, the cause it reports and the repair it suggests.
 
-Cell rules are SQL fragments over one cell. ``{missing}`` says whether it is null or NaN, ``{number}`` is
-its value in a numeric column, ``{text}`` its value in a text column, and ``{stats}`` its column's
-statistics. ``{threshold}`` and ``{factor}`` are the scanner's settings.
+Cell rules are SQL over two structs. ``cell`` has ``is_missing`` (null or NaN), ``number`` (in a numeric
+column) and ``text`` (in a text column). ``stats`` describes the cell's column, with ``median``, ``mode``,
+``is_mostly_missing``, ``lower_fence`` and ``upper_fence``. What does not apply to a column is null.
 """
 
 from dataclasses import dataclass
 
-from tablewright.functions.columns import NUMERIC_KINDS
-
 WHOLE_ROW = "__ROW__"
-TEXT_KINDS = ("text",)
 
 
 @dataclass(frozen=True)
 class Rule:
+    """``hint`` is advice in plain words. With ``finds_number``, the suggested text spells a number."""
+
     number: int
     name: str
     cause: str
     hint: str
     condition: str = "false"
-    kinds: tuple[str, ...] | None = None
     sugg_num: str = "double(NULL)"
     sugg_str: str = "string(NULL)"
-
-    def applies_to(self, kind: str) -> bool:
-        return self.kinds is None or kind in self.kinds
+    finds_number: bool = False
 
 
-IS_CURRENCY = r"(startswith({text}, '$') AND {text} RLIKE r'\A\$[0-9,]+(\.[0-9]+)?\z')"
-BARE_AMOUNT = "nullif(replace(substr({text}, 2), ',', ''), '')"
-FIRST_INTEGER = "regexp_extract({text}, '0*([0-9]+)', 1)"
-FENCE_MARGIN = "{factor} * ({stats}.q3 - {stats}.q1)"
+IS_CURRENCY = r"(startswith(cell.text, '$') AND cell.text RLIKE r'\A\$[0-9,]+(\.[0-9]+)?\z')"
 
 DUPLICATE = Rule(
     1,
@@ -45,66 +38,59 @@ CELL_RULES = (
     Rule(
         2,
         "missing",
-        condition="{missing}",
-        cause="IF({stats}.missing_share > {threshold}, 'missing (>50%)', 'missing')",
-        sugg_num="{stats}.median",
-        sugg_str="{stats}.mode",
+        condition="cell.is_missing",
+        cause="IF(stats.is_mostly_missing, 'missing (>50%)', 'missing')",
+        sugg_num="stats.median",
+        sugg_str="stats.mode",
         hint="Fill with the column's median, or with its commonest value if it is not numeric.",
     ),
     Rule(
         3,
         "infinite",
-        kinds=NUMERIC_KINDS,
-        condition="abs({number}) = double('inf')",
+        condition="abs(cell.number) = double('inf')",
         cause="'±inf'",
         hint="Treat the infinity as a missing value.",
     ),
     Rule(
         4,
         "negative",
-        kinds=NUMERIC_KINDS,
-        condition="{number} < 0",
+        condition="cell.number < 0",
         cause="'negative value'",
-        sugg_num="0D",
+        sugg_num="double(0)",
         hint="Set to zero, unless the column may be negative.",
     ),
     Rule(
         5,
         "outlier",
-        kinds=NUMERIC_KINDS,
-        condition="greatest(abs({stats}.q1), abs({stats}.q3)) < double('inf')"
-        f" AND ({{number}} < {{stats}}.q1 - {FENCE_MARGIN} OR {{number}} > {{stats}}.q3 + {FENCE_MARGIN})",
+        condition="cell.number < stats.lower_fence OR cell.number > stats.upper_fence",
         cause="'outlier'",
-        sugg_num="{stats}.median",
+        sugg_num="stats.median",
         hint="Replace with the column's median.",
     ),
     Rule(
         6,
         "currency",
-        kinds=TEXT_KINDS,
         condition=IS_CURRENCY,
         cause="'currency string'",
-        sugg_num=f"double({BARE_AMOUNT})",
-        sugg_str=BARE_AMOUNT,
+        sugg_str="nullif(replace(substr(cell.text, 2), ',', ''), '')",
+        finds_number=True,
         hint="Remove the dollar sign and the commas, leaving a number.",
     ),
     Rule(
         7,
         "mixed",
-        kinds=TEXT_KINDS,
-        condition=f"{{text}} RLIKE '[0-9]' AND NOT {IS_CURRENCY}",
+        condition=f"cell.text RLIKE '[0-9]' AND NOT {IS_CURRENCY}",
         cause="'mixed string&number'",
-        sugg_num=f"double({FIRST_INTEGER})",
-        sugg_str=FIRST_INTEGER,
+        sugg_str="regexp_extract(cell.text, '0*([0-9]+)', 1)",
+        finds_number=True,
         hint="Keep only the first whole number in the text.",
     ),
     Rule(
         8,
         "url",
-        kinds=TEXT_KINDS,
-        condition="contains({text}, '://') AND {text} RLIKE '(?i)^https?://'",
+        condition="contains(cell.text, '://') AND cell.text RLIKE '(?i)^https?://'",
         cause="'URL prefix'",
-        sugg_str="substr({text}, instr({text}, '://') + 3)",
+        sugg_str="substr(cell.text, instr(cell.text, '://') + 3)",
         hint="Remove the leading http:// or https://.",
     ),
 )

@@ -1,25 +1,35 @@
 """Finding the suspect cells and repeated rows of a table, each with a suggested repair."""
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import NUMERIC_KINDS, column_kinds, columns, constant, quoted
-from tablewright.operators.duplicates import drop_duplicates, later_copies
+from tablewright.functions.columns import NUMERIC_KINDS, column_kinds, constant, literal, quoted, struct_of
+from tablewright.operators.duplicates import drop_duplicates, duplicate_counts, later_copies
 from tablewright.operators.repairs import as_stored, finished
 from tablewright.operators.rules import ALL_RULES, CELL_RULES, DUPLICATE, RULE_NAMES, WHOLE_ROW, Rule
 from tablewright.operators.statistics import STATISTICS, column_statistics, with_statistics
 from tablewright.runtime import spread
 
+ISSUE_KIND = ("col_name", "rule_no", "cause")
+DUPLICATE_KIND = (
+    f"{literal(WHOLE_ROW)} AS col_name",
+    f"{DUPLICATE.number} AS rule_no",
+    f"{DUPLICATE.cause} AS cause",
+)
+
 
 @dataclass(frozen=True)
 class Scanner:
     """Checks tables against the rules in ``operators.rules``.
 
-    ``key`` is a unique column that orders the rows and is not itself checked. With ``by``, each group is
-    inspected on its own, and the key need only be unique within it. Rules overlap, and all of them see
-    the table as it was before any repair.
+    ``key`` is a unique, never null column that orders the rows and is not itself checked. With ``by``, each
+    group is inspected on its own, and the key need only be unique within it. Rules overlap, and all of them
+    see the table as it was before any repair.
 
     An issue has the ``by`` and ``key`` columns, ``col_name``, ``rule_no``, ``cause``, and its suggestion in
     ``sugg_num`` (for numeric columns) and ``sugg_str`` (for others); numbers found in text fill both.
@@ -39,7 +49,12 @@ class Scanner:
     def identity(self) -> list[str]:
         return [*self.by, self.key]
 
+    @property
+    def finds_duplicates(self) -> bool:
+        return DUPLICATE.name in self.rules
+
     def statistics(self, df: DataFrame) -> DataFrame:
+        """What the rules compare cells with. It can be stored, and applied to other rows later."""
         return column_statistics(df, self.key, self.by)
 
     def scan(self, df: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
@@ -47,16 +62,24 @@ class Scanner:
         statistics = self.statistics(df) if statistics is None else statistics
         return self.duplicate_issues(df).unionByName(self.cell_issues(spread(df), statistics))
 
+    def count_issues(
+        self, df: DataFrame, statistics: DataFrame | None = None, deduplicated: DataFrame | None = None
+    ) -> DataFrame:
+        """The ``issue_counts`` of ``scan``, without working out which of the equal rows are the copies.
+
+        For ``deduplicated``, see ``duplicate_counts``.
+        """
+        statistics = self.statistics(df) if statistics is None else statistics
+        counts = issue_counts(self.cell_issues(spread(df), statistics))
+        if not self.finds_duplicates:
+            return counts
+        copies = duplicate_counts(df, self.key, deduplicated).where("is_duplicate")
+        return counts.unionByName(copies.selectExpr(*DUPLICATE_KIND, "n_rows AS n_issues"))
+
     def duplicate_issues(self, df: DataFrame) -> DataFrame:
-        copies = later_copies(df, self.key, self.by).where(F.lit(DUPLICATE.name in self.rules))
-        return copies.selectExpr(
-            "*",
-            f"'{WHOLE_ROW}' AS col_name",
-            f"{DUPLICATE.number} AS rule_no",
-            f"{DUPLICATE.cause} AS cause",
-            f"{DUPLICATE.sugg_num} AS sugg_num",
-            f"{DUPLICATE.sugg_str} AS sugg_str",
-        )
+        copies = later_copies(df, self.key, self.by).where(F.lit(self.finds_duplicates))
+        suggestion = f"{DUPLICATE.sugg_num} AS sugg_num", f"{DUPLICATE.sugg_str} AS sugg_str"
+        return copies.selectExpr("*", *DUPLICATE_KIND, *suggestion)
 
     def cell_issues(self, df: DataFrame, statistics: DataFrame) -> DataFrame:
         """The issues of single cells, against given statistics. Without groups this shuffles nothing.
@@ -64,30 +87,19 @@ class Scanner:
         Rows are unpivoted into cells first, so the generated code holds each rule once however wide the
         table is.
         """
-        kinds = column_kinds(df, self.identity)
-        cells = [
-            "named_struct('_missing', {missing}, '_number', {number}, '_text', {text})".format(**_cell(name, kinds[name]))
-            for name in sorted(kinds)
-        ]
-        slots = self._slots("_col_no", missing="_missing", number="_number", text="_text")
-        fired = [f"IF({rule.condition}, {rule.number}, NULL)" for rule in self._cell_rules()] or ["int(NULL)"]
-
-        def by_rule(field: str) -> str:
-            branches = " ".join(f"WHEN {rule.number} THEN {getattr(rule, field)}" for rule in CELL_RULES)
-            return f"CASE rule_no {branches} END AS {field}".format(**slots)
-
+        cells = ", ".join(map(struct_of, self._cells(df).values()))
+        fired = ", ".join(f"IF({self._condition(rule)}, {rule.number}, NULL)" for rule in CELL_RULES)
+        number = _by_rule(lambda rule: "double(sugg_str)" if rule.finds_number else rule.sugg_num)
+        identity = [quoted(name) for name in self.identity]
         return (
-            with_statistics(df, statistics, self.key, self.by)
-            .selectExpr(*map(quoted, self.identity), STATISTICS, f"posexplode(array({', '.join(cells)})) AS (_col_no, _cell)")
-            .select(*columns(self.identity), STATISTICS, "_col_no", "_cell.*")
-            .selectExpr("*", f"explode(array({', '.join(fired)})) AS rule_no".format(**slots))
+            self._with_limits(df, statistics)
+            .selectExpr(*identity, STATISTICS, f"posexplode(array({cells})) AS (_position, cell)")
+            .selectExpr(*identity, "cell", f"{STATISTICS}[_position] AS stats")
+            .selectExpr("*", "stats.col_name", f"explode(array({fired})) AS rule_no")
             .where("rule_no IS NOT NULL")
-            .selectExpr(
-                *map(quoted, self.identity),
-                f"{slots['stats']}.col_name AS col_name",
-                "rule_no",
-                *map(by_rule, ("cause", "sugg_num", "sugg_str")),
-            )
+            .withColumn("sugg_str", _by_rule(lambda rule: rule.sugg_str))
+            .withColumns({"cause": _by_rule(lambda rule: rule.cause), "sugg_num": number})
+            .select(*identity, *ISSUE_KIND, "sugg_num", "sugg_str")
         )
 
     def repair_all(self, df: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
@@ -97,57 +109,78 @@ class Scanner:
         the statistics, so no issue table is built and joined back.
         """
         statistics = self.statistics(df) if statistics is None else statistics
-        kinds = column_kinds(df, self.identity)
-        repaired, counts = {}, ["0"]
-        for col_no, name in enumerate(sorted(kinds)):
-            field, slots = df.schema[name], self._slots(str(col_no), **_cell(name, kinds[name]))
-            value = quoted(name)
-            for rule in self._cell_rules(kinds[name]):
-                condition = rule.condition.format(**slots)
-                suggestion = as_stored(field, rule.sugg_num.format(**slots), rule.sugg_str.format(**slots))
-                value = f"IF({condition}, {suggestion}, {value})"
-                counts.append(f"IF({condition}, 1, 0)")
-            repaired[name] = F.expr(value)
-        rows = drop_duplicates(df, self.key) if DUPLICATE.name in self.rules else df
-        fixed = with_statistics(rows, statistics, self.key, self.by).withColumns(
-            {**repaired, "n_issues": F.expr(" + ".join(counts))}
+        repaired, fired = {}, []
+        for position, (name, cell) in enumerate(self._cells(df).items()):
+            bind = partial(_bind, cell=cell, stats=f"{STATISTICS}[{position}]")
+            highest_first = " ".join(
+                f"WHEN {self._condition(rule)} THEN {as_stored(df, name, rule.sugg_num, rule.sugg_str)}"
+                for rule in reversed(CELL_RULES)
+            )
+            repaired[name] = F.expr(f"CASE {bind(highest_first)} ELSE {quoted(name)} END")
+            fired.append(bind(" + ".join(f"IF({self._condition(rule)}, 1, 0)" for rule in CELL_RULES)))
+        n_issues = F.expr(" + ".join(f"({in_cell})" for in_cell in fired))
+        rows = drop_duplicates(df, self.key) if self.finds_duplicates else df
+        fixed = self._with_limits(rows, statistics).withColumns({**repaired, "n_issues": n_issues})
+        return finished(fixed.drop(STATISTICS), list(repaired))
+
+    def _condition(self, rule: Rule) -> str:
+        return rule.condition if rule.name in self.rules else "false"
+
+    def _cells(self, df: DataFrame) -> dict[str, dict[str, str]]:
+        """What the rules see of each data column, in the order of the statistics."""
+        return {name: _cell(name, kind) for name, kind in sorted(column_kinds(df, self.identity).items())}
+
+    def _with_limits(self, df: DataFrame, statistics: DataFrame) -> DataFrame:
+        """Add the statistics in the form that the rules read, with this scanner's settings worked in."""
+        finite_range = "IF(greatest(abs(q1), abs(q3)) < double('inf'), q3 - q1, NULL)"
+        margin = f"{literal(self.outlier_factor)} * {finite_range}"
+        limits = statistics.selectExpr(
+            *map(quoted, self.by),
+            "col_name",
+            "median",
+            "mode",
+            f"try_divide(n_rows - n_values, n_rows) > {literal(self.missing_threshold)} AS is_mostly_missing",
+            f"q1 - {margin} AS lower_fence",
+            f"q3 + {margin} AS upper_fence",
         )
-        return finished(fixed.drop(STATISTICS), list(kinds))
-
-    def _cell_rules(self, kind: str | None = None) -> list[Rule]:
-        chosen = [rule for rule in CELL_RULES if rule.name in self.rules]
-        return [rule for rule in chosen if kind is None or rule.applies_to(kind)]
-
-    def _slots(self, col_no: str, **cell: str) -> dict[str, str]:
-        return {
-            "stats": f"{STATISTICS}[{col_no}]",
-            "threshold": f"double('{float(self.missing_threshold)}')",
-            "factor": f"double('{float(self.outlier_factor)}')",
-            **cell,
-        }
+        return with_statistics(df, limits, self.key, self.by)
 
 
 def _cell(name: str, kind: str) -> dict[str, str]:
-    """The SQL for what the rules see of a column."""
+    """The SQL for each field of a column's ``cell``."""
     value = f"nanvl(double({quoted(name)}), NULL)" if kind in NUMERIC_KINDS else quoted(name)
     return {
-        "missing": f"{value} IS NULL",
+        "is_missing": f"isnull({value})",
         "number": value if kind in NUMERIC_KINDS else "double(NULL)",
         "text": value if kind == "text" else "string(NULL)",
     }
 
 
+def _bind(rule_sql: str, cell: dict[str, str], stats: str) -> str:
+    """Apply a rule's SQL to one column where it stands. The optimizer drops what cannot fire for its type."""
+    return re.sub(r"\bcell\.(\w+)|\bstats\b", lambda used: cell[used[1]] if used[1] else stats, rule_sql)
+
+
+def _by_rule(result: Callable[[Rule], str]) -> Column:
+    branches = " ".join(f"WHEN {rule.number} THEN {result(rule)}" for rule in CELL_RULES)
+    return F.expr(f"CASE rule_no {branches} END")
+
+
 def with_hints(issues: DataFrame) -> DataFrame:
     """Add each rule's advice in plain words, as ``hint``."""
-    return issues.withColumn("hint", F.element_at(constant([rule.hint for rule in ALL_RULES], "array<string>"), F.col("rule_no")))
+    hints = constant([rule.hint for rule in ALL_RULES], "array<string>")
+    return issues.withColumn("hint", F.element_at(hints, F.col("rule_no")))
 
 
 def issue_counts(issues: DataFrame) -> DataFrame:
-    """``n_issues`` per column and rule."""
-    return issues.groupBy("col_name", "rule_no").agg(F.count("*").alias("n_issues"))
+    """``n_issues`` per column, rule and cause."""
+    return issues.groupBy(*ISSUE_KIND).agg(F.count("*").alias("n_issues"))
 
 
 def compare_issue_counts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Two ``issue_counts`` side by side, as ``n_before`` and ``n_after``; 0 where one has no such issue."""
-    before, after = before.withColumnRenamed("n_issues", "n_before"), after.withColumnRenamed("n_issues", "n_after")
-    return before.join(after, ["col_name", "rule_no"], "full").fillna(0, ["n_before", "n_after"])
+    """Two ``issue_counts`` side by side per column and rule, as ``n_before`` and ``n_after``."""
+    both = before.selectExpr("col_name", "rule_no", "n_issues AS n_before", "0 AS n_after").unionByName(
+        after.selectExpr("col_name", "rule_no", "0 AS n_before", "n_issues AS n_after")
+    )
+    totals = (F.sum(name).alias(name) for name in ("n_before", "n_after"))
+    return both.groupBy("col_name", "rule_no").agg(*totals)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import Names, as_list, columns
 from tablewright.operators.ordering import number_rows, range_count
-from tablewright.runtime import small_table
 
 
 def random_draw(key: Names, seed: int, *more: Column) -> Column:
@@ -57,15 +56,19 @@ def split_dataset(
 
 
 def _draws_at(draws: DataFrame, n_rows: int, positions: Sequence[int]) -> dict[int, tuple[int, str]]:
-    """The draws at some positions of the sorted order. Draws are uniform, so their top bits bin them evenly."""
-    binned = draws.withColumn("bin", F.shiftright("draw", 64 - range_count(draws, n_rows).bit_length()))
+    """The draws at some positions of their order. They are uniform, so their top bits bin them evenly."""
+    n_bits = range_count(draws.sparkSession, n_rows).bit_length()
+    binned = draws.withColumn("bin", F.shiftright("draw", 64 - n_bits))
     sizes = sorted(binned.groupBy("bin").count().collect())
     starts = list(accumulate((size for _, size in sizes), initial=0))
     holders = {bisect_right(starts, position) - 1 for position in positions if position < n_rows}
-    wanted = small_table(draws.sparkSession, [(sizes[at].bin, starts[at]) for at in holders], "bin long, start long")
-    position = F.col("start") + F.row_number().over(Window.partitionBy("bin").orderBy("draw", "tie_break")) - 1
-    ranked = binned.join(F.broadcast(wanted), "bin").withColumn("position", position)
-    return {row.position: (row.draw, row.tie_break) for row in ranked.where(F.col("position").isin(*positions)).collect()}
+    if not holders:
+        return {}
+    start = F.coalesce(*(F.when(F.col("bin") == sizes[at].bin, starts[at]) for at in holders)).cast("long")
+    position = start + F.row_number().over(Window.partitionBy("bin").orderBy("draw", "tie_break")) - 1
+    ranked = binned.where(start.isNotNull()).withColumn("position", position)
+    wanted = ranked.where(F.col("position").isin(*positions))
+    return {row.position: (row.draw, row.tie_break) for row in wanted.collect()}
 
 
 def split_counts(df: DataFrame, *measures: Column) -> DataFrame:

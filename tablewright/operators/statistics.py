@@ -1,82 +1,78 @@
 """The per-column statistics that the data-quality rules compare cells with."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import Names, as_list, columns, constant, data_columns, numeric_columns
-from tablewright.operators.cleaning import blank_nan
+from tablewright.operators.frequencies import frequency_profile
 from tablewright.operators.imputation import UNKNOWN
 from tablewright.operators.lookups import join_lookup
-from tablewright.operators.modes import commonest_values
 from tablewright.operators.quantiles import exact_quantiles, quantiles_by_group
-from tablewright.runtime import collect_bounded, concurrently, small_table
+from tablewright.runtime import collect_if_few, concurrently, small_table
 
 STATISTICS = "_statistics"
-MEASURES = ("missing_share", "q1", "median", "q3", "mode")
-SCHEMA = "struct<col_name: string, missing_share: double, q1: double, median: double, q3: double, mode: string>"
+QUARTILE_NAMES = ("q1", "median", "q3")
+SCHEMA = "col_name string, n_rows long, n_values long, q1 double, median double, q3 double, mode string"
 
 
 def column_statistics(df: DataFrame, key: Names, by: Names = ()) -> DataFrame:
-    """A row per data column, or per group and data column, with ``col_name`` and the ``MEASURES``.
+    """A row of the ``SCHEMA`` per data column, or per group and data column.
 
     Numeric columns get exact quartiles, in which infinities count. The others get their commonest
-    value, or ``UNK`` if they have none; it may be left out where there is no gap to fill.
+    value, or ``UNK`` if they have none.
     """
-    by = as_list(by)
-    names = data_columns(df, as_list(key) + by)
-    numeric = numeric_columns(df, as_list(key) + by)
-    table = blank_nan(df)
-    return _by_group(table, names, numeric, by) if by else _of_whole_table(table, names, numeric)
-
-
-def _missing_shares(df: DataFrame, names: list[str], by: list[str]) -> DataFrame:
-    counts = df.groupBy(*columns(by)).agg(
-        F.count("*").alias("_n_rows"),
-        F.map_from_arrays(constant(names, "array<string>"), F.array(*map(F.count, columns(names)))).alias("_counts"),
+    identity = as_list(key) + as_list(by)
+    numeric = numeric_columns(df, identity)
+    others = data_columns(df, identity + numeric)
+    return _by_group(df, numeric, others, as_list(by)) if by else _of_whole_table(df, numeric, others)
+
+
+def _of_whole_table(df: DataFrame, numeric: list[str], others: list[str]) -> DataFrame:
+    quartiles, frequencies, n_rows = concurrently(
+        df.sparkSession,
+        lambda: exact_quantiles(df, numeric),
+        lambda: frequency_profile(df, others).select("col_name", "n_values", "mode").collect(),
+        df.count,
     )
-    per_column = counts.select(*columns(by), "_n_rows", F.explode("_counts").alias("col_name", "_n_values"))
-    share = F.try_divide(F.col("_n_rows") - F.col("_n_values"), "_n_rows")
-    return per_column.select(*columns(by), "col_name", share.alias("missing_share"))
-
-
-def _of_whole_table(df: DataFrame, names: list[str], numeric: list[str]) -> DataFrame:
-    def shares_and_modes() -> tuple[dict[str, float], dict[str, str]]:
-        shares = dict(_missing_shares(df, names, []).collect())
-        gappy = [name for name in names if shares[name] and name not in numeric]
-        modes = {row.col_name: row.mode for row in commonest_values(df, gappy).collect()}
-        return shares, dict.fromkeys(gappy, UNKNOWN) | modes
-
-    quartiles, (shares, modes) = concurrently(df.sparkSession, lambda: exact_quantiles(df, numeric), shares_and_modes)
-    rows = [
-        (name, shares[name], *(quartiles[name].values if name in numeric else [None] * 3), modes.get(name))
-        for name in names
-    ]
+    modes = {name: (n_values, mode) for name, n_values, mode in frequencies if n_values}
+    rows = [(name, n_rows, n_values, *values, None) for name, (n_values, values) in quartiles.items()]
+    for name in others:
+        n_values, mode = modes.get(name, (0, UNKNOWN))
+        rows.append((name, n_rows, n_values, None, None, None, mode))
     return small_table(df.sparkSession, rows, SCHEMA)
 
 
-def _by_group(df: DataFrame, names: list[str], numeric: list[str], by: list[str]) -> DataFrame:
+def _by_group(df: DataFrame, numeric: list[str], others: list[str], by: list[str]) -> DataFrame:
+    sizes = (
+        df.groupBy(*columns(by))
+        .agg(F.count("*").alias("n_rows"), F.lit(0).alias("n_values"))
+        .withColumn("col_name", F.explode(constant(numeric, "array<string>")))
+    )
     quartiles = quantiles_by_group(df, numeric, by).withColumns(
-        {name: F.col("quantiles")[number] for number, name in enumerate(("q1", "median", "q3"))}
+        {name: F.get("quantiles", position) for position, name in enumerate(QUARTILE_NAMES)}
     )
-    modes = commonest_values(df, [name for name in names if name not in numeric], by)
-    parts = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        [_missing_shares(df, names, by), quartiles, modes],
+    of_numbers = (
+        sizes.unionByName(quartiles, allowMissingColumns=True)
+        .groupBy(*columns(by), "col_name")
+        .agg(*(F.max(name).alias(name) for name in ("n_rows", "n_values", *QUARTILE_NAMES)))
     )
-    merged = parts.groupBy(*columns(by), "col_name").agg(*(F.max(name).alias(name) for name in MEASURES))
-    return merged.withColumn("mode", F.when(~F.col("col_name").isin(numeric), F.coalesce("mode", F.lit(UNKNOWN))))
+    of_others = frequency_profile(df, others, by).drop("n_distinct").fillna(UNKNOWN, "mode")
+    return of_numbers.unionByName(of_others, allowMissingColumns=True)
 
 
 def with_statistics(df: DataFrame, statistics: DataFrame, key: Names, by: Names = ()) -> DataFrame:
-    """Give each row the statistics of its data columns as one list, sorted by column name."""
-    names = data_columns(df, as_list(key) + as_list(by))
-    relevant = statistics.where(F.col("col_name").isin(names))
+    """Give each row the rows of ``statistics`` for its data columns as one list, sorted by column name.
+
+    The statistics of a whole table become a literal. Those of groups are joined.
+    """
+    names = sorted(data_columns(df, as_list(key) + as_list(by)))
+    relevant = statistics.where(F.array_contains(constant(names, "array<string>"), F.col("col_name")))
     if by:
-        listed = F.sort_array(F.collect_list(F.struct("col_name", *MEASURES))).alias(STATISTICS)
-        return join_lookup(df, relevant.groupBy(*columns(as_list(by))).agg(listed), by, key)
-    found = {row["col_name"]: row for row in collect_bounded(relevant, len(names), "The statistics table").to_pylist()}
-    if absent := [name for name in names if name not in found]:
-        raise ValueError(f"There are no statistics for the columns {absent}.")
-    return df.withColumn(STATISTICS, constant([found[name] for name in sorted(names)], f"array<{SCHEMA}>"))
+        entry = F.struct("col_name", *data_columns(statistics, [*as_list(by), "col_name"]))
+        listed = relevant.groupBy(*columns(as_list(by))).agg(F.sort_array(F.collect_list(entry)))
+        return join_lookup(df, listed.toDF(*as_list(by), STATISTICS), by, key)
+    rows = sorted(collect_if_few(relevant, len(names)) or [], key=lambda row: row.col_name)
+    if [row.col_name for row in rows] != names:
+        raise ValueError(f"The statistics must have exactly one row for each of the columns {names}.")
+    listed = constant([row.asDict() for row in rows], f"array<{statistics.schema.simpleString()}>")
+    return df.withColumn(STATISTICS, listed)

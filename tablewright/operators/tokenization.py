@@ -21,10 +21,13 @@ def tokenize(df: DataFrame, text: str, tokenizer: Tokenizer) -> DataFrame:
 
 def input_ids(text: str, tokenizer: Tokenizer, max_length: int | None = MODEL_MAX_LENGTH) -> Column:
     """The ids of ``[CLS] text [SEP]``, at most ``max_length`` of them."""
-    return framed(tokenizer.ids(column(text)), tokenizer.special_id(CLS), tokenizer.special_id(SEP), max_length)
+    ids = tokenizer.ids(column(text))
+    return framed(ids, tokenizer.special_id(CLS), tokenizer.special_id(SEP), max_length)
 
 
-def encode(df: DataFrame, text: str, tokenizer: Tokenizer, max_length: int | None = MODEL_MAX_LENGTH) -> DataFrame:
+def encode(
+    df: DataFrame, text: str, tokenizer: Tokenizer, max_length: int | None = MODEL_MAX_LENGTH
+) -> DataFrame:
     """Add the unpadded encoding of one text, and its length, ``n_tokens``."""
     encoded = df.withColumn("input_ids", input_ids(text, tokenizer, max_length))
     return _with_masks(encoded, F.array_size("input_ids"))
@@ -33,10 +36,12 @@ def encode(df: DataFrame, text: str, tokenizer: Tokenizer, max_length: int | Non
 def tokenize_pairs(
     df: DataFrame, first: str, second: str, tokenizer: Tokenizer, max_length: int = MODEL_MAX_LENGTH
 ) -> DataFrame:
-    """Add ``first_ids`` and ``second_ids``, cut so that the pair fits ``max_length`` with its special tokens."""
+    """Add ``first_ids`` and ``second_ids``, cut to fit ``max_length`` together with the special tokens."""
     if max_length < PAIR_SPECIAL_TOKENS:
         raise ValueError("max_length must leave room for three special tokens.")
-    whole = df.withColumns({"first_ids": tokenizer.ids(column(first)), "second_ids": tokenizer.ids(column(second))})
+    whole = df.withColumns(
+        {"first_ids": tokenizer.ids(column(first)), "second_ids": tokenizer.ids(column(second))}
+    )
     kept = truncated_pair(F.col("first_ids"), F.col("second_ids"), max_length - PAIR_SPECIAL_TOKENS)
     return whole.withColumns({"first_ids": kept[0], "second_ids": kept[1]})
 
@@ -57,9 +62,10 @@ def encode_pairs(
 
 def _with_masks(df: DataFrame, first_segment: Column) -> DataFrame:
     n_tokens, zero, one = F.array_size("input_ids"), F.lit(0), F.lit(1)
+    segments = F.array_repeat(zero, first_segment), F.array_repeat(one, n_tokens - first_segment)
     return df.withColumns(
         {
-            "token_type_ids": F.concat(F.array_repeat(zero, first_segment), F.array_repeat(one, n_tokens - first_segment)),
+            "token_type_ids": F.concat(*segments),
             "attention_mask": F.array_repeat(one, n_tokens),
             "n_tokens": n_tokens,
         }
@@ -67,7 +73,7 @@ def _with_masks(df: DataFrame, first_segment: Column) -> DataFrame:
 
 
 def decode(df: DataFrame, tokenizer: Tokenizer, ids: str = "input_ids") -> DataFrame:
-    """Show what a model receives: ``tokens``, their text ``decoded``, and ``decoded_plain`` without special tokens."""
+    """Add ``tokens``, their text ``decoded``, and ``decoded_plain``, which lacks the special tokens."""
     values = column(ids)
     return df.withColumns(
         {
@@ -78,7 +84,9 @@ def decode(df: DataFrame, tokenizer: Tokenizer, ids: str = "input_ids") -> DataF
     )
 
 
-def compare_tokenizations(df: DataFrame, texts: Names, tokenizer: Tokenizer, vocabulary: DataFrame) -> DataFrame:
+def compare_tokenizations(
+    df: DataFrame, texts: Names, tokenizer: Tokenizer, vocabulary: DataFrame
+) -> DataFrame:
     """Weigh word, character and subword tokens against each other, over all non-null texts of some columns.
 
     Gives, per ``method``, the numbers of texts, tokens and distinct tokens, the most tokens in one text,
@@ -88,10 +96,10 @@ def compare_tokenizations(df: DataFrame, texts: Names, tokenizer: Tokenizer, voc
     text = F.col("text")
     corpus = df.select(F.explode(F.array(*columns(as_list(texts)))).alias("text")).where(text.isNotNull())
     methods = {"word": words(text), "character": characters(text), "subword": F.col("tokens")}
-    cut = F.array(*(F.struct(F.lit(name).alias("method"), tokens.alias("tokens")) for name, tokens in methods.items()))
     per_token = (
         tokenize(corpus, "text", tokenizer)
-        .select(F.inline(cut))
+        .withColumns(methods)
+        .unpivot([], list(methods), "method", "tokens")
         .withColumn("length", F.size("tokens").cast("long"))
         .select("method", "length", F.posexplode_outer("tokens").alias("position", "token"))
         .groupBy("method", "token")

@@ -33,11 +33,13 @@ class Trainer:
     block_size: int = 1
     seed: int = 0
 
-    def epochs(self, train: DataFrame, last_epoch: int, checkpoints: str | None = None) -> Iterator[tuple[int, Network]]:
-        """Yield the model after each epoch from 1 to ``last_epoch``. ``train`` should be stored or checkpointed.
+    def epochs(
+        self, train: DataFrame, last_epoch: int, checkpoints: str | None = None
+    ) -> Iterator[tuple[int, Network]]:
+        """Yield the model after each epoch from 1 to ``last_epoch``. ``train`` should be a stored table.
 
-        With a ``checkpoints`` folder, each epoch is saved there, and epochs that it holds complete are loaded
-        instead of being trained again.
+        With a ``checkpoints`` folder, each epoch is saved there, and epochs that it holds complete are
+        loaded instead of being trained again.
         """
         spark, network = train.sparkSession, None
         examples = to_examples(train)
@@ -69,9 +71,15 @@ def load_checkpoint(spark: SparkSession, checkpoints: str, epoch_no: int) -> Net
     return Network.read().session(spark).load(filesystem.join(checkpoints, f"epoch={epoch_no}", "network"))
 
 
+def training_loss(network: Network) -> float:
+    """The mean cross-entropy on the training rows that a network reached when it was fitted in this run."""
+    return network.summary().objectiveHistory[-1]
+
+
 def to_examples(df: DataFrame) -> DataFrame:
     """The two columns that an MLlib classifier is fitted on."""
-    return df.select(array_to_vector(F.col("features")).alias("features"), F.col("label_no").cast("double").alias("label"))
+    features, label = array_to_vector(F.col("features")), F.col("label_no").cast("double")
+    return df.select(features.alias("features"), label.alias("label"))
 
 
 def predict_classes(df: DataFrame, classifier: Transformer) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import Names, as_list, data_columns
+from tablewright.functions.text import NOT_PART_OF_A_NUMBER
 from tablewright.operators import cleaning, imputation, profiling, reshaping, schema
 from tablewright.operators.duplicates import drop_duplicates, duplicate_counts
 from tablewright.operators.iterative import fill_iterative
@@ -31,18 +32,20 @@ MISSING_STRATEGIES = {
 
 @dataclass(frozen=True)
 class CleaningSteps:
-    """Which steps to take. They run in the order of these fields; infinities are always blanked before filling.
+    """Which steps to take. They run in the order of these fields; infinities are blanked before filling.
 
-    ``missing`` is one of the ``MISSING_STRATEGIES`` and applies to ``missing_in``, or else to every column
-    that it suits. ``strip_prefix`` maps a column to the characters to strip. ``melt`` lists the columns that
-    become ``variable`` and ``value``. ``split`` maps a column to a delimiter or to fixed cut positions, and
-    a delimiter yields at least ``min_parts`` columns.
+    The ``parse_numeric`` columns lose every match of ``strip_pattern`` and become numbers. ``missing`` is one
+    of the ``MISSING_STRATEGIES`` and applies to ``missing_in``, or else to every column that it suits.
+    ``strip_prefix`` maps a column to the characters to strip. ``melt`` lists the columns that become
+    ``variable`` and ``value``. ``split`` maps a column to a delimiter or to fixed cut positions, and a
+    delimiter yields at least ``min_parts`` columns.
     """
 
     drop_duplicates: bool = False
     standardize_names: bool = False
     rename: Mapping[str, str] = field(default_factory=dict)
     parse_numeric: Sequence[str] = ()
+    strip_pattern: str = NOT_PART_OF_A_NUMBER
     extract_number: Sequence[str] = ()
     missing: str = "keep"
     missing_in: Sequence[str] | None = None
@@ -65,13 +68,13 @@ class Cleaned(NamedTuple):
 def clean(df: DataFrame, key: Names, steps: CleaningSteps) -> Cleaned:
     """Apply the steps to a table whose rows ``key`` identifies and orders. Reports are computed when read."""
     key = as_list(key)
+    wrangled = materialize(_wrangle(df, key, steps))
     reports = {
         "overview_before": profiling.overview(df, key),
         "first_rows_before": head(df, key),
-        "duplicates": duplicate_counts(df, key),
+        "duplicates": duplicate_counts(df, key, wrangled if steps.drop_duplicates else None),
+        "missing": profiling.missing_report(wrangled, key),
     }
-    wrangled = materialize(_wrangle(df, key, steps))
-    reports["missing"] = profiling.missing_report(wrangled, key)
     filled = MISSING_STRATEGIES[steps.missing](wrangled, key, steps.missing_in)
     reports |= value_reports(filled, key, steps.report_outliers)
     tidy = _tidy(filled, steps)
@@ -96,7 +99,7 @@ def _wrangle(df: DataFrame, key: list[str], steps: CleaningSteps) -> DataFrame:
         df = schema.rename(df, {name: schema.standard_name(name) for name in data_columns(df, key)})
     df = schema.rename(df, steps.rename)
     for name in steps.parse_numeric:
-        df = cleaning.parse_numeric(df, name)
+        df = cleaning.parse_numeric(df, name, strip=steps.strip_pattern)
     for name in steps.extract_number:
         df = cleaning.extract_number(df, name)
     return cleaning.blank_non_finite(df)
@@ -116,11 +119,15 @@ def _tidy(df: DataFrame, steps: CleaningSteps) -> DataFrame:
 
 
 def clean_files(
-    spark: SparkSession, input_path: str, output: str, steps: CleaningSteps, columns: StructType | str | None = None
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    steps: CleaningSteps,
+    columns: StructType | str | None = None,
 ) -> DataFrame:
     """Clean the delimited files below a path as one table, with the given or else inferred ``columns``.
 
-    Writes ``records`` (with its quarantine), ``reports`` and the CSV folder ``cleaned``, and returns the table.
+    Writes ``records`` with its quarantine, ``reports`` and the CSV folder ``cleaned``; returns the table.
     """
     out = OutputFolder(output)
     table, reports = clean(ingest_files(spark, input_path, output, columns).accepted, RECORD_KEY, steps)

@@ -1,25 +1,29 @@
 """Training a classifier on a labelled image set and scoring its test split."""
 
-from functools import reduce
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.pixels import pool
 from tablewright.operators.images import ImageFormat, validate_images
-from tablewright.operators.metrics import accuracy, judge_outputs
-from tablewright.operators.training import Trainer, predict_classes
+from tablewright.operators.metrics import accuracy
+from tablewright.operators.training import Trainer, predict_classes, training_loss
 from tablewright.runtime import checkpoint, concurrently, small_table
 from tablewright.sources.splits import SPLIT, get_split
 from tablewright.sources.tables import OutputFolder
 
+log = logging.getLogger(__name__)
+
 POOL_SIZE = 4
 HIDDEN_UNITS = 32
 PREDICTIONS = "image_id long, label_no int, predicted_no int, probabilities array<double>"
 
 
-def train_image_classifier(images: DataFrame, image_format: ImageFormat, output: str, epochs: int = 5, seed: int = 0) -> DataFrame:
-    """Fit a network on the valid train images and predict the valid test images; none if there are no train images.
+def train_image_classifier(
+    images: DataFrame, image_format: ImageFormat, output: str, epochs: int = 5, seed: int = 0
+) -> DataFrame:
+    """Fit a network on the valid train images and predict the valid test images, if there are any to fit on.
 
     Images are normalized and averaged over squares of ``POOL_SIZE``, which makes the fit tolerant of small
     shifts and each pass over the examples much cheaper than one over the pixels. Writes ``quarantine``,
@@ -31,30 +35,29 @@ def train_image_classifier(images: DataFrame, image_format: ImageFormat, output:
     examples = checkpoint(validated.select("image_id", SPLIT, "label_no", "status", features))
     train, test = (get_split(examples.where(is_valid), name) for name in ("train", "test"))
     _, has_nothing_to_learn = concurrently(
-        spark, lambda: out.write("quarantine", examples.where(~is_valid).drop("features")), train.isEmpty
+        spark, lambda: out.store("quarantine", examples.where(~is_valid).drop("features")), train.isEmpty
     )
     if has_nothing_to_learn:
         return small_table(spark, [], PREDICTIONS)
 
-    height, width, channels = image_format.shape
-    layers = [channels * (height // POOL_SIZE) * (width // POOL_SIZE), HIDDEN_UNITS, len(image_format.classes)]
-    networks = dict(Trainer(layers, steps_per_epoch=4, block_size=64, seed=seed).epochs(train, epochs))
-    losses = [
-        judge_outputs(predict_classes(train, network)).select(F.lit(epoch_no).alias("epoch_no"), "loss")
-        for epoch_no, network in networks.items()
-    ]
-    training_loss = reduce(DataFrame.unionByName, losses).groupBy("epoch_no").agg(F.avg("loss").alias("train_loss"))
-
-    def score_test_split() -> DataFrame:
-        scored = predict_classes(test, networks[epochs]).select("image_id", "label_no", "predicted_no", "probabilities")
-        predictions = out.write("predictions", scored)
-        out.write_reports({"test_accuracy": accuracy(predictions)})
-        return predictions
-
+    losses = {}
+    for epoch_no, network in _trainer(image_format, seed).epochs(train, epochs):
+        losses[epoch_no] = training_loss(network)
+        log.info("Training loss after epoch %d: %.3f", epoch_no, losses[epoch_no])
+    history = small_table(spark, losses.items(), "epoch_no int, train_loss double").coalesce(1)
+    scored = predict_classes(test, network).select("image_id", "label_no", "predicted_no", "probabilities")
     predictions, *_ = concurrently(
         spark,
-        score_test_split,
-        lambda: out.write_reports({"training_loss": training_loss}),
-        lambda: networks[epochs].write().overwrite().save(out.path("model")),
+        lambda: out.write("predictions", scored),
+        lambda: out.write_reports({"training_loss": history}),
+        lambda: network.write().overwrite().save(out.path("model")),
     )
+    out.write_reports({"test_accuracy": accuracy(predictions)})
     return predictions
+
+
+def _trainer(image_format: ImageFormat, seed: int) -> Trainer:
+    height, width, channels = image_format.shape
+    n_features = channels * (height // POOL_SIZE) * (width // POOL_SIZE)
+    layers = [n_features, HIDDEN_UNITS, len(image_format.classes)]
+    return Trainer(layers, steps_per_epoch=4, block_size=64, seed=seed)

@@ -10,8 +10,10 @@ from tablewright.sources.splits import SPLIT, with_restored_names
 from tablewright.sources.tables import OutputFolder, Screened
 
 
-def ingest_files(spark: SparkSession, input_path: str, output: str, schema: StructType | str | None = None) -> Screened:
-    """Load the delimited files below a path into the table ``records``; see ``sources.delimited.to_typed``."""
+def ingest_files(
+    spark: SparkSession, input_path: str, output: str, schema: StructType | str | None = None
+) -> Screened:
+    """Load the delimited files below a path as the table ``records``; see ``sources.delimited.to_typed``."""
     records = read_delimited(spark, input_path, schema)
     accepted, quarantined = OutputFolder(output).write_screened("records", records, F.col("reason").isNull())
     return Screened(accepted.drop("reason", "raw_record"), quarantined)

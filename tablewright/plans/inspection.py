@@ -8,9 +8,9 @@ from tablewright.functions.columns import data_columns
 from tablewright.operators.lookups import rows_for
 from tablewright.operators.repairs import IS_DROPPED, finished, mark_fixes
 from tablewright.operators.review import current_decisions, issue_key
-from tablewright.operators.scanner import Scanner, with_hints
+from tablewright.operators.scanner import Scanner, compare_issue_counts, with_hints
 from tablewright.plans.ingestion import ingest_files
-from tablewright.runtime import concurrently
+from tablewright.runtime import CODEGEN_SETTINGS, concurrently, default_settings
 from tablewright.sources.keyed_table import KeyedTable
 from tablewright.sources.tables import OutputFolder
 
@@ -24,7 +24,7 @@ def inspect_files(
 ) -> DataFrame:
     """Scan each delimited file below a path on its own, and accept every suggested repair.
 
-    Writes ``records`` (with its quarantine), ``statistics``, ``issues`` and ``repaired``, and returns the last.
+    Writes ``records`` with its quarantine, ``statistics``, ``issues`` and ``repaired``; returns the last.
     """
     out = OutputFolder(output)
     records = ingest_files(spark, input_path, output, columns).accepted
@@ -32,18 +32,39 @@ def inspect_files(
     statistics = out.write("statistics", scanner.statistics(records))
     _, repaired = concurrently(
         spark,
-        lambda: out.write("issues", with_hints(scanner.scan(records, statistics))),
-        lambda: out.write("repaired", scanner.repair_all(records, statistics)),
+        lambda: out.store("issues", with_hints(scanner.scan(records, statistics))),
+        lambda: repair_table(records, scanner, output, statistics),
     )
     return repaired
 
 
+def repair_table(
+    df: DataFrame,
+    scanner: Scanner,
+    output: str,
+    statistics: DataFrame | None = None,
+    count_issues: bool = True,
+) -> DataFrame:
+    """Accept every suggested repair and store the table as ``repaired``, by default with ``n_issues``."""
+    repaired = scanner.repair_all(df, statistics)
+    with default_settings(df.sparkSession, CODEGEN_SETTINGS):
+        return OutputFolder(output).write("repaired", repaired if count_issues else repaired.drop("n_issues"))
+
+
+def repair_effect(df: DataFrame, scanner: Scanner, output: str) -> DataFrame:
+    """Count the issues per column and rule before and after ``repair_table``, with statistics taken anew."""
+    statistics = scanner.statistics(df)
+    repaired = repair_table(df, scanner, output, statistics, count_issues=False)
+    before = scanner.count_issues(df, statistics, deduplicated=repaired)
+    return compare_issue_counts(before, scanner.count_issues(repaired))
+
+
 def merge_decisions(df: DataFrame, decisions: DataFrame, scanner: Scanner, output: str) -> DataFrame:
-    """Bring the stored copy ``table`` of ``df`` in line with the log of decisions on its issues, and return it.
+    """Bring the stored copy ``table`` of ``df`` in line with the decisions on its issues, and return it.
 
     Only rows that a decision names are checked cell by cell and rewritten. They are always repaired from
-    their original values, so the same log changes nothing a second time, and a withdrawn acceptance is undone.
-    Decisions that match no issue are quarantined in ``decisions``.
+    their original values, so the same log changes nothing a second time, and a withdrawn acceptance is
+    undone. Decisions that match no issue are quarantined in ``decisions``.
     """
     out, key = OutputFolder(output), scanner.key
     untouched = finished(df, data_columns(df, key)).withColumn("n_fixed", F.lit(0))

@@ -50,7 +50,7 @@ def pair_features(pairs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         return [share(shared, F.least(*sizes)), share(shared, F.greatest(*sizes))]
 
     def neighbours(ids: Column) -> Column:
-        return F.zip_with(ids, F.slice(ids, 2, F.size(ids)), lambda token, following: F.xxhash64(token, following))
+        return F.zip_with(ids, F.slice(ids, 2, F.size(ids)), lambda left, right: F.xxhash64(left, right))
 
     first, second = F.col("first_ids"), F.col("second_ids")
     lengths = F.size(first), F.size(second)
@@ -60,7 +60,9 @@ def pair_features(pairs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         share(F.least(*lengths), F.greatest(*lengths)),
     )
     tokenized = tokenize_pairs(pairs.where(has_both_sentences()), "sentence1", "sentence2", tokenizer)
-    paired = tokenized.withColumns({"first_neighbours": neighbours(first), "second_neighbours": neighbours(second)})
+    paired = tokenized.withColumns(
+        {"first_neighbours": neighbours(first), "second_neighbours": neighbours(second)}
+    )
     return checkpoint(paired.select("pair_id", SPLIT, "label_no", features.alias("features")))
 
 

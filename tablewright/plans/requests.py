@@ -13,7 +13,7 @@ from tablewright.operators.lookups import join_lookup
 from tablewright.operators.media import PATH
 from tablewright.plans.tasks import KEY, TASKS, TaskRunner, has_valid_lengths, with_trimmed_task
 from tablewright.runtime import concurrently
-from tablewright.sources.tables import OutputFolder
+from tablewright.sources.tables import OutputFolder, Screened
 
 
 def _is_needed(field: str) -> Column:
@@ -48,21 +48,23 @@ def validate_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def run_requests(requests: DataFrame, files: DataFrame, models: ModelCatalog, output: str) -> DataFrame:
-    """Validate and route the requests, score those whose task has a model, and return them all with their status.
+    """Validate and route the requests, score those whose task has a model, and give each its status.
 
     ``requests`` is stored with a folder per task for the ready ones and a quarantine for the others, and
     ``results/<task>`` holds each task's results. A rerun replaces them, so no request gets a second result.
     """
-    out, is_ready = OutputFolder(output), F.col("status") == "ready"
-    # Unknown task names are arbitrary text, so the quarantine is filed by status instead.
-    validated = validate_requests(requests, files).withColumn("route", F.when(is_ready, F.col("task")).otherwise(F.col("status")))
-    ready, quarantined = out.write_screened("requests", validated, is_ready, ["route"])
+    spark, out, is_ready = requests.sparkSession, OutputFolder(output), F.col("status") == "ready"
+
+    def route() -> Screened:
+        # Unknown task names are arbitrary text, so the quarantine is filed by status instead.
+        folder = F.when(is_ready, F.col("task")).otherwise(F.col("status"))
+        validated = validate_requests(requests, files).withColumn("route", folder)
+        return out.write_screened("requests", validated, is_ready, ["route"])
 
     def score(task: str) -> None:
-        runner = TaskRunner(ready.where(F.col("route") == task), models, files)
-        out.write(f"results/{task}", TASKS[task].score(runner, task))
+        runner = TaskRunner(routed.accepted.where(F.col("route") == task), models, files, has_copies=False)
+        out.store(f"results/{task}", TASKS[task].score(runner, task))
 
-    served = [task for task in TASKS if models.has_model(task)]
-    models.load()
-    concurrently(requests.sparkSession, *(partial(score, task) for task in served))
-    return ready.unionByName(quarantined).drop("route")
+    routed, _ = concurrently(spark, route, models.load)
+    concurrently(spark, *(partial(score, task) for task in TASKS if models.has_model(task)))
+    return routed.all_rows().drop("route")

@@ -6,18 +6,18 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import column, data_columns
+from tablewright.functions.columns import column, data_columns, quoted
 from tablewright.operators.encoding import decode_labels, encode_labels, fit_categories, one_hot
 from tablewright.operators.metrics import accuracy
 from tablewright.operators.splitting import split_counts, split_dataset
 from tablewright.operators.training import predict_classes, to_examples
-from tablewright.runtime import concurrently
+from tablewright.runtime import concurrently, spread
 from tablewright.sources.splits import SPLIT, get_split, store_splits
 from tablewright.sources.tables import OutputFolder
 
 
 class TrainingTable(NamedTuple):
-    """``rows`` has the key, the class, ``features``, ``label`` and ``split_name``; the rest is what was fitted."""
+    """``rows`` has the key, ``class_name``, ``features``, ``label`` and ``split_name``."""
 
     rows: DataFrame
     categories: DataFrame
@@ -36,9 +36,10 @@ def prepare_table(df: DataFrame, key: str, label: str, output: str, seed: int =
         lambda: out.write("categories", fit_categories(labelled, features)),
         lambda: out.write("classes", fit_categories(labelled, [label])),
         lambda: split_dataset(labelled, key, seed=seed),
-        lambda: out.write("unlabelled", df.where(column(label).isNull())),
+        lambda: out.store("unlabelled", df.where(column(label).isNull())),
     )
-    encoded = one_hot(encode_labels(split, classes, label, "_label_no"), categories, features).select(
+    numbered = encode_labels(spread(split), classes, label, "_label_no")
+    encoded = one_hot(numbered, categories, features).select(
         column(key),
         column(label).cast("string").alias("class_name"),
         "features",
@@ -50,24 +51,31 @@ def prepare_table(df: DataFrame, key: str, label: str, output: str, seed: int =
     return TrainingTable(rows, categories, classes)
 
 
-def train_table_classifier(table: TrainingTable, output: str, max_steps: int = 15, regularization: float = 1e-3) -> DataFrame:
+def train_table_classifier(
+    table: TrainingTable, output: str, max_steps: int = 15, regularization: float = 1e-3
+) -> DataFrame:
     """Fit a logistic regression on the train split and give every row ``predicted_name`` and ``probability``.
 
-    Both are null if there is nothing to train on. Writes ``model``, ``predictions`` and the accuracy per split.
+    Both are null if there is nothing to train on. Writes ``model``, ``predictions`` and a report of the
+    accuracy per split.
     """
     out, rows = OutputFolder(output), table.rows.withColumnRenamed("label", "label_no")
-    kept = data_columns(rows, ["features", "label_no"])
+    kept = [quoted(name) for name in data_columns(rows, ["features", "label_no"])]
     train = get_split(rows, "train")
     if train.isEmpty():
-        return rows.selectExpr("*", "string(NULL) AS predicted_name", "double(NULL) AS probability").drop("features", "label_no")
+        return rows.selectExpr(*kept, "string(NULL) AS predicted_name", "double(NULL) AS probability")
     classifier = LogisticRegression(maxIter=max_steps, regParam=regularization).fit(to_examples(train))
 
     def predict() -> DataFrame:
-        scored = predict_classes(rows, classifier).select(*map(column, kept), "predicted_no", F.array_max("probabilities").alias("probability"))
-        named = decode_labels(scored, table.classes, "predicted_no", "predicted_name")
-        predictions = out.write("predictions", named.select(*map(column, kept), "predicted_name", "probability"))
+        scored = predict_classes(rows, classifier)
+        likeliest = scored.selectExpr(*kept, "predicted_no", "array_max(probabilities) AS probability")
+        named = decode_labels(likeliest, table.classes, "predicted_no", "predicted_name")
+        predictions = out.write("predictions", named.select(*kept, "predicted_name", "probability"))
         out.write_reports({"accuracy": accuracy(predictions, SPLIT, "predicted_name", "class_name")})
         return predictions
 
-    predictions, _ = concurrently(rows.sparkSession, predict, lambda: classifier.write().overwrite().save(out.path("model")))
+    def save() -> None:
+        classifier.write().overwrite().save(out.path("model"))
+
+    predictions, _ = concurrently(rows.sparkSession, predict, save)
     return predictions

@@ -4,15 +4,18 @@ A request has ``request_id``, ``task``, and as its task needs them ``prompt``, `
 ``candidate_labels``, ``media_path`` and ``settings``. Rows with the same ``request_id`` are copies.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.models.catalog import GENERATION_TASKS, ModelCatalog
+from tablewright.models.model import Model
+from tablewright.models.tokenizing import Tokenizer
 from tablewright.operators import inference, media
-from tablewright.runtime import spread
 
 KEY = "request_id"
 DEFAULT_TOP_K = 5
@@ -28,20 +31,21 @@ def with_trimmed_task(requests: DataFrame) -> DataFrame:
 
 def has_valid_lengths() -> Column:
     """Whether a generation request asks for at least one sequence, within lengths that make sense."""
-    valid = (F.col("settings.num_sequences") >= 1) & F.col("settings.min_length").between(1, F.col("settings.max_length"))
+    valid = F.expr("settings.num_sequences >= 1 AND settings.min_length BETWEEN 1 AND settings.max_length")
     return F.coalesce(valid, F.lit(False))
 
 
 @dataclass(frozen=True)
 class TaskRunner:
-    """Scores a log of requests, a method per kind of task. ``files`` has ``media_path`` and ``payload``."""
+    """Scores a log of requests, a method per kind of task. ``files`` has ``media_path`` and ``payload``.
+
+    A log that is known to hold each request once is scored without a shuffle if ``has_copies`` is false.
+    """
 
     requests: DataFrame
     models: ModelCatalog
     files: DataFrame | None = None
-
-    def _of(self, *tasks: str) -> DataFrame:
-        return with_trimmed_task(self.requests).where(F.col("task").isin(*tasks)).dropDuplicates([KEY])
+    has_copies: bool = True
 
     def prompts(self, *tasks: str) -> DataFrame:
         return self._of(*tasks).where(F.col("prompt").isNotNull())
@@ -53,28 +57,32 @@ class TaskRunner:
 
     def extract_features(self, task: str) -> DataFrame:
         prompts = self.prompts(task).select(KEY, "prompt")
-        return inference.embed(prompts, "prompt", self.models.tokenizer, self.models[task]).drop("prompt")
+        return inference.embed(prompts, "prompt", *self._text_model(task)).drop("prompt")
 
     def rank_labels(self, task: str) -> DataFrame:
         candidates = F.split("candidate_labels", LABEL_SEPARATOR, -1)
-        return inference.zero_shot(self.prompts(task), KEY, "prompt", candidates, self.models.tokenizer, self.models[task])
+        return inference.zero_shot(self.prompts(task), KEY, "prompt", candidates, *self._text_model(task))
 
     def fill_masks(self, task: str) -> DataFrame:
         top_k = F.coalesce("settings.top_k", F.lit(DEFAULT_TOP_K))
-        return inference.fill_mask(self.prompts(task), KEY, "prompt", top_k, self.models.tokenizer, self.models[task])
+        return inference.fill_mask(self.prompts(task), KEY, "prompt", top_k, *self._text_model(task))
 
     def tag_entities(self, task: str) -> DataFrame:
         grouped = F.col("settings.grouped")
-        return inference.entities(self.prompts(task), KEY, "prompt", grouped, self.models.tokenizer, self.models[task])
+        return inference.entities(self.prompts(task), KEY, "prompt", grouped, *self._text_model(task))
 
     def answer_questions(self, task: str) -> DataFrame:
-        return inference.answer(self._of(task), KEY, "question", "passage", self.models.tokenizer, self.models[task])
+        return inference.answer(self._of(task), KEY, "question", "passage", *self._text_model(task))
 
     def generate_text(self, *tasks: str) -> DataFrame:
-        """Several tasks are scored together by the model of the first."""
-        prompts = spread(self.prompts(*tasks).where(has_valid_lengths()), KEY)
-        count, *lengths = (F.col(f"settings.{name}") for name in ("num_sequences", "min_length", "max_length"))
-        return inference.generate(prompts, KEY, "prompt", count, lengths, self.models.tokenizer, self.models[tasks[0]])
+        count = F.col("settings.num_sequences")
+        lengths = F.col("settings.min_length"), F.col("settings.max_length")
+
+        def score(model: Model, served: list[str]) -> DataFrame:
+            prompts = self.prompts(*served).where(has_valid_lengths())
+            return inference.generate(prompts, KEY, "prompt", count, lengths, self.models.tokenizer, model)
+
+        return self._per_model(tasks, score)
 
     def classify_media(self, *tasks: str) -> DataFrame:
         requests = self._of(*tasks).select(KEY, "task", media.PATH)
@@ -82,21 +90,41 @@ class TaskRunner:
 
     def detect_objects(self, task: str) -> DataFrame:
         """A row per box; a request without any keeps one row with a null ``box_no``."""
-        found = media.score_media(self._of(task).select(KEY, media.PATH), self.files, KEY, self.models[task], "boxes")
+        found = self._score_files(task, "boxes")
         boxes = found.select(KEY, media.PATH, F.posexplode_outer("boxes").alias("box_no", "box"))
         return boxes.select(KEY, media.PATH, "box_no", "box.*")
 
     def caption_images(self, *tasks: str) -> DataFrame:
-        """Several tasks are scored together by the model of the first."""
-        requests = self._of(*tasks).select(KEY, "task", media.PATH, "prompt")
-        return media.score_media(requests, self.files, KEY, self.models[tasks[0]], "generated_text", "prompt").drop("prompt")
+        def score(model: Model, served: list[str]) -> DataFrame:
+            requests = self._of(*served).select(KEY, "task", media.PATH, "prompt")
+            return media.score_media(requests, self.files, KEY, model, "generated_text", also="prompt")
+
+        return self._per_model(tasks, score).drop("prompt")
 
     def transcribe_speech(self, task: str) -> DataFrame:
-        return media.score_media(self._of(task).select(KEY, media.PATH), self.files, KEY, self.models[task], "transcript")
+        return self._score_files(task, "transcript")
 
     def synthesize_speech(self, task: str) -> DataFrame:
         return self._of(task).select(KEY, self.models[task]("prompt").alias("payload"))
 
+    def _of(self, *tasks: str) -> DataFrame:
+        requests = with_trimmed_task(self.requests).where(F.col("task").isin(*tasks))
+        return requests.dropDuplicates([KEY]) if self.has_copies else requests
+
+    def _text_model(self, task: str) -> tuple[Tokenizer, Model]:
+        return self.models.tokenizer, self.models[task]
+
+    def _score_files(self, task: str, out: str) -> DataFrame:
+        requests = self._of(task).select(KEY, media.PATH)
+        return media.score_media(requests, self.files, KEY, self.models[task], out)
+
+    def _per_model(self, tasks: Sequence[str], score: Callable[[Model, list[str]], DataFrame]) -> DataFrame:
+        """Score the tasks that share a model in one pass, and put the results together."""
+        served: dict[Model, list[str]] = {}
+        for task in tasks:
+            served.setdefault(self.models[task], []).append(task)
+        return reduce(DataFrame.unionByName, starmap(score, served.items()))
+
 
 @dataclass(frozen=True)
 class Task:

@@ -9,12 +9,13 @@ from tablewright.operators.duplicates import drop_duplicates, duplicate_counts
 from tablewright.operators.imputation import fill_sequences
 from tablewright.operators.ordering import number_rows
 from tablewright.plans.cleaning import value_reports
-from tablewright.queries.datasets import BALANCES, BIRTHDAY_PARTS, ROW_ID, URL_PREFIX, accounts
+from tablewright.queries.datasets import BALANCES, BIRTHDAY_PARTS, ROW_ID, URL_PREFIX, accounts, load
 from tablewright.runtime import concurrently, materialize
-from tablewright.sources.tables import OutputFolder, read_table
+from tablewright.sources.tables import OutputFolder
 
 VALID_VISITS = (0, 1000)
 VALID_TIERS = ("basic", "plus", "premium", "student")
+ACCOUNT_FILLS = {"checking": "forward", "savings": "backward", "credit_limit": "mean", "visits": "min"}
 
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +25,11 @@ def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select(ROW_ID, "new_row_no", *rows.drop(ROW_ID).columns)
 
 
+def first_row_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop duplicates by one column only: keep each account's first row, with all of its values."""
+    return drop_duplicates(accounts(spark, data_dir), ROW_ID, subset="account")
+
+
 def blank_invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank infinities, stopgap visit counts and misspelled tiers, keeping every row."""
     return (
@@ -35,7 +41,7 @@ def blank_invalid_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the readings in which nothing is null, NaN or infinite."""
-    return cleaning.drop_missing(cleaning.blank_non_finite(read_table(spark, data_dir, "series_readings")))
+    return cleaning.drop_missing(cleaning.blank_non_finite(load(spark, data_dir, "series_readings")))
 
 
 def drop_rows_missing_required(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,58 +70,68 @@ def parse_currency_strict(
 ) -> DataFrame:
     """Read prices as dollar amounts; invalid ones are quarantined with their text, or else fail the job."""
     out = OutputFolder.for_job(spark, "parse_currency_strict", output)
-    parsed = cleaning.parse_currency(accounts(spark, data_dir).select(ROW_ID, "price"), "price", fail_on_invalid)
+    prices = accounts(spark, data_dir).select(ROW_ID, "price")
+    parsed = cleaning.parse_currency(prices, "price", fail_on_invalid)
     return out.write_screened("amounts", parsed, F.col("status") != "invalid").all_rows().drop("price")
 
 
 def strip_url_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove ``https://`` from each URL in both ways, to show where stripping its characters takes too much."""
-    url = F.col("url")
-    stripped = [text.strip_prefix(url, URL_PREFIX, mode).alias(f"url_by_{mode}") for mode in ("chars", "literal")]
+    """Remove ``https://`` from each URL both ways, to show where stripping its characters takes too much."""
+    stripped = [
+        text.strip_prefix(F.col("url"), URL_PREFIX, mode).alias(f"url_by_{mode}")
+        for mode in ("chars", "literal")
+    ]
     return accounts(spark, data_dir).select(ROW_ID, *stripped)
 
 
 def split_birthday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split birthdays at their hyphens, for MM-DD-YYYY, and at fixed positions, for MMDDYYYY."""
-    listed = reshaping.split_to_list(accounts(spark, data_dir), "birthday")
-    return reshaping.split_fixed(listed, "birthday", [2, 4], BIRTHDAY_PARTS).select(ROW_ID, "parts", *BIRTHDAY_PARTS)
+    return (
+        reshaping.split_to_list(accounts(spark, data_dir), "birthday")
+        .transform(reshaping.split_fixed, "birthday", [2, 4], BIRTHDAY_PARTS)
+        .select(ROW_ID, "parts", *BIRTHDAY_PARTS)
+    )
 
 
 def melt_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each balance a row of its own, numbered through all checking balances and then all savings."""
-    wide = cleaning.blank_nan(accounts(spark, data_dir))
-    long = reshaping.melt_numbered(wide, [ROW_ID, "account"], ROW_ID, BALANCES, "account_type", "amount", "new_row_no")
+    wide, ids = cleaning.blank_nan(accounts(spark, data_dir)), [ROW_ID, "account"]
+    long = reshaping.melt_numbered(wide, ids, ROW_ID, BALANCES, "account_type", "amount", "new_row_no")
     return long.select(ROW_ID, "account_type", "account", "amount", "new_row_no")
 
 
 def wrangle_and_tidy_accounts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Deduplicate, parse, blank, drop and fill the export, then reshape it into the stored table ``tidy``.
 
-    Reports the duplicates, distinct values and gaps of the input, and the negatives and outliers after filling.
+    Reports the duplicates, distinct values and gaps of the input, and negatives and outliers after filling.
     """
     out, rows = OutputFolder.for_job(spark, "wrangle_and_tidy_accounts", output), accounts(spark, data_dir)
     profile = {
-        "duplicates": duplicate_counts(rows, ROW_ID),
         "distinct_values": profiling.distinct_counts(rows, ROW_ID),
         "missing": profiling.missing_report(rows, ROW_ID),
     }
-    filled, _ = concurrently(spark, lambda: materialize(_wrangled(rows)), lambda: out.write_reports(profile))
+    parsed, _ = concurrently(spark, lambda: materialize(_parsed(rows)), lambda: out.write_reports(profile))
+    complete = cleaning.drop_missing(parsed, ["account", "birthday"])
+    filled, _ = concurrently(
+        spark,
+        lambda: materialize(fill_sequences(complete, ACCOUNT_FILLS, ROW_ID)),
+        lambda: out.write_reports({"duplicates": duplicate_counts(rows, ROW_ID, deduplicated=parsed)}),
+    )
     tidy, _ = concurrently(
-        spark, lambda: out.write("tidy", _tidied(filled)), lambda: out.write_reports(value_reports(filled, ROW_ID))
+        spark,
+        lambda: out.write("tidy", _tidied(filled)),
+        lambda: out.write_reports(value_reports(filled, ROW_ID)),
     )
     return tidy
 
 
-def _wrangled(rows: DataFrame) -> DataFrame:
-    fills = {"checking": "forward", "savings": "backward", "credit_limit": "mean", "visits": "min"}
+def _parsed(rows: DataFrame) -> DataFrame:
     return (
         drop_duplicates(rows, ROW_ID)
         .transform(cleaning.extract_number, "parcel", out="parcel")
         .transform(cleaning.blank_non_finite)
         .transform(cleaning.keep_where, "visits", F.col("visits") >= 0)
-        .transform(cleaning.drop_missing, ["account", "birthday"])
-        .select(ROW_ID, "account", *fills, "parcel", "url", "birthday")
-        .transform(fill_sequences, fills, ROW_ID, keys_like=rows)
+        .select(ROW_ID, "account", *ACCOUNT_FILLS, "parcel", "url", "birthday")
     )
 
 

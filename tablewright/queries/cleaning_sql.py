@@ -90,3 +90,7 @@ SELECT row_id, account, unnest(['Checking', 'Savings']) AS account_type,
     born[1] AS birth_month, born[2] AS birth_day, born[3] AS birth_year
 FROM filled
 """
+
+FIRST_ROW_PER_ACCOUNT = f"""
+SELECT * FROM {ACCOUNTS_WITHOUT_NAN} QUALIFY row_id = min(row_id) OVER (PARTITION BY account)
+"""

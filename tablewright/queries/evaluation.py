@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import metrics
 from tablewright.operators.duplicates import latest_per_key
-from tablewright.sources.tables import read_table
+from tablewright.queries.datasets import load
 
 EPOCH = ["run_id", "epoch_no"]
 BLOCK_SIZES = (10, 2000)
 
 
 def _outputs(spark: SparkSession, data_dir: str, *phases: str) -> DataFrame:
-    return read_table(spark, data_dir, "model_outputs").where(F.col("phase").isin(*phases))
+    return load(spark, data_dir, "model_outputs").where(F.col("phase").isin(*phases))
 
 
 def _judged_once(outputs: DataFrame, *names: str) -> DataFrame:
@@ -22,18 +22,20 @@ def _judged_once(outputs: DataFrame, *names: str) -> DataFrame:
 
 def postprocess_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each output's class probabilities, predicted class and confidence."""
-    outputs = read_table(spark, data_dir, "model_outputs").select("output_id", "logits").dropDuplicates(["output_id"])
-    return metrics.with_probabilities(outputs).drop("logits")
+    outputs = load(spark, data_dir, "model_outputs").select("output_id", "logits")
+    return metrics.with_probabilities(outputs.dropDuplicates(["output_id"])).drop("logits")
 
 
 def cross_entropy_by_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean training and validation loss, side by side, per run and epoch."""
-    return metrics.loss_by_phase(_judged_once(_outputs(spark, data_dir, "train", "validation"), "phase", "loss"), EPOCH)
+    judged = _judged_once(_outputs(spark, data_dir, "train", "validation"), "phase", "loss")
+    return metrics.loss_by_phase(judged, EPOCH)
 
 
 def loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training loss over each complete block of 10 and of 2,000 steps."""
-    return metrics.loss_curve(_judged_once(_outputs(spark, data_dir, "train"), "step_no", "loss"), EPOCH, BLOCK_SIZES)
+    judged = _judged_once(_outputs(spark, data_dir, "train"), "step_no", "loss")
+    return metrics.loss_curve(judged, EPOCH, BLOCK_SIZES)
 
 
 def final_accuracy_by_run(spark: SparkSession, data_dir: str) -> DataFrame:

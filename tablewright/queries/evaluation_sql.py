@@ -5,7 +5,8 @@ FINITE_OUTPUTS = """(
     FROM (SELECT DISTINCT ON (output_id) * FROM model_outputs)
     WHERE len(logits) > 0 AND len([logit FOR logit IN logits IF isfinite(logit)]) = len(logits))"""
 
-WEIGHED_OUTPUTS = f"(SELECT *, list_sum([exp(logit - largest) FOR logit IN logits]) AS total FROM {FINITE_OUTPUTS})"
+WEIGHED_OUTPUTS = f"""(
+    SELECT *, list_sum([exp(logit - largest) FOR logit IN logits]) AS total FROM {FINITE_OUTPUTS})"""
 
 JUDGED_OUTPUTS = f"""(
     SELECT *, largest - logits[label_no + 1] + ln(total) AS loss FROM {WEIGHED_OUTPUTS}

@@ -6,52 +6,65 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import data_columns
 from tablewright.functions.pixels import to_picture
 from tablewright.operators import splitting
-from tablewright.operators.encoding import fit_categories, one_hot
+from tablewright.operators.encoding import decode_labels, encode_labels, fit_categories, one_hot
 from tablewright.operators.images import SMALL_COLOUR_IMAGES, channel_stats, labelled_images, readable_images
 from tablewright.plans.table_training import prepare_table
-from tablewright.queries.datasets import ROW_ID, accounts
-from tablewright.runtime import checkpoint, concurrently
+from tablewright.queries.datasets import ROW_ID, accounts, load
+from tablewright.runtime import checkpoint, concurrently, materialize, spread
 from tablewright.sources.csv_files import read_csv, write_csv
 from tablewright.sources.splits import SPLIT, get_split, store_splits
-from tablewright.sources.tables import OutputFolder, read_table
+from tablewright.sources.tables import OutputFolder
 
 IMAGE_BATCH_SIZE = 4
 IMAGE_EPOCHS = 5
 
 
-def _specimen_features(specimens: DataFrame) -> list[str]:
+def _feature_names(specimens: DataFrame) -> list[str]:
     return data_columns(specimens, ["specimen_id", "class_name"])
 
 
+def _readable_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readable_images(load(spark, data_dir, "labelled_images"), SMALL_COLOUR_IMAGES)
+
+
 def fit_one_hot_categories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit a one-hot encoder on the labelled specimens, and store what each position stands for as ``categories``."""
-    labelled = read_table(spark, data_dir, "specimens").where(F.col("class_name").isNotNull())
-    categories = fit_categories(labelled, _specimen_features(labelled))
+    """Fit a one-hot encoder on the labelled specimens: what each position means, stored as ``categories``."""
+    labelled = load(spark, data_dir, "specimens").where(F.col("class_name").isNotNull())
+    categories = fit_categories(labelled, _feature_names(labelled))
     return OutputFolder.for_job(spark, "fit_one_hot_categories", output).write("categories", categories)
 
 
 def encode_new_specimens(
     spark: SparkSession, data_dir: str, output: str | None = None, fail_on_unknown: bool = False
 ) -> DataFrame:
-    """Encode the unlabelled specimens from the stored categories; unseen ones are quarantined or fail the job."""
+    """Encode the unlabelled specimens from the stored categories; unseen ones are quarantined or fail."""
     out = OutputFolder.for_job(spark, "encode_new_specimens", output)
     categories = fit_one_hot_categories(spark, data_dir, out.root)
-    new = read_table(spark, data_dir, "specimens").where(F.col("class_name").isNull())
-    encoded = one_hot(new, categories, _specimen_features(new), fail_on_unknown)
+    new = load(spark, data_dir, "specimens").where(F.col("class_name").isNull())
+    encoded = one_hot(new, categories, _feature_names(new), fail_on_unknown)
     stored = out.write_screened("encoded", encoded, F.col("features").isNotNull())
     return stored.all_rows().select("specimen_id", "features", "unknown_columns")
 
 
+def encode_class_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number each specimen's class by its rank among the classes, and turn the number back into a name."""
+    specimens = load(spark, data_dir, "specimens").select("specimen_id", "class_name")
+    classes = fit_categories(specimens.where(F.col("class_name").isNotNull()), ["class_name"])
+    numbered = encode_labels(specimens, classes, "class_name", "label_no").drop("class_name")
+    return decode_labels(numbered, classes, "label_no", "class_name")
+
+
 def prepare_labelled_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Take the specimens through CSV and turn the labelled ones into vectors and numeric labels, split 70/15/15."""
-    out, specimens = OutputFolder.for_job(spark, "prepare_labelled_table", output), read_table(spark, data_dir, "specimens")
+    """Take the specimens through CSV and turn the labelled ones into vectors and labels, split 70/15/15."""
+    out = OutputFolder.for_job(spark, "prepare_labelled_table", output)
+    specimens = spread(load(spark, data_dir, "specimens"))
     write_csv(specimens, out.path("csv"), keep_empty_text=True, mode="overwrite")
-    loaded = checkpoint(read_csv(spark, out.path("csv"), specimens.schema, keep_empty_text=True))
+    loaded = materialize(read_csv(spark, out.path("csv"), specimens.schema, keep_empty_text=True))
     return prepare_table(loaded, "specimen_id", "class_name", out.root).rows.drop("class_name")
 
 
 def split_dataset(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0) -> DataFrame:
-    """Deal the account rows into train, validation and test of exactly 70/15/15, stored by split as ``rows``."""
+    """Deal the account rows into train, validation and test of exactly 70/15/15, stored as ``rows``."""
     out = OutputFolder.for_job(spark, "split_dataset", output)
     rows = store_splits(out, "rows", splitting.split_dataset(accounts(spark, data_dir), ROW_ID, seed=seed))
     out.write_reports({"splits": splitting.split_counts(rows)})
@@ -59,30 +72,31 @@ def split_dataset(spark: SparkSession, data_dir: str, output: str | None = None,
 
 
 def shuffle_image_batches(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """The batch plan of a training run: train images in a new order each epoch, test images once and in order."""
-    images = labelled_images(read_table(spark, data_dir, "labelled_images"), SMALL_COLOUR_IMAGES)
+    """A training run's batches: train images in a new order each epoch, test images once and in order."""
+    images = labelled_images(load(spark, data_dir, "labelled_images"), SMALL_COLOUR_IMAGES)
     usable = checkpoint(images.drop("pixels"))
-    train, test = concurrently(
+    train, test = get_split(usable, "train"), get_split(usable, "test")
+    shuffled, ordered = concurrently(
         spark,
-        lambda: splitting.shuffled_batches(get_split(usable, "train"), "image_id", IMAGE_BATCH_SIZE, IMAGE_EPOCHS, seed),
-        lambda: splitting.assign_batches(get_split(usable, "test"), IMAGE_BATCH_SIZE, "image_id"),
+        lambda: splitting.shuffled_batches(train, "image_id", IMAGE_BATCH_SIZE, IMAGE_EPOCHS, seed),
+        lambda: splitting.assign_batches(test, IMAGE_BATCH_SIZE, "image_id"),
     )
-    plan = train.unionByName(test.withColumn("epoch_no", F.lit(1)))
+    plan = shuffled.unionByName(ordered.withColumn("epoch_no", F.lit(1)))
     return plan.select("image_id", "epoch_no", SPLIT, "label_no", "position_no", "batch_no")
 
 
 def normalize_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable image as a normalized channel-first tensor."""
-    images = readable_images(read_table(spark, data_dir, "labelled_images"), SMALL_COLOUR_IMAGES)
-    return images.select("image_id", "label_no", SMALL_COLOUR_IMAGES.normalized().alias("tensor"))
+    tensor = SMALL_COLOUR_IMAGES.normalized()
+    return _readable_images(spark, data_dir).select("image_id", "label_no", tensor.alias("tensor"))
 
 
 def denormalize_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable image's tensor, halved, shifted and channel-last again, as it would be displayed."""
-    images = readable_images(read_table(spark, data_dir, "labelled_images"), SMALL_COLOUR_IMAGES)
-    return images.select("image_id", SMALL_COLOUR_IMAGES.normalized(to_picture()).alias("picture"))
+    picture = SMALL_COLOUR_IMAGES.normalized(to_picture())
+    return _readable_images(spark, data_dir).select("image_id", picture.alias("picture"))
 
 
 def image_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and deviation of each colour channel over the train images: the constants to normalize with."""
-    return channel_stats(get_split(read_table(spark, data_dir, "labelled_images"), "train"), SMALL_COLOUR_IMAGES)
+    """Each colour channel's mean and deviation over the train images: the constants to normalize with."""
+    return channel_stats(get_split(load(spark, data_dir, "labelled_images"), "train"), SMALL_COLOUR_IMAGES)

@@ -8,7 +8,8 @@ SPECIMEN_CELLS = f"""(
     SELECT specimen_id, class_name, unnest(range(11)) AS col_no,
         unnest(string_split('{TEXT_FEATURES}, lobe_count', ', ')) AS col_name,
         unnest([{TEXT_FEATURES}, NULL]) AS category_str,
-        unnest(list_resize([]::DOUBLE[], 10) || [CASE WHEN NOT isnan(lobe_count) THEN lobe_count END]) AS category_num
+        unnest(list_resize([]::DOUBLE[], 10) || [CASE WHEN NOT isnan(lobe_count) THEN lobe_count END])
+            AS category_num
     FROM specimens)"""
 
 READABLE_IMAGES = """(
@@ -16,7 +17,8 @@ READABLE_IMAGES = """(
     WHERE len(pixels) = 3072 AND len([pixel FOR pixel IN pixels IF pixel BETWEEN 0 AND 255]) = 3072)"""
 
 PIXEL_VALUES = f"""(
-    SELECT *, (pixel / 255 - [0.4914, 0.4822, 0.4465][place % 3 + 1]) / [0.2470, 0.2435, 0.2616][place % 3 + 1]
+    SELECT *,
+        (pixel / 255 - [0.4914, 0.4822, 0.4465][place % 3 + 1]) / [0.2470, 0.2435, 0.2616][place % 3 + 1]
         AS normalized
     FROM (
         SELECT image_id, split_name, label_no, unnest(pixels) AS pixel, unnest(range(3072)) AS place
@@ -61,3 +63,11 @@ SELECT (place % 3)::INT AS channel_no, count(*) AS n_values, avg(pixel) / 255 AS
     stddev_samp(pixel) / 255 AS std
 FROM {PIXEL_VALUES} WHERE split_name = 'train' GROUP BY 1
 """
+
+ENCODE_CLASS_LABELS = """
+SELECT specimen_id,
+    CASE WHEN class_name IS NOT NULL THEN dense_rank() OVER (ORDER BY class_name NULLS LAST) - 1 END::INT
+        AS label_no,
+    class_name
+FROM specimens
+"""

@@ -10,13 +10,21 @@ from tablewright.operators.splitting import split_counts
 from tablewright.plans.cleaning import CleaningSteps, clean_files
 from tablewright.plans.ingestion import ingest_files, ingest_images
 from tablewright.plans.inspection import inspect_files
-from tablewright.queries.datasets import ACCOUNT_FILE_COLUMNS, BALANCES, PAIR_COLUMNS, PAIR_LABELS, ROW_ID, URL_PREFIX, accounts
+from tablewright.queries.datasets import (
+    ACCOUNT_FILE_COLUMNS,
+    BALANCES,
+    PAIR_LABELS,
+    ROW_ID,
+    URL_PREFIX,
+    accounts,
+    load,
+)
 from tablewright.runtime import spread
 from tablewright.sources import delimited
 from tablewright.sources.csv_files import read_csv, write_csv
 from tablewright.sources.files import read_media, unpack_files
 from tablewright.sources.splits import SPLIT, read_splits, store_splits, write_splits
-from tablewright.sources.tables import OutputFolder, read_table
+from tablewright.sources.tables import OutputFolder
 
 ACCOUNT_CLEANING = CleaningSteps(
     drop_duplicates=True,
@@ -33,7 +41,7 @@ ACCOUNT_CLEANING = CleaningSteps(
 
 
 def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "delimited_files")
+    return load(spark, data_dir, "delimited_files")
 
 
 def detect_file_formats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,26 +93,26 @@ def export_accounts_csv(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def load_split_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each split of the sentence pairs as JSON lines, and load them into one table with label names."""
+    """Store each split of the sentence pairs as JSON lines, and load them as one table with label names."""
     out = OutputFolder.for_job(spark, "load_split_dataset", output)
-    write_splits(read_table(spark, data_dir, "sentence_pairs"), out.path("json"), "json", "overwrite")
-    loaded = read_splits(spark, out.path("json"), PAIR_COLUMNS, "json").select(
-        "pair_id", SPLIT, "sentence1", "sentence2", "label_no", label_name(F.col("label_no"), PAIR_LABELS).alias("label_name")
-    )
-    pairs = store_splits(out, "pairs", loaded)
+    source = load(spark, data_dir, "sentence_pairs")
+    write_splits(source, out.path("json"), "json", "overwrite")
+    loaded = read_splits(spark, out.path("json"), source.drop(SPLIT).schema, "json")
+    named = loaded.select(*source.columns, label_name(F.col("label_no"), PAIR_LABELS).alias("label_name"))
+    pairs = store_splits(out, "pairs", named)
     out.write_reports({"splits": split_counts(pairs)})
     return pairs
 
 
 def load_labelled_images(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each image's class name and status. Good images are stored by split, and the others are quarantined."""
+    """Each image's class name and status. Good images are stored by split, and the others quarantined."""
     out = OutputFolder.for_job(spark, "load_labelled_images", output)
-    stored = ingest_images(read_table(spark, data_dir, "labelled_images"), SMALL_COLOUR_IMAGES, out.root)
+    stored = ingest_images(spread(load(spark, data_dir, "labelled_images")), SMALL_COLOUR_IMAGES, out.root)
     return stored.all_rows().select("image_id", SPLIT, "n_values", "class_name", "status")
 
 
 def gather_media_inputs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unpack the media into a tree and list its pictures and sounds with size, checksum and demand."""
     out = OutputFolder.for_job(spark, "gather_media_inputs", output)
-    folder = unpack_files(read_table(spark, data_dir, "media_files"), out.path("files"), "media_path")
-    return media_inventory(read_media(spark, folder), read_table(spark, data_dir, "task_requests"), "request_id")
+    folder = unpack_files(load(spark, data_dir, "media_files"), out.path("files"), "media_path")
+    return media_inventory(read_media(spark, folder), load(spark, data_dir, "task_requests"), "request_id")

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tablewright.operators import imputation, iterative
 from tablewright.operators.cleaning import blank_non_finite
 from tablewright.operators.schema import select_kinds
-from tablewright.queries.datasets import MEASURES, ROW_ID, accounts
-from tablewright.sources.tables import read_table
+from tablewright.queries.datasets import MEASURES, ROW_ID, accounts, load
 
 
 def fill_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,8 +16,22 @@ def fill_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_median_and_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill numbers with their exact median and all else with the commonest value. Infinities count and stay."""
-    return imputation.fill_mode(imputation.fill_median(accounts(spark, data_dir), key=ROW_ID), key=ROW_ID)
+    """Fill numbers with their exact median and all else with the commonest value. Infinities stay."""
+    return imputation.fill_median_and_mode(accounts(spark, data_dir), ROW_ID)
+
+
+def fill_baseline_and_worst(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the balances with a baseline of the whole export, and the other numbers with its worst value.
+
+    Checking takes the value of the first row, savings the mean, visits the fewest and the limit the highest.
+    """
+    return (
+        blank_non_finite(select_kinds(accounts(spark, data_dir), "numeric", ROW_ID))
+        .transform(imputation.fill_baseline, "checking", "first", order_by=ROW_ID)
+        .transform(imputation.fill_baseline, "savings", "mean")
+        .transform(imputation.fill_worst, "visits", "min")
+        .transform(imputation.fill_worst, "credit_limit", "max")
+    )
 
 
 def fill_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +47,13 @@ def fill_backward(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill each station's series from itself: forward, backward, with its mean, and with its worst value."""
     methods = {"temperature": "forward", "humidity": "backward", "wind": "mean", "ozone": "min"}
-    readings = blank_non_finite(read_table(spark, data_dir, "series_readings"))
-    return imputation.fill_sequences(readings, methods, ["taken_at", "reading_id"], "series_id").drop("taken_at")
+    readings = blank_non_finite(load(spark, data_dir, "series_readings"))
+    filled = imputation.fill_sequences(readings, methods, ["taken_at", "reading_id"], "series_id")
+    return filled.drop("taken_at")
 
 
 def fill_within_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill each account's rows from that account: forward, backward, from its first row, and with its highest value."""
+    """Fill each account from itself: forward, backward, from its first row, and with its highest value."""
     methods = {"checking": "forward", "savings": "backward", "visits": "first", "credit_limit": "max"}
     rows = blank_non_finite(accounts(spark, data_dir).select(ROW_ID, "account", *methods))
     return imputation.fill_sequences(rows, methods, ROW_ID, "account")
@@ -47,6 +61,6 @@ def fill_within_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each missing measure from the other three, over all stations, and round to two decimals."""
-    readings = blank_non_finite(read_table(spark, data_dir, "series_readings"))
+    readings = blank_non_finite(load(spark, data_dir, "series_readings"))
     n_missing = sum(F.isnull(name).cast("int") for name in MEASURES).alias("n_missing")
     return iterative.fill_iterative(readings.select("reading_id", n_missing, *MEASURES), MEASURES, decimals=2)

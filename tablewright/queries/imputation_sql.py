@@ -1,6 +1,11 @@
 """DuckDB SQL for the results of ``queries.imputation``."""
 
-from tablewright.queries.datasets_sql import ACCOUNT_KINDS, ACCOUNTS_WITHOUT_NAN, FINITE_ACCOUNTS, FINITE_READINGS
+from tablewright.queries.datasets_sql import (
+    ACCOUNT_KINDS,
+    ACCOUNTS_WITHOUT_NAN,
+    FINITE_ACCOUNTS,
+    FINITE_READINGS,
+)
 
 
 def _typical_value(name: str, kind: str) -> str:
@@ -12,7 +17,13 @@ def _typical_value(name: str, kind: str) -> str:
 
 def _carried(direction: str) -> str:
     fills = (f"last_value({name} IGNORE NULLS) OVER so_far AS {name}" for name in ACCOUNT_KINDS)
-    return f"SELECT row_id, {', '.join(fills)} FROM {FINITE_ACCOUNTS} WINDOW so_far AS (ORDER BY row_id {direction})"
+    return f"""
+    SELECT row_id, {", ".join(fills)} FROM {FINITE_ACCOUNTS} WINDOW so_far AS (ORDER BY row_id {direction})
+    """
+
+
+def _filled(name: str, kind: str) -> str:
+    return f"coalesce({name}, {_typical_value(name, kind)}) AS {name}"
 
 
 FILL_MEAN = f"""
@@ -26,9 +37,7 @@ FROM {FINITE_ACCOUNTS}
 
 FILL_MEDIAN_AND_MODE = f"""
 WITH source AS {ACCOUNTS_WITHOUT_NAN}
-SELECT row_id,
-    {", ".join(f"coalesce({name}, {_typical_value(name, kind)}) AS {name}" for name, kind in ACCOUNT_KINDS.items())}
-FROM source
+SELECT row_id, {", ".join(_filled(name, kind) for name, kind in ACCOUNT_KINDS.items())} FROM source
 """
 
 FILL_FORWARD = _carried("ASC")
@@ -54,3 +63,12 @@ SELECT row_id, account,
 FROM {FINITE_ACCOUNTS}
 WINDOW own AS (PARTITION BY account, CASE WHEN account IS NULL THEN row_id END)
 """
+
+FILL_BASELINE_AND_WORST = f"""
+SELECT row_id,
+    coalesce(checking, first_value(checking) OVER (ORDER BY row_id)) AS checking,
+    coalesce(savings, avg(savings) OVER ()) AS savings,
+    coalesce(visits, min(visits) OVER ()) AS visits,
+    coalesce(credit_limit, max(credit_limit) OVER ()) AS credit_limit
+FROM {FINITE_ACCOUNTS}
+"""

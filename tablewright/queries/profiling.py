@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators import duplicates, outliers, profiling
+from tablewright.operators.cleaning import blank_nan
+from tablewright.operators.ordering import head
 from tablewright.queries.datasets import ROW_ID, accounts
 
 RANK_ERROR = 0.001
 
 
+def preview_first_rows(spark: SparkSession, data_dir: str, n_rows: int = 5) -> DataFrame:
+    """The first rows of the export in its own order, wherever they are stored."""
+    return head(blank_nan(accounts(spark, data_dir)), ROW_ID, n_rows)
+
+
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table's shape, and each column's kind and exact number of distinct values."""
     return profiling.distinct_counts(accounts(spark, data_dir), ROW_ID)
@@ -50,7 +57,7 @@ def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles to within ``RANK_ERROR`` of their rank, their fences, and the exact count of values outside."""
+    """Quartiles to within ``RANK_ERROR`` of their rank, their fences, and the exact count outside them."""
     rows = accounts(spark, data_dir)
     return outliers.count_outliers(rows, outliers.fit_fences(rows, ROW_ID, rank_error=RANK_ERROR))
 

@@ -1,6 +1,12 @@
 """DuckDB SQL for the exact results of ``queries.profiling``."""
 
-from tablewright.queries.datasets_sql import ACCOUNT_KINDS, ACCOUNTS_WITHOUT_NAN, FINITE_ACCOUNTS, FIRST_COPIES, cells_of
+from tablewright.queries.datasets_sql import (
+    ACCOUNT_KINDS,
+    ACCOUNTS_WITHOUT_NAN,
+    FINITE_ACCOUNTS,
+    FIRST_COPIES,
+    cells_of,
+)
 
 FINITE_CELLS = cells_of(FINITE_ACCOUNTS)
 
@@ -69,3 +75,5 @@ SELECT * FROM {FINITE_ACCOUNTS}
 JOIN (SELECT row_id, list(col_name ORDER BY col_no) AS outlier_columns FROM {OUTLYING_CELLS} GROUP BY row_id)
 USING (row_id)
 """
+
+PREVIEW_FIRST_ROWS = f"SELECT * FROM {ACCOUNTS_WITHOUT_NAN} ORDER BY row_id LIMIT 5"

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators import review
-from tablewright.operators.scanner import Scanner, compare_issue_counts, issue_counts, with_hints
-from tablewright.plans.inspection import merge_decisions
-from tablewright.queries.datasets import ROW_ID, accounts
-from tablewright.runtime import checkpoint, concurrently, materialize
-from tablewright.sources.tables import OutputFolder, read_table
+from tablewright.operators.cleaning import blank_nan
+from tablewright.operators.lookups import rows_for
+from tablewright.operators.scanner import Scanner, with_hints
+from tablewright.plans.inspection import merge_decisions, repair_effect, repair_table
+from tablewright.queries.datasets import ROW_ID, accounts, load
+from tablewright.runtime import materialize
+from tablewright.sources.tables import OutputFolder
 
 
 def scan_issues(
@@ -17,7 +19,10 @@ def scan_issues(
     missing_threshold: float = 0.5,
     outlier_factor: float = 1.5,
 ) -> DataFrame:
-    """Every suspect cell and repeated row, with its cause and a suggested repair. Stored with hints as ``issues``."""
+    """Every suspect cell and repeated row, with its cause and a suggested repair.
+
+    The table is also stored as ``issues``, with a hint in plain words for each rule.
+    """
     scanner = Scanner(ROW_ID, missing_threshold=missing_threshold, outlier_factor=outlier_factor)
     issues = with_hints(scanner.scan(accounts(spark, data_dir)))
     return OutputFolder.for_job(spark, "scan_issues", output).write("issues", issues).drop("hint")
@@ -26,36 +31,37 @@ def scan_issues(
 def issue_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """All issues, numbered in the order in which to review them, each next to its whole source row."""
     rows = accounts(spark, data_dir)
-    issues = checkpoint(Scanner(ROW_ID).scan(rows).drop("sugg_num", "sugg_str"))
+    issues = materialize(Scanner(ROW_ID).scan(rows).drop("sugg_num", "sugg_str"))
     return review.review_queue(rows, issues, ROW_ID)
 
 
 def repair_all_issues(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The export with every suggested repair accepted, stored as ``repaired``."""
-    repaired = Scanner(ROW_ID).repair_all(accounts(spark, data_dir)).drop("n_issues")
-    return OutputFolder.for_job(spark, "repair_all_issues", output).write("repaired", repaired)
+    out = OutputFolder.for_job(spark, "repair_all_issues", output)
+    return repair_table(accounts(spark, data_dir), Scanner(ROW_ID), out.root, count_issues=False)
 
 
 def repair_reviewed_issues(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A stored copy of the export, into which only the accepted repairs and deletions are merged."""
     out = OutputFolder.for_job(spark, "repair_reviewed_issues", output)
-    decisions = read_table(spark, data_dir, "review_decisions")
+    decisions = load(spark, data_dir, "review_decisions")
     return merge_decisions(accounts(spark, data_dir), decisions, Scanner(ROW_ID), out.root)
 
 
+def fetch_reviewed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source rows that any decision names, each once and unrepaired, to check the decisions against."""
+    return rows_for(blank_nan(accounts(spark, data_dir)), load(spark, data_dir, "review_decisions"), ROW_ID)
+
+
 def review_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column and rule, how many issues are accepted, refused and open, and how many decisions match none."""
+    """Per column and rule: issues that are accepted, refused and open, and decisions that match none."""
     issues = Scanner(ROW_ID).scan(accounts(spark, data_dir))
-    return review.review_progress(issues, read_table(spark, data_dir, "review_decisions"), ROW_ID)
+    return review.review_progress(issues, load(spark, data_dir, "review_decisions"), ROW_ID)
 
 
-def issues_before_and_after_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def issues_before_and_after_repair(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Issue counts before and after accepting all repairs, to show what they remove, leave and create."""
-    rows, scanner = accounts(spark, data_dir), Scanner(ROW_ID)
-    statistics = scanner.statistics(rows)
-    before, after = concurrently(
-        spark,
-        lambda: checkpoint(issue_counts(scanner.scan(rows, statistics))),
-        lambda: issue_counts(scanner.scan(materialize(scanner.repair_all(rows, statistics).drop("n_issues")))),
-    )
-    return compare_issue_counts(before, after)
+    out = OutputFolder.for_job(spark, "issues_before_and_after_repair", output)
+    return repair_effect(accounts(spark, data_dir), Scanner(ROW_ID), out.root)

@@ -7,7 +7,8 @@ def _issues_of(accounts: str) -> str:
     return rf"""
     WITH scanned AS MATERIALIZED (FROM {accounts}),
     cells AS MATERIALIZED (
-        SELECT *, col_type IN ('integer', 'float') AS is_numeric, number IS NULL AND word IS NULL AS is_missing,
+        SELECT *, col_type IN ('integer', 'float') AS is_numeric,
+            number IS NULL AND word IS NULL AS is_missing,
             regexp_full_match(word, '\$[0-9,]+(\.[0-9]+)?') AS is_currency
         FROM {cells_of("scanned")}),
     modes AS (
@@ -36,7 +37,8 @@ def _issues_of(accounts: str) -> str:
     SELECT row_id, col_name, 6, 'currency string', amount::DOUBLE, amount
     FROM (SELECT *, nullif(regexp_replace(word, '[$,]', '', 'g'), '') AS amount FROM judged WHERE is_currency)
     UNION ALL
-    SELECT row_id, col_name, 7, 'mixed string&number', digits::DOUBLE, coalesce(nullif(ltrim(digits, '0'), ''), '0')
+    SELECT row_id, col_name, 7, 'mixed string&number', digits::DOUBLE,
+        coalesce(nullif(ltrim(digits, '0'), ''), '0')
     FROM (SELECT *, regexp_extract(word, '[0-9]+') AS digits FROM judged WHERE NOT is_currency)
     WHERE digits <> ''
     UNION ALL
@@ -47,10 +49,12 @@ def _issues_of(accounts: str) -> str:
 
 def _repaired_by(accepted: str) -> str:
     def cell(name: str, kind: str) -> str:
-        suggestion = {"text": "{0}.sugg_str", "boolean": "try_cast({0}.sugg_str AS BOOLEAN)"}.get(kind, "{0}.sugg_num")
         fix = f"fixes['{name}']"
-        value = f"CASE WHEN {fix} IS NULL THEN {name} ELSE {suggestion.format(fix)} END"
-        return f"{value if kind in ('text', 'boolean') else f'CASE WHEN isfinite({value}) THEN {value} END'} AS {name}"
+        as_text = {"text": f"{fix}.sugg_str", "boolean": f"try_cast({fix}.sugg_str AS BOOLEAN)"}
+        value = f"CASE WHEN {fix} IS NULL THEN {name} ELSE {as_text.get(kind, f'{fix}.sugg_num')} END"
+        if kind in as_text:
+            return f"{value} AS {name}"
+        return f"CASE WHEN isfinite({value}) THEN {value} END AS {name}"
 
     return f"""
     WITH winners AS (
@@ -73,7 +77,8 @@ QUALIFY 1 = row_number() OVER (
 SCAN_ISSUES = _issues_of(ACCOUNTS_WITHOUT_NAN)
 
 ISSUE_REVIEW_QUEUE = f"""
-SELECT row_number() OVER (ORDER BY rule_no, list_position({list(ACCOUNT_KINDS)}, col_name), row_id) AS issue_no,
+SELECT row_number() OVER (ORDER BY rule_no, list_position({list(ACCOUNT_KINDS)}, col_name), row_id)
+        AS issue_no,
     count(*) OVER () AS n_issues, * EXCLUDE (sugg_num, sugg_str)
 FROM ({SCAN_ISSUES}) JOIN {ACCOUNTS_WITHOUT_NAN} USING (row_id)
 """
@@ -102,3 +107,7 @@ FROM (
     SELECT *, true FROM ({_issues_of(f"({REPAIR_ALL_ISSUES})")}))
 GROUP BY col_name, rule_no
 """
+
+FETCH_REVIEWED_ROWS = f"""
+SELECT * FROM {ACCOUNTS_WITHOUT_NAN} WHERE row_id IN (SELECT row_id FROM review_decisions)
+"""

@@ -1,4 +1,8 @@
-"""Scoring requests, documents and images with the stored models."""
+"""Scoring requests, documents and images with the stored models, or with those of a given catalog.
+
+Detection, captioning, transcription and speech have no stored model. By default they run the untrained
+baselines of ``models.media``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,26 +11,32 @@ from tablewright.models.model import Model
 from tablewright.models.text import text_classifier
 from tablewright.models.tokenizing import SubwordTokenizer
 from tablewright.models.vision import convolutional_classifier
-from tablewright.models.weights import load_model, save_model
+from tablewright.models.weights import load_model, load_weights, save_model
 from tablewright.operators import inference
 from tablewright.operators.cleaning import truncate_chars
 from tablewright.operators.images import SMALL_COLOUR_IMAGES, readable_images
 from tablewright.plans.requests import run_requests
-from tablewright.plans.tasks import CAPTION_TASKS, KEY, MEDIA_CLASSIFICATION_TASKS, TEXT_CLASSIFICATION_TASKS, TaskRunner
-from tablewright.queries.datasets import documents
+from tablewright.plans.tasks import (
+    CAPTION_TASKS,
+    KEY,
+    MEDIA_CLASSIFICATION_TASKS,
+    TEXT_CLASSIFICATION_TASKS,
+    TaskRunner,
+)
+from tablewright.queries.datasets import documents, load
 from tablewright.runtime import concurrently, spread
-from tablewright.sources.tables import OutputFolder, read_table
+from tablewright.sources.tables import OutputFolder
 
 MAX_PROMPT_CHARS = 1000
 MAX_PROMPT_TOKENS = 128
 
 
 def _text_runner(spark: SparkSession, data_dir: str, models: ModelCatalog | None) -> TaskRunner:
-    return TaskRunner(read_table(spark, data_dir, "task_requests"), models or ModelCatalog(spark, data_dir))
+    return TaskRunner(load(spark, data_dir, "task_requests"), models or ModelCatalog(spark, data_dir))
 
 
 def _media_runner(spark: SparkSession, data_dir: str, models: ModelCatalog | None) -> TaskRunner:
-    requests, files = (read_table(spark, data_dir, name) for name in ("task_requests", "media_files"))
+    requests, files = (load(spark, data_dir, name) for name in ("task_requests", "media_files"))
     return TaskRunner(requests, models or ModelCatalog(spark, data_dir), files)
 
 
@@ -66,7 +76,7 @@ def generate_text(spark: SparkSession, data_dir: str, models: ModelCatalog | Non
 
 
 def synthesize_speech(spark: SparkSession, data_dir: str, models: ModelCatalog | None = None) -> DataFrame:
-    """A WAV ``payload`` for each text-to-speech request, null if it has no prompt. The default model is a baseline."""
+    """A WAV ``payload`` for each text-to-speech request, null if it has no prompt."""
     return _text_runner(spark, data_dir, models).synthesize_speech("text-to-speech")
 
 
@@ -76,58 +86,63 @@ def classify_media(spark: SparkSession, data_dir: str, models: ModelCatalog | No
 
 
 def detect_objects(spark: SparkSession, data_dir: str, models: ModelCatalog | None = None) -> DataFrame:
-    """Labelled boxes in the picture behind each object-detection request. The default model is a baseline."""
+    """Labelled boxes in the picture behind each object-detection request."""
     return _media_runner(spark, data_dir, models).detect_objects("object-detection")
 
 
 def caption_images(spark: SparkSession, data_dir: str, models: ModelCatalog | None = None) -> DataFrame:
-    """Text for the picture, and any prompt, of each captioning request. The default model is a baseline."""
+    """Text for the picture, and any prompt, of each captioning request."""
     return _media_runner(spark, data_dir, models).caption_images(*CAPTION_TASKS)
 
 
 def transcribe_speech(spark: SparkSession, data_dir: str, models: ModelCatalog | None = None) -> DataFrame:
-    """A transcript of the sound behind each speech-recognition request. The default model is a baseline."""
+    """A transcript of the sound behind each speech-recognition request."""
     return _media_runner(spark, data_dir, models).transcribe_speech("automatic-speech-recognition")
 
 
 def run_task_requests(
     spark: SparkSession, data_dir: str, output: str | None = None, models: ModelCatalog | None = None
 ) -> DataFrame:
-    """Validate and route the whole log, store the results of every task that has a model, and give each status."""
-    out, runner = OutputFolder.for_job(spark, "run_task_requests", output), _media_runner(spark, data_dir, models)
-    return run_requests(runner.requests, runner.files, runner.models, out.root).select(KEY, "task", "modality", "status")
+    """Give every request its status, route it, and store the results of each task that has a model."""
+    out = OutputFolder.for_job(spark, "run_task_requests", output)
+    runner = _media_runner(spark, data_dir, models)
+    requests = run_requests(runner.requests, runner.files, runner.models, out.root)
+    return requests.select(KEY, "task", "modality", "status")
 
 
 def score_images(spark: SparkSession, data_dir: str, model: Model | None = None) -> DataFrame:
-    """Class probabilities and the predicted class of every readable image, by default from the stored network."""
+    """Each readable image's class probabilities and predicted class, by default from the stored network."""
     if model is None:
-        layers = ModelCatalog(spark, data_dir).layers
-        convolutions, dense = [layers["conv1"], layers["conv2"]], [layers["fc1"], layers["fc2"], layers["fc3"]]
+        layers = load_weights(spark, data_dir)
+        convolutions = [layers["conv1"], layers["conv2"]]
+        dense = [layers["fc1"], layers["fc2"], layers["fc3"]]
         model = convolutional_classifier(SMALL_COLOUR_IMAGES, convolutions, dense)
-    images = readable_images(read_table(spark, data_dir, "labelled_images"), SMALL_COLOUR_IMAGES)
-    return inference.predict(spread(images), model, "pixels").select("image_id", "probabilities", "predicted_no", "predicted_name")
+    images = readable_images(load(spark, data_dir, "labelled_images"), SMALL_COLOUR_IMAGES)
+    scored = inference.predict(spread(images), model, "pixels")
+    return scored.select("image_id", "probabilities", "predicted_no", "predicted_name")
 
 
 def score_prompts_and_save_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Logits and probabilities of each sentiment request after cutting its text; the model is saved as ``model``."""
-    out, runner = OutputFolder.for_job(spark, "score_prompts_and_save_model", output), _text_runner(spark, data_dir, None)
-    models, task = runner.models, "sentiment-analysis"
-    prompts = truncate_chars(runner.prompts(task), "prompt", MAX_PROMPT_CHARS)
-    models.load()
+    """Logits and probabilities of each sentiment request after cutting its text; saves the ``model`` too."""
+    out = OutputFolder.for_job(spark, "score_prompts_and_save_model", output)
+    layers, vocabulary = load_model(spark, data_dir)
+    requests = _text_runner(spark, data_dir, None).prompts("sentiment-analysis")
+    prompts = truncate_chars(requests, "prompt", MAX_PROMPT_CHARS)
     concurrently(
         spark,
         lambda: out.write_reports({"cut_prompts": prompts.where("was_cut").select(KEY, "n_chars")}),
-        lambda: save_model(spark, out.path("model"), {"sentiment": models.layers["sentiment"]}, models.vocabulary),
+        lambda: save_model(spark, out.path("model"), {"sentiment": layers["sentiment"]}, vocabulary),
     )
-    scores = inference.label_scores(prompts, "prompt", models.tokenizer, models[task], MAX_PROMPT_TOKENS)
+    tokenizer, model = SubwordTokenizer(vocabulary), text_classifier(vocabulary, layers["sentiment"])
+    scores = inference.label_scores(prompts, "prompt", tokenizer, model, MAX_PROMPT_TOKENS)
     return scores.select(KEY, "label_name", "n_tokens", "logit", "probability")
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save the topic model to a folder, and give every document its label probabilities from that folder alone."""
-    folder, models = OutputFolder.for_job(spark, "score_with_saved_model", output).path("model"), ModelCatalog(spark, data_dir)
-    models.load()
-    save_model(spark, folder, {"topic": models.layers["topic"]}, models.vocabulary)
+    """Save the topic model to a folder, and give each document its probabilities from that folder alone."""
+    folder = OutputFolder.for_job(spark, "score_with_saved_model", output).path("model")
+    layers, vocabulary = load_model(spark, data_dir)
+    save_model(spark, folder, {"topic": layers["topic"]}, vocabulary)
     scores = score_texts(spread(documents(spark, data_dir)), "text", folder)
     return scores.select("doc_id", "label_name", "logit", "probability", "is_top")
 

@@ -1,4 +1,4 @@
-"""The streaming jobs, fed by replaying a stored table in batches. Given the same ``output``, a rerun resumes."""
+"""The streaming jobs, fed by replaying a stored table in batches. With the same ``output``, they resume."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -7,7 +7,7 @@ from tablewright.models.catalog import ModelCatalog
 from tablewright.operators import cleaning
 from tablewright.operators.scanner import Scanner
 from tablewright.plans.tasks import TEXT_CLASSIFICATION_TASKS
-from tablewright.queries.datasets import ACCOUNT_FILE_COLUMNS, MEASURES, ROW_ID, URL_PREFIX, accounts
+from tablewright.queries.datasets import ACCOUNT_FILE_COLUMNS, MEASURES, ROW_ID, SCHEMAS, URL_PREFIX, accounts
 from tablewright.sources.tables import OutputFolder, table_path
 from tablewright.streaming.arrivals import replay
 from tablewright.streaming.cleaning import CleanRows, FillForward, IngestFiles
@@ -16,7 +16,7 @@ from tablewright.streaming.scoring import ClassifyRequests, TrainingMetrics
 
 
 def _arriving(spark: SparkSession, data_dir: str, table: str, out: OutputFolder) -> DataFrame:
-    return replay(spark, table_path(data_dir, table), out.path("arrivals"))
+    return replay(spark, table_path(data_dir, table), out.path("arrivals"), SCHEMAS[table])
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,10 +45,11 @@ def stream_clean_rows(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def stream_scan_issues(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check arriving account rows against statistics that are taken once and stored, and tally their issues."""
+    """Check arriving account rows against statistics that are taken once and stored; tally their issues."""
     out, scanner = OutputFolder.for_job(spark, "stream_scan_issues", output), Scanner(ROW_ID)
     statistics = out.write_once(spark, "statistics", lambda: scanner.statistics(accounts(spark, data_dir)))
-    return ScanIssues(_arriving(spark, data_dir, "account_rows", out), out.root, scanner, statistics).catch_up()
+    rows = _arriving(spark, data_dir, "account_rows", out)
+    return ScanIssues(rows, out.root, scanner, statistics).catch_up()
 
 
 def stream_upsert_decisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -61,16 +62,19 @@ def stream_fill_forward(spark: SparkSession, data_dir: str, output: str | None =
     """Carry each station's last observations forward, revising them as late readings arrive."""
     out = OutputFolder.for_job(spark, "stream_fill_forward", output)
     readings = _arriving(spark, data_dir, "series_readings", out)
-    return FillForward(readings, out.root, "reading_id", "series_id", "taken_at", MEASURES).catch_up().drop("taken_at")
+    job = FillForward(readings, out.root, "reading_id", "series_id", "taken_at", MEASURES)
+    return job.catch_up().drop("taken_at")
 
 
 def stream_classify_requests(
     spark: SparkSession, data_dir: str, output: str | None = None, models: ModelCatalog | None = None
 ) -> DataFrame:
     """Score classification requests once each as they arrive, and return daily counts per label."""
-    out, models = OutputFolder.for_job(spark, "stream_classify_requests", output), models or ModelCatalog(spark, data_dir)
+    out = OutputFolder.for_job(spark, "stream_classify_requests", output)
+    models = models or ModelCatalog(spark, data_dir)
     by_task = {task: models[task] for task in TEXT_CLASSIFICATION_TASKS}
-    return ClassifyRequests(_arriving(spark, data_dir, "task_requests", out), out.root, models.tokenizer, by_task).catch_up()
+    requests = _arriving(spark, data_dir, "task_requests", out)
+    return ClassifyRequests(requests, out.root, models.tokenizer, by_task).catch_up()
 
 
 def stream_training_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,7 +10,9 @@ SELECT row_id, account, checking, savings, {PRICE_NUMBER} AS price_num, {PARCEL_
 FROM {FINITE_ACCOUNTS} WHERE account IS NOT NULL AND checking IS NOT NULL
 """
 
-STREAM_SCAN_ISSUES = f"SELECT col_name, rule_no, cause, count(*) AS n_issues FROM ({SCAN_ISSUES}) GROUP BY ALL"
+STREAM_SCAN_ISSUES = f"""
+SELECT col_name, rule_no, cause, count(*) AS n_issues FROM ({SCAN_ISSUES}) GROUP BY ALL
+"""
 
 STREAM_UPSERT_DECISIONS = CURRENT_DECISIONS
 

@@ -5,18 +5,19 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.text import words
 from tablewright.functions.tokens import PAD
-from tablewright.models.catalog import ModelCatalog
-from tablewright.models.tokenizing import FileTokenizer, Tokenizer
+from tablewright.models.tokenizing import FileTokenizer, SubwordTokenizer, Tokenizer
+from tablewright.models.weights import load_vocabulary
 from tablewright.operators import collation, tokenization
 from tablewright.operators.cleaning import truncate_chars
 from tablewright.operators.mapping import ColumnLists, map_batches
 from tablewright.operators.splitting import assign_batches, shuffled_batches
 from tablewright.plans.pair_training import has_both_sentences, labelled
-from tablewright.queries.datasets import documents, prompts
+from tablewright.queries.datasets import documents, load, prompts
 from tablewright.runtime import spread
 from tablewright.sources.splits import SPLIT, get_split, store_splits
-from tablewright.sources.tables import OutputFolder, read_table
+from tablewright.sources.tables import OutputFolder
 
 MAX_PROMPT_CHARS = 128
 MAX_PROMPT_TOKENS = 128
@@ -28,7 +29,7 @@ DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def _whole_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "sentence_pairs").where(has_both_sentences())
+    return load(spark, data_dir, "sentence_pairs").where(has_both_sentences())
 
 
 def _encoded(pairs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -36,80 +37,103 @@ def _encoded(pairs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return encoded.drop("sentence1", "sentence2").withColumnRenamed("label_no", "labels")
 
 
+def _stored_tokenizer(spark: SparkSession, data_dir: str) -> SubwordTokenizer:
+    return SubwordTokenizer(load_vocabulary(spark, data_dir))
+
+
 def tokenize_subwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prompt's word pieces and their ids, with nothing added or cut."""
-    tokenized = tokenization.tokenize(prompts(spark, data_dir), "prompt", ModelCatalog(spark, data_dir).tokenizer)
+    tokenized = tokenization.tokenize(prompts(spark, data_dir), "prompt", _stored_tokenizer(spark, data_dir))
     return tokenized.select("request_id", "tokens", "token_ids")
 
 
+def look_up_word_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every prompt's whole words and their ids, ``[UNK]`` for a word that is not in the vocabulary."""
+    split = prompts(spark, data_dir).select("request_id", words(F.col("prompt")).alias("tokens"))
+    return split.withColumn("token_ids", _stored_tokenizer(spark, data_dir).look_up(F.col("tokens")))
+
+
 def compare_tokenizations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vocabulary size, sequence length and unknown tokens of all sentences, by word, character and subword."""
+    """Vocabulary size, sequence length and unknown tokens of all sentences, by word, character, subword."""
     return tokenization.compare_tokenizations(
-        spread(read_table(spark, data_dir, "sentence_pairs")),
+        spread(load(spark, data_dir, "sentence_pairs")),
         ["sentence1", "sentence2"],
-        ModelCatalog(spark, data_dir).tokenizer,
-        read_table(spark, data_dir, "vocabulary"),
+        _stored_tokenizer(spark, data_dir),
+        load(spark, data_dir, "vocabulary"),
     )
 
 
 def truncate_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prompts cut to ``MAX_PROMPT_CHARS`` code points, with their full length and whether they were longer."""
+    """Prompts cut to ``MAX_PROMPT_CHARS`` code points, with their full length and whether they were cut."""
     return truncate_chars(prompts(spark, data_dir), "prompt", MAX_PROMPT_CHARS, "short_prompt").drop("prompt")
 
 
 def encode_and_pad_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All prompts as one rectangular model input, at most ``MAX_PROMPT_TOKENS`` wide."""
-    tokenizer = ModelCatalog(spark, data_dir).tokenizer
+    tokenizer = _stored_tokenizer(spark, data_dir)
     encoded = tokenization.encode(prompts(spark, data_dir), "prompt", tokenizer, MAX_PROMPT_TOKENS)
     return collation.pad(encoded.select("request_id", "n_tokens", *MODEL_INPUTS), tokenizer.special_id(PAD))
 
 
 def encode_sentence_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each pair as one unpadded sequence with segment ids, stored by split as ``encoded``."""
-    encoded = _encoded(_whole_pairs(spark, data_dir), ModelCatalog(spark, data_dir).tokenizer)
-    return store_splits(OutputFolder.for_job(spark, "encode_sentence_pairs", output), "encoded", encoded.drop("n_tokens"))
+    out = OutputFolder.for_job(spark, "encode_sentence_pairs", output)
+    encoded = _encoded(spread(_whole_pairs(spark, data_dir)), _stored_tokenizer(spark, data_dir))
+    return store_splits(out, "encoded", encoded.drop("n_tokens"))
 
 
 def decode_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's encoding turned back into tokens and text, to see what the model receives."""
-    tokenizer = ModelCatalog(spark, data_dir).tokenizer
-    decoded = tokenization.decode(_encoded(_whole_pairs(spark, data_dir), tokenizer), tokenizer)
+    tokenizer = _stored_tokenizer(spark, data_dir)
+    decoded = tokenization.decode(_encoded(spread(_whole_pairs(spark, data_dir)), tokenizer), tokenizer)
     return decoded.select("pair_id", "tokens", "decoded", "decoded_plain")
 
 
 def collate_validation_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation pairs in order as batches of eight, each padded only to its own longest pair."""
-    tokenizer = ModelCatalog(spark, data_dir).tokenizer
-    batched = assign_batches(get_split(_whole_pairs(spark, data_dir), "validation"), PAIR_BATCH_SIZE, "pair_id")
+    tokenizer = _stored_tokenizer(spark, data_dir)
+    pairs = get_split(_whole_pairs(spark, data_dir), "validation")
+    batched = assign_batches(pairs, PAIR_BATCH_SIZE, "pair_id")
     lists = {"pair_ids": F.col("pair_id"), "labels": F.coalesce("labels", F.lit(UNLABELLED))}
     return collation.collate(_encoded(batched, tokenizer), tokenizer.special_id(PAD), lists)
 
 
-def collate_training_batches(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0) -> DataFrame:
-    """Three epochs of shuffled training batches, each padded to its own longest pair, stored by epoch as ``batches``.
+def collate_training_batches(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0
+) -> DataFrame:
+    """Three epochs of shuffled training batches, each padded to its own longest pair.
 
-    Only the ids are shuffled into batches, so each pair is tokenized once for all epochs.
+    They are stored by epoch as ``batches``. Only the ids are shuffled into batches, so each pair is
+    tokenized once for all epochs.
     """
-    tokenizer = ModelCatalog(spark, data_dir).tokenizer
+    out = OutputFolder.for_job(spark, "collate_training_batches", output)
+    tokenizer = _stored_tokenizer(spark, data_dir)
     pairs = labelled(get_split(_whole_pairs(spark, data_dir), "train"))
     plan = shuffled_batches(pairs.select("pair_id"), "pair_id", PAIR_BATCH_SIZE, PAIR_EPOCHS, seed)
-    examples = plan.join(_encoded(pairs, tokenizer), "pair_id").select(*plan.columns, "labels", "n_tokens", *MODEL_INPUTS)
+    # Encodings are many times larger than the text that Spark estimates their size from.
+    encoded = _encoded(pairs, tokenizer).select("pair_id", "labels", "n_tokens", *MODEL_INPUTS).hint("merge")
+    examples = plan.join(encoded, "pair_id")
     batches = collation.pad_per_batch(examples, tokenizer.special_id(PAD), ["epoch_no", "batch_no"])
-    return OutputFolder.for_job(spark, "collate_training_batches", output).write("batches", batches, ["epoch_no"])
+    return out.write("batches", batches, ["epoch_no"])
 
 
 def batch_plan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: batches, steps for three epochs, and the cells that padding per batch saves."""
-    batched = assign_batches(_whole_pairs(spark, data_dir), PAIR_BATCH_SIZE, "pair_id", SPLIT)
-    encoded = _encoded(batched, ModelCatalog(spark, data_dir).tokenizer)
-    return collation.batch_report(encoded, SPLIT, PAIR_EPOCHS).withColumnRenamed("n_examples", "n_pairs")
+    encoded = _encoded(_whole_pairs(spark, data_dir), _stored_tokenizer(spark, data_dir))
+    batched = assign_batches(encoded.select("pair_id", SPLIT, "n_tokens"), PAIR_BATCH_SIZE, "pair_id", SPLIT)
+    return collation.batch_report(batched, SPLIT, PAIR_EPOCHS).withColumnRenamed("n_examples", "n_pairs")
 
 
-def encode_corpus_with_tokenizer_file(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+def encode_corpus_with_tokenizer_file(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
     """Encode every whole document with a tokenizer file, and decode it again from the ids alone."""
-    tokenizer = FileTokenizer(spark, tokenizer_path or default_tokenizer_path())
-    encoded = spread(documents(spark, data_dir)).select("doc_id", tokenizer.ids(F.col("text")).alias("token_ids"))
-    return encoded.withColumns({"n_tokens": F.size("token_ids"), "decoded": tokenizer.text(F.col("token_ids"))})
+    tokenizer, ids = FileTokenizer(spark, tokenizer_path or default_tokenizer_path()), F.col("token_ids")
+    return (
+        spread(documents(spark, data_dir))
+        .select("doc_id", tokenizer.ids(F.col("text")).alias("token_ids"))
+        .withColumns({"n_tokens": F.size(ids), "decoded": tokenizer.text(ids)})
+    )
 
 
 def default_tokenizer_path() -> str:
@@ -128,8 +152,8 @@ def count_words(batch: ColumnLists) -> ColumnLists:
         for name in ("sentence1", "sentence2")
     )
     return {
-        "n_words1": [None if words is None else len(words) for words in firsts],
-        "n_words2": [None if words is None else len(words) for words in seconds],
+        "n_words1": [None if first is None else len(first) for first in firsts],
+        "n_words2": [None if second is None else len(second) for second in seconds],
         "n_shared": [
             None if first is None or second is None else len(set(first) & set(second))
             for first, second in zip(firsts, seconds, strict=True)
@@ -138,6 +162,10 @@ def count_words(batch: ColumnLists) -> ColumnLists:
 
 
 def map_pair_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of all splits with the columns of ``count_words``, a plain Python function run over batches."""
-    pairs = read_table(spark, data_dir, "sentence_pairs")
-    return map_batches(pairs, lambda: count_words, "n_words1 int, n_words2 int, n_shared int", ["sentence1", "sentence2"])
+    """The pairs of all splits with the columns of ``count_words``, a Python function run over batches."""
+    return map_batches(
+        load(spark, data_dir, "sentence_pairs"),
+        make_function=lambda: count_words,
+        new_columns="n_words1 int, n_words2 int, n_shared int",
+        inputs=["sentence1", "sentence2"],
+    )

@@ -7,29 +7,37 @@ from tablewright.models.catalog import ModelCatalog
 from tablewright.models.weights import save_vocabulary
 from tablewright.operators.images import SMALL_COLOUR_IMAGES
 from tablewright.plans import image_training
-from tablewright.plans.pair_training import has_both_sentences, labelled, pair_features, train_pairs, with_probability
+from tablewright.plans.pair_training import (
+    has_both_sentences,
+    labelled,
+    pair_features,
+    train_pairs,
+    with_probability,
+)
 from tablewright.plans.table_training import prepare_table, train_table_classifier
-from tablewright.runtime import concurrently
+from tablewright.queries.datasets import load
+from tablewright.runtime import concurrently, spread
 from tablewright.sources.splits import get_split
-from tablewright.sources.tables import OutputFolder, read_table
+from tablewright.sources.tables import OutputFolder
 
 
 def _pair_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = labelled(read_table(spark, data_dir, "sentence_pairs")).where("split_name IN ('train', 'validation')")
-    return pair_features(pairs, ModelCatalog(spark, data_dir).tokenizer)
+    pairs = labelled(load(spark, data_dir, "sentence_pairs")).where("split_name IN ('train', 'validation')")
+    return pair_features(spread(pairs), ModelCatalog(spark, data_dir).tokenizer)
 
 
 def train_specimen_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Encode and split the labelled specimens, fit on the train split, and predict all three splits."""
     out = OutputFolder.for_job(spark, "train_specimen_classifier", output)
-    table = prepare_table(read_table(spark, data_dir, "specimens"), "specimen_id", "class_name", out.root)
+    table = prepare_table(load(spark, data_dir, "specimens"), "specimen_id", "class_name", out.root)
     return train_table_classifier(table, out.root)
 
 
 def train_image_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train on the valid train images for five epochs and predict the valid test images."""
     out = OutputFolder.for_job(spark, "train_image_classifier", output)
-    return image_training.train_image_classifier(read_table(spark, data_dir, "labelled_images"), SMALL_COLOUR_IMAGES, out.root)
+    images = load(spark, data_dir, "labelled_images")
+    return image_training.train_image_classifier(images, SMALL_COLOUR_IMAGES, out.root)
 
 
 def train_pair_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -37,9 +45,9 @@ def train_pair_classifier(spark: SparkSession, data_dir: str, output: str | None
 
     Writes ``unusable``, ``model`` with its vocabulary, ``predictions`` and the validation scores per epoch.
     """
-    out, models = OutputFolder.for_job(spark, "train_pair_classifier", output), ModelCatalog(spark, data_dir)
-    pairs = read_table(spark, data_dir, "sentence_pairs")
-    examples = pair_features(pairs, models.tokenizer)
+    out = OutputFolder.for_job(spark, "train_pair_classifier", output)
+    pairs, models = load(spark, data_dir, "sentence_pairs"), ModelCatalog(spark, data_dir)
+    examples = pair_features(spread(pairs), models.tokenizer)
     network, history = train_pairs(examples)
     scored = with_probability(get_split(examples, "test"), network).select(
         "pair_id", "label_no", "probability", (F.col("probability") > 0.5).cast("int").alias("predicted_no")
@@ -47,8 +55,8 @@ def train_pair_classifier(spark: SparkSession, data_dir: str, output: str | None
     predictions, *_ = concurrently(
         spark,
         lambda: out.write("predictions", scored),
-        lambda: out.write("unusable", pairs.where(~has_both_sentences())),
-        lambda: out.write_reports({"validation": history}),
+        lambda: out.store("unusable", pairs.where(~has_both_sentences())),
+        lambda: out.write_reports({"validation": history.coalesce(1)}),
         lambda: network and network.write().overwrite().save(out.path("model", "network")),
         lambda: save_vocabulary(spark, out.path("model"), models.vocabulary),
     )

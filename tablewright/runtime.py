@@ -1,40 +1,64 @@
 """Session set-up, shared scratch storage and the few ways in which jobs steer Spark."""
 
+import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tablewright.functions.columns import columns
+from tablewright.functions.columns import as_schema
 from tablewright.sources import filesystem
 
 BYTES_PER_SCAN_TASK = 128 << 20
+MIN_BYTES_PER_SCAN_TASK = 4 << 20
+MIN_BYTES_PER_SPREAD_TASK = 256 << 10
+MAX_FILES_TO_SPREAD = 4
 MAX_CONCURRENT_ACTIONS = 8
 
+# The JVM never compiles a method over 8,000 bytes, which a projection that rewrites every cell exceeds.
+# With this limit, Spark splits such a stage into small methods instead.
+CODEGEN_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+SESSION_DEFAULTS = {
+    **CODEGEN_SETTINGS,
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(app_name: str = "tablewright", master: str | None = None, **settings: str) -> SparkSession:
     """Start a session in UTC. Without ``master``, the cluster settings of spark-submit apply."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **settings,
-        }
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS | settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the settings that the session leaves open, and take them back afterwards."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The storage that all executors share: ``spark.checkpoint.dir``, or a temporary folder in local mode."""
+    """The storage that all executors share: ``spark.checkpoint.dir``. Only local mode may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -52,13 +76,13 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute a narrow table once for several readers, in a form that outlives any executor."""
+    """Compute a table once for several readers of whole rows, in a form that outlives any executor."""
     shared_root(df.sparkSession)
     return df.checkpoint()
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, for wide tables: the copy is Parquet, so a reader scans only its own columns.
+    """Like ``checkpoint``, but the copy is Parquet, so that each reader scans only its own columns.
 
     The copy's folder is made here and removed when the application ends.
     """
@@ -70,19 +94,36 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hand the rows of a few small files to all cores, ahead of work that is heavy per row.
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def task_count(spark: SparkSession, n_bytes: int) -> int:
+    """How many tasks should share some input: one per core unless it is tiny, and more if it is large."""
+    worthwhile = min(core_count(spark), math.ceil(n_bytes / MIN_BYTES_PER_SPREAD_TASK))
+    return max(1, worthwhile, math.ceil(n_bytes / BYTES_PER_SCAN_TASK))
+
 
-    Input that is large enough to occupy the cores by itself is returned as it is, without a shuffle.
+def spread(df: DataFrame) -> DataFrame:
+    """Hand the rows of a few Parquet files to all cores, ahead of work that is heavy per row.
+
+    A scan cannot split a row group. Input whose scan occupies enough cores is returned without a shuffle.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = [] if df.isStreaming else df.inputFiles()
-    if not 0 < len(files) < cores:
-        return df
-    if sum(filesystem.size_of(spark, uri) for uri in files) >= cores * BYTES_PER_SCAN_TASK:
+    paths = [] if df.isStreaming else [unquote(uri) for uri in df.inputFiles()]
+    if not 0 < len(paths) <= MAX_FILES_TO_SPREAD or not all(path.endswith(".parquet") for path in paths):
         return df
-    return df.repartition(cores, *columns(keys))
+    sizes = [filesystem.size_of(spark, path) for path in paths]
+    wanted = task_count(spark, sum(sizes))
+    return df.repartition(wanted) if 2 * sum(map(_scan_tasks, paths, sizes)) <= wanted else df
+
+
+def _scan_tasks(path: str, n_bytes: int) -> int:
+    if n_bytes <= MIN_BYTES_PER_SCAN_TASK:
+        return 1
+    storage, name = filesystem.open_in_task(path)
+    n_row_groups = pq.read_metadata(name, filesystem=storage).num_row_groups
+    return min(n_row_groups, math.ceil(n_bytes / MIN_BYTES_PER_SCAN_TASK))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -92,6 +133,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+def collect_if_few(df: DataFrame, max_rows: int) -> list[Row] | None:
+    """All rows of a table, or None if it has more than ``max_rows`` and needs a distributed way instead."""
+    rows = df.limit(max_rows + 1).collect()
+    return rows if len(rows) <= max_rows else None
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch a table that has to be small, such as model weights; refuse one that is not."""
     table = df.limit(max_rows + 1).toArrow()
@@ -102,6 +149,6 @@ def collect_bounded(df: DataFrame, max_rows: int, what: str) -> pa.Table:
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """Make a DataFrame of a few computed rows, without starting a Python worker."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = as_schema(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -22,11 +22,13 @@ DIALECT = {
 }
 
 
-def write_csv(df: DataFrame, folder: str, key: Names = (), keep_empty_text: bool = False, mode: str = "error") -> None:
+def write_csv(
+    df: DataFrame, folder: str, key: Names = (), keep_empty_text: bool = False, mode: str = "error"
+) -> None:
     """Write all columns but ``key`` as comma-separated UTF-8 files, each with a header.
 
     Fields are quoted where needed, with inner quotes doubled. Null and NaN become an empty field, and
-    infinities ``inf`` and ``-inf``. Empty text becomes an empty field as well or, if it is to be kept, ``""``.
+    infinities ``inf`` and ``-inf``. Empty text becomes an empty field too or, if it is kept, ``""``.
     """
 
     def as_field(name: str, kind: str) -> Column:
@@ -39,17 +41,16 @@ def write_csv(df: DataFrame, folder: str, key: Names = (), keep_empty_text: bool
     kinds = column_kinds(df, key)
     # A lone empty field would be an empty line, which readers skip.
     nothing = '""' if len(kinds) == 1 else ""
-    df.select([as_field(name, kind) for name, kind in kinds.items()]).write.options(
-        **DIALECT, nullValue=nothing, emptyValue='""' if keep_empty_text else nothing, maxRecordsPerFile=MAX_ROWS_PER_FILE
-    ).mode(mode).csv(folder)
+    fields = df.select([as_field(name, kind) for name, kind in kinds.items()])
+    writer = fields.write.options(**DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+    writer.csv(folder, mode, nullValue=nothing, emptyValue='""' if keep_empty_text else nothing)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType, keep_empty_text: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, folder: str, schema: StructType, keep_empty_text: bool = False
+) -> DataFrame:
     """Read what ``write_csv`` wrote. Words such as NA stay text, and a malformed record is an error."""
     # A bare empty field is always null. A quoted one is too, unless null is spelled as something unheard of.
     null_value = uuid.uuid4().hex if keep_empty_text else ""
-    return (
-        spark.read.schema(schema)
-        .options(**DIALECT, multiLine=True, nullValue=null_value, positiveInf="inf", negativeInf="-inf", mode="FAILFAST")
-        .csv(folder)
-    )
+    reader = spark.read.options(**DIALECT, multiLine=True, mode="FAILFAST")
+    return reader.csv(folder, schema, nullValue=null_value, positiveInf="inf", negativeInf="-inf")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.functions import delimited
-from tablewright.functions.columns import kind_of
-from tablewright.runtime import collect_bounded
+from tablewright.functions.columns import as_schema, column, constant, kind_of, quoted
+from tablewright.runtime import collect_bounded, task_count
 from tablewright.sources.files import read_files
 from tablewright.sources.large_files import BLOCK_BYTES, read_in_blocks
 
@@ -20,49 +20,17 @@ SPARK_TYPES = {"integer": "long", "float": "double", "boolean": "boolean", "text
 MAX_INFERRED_COLUMNS = 10_000
 
 
-def _decoded(files: DataFrame) -> DataFrame:
-    return (
-        files.withColumn("encoding", delimited.encoding_of(F.col("payload")))
-        .withColumn("text", delimited.decode_text(F.col("payload"), F.col("encoding")))
-        .withColumn("header", delimited.header_line(F.col("text")))
-    )
-
-
-def _with_layout(df: DataFrame) -> DataFrame:
-    header = F.col("header")
-    names = F.transform(delimited.split_fields(header, F.col("delimiter")), delimited.standard_name)
-    return (
-        df.withColumn("delimiter", delimited.delimiter_of(header))
-        .withColumn("column_names", F.coalesce(names, F.array()))
-        .withColumn("has_collision", F.size(F.array_distinct("column_names")) < F.size("column_names"))
-    )
+def read_delimited(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """All records below a path, typed as ``to_typed`` describes, by the given schema or an inferred one."""
+    records = read_records(spark, path)
+    return to_typed(records, infer_schema(records) if schema is None else as_schema(schema))
 
 
 def detect_formats(files: DataFrame) -> DataFrame:
-    """Each ``payload``'s encoding, delimiter (as a word) and standardized names, and whether two names collide."""
-    words = [F.when(F.col("delimiter") == known, word) for known, word in delimited.DELIMITERS.items()]
-    return _with_layout(_decoded(files)).select(
-        "file_path", "encoding", F.coalesce(*words).alias("delimiter"), "column_names", "has_collision"
-    )
-
-
-def _whole_bodies(files: DataFrame) -> DataFrame:
-    body = delimited.after_header(F.col("text"))
-    return _decoded(files).select("file_path", "header", body.alias("body"), F.lit(0).cast("long").alias("first_record_no"))
-
-
-def _records(bodies: DataFrame) -> DataFrame:
-    delimiter, record = F.col("delimiter"), F.col("raw_record")
-    defect = F.when(delimited.has_unclosed_quote(record, delimiter), "unclosed quote").when(
-        F.size("fields") > F.size("column_names"), "surplus fields"
-    )
-    return (
-        _with_layout(bodies)
-        .select("*", F.posexplode_outer(delimited.split_records(F.col("body"), delimiter)).alias("no", "raw_record"))
-        .withColumn("record_no", F.col("first_record_no") + F.col("no"))
-        .withColumn("fields", delimited.split_fields(record, delimiter))
-        .select(*RECORD_KEY, "column_names", "has_collision", "raw_record", "fields", defect.alias("defect"))
-    )
+    """Each ``payload``'s encoding, delimiter (as a word) and standardized names, and whether two collide."""
+    word = F.element_at(constant(delimited.DELIMITERS, "map<string, string>"), column("delimiter"))
+    formats = _with_layout(_decoded(files)).withColumn("delimiter", word)
+    return formats.select("file_path", "encoding", "delimiter", "column_names", "has_collision")
 
 
 def records_of(files: DataFrame) -> DataFrame:
@@ -71,12 +39,16 @@ def records_of(files: DataFrame) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The records of all files below a path. A file over ``block_bytes`` is shared among many tasks."""
-    files = read_files(spark, path)
-    bodies = _whole_bodies(files.where(F.col("n_bytes") <= block_bytes))
-    large = files.where(F.col("n_bytes") > block_bytes).drop("payload")
-    [[large_bytes]] = large.agg(F.sum("n_bytes")).collect()
-    if large_bytes:
+    """The records of all files below a path.
+
+    A file over ``block_bytes`` is shared among many tasks. Smaller ones are packed into tasks by their size,
+    so that a flood of tiny files does not become a flood of tiny output files.
+    """
+    files, is_large = read_files(spark, path), column("n_bytes") > block_bytes
+    n_bytes = dict(files.groupBy(is_large).sum("n_bytes").collect())
+    bodies = _whole_bodies(files.where(~is_large).coalesce(task_count(spark, n_bytes.get(False, 0))))
+    if large_bytes := n_bytes.get(True):
+        large = files.where(is_large).drop("payload")
         bodies = bodies.unionByName(read_in_blocks(large, large_bytes, block_bytes))
     return _records(bodies)
 
@@ -88,70 +60,126 @@ def to_typed(records: DataFrame, schema: StructType) -> DataFrame:
     A rejected one keeps its text in ``raw_record``. All records of a file with colliding names are
     rejected; if it has none, it is listed with a null ``record_no``.
     """
-    texts, values, unfit = {}, [], []
+    if taken := {*RECORD_KEY, "reason", "raw_record"} & set(schema.names):
+        raise ValueError(f"The loader adds columns named {sorted(taken)}; pass a schema without them.")
+
+    def field_named(name: Column) -> Column:
+        place = F.array_position("column_names", name).cast("int")
+        return F.get("fields", place - 1)
+
+    fields = F.transform(constant(schema.names, "array<string>"), field_named)
+    values, reasons = {}, [F.when(column("has_collision"), "colliding column names"), column("defect")]
     for no, field in enumerate(schema):
-        position = F.array_position("column_names", field.name).cast("int") - 1
-        texts[f"_text{no}"] = F.get("fields", position)
-        text = delimited.present_value(F.col(f"_text{no}"))
-        kind = kind_of(field.dataType)
-        values.append(delimited.typed_value(text, kind, field.dataType.simpleString()).alias(f"_value{no}"))
+        text, kind = F.expr(f"_texts[{no}]"), kind_of(field.dataType)
+        values[f"_value{no}"] = delimited.typed_value(text, kind, field.dataType.simpleString())
         if kind != "text":
-            unfit.append(F.when(F.isnull(f"_value{no}") & text.isNotNull(), f"unfit value for {field.name}"))
-    reason = F.coalesce(F.when(F.col("has_collision"), "colliding column names"), "defect", *unfit)
+            is_unfit = F.expr(f"_value{no} IS NULL AND _texts[{no}] IS NOT NULL")
+            reasons.append(F.when(is_unfit, f"unfit value for {field.name}"))
     return (
-        records.where(F.col("record_no").isNotNull() | F.col("has_collision"))
-        .withColumns(texts)
-        .select("*", *values)
-        .withColumn("reason", reason)
-        .select(
+        records.where("record_no IS NOT NULL OR has_collision")
+        .withColumn("_texts", F.transform(fields, delimited.present_value))
+        .withColumns(values)
+        .withColumn("reason", F.coalesce(*reasons))
+        .selectExpr(
             *RECORD_KEY,
-            *(F.col(f"_value{no}").alias(name) for no, name in enumerate(schema.names)),
+            *(f"{value} AS {quoted(name)}" for value, name in zip(values, schema.names, strict=True)),
             "reason",
-            F.when(F.col("reason").isNotNull(), F.col("raw_record")).alias("raw_record"),
+            "IF(reason IS NULL, NULL, raw_record) AS raw_record",
         )
     )
 
 
-def _type_evidence(records: DataFrame, *by: str) -> DataFrame:
-    """Per group of cells: the counts of values and gaps, and the first kind that fits all of the values."""
-    is_sound = F.col("record_no").isNotNull() & F.col("defect").isNull()
-    cells = records.select(
-        "file_path", F.when(is_sound, F.col("fields")).alias("fields"), F.posexplode("column_names").alias("col_no", "col_name")
-    ).withColumn("value", delimited.present_value(F.get("fields", "col_no")))
-
-    def all_fit(kind: str) -> Column:
-        return F.count(delimited.typed_value(F.col("value"), kind, SPARK_TYPES[kind])) == F.count("value")
-
-    inferred = F.when(F.count("value") == 0, "float")
-    for kind in delimited.VALUE_PATTERNS:
-        inferred = inferred.when(all_fit(kind), kind)
-    return cells.groupBy(*by).agg(
-        F.min(F.struct("file_path", "col_no")).alias("first_seen") if "file_path" not in by else F.lit(None).alias("first_seen"),
-        inferred.otherwise("text").alias("inferred_type"),
-        F.count("value").alias("n_values"),
-        (F.count("fields") - F.count("value")).alias("n_missing"),
-    )
-
-
 def infer_column_types(records: DataFrame) -> DataFrame:
     """Per file and header field: integer, float, boolean or text, judged from all well-formed records.
 
     Missing fields do not affect the type, and a column with nothing else is float.
     """
-    return _type_evidence(records, "file_path", "col_no", "col_name").drop("first_seen")
+    value = column("value")
+    narrowest_kind = (
+        F.when(value.isNull(), None)
+        .when(delimited.typed_value(value, "integer", "long").isNotNull(), "integer")
+        .when(delimited.looks_like(value, "float"), "float")
+        .when(delimited.looks_like(value, "boolean"), "boolean")
+        .otherwise("text")
+    )
+    # A plain explode would make Catalyst add a filter on the names, and so decode each file once more.
+    cells = records.selectExpr(
+        "file_path",
+        "IF(defect IS NULL, fields, NULL) AS fields",
+        "posexplode_outer(column_names) AS (col_no, col_name)",
+    )
+    by_kind = (
+        cells.where("col_no IS NOT NULL")
+        .withColumn("value", delimited.present_value(F.get("fields", "col_no")))
+        .groupBy("file_path", "col_no", "col_name", narrowest_kind.alias("kind"))
+        .agg(F.expr("count(value) AS n_values"), F.expr("count(fields) - count(value) AS n_missing"))
+    )
+    return by_kind.groupBy("file_path", "col_no", "col_name").agg(
+        _common_kind().alias("inferred_type"),
+        F.expr("sum(n_values) AS n_values"),
+        F.expr("sum(n_missing) AS n_missing"),
+    )
 
 
 def infer_schema(records: DataFrame) -> StructType:
     """One schema that fits all files, with the columns in the order in which they first appear."""
-    types = _type_evidence(records.where(~F.col("has_collision")), "col_name").orderBy("first_seen")
+    types = (
+        infer_column_types(records.where("NOT has_collision"))
+        .withColumn("kind", F.expr("IF(n_values > 0, inferred_type, NULL)"))
+        .groupBy("col_name")
+        .agg(_common_kind().alias("kind"), F.expr("min(struct(file_path, col_no)) AS first_seen"))
+        .orderBy("first_seen")
+    )
     schema = StructType()
     for found in collect_bounded(types, MAX_INFERRED_COLUMNS, "The list of column names").to_pylist():
-        schema.add(found["col_name"], SPARK_TYPES[found["inferred_type"]])
+        schema.add(found["col_name"], SPARK_TYPES[found["kind"]])
     return schema
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """All records below a path, typed as ``to_typed`` describes, by the given schema or an inferred one."""
-    records = read_records(spark, path)
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return to_typed(records, infer_schema(records) if schema is None else schema)
+def _common_kind() -> Column:
+    """The narrowest kind that holds every non-null ``kind`` of a group."""
+    return (
+        F.when(F.expr("count(kind) = 0"), "float")
+        .when(F.expr("every(kind = 'integer')"), "integer")
+        .when(F.expr("every(kind IN ('integer', 'float'))"), "float")
+        .when(F.expr("every(kind = 'boolean')"), "boolean")
+        .otherwise("text")
+    )
+
+
+def _decoded(files: DataFrame) -> DataFrame:
+    return (
+        files.withColumn("encoding", delimited.encoding_of(column("payload")))
+        .withColumn("text", delimited.decode_text(column("payload"), column("encoding")))
+        .withColumn("header", delimited.header_line(column("text")))
+    )
+
+
+def _with_layout(df: DataFrame) -> DataFrame:
+    header = column("header")
+    names = F.transform(delimited.split_fields(header, column("delimiter")), delimited.standard_name)
+    return (
+        df.withColumn("delimiter", delimited.delimiter_of(header))
+        .withColumn("column_names", F.ifnull(names, F.array()))
+        .withColumn("has_collision", F.expr("size(array_distinct(column_names)) < size(column_names)"))
+    )
+
+
+def _whole_bodies(files: DataFrame) -> DataFrame:
+    bodies = _decoded(files).withColumn("body", delimited.after_header(column("text")))
+    return bodies.selectExpr("file_path", "header", "body", "0L AS first_record_no")
+
+
+def _records(bodies: DataFrame) -> DataFrame:
+    delimiter, record = column("delimiter"), column("raw_record")
+    records = delimited.split_records(column("body"), delimiter)
+    defect = F.when(delimited.has_unclosed_quote(record, delimiter), "unclosed quote").when(
+        F.expr("array_size(fields) > array_size(column_names)"), "surplus fields"
+    )
+    return (
+        _with_layout(bodies)
+        .select("*", F.posexplode_outer(records).alias("place", "raw_record"))
+        .withColumn("fields", delimited.split_fields(record, delimiter))
+        .withColumns({"record_no": F.expr("first_record_no + place"), "defect": defect})
+        .select(*RECORD_KEY, "column_names", "has_collision", "raw_record", "fields", "defect")
+    )

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import column
+from tablewright.functions.columns import column, constant
 from tablewright.sources import filesystem
 
 ESCAPED_NAMES_MARKER = "_ESCAPED_NAMES"
@@ -76,13 +76,14 @@ def unpack_files(df: DataFrame, folder: str, path: str = "file_path", payload: s
 
 
 def read_media(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty picture and sound files of a tree: ``media_path``, ``media_kind``, ``n_bytes``, ``payload``.
+    """A tree's non-empty pictures and sounds: ``media_path``, ``media_kind``, ``n_bytes``, ``payload``.
 
     Files are chosen by their ending, in any case, while the folder is listed; others are never opened.
     """
     endings = ("".join(f"[{letter}{letter.upper()}]" for letter in ending) for ending in MEDIA_KINDS)
     files = read_files(spark, folder, f"*{{{','.join(endings)}}}")
     path = F.col("file_path")
-    kind = F.coalesce(*(F.when(path.rlike(rf"(?i)\.{ending}\z"), kind) for ending, kind in MEDIA_KINDS.items()))
+    ending = F.lower(F.regexp_extract(path, r"\.([A-Za-z]+)\z", 1))
+    kind = F.try_element_at(constant(MEDIA_KINDS, "map<string, string>"), ending)
     media = files.select(path.alias("media_path"), kind.alias("media_kind"), "n_bytes", "payload")
     return media.where(F.col("media_kind").isNotNull() & (F.col("n_bytes") > 0))

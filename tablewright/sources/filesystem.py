@@ -38,10 +38,9 @@ def qualified(spark: SparkSession, path: str) -> str:
     return hadoop.makeQualified(hadoop_path).toString()
 
 
-def size_of(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file that is named by a percent-encoded URI, as ``inputFiles`` gives them."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(uri))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+def size_of(spark: SparkSession, path: str) -> int:
+    hadoop, hadoop_path = locate(spark, path)
+    return hadoop.getFileStatus(hadoop_path).getLen()
 
 
 def finished_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:

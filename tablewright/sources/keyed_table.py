@@ -38,7 +38,7 @@ class KeyedTable:
 
     def create_if_absent(self, rows: DataFrame) -> None:
         """Start the table from rows with unique keys."""
-        if not self._versions("snapshots") and not self._versions("changes"):
+        if self.is_new():
             self._write(rows.select(columns(self.schema.names)), "snapshots", INITIAL_VERSION)
 
     def merge(self, changes: DataFrame, version: int | None = None, delete_if: Column | None = None) -> None:
@@ -53,10 +53,14 @@ class KeyedTable:
         if version in merged or version <= snapshot:
             return
         is_deleted = F.lit(False) if delete_if is None else F.coalesce(delete_if, F.lit(False))
-        self._write(changes.select(*columns(self.schema.names), is_deleted.alias(DELETED)), "changes", version)
+        rows = changes.select(*columns(self.schema.names), is_deleted.alias(DELETED))
+        self._write(rows, "changes", version)
         if sum(earlier > snapshot for earlier in merged) + 1 >= self.snapshot_every:
             self._write(self.read(), "snapshots", version)
 
+    def is_new(self) -> bool:
+        return not self.has_version(INITIAL_VERSION)
+
     def has_version(self, version: int) -> bool:
         return any(done >= version for kind in ("changes", "snapshots") for done in self._versions(kind))
 
@@ -78,10 +82,12 @@ class KeyedTable:
         keys = list(self.keys)
         changed = changes.select(columns(keys)).distinct()
         if self.newest_by:
-            rivals = snapshot.join(changed, keys, "left_semi")
-            changes = changes.unionByName(rivals.withColumns({DELETED: F.lit(False), VERSION: F.lit(INITIAL_VERSION)}))
+            as_oldest_change = {DELETED: F.lit(False), VERSION: F.lit(INITIAL_VERSION)}
+            rivals = snapshot.join(changed, keys, "left_semi").withColumns(as_oldest_change)
+            changes = changes.unionByName(rivals)
         winners = latest_per_key(changes, keys, [*self.newest_by, VERSION]).where(~F.col(DELETED))
-        return winners.select(columns(self.schema.names)).unionByName(snapshot.join(changed, keys, "left_anti"))
+        untouched = snapshot.join(changed, keys, "left_anti")
+        return winners.select(columns(self.schema.names)).unionByName(untouched)
 
     def _versions(self, kind: str) -> list[int]:
         return filesystem.finished_numbers(self.spark, filesystem.join(self.path, kind), VERSION)

@@ -7,7 +7,6 @@ record starts and what its number is. No file content is shuffled.
 """
 
 import codecs
-import math
 import re
 from collections.abc import Callable
 from contextlib import suppress
@@ -21,12 +20,14 @@ from pyspark.sql.types import DataType
 
 from tablewright.functions.batches import apply_in_batches
 from tablewright.functions.delimited import RECORD, UNCLOSED_RECORD, delimiter_of
-from tablewright.runtime import BYTES_PER_SCAN_TASK
+from tablewright.runtime import task_count
 from tablewright.sources.filesystem import open_in_task
 
 BLOCK_BYTES = 16 << 20
 SEARCH_BYTES = 64 << 10
-BYTE_ORDER_MARKS = {"utf-8": codecs.BOM_UTF8, "utf-16-le": codecs.BOM_UTF16_LE, "utf-16-be": codecs.BOM_UTF16_BE}
+BYTE_ORDER_MARKS = {
+    "utf-8": codecs.BOM_UTF8, "utf-16-le": codecs.BOM_UTF16_LE, "utf-16-be": codecs.BOM_UTF16_BE
+}
 BLOCK_READING = "struct<begin: long, n_records: long, ends_in_quotes: boolean>"
 
 
@@ -34,8 +35,7 @@ def read_in_blocks(files: DataFrame, total_bytes: int, block_bytes: int = BLOCK_
     """Turn a listing from ``read_files`` into ``file_path``, ``header``, ``body`` and ``first_record_no``."""
     if block_bytes < 2 or block_bytes % 2:
         raise ValueError("block_bytes must be even, so that blocks do not cut UTF-16 code units.")
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(cores, math.ceil(total_bytes / BYTES_PER_SCAN_TASK))
+    n_tasks = task_count(files.sparkSession, total_bytes)
 
     def blocks(df: DataFrame) -> DataFrame:
         starts = F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(block_bytes)))
@@ -59,9 +59,12 @@ def read_in_blocks(files: DataFrame, total_bytes: int, block_bytes: int = BLOCK_
         f"outside {BLOCK_READING}, inside {BLOCK_READING}, end long",
         *("encoding", "delimiter", "body_start", "start", "stop"),
     )
-    runs = _record_runs(blocks(headed).withColumn("readings", readings)).repartition(n_tasks, "location", "start")
-    body = _per_file(_text_between, "string", "encoding", "begin", "end")
-    return runs.select("file_path", "header", body.alias("body"), "first_record_no")
+    return (
+        _record_runs(blocks(headed).withColumn("readings", readings))
+        .repartition(n_tasks, "location", "start")
+        .withColumn("body", _per_file(_text_between, "string", "encoding", "begin", "end"))
+        .select("file_path", "header", "body", "first_record_no")
+    )
 
 
 def _record_runs(blocks: DataFrame) -> DataFrame:
@@ -71,18 +74,20 @@ def _record_runs(blocks: DataFrame) -> DataFrame:
     if_outside, if_inside = F.col("readings.outside.ends_in_quotes"), F.col("readings.inside.ends_in_quotes")
     # A block keeps the quoting state, flips it, or ends in the same state however it began. So a block
     # begins in the state of the last one of the third kind, flipped once for each flip since.
-    flips = F.coalesce(F.sum((if_outside & ~if_inside).cast("int")).over(before), F.lit(0))
+    flips = F.zeroifnull(F.sum((if_outside & ~if_inside).cast("int")).over(before))
     fixed_state = F.when(if_outside == if_inside, if_outside.cast("int") + F.col("flips"))
-    in_quotes = (F.coalesce(F.last(fixed_state, ignorenulls=True).over(before), F.lit(0)) + F.col("flips")) % 2 == 1
-    never_closes = F.max_by("ends_in_quotes", "start").over(Window.partitionBy("location"))
+    in_quotes = (F.zeroifnull(F.last(fixed_state, ignorenulls=True).over(before)) + F.col("flips")) % 2 == 1
+    true_reading = F.when(in_quotes, F.col("readings.inside")).otherwise(F.col("readings.outside"))
+    is_file_without_records = (F.col("stop") >= F.col("n_bytes")) & (F.col("first_record_no") == 0)
     # A quote that never closes makes the rest of the file one rejected record. Its first block shows that.
     end_of_last_run = F.when(F.col("never_closes"), F.col("readings.end")).otherwise(F.col("n_bytes"))
     return (
         blocks.withColumn("flips", flips)
-        .withColumn("reading", F.when(in_quotes, F.col("readings.inside")).otherwise(F.col("readings.outside")))
+        .withColumn("reading", true_reading)
         .select("*", "reading.*")
-        .withColumns({"first_record_no": F.coalesce(F.sum("n_records").over(before), F.lit(0)), "never_closes": never_closes})
-        .where((F.col("n_records") > 0) | ((F.col("stop") >= F.col("n_bytes")) & (F.col("first_record_no") == 0)))
+        .withColumn("first_record_no", F.zeroifnull(F.sum("n_records").over(before)))
+        .withColumn("never_closes", F.max_by("ends_in_quotes", "start").over(Window.partitionBy("location")))
+        .where((F.col("n_records") > 0) | is_file_without_records)
         .withColumn("end", F.coalesce(F.lead("begin").over(in_file), end_of_last_run))
     )
 
@@ -125,7 +130,8 @@ def _line_start(file: pa.NativeFile, encoding: str, offset: int) -> int:
 def _block_encoding(file: pa.NativeFile, start: int, stop: int) -> str:
     """The encoding that the file's first bytes suggest, if the block is valid in it, or else latin-1."""
     first_bytes = _bytes_between(file, 0, 3)
-    encoding = next((name for name, mark in BYTE_ORDER_MARKS.items() if first_bytes.startswith(mark)), "utf-8")
+    marked = (name for name, mark in BYTE_ORDER_MARKS.items() if first_bytes.startswith(mark))
+    encoding = next(marked, "utf-8")
     with suppress(UnicodeDecodeError):
         _text_between(file, encoding, _line_start(file, encoding, start), _line_start(file, encoding, stop))
         return encoding
@@ -144,11 +150,15 @@ def _header(file: pa.NativeFile, encoding: str) -> tuple[str | None, int]:
     return None, begin
 
 
-def _read_both_ways(file: pa.NativeFile, encoding: str, delimiter: str, body_start: int, start: int, stop: int) -> tuple:
-    """A ``BLOCK_READING`` of the lines that start in a block, begun outside and inside quotes, and their end."""
+def _read_both_ways(
+    file: pa.NativeFile, encoding: str, delimiter: str, body_start: int, start: int, stop: int
+) -> tuple:
+    """Read the lines that start in a block as if begun outside and inside quotes; also give their end."""
     begin, end = (max(body_start, _line_start(file, encoding, offset)) for offset in (start, stop))
     text = _text_between(file, encoding, begin, end)
-    record, unclosed = (re.compile(template.replace("%s", delimiter)) for template in (RECORD, UNCLOSED_RECORD))
+    record, unclosed = (
+        re.compile(template.replace("%s", delimiter)) for template in (RECORD, UNCLOSED_RECORD)
+    )
     outside, inside = record.findall(text), record.findall('"' + text)
     after_carried_over = begin + len(inside[0][1:].encode(encoding))
     return (

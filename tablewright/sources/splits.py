@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.functions.columns import as_schema
 from tablewright.sources.tables import OutputFolder
 
 SPLIT = "split_name"
@@ -28,7 +29,7 @@ def read_splits(
 
     A record that does not fit the schema is an error.
     """
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    schema = as_schema(schema)
     options = {"mode": "FAILFAST", **options}
     if isinstance(source, Mapping):
         splits = [
@@ -36,7 +37,8 @@ def read_splits(
             for name, path in source.items()
         ]
         return reduce(DataFrame.unionByName, splits)
-    return with_restored_names(spark.read.load(str(source), file_format, StructType(list(schema)).add(SPLIT, "string"), **options))
+    with_split = StructType(list(schema)).add(SPLIT, "string")
+    return with_restored_names(spark.read.load(str(source), file_format, with_split, **options))
 
 
 def store_splits(out: OutputFolder, name: str, df: DataFrame) -> DataFrame:

@@ -17,9 +17,9 @@ ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which is one file or a folder of files."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, under a schema if one is declared."""
+    return spark.read.load(table_path(data_dir, name), "parquet", schema)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -59,9 +59,12 @@ class OutputFolder:
     def path(self, *names: str) -> str:
         return filesystem.join(self.root, *names)
 
+    def store(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
+
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table and return the stored copy, so that later steps do not compute it again."""
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
+        self.store(name, df, partition_by)
         return df.sparkSession.read.schema(df.schema).parquet(self.path(name)).select(columns(df.columns))
 
     def write_once(self, spark: SparkSession, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -83,4 +86,4 @@ class OutputFolder:
         """Compute small summary tables side by side and store each under ``reports/<name>``."""
         if reports:
             spark = next(iter(reports.values())).sparkSession
-            concurrently(spark, *(partial(self.write, f"reports/{name}", df) for name, df in reports.items()))
+            concurrently(spark, *(partial(self.store, f"reports/{name}", df) for name, df in reports.items()))

@@ -2,30 +2,35 @@
 
 import math
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.runtime import core_count
 from tablewright.sources import filesystem
 
+MIN_BYTES_PER_FILE = 256 << 10
 MAX_ROWS_PER_FILE = 1_000_000
 MAX_FILES_PER_BATCH = 10_000
 
 
-def replay(spark: SparkSession, path: str, staging: str, n_batches: int = 3) -> DataFrame:
-    """Read a Parquet table as a stream with its own schema, in about ``n_batches`` batches or more.
+def replay(
+    spark: SparkSession, path: str, staging: str, schema: str | None = None, n_batches: int = 3
+) -> DataFrame:
+    """Read a Parquet table as a stream, under a declared schema or its own, in about ``n_batches``.
 
-    A table of many files is streamed where it lies. One of too few is first cut into more, in stored order,
-    in the folder ``staging``, where a later run finds them again.
+    A table of many files is streamed where it lies. One of too few is first cut into more, in the folder
+    ``staging``, where a later run finds them again.
     """
-    table = spark.read.parquet(path)
+    table = spark.read.load(path, "parquet", schema)
     if len(table.inputFiles()) < n_batches:
         if not filesystem.exists(spark, filesystem.join(staging, "_SUCCESS")):
-            rows_per_file = min(math.ceil(table.count() / n_batches), MAX_ROWS_PER_FILE)
-            table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(staging)
+            _cut_into_files(table, staging, n_batches)
         path, table = staging, spark.read.schema(table.schema).parquet(staging)
-    files_per_batch = min(max(1, len(table.inputFiles()) // n_batches), MAX_FILES_PER_BATCH)
+    n_files = len(table.inputFiles())
+    files_per_batch = min(max(1, round(n_files / n_batches)), MAX_FILES_PER_BATCH)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
@@ -42,3 +47,12 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
             yield batch.take(firsts)
 
     return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
+def _cut_into_files(table: DataFrame, folder: str, n_batches: int) -> None:
+    """Copy a table, in stored order, into enough files that each batch has work for several cores."""
+    spark = table.sparkSession
+    n_bytes = sum(filesystem.size_of(spark, unquote(uri)) for uri in table.inputFiles())
+    files_per_batch = max(1, min(core_count(spark), n_bytes // (n_batches * MIN_BYTES_PER_FILE)))
+    rows_per_file = min(math.ceil(table.count() / (n_batches * files_per_batch)), MAX_ROWS_PER_FILE)
+    table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)

@@ -21,7 +21,7 @@ END_OF_TIME = "9999-12-31 23:59:59.999999"
 
 
 class CleanRows(StreamJob):
-    """Appends each row to the table ``clean`` after row-wise ``steps``, such as those of ``operators.cleaning``."""
+    """Appends each row to the table ``clean`` after row-wise ``steps``, as in ``operators.cleaning``."""
 
     def __init__(self, stream: DataFrame, output: str, steps: Callable[[DataFrame], DataFrame]):
         super().__init__(stream, output)
@@ -35,7 +35,7 @@ class CleanRows(StreamJob):
 
 
 class IngestFiles(StreamJob):
-    """Loads arriving files (``file_path``, ``payload``) into ``records``, and counts each file's rows in ``ledger``.
+    """Loads arriving files (``file_path``, ``payload``) into ``records``, with their counts in ``ledger``.
 
     Every batch has folders of its own in both tables and replaces them if it is run again.
     """
@@ -80,7 +80,9 @@ class FillForward(StreamJob):
     just before its earliest reading on, and write only those that come out differently.
     """
 
-    def __init__(self, stream: DataFrame, output: str, key: str, series: str, time: str, measures: Sequence[str]):
+    def __init__(
+        self, stream: DataFrame, output: str, key: str, series: str, time: str, measures: Sequence[str]
+    ):
         super().__init__(stream, output)
         self.key, self.series, self.time, self.measures = key, series, time, list(measures)
         self.readings = blank_non_finite(stream).select(
@@ -110,16 +112,16 @@ class FillForward(StreamJob):
         )
         rows = checkpoint(unfilled.drop("_earliest").unionByName(arrived, allowMissingColumns=True))
         window = RangeWindow(rows, [self.time, self.key], self.series)
-        refilled = window.with_columns(
-            {
-                **{name: window.last_present(column(name)) for name in self.measures},
-                "next_at": F.coalesce(window.following(time), F.lit(END_OF_TIME).cast(rows.schema[self.time].dataType)),
-            }
-        )
+        never = F.lit(END_OF_TIME).cast(rows.schema[self.time].dataType)
+        fills = {name: window.last_present(column(name)) for name in self.measures}
+        refilled = window.with_columns({**fills, "next_at": F.coalesce(window.following(time), never)})
         self.table.merge(refilled.where(~derived.eqNullSafe(F.col("_stored"))), batch_id)
 
     def _affected_rows(self, arrived: DataFrame) -> DataFrame:
+        """The stored rows from just before their series' ``_earliest`` arrival on."""
+        if self.table.is_new():
+            return arrived.withColumn("_earliest", column(self.time)).limit(0)
         earliest = F.min(column(self.time)).alias("_earliest")
         recent = self.table.read().where(F.col("next_at") >= arrived.agg(earliest).scalar())
         per_series = arrived.groupBy(column(self.series)).agg(earliest)
-        return join_lookup(recent, per_series, self.series, self.key).where(F.col("next_at") >= F.col("_earliest"))
+        return join_lookup(recent, per_series, self.series, self.key).where("next_at >= _earliest")

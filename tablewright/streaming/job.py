@@ -1,22 +1,24 @@
 """What all streaming jobs share: checkpoints, state storage, and ways to run them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablewright.runtime import small_table
+from tablewright.runtime import core_count, default_settings, small_table
 from tablewright.sources import filesystem
 from tablewright.sources.keyed_table import KeyedTable
 from tablewright.sources.tables import OutputFolder
 
 # No row is ever too late for these jobs, so their state only grows and has to live outside the heap.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -39,11 +41,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The outcome of all batches so far."""
 
-    def start(self, **trigger) -> list[StreamingQuery]:
-        """Start the job with a trigger such as ``processingTime="1 minute"``."""
-        with _default_settings(self.spark, STATE_SETTINGS):
+    def start(self, **trigger: str | bool) -> list[StreamingQuery]:
+        """Start the job with a trigger such as ``processingTime="1 minute"``.
+
+        The state is split into ``spark.sql.shuffle.partitions`` parts for good, or one per core if the
+        session leaves that open.
+        """
+        partitions = {"spark.sql.shuffle.partitions": str(core_count(self.spark))}
+        with default_settings(self.spark, STATE_SETTINGS | partitions):
             return [
-                writer.option("checkpointLocation", self.out.path("checkpoints", name)).trigger(**trigger).start()
+                writer.trigger(**trigger).start(checkpointLocation=self.out.path("checkpoints", name))
                 for name, writer in self.writers().items()
             ]
 
@@ -80,16 +87,3 @@ def upsert_into(table: KeyedTable, aggregates: DataFrame) -> DataStreamWriter:
             table.merge(changed, batch_id)
 
     return aggregates.writeStream.outputMode("update").foreachBatch(upsert)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those of the settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -4,12 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablewright.functions.columns import column, column_kinds, columns, data_columns
+from tablewright.functions.columns import JSON_MICROSECONDS, column, column_kinds, columns, data_columns
 from tablewright.operators.cleaning import blank_nan
-from tablewright.operators.ordering import MICROSECONDS
 from tablewright.operators.review import DECISION_ORDER, current_decisions, issue_key
-from tablewright.operators.rules import DUPLICATE, WHOLE_ROW
-from tablewright.operators.scanner import Scanner, with_hints
+from tablewright.operators.scanner import DUPLICATE_KIND, Scanner, issue_counts, with_hints
 from tablewright.sources.keyed_table import KeyedTable
 from tablewright.streaming.job import StreamJob, upsert_into
 
@@ -17,8 +15,8 @@ from tablewright.streaming.job import StreamJob, upsert_into
 class ScanIssues(StreamJob):
     """Checks arriving rows against fixed ``statistics``, as ``Scanner.statistics`` gives them.
 
-    Cell issues are appended to ``issues``. Rows are remembered by a SHA-256 digest of their values, and each
-    set of equal rows is kept in ``copies``, with its size and its lowest key.
+    Cell issues are appended to ``issues``. Rows are remembered by a SHA-256 digest of their values, and
+    each set of equal rows is kept in ``copies``, with its size and its lowest key.
     """
 
     def __init__(self, stream: DataFrame, output: str, scanner: Scanner, statistics: DataFrame):
@@ -28,7 +26,7 @@ class ScanIssues(StreamJob):
         self.issues = with_hints(scanner.cell_issues(stream, statistics))
         self.repeated = (
             blank_nan(stream)
-            .where(F.lit(DUPLICATE.name in scanner.rules))
+            .where(F.lit(scanner.finds_duplicates))
             .groupBy(_digest(stream, scanner.key).alias("digest"))
             .agg(F.min(column(scanner.key)).alias("first_key"), F.count("*").alias("n_rows"))
             .where(F.col("n_rows") > 1)
@@ -36,24 +34,25 @@ class ScanIssues(StreamJob):
         self.copies = KeyedTable(self.spark, self.out.path("copies"), self.repeated.schema, ["digest"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"issues": self.append_to("issues", self.issues), "copies": upsert_into(self.copies, self.repeated)}
+        return {
+            "issues": self.append_to("issues", self.issues),
+            "copies": upsert_into(self.copies, self.repeated),
+        }
 
     def result(self) -> DataFrame:
         """``n_issues`` per column, rule and cause."""
-        cells = self.read("issues", self.issues.schema).groupBy("col_name", "rule_no", "cause")
-        rows = self.copies.read().selectExpr(
-            f"'{WHOLE_ROW}' AS col_name",
-            f"{DUPLICATE.number} AS rule_no",
-            f"{DUPLICATE.cause} AS cause",
-            "sum(n_rows - 1) AS n_issues",
-        )
-        return cells.agg(F.count("*").alias("n_issues")).unionByName(rows.where("n_issues > 0"))
+        of_rows = self.copies.read().selectExpr(*DUPLICATE_KIND, "sum(n_rows - 1) AS n_issues")
+        of_cells = issue_counts(self.read("issues", self.issues.schema))
+        return of_cells.unionByName(of_rows.where("n_issues > 0"))
 
 
 def _digest(df: DataFrame, key: str) -> Column:
     # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
-    values = [(column(name) + 0 if kind == "float" else column(name)).alias(name) for name, kind in column_kinds(df, key).items()]
-    return F.unhex(F.sha2(F.to_json(F.struct(*values), MICROSECONDS), 256))
+    values = [
+        (column(name) + 0 if kind == "float" else column(name)).alias(str(position))
+        for position, (name, kind) in enumerate(column_kinds(df, key).items())
+    ]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), JSON_MICROSECONDS), 256))
 
 
 class UpsertDecisions(StreamJob):
@@ -66,7 +65,9 @@ class UpsertDecisions(StreamJob):
         super().__init__(stream, output)
         self.key = key
         self.clicks = stream.select(columns(issue_key(key) + data_columns(stream, issue_key(key))))
-        self.table = KeyedTable(self.spark, self.out.path("decisions"), self.clicks.schema, issue_key(key), DECISION_ORDER)
+        self.table = KeyedTable(
+            self.spark, self.out.path("decisions"), self.clicks.schema, issue_key(key), DECISION_ORDER
+        )
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"decisions": self.clicks.writeStream.foreachBatch(self._upsert)}

@@ -19,7 +19,7 @@ EPOCH_KEY = ["run_id", "phase", "epoch_no"]
 
 
 class ClassifyRequests(StreamJob):
-    """Appends a label and score to ``scores``, once for each request with a prompt whose task is in ``models``."""
+    """Appends a label and score to ``scores``, once per request with a prompt and a task in ``models``."""
 
     def __init__(self, stream: DataFrame, output: str, tokenizer: Tokenizer, models: Mapping[str, Model]):
         super().__init__(stream, output)
@@ -40,14 +40,17 @@ class ClassifyRequests(StreamJob):
 
 
 class TrainingMetrics(StreamJob):
-    """Keeps the table ``metrics`` at the mean loss and accuracy per run, phase and epoch. An output counts once."""
+    """Keeps ``metrics`` at the mean loss and accuracy per run, phase and epoch. An output counts once."""
 
     def __init__(self, stream: DataFrame, output: str):
         super().__init__(stream, output)
         is_correct = (F.col("predicted_no") == F.col("label_no")).cast("int").alias("is_correct")
-        judged = first_deliveries(judge_outputs(stream).select("output_id", *EPOCH_KEY, "loss", is_correct), "output_id")
-        self.metrics = judged.groupBy(*EPOCH_KEY).agg(
-            F.count("*").alias("n_outputs"), F.avg("loss").alias("mean_loss"), F.avg("is_correct").alias("accuracy")
+        judged = judge_outputs(stream).select("output_id", *EPOCH_KEY, "loss", is_correct)
+        per_epoch = first_deliveries(judged, "output_id").groupBy(*EPOCH_KEY)
+        self.metrics = per_epoch.agg(
+            F.count("*").alias("n_outputs"),
+            F.avg("loss").alias("mean_loss"),
+            F.avg("is_correct").alias("accuracy"),
         )
         self.table = KeyedTable(self.spark, self.out.path("metrics"), self.metrics.schema, EPOCH_KEY)
 

@@ -10,13 +10,14 @@ from tests.support import with_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = get_session(
         "tablewright-tests",
         "local[*]",
         **{
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
         },
     )

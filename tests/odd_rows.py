@@ -9,15 +9,52 @@ START = datetime(2025, 3, 30, 2, 30)
 NUMBERS = [None, NAN, INF, -INF, -0.0, 0.0, -3.5, 1e12, *[10.0, 11.25, 12.0, 12.5, 14.0] * 3]
 TEXTS = [
     *(None, None, "", " ", "NA", "null", "basic", "Basic", "plus", "é", "e\u0301", "😀a😀-b", "#hash"),
-    *('say "hi", ok', "back\\slash\\", "two\nlines", "two\r\nlines", "lone\rreturn", " padded ", '"', "a\x00b"),
-    *("$1,200.50", "$5\n", "$,", "$,.5", "$8.", "-$5.00", "(5)", "1e5", "1d", "10-20", "inf", ".", "-.5", "+7"),
+    *(
+        'say "hi", ok',
+        "back\\slash\\",
+        "two\nlines",
+        "two\r\nlines",
+        "lone\rreturn",
+        " padded ",
+        '"',
+        "a\x00b",
+    ),
+    *(
+        "$1,200.50",
+        "$5\n",
+        "$,",
+        "$,.5",
+        "$8.",
+        "-$5.00",
+        "(5)",
+        "1e5",
+        "1d",
+        "10-20",
+        "inf",
+        ".",
+        "-.5",
+        "+7",
+    ),
     *("a007b12", "000", "٣ kg", "9" * 30, "03-14-1990", "03141990", "3--", "1-2-3-4-5", "7"),
-    *("https://shop.example/7", "HTTP://a.example", " https://x", "https://", "https://https://x", "httpſ://x"),
+    *(
+        "https://shop.example/7",
+        "HTTP://a.example",
+        " https://x",
+        "https://",
+        "https://https://x",
+        "httpſ://x",
+    ),
 ]
 SENTENCES = [
     *(None, "", " \t\n", "\u00a0", "\u200b", "[MASK]", "a[MASK]b [MASK][SEP] [mask] [MA\u200bSK] [PAD]"),
     *("Theol, THEOL théol the\u0301ol!", "flo\u00a0sko\u2003nu\x0btal\x85mo", "水火 😀 x😀 ##flo $10.50 —"),
-    *("a" * 100 + " " + "a" * 101, "theol flo " * 300, "sko nu tal " * 90, "pair " * 255, "Parain Doukleol sur"),
+    *(
+        "a" * 100 + " " + "a" * 101,
+        "theol flo " * 300,
+        "sko nu tal " * 90,
+        "pair " * 255,
+        "Parain Doukleol sur",
+    ),
 ]
 
 
@@ -25,7 +62,10 @@ def _draw(count: int, seed: int, **choices) -> list[dict]:
     """Rows with a random pick from each list; a function is called with the row's number instead."""
     chance = random.Random(seed)
     return [
-        {name: options(no) if callable(options) else chance.choice(options) for name, options in choices.items()}
+        {
+            name: options(no) if callable(options) else chance.choice(options)
+            for name, options in choices.items()
+        }
         for no in range(count)
     ]
 
@@ -136,8 +176,22 @@ def task_requests() -> list[dict]:
     tasks = [
         *("text-generation", "summarization", "translation", "text-classification", " sentiment-analysis "),
         *("zero-shot-classification", "feature-extraction", "ner", "fill-mask", "fill-mask", "fill-mask"),
-        *("question-answering", "image-to-text", "image-classification", "object-detection", "text-to-speech"),
-        *("automatic-speech-recognition", "audio-classification", "image-text-to-text", "NER", "ner\t", "", None),
+        *(
+            "question-answering",
+            "image-to-text",
+            "image-classification",
+            "object-detection",
+            "text-to-speech",
+        ),
+        *(
+            "automatic-speech-recognition",
+            "audio-classification",
+            "image-text-to-text",
+            "NER",
+            "ner\t",
+            "",
+            None,
+        ),
     ]
     settings = _draw(
         60,

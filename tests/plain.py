@@ -39,11 +39,15 @@ class DelimitedFile:
         self.delimiter = max(",;\t", key=header.count) if header else None
         self.names = ["_".join(name.lower().split()) for name in self._split(header)[0][0]] if header else []
         self.collides = len(set(self.names)) < len(self.names)
-        self.records = [(fields, closed and len(fields) <= len(self.names)) for fields, closed in self._split(text)]
+        self.records = [
+            (fields, closed and len(fields) <= len(self.names)) for fields, closed in self._split(text)
+        ]
 
     @staticmethod
     def _decode(payload: bytes) -> tuple[str, str]:
-        codecs = {"utf-8": "utf-8-sig"} | ({"utf-16": "utf-16"} if payload[:2] in (b"\xff\xfe", b"\xfe\xff") else {})
+        codecs = {"utf-8": "utf-8-sig"} | (
+            {"utf-16": "utf-16"} if payload[:2] in (b"\xff\xfe", b"\xfe\xff") else {}
+        )
         for name, codec in codecs.items():
             try:
                 return name, payload.decode(codec)
@@ -76,8 +80,12 @@ class DelimitedFile:
         """The good records by number."""
         rows = {}
         for record_no, (fields, is_sound) in enumerate(self.records):
-            texts = {name: field for name, field in zip(self.names, fields, strict=False) if field not in MARKERS}
-            row = {name: typed(texts[name], kind) if name in texts else None for name, kind in FILE_KINDS.items()}
+            texts = {
+                name: field for name, field in zip(self.names, fields, strict=False) if field not in MARKERS
+            }
+            row = {
+                name: typed(texts[name], kind) if name in texts else None for name, kind in FILE_KINDS.items()
+            }
             if is_sound and not self.collides and all(row[name] is not None for name in row if name in texts):
                 rows[record_no] = row
         return rows
@@ -87,7 +95,9 @@ def typed(text: str, kind: str):
     if kind == "integer":
         return int(text) if re.fullmatch("[+-]?[0-9]+", text) and -(2**63) <= int(text) < 2**63 else None
     if kind == "float":
-        return float(text) if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|-?inf", text) else None
+        return float(text) if re.fullmatch(
+            r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|-?inf", text
+        ) else None
     return {"true": True, "false": False}.get(text.lower()) if kind == "boolean" else text
 
 
@@ -175,7 +185,9 @@ class StoredModel:
     def tokenize(self, text: str) -> list[str]:
         tokens = []
         for part in re.split(f"({'|'.join(map(re.escape, SPECIAL))})", text):
-            tokens += [part] if part in SPECIAL else [piece for word in _words(part) for piece in self.pieces(word)]
+            tokens += [part] if part in SPECIAL else [
+                piece for word in _words(part) for piece in self.pieces(word)
+            ]
         return tokens
 
     def encode(self, text: str, max_tokens: int | None = 510) -> list[str]:
@@ -193,7 +205,9 @@ class StoredModel:
         pieces, rest = [], word
         while rest:
             mark = "##" if pieces else ""
-            size = next((size for size in range(min(len(rest), 100), 0, -1) if mark + rest[:size] in self.id), 0)
+            size = next(
+                (size for size in range(min(len(rest), 100), 0, -1) if mark + rest[:size] in self.id), 0
+            )
             if not size or len(word) > 100:
                 return ["[UNK]"]
             pieces.append(mark + rest[:size])
@@ -202,7 +216,9 @@ class StoredModel:
 
 
 def _words(text: str) -> list[str]:
-    visible = "".join(char for char in text if char in "\t\n\r" or unicodedata.category(char) not in ("Cc", "Cf"))
+    visible = "".join(
+        char for char in text if char in "\t\n\r" or unicodedata.category(char) not in ("Cc", "Cf")
+    )
     return "".join(map(_spaced, unicodedata.normalize("NFD", visible))).split()
 
 
@@ -217,7 +233,10 @@ def _spaced(char: str) -> str:
 def requests(data_dir: str, *tasks: str) -> list[dict]:
     """Each request once, with its task trimmed and its settings as a dict; of the given tasks, or of all."""
     distinct = {row["request_id"]: row for row in stored_rows(data_dir, "task_requests")}
-    tidy = [{**row, "task": row["task"] and row["task"].strip(" "), "settings": row["settings"] or {}} for row in distinct.values()]
+    tidy = [
+        {**row, "task": row["task"] and row["task"].strip(" "), "settings": row["settings"] or {}}
+        for row in distinct.values()
+    ]
     return [row for row in tidy if not tasks or row["task"] in tasks]
 
 
@@ -227,12 +246,20 @@ def prompts(data_dir: str, *tasks: str) -> list[dict]:
 
 def whole_pairs(data_dir: str, split: str | None = None) -> list[dict]:
     pairs = sorted(stored_rows(data_dir, "sentence_pairs"), key=lambda pair: pair["pair_id"])
-    return [pair for pair in pairs if None not in (pair["sentence1"], pair["sentence2"]) and split in (None, pair["split_name"])]
+    return [
+        pair
+        for pair in pairs
+        if None not in (pair["sentence1"], pair["sentence2"]) and split in (None, pair["split_name"])
+    ]
 
 
 def readable_images(data_dir: str) -> list[dict]:
     images = stored_rows(data_dir, "labelled_images")
-    return [image for image in images if len(image["pixels"] or []) == 3072 and set(image["pixels"]) <= set(range(256))]
+    return [
+        image
+        for image in images
+        if len(image["pixels"] or []) == 3072 and set(image["pixels"]) <= set(range(256))
+    ]
 
 
 def chained_regressions(matrix: np.ndarray, max_sweeps: int = 10) -> np.ndarray:
@@ -245,7 +272,9 @@ def chained_regressions(matrix: np.ndarray, max_sweeps: int = 10) -> np.ndarray:
     for _ in range(max_sweeps if usable else 0):
         before = current.copy()
         for no in sorted(usable, key=lambda no: gaps[:, no].sum()):
-            others = np.column_stack([np.ones(len(current)), current[:, [other for other in usable if other != no]]])
+            others = np.column_stack(
+                [np.ones(len(current)), current[:, [other for other in usable if other != no]]]
+            )
             weights, *_ = np.linalg.lstsq(others[~gaps[:, no]], current[~gaps[:, no], no])
             current[gaps[:, no], no] = others[gaps[:, no]] @ weights
         if np.nansum(np.abs(current - before), axis=1).max() < 1e-3 * np.nanmax(np.abs(matrix)):

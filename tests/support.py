@@ -18,8 +18,8 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return small_table(spark, rows, schema)
 
 
-def rows_of(df: DataFrame) -> list[dict]:
-    return df.toArrow().to_pylist()
+def rows_of(result: DataFrame | pa.Table) -> list[dict]:
+    return (result if isinstance(result, pa.Table) else result.toArrow()).to_pylist()
 
 
 def values(df: DataFrame, name: str, order_by: str = "id") -> list:
@@ -31,11 +31,13 @@ def stored_rows(data_dir: str, name: str) -> list[dict]:
 
 
 def with_tables(data_dir: str, folder: Path, **tables: Sequence[Mapping]) -> str:
-    """A data folder like ``data_dir``, in which some tables hold the given rows. Columns left out are null."""
+    """A data folder like ``data_dir``, with the given rows in some tables. Columns left out are null."""
     folder.mkdir(exist_ok=True)
     for source in Path(data_dir).glob("*.parquet"):
         if source.stem in tables:
-            pq.write_table(pa.Table.from_pylist(tables[source.stem], pq.read_schema(source)), folder / source.name)
+            pq.write_table(
+                pa.Table.from_pylist(tables[source.stem], pq.read_schema(source)), folder / source.name
+            )
         else:
             (folder / source.name).symlink_to(source)
     return str(folder)
@@ -50,7 +52,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def is_close(left, right, tolerance: float) -> bool:
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
-        return len(left) == len(right) and all(is_close(*pair, tolerance) for pair in zip(left, right, strict=True))
+        return len(left) == len(right) and all(
+            is_close(*pair, tolerance) for pair in zip(left, right, strict=True)
+        )
     if isinstance(left, float) and isinstance(right, float | int):
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
@@ -65,21 +69,25 @@ def _sort_key(value):
     return (0, 0) if value is None else (2, str(value))
 
 
-def assert_rows(actual: DataFrame, expected: Iterable[Sequence | Mapping], tolerance: float = 1e-9) -> None:
+def assert_rows(
+    actual: DataFrame | pa.Table, expected: Iterable[Sequence | Mapping], tolerance: float = 1e-9
+) -> None:
     """The same rows in any order; floating-point values may differ by the tolerance."""
     got, wanted = (
         sorted((tuple(row.values() if isinstance(row, Mapping) else row) for row in rows), key=_sort_key)
         for rows in (rows_of(actual), expected)
     )
     for got_row, wanted_row in zip(got, wanted, strict=False):
-        assert is_close(got_row, wanted_row, tolerance), f"\n   got {got_row!r:.900}\nwanted {wanted_row!r:.900}"
+        assert is_close(
+            got_row, wanted_row, tolerance
+        ), f"\n   got {got_row!r:.900}\nwanted {wanted_row!r:.900}"
     assert len(got) == len(wanted)
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: pa.Table, data_dir: str, sql: str) -> None:
     expected = run_sql(data_dir, sql)
-    assert actual.columns == expected.column_names
-    is_single_precision = "float" in actual.schema.simpleString()
+    assert actual.column_names == expected.column_names
+    is_single_precision = pa.list_(pa.float32()) in actual.schema.types
     assert_rows(actual, expected.to_pylist(), 1e-6 if is_single_precision else 1e-9)
 
 

@@ -6,6 +6,7 @@ from tablewright.operators import cleaning, lookups, profiling, reshaping, schem
 from tablewright.operators.duplicates import drop_duplicates
 from tablewright.operators.outliers import fit_fences, outlier_rows, outlier_summary
 from tablewright.plans.cleaning import CleaningSteps, clean
+from tablewright.runtime import default_settings
 from tests.support import INF, NAN, assert_rows, table, values
 
 
@@ -15,7 +16,9 @@ def texts(spark, *items):
 
 def test_names_are_standardized_unless_they_would_collide(spark):
     df = table(spark, "a int, b int", [])
-    assert schema.standardize_names(df.toDF(" First \t Name ", "Clerk No.")).columns == ["first_name", "clerk_no."]
+    assert schema.standardize_names(
+        df.toDF(" First \t Name ", "Clerk No.")
+    ).columns == ["first_name", "clerk_no."]
     with pytest.raises(ValueError, match="url"):
         schema.standardize_names(df.toDF("url", " URL"))
 
@@ -36,7 +39,9 @@ def test_columns_are_swapped_projected_and_chosen_by_kind(spark):
 def test_lenient_parsing_takes_a_pattern_and_skips_numbers(spark):
     parsed = cleaning.parse_numeric(texts(spark, "$1,200.50", "(5)", "1e5", "1-2", "abc"), "a.text")
     assert values(cleaning.parse_numeric(parsed, "a.text"), "a.text") == [1200.5, 5, 15, None, None]
-    assert values(cleaning.parse_numeric(texts(spark, "1e5 €", "1d"), "a.text", strip="[ €]"), "a.text") == [1e5, None]
+    assert values(
+        cleaning.parse_numeric(texts(spark, "1e5 €", "1d"), "a.text", strip="[ €]"), "a.text"
+    ) == [1e5, None]
 
 
 def test_strict_parsing_can_fail_and_name_the_value(spark):
@@ -69,7 +74,12 @@ def test_the_first_copy_of_a_subset_keeps_its_other_values(spark):
 def test_reports_on_a_table_without_numbers_are_empty(spark):
     df = texts(spark, "a")
     fences = fit_fences(df, "id")
-    for report in (profiling.describe(df, "id"), profiling.negative_counts(df, "id"), outlier_summary(df, fences), outlier_rows(df, fences)):
+    for report in (
+        profiling.describe(df, "id"),
+        profiling.negative_counts(df, "id"),
+        outlier_summary(df, fences),
+        outlier_rows(df, fences),
+    ):
         assert report.isEmpty()
 
 
@@ -81,8 +91,12 @@ def test_rows_are_fetched_once_by_id(spark):
 def test_a_salted_join_spreads_a_dominant_key(spark):
     df = spark.range(9000).select("id", F.when(F.col("id") < 1000, F.col("id") % 3).alias("kind"))
     lookup = table(spark, "kind long, name string", [(None, "hot"), (1, "one"), (8, "unused")])
-    for join in (lookups.salted_join, lookups.join_lookup):
-        assert_rows(join(df, lookup, "kind", "id").groupBy("name").count(), [("hot", 8000), ("one", 333), (None, 667)])
+    salted = lookups.salted_join(df, lookup.hint("merge"), "kind", "id", rows_per_salt=100)
+    for joined in (salted, lookups.join_lookup(df, lookup, "kind", "id")):
+        assert_rows(joined.groupBy("name").count(), [("hot", 8000), ("one", 333), (None, 667)])
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = salted.groupBy(F.spark_partition_id()).agg(F.count("name")).collect()
+    assert max(n_rows for _, n_rows in per_task) < 2000
 
 
 @pytest.mark.parametrize(
@@ -98,7 +112,13 @@ def test_a_salted_join_spreads_a_dominant_key(spark):
 )
 def test_the_recipe_offers_each_strategy_for_gaps(spark, strategy, expected):
     rows = [(0, "$0", None), (1, "$1", 2.0), (2, "$2", INF), (3, "$3", 6.0), (4, "$4", 8.0), (5, "$4", 8.0)]
-    steps = CleaningSteps(drop_duplicates=True, standardize_names=True, parse_numeric=["unit_price"], missing=strategy, report_outliers=True)
+    steps = CleaningSteps(
+        drop_duplicates=True,
+        standardize_names=True,
+        parse_numeric=["unit_price"],
+        missing=strategy,
+        report_outliers=True,
+    )
     cleaned, reports = clean(table(spark, "id long, `Unit Price` string, ` Y.` double", rows), "id", steps)
     assert values(cleaned, "y.") == pytest.approx(expected, abs=1e-6)
     assert_rows(reports["missing"].select("col_name", "n_missing"), [("unit_price", 0), ("y.", 2)])

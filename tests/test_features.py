@@ -21,7 +21,9 @@ def lookup_strategy(request, monkeypatch):
 @pytest.mark.usefixtures("lookup_strategy")
 def test_categories_ascend_in_their_own_type_and_unknown_ones_are_named(spark):
     names = ["tint.", "lobes"]
-    categories = encoding.fit_categories(table(spark, PODS, [(0, "b", 10.0), (1, "a", 2.0), (2, "a", NAN)]), names)
+    categories = encoding.fit_categories(
+        table(spark, PODS, [(0, "b", 10.0), (1, "a", 2.0), (2, "a", NAN)]), names
+    )
     new = table(spark, PODS, [(0, "b", 2.0), (1, "a", None), (2, None, 3.0)])
     assert_rows(
         encoding.one_hot(new, categories, names).select("features", "unknown_columns"),
@@ -40,7 +42,9 @@ def test_labels_are_numbered_in_order_and_decoded_again(spark):
     assert values(encoding.decode_labels(encoded, classes, "label", "name"), "name") == ["z", "B", "a", "z"]
 
 
-@pytest.mark.parametrize(("n_rows", "sizes"), [(1, (0, 0, 1)), (2, (1, 0, 1)), (10, (7, 1, 2)), (101, (70, 15, 16))])
+@pytest.mark.parametrize(
+    ("n_rows", "sizes"), [(1, (0, 0, 1)), (2, (1, 0, 1)), (10, (7, 1, 2)), (101, (70, 15, 16))]
+)
 def test_splits_have_exact_sizes(spark, n_rows, sizes):
     names = values(splitting.split_dataset(spark.range(n_rows), "id"), "split_name")
     assert tuple(map(names.count, ("train", "validation", "test"))) == sizes == splitting.split_sizes(n_rows)
@@ -53,7 +57,9 @@ def test_chance_depends_on_the_seed_and_not_on_the_partitioning(spark):
         "position_no": lambda rows, seed: splitting.shuffled_batches(rows, "id", 4, seed=seed),
     }
     for name, draw in draws.items():
-        assert values(draw(df.coalesce(1), 0), name) == values(draw(df.repartition(17), 0), name) != values(draw(df, 1), name)
+        assert values(draw(df.coalesce(1), 0), name) == values(
+            draw(df.repartition(17), 0), name
+        ) != values(draw(df, 1), name)
 
 
 def test_splitting_does_not_shuffle_the_table(spark):
@@ -64,7 +70,11 @@ def test_images_of_any_shape_are_normalized_and_restored(spark):
     shape, mean, std = pixels.ImageShape(height=2, width=3, channels=2), (0.2, 0.4), (0.5, 0.25)
     tensor = pixels.map_images(F.col("pixels"), shape, pixels.to_tensor, pixels.normalize(mean, std))
     df = table(spark, "pixels array<int>", [[list(range(12))]]).withColumn("tensor", tensor)
-    [row] = rows_of(df.withColumn("back", pixels.map_images(F.col("tensor"), shape.channels_first, pixels.to_picture(mean, std))))
+    [row] = rows_of(
+        df.withColumn(
+            "back", pixels.map_images(F.col("tensor"), shape.channels_first, pixels.to_picture(mean, std))
+        )
+    )
     assert row["tensor"][6:8] == pytest.approx([(1 / 255 - 0.4) / 0.25, (3 / 255 - 0.4) / 0.25])
     assert row["back"] == pytest.approx(np.arange(12) / 255, abs=1e-6)
 
@@ -72,9 +82,17 @@ def test_images_of_any_shape_are_normalized_and_restored(spark):
 def test_labels_map_to_probabilities_and_the_first_largest_logit_wins(spark):
     scores = F.col("z")
     df = table(spark, "z array<double>", [[[-1000.0, 900.0, 900.0]]])
-    assert tuple(df.select(logits.argmax(scores), logits.label_probabilities(scores, "abc")).first()) == (1, {"a": 0, "b": 0.5, "c": 0.5})
+    assert tuple(
+        df.select(logits.argmax(scores), logits.label_probabilities(scores, "abc")).first()
+    ) == (1, {"a": 0, "b": 0.5, "c": 0.5})
 
 
 def test_f1_is_zero_where_it_is_undefined(spark):
-    df = table(spark, "run int, predicted_no int, label_no int", [(0, 1, 1), (0, 1, 0), (0, 0, 0), (0, 0, 0), (1, 0, 0)])
-    assert_rows(metrics.binary_metrics(df, "run").select("run", "accuracy", "f1"), [(0, 0.75, 2 / 3), (1, 1.0, 0.0)])
+    df = table(
+        spark,
+        "run int, predicted_no int, label_no int",
+        [(0, 1, 1), (0, 1, 0), (0, 0, 0), (0, 0, 0), (1, 0, 0)],
+    )
+    assert_rows(
+        metrics.binary_metrics(df, "run").select("run", "accuracy", "f1"), [(0, 0.75, 2 / 3), (1, 1.0, 0.0)]
+    )

@@ -24,7 +24,10 @@ def first_copies(rows: dict) -> dict:
 
 def test_formats_are_detected(spark, any_dir):
     words = {",": "comma", ";": "semicolon", "\t": "tab", None: None}
-    expected = [(path, file.encoding, words[file.delimiter], file.names, file.collides) for path, file in exports(any_dir).items()]
+    expected = [
+        (path, file.encoding, words[file.delimiter], file.names, file.collides)
+        for path, file in exports(any_dir).items()
+    ]
     assert_rows(files.detect_file_formats(spark, any_dir), expected)
 
 
@@ -33,7 +36,11 @@ def test_column_types_are_inferred_from_all_values(spark, any_dir):
     for path, file in exports(any_dir).items():
         sound = [fields for fields, is_sound in file.records if is_sound]
         for col_no, name in enumerate(file.names):
-            texts = [fields[col_no] for fields in sound if col_no < len(fields) and fields[col_no] not in plain.MARKERS]
+            texts = [
+                fields[col_no]
+                for fields in sound
+                if col_no < len(fields) and fields[col_no] not in plain.MARKERS
+            ]
             kinds = ["integer", "float", "boolean", "text"] if texts else ["float"]
             kind = next(kind for kind in kinds if all(plain.typed(text, kind) is not None for text in texts))
             expected.append((path, col_no, name, kind, len(texts), len(sound) - len(texts)))
@@ -68,19 +75,31 @@ def test_each_file_is_repaired_from_its_own_statistics(spark, any_dir):
     for path, file in exports(any_dir).items():
         rows = file.typed_rows()
         found = {
-            name: dict(zip(rows, plain.suggestions([row[name] for row in rows.values()], kind in ("integer", "float")), strict=True))
+            name: dict(
+                zip(
+                    rows,
+                    plain.suggestions([row[name] for row in rows.values()], kind in ("integer", "float")),
+                    strict=True,
+                )
+            )
             for name, kind in plain.FILE_KINDS.items()
         }
         for record_no, row in first_copies(rows).items():
-            repaired = {name: plain.finite([value, *found[name][record_no]][-1]) for name, value in row.items()}
+            repaired = {
+                name: plain.finite([value, *found[name][record_no]][-1]) for name, value in row.items()
+            }
             if repaired["is_active"] == "UNK":
                 repaired["is_active"] = None
-            expected.append((path, record_no, *repaired.values(), sum(len(cells[record_no]) for cells in found.values())))
+            expected.append(
+                (path, record_no, *repaired.values(), sum(len(cells[record_no]) for cells in found.values()))
+            )
     assert_rows(files.inspect_and_repair_files(spark, any_dir), expected)
 
 
 def test_files_are_cleaned_into_csv_with_reports(spark, any_dir, folder):
-    rows = first_copies({(path, no): row for path, file in exports(any_dir).items() for no, row in file.typed_rows().items()})
+    rows = first_copies(
+        {(path, no): row for path, file in exports(any_dir).items() for no, row in file.typed_rows().items()}
+    )
     for row in rows.values():
         row["price"] = plain.typed(re.sub("[^0-9.-]", "", row["price"] or ""), "float")
         row["parcel_num"] = next(map(float, re.findall("[0-9]+", row["parcel"] or "")), None)
@@ -90,7 +109,9 @@ def test_files_are_cleaned_into_csv_with_reports(spark, any_dir, folder):
         mean = fmean(numbers) if numbers else None
         for row in rows.values():
             row[name] = mean if plain.finite(row[name]) is None else row[name]
-    shown = ("account", "home_branch", "visits", "is_active", "price", "parcel", "parcel_num", "url", "birthday")
+    shown = (
+        "account", "home_branch", "visits", "is_active", "price", "parcel", "parcel_num", "url", "birthday"
+    )
     parts = {key: [] if row["birthday"] is None else row["birthday"].split("-") for key, row in rows.items()}
     expected = [
         (*key, *(row[name] for name in shown), balance, row[balance], *(parts[key] + [None] * 3)[:3])
@@ -106,5 +127,9 @@ def test_files_are_cleaned_into_csv_with_reports(spark, any_dir, folder):
         assert header[0] == "account" and header[-1] == f"birthday_part{widest - 1}"
         n_written += len(records)
     assert n_written == len(expected)
-    assert {row["n_rows"] for row in rows_of(spark.read.parquet(f"{folder}/reports/overview_after"))} == {len(expected)}
-    assert {"duplicates", "missing", "negatives", "outliers"} < {path.name for path in Path(folder, "reports").iterdir()}
+    assert {
+        row["n_rows"] for row in rows_of(spark.read.parquet(f"{folder}/reports/overview_after"))
+    } == {len(expected)}
+    assert {"duplicates", "missing", "negatives", "outliers"} < {
+        path.name for path in Path(folder, "reports").iterdir()
+    }

@@ -34,7 +34,9 @@ def test_a_median_between_opposite_infinities_fills_nothing(spark):
 def test_the_lowest_of_the_commonest_values_wins(spark):
     rows = [(10.0, "b", True, None), (2.0, "B", False, None), (None, None, None, None)]
     df = table(spark, "x double, word string, flag boolean, unused string", rows)
-    assert_rows(imputation.fill_mode(df, df.columns), [(10.0, "b", True, "UNK"), *[(2.0, "B", False, "UNK")] * 2])
+    assert_rows(
+        imputation.fill_mode(df, df.columns), [(10.0, "b", True, "UNK"), *[(2.0, "B", False, "UNK")] * 2]
+    )
 
 
 def test_unknown_methods_are_refused(spark):
@@ -42,13 +44,23 @@ def test_unknown_methods_are_refused(spark):
         imputation.fill_sequences(numbers(spark), {"x": "sideways"}, "id")
 
 
-@pytest.mark.parametrize("max_moments", [iterative.MAX_PATTERN_MOMENTS, 0], ids=["by pattern", "pass by pass"])
+@pytest.mark.parametrize(
+    "max_moments", [iterative.MAX_PATTERN_MOMENTS, 0], ids=["by pattern", "pass by pass"]
+)
 @pytest.mark.parametrize("offset", [0, 300], ids=["many sweeps", "early stop"])
 def test_chained_regressions_match_a_fit_on_the_rows(spark, monkeypatch, max_moments, offset):
     monkeypatch.setattr(iterative, "MAX_PATTERN_MOMENTS", max_moments)
     chance = np.random.default_rng(0)
-    matrix = np.column_stack([offset + chance.normal(size=(200, 3)) @ chance.normal(size=(3, 3)), np.full((200, 2), 0.1)])
+    matrix = np.column_stack(
+        [offset + chance.normal(size=(200, 3)) @ chance.normal(size=(3, 3)), np.full((200, 2), 0.1)]
+    )
     matrix[chance.random(matrix.shape) < [0.3, 0.1, 0.2, 0.1, 1.0]] = np.nan
-    df = table(spark, "id long, a double, b double, c double, constant double, empty double", [(no, *row) for no, row in enumerate(matrix)])
-    expected = [(no, *map(plain.finite, row)) for no, row in enumerate(plain.chained_regressions(matrix, 4).tolist())]
+    df = table(
+        spark,
+        "id long, a double, b double, c double, constant double, empty double",
+        [(no, *row) for no, row in enumerate(matrix)],
+    )
+    expected = [
+        (no, *map(plain.finite, row)) for no, row in enumerate(plain.chained_regressions(matrix, 4).tolist())
+    ]
     assert_rows(iterative.fill_iterative(df, key="id", max_sweeps=4), expected, 1e-6)

@@ -18,13 +18,16 @@ from tablewright.operators import inference, tokenization
 from tablewright.operators.mapping import map_batches
 from tablewright.operators.training import Trainer
 from tablewright.queries import scoring
+from tests import plain
 from tests.support import assert_rows, rows_of, table, values
 
 
 def scrambled_texts(count: int) -> list[str]:
     """Made-up runs of letters, marks, spaces, invisible characters and special tokens."""
     chance = random.Random(0)
-    pieces = [*"aeflo  'Ss.#[]É水😀İß$\t\n\r\x00\x0b\x85\xa0\xad\u0301\u200b\u3000\ufffd", "theol", *SPECIAL_TOKENS]
+    pieces = [
+        *"aeflo  'Ss.#[]É水😀İß$\t\n\r\x00\x0b\x85\xa0\xad\u0301\u200b\u3000\ufffd", "theol", *SPECIAL_TOKENS
+    ]
     return ["".join(chance.choices(pieces, k=chance.randrange(25))) for _ in range(count)]
 
 
@@ -36,7 +39,11 @@ def tiny_vocabulary() -> Vocabulary:
 
 def test_word_pieces_match_the_plain_tokenizer_on_scrambled_text(spark, data_dir, stored_model):
     samples = scrambled_texts(5000)
-    tokenized = tokenization.tokenize(table(spark, "id long, text string", enumerate(samples)), "text", ModelCatalog(spark, data_dir).tokenizer)
+    tokenized = tokenization.tokenize(
+        table(spark, "id long, text string", enumerate(samples)),
+        "text",
+        ModelCatalog(spark, data_dir).tokenizer,
+    )
     assert values(tokenized, "tokens") == [stored_model.tokenize(sample) for sample in samples]
 
 
@@ -47,7 +54,9 @@ def test_a_tokenizer_file_gives_the_ids_of_a_direct_call(spark, name):
     tokenizer = FileTokenizer(spark, path, {"[CLS]": 60_000, "[SEP]": 60_001})
     df = table(spark, "id long, text string", enumerate(samples)).coalesce(2)
     assert values(tokenization.tokenize(df, "text", tokenizer), "tokens") == [one.tokens for one in direct]
-    assert values(tokenization.encode(df, "text", tokenizer, 6), "input_ids") == [[60_000, *one.ids[:4], 60_001] for one in direct]
+    assert values(
+        tokenization.encode(df, "text", tokenizer, 6), "input_ids"
+    ) == [[60_000, *one.ids[:4], 60_001] for one in direct]
 
 
 def test_the_longer_side_of_a_pair_gets_the_odd_token(spark):
@@ -57,7 +66,9 @@ def test_the_longer_side_of_a_pair_gets_the_odd_token(spark):
 
 
 def test_ids_may_have_gaps_and_ties_go_to_the_lower_id(spark, tiny_vocabulary):
-    tokenizer, df = SubwordTokenizer(tiny_vocabulary), table(spark, "id long, text string", [(0, "ABB c [MASK]")])
+    tokenizer, df = SubwordTokenizer(tiny_vocabulary), table(
+        spark, "id long, text string", [(0, "ABB c [MASK]")]
+    )
     assert values(tokenization.tokenize(df, "text", tokenizer), "token_ids") == [[-4, 2**40, 2**40, 3, 50]]
     filled = inference.fill_mask(df, "id", "text", F.lit(99), tokenizer, text.mask_filler(tiny_vocabulary))
     assert values(filled, "token_id", "rank_no") == tiny_vocabulary.ids.tolist()
@@ -66,7 +77,9 @@ def test_ids_may_have_gaps_and_ties_go_to_the_lower_id(spark, tiny_vocabulary):
 def test_generation_ends_when_candidates_run_out(spark, tiny_vocabulary):
     model = text.text_generator(tiny_vocabulary, Layer(("x", "y"), np.zeros(2), np.eye(2)))
     df, lengths = table(spark, "id long, text string", [(0, "a")]), (F.lit(5), F.lit(2**31 - 1))
-    generated = inference.generate(df, "id", "text", F.lit(3), lengths, SubwordTokenizer(tiny_vocabulary), model)
+    generated = inference.generate(
+        df, "id", "text", F.lit(3), lengths, SubwordTokenizer(tiny_vocabulary), model
+    )
     assert values(generated, "generated_text", "sequence_no") == ["ab", "##b a", ""]
 
 
@@ -83,8 +96,12 @@ def test_a_model_sees_bounded_batches_without_nulls(spark, batch_size):
 
 def test_a_supplied_model_replaces_the_stored_one(spark, data_dir):
     certain = Model(lambda: lambda ids: pa.array([[0.0, 99.0]] * len(ids)), "array<double>", ("no", "yes"))
-    scored = scoring.classify_prompts(spark, data_dir, ModelCatalog(spark, data_dir, {"sentiment-analysis": certain}))
-    assert all((row["label_name"] == "yes") == (row["task"] == "sentiment-analysis") for row in rows_of(scored))
+    scored = scoring.classify_prompts(
+        spark, data_dir, ModelCatalog(spark, data_dir, {"sentiment-analysis": certain})
+    )
+    assert all(
+        (row["label_name"] == "yes") == (row["task"] == "sentiment-analysis") for row in rows_of(scored)
+    )
 
 
 def test_a_batch_function_must_answer_every_row(spark):
@@ -100,9 +117,15 @@ def test_loading_from_a_missing_folder_is_an_error(spark, folder):
 def test_the_baselines_find_and_describe_drawn_boxes(spark):
     picture = np.full((12, 16, 3), 255, np.uint8)
     picture[2:5, 1:4], picture[3:9, 8:14] = (230, 30, 30), (40, 70, 230)
-    df = table(spark, "id long, payload binary, prompt string", [(0, b"P6\n16 12\n255\n" + picture.tobytes(), "I see"), (1, b"P6", None)])
+    df = table(
+        spark,
+        "id long, payload binary, prompt string",
+        [(0, b"P6\n16 12\n255\n" + picture.tobytes(), "I see"), (1, b"P6", None)],
+    )
     boxes, unreadable = values(df.withColumn("boxes", media.contrast_detector()("payload")), "boxes")
-    assert [tuple(box.values()) for box in boxes] == [("red object", 1, 1, 2, 3, 4), ("blue object", 1, 8, 3, 13, 8)]
+    assert [tuple(box.values()) for box in boxes] == [
+        ("red object", 1, 1, 2, 3, 4), ("blue object", 1, 8, 3, 13, 8)
+    ]
     assert unreadable is None
     captions = values(df.withColumn("caption", media.colour_captioner()("payload", "prompt")), "caption")
     assert captions == ["I see a red object and a blue object on a white background", None]
@@ -117,7 +140,9 @@ def test_synthesized_tones_are_transcribed_back(spark):
 def test_training_resumes_after_the_last_complete_epoch(spark, folder, monkeypatch):
     chance = random.Random(0)
     rows = [([chance.gauss(label, 1), chance.random()], label) for label in [0, 1] * 50]
-    train, trainer = table(spark, "features array<double>, label_no int", rows), Trainer([2, 2], steps_per_epoch=2)
+    train, trainer = table(
+        spark, "features array<double>, label_no int", rows
+    ), Trainer([2, 2], steps_per_epoch=2)
     unbroken = dict(trainer.epochs(train, 3))[3]
     list(trainer.epochs(train, 1, folder))
     # A checkpoint that was cut off while being written; its content is made up.
@@ -129,3 +154,13 @@ def test_training_resumes_after_the_last_complete_epoch(spark, folder, monkeypat
     resumed = dict(trainer.epochs(train.repartition(3), 3, folder))[3]
     assert len(fits) == 2
     assert resumed.weights.toArray() == pytest.approx(unbroken.weights.toArray(), abs=1e-9)
+
+
+def test_tasks_that_share_a_job_keep_their_own_models(spark, awkward_dir):
+    echo = Model(lambda: lambda ids, *_: ids, "array<long>")
+    generated = scoring.generate_text(
+        spark, awkward_dir, ModelCatalog(spark, awkward_dir, {"translation": echo})
+    )
+    longer_than_allowed = {row["request_id"] for row in rows_of(generated) if len(row["token_ids"]) > 6}
+    translations = {row["request_id"] for row in plain.requests(awkward_dir, "translation")}
+    assert longer_than_allowed and longer_than_allowed <= translations

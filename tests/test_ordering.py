@@ -16,7 +16,10 @@ from tests.support import assert_rows, plan_of, rows_of, table, values
 def gappy(spark):
     chance = random.Random(0)
     groups = [None, "", "é", *map(str, range(20)), *["hot"] * 15]
-    rows = [(no * 7919 % 1009 - 500, chance.choice(groups), chance.choice([None] * 25 + [no])) for no in range(1000)]
+    rows = [
+        (no * 7919 % 1009 - 500, chance.choice(groups), chance.choice([None] * 25 + [no]))
+        for no in range(1000)
+    ]
     return table(spark, "id long, `the.group` string, value long", rows)
 
 
@@ -44,7 +47,9 @@ def test_ranges_add_up_to_a_plain_window(gappy, monkeypatch, partition_by, n_par
 
 def test_misleading_sample_keys_do_not_change_the_result(spark, gappy):
     expected = rows_of(number_rows(gappy, "id", partition_by="the.group"))
-    for keys_like in (gappy.limit(0), gappy.withColumn("id", F.lit(0)), gappy.withColumn("id", F.col("id") * 50)):
+    for keys_like in (
+        gappy.limit(0), gappy.withColumn("id", F.lit(0)), gappy.withColumn("id", F.col("id") * 50)
+    ):
         assert_rows(number_rows(gappy, "id", partition_by="the.group", keys_like=keys_like), expected)
 
 
@@ -52,8 +57,11 @@ def test_a_dominant_group_with_one_timestamp_is_spread_over_tasks(spark):
     moment = F.lit(datetime(2025, 1, 1, 0, 0, 0, 123456)).cast("timestamp_ntz")
     df = spark.range(100_000).select("id", F.least("id", F.lit(10_000)).alias("station"), moment.alias("at"))
     numbered = number_rows(df, ["at", "id"], partition_by="station")
-    sizes = [row["count"] for row in rows_of(numbered.groupBy(F.spark_partition_id()).agg(F.count("row_no").alias("count")))]
-    assert max(sizes) < 1.5 * 100_000 / ordering.range_count(df, 100_000)
+    sizes = [
+        row["count"]
+        for row in rows_of(numbered.groupBy(F.spark_partition_id()).agg(F.count("row_no").alias("count")))
+    ]
+    assert max(sizes) < 1.5 * 100_000 / ordering.range_count(spark, 100_000)
 
 
 def test_nothing_is_sorted_in_a_single_partition(gappy):

@@ -35,12 +35,18 @@ def test_quantiles_are_exact_however_often_bins_are_narrowed(spark, monkeypatch,
     for name, found in exact_quantiles(df, list(COLUMNS), PROBABILITIES).items():
         n_values, expected = expected_for(name)
         assert found.n_values == n_values
-        assert list(found.values) == [value and pytest.approx(value, rel=1e-15, abs=1e-320) for value in expected]
+        assert list(found.values) == [
+            value and pytest.approx(value, rel=1e-15, abs=1e-320) for value in expected
+        ]
 
 
 def test_quantiles_by_group_are_exact(spark):
     groups = {None if name == "single" else name: name for name in COLUMNS}
-    df = table(spark, "n string, total double", [(group, value) for group, name in groups.items() for value in COLUMNS[name]])
+    df = table(
+        spark,
+        "n string, total double",
+        [(group, value) for group, name in groups.items() for value in COLUMNS[name]],
+    )
     expected = [(group, "total", *expected_for(name)) for group, name in groups.items() if name != "nothing"]
     assert_rows(quantiles_by_group(df, ["total"], "n", PROBABILITIES), expected, 1e-15)
 

@@ -1,24 +1,38 @@
 """Every ready-made query that has SQL beside it returns what DuckDB computes from that SQL."""
 
-import inspect
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
-from pkgutil import iter_modules
+from importlib.util import find_spec
 
+import pyarrow as pa
 import pytest
 
-from tablewright import queries
+from tablewright.queries.catalog import ready_made_queries
 from tests.support import assert_matches_sql
 
+QUERIES = ready_made_queries()
 
-def queries_with_sql():
-    for found in iter_modules(queries.__path__, f"{queries.__name__}."):
-        if found.name.endswith("_sql"):
-            statements, jobs = import_module(found.name), import_module(found.name.removesuffix("_sql"))
-            for name, query in inspect.getmembers(jobs, inspect.isfunction):
-                if query.__module__ == jobs.__name__ and hasattr(statements, name.upper()):
-                    yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
+def sql_beside(name: str) -> str | None:
+    module = f"{QUERIES[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
-@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, any_dir, query, sql):
-    assert_matches_sql(query(spark, any_dir), any_dir, sql)
+
+@pytest.fixture(scope="module")
+def results(request, spark, any_dir):
+    """Runs the selected queries side by side, since on small tables each keeps barely one core busy."""
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, any_dir).toArrow()
+
+    selected = [
+        item.callspec.params["name"] for item in request.session.items if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", list(filter(sql_beside, QUERIES)))
+def test_query_matches_its_sql(results, any_dir, name):
+    assert_matches_sql(results[name].result(), any_dir, sql_beside(name))

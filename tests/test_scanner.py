@@ -27,7 +27,9 @@ def shop(spark):
         (11.0, "Kyiv", "plain"),
         (13.0, "Riga", "plain"),
     ]
-    return table(spark, "id long, amount double, city string, note string", [(no, *row) for no, row in enumerate(rows)])
+    return table(
+        spark, "id long, amount double, city string, note string", [(no, *row) for no, row in enumerate(rows)]
+    )
 
 
 def test_each_rule_reports_its_cause_and_suggestion(shop):
@@ -83,9 +85,13 @@ def test_the_highest_accepted_rule_wins_even_with_a_null(shop):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
-def test_direct_repair_equals_applying_all_issues_group_by_group(spark, awkward_dir, monkeypatch, broadcast_bytes):
+def test_direct_repair_equals_applying_all_issues_group_by_group(
+    spark, awkward_dir, monkeypatch, broadcast_bytes
+):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    rows = read_table(spark, awkward_dir, "account_rows").select("row_id", "account", "checking", "is_active", "price")
+    rows = read_table(spark, awkward_dir, "account_rows").select(
+        "row_id", "account", "checking", "is_active", "price"
+    )
     scanner = Scanner("row_id", by=("account",))
     repaired = scanner.repair_all(rows).drop("n_issues")
     assert_rows(repaired, rows_of(apply_fixes(rows, scanner.scan(rows), "row_id").drop("n_fixed")))

@@ -14,7 +14,11 @@ MEDIA_LAYERS = {"image-classification": "picture", "audio-classification": "soun
 
 
 def payloads(data_dir: str) -> dict[str, bytes]:
-    return {file["media_path"]: file["payload"] for file in stored_rows(data_dir, "media_files") if file["payload"]}
+    return {
+        file["media_path"]: file["payload"]
+        for file in stored_rows(data_dir, "media_files")
+        if file["payload"]
+    }
 
 
 def has_valid_lengths(settings: dict) -> bool:
@@ -25,7 +29,9 @@ def has_valid_lengths(settings: dict) -> bool:
 def test_prompts_get_their_best_label_at_rest_and_as_a_stream(spark, any_dir, stored_model):
     expected, daily = [], {}
     for row in plain.prompts(any_dir, *TEXT_LAYERS):
-        label, score = stored_model.best(TEXT_LAYERS[row["task"]], stored_model.mean(stored_model.encode(row["prompt"])))
+        label, score = stored_model.best(
+            TEXT_LAYERS[row["task"]], stored_model.mean(stored_model.encode(row["prompt"]))
+        )
         expected.append((row["request_id"], row["task"], label, score))
         daily.setdefault((row["sent_at"].date(), row["task"], label), []).append(score)
     assert_rows(scoring.classify_prompts(spark, any_dir), expected)
@@ -38,7 +44,9 @@ def test_hidden_states_mix_in_their_neighbours(spark, any_dir, stored_model):
     for row in plain.prompts(any_dir, "feature-extraction"):
         tokens = stored_model.encode(row["prompt"])
         hidden = [
-            stored_model.embedding[token] + stored_model.total(tokens[max(at - 1, 0) : at] + tokens[at + 1 : at + 2]) / 2
+            stored_model.embedding[token] + stored_model.total(
+                tokens[max(at - 1, 0) : at] + tokens[at + 1 : at + 2]
+            ) / 2
             for at, token in enumerate(tokens)
         ]
         pooled = np.tanh(stored_model.layer("pooler", hidden[0]))
@@ -51,7 +59,9 @@ def test_candidate_labels_are_ranked(spark, any_dir, stored_model):
     for row in plain.prompts(any_dir, "zero-shot-classification"):
         if row["candidate_labels"] is not None:
             labels = row["candidate_labels"].split(", ")
-            prompt, *vectors = (stored_model.mean(stored_model.tokenize(text)) for text in [row["prompt"], *labels])
+            prompt, *vectors = (
+                stored_model.mean(stored_model.tokenize(text)) for text in [row["prompt"], *labels]
+            )
             logits = np.array([prompt @ vector for vector in vectors])
             for rank_no, no in enumerate(np.argsort(-logits, kind="stable").tolist(), start=1):
                 expected.append((row["request_id"], no, labels[no], plain.softmax(logits)[no], rank_no))
@@ -61,16 +71,22 @@ def test_candidate_labels_are_ranked(spark, any_dir, stored_model):
 def test_every_mask_gets_its_likeliest_tokens(spark, any_dir, stored_model):
     expected = []
     for row in plain.prompts(any_dir, "fill-mask"):
-        tokens, prompt, top_k = stored_model.encode(row["prompt"], None), row["prompt"], row["settings"].get("top_k")
+        tokens, prompt, top_k = stored_model.encode(
+            row["prompt"], None
+        ), row["prompt"], row["settings"].get("top_k")
         in_text = [at for at in range(len(prompt)) if prompt.startswith("[MASK]", at)]
         for mask_no, at in enumerate(at for at, token in enumerate(tokens) if token == "[MASK]"):
             logits = stored_model.all_embeddings @ stored_model.total([tokens[at - 1], tokens[at + 1]])
             best = np.argsort(-logits, kind="stable")[: 5 if top_k is None else max(top_k, 0)]
             for rank_no, no in enumerate(best, start=1):
                 token = stored_model.all_tokens[no]
-                filled = prompt[: in_text[mask_no]] + token.removeprefix("##") + prompt[in_text[mask_no] + 6 :]
+                filled = prompt[: in_text[mask_no]] + token.removeprefix("##") + prompt[
+                    in_text[mask_no] + 6 :
+                ]
                 score = plain.softmax(logits)[no]
-                expected.append((row["request_id"], mask_no, rank_no, stored_model.id[token], token, score, filled))
+                expected.append(
+                    (row["request_id"], mask_no, rank_no, stored_model.id[token], token, score, filled)
+                )
     assert_rows(scoring.fill_mask_top_k(spark, any_dir), expected)
 
 
@@ -86,7 +102,9 @@ def test_entities_are_tagged_and_merged_on_request(spark, any_dir, stored_model)
                 runs.append([at, at, tag[2:] if is_grouped else tag])
         for first, last, entity in runs:
             score = np.mean([score for _, score in tags[first : last + 1]])
-            expected.append((row["request_id"], first, last, entity, plain.joined(tokens[first : last + 1]), score))
+            expected.append(
+                (row["request_id"], first, last, entity, plain.joined(tokens[first : last + 1]), score)
+            )
     assert_rows(scoring.tag_entities(spark, any_dir), expected)
 
 
@@ -96,9 +114,15 @@ def test_the_answer_is_the_best_of_all_spans(spark, any_dir, stored_model):
         question, passage = (stored_model.tokenize(row[name] or "") for name in ("question", "passage"))
         if question and passage:
             asked = stored_model.mean(question)
-            logits = np.array([stored_model.layer("span", stored_model.embedding[token] * asked) for token in passage])
+            logits = np.array(
+                [stored_model.layer("span", stored_model.embedding[token] * asked) for token in passage]
+            )
             starts, ends = plain.softmax(logits[:, 0]), plain.softmax(logits[:, 1])
-            spans = [(start, end) for start in range(len(passage)) for end in range(start, min(start + 15, len(passage)))]
+            spans = [
+                (start, end)
+                for start in range(len(passage))
+                for end in range(start, min(start + 15, len(passage)))
+            ]
             loss, start, end = min((-starts[start] * ends[end], start, end) for start, end in spans)
             expected.append((row["request_id"], start, end, plain.joined(passage[start : end + 1]), -loss))
     assert_rows(scoring.answer_questions(spark, any_dir), expected)
@@ -108,7 +132,9 @@ def test_sequences_grow_token_by_token(spark, any_dir, stored_model):
     def sequence(prompt: list[str], sequence_no: int, settings: dict) -> list[str]:
         made = []
         while len(made) < settings["max_length"]:
-            scores = stored_model.all_embeddings @ stored_model.layer("next_token", stored_model.total((prompt + made)[-4:]))
+            scores = stored_model.all_embeddings @ stored_model.layer(
+                "next_token", stored_model.total((prompt + made)[-4:])
+            )
             barred = {*made, *plain.SPECIAL} - ({"[SEP]"} if len(made) >= settings["min_length"] else set())
             ranked = [stored_model.all_tokens[no] for no in np.argsort(-scores, kind="stable").tolist()]
             token = [token for token in ranked if token not in barred][0 if made else sequence_no - 1]
@@ -122,7 +148,9 @@ def test_sequences_grow_token_by_token(spark, any_dir, stored_model):
         if has_valid_lengths(row["settings"]) and (prompt := stored_model.tokenize(row["prompt"])):
             for sequence_no in range(1, row["settings"]["num_sequences"] + 1):
                 tokens = sequence(prompt, sequence_no, row["settings"])
-                expected.append((row["request_id"], sequence_no, stored_model.ids(tokens), plain.joined(tokens)))
+                expected.append(
+                    (row["request_id"], sequence_no, stored_model.ids(tokens), plain.joined(tokens))
+                )
     assert_rows(scoring.generate_text(spark, any_dir), expected)
 
 
@@ -142,13 +170,18 @@ def test_images_pass_through_the_stored_network(spark, any_dir, stored_model):
         side, maps = planes.shape[1] - 4, []
         for unit in stored_model.units[layer]:
             terms = np.ndenumerate(unit["weights"].reshape(-1, 5, 5))
-            maps.append(unit["bias"] + sum(weight * planes[c, y : y + side, x : x + side] for (c, y, x), weight in terms))
+            maps.append(
+                unit["bias"]
+                + sum(weight * planes[c, y : y + side, x : x + side] for (c, y, x), weight in terms)
+            )
         active = np.maximum(maps, 0)
         return np.max([active[:, y::2, x::2] for y in (0, 1) for x in (0, 1)], axis=0)
 
     names, expected = ["plane", "car", "bird", "cat", "deer", "dog", "frog", "horse", "ship", "truck"], []
     for image in plain.readable_images(any_dir):
-        scaled = (np.reshape(image["pixels"], (32, 32, 3)) / 255 - [0.4914, 0.4822, 0.4465]) / [0.2470, 0.2435, 0.2616]
+        scaled = (
+            np.reshape(image["pixels"], (32, 32, 3)) / 255 - [0.4914, 0.4822, 0.4465]
+        ) / [0.2470, 0.2435, 0.2616]
         vector = block(block(np.moveaxis(scaled, 2, 0), "conv1"), "conv2").ravel()
         for layer in ("fc1", "fc2"):
             vector = np.maximum(stored_model.layer(layer, vector), 0)
@@ -163,7 +196,9 @@ def test_cut_prompts_are_scored_and_reported(spark, any_dir, stored_model, folde
     for row in rows:
         tokens = stored_model.encode(row["prompt"][:1000], 126)
         logits = stored_model.layer("sentiment", stored_model.mean(tokens))
-        for label, logit, probability in zip(stored_model.labels("sentiment"), logits, plain.softmax(logits), strict=True):
+        for label, logit, probability in zip(
+            stored_model.labels("sentiment"), logits, plain.softmax(logits), strict=True
+        ):
             expected.append((row["request_id"], label, len(tokens), logit, probability))
     assert_rows(scoring.score_prompts_and_save_model(spark, any_dir, f"{folder}/new"), expected)
     cut = [(row["request_id"], len(row["prompt"])) for row in rows if len(row["prompt"]) > 1000]
@@ -176,12 +211,22 @@ def test_documents_are_scored_from_the_saved_model(spark, any_dir, stored_model)
         if row["text"] is not None:
             logits = stored_model.layer("topic", stored_model.mean(stored_model.encode(row["text"])))
             for no, label in enumerate(stored_model.labels("topic")):
-                expected.append((row["doc_id"], label, logits[no], plain.softmax(logits)[no], no == int(logits.argmax())))
+                expected.append(
+                    (row["doc_id"], label, logits[no], plain.softmax(logits)[no], no == int(logits.argmax()))
+                )
     assert_rows(scoring.score_with_saved_model(spark, any_dir), expected)
 
 
 def judge_request(row: dict, files: dict[str, bytes]) -> tuple[str | None, str]:
-    text_tasks = (*GENERATION, *TEXT_LAYERS, "zero-shot-classification", "feature-extraction", "ner", "fill-mask", "question-answering")
+    text_tasks = (
+        *GENERATION,
+        *TEXT_LAYERS,
+        "zero-shot-classification",
+        "feature-extraction",
+        "ner",
+        "fill-mask",
+        "question-answering",
+    )
     modalities = {
         **dict.fromkeys(text_tasks, "Text"),
         **dict.fromkeys(("image-to-text", "image-classification", "object-detection"), "Image"),
@@ -208,7 +253,9 @@ def judge_request(row: dict, files: dict[str, bytes]) -> tuple[str | None, str]:
 
 def test_requests_are_validated_and_routed(spark, any_dir):
     files = payloads(any_dir)
-    expected = [(row["request_id"], row["task"], *judge_request(row, files)) for row in plain.requests(any_dir)]
+    expected = [
+        (row["request_id"], row["task"], *judge_request(row, files)) for row in plain.requests(any_dir)
+    ]
     assert_rows(scoring.run_task_requests(spark, any_dir), expected)
 
 
@@ -216,7 +263,11 @@ def test_a_rerun_leaves_one_result_per_ready_request(spark, awkward_dir, folder)
     scoring.run_task_requests(spark, awkward_dir, folder)
     ready = scoring.run_task_requests(spark, awkward_dir, folder).where("status = 'ready'")
     assert len(list(Path(folder, "results").iterdir())) == 12
-    own_queries = {"ner": scoring.tag_entities, "translation": scoring.generate_text, "audio-classification": scoring.classify_media}
+    own_queries = {
+        "ner": scoring.tag_entities,
+        "translation": scoring.generate_text,
+        "audio-classification": scoring.classify_media,
+    }
     for task, query in own_queries.items():
         ids = {row["request_id"] for row in rows_of(ready) if row["task"] == task}
         expected = [row for row in rows_of(query(spark, awkward_dir)) if row["request_id"] in ids]
@@ -233,8 +284,13 @@ def test_baseline_media_jobs_answer_every_request(spark, any_dir):
     ]
     for query, result, tasks in jobs:
         rows = rows_of(query(spark, any_dir))
-        assert {row["request_id"] for row in rows} == {row["request_id"] for row in plain.requests(any_dir, *tasks)}
+        assert {row["request_id"] for row in rows} == {
+            row["request_id"] for row in plain.requests(any_dir, *tasks)
+        }
         assert all(row[result] is None for row in rows if row["media_path"] not in files)
-    spoken = {row["request_id"]: row["payload"] and row["payload"][:4] for row in rows_of(scoring.synthesize_speech(spark, any_dir))}
+    spoken = {
+        row["request_id"]: row["payload"] and row["payload"][:4]
+        for row in rows_of(scoring.synthesize_speech(spark, any_dir))
+    }
     asked = plain.requests(any_dir, "text-to-speech")
     assert spoken == {row["request_id"]: None if row["prompt"] is None else b"RIFF" for row in asked}

@@ -19,7 +19,9 @@ def scrambled_payloads(count: int) -> list[bytes]:
     chance = random.Random(0)
     pieces = ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "é", "\u0a0a", ";", "\\"]
     return [
-        ("a,b,c\n" + "".join(chance.choices(pieces, k=chance.randrange(120)))).encode(chance.choice(["utf-8", "utf-16"]))
+        (
+            "a,b,c\n" + "".join(chance.choices(pieces, k=chance.randrange(120)))
+        ).encode(chance.choice(["utf-8", "utf-16"]))
         for _ in range(count)
     ]
 
@@ -27,22 +29,34 @@ def scrambled_payloads(count: int) -> list[bytes]:
 @pytest.mark.parametrize("block_bytes", [2, 14, 64, 1 << 20])
 def test_records_are_the_same_however_files_are_cut_into_blocks(spark, tmp_path, block_bytes):
     expected = []
-    for no, payload in enumerate([file["payload"] for file in odd_rows.delimited_files()] + scrambled_payloads(150)):
+    for no, payload in enumerate(
+        [file["payload"] for file in odd_rows.delimited_files()] + scrambled_payloads(150)
+    ):
         (tmp_path / f"{no}.csv").write_bytes(payload)
         file = plain.DelimitedFile(payload)
-        records = [(record_no, fields if is_sound else None) for record_no, (fields, is_sound) in enumerate(file.records)]
+        records = [
+            (record_no, fields if is_sound else None)
+            for record_no, (fields, is_sound) in enumerate(file.records)
+        ]
         expected += [(f"{no}.csv", file.names, *record) for record in records or [(None, None)] if payload]
     records = delimited.read_records(spark, str(tmp_path), block_bytes)
-    assert_rows(records.select("file_path", "column_names", "record_no", F.when(F.isnull("defect"), F.col("fields"))), expected)
+    assert_rows(
+        records.select("file_path", "column_names", "record_no", F.when(F.isnull("defect"), F.col("fields"))),
+        expected,
+    )
 
 
 def test_one_schema_is_inferred_across_encodings_and_delimiters(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("N,Is On,Town\n1,true,Orléans\n".encode("latin-1"))
     (tmp_path / "b.csv").write_bytes("town;n;Clerk No.\nNA;2.5;7\n".encode("utf-16"))
     loaded = delimited.read_delimited(spark, str(tmp_path)).drop("reason", "raw_record")
-    assert loaded.dtypes[2:] == [("n", "double"), ("is_on", "boolean"), ("town", "string"), ("clerk_no.", "bigint")]
+    assert loaded.dtypes[2:] == [
+        ("n", "double"), ("is_on", "boolean"), ("town", "string"), ("clerk_no.", "bigint")
+    ]
     assert_rows(loaded, [("a.csv", 0, 1.0, True, "Orléans", None), ("b.csv", 0, 2.5, None, None, 7)])
-    assert_rows(delimited.read_delimited(spark, str(tmp_path / "a.csv"), "n int"), [("a.csv", 0, 1, None, None)])
+    assert_rows(
+        delimited.read_delimited(spark, str(tmp_path / "a.csv"), "n int"), [("a.csv", 0, 1, None, None)]
+    )
 
 
 def test_rejected_records_keep_their_text_and_reason(spark, tmp_path):
@@ -69,7 +83,9 @@ def test_csv_gives_back_what_was_written(spark, folder, keep_empty_text):
     chance = random.Random(1)
     symbols = ['"', ",", "\n", "\r", "\\", " ", "#", "a", "\t", "\x00", "\ufeff", " "]
     scrambled = ["".join(chance.choices(symbols, k=chance.randrange(5))) for _ in range(3000)]
-    rows = [(text, chance.choice([None, -INF, INF, 1e-7, 0.1 + 0.2]), text) for text in odd_rows.TEXTS + scrambled]
+    rows = [
+        (text, chance.choice([None, -INF, INF, 1e-7, 0.1 + 0.2]), text) for text in odd_rows.TEXTS + scrambled
+    ]
     df = table(spark, "first string, x double, last string", rows)
     write_csv(df, f"{folder}/out", keep_empty_text=keep_empty_text)
     expected = rows if keep_empty_text else [(text or None, x, text or None) for text, x, _ in rows]
@@ -84,7 +100,9 @@ def test_csv_keeps_the_null_rows_of_a_single_column_and_replaces_on_request(spar
 
 
 def test_a_split_is_read_from_its_own_folder_or_named_path(spark, folder):
-    write_splits(table(spark, "n int, split_name string", [(1, "train"), (2, "007")]), f"{folder}/set", "json")
+    write_splits(
+        table(spark, "n int, split_name string", [(1, "train"), (2, "007")]), f"{folder}/set", "json"
+    )
     picked = get_split(read_splits(spark, f"{folder}/set", "n int", "json"), "007")
     assert_rows(picked, [(2, "007")])
     assert "PartitionFilters: []" not in plan_of(picked)
@@ -97,7 +115,9 @@ def test_a_keyed_table_upserts_deletes_and_skips_replays(spark, folder, snapshot
     stored = KeyedTable(spark, folder, StructType.fromDDL(schema), ["id"], snapshot_every=snapshot_every)
     assert stored.read().isEmpty()
     stored.create_if_absent(table(spark, schema, [(1, "a"), (2, "b"), (3, "c")]))
-    stored.merge(table(spark, schema, [(1, "new"), (2, "gone"), (4, None)]), delete_if=F.col("word") == "gone")
+    stored.merge(
+        table(spark, schema, [(1, "new"), (2, "gone"), (4, None)]), delete_if=F.col("word") == "gone"
+    )
     stored.merge(table(spark, schema, [(1, "replayed")]), version=0)
     # A merge that died leaves a folder without its marker; the content is made up.
     Path(folder, "changes", "version=1").mkdir()
@@ -108,7 +128,9 @@ def test_a_keyed_table_upserts_deletes_and_skips_replays(spark, folder, snapshot
 
 
 def test_an_older_row_never_replaces_a_newer_one_in_a_snapshot(spark, folder):
-    stored = KeyedTable(spark, folder, StructType.fromDDL("id long, at int"), ["id"], ["at"], snapshot_every=2)
+    stored = KeyedTable(
+        spark, folder, StructType.fromDDL("id long, at int"), ["id"], ["at"], snapshot_every=2
+    )
     for batch in ([(1, 5)], [(2, 5)], [(1, 4), (2, 6)]):
         stored.merge(table(spark, "id long, at int", batch))
     assert_rows(stored.read(), [(1, 5), (2, 6)])

@@ -36,7 +36,9 @@ def share_correct(rows: list[dict], predicted: str = "predicted_no", label: str
 
 
 def test_distinct_estimates_are_within_five_percent(spark, any_dir):
-    accounts, report = stored_rows(any_dir, "account_rows"), rows_of(profiling.approx_distinct_counts(spark, any_dir))
+    accounts, report = stored_rows(any_dir, "account_rows"), rows_of(
+        profiling.approx_distinct_counts(spark, any_dir)
+    )
     assert len(report) == 14
     for row in report:
         found = present(accounts, row["col_name"])
@@ -45,28 +47,39 @@ def test_distinct_estimates_are_within_five_percent(spark, any_dir):
 
 
 def test_estimated_quartiles_are_within_their_rank_error(spark, any_dir):
-    accounts, report = stored_rows(any_dir, "account_rows"), rows_of(profiling.approx_outlier_summary(spark, any_dir))
+    accounts, report = stored_rows(any_dir, "account_rows"), rows_of(
+        profiling.approx_outlier_summary(spark, any_dir)
+    )
     assert len(report) == (4 if accounts else 0)
     for row in report:
         found = sorted(filter(math.isfinite, present(accounts, row["col_name"])))
         n = len(found)
         for name, p in {"q1": 0.25, "median": 0.5, "q3": 0.75}.items():
-            assert found[max(math.floor((p - 0.001) * n) - 1, 0)] <= row[name] <= found[min(math.ceil((p + 0.001) * n), n - 1)]
+            assert found[
+                max(math.floor((p - 0.001) * n) - 1, 0)
+            ] <= row[name] <= found[min(math.ceil((p + 0.001) * n), n - 1)]
         assert row["n_values"] == n
         assert row["upper_fence"] == row["q3"] + 1.5 * (row["q3"] - row["q1"])
-        assert row["n_outliers"] == sum(not row["lower_fence"] <= value <= row["upper_fence"] for value in found)
+        assert row["n_outliers"] == sum(
+            not row["lower_fence"] <= value <= row["upper_fence"] for value in found
+        )
 
 
 def test_iterative_fill_equals_regressions_on_the_rows(spark, data_dir):
     readings = stored_rows(data_dir, "series_readings")
     matrix = np.array([[plain.finite(row[name]) for name in MEASURES] for row in readings], float)
     filled = plain.chained_regressions(matrix).round(2).tolist()
-    expected = [(row["reading_id"], int(gaps.sum()), *values) for row, gaps, values in zip(readings, np.isnan(matrix), filled, strict=True)]
+    expected = [
+        (row["reading_id"], int(gaps.sum()), *values)
+        for row, gaps, values in zip(readings, np.isnan(matrix), filled, strict=True)
+    ]
     assert_rows(imputation.fill_iterative(spark, data_dir), expected)
 
 
 def test_iterative_fill_fills_every_measure_that_has_a_value(spark, any_dir):
-    readings, filled = stored_rows(any_dir, "series_readings"), rows_of(imputation.fill_iterative(spark, any_dir))
+    readings, filled = stored_rows(any_dir, "series_readings"), rows_of(
+        imputation.fill_iterative(spark, any_dir)
+    )
     assert len(filled) == len(readings)
     for name in MEASURES:
         has_value = any(map(math.isfinite, present(readings, name)))
@@ -75,7 +88,9 @@ def test_iterative_fill_fills_every_measure_that_has_a_value(spark, any_dir):
 
 def test_the_split_has_exact_sizes(spark, any_dir):
     rows = rows_of(features.split_dataset(spark, any_dir))
-    assert sorted(row["row_id"] for row in rows) == sorted(present(stored_rows(any_dir, "account_rows"), "row_id"))
+    assert sorted(row["row_id"] for row in rows) == sorted(
+        present(stored_rows(any_dir, "account_rows"), "row_id")
+    )
     assert_exact_split(rows)
 
 
@@ -87,14 +102,21 @@ def test_the_split_is_unrelated_to_row_order(spark, data_dir):
 
 def test_labelled_specimens_become_one_hot_vectors(spark, any_dir):
     specimens = [row for row in stored_rows(any_dir, "specimens") if row["class_name"] is not None]
-    classes, vectors = sorted(set(present(specimens, "class_name"))), {row["specimen_id"]: [] for row in specimens}
+    classes, vectors = sorted(set(present(specimens, "class_name"))), {
+        row["specimen_id"]: [] for row in specimens
+    }
     for name in list(specimens[0])[2:] if specimens else []:
         found = present(specimens, name)
         categories = [[value] for value in sorted(set(found))] + [[]] * (len(found) < len(specimens))
         for row in specimens:
-            vectors[row["specimen_id"]] += [float(present([row], name) == category) for category in categories]
+            vectors[row["specimen_id"]] += [
+                float(present([row], name) == category) for category in categories
+            ]
     result = features.prepare_labelled_table(spark, any_dir)
-    expected = [(row["specimen_id"], vectors[row["specimen_id"]], classes.index(row["class_name"])) for row in specimens]
+    expected = [
+        (row["specimen_id"], vectors[row["specimen_id"]], classes.index(row["class_name"]))
+        for row in specimens
+    ]
     assert_rows(result.drop("split_name"), expected)
     assert_exact_split(rows_of(result))
 
@@ -107,21 +129,31 @@ def test_image_batches_cover_each_epoch_without_gaps(spark, any_dir):
         rows = [row for row in plan if (row["split_name"], row["epoch_no"]) == (split, epoch_no)]
         rows.sort(key=lambda row: row["position_no"])
         ids, n_seen = [row["image_id"] for row in rows], n_seen + len(rows)
-        assert [(row["position_no"], row["batch_no"]) for row in rows] == [(no, no // 4) for no in range(len(rows))]
-        assert (ids if split == "test" else sorted(ids)) == sorted(image["image_id"] for image in usable if image["split_name"] == split)
+        assert [
+            (row["position_no"], row["batch_no"]) for row in rows
+        ] == [(no, no // 4) for no in range(len(rows))]
+        assert (ids if split == "test" else sorted(ids)) == sorted(
+            image["image_id"] for image in usable if image["split_name"] == split
+        )
     assert n_seen == len(plan)
 
 
 def test_epochs_are_shuffled_independently(spark, data_root):
-    images = features.shuffle_image_batches(spark, str(data_root / "sf0.1")).where("split_name = 'train'").toPandas()
+    images = features.shuffle_image_batches(
+        spark, str(data_root / "sf0.1")
+    ).where("split_name = 'train'").toPandas()
     assert_unrelated(images.pivot(index="image_id", columns="epoch_no", values="position_no").reset_index())
     pairs = text.collate_training_batches(spark, str(data_root / "sf0.1")).drop(*text.MODEL_INPUTS).toPandas()
-    assert_unrelated(pairs.pivot(index=["pair_id", "n_tokens"], columns="epoch_no", values="position_no").reset_index())
+    assert_unrelated(
+        pairs.pivot(index=["pair_id", "n_tokens"], columns="epoch_no", values="position_no").reset_index()
+    )
 
 
 def test_the_specimen_classifier_predicts_held_out_rows(spark, data_dir, folder):
     rows = rows_of(training.train_specimen_classifier(spark, data_dir, folder))
-    assert share_correct([row for row in rows if row["split_name"] != "train"], "predicted_name", "class_name") >= 0.85
+    assert share_correct(
+        [row for row in rows if row["split_name"] != "train"], "predicted_name", "class_name"
+    ) >= 0.85
     assert spark.read.parquet(f"{folder}/reports/accuracy").count() == 3
     assert {"model", "categories", "classes"} < {path.name for path in Path(folder).iterdir()}
 
@@ -130,7 +162,9 @@ def test_the_specimen_classifier_predicts_only_classes_seen_in_training(spark, a
     rows = rows_of(training.train_specimen_classifier(spark, any_dir))
     assert len(rows) == len(present(stored_rows(any_dir, "specimens"), "class_name"))
     assert_exact_split(rows)
-    assert {row["predicted_name"] for row in rows} <= {row["class_name"] for row in rows if row["split_name"] == "train"}
+    assert {row["predicted_name"] for row in rows} <= {
+        row["class_name"] for row in rows if row["split_name"] == "train"
+    }
     assert all(0 < row["probability"] <= 1 for row in rows)
 
 
@@ -139,12 +173,18 @@ def test_the_image_classifier_predicts_held_out_images(spark, data_root, folder)
     assert share_correct(rows) >= 0.85
     losses = [loss for _, loss in sorted(spark.read.parquet(f"{folder}/reports/training_loss").collect())]
     assert len(losses) == 5 and losses == sorted(losses, reverse=True)
-    assert spark.read.parquet(f"{folder}/reports/test_accuracy").first().whole_percent == int(100 * share_correct(rows))
+    assert spark.read.parquet(
+        f"{folder}/reports/test_accuracy"
+    ).first().whole_percent == int(100 * share_correct(rows))
 
 
 def test_the_image_classifier_scores_every_usable_test_image(spark, any_dir):
     rows = rows_of(training.train_image_classifier(spark, any_dir))
-    usable = [image for image in plain.readable_images(any_dir) if image["label_no"] in range(10) and image["split_name"] == "test"]
+    usable = [
+        image
+        for image in plain.readable_images(any_dir)
+        if image["label_no"] in range(10) and image["split_name"] == "test"
+    ]
     assert sorted(present(rows, "image_id")) == sorted(present(usable, "image_id"))
     for row in rows:
         assert len(row["probabilities"]) == 10 and sum(row["probabilities"]) == pytest.approx(1)
@@ -154,23 +194,31 @@ def test_the_image_classifier_scores_every_usable_test_image(spark, any_dir):
 def test_the_pair_classifier_predicts_held_out_pairs(spark, data_dir, folder):
     rows = rows_of(training.train_pair_classifier(spark, data_dir, folder))
     assert share_correct([row for row in rows if row["label_no"] in (0, 1)]) >= 0.75
-    first, _, last = sorted(rows_of(spark.read.parquet(f"{folder}/reports/validation")), key=lambda row: row["epoch_no"])
+    first, _, last = sorted(
+        rows_of(spark.read.parquet(f"{folder}/reports/validation")), key=lambda row: row["epoch_no"]
+    )
     assert last["accuracy"] >= 0.75 and last["train_loss"] < first["train_loss"]
 
 
 def test_the_pair_classifier_scores_every_usable_test_pair(spark, any_dir):
     rows = rows_of(training.train_pair_classifier(spark, any_dir))
     assert sorted(present(rows, "pair_id")) == present(plain.whole_pairs(any_dir, "test"), "pair_id")
-    assert all(0 <= row["probability"] <= 1 and row["predicted_no"] == (row["probability"] > 0.5) for row in rows)
+    assert all(
+        0 <= row["probability"] <= 1 and row["predicted_no"] == (row["probability"] > 0.5) for row in rows
+    )
 
 
 def test_every_epoch_is_validated_on_the_whole_split(spark, any_dir):
-    train, validation = (Counter(present(plain.whole_pairs(any_dir, split), "label_no")) for split in ("train", "validation"))
+    train, validation = (
+        Counter(present(plain.whole_pairs(any_dir, split), "label_no")) for split in ("train", "validation")
+    )
     history = rows_of(training.train_pairs_by_epoch(spark, any_dir))
     assert present(history, "epoch_no") == ([1, 2, 3] if train else [])
     for row in history:
         assert (row["n_train"], row["n_validation"]) == (train[0] + train[1], validation[0] + validation[1])
-        assert (row["tp"] + row["fn"], row["n_positive"], row["fp"] + row["tn"]) == (validation[1], validation[1], validation[0])
+        assert (
+            row["tp"] + row["fn"], row["n_positive"], row["fp"] + row["tn"]
+        ) == (validation[1], validation[1], validation[0])
         assert math.isfinite(row["train_loss"] + row["validation_loss"])
 
 
@@ -178,4 +226,6 @@ def test_a_resumed_run_ends_where_an_unbroken_one_does(spark, any_dir):
     rows = rows_of(training.resume_training_after_stop(spark, any_dir))
     assert len(rows) == sum(pair["label_no"] in (0, 1) for pair in plain.whole_pairs(any_dir, "validation"))
     assert all(abs(row["probability_resumed"] - row["probability_straight"]) < 1e-6 for row in rows)
-    assert sum(abs(row["probability_resumed"] - row["probability_at_stop"]) > 1e-3 for row in rows) >= len(rows) / 2
+    assert sum(
+        abs(row["probability_resumed"] - row["probability_at_stop"]) > 1e-3 for row in rows
+    ) >= len(rows) / 2

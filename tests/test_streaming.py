@@ -42,7 +42,9 @@ def test_a_replayed_batch_and_a_restart_change_nothing(spark, awkward_dir, folde
     source, settings = read_table(spark, awkward_dir, name), settings_for(spark, awkward_dir)
 
     def run(output: str):
-        return job(spark.readStream.schema(source.schema).parquet(f"{folder}/inbox"), f"{folder}/{output}", *settings).catch_up()
+        return job(
+            spark.readStream.schema(source.schema).parquet(f"{folder}/inbox"), f"{folder}/{output}", *settings
+        ).catch_up()
 
     early, late = source.randomSplit([0.5, 0.5], seed=1)
     early.write.parquet(f"{folder}/inbox")
@@ -58,5 +60,7 @@ def test_a_replayed_batch_and_a_restart_change_nothing(spark, awkward_dir, folde
 
 def test_a_single_file_is_replayed_in_several_batches(spark, awkward_dir, folder):
     stream = replay(spark, table_path(awkward_dir, "specimens"), f"{folder}/staging")
-    assert CleanRows(stream, folder, lambda rows: rows).catch_up().count() == read_table(spark, awkward_dir, "specimens").count()
+    assert CleanRows(
+        stream, folder, lambda rows: rows
+    ).catch_up().count() == read_table(spark, awkward_dir, "specimens").count()
     assert len(list(Path(folder).glob("checkpoints/clean/commits/[0-9]"))) == 3
