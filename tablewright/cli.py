@@ -51,9 +51,13 @@ def _inspect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = ready_made_queries()[options.query]
+    if not options.output:
+        return query(spark, options.data_dir)
+    out = OutputFolder.claim(spark, options.output)
     writes_tables = "output" in inspect.signature(query).parameters
-    result = query(spark, options.data_dir, **({"output": options.output} if writes_tables else {}))
-    return OutputFolder(options.output).write("result", result) if options.output else result
+    return out.write(
+        "result", query(spark, options.data_dir, **({"output": out.root} if writes_tables else {}))
+    )
 
 
 def _assignment(argument: str) -> tuple[str, str]:

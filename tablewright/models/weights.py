@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.functions.batches import from_matrix, to_matrix
 from tablewright.runtime import collect_bounded, concurrently, small_table
 from tablewright.sources import filesystem
-from tablewright.sources.tables import read_table, table_path
+from tablewright.sources.tables import OutputFolder, read_table
 
 MAX_TOKENS = 500_000
 MAX_UNITS = 100_000
@@ -95,7 +95,7 @@ class Vocabulary:
 
 
 def save_vocabulary(spark: SparkSession, folder: str, vocabulary: Vocabulary) -> None:
-    _save_small(vocabulary.to_table(spark), folder, "vocabulary")
+    _save_small(vocabulary.to_table(spark), OutputFolder.claim(spark, folder), "vocabulary")
 
 
 def load_vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
@@ -110,6 +110,7 @@ def load_weights(spark: SparkSession, folder: str) -> dict[str, Layer]:
 
 def save_model(spark: SparkSession, folder: str, layers: dict[str, Layer], vocabulary: Vocabulary) -> None:
     """Store layers, with their label names, and their vocabulary in a folder, which is created if absent."""
+    out = OutputFolder.claim(spark, folder)
     units = [
         (name, unit_no, unit_name, layer.bias[unit_no], layer.weights[unit_no])
         for name, layer in layers.items()
@@ -117,7 +118,7 @@ def save_model(spark: SparkSession, folder: str, layers: dict[str, Layer], vocab
     ]
     concurrently(
         spark,
-        lambda: _save_small(small_table(spark, units, LAYERS_SCHEMA), folder, "model_weights"),
+        lambda: _save_small(small_table(spark, units, LAYERS_SCHEMA), out, "model_weights"),
         lambda: save_vocabulary(spark, folder, vocabulary),
     )
 
@@ -131,5 +132,5 @@ def load_model(spark: SparkSession, folder: str) -> tuple[dict[str, Layer], Voca
     return layers, vocabulary
 
 
-def _save_small(table: DataFrame, folder: str, name: str) -> None:
-    table.coalesce(1).write.mode("overwrite").parquet(table_path(folder, name))
+def _save_small(table: DataFrame, out: OutputFolder, name: str) -> None:
+    out.store(f"{name}.parquet", table.coalesce(1))

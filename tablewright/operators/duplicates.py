@@ -1,16 +1,37 @@
 """Whole-row copies. Rows are equal if they agree in all but their key; null and NaN equal each other.
 
 Everything is an aggregate, not a window: copies collapse before the shuffle, so a row that is
-repeated billions of times reaches its reducer once per input partition.
+repeated billions of times reaches its reducer once per input partition. Where the values themselves
+are not part of the result, only their ``row_digest`` is shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import Names, as_list, column, columns, data_columns, quoted
+from tablewright.functions.columns import (
+    JSON_MICROSECONDS,
+    Names,
+    as_list,
+    column,
+    column_kinds,
+    columns,
+    data_columns,
+    quoted,
+    struct_of,
+)
 from tablewright.operators.cleaning import blank_nan
 
 
+def row_digest(df: DataFrame, key: Names = ()) -> Column:
+    """The SHA-256 digest of a row's data columns: 32 bytes that stand for the row, however wide it is."""
+    # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
+    values = {
+        f"c{position}": f"nanvl({quoted(name)} + 0, NULL)" if kind == "float" else quoted(name)
+        for position, (name, kind) in enumerate(column_kinds(df, key).items())
+    }
+    return F.unhex(F.sha2(F.to_json(F.expr(struct_of(values)), JSON_MICROSECONDS), 256))
+
+
 def drop_duplicates(df: DataFrame, key: Names, subset: Names | None = None) -> DataFrame:
     """Keep, of the rows that are equal (in ``subset``, if given), the one with the lowest key."""
     key = as_list(key)
@@ -24,14 +45,15 @@ def drop_duplicates(df: DataFrame, key: Names, subset: Names | None = None) -> D
     return firsts.select(columns(df.columns))
 
 
-def later_copies(df: DataFrame, key: Names, by: Names = ()) -> DataFrame:
+def later_copies(df: DataFrame, key: str, by: Names = ()) -> DataFrame:
     """The ``by`` and ``key`` columns of the rows that repeat an earlier row of their group."""
-    identity = columns(as_list(by) + as_list(key))
-    firsts = drop_duplicates(df, key).select(identity).alias("kept")
-    same_group = [F.expr(f"every.{name} <=> kept.{name}") for name in map(quoted, as_list(by))]
-    same_key = [F.expr(f"every.{name} = kept.{name}") for name in map(quoted, as_list(key))]
-    # Nearly all rows are first occurrences, however small Spark estimates their one column to be.
-    return df.select(identity).alias("every").join(firsts.hint("merge"), same_group + same_key, "left_anti")
+    groups = columns(as_list(by))
+    firsts = df.groupBy(*groups, row_digest(df, [key, *as_list(by)])).agg(F.min(column(key)).alias(key))
+    same_group = [f"every.{name} <=> kept.{name}" for name in map(quoted, as_list(by))]
+    is_kept = F.expr(" AND ".join([*same_group, f"every.{quoted(key)} = kept.{quoted(key)}"]))
+    # Nearly all rows are first occurrences, however small Spark estimates their keys to be.
+    kept = firsts.alias("kept").hint("merge")
+    return df.select(*groups, column(key)).alias("every").join(kept, is_kept, "left_anti")
 
 
 def duplicate_counts(df: DataFrame, key: Names = (), deduplicated: DataFrame | None = None) -> DataFrame:
@@ -40,7 +62,7 @@ def duplicate_counts(df: DataFrame, key: Names = (), deduplicated: DataFrame | N
     A job that has stored the ``deduplicated`` table anyway can pass it, which spares grouping the rows again.
     """
     if deduplicated is None:
-        sets = blank_nan(df).groupBy(*columns(data_columns(df, key))).agg(F.count("*").alias("_copies"))
+        sets = df.groupBy(row_digest(df, key)).agg(F.count("*").alias("_copies"))
         tally = sets.selectExpr("1 AS firsts", "_copies AS total")
     else:
         tally = deduplicated.selectExpr("1 AS firsts", "0 AS total").union(df.selectExpr("0", "1"))

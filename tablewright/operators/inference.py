@@ -18,7 +18,7 @@ from tablewright.functions.tokens import CONTINUATION, MASK, join_pieces
 from tablewright.models.model import Model
 from tablewright.models.tokenizing import Tokenizer
 from tablewright.operators.tokenization import MODEL_MAX_LENGTH, input_ids
-from tablewright.runtime import core_count
+from tablewright.runtime import shuffle_width
 
 OUTSIDE_TAG = "O"
 
@@ -234,7 +234,7 @@ def generate(
     """``n_sequences`` continuations of each text that has tokens, between the two ``lengths``.
 
     Gives ``key``, ``sequence_no`` (from 1), ``token_ids`` and ``generated_text``. Generating costs far more
-    than a prompt's size suggests, so the sequences are dealt evenly to all cores first.
+    than a prompt's size suggests, so the sequences are dealt evenly among the tasks first.
     """
     keys, (min_length, max_length) = columns(as_list(key)), lengths
     return (
@@ -242,7 +242,7 @@ def generate(
         .withColumn("_ids", tokenizer.ids(column(text)))
         .where(F.size("_ids") > 0)
         .withColumn("sequence_no", F.explode(F.sequence(F.lit(1), n_sequences)))
-        .repartition(core_count(df.sparkSession), *keys, "sequence_no")
+        .repartition(shuffle_width(df.sparkSession), *keys, "sequence_no")
         .select(*keys, "sequence_no", model("_ids", "sequence_no", min_length, max_length).alias("token_ids"))
         .withColumn("generated_text", tokenizer.text(F.col("token_ids")))
     )

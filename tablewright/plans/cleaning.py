@@ -129,7 +129,7 @@ def clean_files(
 
     Writes ``records`` with its quarantine, ``reports`` and the CSV folder ``cleaned``; returns the table.
     """
-    out = OutputFolder(output)
+    out = OutputFolder.claim(spark, output)
     table, reports = clean(ingest_files(spark, input_path, output, columns).accepted, RECORD_KEY, steps)
     concurrently(
         spark,

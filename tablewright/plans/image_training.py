@@ -29,7 +29,8 @@ def train_image_classifier(
     shifts and each pass over the examples much cheaper than one over the pixels. Writes ``quarantine``,
     ``model``, ``predictions``, and reports of the training loss per epoch and of the test accuracy.
     """
-    spark, out, is_valid = images.sparkSession, OutputFolder(output), F.col("status") == "ok"
+    spark, is_valid = images.sparkSession, F.col("status") == "ok"
+    out = OutputFolder.claim(spark, output)
     validated = validate_images(images, image_format).withColumn("pixels", F.when(is_valid, F.col("pixels")))
     features = image_format.normalized(pool(POOL_SIZE)).alias("features")
     examples = checkpoint(validated.select("image_id", SPLIT, "label_no", "status", features))

@@ -14,13 +14,13 @@ def ingest_files(
     spark: SparkSession, input_path: str, output: str, schema: StructType | str | None = None
 ) -> Screened:
     """Load the delimited files below a path as the table ``records``; see ``sources.delimited.to_typed``."""
-    records = read_delimited(spark, input_path, schema)
-    accepted, quarantined = OutputFolder(output).write_screened("records", records, F.col("reason").isNull())
+    records, out = read_delimited(spark, input_path, schema), OutputFolder.claim(spark, output)
+    accepted, quarantined = out.write_screened("records", records, F.col("reason").isNull())
     return Screened(accepted.drop("reason", "raw_record"), quarantined)
 
 
 def ingest_images(images: DataFrame, image_format: ImageFormat, output: str) -> Screened:
     """Validate a labelled image set and store it as the table ``images``, partitioned by split."""
-    validated = validate_images(images, image_format)
-    stored = OutputFolder(output).write_screened("images", validated, F.col("status") == "ok", [SPLIT])
+    validated, out = validate_images(images, image_format), OutputFolder.claim(images.sparkSession, output)
+    stored = out.write_screened("images", validated, F.col("status") == "ok", [SPLIT])
     return Screened(*map(with_restored_names, stored))

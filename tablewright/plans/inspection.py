@@ -26,7 +26,7 @@ def inspect_files(
 
     Writes ``records`` with its quarantine, ``statistics``, ``issues`` and ``repaired``; returns the last.
     """
-    out = OutputFolder(output)
+    out = OutputFolder.claim(spark, output)
     records = ingest_files(spark, input_path, output, columns).accepted
     scanner = Scanner("record_no", by=("file_path",), missing_threshold=missing_threshold)
     statistics = out.write("statistics", scanner.statistics(records))
@@ -46,9 +46,9 @@ def repair_table(
     count_issues: bool = True,
 ) -> DataFrame:
     """Accept every suggested repair and store the table as ``repaired``, by default with ``n_issues``."""
-    repaired = scanner.repair_all(df, statistics)
+    out, repaired = OutputFolder.claim(df.sparkSession, output), scanner.repair_all(df, statistics)
     with default_settings(df.sparkSession, CODEGEN_SETTINGS):
-        return OutputFolder(output).write("repaired", repaired if count_issues else repaired.drop("n_issues"))
+        return out.write("repaired", repaired if count_issues else repaired.drop("n_issues"))
 
 
 def repair_effect(df: DataFrame, scanner: Scanner, output: str) -> DataFrame:
@@ -66,7 +66,7 @@ def merge_decisions(df: DataFrame, decisions: DataFrame, scanner: Scanner, outpu
     their original values, so the same log changes nothing a second time, and a withdrawn acceptance is
     undone. Decisions that match no issue are quarantined in ``decisions``.
     """
-    out, key = OutputFolder(output), scanner.key
+    out, key = OutputFolder.claim(df.sparkSession, output), scanner.key
     untouched = finished(df, data_columns(df, key)).withColumn("n_fixed", F.lit(0))
     table = KeyedTable(df.sparkSession, out.path("table"), untouched.schema, [key])
 

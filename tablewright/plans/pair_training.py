@@ -6,12 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewright.models.tokenizing import Tokenizer
+from tablewright.models.tokenizing import SubwordTokenizer, Tokenizer
+from tablewright.models.weights import Vocabulary, load_vocabulary, save_vocabulary
 from tablewright.operators.metrics import binary_metrics, judge_outputs
 from tablewright.operators.tokenization import tokenize_pairs
 from tablewright.operators.training import Network, Trainer, predict_classes
-from tablewright.runtime import checkpoint, small_table
+from tablewright.runtime import checkpoint, concurrently, small_table, spread
+from tablewright.sources import filesystem
 from tablewright.sources.splits import SPLIT, get_split
+from tablewright.sources.tables import OutputFolder
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +62,7 @@ def pair_features(pairs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         *overlaps(F.col("first_neighbours"), F.col("second_neighbours")),
         share(F.least(*lengths), F.greatest(*lengths)),
     )
-    tokenized = tokenize_pairs(pairs.where(has_both_sentences()), "sentence1", "sentence2", tokenizer)
+    tokenized = tokenize_pairs(spread(pairs.where(has_both_sentences())), "sentence1", "sentence2", tokenizer)
     paired = tokenized.withColumns(
         {"first_neighbours": neighbours(first), "second_neighbours": neighbours(second)}
     )
@@ -110,3 +113,41 @@ def with_probability(examples: DataFrame, network: Network | None, name: str = "
     if network is None:
         return examples.withColumn(name, F.lit(None).cast("double")).limit(0)
     return predict_classes(examples, network).select(*examples.columns, F.col("probabilities")[1].alias(name))
+
+
+def train_pair_classifier(
+    pairs: DataFrame, vocabulary: Vocabulary, output: str, epochs: int = 3, seed: int = 0
+) -> DataFrame:
+    """Train on the labelled train pairs, validating after each epoch, and predict every usable test pair.
+
+    Writes ``unusable``, ``model`` with its vocabulary, ``predictions`` and a report of the validation scores.
+    """
+    spark = pairs.sparkSession
+    out = OutputFolder.claim(spark, output)
+    examples = pair_features(pairs, SubwordTokenizer(vocabulary))
+    network, history = train_pairs(examples, epochs, seed)
+    scored = with_probability(get_split(examples, "test"), network).selectExpr(
+        "pair_id", "label_no", "probability", "int(probability > 0.5) AS predicted_no"
+    )
+
+    def save() -> None:
+        if network is not None:
+            save_vocabulary(spark, out.path("model"), vocabulary)
+            network.write().overwrite().save(out.path("model", "network"))
+
+    predictions, *_ = concurrently(
+        spark,
+        lambda: out.write("predictions", scored),
+        lambda: out.store("unusable", pairs.where(~has_both_sentences())),
+        lambda: out.write_reports({"validation": history.coalesce(1)}),
+        save,
+    )
+    return predictions
+
+
+def score_pairs(pairs: DataFrame, model_folder: str) -> DataFrame:
+    """Each usable pair's ``probability`` under the ``model`` that ``train_pair_classifier`` saved."""
+    spark = pairs.sparkSession
+    network = Network.read().session(spark).load(filesystem.join(model_folder, "network"))
+    examples = pair_features(pairs, SubwordTokenizer(load_vocabulary(spark, model_folder)))
+    return with_probability(examples, network).drop("features")

@@ -53,7 +53,8 @@ def run_requests(requests: DataFrame, files: DataFrame, models: ModelCatalog, ou
     ``requests`` is stored with a folder per task for the ready ones and a quarantine for the others, and
     ``results/<task>`` holds each task's results. A rerun replaces them, so no request gets a second result.
     """
-    spark, out, is_ready = requests.sparkSession, OutputFolder(output), F.col("status") == "ready"
+    spark, is_ready = requests.sparkSession, F.col("status") == "ready"
+    out = OutputFolder.claim(spark, output)
 
     def route() -> Screened:
         # Unknown task names are arbitrary text, so the quarantine is filed by status instead.

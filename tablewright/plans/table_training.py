@@ -29,7 +29,7 @@ def prepare_table(df: DataFrame, key: str, label: str, output: str, seed: int =
 
     Writes ``unlabelled``, ``categories``, ``classes``, ``prepared`` (by split) and a report of the splits.
     """
-    out, features = OutputFolder(output), data_columns(df, [key, label])
+    out, features = OutputFolder.claim(df.sparkSession, output), data_columns(df, [key, label])
     labelled = df.where(column(label).isNotNull())
     categories, classes, split, _ = concurrently(
         df.sparkSession,
@@ -59,7 +59,8 @@ def train_table_classifier(
     Both are null if there is nothing to train on. Writes ``model``, ``predictions`` and a report of the
     accuracy per split.
     """
-    out, rows = OutputFolder(output), table.rows.withColumnRenamed("label", "label_no")
+    rows = table.rows.withColumnRenamed("label", "label_no")
+    out = OutputFolder.claim(rows.sparkSession, output)
     kept = [quoted(name) for name in data_columns(rows, ["features", "label_no"])]
     train = get_split(rows, "train")
     if train.isEmpty():

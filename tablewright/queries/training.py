@@ -1,29 +1,22 @@
 """Training classifiers on the specimens, the images and the sentence pairs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tablewright.models.catalog import ModelCatalog
-from tablewright.models.weights import save_vocabulary
+from tablewright.models.tokenizing import SubwordTokenizer
+from tablewright.models.weights import load_vocabulary
 from tablewright.operators.images import SMALL_COLOUR_IMAGES
-from tablewright.plans import image_training
-from tablewright.plans.pair_training import (
-    has_both_sentences,
-    labelled,
-    pair_features,
-    train_pairs,
-    with_probability,
-)
+from tablewright.plans import image_training, pair_training
+from tablewright.plans.pair_training import labelled, pair_features, train_pairs, with_probability
 from tablewright.plans.table_training import prepare_table, train_table_classifier
 from tablewright.queries.datasets import load
-from tablewright.runtime import concurrently, spread
+from tablewright.runtime import concurrently
 from tablewright.sources.splits import get_split
 from tablewright.sources.tables import OutputFolder
 
 
 def _pair_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = labelled(load(spark, data_dir, "sentence_pairs")).where("split_name IN ('train', 'validation')")
-    return pair_features(spread(pairs), ModelCatalog(spark, data_dir).tokenizer)
+    return pair_features(pairs, SubwordTokenizer(load_vocabulary(spark, data_dir)))
 
 
 def train_specimen_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -41,26 +34,10 @@ def train_image_classifier(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def train_pair_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train the paraphrase classifier for three epochs and predict every usable test pair.
-
-    Writes ``unusable``, ``model`` with its vocabulary, ``predictions`` and the validation scores per epoch.
-    """
+    """Train the paraphrase classifier for three epochs, save it, and predict every usable test pair."""
     out = OutputFolder.for_job(spark, "train_pair_classifier", output)
-    pairs, models = load(spark, data_dir, "sentence_pairs"), ModelCatalog(spark, data_dir)
-    examples = pair_features(spread(pairs), models.tokenizer)
-    network, history = train_pairs(examples)
-    scored = with_probability(get_split(examples, "test"), network).select(
-        "pair_id", "label_no", "probability", (F.col("probability") > 0.5).cast("int").alias("predicted_no")
-    )
-    predictions, *_ = concurrently(
-        spark,
-        lambda: out.write("predictions", scored),
-        lambda: out.store("unusable", pairs.where(~has_both_sentences())),
-        lambda: out.write_reports({"validation": history.coalesce(1)}),
-        lambda: network and network.write().overwrite().save(out.path("model", "network")),
-        lambda: save_vocabulary(spark, out.path("model"), models.vocabulary),
-    )
-    return predictions
+    pairs = load(spark, data_dir, "sentence_pairs")
+    return pair_training.train_pair_classifier(pairs, load_vocabulary(spark, data_dir), out.root)
 
 
 def train_pairs_by_epoch(spark: SparkSession, data_dir: str) -> DataFrame:

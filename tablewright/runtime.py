@@ -98,6 +98,11 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The ``spark.sql.shuffle.partitions`` of the session if it sets them, or else one per core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or core_count(spark))
+
+
 def task_count(spark: SparkSession, n_bytes: int) -> int:
     """How many tasks should share some input: one per core unless it is tiny, and more if it is large."""
     worthwhile = min(core_count(spark), math.ceil(n_bytes / MIN_BYTES_PER_SPREAD_TASK))

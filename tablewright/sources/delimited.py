@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions import delimited
 from tablewright.functions.columns import as_schema, column, constant, kind_of, quoted
-from tablewright.runtime import collect_bounded, task_count
+from tablewright.runtime import collect_bounded, shuffle_width, task_count
 from tablewright.sources.files import read_files
 from tablewright.sources.large_files import BLOCK_BYTES, read_in_blocks
 
@@ -33,9 +33,16 @@ def detect_formats(files: DataFrame) -> DataFrame:
     return formats.select("file_path", "encoding", "delimiter", "column_names", "has_collision")
 
 
-def records_of(files: DataFrame) -> DataFrame:
-    """The records of a table, or stream, of ``file_path`` and ``payload``."""
-    return _records(_whole_bodies(files))
+def records_of(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The records of a table, or stream, of ``file_path`` and ``payload``.
+
+    A payload is one cell, so one task has to cut it into records. Those of a payload over ``block_bytes``
+    are then dealt among all tasks for the much larger work of reading their fields.
+    """
+    is_large = F.ifnull(F.length("payload") > block_bytes, F.lit(False))
+    of_small, of_large = (_raw_records(_whole_bodies(files.where(size))) for size in (~is_large, is_large))
+    dealt = of_large.repartition(shuffle_width(files.sparkSession), *RECORD_KEY)
+    return _with_fields(of_small.unionByName(dealt))
 
 
 def read_records(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -50,7 +57,7 @@ def read_records(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES)
     if large_bytes := n_bytes.get(True):
         large = files.where(is_large).drop("payload")
         bodies = bodies.unionByName(read_in_blocks(large, large_bytes, block_bytes))
-    return _records(bodies)
+    return _with_fields(_raw_records(bodies))
 
 
 def to_typed(records: DataFrame, schema: StructType) -> DataFrame:
@@ -170,16 +177,20 @@ def _whole_bodies(files: DataFrame) -> DataFrame:
     return bodies.selectExpr("file_path", "header", "body", "0L AS first_record_no")
 
 
-def _records(bodies: DataFrame) -> DataFrame:
-    delimiter, record = column("delimiter"), column("raw_record")
-    records = delimited.split_records(column("body"), delimiter)
-    defect = F.when(delimited.has_unclosed_quote(record, delimiter), "unclosed quote").when(
-        F.expr("array_size(fields) > array_size(column_names)"), "surplus fields"
-    )
+def _raw_records(bodies: DataFrame) -> DataFrame:
+    records = delimited.split_records(column("body"), column("delimiter"))
     return (
         _with_layout(bodies)
         .select("*", F.posexplode_outer(records).alias("place", "raw_record"))
-        .withColumn("fields", delimited.split_fields(record, delimiter))
-        .withColumns({"record_no": F.expr("first_record_no + place"), "defect": defect})
-        .select(*RECORD_KEY, "column_names", "has_collision", "raw_record", "fields", "defect")
+        .withColumn("record_no", F.expr("first_record_no + place"))
+        .select(*RECORD_KEY, "delimiter", "column_names", "has_collision", "raw_record")
+    )
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    delimiter, record = column("delimiter"), column("raw_record")
+    defect = F.when(delimited.has_unclosed_quote(record, delimiter), "unclosed quote").when(
+        F.expr("array_size(fields) > array_size(column_names)"), "surplus fields"
     )
+    split = records.withColumn("fields", delimited.split_fields(record, delimiter))
+    return split.withColumn("defect", defect).drop("delimiter")

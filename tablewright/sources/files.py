@@ -15,6 +15,9 @@ from tablewright.sources import filesystem
 ESCAPED_NAMES_MARKER = "_ESCAPED_NAMES"
 # What Spark would take for a hidden or unfinished file, what would leave the folder, and empty segments.
 UNSAFE_IN_PATH = re.compile(r"(?<![^/])[._/]|_(?![^/])|/\Z")
+# A name that is too long for a file system is continued in a subfolder, on both sides of this joint.
+JOINT = "%/%"
+OVERLONG_NAME = re.compile("[^/]{200}(?=[^/]{20})")
 
 # File endings of the media that can be scored.
 MEDIA_KINDS = {"ppm": "image", "wav": "audio"}
@@ -32,7 +35,7 @@ def read_files(spark: SparkSession, path: str, name_pattern: str = "*") -> DataF
         root = root.rpartition("/")[0]
     relative = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
     if filesystem.exists(spark, filesystem.join(root, ESCAPED_NAMES_MARKER)):
-        relative = F.url_decode(relative)
+        relative = F.url_decode(F.replace(relative, F.lit(JOINT)))
     files = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
     return files.select(
         relative.alias("file_path"),
@@ -43,7 +46,8 @@ def read_files(spark: SparkSession, path: str, name_pattern: str = "*") -> DataF
 
 
 def escape_path(relative_path: str) -> str:
-    return UNSAFE_IN_PATH.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", quote(relative_path, safe="/ "))
+    escaped = UNSAFE_IN_PATH.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", quote(relative_path, safe="/ "))
+    return OVERLONG_NAME.sub(lambda start: start[0] + JOINT, escaped) or JOINT
 
 
 def unpack_files(df: DataFrame, folder: str, path: str = "file_path", payload: str = "payload") -> str:

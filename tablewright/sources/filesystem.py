@@ -32,6 +32,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return hadoop.getFileStatus(hadoop_path).isDirectory()
 
 
+def has_entries(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a file, or a folder with anything in it."""
+    hadoop, hadoop_path = locate(spark, path)
+    return hadoop.exists(hadoop_path) and len(hadoop.listStatus(hadoop_path)) > 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, spelled as Spark's file sources report it."""
     hadoop, hadoop_path = locate(spark, path)

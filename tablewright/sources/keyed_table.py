@@ -42,7 +42,7 @@ class KeyedTable:
             self._write(rows.select(columns(self.schema.names)), "snapshots", INITIAL_VERSION)
 
     def merge(self, changes: DataFrame, version: int | None = None, delete_if: Column | None = None) -> None:
-        """Insert or replace rows, and delete those that meet ``delete_if``.
+        """Insert or replace rows, of which there is one per key, and delete those that meet ``delete_if``.
 
         ``version`` is the next one by default. A stream passes its batch id, so that a batch that is
         delivered again is recognized and skipped.
@@ -66,28 +66,29 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshots = self._versions("snapshots")[-1:]
-        pending = [version for version in self._versions("changes") if [version] > snapshots]
+        snapshots = self._versions("snapshots")
+        folded_through = max(snapshots, default=INITIAL_VERSION)
+        pending = [version for version in self._versions("changes") if version > folded_through]
         if snapshots:
-            snapshot = self.spark.read.schema(self.schema).parquet(self._folder("snapshots", *snapshots))
+            snapshot = self.spark.read.schema(self.schema).parquet(self._folder("snapshots", folded_through))
         else:
             snapshot = small_table(self.spark, [], self.schema)
-        if not pending:
-            return snapshot
-        changes = (
-            self.spark.read.schema(StructType(list(self.schema)).add(DELETED, "boolean").add(VERSION, "long"))
-            .option("basePath", filesystem.join(self.path, "changes"))
-            .parquet(*(self._folder("changes", version) for version in pending))
-        )
+        return self._overlay(snapshot, pending) if pending else snapshot
+
+    def _overlay(self, snapshot: DataFrame, versions: list[int]) -> DataFrame:
+        schema = StructType(list(self.schema)).add(DELETED, "boolean").add(VERSION, "long")
+        reader = self.spark.read.schema(schema).option("basePath", filesystem.join(self.path, "changes"))
+        changes = reader.parquet(*(self._folder("changes", version) for version in versions))
         keys = list(self.keys)
-        changed = changes.select(columns(keys)).distinct()
+        changed = changes.select(columns(keys))
         if self.newest_by:
             as_oldest_change = {DELETED: F.lit(False), VERSION: F.lit(INITIAL_VERSION)}
             rivals = snapshot.join(changed, keys, "left_semi").withColumns(as_oldest_change)
             changes = changes.unionByName(rivals)
-        winners = latest_per_key(changes, keys, [*self.newest_by, VERSION]).where(~F.col(DELETED))
-        untouched = snapshot.join(changed, keys, "left_anti")
-        return winners.select(columns(self.schema.names)).unionByName(untouched)
+        if self.newest_by or len(versions) > 1:
+            changes = latest_per_key(changes, keys, [*self.newest_by, VERSION])
+        current = changes.where(~F.col(DELETED)).select(columns(self.schema.names))
+        return current.unionByName(snapshot.join(changed, keys, "left_anti"))
 
     def _versions(self, kind: str) -> list[int]:
         return filesystem.finished_numbers(self.spark, filesystem.join(self.path, kind), VERSION)

@@ -12,6 +12,7 @@ from tablewright.functions.columns import columns
 from tablewright.runtime import concurrently, scratch_folder
 from tablewright.sources import filesystem
 
+OWNER_MARKER = "_TABLEWRIGHT"
 OUTCOME = "outcome"
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
@@ -51,10 +52,20 @@ class OutputFolder:
 
     root: str
 
+    @classmethod
+    def claim(cls, spark: SparkSession, root: str) -> "OutputFolder":
+        """A folder that is new, empty, or marked as a job's output. Any other might hold someone's data."""
+        marker = filesystem.join(root, OWNER_MARKER)
+        if not filesystem.exists(spark, marker):
+            if filesystem.has_entries(spark, root):
+                raise FileExistsError(f"{root} is not empty and is not the output of an earlier run.")
+            filesystem.touch(spark, marker)
+        return cls(str(root))
+
     @classmethod
     def for_job(cls, spark: SparkSession, name: str, root: str | None) -> "OutputFolder":
-        """The given folder, or else a new one on shared scratch storage."""
-        return cls(str(root or scratch_folder(spark, name)))
+        """Claim the given folder, or else a new one on shared scratch storage."""
+        return cls.claim(spark, root or scratch_folder(spark, name))
 
     def path(self, *names: str) -> str:
         return filesystem.join(self.root, *names)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablewright.runtime import core_count, default_settings, small_table
+from tablewright.runtime import default_settings, shuffle_width, small_table
 from tablewright.sources import filesystem
 from tablewright.sources.keyed_table import KeyedTable
 from tablewright.sources.tables import OutputFolder
@@ -31,7 +31,7 @@ class StreamJob(ABC):
 
     def __init__(self, stream: DataFrame, output: str):
         self.spark = stream.sparkSession
-        self.out = OutputFolder(str(output))
+        self.out = OutputFolder.claim(self.spark, output)
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -44,10 +44,9 @@ class StreamJob(ABC):
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job with a trigger such as ``processingTime="1 minute"``.
 
-        The state is split into ``spark.sql.shuffle.partitions`` parts for good, or one per core if the
-        session leaves that open.
+        The first start splits the state into ``shuffle_width`` parts for good.
         """
-        partitions = {"spark.sql.shuffle.partitions": str(core_count(self.spark))}
+        partitions = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
         with default_settings(self.spark, STATE_SETTINGS | partitions):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.out.path("checkpoints", name))

@@ -1,11 +1,11 @@
 """Watching arriving rows for issues, and following the decisions on them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablewright.functions.columns import JSON_MICROSECONDS, column, column_kinds, columns, data_columns
-from tablewright.operators.cleaning import blank_nan
+from tablewright.functions.columns import column, columns, data_columns
+from tablewright.operators.duplicates import row_digest
 from tablewright.operators.review import DECISION_ORDER, current_decisions, issue_key
 from tablewright.operators.scanner import DUPLICATE_KIND, Scanner, issue_counts, with_hints
 from tablewright.sources.keyed_table import KeyedTable
@@ -25,9 +25,8 @@ class ScanIssues(StreamJob):
             raise ValueError("A stream is checked against the statistics of one whole table, not of groups.")
         self.issues = with_hints(scanner.cell_issues(stream, statistics))
         self.repeated = (
-            blank_nan(stream)
-            .where(F.lit(scanner.finds_duplicates))
-            .groupBy(_digest(stream, scanner.key).alias("digest"))
+            stream.where(F.lit(scanner.finds_duplicates))
+            .groupBy(row_digest(stream, scanner.key).alias("digest"))
             .agg(F.min(column(scanner.key)).alias("first_key"), F.count("*").alias("n_rows"))
             .where(F.col("n_rows") > 1)
         )
@@ -46,15 +45,6 @@ class ScanIssues(StreamJob):
         return of_cells.unionByName(of_rows.where("n_issues > 0"))
 
 
-def _digest(df: DataFrame, key: str) -> Column:
-    # Adding zero turns -0.0 into 0.0, so that equal numbers have equal text.
-    values = [
-        (column(name) + 0 if kind == "float" else column(name)).alias(str(position))
-        for position, (name, kind) in enumerate(column_kinds(df, key).items())
-    ]
-    return F.unhex(F.sha2(F.to_json(F.struct(*values), JSON_MICROSECONDS), 256))
-
-
 class UpsertDecisions(StreamJob):
     """Keeps the table ``decisions`` at the decision that currently counts for each issue.
 

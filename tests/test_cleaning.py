@@ -1,9 +1,11 @@
+from datetime import datetime
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tablewright.operators import cleaning, lookups, profiling, reshaping, schema
-from tablewright.operators.duplicates import drop_duplicates
+from tablewright.operators.duplicates import drop_duplicates, duplicate_counts, later_copies
 from tablewright.operators.outliers import fit_fences, outlier_rows, outlier_summary
 from tablewright.plans.cleaning import CleaningSteps, clean
 from tablewright.runtime import default_settings
@@ -71,6 +73,21 @@ def test_the_first_copy_of_a_subset_keeps_its_other_values(spark):
     assert_rows(drop_duplicates(df, "id", subset="x"), [(2, None, "z"), (9, 1.0, None)])
 
 
+def test_digests_tell_apart_exactly_the_rows_that_differ(spark):
+    moment = datetime(2025, 1, 1)
+    equal = [
+        (None, None, 0.0, None), (None, None, -0.0, None), ("a", None, NAN, None), ("a", None, None, None)
+    ]
+    different = [
+        (None, "a", None, None), ("a", "", None, None), ("", "a", None, None), ('a","c1":"', None, None, None)
+    ]
+    different += [(None, None, None, moment), (None, None, None, moment.replace(microsecond=1))]
+    rows = [(no, *row) for no, row in enumerate(equal + different)]
+    df = table(spark, "id long, first string, second string, x double, at timestamp_ntz", rows)
+    assert values(later_copies(df, "id"), "id") == [1, 3]
+    assert_rows(duplicate_counts(df, "id"), [(False, drop_duplicates(df, "id").count()), (True, 2)])
+
+
 def test_reports_on_a_table_without_numbers_are_empty(spark):
     df = texts(spark, "a")
     fences = fit_fences(df, "id")

@@ -43,7 +43,7 @@ def test_files_are_inspected_under_a_given_schema(spark, inbox, tmp_path):
 )
 def test_a_job_is_run_by_name_and_its_result_is_stored(awkward_dir, tmp_path, job, tables):
     main(["run", job, awkward_dir, "--output", str(tmp_path)])
-    assert sorted(path.name for path in tmp_path.iterdir()) == [*tables, "result"]
+    assert sorted(path.name for path in tmp_path.iterdir() if path.is_dir()) == [*tables, "result"]
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.plans.ingestion import ingest_files
 from tablewright.sources import delimited
 from tablewright.sources.csv_files import read_csv, write_csv
 from tablewright.sources.files import read_files, unpack_files
@@ -46,6 +47,25 @@ def test_records_are_the_same_however_files_are_cut_into_blocks(spark, tmp_path,
     )
 
 
+def test_the_records_of_a_large_payload_are_dealt_among_tasks(spark):
+    files = table(
+        spark, "file_path string, payload binary", [("large", b"n\n" + b"7\n" * 800), ("small", b"n\n1")]
+    )
+    records = delimited.records_of(files, block_bytes=100)
+    assert_rows(records, rows_of(delimited.records_of(files)))
+    assert max(row["count"] for row in records.groupBy(F.spark_partition_id()).count().collect()) < 200
+
+
+def test_a_job_writes_only_into_a_new_folder_or_its_own(spark, tmp_path):
+    (tmp_path / "records").mkdir()
+    (tmp_path / "records" / "a.csv").write_text("n\n1")
+    with pytest.raises(FileExistsError):
+        ingest_files(spark, str(tmp_path / "records"), str(tmp_path), "n long")
+    for _ in range(2):
+        loaded = ingest_files(spark, str(tmp_path / "records"), str(tmp_path / "out"), "n long")
+        assert_rows(loaded.accepted, [("a.csv", 0, 1)])
+
+
 def test_one_schema_is_inferred_across_encodings_and_delimiters(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("N,Is On,Town\n1,true,Orléans\n".encode("latin-1"))
     (tmp_path / "b.csv").write_bytes("town;n;Clerk No.\nNA;2.5;7\n".encode("utf-16"))
@@ -72,7 +92,8 @@ def test_a_missing_path_is_an_error(spark, folder):
 
 def test_unpacked_files_stay_inside_their_folder_and_keep_their_names(spark, tmp_path):
     names = ["../escape", "/rooted", "a//b/", "_x/.y", "k=v/z._COPYING_", "100% é+:*.gz", "./."]
-    files = table(spark, "file_path string, payload binary", [(name, name.encode()) for name in names])
+    names += ["", "%/%", "я" * 120 + ".csv", "._" * 300]
+    files = table(spark, "file_path string, payload binary", [(name, f"<{name}>".encode()) for name in names])
     unpack_files(files, str(tmp_path / "inside"))
     assert [path.name for path in tmp_path.iterdir()] == ["inside"]
     assert_rows(read_files(spark, str(tmp_path / "inside")).select(files.columns), rows_of(files))

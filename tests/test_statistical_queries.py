@@ -9,8 +9,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tablewright.plans.pair_training import score_pairs
 from tablewright.queries import features, imputation, profiling, text, training
-from tablewright.queries.datasets import MEASURES
+from tablewright.queries.datasets import MEASURES, load
+from tablewright.sources.splits import get_split
 from tests import plain
 from tests.support import assert_rows, rows_of, stored_rows
 
@@ -198,6 +200,10 @@ def test_the_pair_classifier_predicts_held_out_pairs(spark, data_dir, folder):
         rows_of(spark.read.parquet(f"{folder}/reports/validation")), key=lambda row: row["epoch_no"]
     )
     assert last["accuracy"] >= 0.75 and last["train_loss"] < first["train_loss"]
+    reloaded = score_pairs(get_split(load(spark, data_dir, "sentence_pairs"), "test"), f"{folder}/model")
+    assert_rows(
+        reloaded.select("pair_id", "probability"), [(row["pair_id"], row["probability"]) for row in rows]
+    )
 
 
 def test_the_pair_classifier_scores_every_usable_test_pair(spark, any_dir):

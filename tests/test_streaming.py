@@ -60,7 +60,6 @@ def test_a_replayed_batch_and_a_restart_change_nothing(spark, awkward_dir, folde
 
 def test_a_single_file_is_replayed_in_several_batches(spark, awkward_dir, folder):
     stream = replay(spark, table_path(awkward_dir, "specimens"), f"{folder}/staging")
-    assert CleanRows(
-        stream, folder, lambda rows: rows
-    ).catch_up().count() == read_table(spark, awkward_dir, "specimens").count()
-    assert len(list(Path(folder).glob("checkpoints/clean/commits/[0-9]"))) == 3
+    passed_through = CleanRows(stream, f"{folder}/out", lambda rows: rows).catch_up()
+    assert passed_through.count() == read_table(spark, awkward_dir, "specimens").count()
+    assert len(list(Path(folder).glob("out/checkpoints/clean/commits/[0-9]"))) == 3
