@@ -11,7 +11,7 @@ from tablewright.functions.text import NOT_PART_OF_A_NUMBER
 from tablewright.plans.cleaning import MISSING_STRATEGIES, CleaningSteps, clean_files
 from tablewright.plans.inspection import inspect_files
 from tablewright.queries.catalog import ready_made_queries
-from tablewright.runtime import get_session
+from tablewright.runtime import default_settings, get_session, shuffle_settings
 from tablewright.sources.tables import OutputFolder
 
 
@@ -23,9 +23,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tablewright").setLevel(logging.INFO)
-    result = options.job(get_session(master=options.master), options)
-    if options.show:
-        result.show(options.show)
+    spark = get_session(master=options.master)
+    with default_settings(spark, shuffle_settings(spark, options.input)):
+        result = options.job(spark, options)
+        if options.show:
+            _print_tables(result, options.output, options.show)
+
+
+def _print_tables(result: DataFrame, output: str | None, n_rows: int) -> None:
+    reports = OutputFolder(output).read_reports(result.sparkSession) if output else {}
+    for title, table in {**reports, "result": result}.items():
+        print(title)
+        table.show(n_rows)
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -52,11 +61,11 @@ def _inspect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = ready_made_queries()[options.query]
     if not options.output:
-        return query(spark, options.data_dir)
+        return query(spark, options.input)
     out = OutputFolder.claim(spark, options.output)
     writes_tables = "output" in inspect.signature(query).parameters
     return out.write(
-        "result", query(spark, options.data_dir, **({"output": out.root} if writes_tables else {}))
+        "result", query(spark, options.input, **({"output": out.root} if writes_tables else {}))
     )
 
 
@@ -75,7 +84,7 @@ def _cut_positions(argument: str) -> tuple[str, list[int]]:
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master; by default that of spark-submit, or all local cores")
-    session.add_argument("--show", type=int, default=5, metavar="N", help="rows of the result to print")
+    session.add_argument("--show", type=int, default=20, metavar="N", help="rows to print per table")
 
     folders = argparse.ArgumentParser(add_help=False, parents=[session])
     folders.add_argument("input", help="a delimited file, or a folder of them")
@@ -97,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[session], help="run a ready-made job")
     run.set_defaults(job=_run)
     run.add_argument("query", choices=ready_made_queries(), metavar="job", help="a name that 'list' prints")
-    run.add_argument("data_dir", help="the folder of the Parquet tables")
+    run.add_argument("input", help="the folder of the Parquet tables")
     run.add_argument("--output", help="the folder for the job's own tables and for its 'result'")
     return parser
 

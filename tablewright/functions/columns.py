@@ -55,6 +55,11 @@ def struct_of(fields: Mapping[str, str]) -> str:
     return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
 
+def count_true(conditions: Iterable[str]) -> str:
+    """The SQL for how many conditions hold. A long chain of additions would overflow the stack."""
+    return f"size(array_remove(array({', '.join(f'IF({each}, 1, 0)' for each in conditions)}), 0))"
+
+
 def column(name: str) -> Column:
     return F.expr(quoted(name))
 

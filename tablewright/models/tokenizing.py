@@ -109,12 +109,7 @@ class FileTokenizer:
     """
 
     def __init__(self, spark: SparkSession, path: str, special_ids: Mapping[str, int] | None = None):
-        filesystem.require(spark, path)
-        storage, name = filesystem.open_in_task(filesystem.qualified(spark, path))
-        with storage.open_input_file(name) as file:
-            if file.size() > MAX_TOKENIZER_BYTES:
-                raise ValueError(f"{path} is too large for a tokenizer: {file.size():,} bytes.")
-            content = file.read()
+        content = filesystem.read_bytes(spark, path, MAX_TOKENIZER_BYTES)
         rules = json.loads(content)
         self._content = spark.sparkContext.broadcast(content)
         self._encodes_words_alone = _encodes_words_alone(rules)

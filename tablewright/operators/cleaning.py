@@ -1,14 +1,12 @@
 """Row-wise cleaning. None of it shuffles, so it runs on streams as it does on tables."""
 
 from collections.abc import Callable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import text
-from tablewright.functions.columns import Names, as_list, column, column_kinds
+from tablewright.functions.columns import Names, as_list, column, column_kinds, quoted
 from tablewright.functions.missing import finite_or_null, nan_to_null
 
 
@@ -34,10 +32,8 @@ def keep_where(df: DataFrame, name: str, is_valid: Column) -> DataFrame:
 
 def drop_missing(df: DataFrame, required: Names | None = None) -> DataFrame:
     """Drop the rows with a null or NaN in a required column; by default all are required."""
-    names, kinds = df.columns if required is None else as_list(required), column_kinds(df)
-    present = [F.isnotnull(column(name)) for name in names]
-    present += [~F.isnan(column(name)) for name in names if kinds[name] == "float"]
-    return df.where(reduce(and_, present, F.lit(True)))
+    names = df.columns if required is None else as_list(required)
+    return df.dropna(subset=[quoted(name) for name in names])
 
 
 def parse_numeric(

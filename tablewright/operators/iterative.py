@@ -2,19 +2,20 @@
 
 Done naively, every regression is a pass over the table. But all rows that lack the same columns are
 filled by the same linear map of their observed values. So one pass that gathers second moments per
-pattern of gaps is enough to run every regression of every sweep, and one more finds the sweep at
-which to stop. Only a table with too many patterns for that is fitted a pass at a time.
+pattern of gaps is enough to run every regression of every sweep, and a few more to find the sweep
+at which to stop. Only a table with too many patterns for that is fitted a pass at a time.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
-from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import Names, as_list, column, columns, numeric_columns
+from tablewright.functions.columns import Names, as_list, column, columns, constant, literal, numeric_columns
+from tablewright.functions.logits import dot
 from tablewright.functions.missing import finite_or_null
 from tablewright.operators.profiling import per_column
 from tablewright.runtime import checkpoint, collect_if_few
@@ -23,16 +24,6 @@ MAX_PATTERN_MOMENTS = 2_000_000
 RIDGE = 1e-9
 
 
-class Regression(NamedTuple):
-    """Predicts estimate number ``target`` from all estimates. Number 0 is the constant 1."""
-
-    target: int
-    weights: np.ndarray
-
-
-Sweep = list[Regression]
-
-
 def fill_iterative(
     df: DataFrame,
     names: Names | None = None,
@@ -51,25 +42,102 @@ def fill_iterative(
     table = df.withColumns({name: finite_or_null(column(name).cast("double")) for name in names})
     profile = per_column(table, names, _profile)
     observed = dict(enumerate(profile.where("n_values > 0").collect(), start=1))
-    incomplete = [no for no, found in observed.items() if found.n_values < found.n_rows]
-    targets = sorted(incomplete, key=lambda no: -observed[no].n_values)
 
     # Estimates are kept centred on the mean, which keeps their moments well conditioned.
     state = {"_x0": F.lit(1.0)}
     for no, found in observed.items():
         value = column(found.col_name)
-        state |= {f"_gap{no}": value.isNull(), f"_x{no}": F.coalesce(value - found.mean, F.lit(0.0))}
+        state |= {f"_gap{no}": F.isnull(value), f"_x{no}": F.zeroifnull(value - found.mean)}
     estimates = table.withColumns(state)
-    if targets:
+    if incomplete := [no for no, found in observed.items() if found.n_values < found.n_rows]:
+        targets = sorted(incomplete, key=lambda no: -observed[no].n_values)
         settled = tolerance * max(found.largest for found in observed.values())
-        for sweep in _fit(estimates.select(*state), len(observed), targets, max_sweeps, settled):
-            estimates = _apply(estimates, sweep)
+        estimates = _Chain(len(observed) + 1, targets, max_sweeps, settled).refine(estimates)
 
-    fills = {found.col_name: F.col(f"_x{no}") + found.mean for no, found in observed.items()}
-    filled = {name: _rounded(F.coalesce(column(name), fill), decimals) for name, fill in fills.items()}
+    fills = {found.col_name: column(f"_x{no}") + found.mean for no, found in observed.items()}
+    filled = {name: _rounded(F.ifnull(column(name), fill), decimals) for name, fill in fills.items()}
     return estimates.withColumns(filled).select(columns(df.columns))
 
 
+@dataclass(frozen=True)
+class _Chain:
+    """Refines ``width`` estimates ``_x<n>``, of which ``_x0`` is always 1, wherever ``_gap<n>`` holds."""
+
+    width: int
+    targets: list[int]
+    max_sweeps: int
+    settled: float
+
+    def refine(self, state: DataFrame) -> DataFrame:
+        flags = ", ".join(f"IF(_gap{target}, '1', '0')" for target in self.targets)
+        with_pattern = state.withColumn("_pattern", F.expr(f"concat({flags})"))
+        per_pattern = with_pattern.groupBy("_pattern").agg(self._moments())
+        patterns = collect_if_few(per_pattern, MAX_PATTERN_MOMENTS // self.width**2)
+        return self._pass_by_pass(state) if patterns is None else self._by_pattern(with_pattern, patterns)
+
+    def _by_pattern(self, state: DataFrame, per_pattern: list[Row]) -> DataFrame:
+        # A pattern's first moment is its row count. With the commonest first, looking one up is quick.
+        patterns, triangles = zip(*sorted(per_pattern, key=lambda row: -row.moments[0]), strict=True)
+        initial = np.array([self._symmetric(triangle) for triangle in triangles])
+        moments, maps = initial.copy(), np.tile(np.eye(self.width), (len(patterns), 1, 1))
+        for _ in range(self.max_sweeps):
+            before = maps.copy()
+            for place, target in enumerate(self.targets):
+                lacks_target = np.array([pattern[place] == "1" for pattern in patterns])
+                refill = np.eye(self.width)
+                refill[target] = _least_squares(moments[~lacks_target].sum(axis=0), target)
+                moments[lacks_target] = refill @ moments[lacks_target] @ refill.T
+                maps[lacks_target] = refill @ maps[lacks_target]
+            # While a pattern's rows move too much on average, there is no need to look for one that does.
+            change = maps - before
+            mean_squares = (change @ initial * change).sum(axis=(1, 2)) / initial[:, 0, 0]
+            may_have_settled = mean_squares.max() < np.square(self.settled)
+            if may_have_settled and self._has_settled(self._mapped(state, patterns, change)):
+                break
+        return self._mapped(state, patterns, maps)
+
+    def _mapped(self, state: DataFrame, patterns: Sequence[str], maps: np.ndarray) -> DataFrame:
+        """Multiply each row's estimates by the matrix of its pattern. What is no gap becomes 0."""
+        matrices = dict(zip(patterns, maps.tolist(), strict=True))
+        matrix = F.element_at(constant(matrices, "map<string, array<array<double>>>"), column("_pattern"))
+        estimates = F.array(*(f"_x{no}" for no in range(self.width)))
+
+        def product(target: int) -> Column:
+            return F.when(column(f"_gap{target}"), dot(F.get("_matrix", target), estimates)).otherwise(0)
+
+        products = {f"_x{target}": product(target) for target in self.targets}
+        return state.withColumn("_matrix", matrix).withColumns(products)
+
+    def _pass_by_pass(self, state: DataFrame) -> DataFrame:
+        for _ in range(self.max_sweeps):
+            state = state.withColumns({f"_was{target}": column(f"_x{target}") for target in self.targets})
+            for target in self.targets:
+                [[triangle]] = state.where(f"NOT _gap{target}").agg(self._moments()).collect()
+                weights = _least_squares(self._symmetric(triangle), target)
+                prediction = " + ".join(f"{literal(weight)} * _x{no}" for no, weight in enumerate(weights))
+                state = state.withColumn(f"_x{target}", F.expr(f"IF(_gap{target}, {prediction}, _x{target})"))
+            state = checkpoint(state)
+            changes = {f"_x{target}": F.expr(f"_x{target} - _was{target}") for target in self.targets}
+            if self._has_settled(state.withColumns(changes)):
+                break
+        return state
+
+    def _has_settled(self, changes: DataFrame) -> bool:
+        """Whether all rows moved little, given the change of each estimate in its place."""
+        moved = " + ".join(f"abs(_x{target})" for target in self.targets)
+        [[farthest]] = changes.selectExpr(f"max({moved})").collect()
+        return farthest < self.settled
+
+    def _moments(self) -> Column:
+        products = (f"sum(_x{a} * _x{b})" for a, b in combinations_with_replacement(range(self.width), 2))
+        return F.expr(f"array({', '.join(products)}) AS moments")
+
+    def _symmetric(self, upper_triangle: Sequence[float]) -> np.ndarray:
+        matrix = np.zeros((self.width, self.width))
+        matrix[np.triu_indices(self.width)] = upper_triangle
+        return matrix + np.triu(matrix, 1).T
+
+
 def _profile(_: str, value: str) -> dict[str, str]:
     return {
         "n_values": f"count({value})",
@@ -80,83 +148,8 @@ def _profile(_: str, value: str) -> dict[str, str]:
     }
 
 
-def _rounded(value: Column, decimals: int | None) -> Column:
-    if decimals is None:
-        return value
-    scale = 10.0**decimals
-    return F.coalesce(finite_or_null(F.rint(value * scale) / scale), value)
-
-
-def _apply(state: DataFrame, sweep: Sweep) -> DataFrame:
-    for target, weights in sweep:
-        prediction = " + ".join(f"{float(weight)!r}D * _x{no}" for no, weight in enumerate(weights))
-        state = state.withColumn(f"_x{target}", F.expr(f"IF(_gap{target}, {prediction}, _x{target})"))
-    return state
-
-
-def _apply_measured(state: DataFrame, sweep: Sweep, change: str) -> DataFrame:
-    """Apply a sweep and add the summed absolute change of each row as a column."""
-    before = state.withColumns({f"_was{target}": F.col(f"_x{target}") for target, _ in sweep})
-    moved = " + ".join(f"abs(_x{target} - _was{target})" for target, _ in sweep)
-    return _apply(before, sweep).withColumn(change, F.expr(moved))
-
-
-def _fit(state: DataFrame, width: int, targets: list[int], max_sweeps: int, settled: float) -> list[Sweep]:
-    gaps = F.array(F.lit(False), *(f"_gap{no}" for no in range(1, width + 1))).alias("gaps")
-    max_patterns = MAX_PATTERN_MOMENTS // (width + 1) ** 2
-    grouped = state.groupBy(*(f"_gap{no}" for no in range(1, width + 1))).agg(gaps, _moments(width))
-    patterns = collect_if_few(grouped, max_patterns)
-    if patterns is None:
-        return _fit_pass_by_pass(state, width, targets, max_sweeps, settled)
-
-    lacks = np.array([pattern.gaps for pattern in patterns])
-    moments = np.array([_symmetric(pattern.moments, width) for pattern in patterns])
-    sweeps = [[_refit(moments, lacks[:, target], target) for target in targets] for _ in range(max_sweeps)]
-    for number, sweep in enumerate(sweeps):
-        state = _apply_measured(state, sweep, f"_change{number}")
-    [[changes]] = state.agg(F.array(*(F.max(f"_change{number}") for number in range(max_sweeps)))).collect()
-    return sweeps[: next((done for done, change in enumerate(changes, start=1) if change < settled), None)]
-
-
-def _refit(moments: np.ndarray, lacks_target: np.ndarray, target: int) -> Regression:
-    """Fit one column, and update in place the moments of the patterns whose gaps the fit refills."""
-    regression = _solve(moments[~lacks_target].sum(axis=0), target)
-    refill = np.eye(len(regression.weights))
-    refill[target] = regression.weights
-    moments[lacks_target] = refill @ moments[lacks_target] @ refill.T
-    return regression
-
-
-def _fit_pass_by_pass(
-    state: DataFrame, width: int, targets: list[int], max_sweeps: int, settled: float
-) -> list[Sweep]:
-    sweeps: list[Sweep] = []
-    for _ in range(max_sweeps):
-        sweep: Sweep = []
-        for target in targets:
-            [[moments]] = _apply(state.where(f"NOT _gap{target}"), sweep).agg(_moments(width)).collect()
-            sweep.append(_solve(_symmetric(moments, width), target))
-        sweeps.append(sweep)
-        measured = checkpoint(_apply_measured(state, sweep, "_change").select(*state.columns, "_change"))
-        if measured.where(F.col("_change") >= settled).isEmpty():
-            break
-        state = measured.drop("_change")
-    return sweeps
-
-
-def _moments(width: int) -> Column:
-    products = (f"sum(_x{a} * _x{b})" for a, b in combinations_with_replacement(range(width + 1), 2))
-    return F.expr(f"array({', '.join(products)})").alias("moments")
-
-
-def _symmetric(upper_triangle: Sequence[float], width: int) -> np.ndarray:
-    matrix = np.zeros((width + 1, width + 1))
-    matrix[np.triu_indices(width + 1)] = upper_triangle
-    return matrix + np.triu(matrix, 1).T
-
-
-def _solve(moments: np.ndarray, target: int) -> Regression:
-    """Least squares with an intercept, without constant predictors. A faint ridge settles collinear ones."""
+def _least_squares(moments: np.ndarray, target: int) -> np.ndarray:
+    """The weights that predict one estimate from all that vary. A faint ridge settles collinear ones."""
     averages = moments / moments[0, 0]
     means = averages[0]
     covariance = averages - np.outer(means, means)
@@ -168,4 +161,11 @@ def _solve(moments: np.ndarray, target: int) -> Regression:
         among_predictors + RIDGE * np.diag(among_predictors.diagonal()), covariance[varies, target]
     )
     weights[0] = means[target] - weights @ means
-    return Regression(target, weights)
+    return weights
+
+
+def _rounded(value: Column, decimals: int | None) -> Column:
+    if decimals is None:
+        return value
+    scale = 10.0**decimals
+    return F.ifnull(finite_or_null(F.rint(value * scale) / scale), value)

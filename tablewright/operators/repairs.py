@@ -11,6 +11,7 @@ from tablewright.functions.columns import (
     as_list,
     column,
     columns,
+    count_true,
     data_columns,
     literal,
     numeric_columns,
@@ -50,7 +51,7 @@ def mark_fixes(df: DataFrame, accepted: DataFrame, key: Names) -> DataFrame:
     repaired = df.join(fixes, key, "left").withColumns(
         {
             **{name: fixed(name, fix) for name, fix in fix_columns.items()},
-            "n_fixed": F.expr(" + ".join(f"int({fix} IS NOT NULL)" for fix in fix_columns.values())),
+            "n_fixed": F.expr(count_true(f"{fix} IS NOT NULL" for fix in fix_columns.values())),
             IS_DROPPED: F.coalesce(IS_DROPPED, F.lit(False)),
         }
     )

@@ -8,7 +8,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import NUMERIC_KINDS, column_kinds, constant, literal, quoted, struct_of
+from tablewright.functions.columns import (
+    NUMERIC_KINDS,
+    column_kinds,
+    constant,
+    count_true,
+    literal,
+    quoted,
+    struct_of,
+)
 from tablewright.operators.duplicates import drop_duplicates, duplicate_counts, later_copies
 from tablewright.operators.repairs import as_stored, finished
 from tablewright.operators.rules import ALL_RULES, CELL_RULES, DUPLICATE, RULE_NAMES, WHOLE_ROW, Rule
@@ -117,8 +125,8 @@ class Scanner:
                 for rule in reversed(CELL_RULES)
             )
             repaired[name] = F.expr(f"CASE {bind(highest_first)} ELSE {quoted(name)} END")
-            fired.append(bind(" + ".join(f"IF({self._condition(rule)}, 1, 0)" for rule in CELL_RULES)))
-        n_issues = F.expr(" + ".join(f"({in_cell})" for in_cell in fired))
+            fired += [bind(self._condition(rule)) for rule in CELL_RULES]
+        n_issues = F.expr(count_true(fired))
         rows = drop_duplicates(df, self.key) if self.finds_duplicates else df
         fixed = self._with_limits(rows, statistics).withColumns({**repaired, "n_issues": n_issues})
         return finished(fixed.drop(STATISTICS), list(repaired))

@@ -15,8 +15,8 @@ def ingest_files(
 ) -> Screened:
     """Load the delimited files below a path as the table ``records``; see ``sources.delimited.to_typed``."""
     records, out = read_delimited(spark, input_path, schema), OutputFolder.claim(spark, output)
-    accepted, quarantined = out.write_screened("records", records, F.col("reason").isNull())
-    return Screened(accepted.drop("reason", "raw_record"), quarantined)
+    accepted, quarantined = out.write_screened("records", records, F.col("reject_reason").isNull())
+    return Screened(accepted.drop("reject_reason", "raw_record"), quarantined)
 
 
 def ingest_images(images: DataFrame, image_format: ImageFormat, output: str) -> Screened:

@@ -10,7 +10,6 @@ from typing import Any
 from urllib.parse import unquote
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,6 +22,7 @@ BYTES_PER_SCAN_TASK = 128 << 20
 MIN_BYTES_PER_SCAN_TASK = 4 << 20
 MIN_BYTES_PER_SPREAD_TASK = 256 << 10
 MAX_FILES_TO_SPREAD = 4
+MAX_SHUFFLE_PARTITIONS = 100_000
 MAX_CONCURRENT_ACTIONS = 8
 
 # The JVM never compiles a method over 8,000 bytes, which a projection that rewrites every cell exceeds.
@@ -109,6 +109,13 @@ def task_count(spark: SparkSession, n_bytes: int) -> int:
     return max(1, worthwhile, math.ceil(n_bytes / BYTES_PER_SCAN_TASK))
 
 
+def shuffle_settings(spark: SparkSession, input_path: str) -> dict[str, str]:
+    """Enough shuffle partitions for each to hold no more of an input than one task scans."""
+    filesystem.require(spark, input_path)
+    n_partitions = min(task_count(spark, filesystem.size_of(spark, input_path)), MAX_SHUFFLE_PARTITIONS)
+    return {"spark.sql.shuffle.partitions": str(n_partitions)}
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Hand the rows of a few Parquet files to all cores, ahead of work that is heavy per row.
 
@@ -118,17 +125,13 @@ def spread(df: DataFrame) -> DataFrame:
     paths = [] if df.isStreaming else [unquote(uri) for uri in df.inputFiles()]
     if not 0 < len(paths) <= MAX_FILES_TO_SPREAD or not all(path.endswith(".parquet") for path in paths):
         return df
-    sizes = [filesystem.size_of(spark, path) for path in paths]
-    wanted = task_count(spark, sum(sizes))
-    return df.repartition(wanted) if 2 * sum(map(_scan_tasks, paths, sizes)) <= wanted else df
-
-
-def _scan_tasks(path: str, n_bytes: int) -> int:
-    if n_bytes <= MIN_BYTES_PER_SCAN_TASK:
-        return 1
-    storage, name = filesystem.open_in_task(path)
-    n_row_groups = pq.read_metadata(name, filesystem=storage).num_row_groups
-    return min(n_row_groups, math.ceil(n_bytes / MIN_BYTES_PER_SCAN_TASK))
+    sizes = {path: filesystem.size_of(spark, path) for path in paths}
+    n_scan_tasks = sum(
+        min(filesystem.row_group_count(spark, path), math.ceil(n_bytes / MIN_BYTES_PER_SCAN_TASK))
+        for path, n_bytes in sizes.items()
+    )
+    wanted = task_count(spark, sum(sizes.values()))
+    return df.repartition(wanted) if 0 < 2 * n_scan_tasks <= wanted else df
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

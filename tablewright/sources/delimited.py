@@ -63,11 +63,11 @@ def read_records(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES)
 def to_typed(records: DataFrame, schema: StructType) -> DataFrame:
     """Match fields to a schema by standardized name: absent columns are null and others are ignored.
 
-    Returns the ``RECORD_KEY``, the schema's columns, and ``reason``, which is null for a good record.
+    Returns the ``RECORD_KEY``, the schema's columns, and ``reject_reason``, which is null for a good record.
     A rejected one keeps its text in ``raw_record``. All records of a file with colliding names are
     rejected; if it has none, it is listed with a null ``record_no``.
     """
-    if taken := {*RECORD_KEY, "reason", "raw_record"} & set(schema.names):
+    if taken := {*RECORD_KEY, "reject_reason", "raw_record"} & set(schema.names):
         raise ValueError(f"The loader adds columns named {sorted(taken)}; pass a schema without them.")
 
     def field_named(name: Column) -> Column:
@@ -86,12 +86,12 @@ def to_typed(records: DataFrame, schema: StructType) -> DataFrame:
         records.where("record_no IS NOT NULL OR has_collision")
         .withColumn("_texts", F.transform(fields, delimited.present_value))
         .withColumns(values)
-        .withColumn("reason", F.coalesce(*reasons))
+        .withColumn("reject_reason", F.coalesce(*reasons))
         .selectExpr(
             *RECORD_KEY,
             *(f"{value} AS {quoted(name)}" for value, name in zip(values, schema.names, strict=True)),
-            "reason",
-            "IF(reason IS NULL, NULL, raw_record) AS raw_record",
+            "reject_reason",
+            "IF(reject_reason IS NULL, NULL, raw_record) AS raw_record",
         )
     )
 

@@ -1,5 +1,7 @@
 """Path questions, asked of whatever storage Spark is configured for."""
 
+from contextlib import closing
+
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -32,10 +34,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return hadoop.getFileStatus(hadoop_path).isDirectory()
 
 
-def has_entries(spark: SparkSession, path: str) -> bool:
-    """Whether a path is a file, or a folder with anything in it."""
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, in order; none if it does not exist. A file lists itself."""
     hadoop, hadoop_path = locate(spark, path)
-    return hadoop.exists(hadoop_path) and len(hadoop.listStatus(hadoop_path)) > 0
+    listed = hadoop.listStatus(hadoop_path) if hadoop.exists(hadoop_path) else []
+    return sorted(entry.getPath().getName() for entry in listed)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -45,8 +48,27 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    hadoop, hadoop_path = locate(spark, path)
+    return hadoop.getContentSummary(hadoop_path).getLength()
+
+
+def row_group_count(spark: SparkSession, path: str) -> int:
+    """How many parts of a Parquet file can be read independently."""
+    _, hadoop_path = locate(spark, path)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    with closing(reader.open(spark._jsc.hadoopConfiguration(), hadoop_path)) as file:
+        return file.getRowGroups().size()
+
+
+def read_bytes(spark: SparkSession, path: str, max_bytes: int) -> bytes:
+    """The content of a file that has to be small."""
+    require(spark, path)
+    if size_of(spark, path) > max_bytes:
+        raise ValueError(f"{path} has more than {max_bytes:,} bytes.")
     hadoop, hadoop_path = locate(spark, path)
-    return hadoop.getFileStatus(hadoop_path).getLen()
+    with closing(hadoop.open(hadoop_path)) as file:
+        return bytes(file.readAllBytes())
 
 
 def finished_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:

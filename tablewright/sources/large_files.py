@@ -40,7 +40,7 @@ def read_in_blocks(files: DataFrame, total_bytes: int, block_bytes: int = BLOCK_
     def blocks(df: DataFrame) -> DataFrame:
         starts = F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(block_bytes)))
         spans = df.withColumn("start", starts).withColumn("stop", F.col("start") + block_bytes)
-        return spans.repartition(n_tasks, "location", "start")
+        return spans.repartition(n_tasks)
 
     # One undecodable block makes the whole file latin-1, which sorts before the other names.
     encodings = (
@@ -61,7 +61,7 @@ def read_in_blocks(files: DataFrame, total_bytes: int, block_bytes: int = BLOCK_
     )
     return (
         _record_runs(blocks(headed).withColumn("readings", readings))
-        .repartition(n_tasks, "location", "start")
+        .repartition(n_tasks)
         .withColumn("body", _per_file(_text_between, "string", "encoding", "begin", "end"))
         .select("file_path", "header", "body", "first_record_no")
     )

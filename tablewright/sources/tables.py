@@ -1,5 +1,6 @@
 """Parquet tables: those that a job reads by name, and the folder that it writes its own to."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,6 +13,8 @@ from tablewright.functions.columns import columns
 from tablewright.runtime import concurrently, scratch_folder
 from tablewright.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 OWNER_MARKER = "_TABLEWRIGHT"
 OUTCOME = "outcome"
 ACCEPTED = "accepted"
@@ -57,7 +60,7 @@ class OutputFolder:
         """A folder that is new, empty, or marked as a job's output. Any other might hold someone's data."""
         marker = filesystem.join(root, OWNER_MARKER)
         if not filesystem.exists(spark, marker):
-            if filesystem.has_entries(spark, root):
+            if filesystem.entries(spark, root):
                 raise FileExistsError(f"{root} is not empty and is not the output of an earlier run.")
             filesystem.touch(spark, marker)
         return cls(str(root))
@@ -72,6 +75,7 @@ class OutputFolder:
 
     def store(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
+        log.info("Wrote %s", self.path(name))
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table and return the stored copy, so that later steps do not compute it again."""
@@ -98,3 +102,7 @@ class OutputFolder:
         if reports:
             spark = next(iter(reports.values())).sparkSession
             concurrently(spark, *(partial(self.store, f"reports/{name}", df) for name, df in reports.items()))
+
+    def read_reports(self, spark: SparkSession) -> dict[str, DataFrame]:
+        names = filesystem.entries(spark, self.path("reports"))
+        return {name: spark.read.parquet(self.path("reports", name)) for name in names}

@@ -60,13 +60,13 @@ class IngestFiles(StreamJob):
         return to_typed(records_of(files), self.schema)
 
     def _load(self, files: DataFrame, batch_id: int) -> None:
-        is_good = F.col("reason").isNull()
+        is_good = F.col("reject_reason").isNull()
         records = self.out.write_screened(f"records/batch={batch_id}", self._typed(files), is_good)
         counts = (
             records.all_rows()
             .where(F.col("record_no").isNotNull())
             .groupBy("file_path")
-            .agg(F.count_if(is_good).alias("n_loaded"), F.count("reason").alias("n_rejected"))
+            .agg(F.count_if(is_good).alias("n_loaded"), F.count("reject_reason").alias("n_rejected"))
         )
         ledger = files.drop("payload").join(counts, "file_path", "left").fillna(0, ["n_loaded", "n_rejected"])
         self.out.write(f"ledger/batch={batch_id}", ledger)

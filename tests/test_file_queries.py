@@ -58,7 +58,7 @@ def test_ingestion_loads_good_records_and_quarantines_the_rest_on_every_run(spar
         assert_rows(files.ingest_delimited_files(spark, any_dir, folder), good)
     if bad:
         quarantine = spark.read.parquet(f"{folder}/records/outcome=quarantined")
-        assert_rows(quarantine.where("reason IS NOT NULL").select("file_path", "record_no"), bad)
+        assert_rows(quarantine.where("reject_reason IS NOT NULL").select("file_path", "record_no"), bad)
 
 
 def test_streamed_ingestion_keeps_a_ledger(spark, any_dir):

@@ -69,7 +69,7 @@ def test_a_job_writes_only_into_a_new_folder_or_its_own(spark, tmp_path):
 def test_one_schema_is_inferred_across_encodings_and_delimiters(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("N,Is On,Town\n1,true,Orléans\n".encode("latin-1"))
     (tmp_path / "b.csv").write_bytes("town;n;Clerk No.\nNA;2.5;7\n".encode("utf-16"))
-    loaded = delimited.read_delimited(spark, str(tmp_path)).drop("reason", "raw_record")
+    loaded = delimited.read_delimited(spark, str(tmp_path)).drop("reject_reason", "raw_record")
     assert loaded.dtypes[2:] == [
         ("n", "double"), ("is_on", "boolean"), ("town", "string"), ("clerk_no.", "bigint")
     ]
@@ -81,7 +81,7 @@ def test_one_schema_is_inferred_across_encodings_and_delimiters(spark, tmp_path)
 
 def test_rejected_records_keep_their_text_and_reason(spark, tmp_path):
     (tmp_path / "a.csv").write_text('n\n1,2\nx\n"3')
-    rejected = delimited.read_delimited(spark, str(tmp_path), "n long").select("reason", "raw_record")
+    rejected = delimited.read_delimited(spark, str(tmp_path), "n long").select("reject_reason", "raw_record")
     assert_rows(rejected, [("surplus fields", "1,2"), ("unfit value for n", "x"), ("unclosed quote", '"3')])
 
 

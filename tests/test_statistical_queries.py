@@ -14,7 +14,7 @@ from tablewright.queries import features, imputation, profiling, text, training
 from tablewright.queries.datasets import MEASURES, load
 from tablewright.sources.splits import get_split
 from tests import plain
-from tests.support import assert_rows, rows_of, stored_rows
+from tests.support import assert_rows, rows_of, stored_rows, with_tables
 
 
 def present(rows: list[dict], name: str) -> list:
@@ -170,6 +170,17 @@ def test_the_specimen_classifier_predicts_only_classes_seen_in_training(spark, a
     assert all(0 < row["probability"] <= 1 for row in rows)
 
 
+@pytest.mark.parametrize(("n_rows", "prediction"), [(1, (None, None)), (9, ("harmless", 1.0))])
+def test_the_specimen_classifier_copes_with_one_row_or_one_class(
+    spark, data_dir, tmp_path, n_rows, prediction
+):
+    specimens = [{"specimen_id": no, "class_name": "harmless", "scent": "ab"[no % 2]} for no in range(n_rows)]
+    predicted = training.train_specimen_classifier(
+        spark, with_tables(data_dir, tmp_path, specimens=specimens)
+    )
+    assert_rows(predicted.select("predicted_name", "probability"), [prediction] * n_rows)
+
+
 def test_the_image_classifier_predicts_held_out_images(spark, data_root, folder):
     rows = rows_of(training.train_image_classifier(spark, str(data_root / "sf0.1"), folder))
     assert share_correct(rows) >= 0.85
