@@ -55,7 +55,10 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _inspect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return inspect_files(spark, options.input, options.output, options.missing_threshold, options.schema)
+    decisions = spark.read.parquet(options.decisions) if options.decisions else None
+    return inspect_files(
+        spark, options.input, options.output, options.missing_threshold, options.schema, decisions
+    )
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -102,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     scan = commands.add_parser("inspect", parents=[folders], help="find and repair the issues of each file")
     scan.set_defaults(job=_inspect)
     scan.add_argument("--missing-threshold", type=float, default=0.5, help="share of gaps that is too high")
+    scan.add_argument("--decisions", help="a Parquet table of decisions; without it, all repairs are made")
 
     run = commands.add_parser("run", parents=[session], help="run a ready-made job")
     run.set_defaults(job=_run)

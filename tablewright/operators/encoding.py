@@ -39,6 +39,12 @@ def fit_categories(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return numbered.selectExpr("int(feature_no) AS feature_no", *details)
 
 
+def fitted_columns(categories: DataFrame) -> list[str]:
+    """The ``names`` that a table of categories was fitted on."""
+    starts = categories.groupBy("col_name").min("feature_no").collect()
+    return [name for name, _ in sorted(starts, key=lambda start: start[1])]
+
+
 def one_hot(
     df: DataFrame, categories: DataFrame, names: Sequence[str], fail_on_unknown: bool = False
 ) -> DataFrame:

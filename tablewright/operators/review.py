@@ -1,9 +1,13 @@
-"""The human side of repair: a numbered queue of issues, and the decisions that come back."""
+"""The human side of repair: a numbered queue of issues, and the decisions that come back.
+
+A decision names its issue by the ``issue_key``. It has ``accepted`` (null to put the issue off),
+``decided_at`` and a ``decision_id``.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import columns, constant, data_columns
+from tablewright.functions.columns import Names, as_list, columns, constant, data_columns
 from tablewright.operators.cleaning import blank_nan
 from tablewright.operators.duplicates import latest_per_key
 from tablewright.operators.ordering import RangeWindow
@@ -11,8 +15,9 @@ from tablewright.operators.ordering import RangeWindow
 DECISION_ORDER = ("decided_at", "decision_id")
 
 
-def issue_key(key: str) -> list[str]:
-    return [key, "col_name", "rule_no"]
+def issue_key(key: Names) -> list[str]:
+    """The columns that identify an issue, given those that identify its row."""
+    return [*as_list(key), "col_name", "rule_no"]
 
 
 def review_queue(df: DataFrame, issues: DataFrame, key: str) -> DataFrame:
@@ -30,12 +35,17 @@ def review_queue(df: DataFrame, issues: DataFrame, key: str) -> DataFrame:
     )
 
 
-def current_decisions(decisions: DataFrame, key: str) -> DataFrame:
+def current_decisions(decisions: DataFrame, key: Names) -> DataFrame:
     """The decision that counts for each issue: the latest, and of simultaneous ones the highest id."""
     return latest_per_key(decisions, issue_key(key), DECISION_ORDER)
 
 
-def review_progress(issues: DataFrame, decisions: DataFrame, key: str) -> DataFrame:
+def accepted_issues(issues: DataFrame, decisions: DataFrame, key: Names) -> DataFrame:
+    """The issues whose current decision is to accept the suggestion."""
+    return issues.join(current_decisions(decisions, key).where("accepted"), issue_key(key), "left_semi")
+
+
+def review_progress(issues: DataFrame, decisions: DataFrame, key: Names) -> DataFrame:
     """Per column and rule: issues accepted, refused and open, and decisions that name no issue."""
     found = issues.select(*columns(issue_key(key)), F.lit(True).alias("is_issue"))
     decided = current_decisions(decisions.select(*columns(issue_key(key)), "accepted", *DECISION_ORDER), key)

@@ -45,13 +45,15 @@ class Trainer:
         examples = to_examples(train)
         finished = filesystem.finished_numbers(spark, checkpoints, "epoch") if checkpoints else []
         for epoch_no in range(1, last_epoch + 1):
+            folder = checkpoints and filesystem.join(checkpoints, f"epoch={epoch_no}")
             if epoch_no in finished:
-                network = load_checkpoint(spark, checkpoints, epoch_no)
+                network = load_network(spark, filesystem.join(folder, "network"))
             else:
                 network = self._estimator(network).fit(examples)
                 log.info("Finished epoch %d of %d.", epoch_no, last_epoch)
-                if checkpoints:
-                    _save_checkpoint(spark, network, checkpoints, epoch_no)
+                if folder:
+                    network.write().overwrite().save(filesystem.join(folder, "network"))
+                    filesystem.touch(spark, filesystem.join(folder, "_SUCCESS"))
             yield epoch_no, network
 
     def _estimator(self, previous: Network | None) -> MultilayerPerceptronClassifier:
@@ -61,14 +63,8 @@ class Trainer:
         return estimator.setInitialWeights(previous.weights) if previous else estimator
 
 
-def _save_checkpoint(spark: SparkSession, network: Network, checkpoints: str, epoch_no: int) -> None:
-    folder = filesystem.join(checkpoints, f"epoch={epoch_no}")
-    network.write().overwrite().save(filesystem.join(folder, "network"))
-    filesystem.touch(spark, filesystem.join(folder, "_SUCCESS"))
-
-
-def load_checkpoint(spark: SparkSession, checkpoints: str, epoch_no: int) -> Network:
-    return Network.read().session(spark).load(filesystem.join(checkpoints, f"epoch={epoch_no}", "network"))
+def load_network(spark: SparkSession, folder: str) -> Network:
+    return Network.read().session(spark).load(folder)
 
 
 def training_loss(network: Network) -> float:

@@ -2,13 +2,13 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.pixels import pool
-from tablewright.operators.images import ImageFormat, validate_images
+from tablewright.operators.images import ImageFormat, readable_images, validate_images
 from tablewright.operators.metrics import accuracy
-from tablewright.operators.training import Trainer, predict_classes, training_loss
+from tablewright.operators.training import Trainer, load_network, predict_classes, training_loss
 from tablewright.runtime import checkpoint, concurrently, small_table
 from tablewright.sources.splits import SPLIT, get_split
 from tablewright.sources.tables import OutputFolder
@@ -32,8 +32,7 @@ def train_image_classifier(
     spark, is_valid = images.sparkSession, F.col("status") == "ok"
     out = OutputFolder.claim(spark, output)
     validated = validate_images(images, image_format).withColumn("pixels", F.when(is_valid, F.col("pixels")))
-    features = image_format.normalized(pool(POOL_SIZE)).alias("features")
-    examples = checkpoint(validated.select("image_id", SPLIT, "label_no", "status", features))
+    examples = checkpoint(validated.select("image_id", SPLIT, "label_no", "status", _features(image_format)))
     train, test = (get_split(examples.where(is_valid), name) for name in ("train", "test"))
     _, has_nothing_to_learn = concurrently(
         spark, lambda: out.store("quarantine", examples.where(~is_valid).drop("features")), train.isEmpty
@@ -57,6 +56,17 @@ def train_image_classifier(
     return predictions
 
 
+def classify_images(images: DataFrame, image_format: ImageFormat, model_folder: str) -> DataFrame:
+    """Predict each readable image with the ``model`` that ``train_image_classifier`` saved."""
+    examples = readable_images(images, image_format).select("image_id", _features(image_format))
+    scored = predict_classes(examples, load_network(images.sparkSession, model_folder))
+    return scored.select("image_id", "predicted_no", "probabilities")
+
+
+def _features(image_format: ImageFormat) -> Column:
+    return image_format.normalized(pool(POOL_SIZE)).alias("features")
+
+
 def _trainer(image_format: ImageFormat, seed: int) -> Trainer:
     height, width, channels = image_format.shape
     n_features = channels * (height // POOL_SIZE) * (width // POOL_SIZE)

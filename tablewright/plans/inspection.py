@@ -6,8 +6,8 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import data_columns
 from tablewright.operators.lookups import rows_for
-from tablewright.operators.repairs import IS_DROPPED, finished, mark_fixes
-from tablewright.operators.review import current_decisions, issue_key
+from tablewright.operators.repairs import IS_DROPPED, apply_fixes, finished, mark_fixes
+from tablewright.operators.review import accepted_issues, current_decisions, issue_key
 from tablewright.operators.scanner import Scanner, compare_issue_counts, with_hints
 from tablewright.plans.ingestion import ingest_files
 from tablewright.runtime import CODEGEN_SETTINGS, concurrently, default_settings
@@ -21,19 +21,27 @@ def inspect_files(
     output: str,
     missing_threshold: float = 0.5,
     columns: StructType | str | None = None,
+    decisions: DataFrame | None = None,
 ) -> DataFrame:
-    """Scan each delimited file below a path on its own, and accept every suggested repair.
+    """Scan each delimited file below a path on its own, and repair it.
 
-    Writes ``records`` with its quarantine, ``statistics``, ``issues`` and ``repaired``; returns the last.
+    Every suggestion is accepted or, given ``decisions`` on the issues of an earlier run, only those that they
+    accept. Writes ``records`` with its quarantine, ``statistics``, ``issues`` and ``repaired``, and returns
+    the last.
     """
     out = OutputFolder.claim(spark, output)
     records = ingest_files(spark, input_path, output, columns).accepted
     scanner = Scanner("record_no", by=("file_path",), missing_threshold=missing_threshold)
     statistics = out.write("statistics", scanner.statistics(records))
+
+    def write_issues() -> DataFrame:
+        return out.write("issues", with_hints(scanner.scan(records, statistics)))
+
+    if decisions is not None:
+        accepted = accepted_issues(write_issues(), decisions, scanner.identity)
+        return out.write("repaired", apply_fixes(records, accepted, scanner.identity))
     _, repaired = concurrently(
-        spark,
-        lambda: out.store("issues", with_hints(scanner.scan(records, statistics))),
-        lambda: repair_table(records, scanner, output, statistics),
+        spark, write_issues, lambda: repair_table(records, scanner, output, statistics)
     )
     return repaired
 
@@ -66,9 +74,9 @@ def merge_decisions(df: DataFrame, decisions: DataFrame, scanner: Scanner, outpu
     their original values, so the same log changes nothing a second time, and a withdrawn acceptance is
     undone. Decisions that match no issue are quarantined in ``decisions``.
     """
-    out, key = OutputFolder.claim(df.sparkSession, output), scanner.key
+    out, key = OutputFolder.claim(df.sparkSession, output), scanner.identity
     untouched = finished(df, data_columns(df, key)).withColumn("n_fixed", F.lit(0))
-    table = KeyedTable(df.sparkSession, out.path("table"), untouched.schema, [key])
+    table = KeyedTable(df.sparkSession, out.path("table"), untouched.schema, key)
 
     def match_decisions() -> DataFrame:
         cell_issues = scanner.cell_issues(rows_for(df, decisions, key), scanner.statistics(df))

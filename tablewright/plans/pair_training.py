@@ -10,7 +10,7 @@ from tablewright.models.tokenizing import SubwordTokenizer, Tokenizer
 from tablewright.models.weights import Vocabulary, load_vocabulary, save_vocabulary
 from tablewright.operators.metrics import binary_metrics, judge_outputs
 from tablewright.operators.tokenization import tokenize_pairs
-from tablewright.operators.training import Network, Trainer, predict_classes
+from tablewright.operators.training import Network, Trainer, load_network, predict_classes
 from tablewright.runtime import checkpoint, concurrently, small_table, spread
 from tablewright.sources import filesystem
 from tablewright.sources.splits import SPLIT, get_split
@@ -45,6 +45,7 @@ def pair_features(pairs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
 
     def share(part: Column, whole: Column) -> Column:
+        """Scaled to between -2 and 2, since centred features need fewer steps to fit."""
         return 4 * part / F.greatest(whole, F.lit(1)) - 2
 
     def overlaps(first: Column, second: Column) -> list[Column]:
@@ -148,6 +149,6 @@ def train_pair_classifier(
 def score_pairs(pairs: DataFrame, model_folder: str) -> DataFrame:
     """Each usable pair's ``probability`` under the ``model`` that ``train_pair_classifier`` saved."""
     spark = pairs.sparkSession
-    network = Network.read().session(spark).load(filesystem.join(model_folder, "network"))
+    network = load_network(spark, filesystem.join(model_folder, "network"))
     examples = pair_features(pairs, SubwordTokenizer(load_vocabulary(spark, model_folder)))
     return with_probability(examples, network).drop("features")

@@ -2,12 +2,19 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Transformer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column, data_columns, quoted
-from tablewright.operators.encoding import decode_labels, encode_labels, fit_categories, one_hot
+from tablewright.operators.encoding import (
+    decode_labels,
+    encode_labels,
+    fit_categories,
+    fitted_columns,
+    one_hot,
+)
 from tablewright.operators.metrics import accuracy
 from tablewright.operators.splitting import split_counts, split_dataset
 from tablewright.operators.training import predict_classes, to_examples
@@ -68,10 +75,7 @@ def train_table_classifier(
     classifier = LogisticRegression(maxIter=max_steps, regParam=regularization).fit(to_examples(train))
 
     def predict() -> DataFrame:
-        scored = predict_classes(rows, classifier)
-        likeliest = scored.selectExpr(*kept, "predicted_no", "array_max(probabilities) AS probability")
-        named = decode_labels(likeliest, table.classes, "predicted_no", "predicted_name")
-        predictions = out.write("predictions", named.select(*kept, "predicted_name", "probability"))
+        predictions = out.write("predictions", _likeliest(rows, kept, classifier, table.classes))
         out.write_reports({"accuracy": accuracy(predictions, SPLIT, "predicted_name", "class_name")})
         return predictions
 
@@ -80,3 +84,25 @@ def train_table_classifier(
 
     predictions, _ = concurrently(rows.sparkSession, predict, save)
     return predictions
+
+
+def classify_table(df: DataFrame, key: str, trained: str) -> DataFrame:
+    """Predict new rows from the folder that ``prepare_table`` and ``train_table_classifier`` wrote to.
+
+    Gives ``key``, ``unknown_columns``, ``predicted_name`` and ``probability``. A row with a category that was
+    never fitted gets no prediction.
+    """
+    spark, stored = df.sparkSession, OutputFolder(trained)
+    categories, classes = (spark.read.parquet(stored.path(name)) for name in ("categories", "classes"))
+    classifier = LogisticRegressionModel.read().session(spark).load(stored.path("model"))
+    encoded, kept = one_hot(df, categories, fitted_columns(categories)), [quoted(key), "unknown_columns"]
+    predicted = _likeliest(encoded.where("features IS NOT NULL"), kept, classifier, classes)
+    return predicted.unionByName(encoded.where("features IS NULL").select(kept), allowMissingColumns=True)
+
+
+def _likeliest(rows: DataFrame, kept: list[str], classifier: Transformer, classes: DataFrame) -> DataFrame:
+    scored = predict_classes(rows, classifier).withColumn("probability", F.array_max("probabilities"))
+    named = decode_labels(
+        scored.select(*kept, "predicted_no", "probability"), classes, "predicted_no", "predicted_name"
+    )
+    return named.select(*kept, "predicted_name", "probability")

@@ -53,6 +53,7 @@ class IngestFiles(StreamJob):
         return self.read("ledger", schema).drop("batch")
 
     def records(self) -> Screened:
+        """The typed table and its quarantine."""
         schema = with_outcome(self._typed(self.files), F.lit(True)).schema
         return by_outcome(self.read("records", schema).drop("batch"))
 
@@ -69,7 +70,7 @@ class IngestFiles(StreamJob):
             .agg(F.count_if(is_good).alias("n_loaded"), F.count("reject_reason").alias("n_rejected"))
         )
         ledger = files.drop("payload").join(counts, "file_path", "left").fillna(0, ["n_loaded", "n_rejected"])
-        self.out.write(f"ledger/batch={batch_id}", ledger)
+        self.out.store(f"ledger/batch={batch_id}", ledger)
 
 
 class FillForward(StreamJob):

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tablewright.cli import main
-from tests.support import assert_rows
+from tests.support import assert_rows, table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -38,6 +38,20 @@ def test_files_are_inspected_under_a_given_schema(spark, inbox, tmp_path):
     assert_rows(repaired, [("a.csv", 0, "1200", 1), ("b.txt", 0, "UNK", 1)])
 
 
+def test_only_the_accepted_repairs_are_made_if_there_are_decisions(spark, inbox, folder):
+    issue = "file_path string, record_no long, col_name string, rule_no int"
+    schema = f"{issue}, accepted boolean, decision_id long"
+    clicks = [
+        ("a.csv", 0, "price", 6, True, 0),
+        ("b.txt", 0, "price", 2, True, 1),
+        ("b.txt", 0, "price", 2, False, 2),
+    ]
+    table(spark, schema, clicks).selectExpr("*", "0 AS decided_at").write.parquet(f"{folder}/clicks")
+    main(["inspect", inbox, f"{folder}/out", "--schema", "price string", "--decisions", f"{folder}/clicks"])
+    expected = [("a.csv", 0, "1200", 1), ("a.csv", 1, "$1,200", 0), ("b.txt", 0, None, 0)]
+    assert_rows(spark.read.parquet(f"{folder}/out/repaired"), expected)
+
+
 @pytest.mark.parametrize(
     ("job", "tables"), [("duplicate_counts", []), ("parse_currency_strict", ["amounts"])]
 )

@@ -9,7 +9,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tablewright.operators.images import SMALL_COLOUR_IMAGES
+from tablewright.plans.image_training import classify_images
 from tablewright.plans.pair_training import score_pairs
+from tablewright.plans.table_training import classify_table
 from tablewright.queries import features, imputation, profiling, text, training
 from tablewright.queries.datasets import MEASURES, load
 from tablewright.sources.splits import get_split
@@ -158,6 +161,11 @@ def test_the_specimen_classifier_predicts_held_out_rows(spark, data_dir, folder)
     ) >= 0.85
     assert spark.read.parquet(f"{folder}/reports/accuracy").count() == 3
     assert {"model", "categories", "classes"} < {path.name for path in Path(folder).iterdir()}
+    specimens = load(spark, data_dir, "specimens")
+    reloaded = {row["specimen_id"]: row for row in rows_of(classify_table(specimens, "specimen_id", folder))}
+    assert len(reloaded) == specimens.count()
+    assert all((row["predicted_name"] is None) == bool(row["unknown_columns"]) for row in reloaded.values())
+    assert all(reloaded[row["specimen_id"]]["probability"] == row["probability"] for row in rows)
 
 
 def test_the_specimen_classifier_predicts_only_classes_seen_in_training(spark, any_dir):
@@ -184,6 +192,11 @@ def test_the_specimen_classifier_copes_with_one_row_or_one_class(
 def test_the_image_classifier_predicts_held_out_images(spark, data_root, folder):
     rows = rows_of(training.train_image_classifier(spark, str(data_root / "sf0.1"), folder))
     assert share_correct(rows) >= 0.85
+    images = load(spark, str(data_root / "sf0.1"), "labelled_images")
+    reloaded = dict(
+        classify_images(images, SMALL_COLOUR_IMAGES, f"{folder}/model").drop("probabilities").collect()
+    )
+    assert all(reloaded[row["image_id"]] == row["predicted_no"] for row in rows)
     losses = [loss for _, loss in sorted(spark.read.parquet(f"{folder}/reports/training_loss").collect())]
     assert len(losses) == 5 and losses == sorted(losses, reverse=True)
     assert spark.read.parquet(

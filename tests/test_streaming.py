@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from tablewright.models.catalog import ModelCatalog
 from tablewright.operators.scanner import Scanner
 from tablewright.queries.datasets import ACCOUNT_FILE_COLUMNS, MEASURES
+from tablewright.queries.files import ingest_delimited_files
 from tablewright.queries.streams import clean_account_rows
 from tablewright.sources.tables import read_table, table_path
 from tablewright.streaming.arrivals import replay
@@ -63,3 +64,14 @@ def test_a_single_file_is_replayed_in_several_batches(spark, awkward_dir, folder
     passed_through = CleanRows(stream, f"{folder}/out", lambda rows: rows).catch_up()
     assert passed_through.count() == read_table(spark, awkward_dir, "specimens").count()
     assert len(list(Path(folder).glob("out/checkpoints/clean/commits/[0-9]"))) == 3
+
+
+def test_streamed_files_give_the_records_of_a_batch_load(spark, awkward_dir, folder):
+    arriving = replay(spark, table_path(awkward_dir, "delimited_files"), f"{folder}/staging")
+    job = IngestFiles(arriving, f"{folder}/out", StructType.fromDDL(ACCOUNT_FILE_COLUMNS))
+    n_rejected = sum(row["n_rejected"] for row in rows_of(job.catch_up()))
+    loaded, quarantined = job.records()
+    assert_rows(
+        loaded.drop("reject_reason", "raw_record"), rows_of(ingest_delimited_files(spark, awkward_dir))
+    )
+    assert quarantined.where("record_no IS NOT NULL AND reject_reason IS NOT NULL").count() == n_rejected
