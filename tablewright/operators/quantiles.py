@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import Names, as_list, column, constant, literal, quoted
 from tablewright.operators.ordering import RangeWindow
-from tablewright.runtime import small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 BINS_PER_DOUBLING = 64
 BINS_PER_REFINEMENT = 4096
 MAX_VALUES_SORTED_TOGETHER = 1_000_000
+BIN = "struct<total: long, first_rank: long, n: long, low: double, high: double>"
 
 
 class Quantiles(NamedTuple):
@@ -43,13 +43,12 @@ def exact_quantiles(
     )
     settled: list[Row] = []
     while True:
-        wanted = _wanted_bins(histogram, probabilities)
-        bins = wanted.collect()
+        bins = _wanted_bins(histogram, probabilities).collect()
         settled += [found for found in bins if found.low == found.high]
         unsettled = [found for found in bins if found.low != found.high]
         if not unsettled:
             break
-        histogram = _subdivide(cells, small_table(df.sparkSession, unsettled, wanted.schema))
+        histogram = _subdivide(cells, unsettled, len(names))
     return {
         name: _read_off([found for found in settled if found["_col_no"] == col_no], probabilities)
         for col_no, name in enumerate(names)
@@ -97,10 +96,15 @@ def _count_bins(cells: DataFrame, *bin_key: str) -> DataFrame:
     return cells.groupBy(*map(F.expr, bin_key)).agg(*map(F.expr, measures))
 
 
-def _subdivide(cells: DataFrame, bins: DataFrame) -> DataFrame:
+def _subdivide(cells: DataFrame, bins: list[Row], n_columns: int) -> DataFrame:
     """Split bins, of which there are at most two per column and probability, into narrower ones."""
-    parents = F.broadcast(bins.withColumnRenamed("first_rank", "rank_of_parent"))
-    inside = cells.join(parents, "_col_no").where("_value BETWEEN low AND high")
+    per_column = [[found.asDict() for found in bins if found["_col_no"] == no] for no in range(n_columns)]
+    parents = F.get(constant(per_column, f"array<array<{BIN}>>"), "_col_no")
+    inside = (
+        cells.select("*", F.inline_outer(parents))
+        .where("_value BETWEEN low AND high")
+        .withColumnRenamed("first_rank", "rank_of_parent")
+    )
     step = f"rint((_value - low) / (high - low) * {BINS_PER_REFINEMENT})"
     narrower = f"IF(n <= {MAX_VALUES_SORTED_TOGETHER}, _value, {step})"
     return _count_bins(inside, "_col_no", "total", "rank_of_parent", narrower)

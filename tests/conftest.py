@@ -1,4 +1,5 @@
 import os
+from contextlib import closing
 from pathlib import Path
 
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from tablewright.runtime import get_session
 from tests import odd_rows
 from tests.plain import StoredModel
-from tests.support import with_tables
+from tests.support import Results, with_tables
 
 
 @pytest.fixture(scope="session")
@@ -63,3 +64,12 @@ def any_dir(request) -> str:
 @pytest.fixture(scope="session")
 def stored_model(data_dir) -> StoredModel:
     return StoredModel(data_dir)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, any_dir, tmp_path_factory):
+    """The results, for ``any_dir``, of the queries that the test module lists in ``QUERIES``."""
+    with closing(
+        Results(spark, any_dir, tmp_path_factory.mktemp("outputs"), request.module.QUERIES)
+    ) as found:
+        yield found

@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 from pathlib import Path
 
 import duckdb
@@ -14,6 +16,34 @@ from tablewright.runtime import small_table
 NAN, INF = math.nan, math.inf
 
 
+class Results:
+    """The rows that some ready-made queries return for one data folder.
+
+    They run side by side, since on small tables each keeps barely one core busy. One that is asked for
+    before its turn runs at once.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, outputs: Path, queries: Iterable[Callable]):
+        self._spark, self._data_dir, self._outputs = spark, data_dir, outputs
+        self._pool = ThreadPoolExecutor(3)
+        self._started = {query: self._pool.submit(self._run, query) for query in queries}
+
+    def __getitem__(self, query: Callable) -> pa.Table:
+        started = self._started[query]
+        return self._run(query) if started.cancel() else started.result()
+
+    def output_of(self, query: Callable) -> str:
+        """The folder that a query which stores tables was given."""
+        return str(self._outputs / query.__name__)
+
+    def close(self) -> None:
+        self._pool.shutdown(cancel_futures=True)
+
+    def _run(self, query: Callable) -> pa.Table:
+        options = {"output": self.output_of(query)} if "output" in signature(query).parameters else {}
+        return query(self._spark, self._data_dir, **options).toArrow()
+
+
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     return small_table(spark, rows, schema)
 

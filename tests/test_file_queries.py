@@ -9,6 +9,15 @@ from tablewright.queries import files, streams
 from tests import plain
 from tests.support import assert_rows, rows_of, stored_rows
 
+QUERIES = [
+    files.detect_file_formats,
+    files.infer_column_types,
+    files.ingest_delimited_files,
+    streams.stream_ingest_files,
+    files.inspect_and_repair_files,
+    files.clean_files_to_csv,
+]
+
 
 def exports(data_dir: str) -> dict[str, plain.DelimitedFile]:
     rows = sorted(stored_rows(data_dir, "delimited_files"), key=lambda row: row["file_path"])
@@ -22,16 +31,16 @@ def first_copies(rows: dict) -> dict:
     return {key: rows[key] for key in firsts.values()}
 
 
-def test_formats_are_detected(spark, any_dir):
+def test_formats_are_detected(results, any_dir):
     words = {",": "comma", ";": "semicolon", "\t": "tab", None: None}
     expected = [
         (path, file.encoding, words[file.delimiter], file.names, file.collides)
         for path, file in exports(any_dir).items()
     ]
-    assert_rows(files.detect_file_formats(spark, any_dir), expected)
+    assert_rows(results[files.detect_file_formats], expected)
 
 
-def test_column_types_are_inferred_from_all_values(spark, any_dir):
+def test_column_types_are_inferred_from_all_values(results, any_dir):
     expected = []
     for path, file in exports(any_dir).items():
         sound = [fields for fields, is_sound in file.records if is_sound]
@@ -44,33 +53,34 @@ def test_column_types_are_inferred_from_all_values(spark, any_dir):
             kinds = ["integer", "float", "boolean", "text"] if texts else ["float"]
             kind = next(kind for kind in kinds if all(plain.typed(text, kind) is not None for text in texts))
             expected.append((path, col_no, name, kind, len(texts), len(sound) - len(texts)))
-    assert_rows(files.infer_column_types(spark, any_dir), expected)
+    assert_rows(results[files.infer_column_types], expected)
 
 
-def test_ingestion_loads_good_records_and_quarantines_the_rest_on_every_run(spark, any_dir, folder):
+def test_ingestion_loads_good_records_and_quarantines_the_rest_on_every_run(spark, results, any_dir):
     good, bad = [], []
     for path, file in exports(any_dir).items():
         rows = file.typed_rows()
         good += [(path, record_no, *row.values()) for record_no, row in rows.items()]
         bad += [(path, record_no) for record_no in range(len(file.records)) if record_no not in rows]
         bad += [(path, None)] if file.collides and not file.records else []
-    for _ in range(2):
-        assert_rows(files.ingest_delimited_files(spark, any_dir, folder), good)
+    assert_rows(results[files.ingest_delimited_files], good)
+    folder = results.output_of(files.ingest_delimited_files)
+    assert_rows(files.ingest_delimited_files(spark, any_dir, folder), good)
     if bad:
         quarantine = spark.read.parquet(f"{folder}/records/outcome=quarantined")
         assert_rows(quarantine.where("reject_reason IS NOT NULL").select("file_path", "record_no"), bad)
 
 
-def test_streamed_ingestion_keeps_a_ledger(spark, any_dir):
+def test_streamed_ingestion_keeps_a_ledger(results, any_dir):
     expected = []
     for row in stored_rows(any_dir, "delimited_files"):
         file = plain.DelimitedFile(row["payload"])
         n_loaded = len(file.typed_rows())
         expected.append((row["file_path"], row["landed_at"], n_loaded, len(file.records) - n_loaded))
-    assert_rows(streams.stream_ingest_files(spark, any_dir), expected)
+    assert_rows(results[streams.stream_ingest_files], expected)
 
 
-def test_each_file_is_repaired_from_its_own_statistics(spark, any_dir):
+def test_each_file_is_repaired_from_its_own_statistics(results, any_dir):
     expected = []
     for path, file in exports(any_dir).items():
         rows = file.typed_rows()
@@ -93,10 +103,10 @@ def test_each_file_is_repaired_from_its_own_statistics(spark, any_dir):
             expected.append(
                 (path, record_no, *repaired.values(), sum(len(cells[record_no]) for cells in found.values()))
             )
-    assert_rows(files.inspect_and_repair_files(spark, any_dir), expected)
+    assert_rows(results[files.inspect_and_repair_files], expected)
 
 
-def test_files_are_cleaned_into_csv_with_reports(spark, any_dir, folder):
+def test_files_are_cleaned_into_csv_with_reports(spark, results, any_dir):
     rows = first_copies(
         {(path, no): row for path, file in exports(any_dir).items() for no, row in file.typed_rows().items()}
     )
@@ -118,8 +128,9 @@ def test_files_are_cleaned_into_csv_with_reports(spark, any_dir, folder):
         for key, row in rows.items()
         for balance in ("checking", "savings")
     ]
-    assert_rows(files.clean_files_to_csv(spark, any_dir, folder), expected)
+    assert_rows(results[files.clean_files_to_csv], expected)
 
+    folder = results.output_of(files.clean_files_to_csv)
     widest, n_written = max([3, *map(len, parts.values())]), 0
     for path in Path(folder, "cleaned").glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:

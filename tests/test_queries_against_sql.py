@@ -1,38 +1,23 @@
 """Every ready-made query that has SQL beside it returns what DuckDB computes from that SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from importlib import import_module
 from importlib.util import find_spec
 
-import pyarrow as pa
 import pytest
 
 from tablewright.queries.catalog import ready_made_queries
 from tests.support import assert_matches_sql
 
-QUERIES = ready_made_queries()
 
+def sql_beside(query: Callable) -> str | None:
+    module = f"{query.__module__}_sql"
+    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
 
-def sql_beside(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
+QUERIES = list(filter(sql_beside, ready_made_queries().values()))
 
-@pytest.fixture(scope="module")
-def results(request, spark, any_dir):
-    """Runs the selected queries side by side, since on small tables each keeps barely one core busy."""
 
-    def run(name: str) -> pa.Table:
-        return QUERIES[name](spark, any_dir).toArrow()
-
-    selected = [
-        item.callspec.params["name"] for item in request.session.items if item.module is request.module
-    ]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", list(filter(sql_beside, QUERIES)))
-def test_query_matches_its_sql(results, any_dir, name):
-    assert_matches_sql(results[name].result(), any_dir, sql_beside(name))
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_matches_its_sql(results, any_dir, query):
+    assert_matches_sql(results[query], any_dir, sql_beside(query))

@@ -8,6 +8,24 @@ from tablewright.queries import scoring, streams
 from tests import plain
 from tests.support import assert_rows, rows_of, stored_rows
 
+QUERIES = [
+    scoring.classify_prompts,
+    streams.stream_classify_requests,
+    scoring.extract_features,
+    scoring.zero_shot_classify,
+    scoring.fill_mask_top_k,
+    scoring.tag_entities,
+    scoring.answer_questions,
+    scoring.generate_text,
+    scoring.classify_media,
+    scoring.score_images,
+    scoring.score_with_saved_model,
+    scoring.run_task_requests,
+    scoring.detect_objects,
+    scoring.caption_images,
+    scoring.transcribe_speech,
+    scoring.synthesize_speech,
+]
 GENERATION = ("text-generation", "summarization", "translation")
 TEXT_LAYERS = {"sentiment-analysis": "sentiment", "text-classification": "topic"}
 MEDIA_LAYERS = {"image-classification": "picture", "audio-classification": "sound"}
@@ -26,7 +44,7 @@ def has_valid_lengths(settings: dict) -> bool:
     return None not in (count, shortest, longest) and count >= 1 and 1 <= shortest <= longest
 
 
-def test_prompts_get_their_best_label_at_rest_and_as_a_stream(spark, any_dir, stored_model):
+def test_prompts_get_their_best_label_at_rest_and_as_a_stream(results, any_dir, stored_model):
     expected, daily = [], {}
     for row in plain.prompts(any_dir, *TEXT_LAYERS):
         label, score = stored_model.best(
@@ -34,12 +52,12 @@ def test_prompts_get_their_best_label_at_rest_and_as_a_stream(spark, any_dir, st
         )
         expected.append((row["request_id"], row["task"], label, score))
         daily.setdefault((row["sent_at"].date(), row["task"], label), []).append(score)
-    assert_rows(scoring.classify_prompts(spark, any_dir), expected)
+    assert_rows(results[scoring.classify_prompts], expected)
     summary = [(*group, len(scores), np.mean(scores)) for group, scores in daily.items()]
-    assert_rows(streams.stream_classify_requests(spark, any_dir), summary)
+    assert_rows(results[streams.stream_classify_requests], summary)
 
 
-def test_hidden_states_mix_in_their_neighbours(spark, any_dir, stored_model):
+def test_hidden_states_mix_in_their_neighbours(results, any_dir, stored_model):
     expected = []
     for row in plain.prompts(any_dir, "feature-extraction"):
         tokens = stored_model.encode(row["prompt"])
@@ -51,10 +69,10 @@ def test_hidden_states_mix_in_their_neighbours(spark, any_dir, stored_model):
         ]
         pooled = np.tanh(stored_model.layer("pooler", hidden[0]))
         expected.append((row["request_id"], np.array(hidden).tolist(), pooled.tolist()))
-    assert_rows(scoring.extract_features(spark, any_dir), expected)
+    assert_rows(results[scoring.extract_features], expected)
 
 
-def test_candidate_labels_are_ranked(spark, any_dir, stored_model):
+def test_candidate_labels_are_ranked(results, any_dir, stored_model):
     expected = []
     for row in plain.prompts(any_dir, "zero-shot-classification"):
         if row["candidate_labels"] is not None:
@@ -65,10 +83,10 @@ def test_candidate_labels_are_ranked(spark, any_dir, stored_model):
             logits = np.array([prompt @ vector for vector in vectors])
             for rank_no, no in enumerate(np.argsort(-logits, kind="stable").tolist(), start=1):
                 expected.append((row["request_id"], no, labels[no], plain.softmax(logits)[no], rank_no))
-    assert_rows(scoring.zero_shot_classify(spark, any_dir), expected)
+    assert_rows(results[scoring.zero_shot_classify], expected)
 
 
-def test_every_mask_gets_its_likeliest_tokens(spark, any_dir, stored_model):
+def test_every_mask_gets_its_likeliest_tokens(results, any_dir, stored_model):
     expected = []
     for row in plain.prompts(any_dir, "fill-mask"):
         tokens, prompt, top_k = stored_model.encode(
@@ -87,10 +105,10 @@ def test_every_mask_gets_its_likeliest_tokens(spark, any_dir, stored_model):
                 expected.append(
                     (row["request_id"], mask_no, rank_no, stored_model.id[token], token, score, filled)
                 )
-    assert_rows(scoring.fill_mask_top_k(spark, any_dir), expected)
+    assert_rows(results[scoring.fill_mask_top_k], expected)
 
 
-def test_entities_are_tagged_and_merged_on_request(spark, any_dir, stored_model):
+def test_entities_are_tagged_and_merged_on_request(results, any_dir, stored_model):
     expected = []
     for row in plain.prompts(any_dir, "ner"):
         tokens, is_grouped, runs = stored_model.tokenize(row["prompt"]), row["settings"].get("grouped"), []
@@ -105,10 +123,10 @@ def test_entities_are_tagged_and_merged_on_request(spark, any_dir, stored_model)
             expected.append(
                 (row["request_id"], first, last, entity, plain.joined(tokens[first : last + 1]), score)
             )
-    assert_rows(scoring.tag_entities(spark, any_dir), expected)
+    assert_rows(results[scoring.tag_entities], expected)
 
 
-def test_the_answer_is_the_best_of_all_spans(spark, any_dir, stored_model):
+def test_the_answer_is_the_best_of_all_spans(results, any_dir, stored_model):
     expected = []
     for row in plain.requests(any_dir, "question-answering"):
         question, passage = (stored_model.tokenize(row[name] or "") for name in ("question", "passage"))
@@ -125,10 +143,10 @@ def test_the_answer_is_the_best_of_all_spans(spark, any_dir, stored_model):
             ]
             loss, start, end = min((-starts[start] * ends[end], start, end) for start, end in spans)
             expected.append((row["request_id"], start, end, plain.joined(passage[start : end + 1]), -loss))
-    assert_rows(scoring.answer_questions(spark, any_dir), expected)
+    assert_rows(results[scoring.answer_questions], expected)
 
 
-def test_sequences_grow_token_by_token(spark, any_dir, stored_model):
+def test_sequences_grow_token_by_token(results, any_dir, stored_model):
     def sequence(prompt: list[str], sequence_no: int, settings: dict) -> list[str]:
         made = []
         while len(made) < settings["max_length"]:
@@ -151,10 +169,10 @@ def test_sequences_grow_token_by_token(spark, any_dir, stored_model):
                 expected.append(
                     (row["request_id"], sequence_no, stored_model.ids(tokens), plain.joined(tokens))
                 )
-    assert_rows(scoring.generate_text(spark, any_dir), expected)
+    assert_rows(results[scoring.generate_text], expected)
 
 
-def test_media_are_classified_by_their_bytes(spark, any_dir, stored_model):
+def test_media_are_classified_by_their_bytes(results, any_dir, stored_model):
     expected, files = [], payloads(any_dir)
     for row in plain.requests(any_dir, *MEDIA_LAYERS):
         result = (None, None)
@@ -162,10 +180,10 @@ def test_media_are_classified_by_their_bytes(spark, any_dir, stored_model):
             shares = np.bincount([byte // 16 for byte in payload], minlength=16) / len(payload)
             result = stored_model.best(MEDIA_LAYERS[row["task"]], shares)
         expected.append((row["request_id"], row["task"], row["media_path"], *result))
-    assert_rows(scoring.classify_media(spark, any_dir), expected)
+    assert_rows(results[scoring.classify_media], expected)
 
 
-def test_images_pass_through_the_stored_network(spark, any_dir, stored_model):
+def test_images_pass_through_the_stored_network(results, any_dir, stored_model):
     def block(planes: np.ndarray, layer: str) -> np.ndarray:
         side, maps = planes.shape[1] - 4, []
         for unit in stored_model.units[layer]:
@@ -188,7 +206,7 @@ def test_images_pass_through_the_stored_network(spark, any_dir, stored_model):
         probabilities = plain.softmax(stored_model.layer("fc3", vector))
         best = int(probabilities.argmax())
         expected.append((image["image_id"], probabilities.tolist(), best, names[best]))
-    assert_rows(scoring.score_images(spark, any_dir), expected)
+    assert_rows(results[scoring.score_images], expected)
 
 
 def test_cut_prompts_are_scored_and_reported(spark, any_dir, stored_model, folder):
@@ -205,7 +223,7 @@ def test_cut_prompts_are_scored_and_reported(spark, any_dir, stored_model, folde
     assert_rows(spark.read.parquet(f"{folder}/new/reports/cut_prompts"), cut)
 
 
-def test_documents_are_scored_from_the_saved_model(spark, any_dir, stored_model):
+def test_documents_are_scored_from_the_saved_model(results, any_dir, stored_model):
     expected = []
     for row in stored_rows(any_dir, "documents"):
         if row["text"] is not None:
@@ -214,7 +232,7 @@ def test_documents_are_scored_from_the_saved_model(spark, any_dir, stored_model)
                 expected.append(
                     (row["doc_id"], label, logits[no], plain.softmax(logits)[no], no == int(logits.argmax()))
                 )
-    assert_rows(scoring.score_with_saved_model(spark, any_dir), expected)
+    assert_rows(results[scoring.score_with_saved_model], expected)
 
 
 def judge_request(row: dict, files: dict[str, bytes]) -> tuple[str | None, str]:
@@ -251,12 +269,12 @@ def judge_request(row: dict, files: dict[str, bytes]) -> tuple[str | None, str]:
     return modalities.get(task), next((status for status, applies in checks.items() if applies), "ready")
 
 
-def test_requests_are_validated_and_routed(spark, any_dir):
+def test_requests_are_validated_and_routed(results, any_dir):
     files = payloads(any_dir)
     expected = [
         (row["request_id"], row["task"], *judge_request(row, files)) for row in plain.requests(any_dir)
     ]
-    assert_rows(scoring.run_task_requests(spark, any_dir), expected)
+    assert_rows(results[scoring.run_task_requests], expected)
 
 
 def test_a_rerun_leaves_one_result_per_ready_request(spark, awkward_dir, folder):
@@ -275,7 +293,7 @@ def test_a_rerun_leaves_one_result_per_ready_request(spark, awkward_dir, folder)
         assert_rows(spark.read.parquet(f"{folder}/results/{task}"), expected)
 
 
-def test_baseline_media_jobs_answer_every_request(spark, any_dir):
+def test_baseline_media_jobs_answer_every_request(results, any_dir):
     files = payloads(any_dir)
     jobs = [
         (scoring.detect_objects, "box_no", ["object-detection"]),
@@ -283,14 +301,14 @@ def test_baseline_media_jobs_answer_every_request(spark, any_dir):
         (scoring.transcribe_speech, "transcript", ["automatic-speech-recognition"]),
     ]
     for query, result, tasks in jobs:
-        rows = rows_of(query(spark, any_dir))
+        rows = rows_of(results[query])
         assert {row["request_id"] for row in rows} == {
             row["request_id"] for row in plain.requests(any_dir, *tasks)
         }
         assert all(row[result] is None for row in rows if row["media_path"] not in files)
     spoken = {
         row["request_id"]: row["payload"] and row["payload"][:4]
-        for row in rows_of(scoring.synthesize_speech(spark, any_dir))
+        for row in rows_of(results[scoring.synthesize_speech])
     }
     asked = plain.requests(any_dir, "text-to-speech")
     assert spoken == {row["request_id"]: None if row["prompt"] is None else b"RIFF" for row in asked}

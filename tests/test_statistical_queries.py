@@ -19,6 +19,20 @@ from tablewright.sources.splits import get_split
 from tests import plain
 from tests.support import assert_rows, rows_of, stored_rows, with_tables
 
+QUERIES = [
+    profiling.approx_distinct_counts,
+    profiling.approx_outlier_summary,
+    imputation.fill_iterative,
+    features.split_dataset,
+    features.prepare_labelled_table,
+    features.shuffle_image_batches,
+    training.train_specimen_classifier,
+    training.train_image_classifier,
+    training.train_pair_classifier,
+    training.train_pairs_by_epoch,
+    training.resume_training_after_stop,
+]
+
 
 def present(rows: list[dict], name: str) -> list:
     return [row[name] for row in rows if row[name] is not None and row[name] == row[name]]
@@ -40,9 +54,9 @@ def share_correct(rows: list[dict], predicted: str = "predicted_no", label: str
     return np.mean([row[predicted] == row[label] for row in rows])
 
 
-def test_distinct_estimates_are_within_five_percent(spark, any_dir):
+def test_distinct_estimates_are_within_five_percent(results, any_dir):
     accounts, report = stored_rows(any_dir, "account_rows"), rows_of(
-        profiling.approx_distinct_counts(spark, any_dir)
+        results[profiling.approx_distinct_counts]
     )
     assert len(report) == 14
     for row in report:
@@ -51,9 +65,9 @@ def test_distinct_estimates_are_within_five_percent(spark, any_dir):
         assert row["approx_distinct"] == pytest.approx(len(set(found)), rel=0.05)
 
 
-def test_estimated_quartiles_are_within_their_rank_error(spark, any_dir):
+def test_estimated_quartiles_are_within_their_rank_error(results, any_dir):
     accounts, report = stored_rows(any_dir, "account_rows"), rows_of(
-        profiling.approx_outlier_summary(spark, any_dir)
+        results[profiling.approx_outlier_summary]
     )
     assert len(report) == (4 if accounts else 0)
     for row in report:
@@ -81,9 +95,9 @@ def test_iterative_fill_equals_regressions_on_the_rows(spark, data_dir):
     assert_rows(imputation.fill_iterative(spark, data_dir), expected)
 
 
-def test_iterative_fill_fills_every_measure_that_has_a_value(spark, any_dir):
+def test_iterative_fill_fills_every_measure_that_has_a_value(results, any_dir):
     readings, filled = stored_rows(any_dir, "series_readings"), rows_of(
-        imputation.fill_iterative(spark, any_dir)
+        results[imputation.fill_iterative]
     )
     assert len(filled) == len(readings)
     for name in MEASURES:
@@ -91,8 +105,8 @@ def test_iterative_fill_fills_every_measure_that_has_a_value(spark, any_dir):
         assert all((plain.finite(row[name]) is not None) == has_value for row in filled)
 
 
-def test_the_split_has_exact_sizes(spark, any_dir):
-    rows = rows_of(features.split_dataset(spark, any_dir))
+def test_the_split_has_exact_sizes(results, any_dir):
+    rows = rows_of(results[features.split_dataset])
     assert sorted(row["row_id"] for row in rows) == sorted(
         present(stored_rows(any_dir, "account_rows"), "row_id")
     )
@@ -105,7 +119,7 @@ def test_the_split_is_unrelated_to_row_order(spark, data_dir):
         assert 0.63 <= tenth.mean() <= 0.77
 
 
-def test_labelled_specimens_become_one_hot_vectors(spark, any_dir):
+def test_labelled_specimens_become_one_hot_vectors(results, any_dir):
     specimens = [row for row in stored_rows(any_dir, "specimens") if row["class_name"] is not None]
     classes, vectors = sorted(set(present(specimens, "class_name"))), {
         row["specimen_id"]: [] for row in specimens
@@ -117,17 +131,17 @@ def test_labelled_specimens_become_one_hot_vectors(spark, any_dir):
             vectors[row["specimen_id"]] += [
                 float(present([row], name) == category) for category in categories
             ]
-    result = features.prepare_labelled_table(spark, any_dir)
+    result = results[features.prepare_labelled_table]
     expected = [
         (row["specimen_id"], vectors[row["specimen_id"]], classes.index(row["class_name"]))
         for row in specimens
     ]
-    assert_rows(result.drop("split_name"), expected)
+    assert_rows(result.drop_columns("split_name"), expected)
     assert_exact_split(rows_of(result))
 
 
-def test_image_batches_cover_each_epoch_without_gaps(spark, any_dir):
-    plan = rows_of(features.shuffle_image_batches(spark, any_dir))
+def test_image_batches_cover_each_epoch_without_gaps(results, any_dir):
+    plan = rows_of(results[features.shuffle_image_batches])
     usable = [image for image in plain.readable_images(any_dir) if image["label_no"] in range(10)]
     n_seen = 0
     for split, epoch_no in [("test", 1), *(("train", no) for no in range(1, 6))]:
@@ -168,8 +182,8 @@ def test_the_specimen_classifier_predicts_held_out_rows(spark, data_dir, folder)
     assert all(reloaded[row["specimen_id"]]["probability"] == row["probability"] for row in rows)
 
 
-def test_the_specimen_classifier_predicts_only_classes_seen_in_training(spark, any_dir):
-    rows = rows_of(training.train_specimen_classifier(spark, any_dir))
+def test_the_specimen_classifier_predicts_only_classes_seen_in_training(results, any_dir):
+    rows = rows_of(results[training.train_specimen_classifier])
     assert len(rows) == len(present(stored_rows(any_dir, "specimens"), "class_name"))
     assert_exact_split(rows)
     assert {row["predicted_name"] for row in rows} <= {
@@ -204,8 +218,8 @@ def test_the_image_classifier_predicts_held_out_images(spark, data_root, folder)
     ).first().whole_percent == int(100 * share_correct(rows))
 
 
-def test_the_image_classifier_scores_every_usable_test_image(spark, any_dir):
-    rows = rows_of(training.train_image_classifier(spark, any_dir))
+def test_the_image_classifier_scores_every_usable_test_image(results, any_dir):
+    rows = rows_of(results[training.train_image_classifier])
     usable = [
         image
         for image in plain.readable_images(any_dir)
@@ -230,19 +244,19 @@ def test_the_pair_classifier_predicts_held_out_pairs(spark, data_dir, folder):
     )
 
 
-def test_the_pair_classifier_scores_every_usable_test_pair(spark, any_dir):
-    rows = rows_of(training.train_pair_classifier(spark, any_dir))
+def test_the_pair_classifier_scores_every_usable_test_pair(results, any_dir):
+    rows = rows_of(results[training.train_pair_classifier])
     assert sorted(present(rows, "pair_id")) == present(plain.whole_pairs(any_dir, "test"), "pair_id")
     assert all(
         0 <= row["probability"] <= 1 and row["predicted_no"] == (row["probability"] > 0.5) for row in rows
     )
 
 
-def test_every_epoch_is_validated_on_the_whole_split(spark, any_dir):
+def test_every_epoch_is_validated_on_the_whole_split(results, any_dir):
     train, validation = (
         Counter(present(plain.whole_pairs(any_dir, split), "label_no")) for split in ("train", "validation")
     )
-    history = rows_of(training.train_pairs_by_epoch(spark, any_dir))
+    history = rows_of(results[training.train_pairs_by_epoch])
     assert present(history, "epoch_no") == ([1, 2, 3] if train else [])
     for row in history:
         assert (row["n_train"], row["n_validation"]) == (train[0] + train[1], validation[0] + validation[1])
@@ -252,8 +266,8 @@ def test_every_epoch_is_validated_on_the_whole_split(spark, any_dir):
         assert math.isfinite(row["train_loss"] + row["validation_loss"])
 
 
-def test_a_resumed_run_ends_where_an_unbroken_one_does(spark, any_dir):
-    rows = rows_of(training.resume_training_after_stop(spark, any_dir))
+def test_a_resumed_run_ends_where_an_unbroken_one_does(results, any_dir):
+    rows = rows_of(results[training.resume_training_after_stop])
     assert len(rows) == sum(pair["label_no"] in (0, 1) for pair in plain.whole_pairs(any_dir, "validation"))
     assert all(abs(row["probability_resumed"] - row["probability_straight"]) < 1e-6 for row in rows)
     assert sum(
