@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import Names, as_list, column, columns, constant, literal, numeric_columns
-from tablewright.functions.logits import dot
 from tablewright.functions.missing import finite_or_null
 from tablewright.operators.profiling import per_column
 from tablewright.runtime import checkpoint, collect_if_few
 
 MAX_PATTERN_MOMENTS = 2_000_000
+MAX_UNROLLED_WIDTH = 6
 RIDGE = 1e-9
 
 
@@ -80,7 +80,7 @@ class _Chain:
         patterns, triangles = zip(*sorted(per_pattern, key=lambda row: -row.moments[0]), strict=True)
         initial = np.array([self._symmetric(triangle) for triangle in triangles])
         moments, maps = initial.copy(), np.tile(np.eye(self.width), (len(patterns), 1, 1))
-        for _ in range(self.max_sweeps):
+        for sweeps_left in reversed(range(self.max_sweeps)):
             before = maps.copy()
             for place, target in enumerate(self.targets):
                 lacks_target = np.array([pattern[place] == "1" for pattern in patterns])
@@ -91,8 +91,8 @@ class _Chain:
             # While a pattern's rows move too much on average, there is no need to look for one that does.
             change = maps - before
             mean_squares = (change @ initial * change).sum(axis=(1, 2)) / initial[:, 0, 0]
-            may_have_settled = mean_squares.max() < np.square(self.settled)
-            if may_have_settled and self._has_settled(self._mapped(state, patterns, change)):
+            may_stop_early = sweeps_left and mean_squares.max() < np.square(self.settled)
+            if may_stop_early and self._has_settled(self._mapped(state, patterns, change)):
                 break
         return self._mapped(state, patterns, maps)
 
@@ -100,14 +100,19 @@ class _Chain:
         """Multiply each row's estimates by the matrix of its pattern. What is no gap becomes 0."""
         matrices = dict(zip(patterns, maps.tolist(), strict=True))
         matrix = F.element_at(constant(matrices, "map<string, array<array<double>>>"), column("_pattern"))
-        estimates = F.array(*(f"_x{no}" for no in range(self.width)))
-
-        def product(target: int) -> Column:
-            return F.when(column(f"_gap{target}"), dot(F.get("_matrix", target), estimates)).otherwise(0)
-
-        products = {f"_x{target}": product(target) for target in self.targets}
+        products = {
+            f"_x{no}": F.expr(f"IF(_gap{no}, {self._dot(f'_matrix[{no}]')}, 0)") for no in self.targets
+        }
         return state.withColumn("_matrix", matrix).withColumns(products)
 
+    def _dot(self, weights: str) -> str:
+        """Spelled out, the product is compiled; for many columns it would be too much code for one method."""
+        if self.width <= MAX_UNROLLED_WIDTH:
+            return " + ".join(f"{weights}[{no}] * _x{no}" for no in range(self.width))
+        estimates = ", ".join(f"_x{no}" for no in range(self.width))
+        terms = f"zip_with({weights}, array({estimates}), (weight, estimate) -> weight * estimate)"
+        return f"aggregate({terms}, 0D, (total, term) -> total + term)"
+
     def _pass_by_pass(self, state: DataFrame) -> DataFrame:
         for _ in range(self.max_sweeps):
             state = state.withColumns({f"_was{target}": column(f"_x{target}") for target in self.targets})

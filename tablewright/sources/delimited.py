@@ -18,6 +18,7 @@ from tablewright.sources.large_files import BLOCK_BYTES, read_in_blocks
 RECORD_KEY = ["file_path", "record_no"]
 SPARK_TYPES = {"integer": "long", "float": "double", "boolean": "boolean", "text": "string"}
 MAX_INFERRED_COLUMNS = 10_000
+TINY_FILE_BYTES = 1 << 20
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -48,13 +49,18 @@ def records_of(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 def read_records(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The records of all files below a path.
 
-    A file over ``block_bytes`` is shared among many tasks. Smaller ones are packed into tasks by their size,
-    so that a flood of tiny files does not become a flood of tiny output files.
+    A file over ``block_bytes`` is shared among many tasks. A flood of tiny files is dealt into fewer tasks
+    by size, so that it does not become a flood of tiny output files.
     """
     files, is_large = read_files(spark, path), column("n_bytes") > block_bytes
-    n_bytes = dict(files.groupBy(is_large).sum("n_bytes").collect())
-    bodies = _whole_bodies(files.where(~is_large).coalesce(task_count(spark, n_bytes.get(False, 0))))
-    if large_bytes := n_bytes.get(True):
+    [[n_small, small_bytes, large_bytes]] = files.agg(
+        F.count_if(~is_large), *(F.sum(F.when(side, column("n_bytes"))) for side in (~is_large, is_large))
+    ).collect()
+    small = files.where(~is_large)
+    if n_small and small_bytes < n_small * TINY_FILE_BYTES:
+        small = small.repartition(task_count(spark, small_bytes))
+    bodies = _whole_bodies(small)
+    if large_bytes:
         large = files.where(is_large).drop("payload")
         bodies = bodies.unionByName(read_in_blocks(large, large_bytes, block_bytes))
     return _with_fields(_raw_records(bodies))

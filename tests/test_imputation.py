@@ -64,3 +64,13 @@ def test_chained_regressions_match_a_fit_on_the_rows(spark, monkeypatch, max_mom
         (no, *map(plain.finite, row)) for no, row in enumerate(plain.chained_regressions(matrix, 4).tolist())
     ]
     assert_rows(iterative.fill_iterative(df, key="id", max_sweeps=4), expected, 1e-6)
+
+
+def test_chained_regressions_cope_with_many_columns(spark):
+    chance = np.random.default_rng(1)
+    matrix = chance.normal(size=(300, 1)) + chance.normal(size=(300, 12))
+    matrix[chance.random(matrix.shape) < 0.05] = np.nan
+    schema = ", ".join(["id long", *(f"x{no} double" for no in range(12))])
+    df = table(spark, schema, [(no, *row) for no, row in enumerate(matrix)])
+    expected = [(no, *row) for no, row in enumerate(plain.chained_regressions(matrix).tolist())]
+    assert_rows(iterative.fill_iterative(df, key="id"), expected, 1e-6)

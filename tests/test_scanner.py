@@ -107,6 +107,12 @@ def test_any_column_name_and_type_can_be_repaired(spark):
     assert_rows(apply_fixes(df, Scanner("row.no").scan(df), "row.no"), expected)
 
 
+def test_a_table_of_hundreds_of_columns_can_be_repaired(spark):
+    df = spark.range(2).selectExpr("id", *(f"id - 1 AS x{no}" for no in range(200)))
+    repaired = Scanner("id", rules=("negative",)).repair_all(df)
+    assert_rows(repaired, [(0, *[0.0] * 200, 200), (1, *[0.0] * 200, 0)])
+
+
 def test_merging_decisions_is_repeatable_and_follows_second_thoughts(spark, shop, folder):
     def merged(*clicks):
         schema = "id long, col_name string, rule_no int, accepted boolean, decision_id long"

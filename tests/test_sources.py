@@ -56,6 +56,14 @@ def test_the_records_of_a_large_payload_are_dealt_among_tasks(spark):
     assert max(row["count"] for row in records.groupBy(F.spark_partition_id()).count().collect()) < 200
 
 
+def test_the_largest_of_many_tiny_files_do_not_share_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "task_count", lambda *_: 4)
+    for no in range(200):
+        (tmp_path / f"{no}.csv").write_text("n\n" + "7\n" * (100 if no < 20 else 1))
+    per_task = delimited.read_records(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) == 4 and max(row["count"] for row in per_task) < 1000
+
+
 def test_a_job_writes_only_into_a_new_folder_or_its_own(spark, tmp_path):
     (tmp_path / "records").mkdir()
     (tmp_path / "records" / "a.csv").write_text("n\n1")
