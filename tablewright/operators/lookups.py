@@ -53,7 +53,7 @@ def salted_join(df: DataFrame, lookup: DataFrame, on: Names, row_key: Names, row
     rows = with_salt_count(keyed).withColumn(SALT, F.pmod(F.xxhash64(*columns(as_list(row_key))), n_salts))
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     copies = with_salt_count(_details(lookup, on)).withColumn(SALT, every_salt)
-    return rows.drop(N_SALTS).join(copies.drop(N_SALTS), [KEY, SALT], "left").drop(KEY, SALT)
+    return rows.drop(N_SALTS).join(copies.drop(N_SALTS).hint("merge"), [KEY, SALT], "left").drop(KEY, SALT)
 
 
 def _keyed(df: DataFrame, on: Names) -> DataFrame:

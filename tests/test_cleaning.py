@@ -108,7 +108,7 @@ def test_rows_are_fetched_once_by_id(spark):
 def test_a_salted_join_spreads_a_dominant_key(spark):
     df = spark.range(9000).select("id", F.when(F.col("id") < 1000, F.col("id") % 3).alias("kind"))
     lookup = table(spark, "kind long, name string", [(None, "hot"), (1, "one"), (8, "unused")])
-    salted = lookups.salted_join(df, lookup.hint("merge"), "kind", "id", rows_per_salt=100)
+    salted = lookups.salted_join(df, lookup, "kind", "id", rows_per_salt=100)
     for joined in (salted, lookups.join_lookup(df, lookup, "kind", "id")):
         assert_rows(joined.groupBy("name").count(), [("hot", 8000), ("one", 333), (None, 667)])
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
