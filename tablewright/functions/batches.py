@@ -7,6 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A function's working memory is many times its input, so long texts and large files come in smaller batches.
+MAX_BYTES_PER_CALL = 8 << 20
+
 BatchFunction = Callable[..., pa.Array]
 
 
@@ -20,25 +23,35 @@ def apply_in_batches(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
-        for batch in batches:
-            for start in range(0, len(batch), batch_size):
-                rows = batch.slice(start, batch_size)
-                present = rows.field(0).is_valid().to_numpy(zero_copy_only=False)
-                if not present.any():
-                    yield pa.nulls(len(rows))
-                    continue
-                function = function or load()
-                if present.all():
-                    yield function(*rows.flatten())
-                else:
-                    results = function(*rows.filter(present).flatten())
-                    yield results.take(pa.array(present.cumsum() - 1, mask=~present))
+        for rows in _slices(batches, batch_size):
+            present = rows.field(0).is_valid().to_numpy(zero_copy_only=False)
+            if not present.any():
+                yield pa.nulls(len(rows))
+                continue
+            function = function or load()
+            if present.all():
+                yield function(*rows.flatten())
+            else:
+                results = function(*rows.filter(present).flatten())
+                yield results.take(pa.array(present.cumsum() - 1, mask=~present))
 
     packed = F.struct(*(value.alias(f"input_{number}") for number, value in enumerate(inputs)))
     # Catalyst copies a deterministic UDF into every filter on its result, which would run a model twice.
     return F.arrow_udf(run, returns).asNondeterministic()(packed)
 
 
+def _slices(batches: Iterator[pa.Array], max_rows: int) -> Iterator[pa.Array]:
+    """Cut batches down to ``max_rows``, and further where that many rows exceed ``MAX_BYTES_PER_CALL``."""
+    for batch in batches:
+        start = 0
+        while start < len(batch):
+            rows = batch.slice(start, max_rows)
+            while len(rows) > 1 and rows.nbytes > MAX_BYTES_PER_CALL:
+                rows = rows.slice(0, len(rows) // 2)
+            yield rows
+            start += len(rows)
+
+
 def to_ragged(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The elements of all lists end to end, and where each list starts, followed by their total."""
     offsets = lists.offsets.to_numpy()

@@ -94,6 +94,12 @@ def test_a_model_sees_bounded_batches_without_nulls(spark, batch_size):
     assert values(df, "result") == [None] * 4 + [{"double": 2 * number} for number in range(4, 8)]
 
 
+def test_long_inputs_reach_a_model_in_smaller_batches(spark):
+    batch_length = Model(lambda: lambda texts: pa.array([len(texts)] * len(texts)), "long")
+    df = spark.range(8, numPartitions=1).withColumn("text", F.repeat(F.col("id").cast("string"), 3 << 20))
+    assert max(values(df.select("id", batch_length("text").alias("n_rows")), "n_rows")) == 2
+
+
 def test_a_supplied_model_replaces_the_stored_one(spark, data_dir):
     certain = Model(lambda: lambda ids: pa.array([[0.0, 99.0]] * len(ids)), "array<double>", ("no", "yes"))
     scored = scoring.classify_prompts(
