@@ -1,6 +1,6 @@
 """The one door from Spark into Python: functions over Arrow batches, set up once per task."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +14,20 @@ BatchFunction = Callable[..., pa.Array]
 
 
 def apply_in_batches(
-    load: Callable[[], BatchFunction], returns: str, batch_size: int, *inputs: Column
+    load: Callable[[], BatchFunction],
+    returns: str,
+    batch_size: int,
+    *inputs: Column,
+    max_bytes: int | None = None,
 ) -> Column:
-    """A column computed by ``load()(*arrays)`` on at most ``batch_size`` rows at a time.
+    """A column computed by ``load()(*arrays)`` on at most ``batch_size`` rows and ``max_bytes`` at a time.
 
     Only ``inputs`` leave the JVM. Rows whose first input is null give null and never reach the function.
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
-        for rows in _slices(batches, batch_size):
+        for rows in bounded_slices(batches, batch_size, max_bytes or MAX_BYTES_PER_CALL):
             present = rows.field(0).is_valid().to_numpy(zero_copy_only=False)
             if not present.any():
                 yield pa.nulls(len(rows))
@@ -40,13 +44,13 @@ def apply_in_batches(
     return F.arrow_udf(run, returns).asNondeterministic()(packed)
 
 
-def _slices(batches: Iterator[pa.Array], max_rows: int) -> Iterator[pa.Array]:
-    """Cut batches down to ``max_rows``, and further where that many rows exceed ``MAX_BYTES_PER_CALL``."""
+def bounded_slices(batches: Iterable[pa.Array], max_rows: int, max_bytes: int) -> Iterator[pa.Array]:
+    """Cut batches down to ``max_rows``, and further where that many rows exceed ``max_bytes``."""
     for batch in batches:
         start = 0
         while start < len(batch):
             rows = batch.slice(start, max_rows)
-            while len(rows) > 1 and rows.nbytes > MAX_BYTES_PER_CALL:
+            while len(rows) > 1 and rows.nbytes > max_bytes:
                 rows = rows.slice(0, len(rows) // 2)
             yield rows
             start += len(rows)
@@ -66,6 +70,12 @@ def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def expand(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each element of lists of these lengths: the number of its list, and its position in that list."""
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    return owners, np.arange(len(owners)) - offsets_of(lengths)[owners]
+
+
 def to_matrix(lists: pa.Array) -> np.ndarray:
     """Lists of one length as the rows of a matrix."""
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
