@@ -44,6 +44,25 @@ def apply_in_batches(
     return F.arrow_udf(run, returns).asNondeterministic()(packed)
 
 
+def apply_to_each(load: Callable[[], BatchFunction], returns: str, batch_size: int, lists: Column) -> Column:
+    """Like ``apply_in_batches`` for each element of some lists. Gives lists of ``returns``."""
+
+    def load_for_lists() -> BatchFunction:
+        function = load()
+
+        def run(rows: pa.Array) -> pa.Array:
+            elements = rows.flatten()
+            present = elements.is_valid().to_numpy(zero_copy_only=False)
+            parts = bounded_slices([elements.drop_null()], batch_size, MAX_BYTES_PER_CALL)
+            results = pa.concat_arrays(list(map(function, parts)) or [pa.nulls(0)])
+            results = results.take(pa.array(present.cumsum() - 1, mask=~present))
+            return from_ragged(results, offsets_of(rows.value_lengths().to_numpy()))
+
+        return run
+
+    return apply_in_batches(load_for_lists, f"array<{returns}>", batch_size, lists)
+
+
 def bounded_slices(batches: Iterable[pa.Array], max_rows: int, max_bytes: int) -> Iterator[pa.Array]:
     """Cut batches down to ``max_rows``, and further where that many rows exceed ``max_bytes``."""
     for batch in batches:

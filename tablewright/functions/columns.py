@@ -6,6 +6,7 @@ Operators write what they repeat for every column of a table as SQL text, with t
 
 import json
 import re
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
@@ -23,11 +24,22 @@ TYPES_BY_KIND = {
     "boolean": (T.BooleanType,),
     "text": (T.StringType,),
 }
+SPARK_TYPES = {"integer": "long", "float": "double", "boolean": "boolean", "text": "string"}
 # Without these options, Spark's JSON functions cut timestamps to milliseconds.
 JSON_MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+ENTRIES_PER_LIST = 8
+# For each type of key, a hash that Python and Spark compute alike.
+HASHES = {
+    "string": (lambda key: zlib.crc32(key.encode()), lambda key: F.crc32(key.cast("binary"))),
+    "long": (lambda key: key, lambda key: key),
+    "double": (
+        lambda key: int(key * 4096) if abs(key) < 1e15 else 0,
+        lambda key: F.when(F.abs(key) < 1e15, (key * 4096).cast("long")).otherwise(0),
+    ),
+}
 
 
 def as_list(names: Names) -> list[str]:
@@ -92,3 +104,20 @@ def numeric_columns(df: DataFrame, key: Names = ()) -> list[str]:
 def constant(value: Any, data_type: str) -> Column:
     """A list or dict as one typed literal; ``F.lit`` would build an expression per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def constant_lookup(key: Column, entries: Mapping[Any, Any], key_type: str, value_type: str) -> Column:
+    """The value of a string, long or double key among fixed entries; null if there is none.
+
+    Spark searches a map from end to end for every row, so the entries are dealt into short lists by a hash.
+    """
+    n_lists = len(entries) // ENTRIES_PER_LIST | 1
+    keys, values = ([[] for _ in range(n_lists)] for _ in range(2))
+    in_python, in_spark = HASHES[key_type]
+    for each, value in entries.items():
+        number = in_python(each) % n_lists
+        keys[number].append(each)
+        values[number].append(value)
+    own_list = F.pmod(in_spark(key), F.lit(n_lists)).cast("int") if n_lists > 1 else F.lit(0)
+    place = F.array_position(F.get(constant(keys, f"array<array<{key_type}>>"), own_list), key) - 1
+    return F.get(F.get(constant(values, f"array<array<{value_type}>>"), own_list), place.cast("int"))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 
-from tablewright.functions.batches import BatchFunction, apply_in_batches
+from tablewright.functions.batches import BatchFunction, apply_in_batches, apply_to_each
 from tablewright.functions.columns import column
 
 
@@ -28,3 +28,7 @@ class Model:
     def __call__(self, *inputs: Column | str) -> Column:
         values = (column(value) if isinstance(value, str) else value for value in inputs)
         return apply_in_batches(self.load, self.returns, self.batch_size, *values)
+
+    def over_lists(self, lists: Column) -> Column:
+        """The result for each element of a list, for a model with one input."""
+        return apply_to_each(self.load, self.returns, self.batch_size, lists)

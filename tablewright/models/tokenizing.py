@@ -1,20 +1,28 @@
 """Tokenizers as column functions: word pieces from a stored vocabulary, or any ``tokenizers`` file."""
 
 import json
+import os
 from collections.abc import Callable, Mapping
 from itertools import chain
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 from tokenizers.models import WordPiece
 
-from tablewright.functions.batches import BatchFunction, apply_in_batches, from_ragged, offsets_of, to_ragged
+from tablewright.functions.batches import (
+    BatchFunction,
+    apply_in_batches,
+    apply_to_each,
+    from_ragged,
+    offsets_of,
+    to_ragged,
+)
+from tablewright.functions.columns import constant_lookup
 from tablewright.functions.tokens import SPECIAL_TOKENS, UNK, join_pieces
 from tablewright.models.weights import Vocabulary
 from tablewright.sources import filesystem
@@ -38,11 +46,14 @@ class Tokenizer(Protocol):
     def ids(self, text: Column) -> Column:
         """The ids of the whole text, with nothing added or cut."""
 
+    def ids_of_each(self, texts: Column) -> Column:
+        """The ``ids`` of each text in a list."""
+
     def tokens(self, ids: Column) -> Column:
         """The token that each id stands for."""
 
-    def text(self, ids: Column, skip_special: bool = False) -> Column:
-        """The ids turned back into text."""
+    def text(self, ids: Column, skip_special: bool = False, tokens: Column | None = None) -> Column:
+        """The ids turned back into text. Their ``tokens``, if at hand, may save looking them up again."""
 
     def special_id(self, token: str) -> int:
         """The id of one of the ``SPECIAL_TOKENS``."""
@@ -59,6 +70,12 @@ class SubwordTokenizer:
         self.vocabulary = vocabulary
 
     def ids(self, text: Column) -> Column:
+        return apply_in_batches(self._encoder(), "array<long>", TEXTS_PER_BATCH, text)
+
+    def ids_of_each(self, texts: Column) -> Column:
+        return apply_to_each(self._encoder(), "array<long>", TEXTS_PER_BATCH, texts)
+
+    def _encoder(self) -> Callable[[], BatchFunction]:
         token_ids, tokens = self.vocabulary.ids, self.vocabulary.tokens
 
         def load() -> BatchFunction:
@@ -70,32 +87,22 @@ class SubwordTokenizer:
 
             return run
 
-        return apply_in_batches(load, "array<long>", TEXTS_PER_BATCH, text)
+        return load
 
     def tokens(self, ids: Column) -> Column:
-        token_ids, tokens = self.vocabulary.ids, self.vocabulary.tokens
-
-        def run(lists: pa.Array) -> pa.Array:
-            values, offsets = to_ragged(lists)
-            rows = pc.index_in(values, pa.array(token_ids)).fill_null(tokens.index(UNK))
-            return from_ragged(pa.array(tokens).take(rows), offsets)
-
-        return apply_in_batches(lambda: run, "array<string>", TEXTS_PER_BATCH, ids)
+        by_id = dict(zip(self.vocabulary.ids.tolist(), self.vocabulary.tokens, strict=True))
+        return _look_up_each(ids, by_id, ("long", "string"), UNK)
 
     def look_up(self, tokens: Column) -> Column:
         """The id of each token exactly as it is spelled; that of ``[UNK]`` if the vocabulary lacks it."""
-        token_ids, known = self.vocabulary.ids, self.vocabulary.tokens
-
-        def run(lists: pa.Array) -> pa.Array:
-            rows = pc.index_in(lists.flatten(), pa.array(known)).fill_null(known.index(UNK))
-            return from_ragged(token_ids[rows.to_numpy()], offsets_of(lists.value_lengths().to_numpy()))
+        ids = dict(zip(self.vocabulary.tokens, self.vocabulary.ids.tolist(), strict=True))
+        return _look_up_each(tokens, ids, ("string", "long"), ids[UNK])
 
-        return apply_in_batches(lambda: run, "array<long>", TEXTS_PER_BATCH, tokens)
-
-    def text(self, ids: Column, skip_special: bool = False) -> Column:
+    def text(self, ids: Column, skip_special: bool = False, tokens: Column | None = None) -> Column:
+        tokens = self.tokens(ids) if tokens is None else tokens
         for token in SPECIAL_TOKENS if skip_special else ():
-            ids = F.array_remove(ids, self.special_id(token))
-        return join_pieces(self.tokens(ids))
+            tokens = F.array_remove(tokens, token)
+        return join_pieces(tokens)
 
     def special_id(self, token: str) -> int:
         return self.vocabulary.id_of(token)
@@ -117,8 +124,10 @@ class FileTokenizer:
         self._special_ids = added | dict(special_ids or {})
 
     def ids(self, text: Column) -> Column:
-        encode = _encode_distinct_words if self._encodes_words_alone else _encode
-        return self._apply(lambda backend, texts: from_ragged(*encode(backend, texts)), "array<int>", text)
+        return apply_in_batches(self._encoder(), "array<int>", TEXTS_PER_BATCH, text)
+
+    def ids_of_each(self, texts: Column) -> Column:
+        return apply_to_each(self._encoder(), "array<int>", TEXTS_PER_BATCH, texts)
 
     def tokens(self, ids: Column) -> Column:
         def look_up(backend: tokenizers.Tokenizer, lists: pa.Array) -> pa.Array:
@@ -127,22 +136,26 @@ class FileTokenizer:
             spellings = pa.array(map(backend.id_to_token, distinct), pa.string())
             return from_ragged(spellings.take(places), offsets)
 
-        return self._apply(look_up, "array<string>", ids)
+        return apply_in_batches(self._bound(look_up), "array<string>", TEXTS_PER_BATCH, ids)
 
-    def text(self, ids: Column, skip_special: bool = False) -> Column:
+    def text(self, ids: Column, skip_special: bool = False, tokens: Column | None = None) -> Column:
         def decode(backend: tokenizers.Tokenizer, lists: pa.Array) -> pa.Array:
             values, offsets = to_ragged(lists)
             texts = (backend.decode(one.tolist(), skip_special) for one in np.split(values, offsets[1:-1]))
             return pa.array(texts, pa.string())
 
-        return self._apply(decode, "string", ids)
+        return apply_in_batches(self._bound(decode), "string", TEXTS_PER_BATCH, ids)
 
     def special_id(self, token: str) -> int:
         if token not in self._special_ids:
             raise ValueError(f"The tokenizer file has no {token}; pass its id in special_ids.")
         return self._special_ids[token]
 
-    def _apply(self, function: Callable[..., pa.Array], returns: str, values: Column) -> Column:
+    def _encoder(self) -> Callable[[], BatchFunction]:
+        encode = _encode_distinct_words if self._encodes_words_alone else _encode
+        return self._bound(lambda backend, texts: from_ragged(*encode(backend, texts)))
+
+    def _bound(self, function: Callable[..., pa.Array]) -> Callable[[], BatchFunction]:
         content = self._content
 
         def load() -> BatchFunction:
@@ -152,7 +165,18 @@ class FileTokenizer:
             backend.encode_special_tokens = True
             return lambda batch: function(backend, batch)
 
-        return apply_in_batches(load, returns, TEXTS_PER_BATCH, values)
+        return load
+
+
+def default_tokenizer_path(name: str) -> str:
+    """A file in the local folder that the environment variable ``TOKENIZER_DIR`` names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Say where {name} lies, or name its folder in TOKENIZER_DIR.")
+    return f"file://{os.path.abspath(os.path.join(os.environ['TOKENIZER_DIR'], name))}"
+
+
+def _look_up_each(keys: Column, entries: Mapping, types: tuple[str, str], default: str | int) -> Column:
+    return F.transform(keys, lambda key: F.coalesce(constant_lookup(key, entries, *types), F.lit(default)))
 
 
 def _word_piece_backend(tokens: tuple[str, ...]) -> tokenizers.Tokenizer:

@@ -5,7 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import column, columns, constant, literal, numeric_columns, quoted
+from tablewright.functions.columns import (
+    column,
+    columns,
+    constant,
+    constant_lookup,
+    literal,
+    numeric_columns,
+    quoted,
+)
 from tablewright.operators.lookups import join_lookup
 from tablewright.operators.ordering import number_rows
 from tablewright.runtime import collect_if_few, materialize, small_table
@@ -39,6 +47,13 @@ def fit_categories(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return numbered.selectExpr("int(feature_no) AS feature_no", *details)
 
 
+def fit_with_classes(df: DataFrame, features: Sequence[str], label: str) -> tuple[DataFrame, DataFrame]:
+    """``fit_categories`` of the features and of the label, in one pass over the table."""
+    both, is_class = fit_categories(df, [label, *features]), column("col_name") == label
+    classes = both.where(is_class)
+    return both.where(~is_class).withColumn("feature_no", column("feature_no") - classes.count()), classes
+
+
 def fitted_columns(categories: DataFrame) -> list[str]:
     """The ``names`` that a table of categories was fitted on."""
     starts = categories.groupBy("col_name").min("feature_no").collect()
@@ -116,8 +131,5 @@ def _inlined_position(df: DataFrame, name: str, categories: list[Row]) -> Column
     side, side_type = ("category_num", "double") if is_numeric else ("category_str", "string")
     positions = {row[side]: row.feature_no for row in categories if row.col_name == name}
     of_missing = positions.pop(None, None)
-    of_present = F.map_from_arrays(
-        constant(list(positions), f"array<{side_type}>"), constant(list(positions.values()), "array<int>")
-    )
     value = F.expr(_as_category(df, name)[side])
-    return F.when(F.isnull(value), of_missing).otherwise(F.try_element_at(of_present, value))
+    return F.when(F.isnull(value), of_missing).otherwise(constant_lookup(value, positions, side_type, "int"))

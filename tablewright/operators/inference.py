@@ -97,22 +97,25 @@ def zero_shot(
     """Rank each row's own list of candidate labels by the dot product of their vectors with the text's.
 
     Gives ``key``, ``candidate_no``, ``label_name``, ``score`` (a softmax over the row's candidates) and
-    ``rank_no``. The text is encoded once, however many candidates it has.
+    ``rank_no``. The text is encoded once, however many candidates it has, and nothing is shuffled.
     """
-    keys, logit = columns(as_list(key)), F.col("logit")
-    per_row = Window.partitionBy(*keys)
+    keys, logits = columns(as_list(key)), F.col("_logits")
+    vectors = encoder.over_lists(tokenizer.ids_of_each(F.array_prepend("_labels", column(text))))
+    products = F.transform("_vectors", lambda vector: dot(F.col("_vectors")[0], vector))
+    best_first = F.sort_array(F.transform(logits, lambda logit, no: F.struct(-logit, no.alias("no"))))["no"]
     return (
-        df.select(*keys, candidates.alias("_candidates"), encoder(tokenizer.ids(column(text))).alias("_text"))
-        .select(*keys, "_text", F.posexplode("_candidates").alias("candidate_no", "label_name"))
-        .withColumn("_label", encoder(tokenizer.ids(F.col("label_name"))))
-        .withColumn("logit", dot(F.col("_text"), F.col("_label")))
-        .withColumn("weight", F.exp(logit - F.max(logit).over(per_row)))
+        df.withColumn("_labels", candidates)
+        .where(F.size("_labels") > 0)
+        .select(*keys, "_labels", vectors.alias("_vectors"))
+        .withColumn("_logits", F.slice(products, 2, F.size("_labels")))
+        .withColumn("_scores", softmax(logits))
+        .select(*keys, "_labels", "_scores", F.posexplode(best_first).alias("_place", "candidate_no"))
         .select(
             *keys,
             "candidate_no",
-            "label_name",
-            (F.col("weight") / F.sum("weight").over(per_row)).alias("score"),
-            F.row_number().over(per_row.orderBy(logit.desc(), "candidate_no")).alias("rank_no"),
+            F.get("_labels", "candidate_no").alias("label_name"),
+            F.get("_scores", "candidate_no").alias("score"),
+            (F.col("_place") + 1).alias("rank_no"),
         )
     )
 

@@ -14,7 +14,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import Names, as_list, column, columns, constant, literal, numeric_columns
+from tablewright.functions.columns import (
+    Names,
+    as_list,
+    column,
+    columns,
+    constant_lookup,
+    literal,
+    numeric_columns,
+)
 from tablewright.functions.missing import finite_or_null
 from tablewright.operators.profiling import per_column
 from tablewright.runtime import checkpoint, collect_if_few
@@ -99,7 +107,7 @@ class _Chain:
     def _mapped(self, state: DataFrame, patterns: Sequence[str], maps: np.ndarray) -> DataFrame:
         """Multiply each row's estimates by the matrix of its pattern. What is no gap becomes 0."""
         matrices = dict(zip(patterns, maps.tolist(), strict=True))
-        matrix = F.element_at(constant(matrices, "map<string, array<array<double>>>"), column("_pattern"))
+        matrix = constant_lookup(column("_pattern"), matrices, "string", "array<array<double>>")
         products = {
             f"_x{no}": F.expr(f"IF(_gap{no}, {self._dot(f'_matrix[{no}]')}, 0)") for no in self.targets
         }

@@ -39,11 +39,9 @@ def tokenize_pairs(
     """Add ``first_ids`` and ``second_ids``, cut to fit ``max_length`` together with the special tokens."""
     if max_length < PAIR_SPECIAL_TOKENS:
         raise ValueError("max_length must leave room for three special tokens.")
-    whole = df.withColumns(
-        {"first_ids": tokenizer.ids(column(first)), "second_ids": tokenizer.ids(column(second))}
-    )
-    kept = truncated_pair(F.col("first_ids"), F.col("second_ids"), max_length - PAIR_SPECIAL_TOKENS)
-    return whole.withColumns({"first_ids": kept[0], "second_ids": kept[1]})
+    whole = df.withColumn("_both", tokenizer.ids_of_each(F.array(column(first), column(second))))
+    kept = truncated_pair(F.col("_both")[0], F.col("_both")[1], max_length - PAIR_SPECIAL_TOKENS)
+    return whole.withColumns({"first_ids": kept[0], "second_ids": kept[1]}).drop("_both")
 
 
 def encode_pairs(
@@ -74,12 +72,11 @@ def _with_masks(df: DataFrame, first_segment: Column) -> DataFrame:
 
 def decode(df: DataFrame, tokenizer: Tokenizer, ids: str = "input_ids") -> DataFrame:
     """Add ``tokens``, their text ``decoded``, and ``decoded_plain``, which lacks the special tokens."""
-    values = column(ids)
-    return df.withColumns(
+    values, tokens = column(ids), F.col("tokens")
+    return df.withColumn("tokens", tokenizer.tokens(values)).withColumns(
         {
-            "tokens": tokenizer.tokens(values),
-            "decoded": tokenizer.text(values),
-            "decoded_plain": tokenizer.text(values, skip_special=True),
+            "decoded": tokenizer.text(values, tokens=tokens),
+            "decoded_plain": tokenizer.text(values, skip_special=True, tokens=tokens),
         }
     )
 

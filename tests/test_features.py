@@ -4,8 +4,9 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tablewright.functions import logits, pixels
+from tablewright.functions.columns import constant_lookup
 from tablewright.operators import encoding, lookups, metrics, splitting
-from tests.support import NAN, assert_rows, plan_of, rows_of, table, values
+from tests.support import INF, NAN, assert_rows, plan_of, rows_of, table, values
 
 PODS = "id long, `tint.` string, lobes double"
 
@@ -96,3 +97,18 @@ def test_f1_is_zero_where_it_is_undefined(spark):
     assert_rows(
         metrics.binary_metrics(df, "run").select("run", "accuracy", "f1"), [(0, 0.75, 2 / 3), (1, 1.0, 0.0)]
     )
+
+
+@pytest.mark.parametrize(
+    ("key_type", "keys"),
+    [
+        ("long", [-(2**63), 2**63 - 1, *range(-100, 3_000, 7)]),
+        ("double", [1e300, -INF, INF, 0.0, *(number / 7 for number in range(-99, 99, 2))]),
+        ("string", ["", "é", "水😀", '"\\', *map(str, range(300))]),
+    ],
+)
+def test_many_constants_are_looked_up_by_their_hash(spark, key_type, keys):
+    entries = {key: number for number, key in enumerate(keys[:-1])}
+    df = table(spark, f"id long, key {key_type}", enumerate([*keys, None]))
+    found = df.withColumn("found", constant_lookup(F.col("key"), entries, key_type, "int"))
+    assert values(found, "found") == [*entries.values(), None, None]
