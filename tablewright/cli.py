@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.functions.delimited import ENCODINGS, Dialect
 from tablewright.functions.text import NOT_PART_OF_A_NUMBER
 from tablewright.plans.cleaning import MISSING_STRATEGIES, CleaningSteps, clean_files
 from tablewright.plans.inspection import inspect_files
@@ -43,21 +44,24 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         rename=dict(options.rename),
         parse_numeric=options.parse_numeric,
         strip_pattern=options.strip_pattern,
-        extract_number=options.extract_number,
+        extract_number=dict(argument.partition("=")[::2] for argument in options.extract_number),
         missing=options.missing,
         missing_in=options.missing_in or None,
         report_outliers=options.report_outliers,
         strip_prefix=dict(options.strip_prefix),
         melt=options.melt,
+        melt_ids=options.melt_ids or None,
         split=dict([*options.split, *options.split_fixed]),
     )
-    return clean_files(spark, options.input, options.output, steps, options.schema)
+    dialect = Dialect.of(options.sep, options.encodings)
+    return clean_files(spark, options.input, options.output, steps, options.schema, dialect)
 
 
 def _inspect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     decisions = spark.read.parquet(options.decisions) if options.decisions else None
+    dialect = Dialect.of(options.sep, options.encodings)
     return inspect_files(
-        spark, options.input, options.output, options.missing_threshold, options.schema, decisions
+        spark, options.input, options.output, options.missing_threshold, options.schema, decisions, dialect
     )
 
 
@@ -93,6 +97,8 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("input", help="a delimited file, or a folder of them")
     folders.add_argument("output", help="the folder for the results")
     folders.add_argument("--schema", help="columns to load, such as 'town string, n long'; else inferred")
+    folders.add_argument("--sep", help="the delimiter, or several to choose from; else comma, ; tab or |")
+    folders.add_argument("--encodings", nargs="+", choices=ENCODINGS, help="the encodings to try, in order")
 
     parser = argparse.ArgumentParser(prog="tablewright", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -123,11 +129,12 @@ def _add_cleaning_steps(parser: argparse.ArgumentParser) -> None:
     add_list("--rename", "OLD=NEW", "rename columns, all at once", _assignment)
     add_list("--parse-numeric", "COLUMN", "read money-like text as numbers")
     parser.add_argument("--strip-pattern", default=NOT_PART_OF_A_NUMBER, help="what to delete before that")
-    add_list("--extract-number", "COLUMN", "put the first whole number into COLUMN_num")
+    add_list("--extract-number", "COLUMN=NEW", "put the first whole number into NEW, or else COLUMN_num")
     parser.add_argument("--missing", choices=MISSING_STRATEGIES, default="keep", help="what to do with gaps")
     add_list("--missing-in", "COLUMN", "apply that to these columns only")
     parser.add_argument("--report-outliers", action="store_true", help="report values outside the fences")
     add_list("--strip-prefix", "COLUMN=CHARACTERS", "strip leading characters", _assignment)
     add_list("--melt", "COLUMN", "turn these columns into rows of variable and value")
+    add_list("--melt-ids", "COLUMN", "keep only these columns beside the melted ones")
     add_list("--split", "COLUMN=DELIMITER", "split text into part columns", _assignment)
     add_list("--split-fixed", "COLUMN=2,4", "split text at fixed positions", _cut_positions)

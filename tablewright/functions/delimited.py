@@ -8,15 +8,20 @@ delimiters, line breaks and doubled quotes. Any other quote, and any backslash,
 """
 
 import codecs
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import constant
+from tablewright.functions.columns import as_list, constant
 from tablewright.functions.text import DECIMAL_NUMBER, WHITE_SPACE, whole
 
 # In order of preference when a header holds several equally often.
-DELIMITERS = {",": "comma", ";": "semicolon", "\t": "tab"}
+DELIMITERS = {",": "comma", ";": "semicolon", "\t": "tab", "|": "bar"}
+ENCODINGS = ("utf-8", "utf-16", "latin-1")
 # Fields that stand for a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 # What a field must look like to count as a value of each kind.
@@ -39,6 +44,58 @@ UTF16_LITTLE_ENDIAN = r"\xFF\xFE(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+"
 UTF16_BIG_ENDIAN = r"\xFE\xFF(?:[^\xD8-\xDF].|[\xD8-\xDB].[\xDC-\xDF].)*+"
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """The characters that may be a file's delimiter, and the encodings to try, in order of preference."""
+
+    delimiters: str = "".join(DELIMITERS)
+    encodings: Sequence[str] = ENCODINGS
+
+    def __post_init__(self):
+        if not self.delimiters or set(self.delimiters) & set('"\r\n'):
+            raise ValueError("Name at least one delimiter, and neither a quote nor a line break.")
+        if not self.encodings or not set(self.encodings) <= set(ENCODINGS):
+            raise ValueError(f"encodings must list some of {ENCODINGS}, not {self.encodings!r}.")
+
+    @classmethod
+    def of(cls, sep: str | None = None, encodings: Sequence[str] | None = None) -> "Dialect":
+        """What is not given takes its default."""
+        return cls(sep or cls.delimiters, as_list(encodings or cls.encodings))
+
+    def allows(self, encoding: Column) -> Column:
+        """Whether a file is read in the encoding that its bytes suggest, and not as latin-1 first."""
+        tried = takewhile(lambda name: name != "latin-1", self.encodings)
+        return F.regexp_replace(encoding, "-[lb]e", "").isin(list(tried))
+
+    def delimiter_of(self, header: Column) -> Column:
+        """The delimiter that the header holds most often."""
+        counts = F.array(*(F.regexp_count(header, F.lit(re.escape(known))) for known in self.delimiters))
+        place = F.array_position(counts, F.array_max(counts)).cast("int")
+        return F.element_at(constant(list(self.delimiters), "array<string>"), place)
+
+    def split_records(self, text: Column, delimiter: Column) -> Column:
+        """The records as they stand, without line ends and empty lines. An unclosed quote runs to the end."""
+        return F.regexp_extract_all(text, self._pattern(RECORD, delimiter), 0)
+
+    def has_unclosed_quote(self, record: Column, delimiter: Column) -> Column:
+        # Unlike rlike, regexp_instr does not compile a pattern that comes from a column anew for every row.
+        return record.contains('"') & (F.regexp_instr(record, self._pattern(UNCLOSED_RECORD, delimiter)) > 0)
+
+    def split_fields(self, record: Column, delimiter: Column) -> Column:
+        """The record's values, without enclosing quotes. Records that hold no quote take a plain split."""
+        field, separator = (self._pattern(template, delimiter) for template in (DELIMITER_AND_FIELD, "%s"))
+        quoted = F.transform(F.regexp_extract_all(F.concat(delimiter, record), field), _unquoted)
+        return F.when(record.contains('"'), quoted).otherwise(F.split(record, separator))
+
+    def _pattern(self, template: str, delimiter: Column) -> Column:
+        patterns = {known: for_delimiter(template, known) for known in self.delimiters}
+        return F.element_at(constant(patterns, "map<string, string>"), delimiter)
+
+
+def for_delimiter(template: str, delimiter: str) -> str:
+    return template.replace("%s", re.escape(delimiter))
+
+
 def encoding_of(payload: Column) -> Column:
     """utf-8 if all of the bytes are valid as such, else utf-16 if they are with a mark, else latin-1."""
     utf16 = "(?s)" + whole(f"{UTF16_LITTLE_ENDIAN}|{UTF16_BIG_ENDIAN}")
@@ -68,34 +125,11 @@ def after_header(text: Column) -> Column:
     return F.substr(text, F.length(F.regexp_extract(text, THROUGH_HEADER, 0)) + 1)
 
 
-def delimiter_of(header: Column) -> Column:
-    """The known delimiter that the header holds most often."""
-    counts = F.array(*(F.regexp_count(header, F.lit(known)) for known in DELIMITERS))
-    place = F.array_position(counts, F.array_max(counts)).cast("int")
-    return F.element_at(constant(list(DELIMITERS), "array<string>"), place)
-
-
 def standard_name(name: Column) -> Column:
     """Trimmed and in lower case, with an underscore for each run of white space."""
     return F.lower(F.array_join(F.array_remove(F.split(name, WHITE_SPACE), ""), "_"))
 
 
-def split_records(text: Column, delimiter: Column) -> Column:
-    """The records as they stand, without line ends and empty lines. An unclosed quote runs to the end."""
-    return F.regexp_extract_all(text, _for_delimiter(RECORD, delimiter), 0)
-
-
-def has_unclosed_quote(record: Column, delimiter: Column) -> Column:
-    # Unlike rlike, regexp_instr does not compile a pattern that comes from a column anew for every row.
-    return record.contains('"') & (F.regexp_instr(record, _for_delimiter(UNCLOSED_RECORD, delimiter)) > 0)
-
-
-def split_fields(record: Column, delimiter: Column) -> Column:
-    """The record's values, without enclosing quotes. Records that hold no quote take a plain split."""
-    fields = F.regexp_extract_all(F.concat(delimiter, record), _for_delimiter(DELIMITER_AND_FIELD, delimiter))
-    return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, delimiter))
-
-
 def present_value(field: Column) -> Column:
     """The field, or null if it is one of the ``MISSING_MARKERS``."""
     return F.when(~F.array_contains(constant(MISSING_MARKERS, "array<string>"), field), field)
@@ -110,11 +144,6 @@ def typed_value(field: Column, kind: str, data_type: str) -> Column:
     return (F.when(looks_like(field, kind), field) if kind in VALUE_PATTERNS else field).try_cast(data_type)
 
 
-def _for_delimiter(template: str, delimiter: Column) -> Column:
-    patterns = {known: template.replace("%s", known) for known in DELIMITERS}
-    return F.element_at(constant(patterns, "map<string, string>"), delimiter)
-
-
 def _unquoted(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     after_quotes = F.regexp_extract(field, QUOTED_FIELD, 2)

@@ -5,7 +5,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import NUMERIC_KINDS, Names, as_list, column, column_kinds, columns
+from tablewright.functions.columns import (
+    NUMERIC_KINDS,
+    SPARK_TYPES,
+    Names,
+    as_list,
+    column,
+    column_kinds,
+    columns,
+    literal,
+    quoted,
+    struct_of,
+)
 from tablewright.functions.text import fixed_slices, split_at
 from tablewright.operators.ordering import RangeWindow
 
@@ -38,6 +49,26 @@ def melt(
     return df.select(*columns(ids), F.inline(F.array(*cells)))
 
 
+def typed_cells(df: DataFrame, ids: Names, labels: Mapping[str, str]) -> DataFrame:
+    """Melt without turning anything into text: a row per cell of the columns that ``labels`` names.
+
+    Gives ``ids``, the label as ``col_name``, the column's ``kind``, and a ``<kind>_value`` column for each of
+    integer, float, boolean and text, of which only that of its own kind can hold a value.
+    """
+    kinds = column_kinds(df)
+
+    def cell(label: str, own_kind: str, value: str) -> str:
+        values = {
+            f"{kind}_value": f"CAST({value if kind == own_kind else 'NULL'} AS {data_type})"
+            for kind, data_type in SPARK_TYPES.items()
+        }
+        return struct_of({"col_name": literal(label), "kind": literal(own_kind), **values})
+
+    cells = ", ".join(cell(label, kinds[name], quoted(name)) for name, label in labels.items())
+    melted = df.select(*columns(as_list(ids)), F.expr(f"inline(array({cells or cell('', '', 'NULL')}))"))
+    return melted if labels else melted.limit(0)
+
+
 def melt_numbered(
     df: DataFrame,
     ids: Names,

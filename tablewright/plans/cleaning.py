@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import Names, as_list, data_columns
+from tablewright.functions.delimited import Dialect
 from tablewright.functions.text import NOT_PART_OF_A_NUMBER
 from tablewright.operators import cleaning, imputation, profiling, reshaping, schema
 from tablewright.operators.duplicates import drop_duplicates, duplicate_counts
@@ -34,11 +35,13 @@ MISSING_STRATEGIES = {
 class CleaningSteps:
     """Which steps to take. They run in the order of these fields; infinities are blanked before filling.
 
-    The ``parse_numeric`` columns lose every match of ``strip_pattern`` and become numbers. ``missing`` is one
-    of the ``MISSING_STRATEGIES`` and applies to ``missing_in``, or else to every column that it suits.
-    ``strip_prefix`` maps a column to the characters to strip. ``melt`` lists the columns that become
-    ``variable`` and ``value``. ``split`` maps a column to a delimiter or to fixed cut positions, and a
-    delimiter yields at least ``min_parts`` columns.
+    The ``parse_numeric`` columns lose every match of ``strip_pattern`` and become numbers.
+    ``extract_number`` lists columns, or maps each to the name for its number instead of ``<column>_num``.
+    ``missing`` is one of the ``MISSING_STRATEGIES`` and applies to ``missing_in``, or else to every column
+    that it suits. ``strip_prefix`` maps a column to the characters to strip. ``melt`` lists the columns that
+    become ``variable`` and ``value``, and ``melt_ids`` those that stay beside the key; if only one list is
+    given, the other is all remaining columns. ``split`` maps a column to a delimiter or to fixed cut
+    positions, and a delimiter yields at least ``min_parts`` columns.
     """
 
     drop_duplicates: bool = False
@@ -46,12 +49,13 @@ class CleaningSteps:
     rename: Mapping[str, str] = field(default_factory=dict)
     parse_numeric: Sequence[str] = ()
     strip_pattern: str = NOT_PART_OF_A_NUMBER
-    extract_number: Sequence[str] = ()
+    extract_number: Sequence[str] | Mapping[str, str | None] = ()
     missing: str = "keep"
     missing_in: Sequence[str] | None = None
     report_outliers: bool = False
     strip_prefix: Mapping[str, str] = field(default_factory=dict)
     melt: Sequence[str] = ()
+    melt_ids: Sequence[str] | None = None
     split: Mapping[str, str | Sequence[int]] = field(default_factory=dict)
     min_parts: int = 1
 
@@ -59,6 +63,10 @@ class CleaningSteps:
         if self.missing not in MISSING_STRATEGIES:
             raise ValueError(f"missing must be one of {list(MISSING_STRATEGIES)}, not {self.missing!r}.")
 
+    @property
+    def melts(self) -> bool:
+        return bool(self.melt) or self.melt_ids is not None
+
 
 class Cleaned(NamedTuple):
     table: DataFrame
@@ -77,9 +85,9 @@ def clean(df: DataFrame, key: Names, steps: CleaningSteps) -> Cleaned:
     }
     filled = MISSING_STRATEGIES[steps.missing](wrangled, key, steps.missing_in)
     reports |= value_reports(filled, key, steps.report_outliers)
-    tidy = _tidy(filled, steps)
+    tidy = _tidy(filled, key, steps)
     reports["overview_after"] = profiling.overview(tidy, key)
-    reports["first_rows_after"] = head(tidy, ["variable", *key] if steps.melt else key)
+    reports["first_rows_after"] = head(tidy, ["variable", *key] if steps.melts else key)
     return Cleaned(tidy, reports)
 
 
@@ -100,16 +108,18 @@ def _wrangle(df: DataFrame, key: list[str], steps: CleaningSteps) -> DataFrame:
     df = schema.rename(df, steps.rename)
     for name in steps.parse_numeric:
         df = cleaning.parse_numeric(df, name, strip=steps.strip_pattern)
+    new_names = steps.extract_number if isinstance(steps.extract_number, Mapping) else {}
     for name in steps.extract_number:
-        df = cleaning.extract_number(df, name)
+        df = cleaning.extract_number(df, name, new_names.get(name))
     return cleaning.blank_non_finite(df)
 
 
-def _tidy(df: DataFrame, steps: CleaningSteps) -> DataFrame:
+def _tidy(df: DataFrame, key: list[str], steps: CleaningSteps) -> DataFrame:
     for name, prefix in steps.strip_prefix.items():
         df = cleaning.strip_prefix(df, name, prefix)
-    if steps.melt:
-        df = reshaping.melt(df, data_columns(df, steps.melt), steps.melt)
+    if steps.melts:
+        ids = data_columns(df, steps.melt) if steps.melt_ids is None else [*key, *steps.melt_ids]
+        df = reshaping.melt(df, list(dict.fromkeys(ids)), steps.melt or None)
     for name, at in steps.split.items():
         if isinstance(at, str):
             df = reshaping.split_delimited(df, name, at, min_parts=steps.min_parts)
@@ -124,13 +134,15 @@ def clean_files(
     output: str,
     steps: CleaningSteps,
     columns: StructType | str | None = None,
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """Clean the delimited files below a path as one table, with the given or else inferred ``columns``.
 
     Writes ``records`` with its quarantine, ``reports`` and the CSV folder ``cleaned``; returns the table.
     """
     out = OutputFolder.claim(spark, output)
-    table, reports = clean(ingest_files(spark, input_path, output, columns).accepted, RECORD_KEY, steps)
+    records = ingest_files(spark, input_path, output, columns, dialect).accepted
+    table, reports = clean(records, RECORD_KEY, steps)
     concurrently(
         spark,
         lambda: write_csv(table, out.path("cleaned"), RECORD_KEY, mode="overwrite"),

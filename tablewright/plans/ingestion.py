@@ -4,19 +4,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.functions.columns import as_schema, kind_of
+from tablewright.functions.delimited import Dialect
 from tablewright.operators.images import ImageFormat, validate_images
-from tablewright.sources.delimited import read_delimited
+from tablewright.runtime import small_table
+from tablewright.sources import delimited
 from tablewright.sources.splits import SPLIT, with_restored_names
 from tablewright.sources.tables import OutputFolder, Screened
 
+COLUMN_REPORT = (
+    "col_no int, col_name string, stored_as string, inferred_type string, n_rows long, n_columns int"
+)
+
 
 def ingest_files(
-    spark: SparkSession, input_path: str, output: str, schema: StructType | str | None = None
+    spark: SparkSession,
+    input_path: str,
+    output: str,
+    schema: StructType | str | None = None,
+    dialect: Dialect = Dialect(),
 ) -> Screened:
-    """Load the delimited files below a path as the table ``records``; see ``sources.delimited.to_typed``."""
-    records, out = read_delimited(spark, input_path, schema), OutputFolder.claim(spark, output)
-    accepted, quarantined = out.write_screened("records", records, F.col("reject_reason").isNull())
-    return Screened(accepted.drop("reject_reason", "raw_record"), quarantined)
+    """Load the delimited files below a path as the table ``records``; see ``sources.delimited.to_typed``.
+
+    Without a schema, one is inferred from all files together. The report ``columns`` then gives the table's
+    shape, and each column's name in the files, its name in the table and its type.
+    """
+    records = delimited.read_records(spark, input_path, dialect=dialect)
+    out = OutputFolder.claim(spark, output)
+    columns = delimited.infer_schema(records) if schema is None else as_schema(schema)
+    typed = delimited.to_typed(records, columns)
+    accepted, quarantined = out.write_screened("records", typed, F.col("reject_reason").isNull())
+    if schema is None:
+        out.write_reports({"columns": _column_report(accepted, columns)})
+    return Screened(accepted.drop(*delimited.REJECTION_COLUMNS), quarantined)
+
+
+def _column_report(table: DataFrame, columns: StructType) -> DataFrame:
+    shape, named = (table.count(), len(columns)), zip(columns, delimited.stored_names(columns), strict=True)
+    rows = ((no, field.name, name, kind_of(field.dataType), *shape) for no, (field, name) in enumerate(named))
+    return small_table(table.sparkSession, rows, COLUMN_REPORT).coalesce(1)
 
 
 def ingest_images(images: DataFrame, image_format: ImageFormat, output: str) -> Screened:

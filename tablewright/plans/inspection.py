@@ -1,10 +1,13 @@
 """Scan-and-repair jobs, unattended or led by recorded decisions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import data_columns
+from tablewright.functions.delimited import Dialect
 from tablewright.operators.lookups import rows_for
 from tablewright.operators.repairs import IS_DROPPED, apply_fixes, finished, mark_fixes
 from tablewright.operators.review import accepted_issues, current_decisions, issue_key
@@ -22,6 +25,7 @@ def inspect_files(
     missing_threshold: float = 0.5,
     columns: StructType | str | None = None,
     decisions: DataFrame | None = None,
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """Scan each delimited file below a path on its own, and repair it.
 
@@ -30,7 +34,7 @@ def inspect_files(
     the last.
     """
     out = OutputFolder.claim(spark, output)
-    records = ingest_files(spark, input_path, output, columns).accepted
+    records = ingest_files(spark, input_path, output, columns, dialect).accepted
     scanner = Scanner("record_no", by=("file_path",), missing_threshold=missing_threshold)
     statistics = out.write("statistics", scanner.statistics(records))
 
@@ -40,9 +44,10 @@ def inspect_files(
     if decisions is not None:
         accepted = accepted_issues(write_issues(), decisions, scanner.identity)
         return out.write("repaired", apply_fixes(records, accepted, scanner.identity))
-    _, repaired = concurrently(
-        spark, write_issues, lambda: repair_table(records, scanner, output, statistics)
-    )
+    repair = partial(repair_table, records, scanner, output, statistics)
+    # Settled before the threads start, the session's settings do not change while either plans its query.
+    with default_settings(spark, CODEGEN_SETTINGS):
+        _, repaired = concurrently(spark, write_issues, repair)
     return repaired
 
 

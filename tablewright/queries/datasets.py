@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.functions.delimited import Dialect
 from tablewright.models.weights import VOCABULARY_SCHEMA
 from tablewright.sources.tables import read_table
 
@@ -49,6 +50,7 @@ ACCOUNT_FILE_COLUMNS = (
     "account string, home_branch string, checking double, savings double, visits long, is_active boolean, "
     "price string, parcel string, url string, birthday string"
 )
+ACCOUNT_FILE_DIALECT = Dialect(delimiters=",;\t")
 MEASURES = ["temperature", "humidity", "wind", "ozone"]
 PAIR_LABELS = ("not_equivalent", "equivalent")
 

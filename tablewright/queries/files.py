@@ -1,17 +1,22 @@
 """Reading and writing files: raw exports from many senders, CSV, split data sets, images and media."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.delimited import Dialect
 from tablewright.functions.logits import label_name
 from tablewright.operators.images import SMALL_COLOUR_IMAGES
 from tablewright.operators.media import media_inventory
+from tablewright.operators.reshaping import typed_cells
 from tablewright.operators.splitting import split_counts
 from tablewright.plans.cleaning import CleaningSteps, clean_files
 from tablewright.plans.ingestion import ingest_files, ingest_images
 from tablewright.plans.inspection import inspect_files
 from tablewright.queries.datasets import (
     ACCOUNT_FILE_COLUMNS,
+    ACCOUNT_FILE_DIALECT,
     BALANCES,
     PAIR_LABELS,
     ROW_ID,
@@ -46,19 +51,38 @@ def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_file_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoding, delimiter and standardized column names of each export."""
-    return delimited.detect_formats(_exports(spark, data_dir))
+    return delimited.detect_formats(_exports(spark, data_dir), ACCOUNT_FILE_DIALECT)
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each export would get without a schema, judged from all its values."""
-    return delimited.infer_column_types(delimited.records_of(spread(_exports(spark, data_dir))))
+    records = delimited.records_of(spread(_exports(spark, data_dir)), dialect=ACCOUNT_FILE_DIALECT)
+    return delimited.infer_column_types(records)
 
 
 def ingest_delimited_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unpack the exports into a folder and load it as one typed table, quarantining bad records."""
     out = OutputFolder.for_job(spark, "ingest_delimited_files", output)
-    folder = unpack_files(_exports(spark, data_dir), out.path("files"))
-    return ingest_files(spark, folder, out.root, ACCOUNT_FILE_COLUMNS).accepted
+    folder = unpack_files(_exports(spark, data_dir), out.new_path("files"))
+    return ingest_files(spark, folder, out.root, ACCOUNT_FILE_COLUMNS, ACCOUNT_FILE_DIALECT).accepted
+
+
+def load_files_without_schema(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    sep: str | None = None,
+    encodings: Sequence[str] | None = None,
+) -> DataFrame:
+    """Unpack the exports and load them as one table whose columns and types are inferred across all files.
+
+    Since its columns are not known beforehand, the stored table is returned as a row per cell.
+    """
+    out = OutputFolder.for_job(spark, "load_files_without_schema", output)
+    folder = unpack_files(_exports(spark, data_dir), out.new_path("files"))
+    table = ingest_files(spark, folder, out.root, dialect=Dialect.of(sep, encodings)).accepted
+    names = dict(out.read_reports(spark)["columns"].select("stored_as", "col_name").collect())
+    return typed_cells(table, delimited.RECORD_KEY, names).withColumnRenamed("kind", "inferred_type")
 
 
 def clean_files_to_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -67,8 +91,9 @@ def clean_files_to_csv(spark: SparkSession, data_dir: str, output: str | None =
     The CSV has a part column for every part of the widest birthday; the returned table has the first three.
     """
     out = OutputFolder.for_job(spark, "clean_files_to_csv", output)
-    folder = unpack_files(_exports(spark, data_dir), out.path("files"))
-    return clean_files(spark, folder, out.root, ACCOUNT_CLEANING, ACCOUNT_FILE_COLUMNS).select(
+    folder = unpack_files(_exports(spark, data_dir), out.new_path("files"))
+    table = clean_files(spark, folder, out.root, ACCOUNT_CLEANING, ACCOUNT_FILE_COLUMNS, ACCOUNT_FILE_DIALECT)
+    return table.select(
         *delimited.RECORD_KEY,
         *("account", "branch", "visits", "is_active", "price", "parcel", "parcel_num", "url", "birthday"),
         *("variable", "value", "birthday_part0", "birthday_part1", "birthday_part2"),
@@ -80,8 +105,10 @@ def inspect_and_repair_files(
 ) -> DataFrame:
     """Unpack the exports, scan each against its own statistics, and accept all repairs."""
     out = OutputFolder.for_job(spark, "inspect_and_repair_files", output)
-    folder = unpack_files(_exports(spark, data_dir), out.path("files"))
-    return inspect_files(spark, folder, out.root, missing_threshold, ACCOUNT_FILE_COLUMNS)
+    folder = unpack_files(_exports(spark, data_dir), out.new_path("files"))
+    return inspect_files(
+        spark, folder, out.root, missing_threshold, ACCOUNT_FILE_COLUMNS, dialect=ACCOUNT_FILE_DIALECT
+    )
 
 
 def export_accounts_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -114,5 +141,5 @@ def load_labelled_images(spark: SparkSession, data_dir: str, output: str | None
 def gather_media_inputs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unpack the media into a tree and list its pictures and sounds with size, checksum and demand."""
     out = OutputFolder.for_job(spark, "gather_media_inputs", output)
-    folder = unpack_files(load(spark, data_dir, "media_files"), out.path("files"), "media_path")
+    folder = unpack_files(load(spark, data_dir, "media_files"), out.new_path("files"), "media_path")
     return media_inventory(read_media(spark, folder), load(spark, data_dir, "task_requests"), "request_id")

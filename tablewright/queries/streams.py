@@ -1,5 +1,7 @@
 """The streaming jobs, fed by replaying a stored table in batches. With the same ``output``, they resume."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -7,7 +9,17 @@ from tablewright.models.catalog import ModelCatalog
 from tablewright.operators import cleaning
 from tablewright.operators.scanner import Scanner
 from tablewright.plans.tasks import TEXT_CLASSIFICATION_TASKS
-from tablewright.queries.datasets import ACCOUNT_FILE_COLUMNS, MEASURES, ROW_ID, SCHEMAS, URL_PREFIX, accounts
+from tablewright.queries.datasets import (
+    ACCOUNT_FILE_COLUMNS,
+    ACCOUNT_FILE_DIALECT,
+    MEASURES,
+    ROW_ID,
+    SCHEMAS,
+    URL_PREFIX,
+    accounts,
+)
+from tablewright.runtime import core_count, task_count
+from tablewright.sources import filesystem
 from tablewright.sources.tables import OutputFolder, table_path
 from tablewright.streaming.arrivals import replay
 from tablewright.streaming.cleaning import CleanRows, FillForward, IngestFiles
@@ -19,11 +31,17 @@ def _arriving(spark: SparkSession, data_dir: str, table: str, out: OutputFolder)
     return replay(spark, table_path(data_dir, table), out.path("arrivals"), SCHEMAS[table])
 
 
+def _partitions_for(spark: SparkSession, data_dir: str, table: str) -> int:
+    """Enough state partitions for all cores, and for the table as large as it is now."""
+    return max(core_count(spark), task_count(spark, filesystem.size_of(spark, table_path(data_dir, table))))
+
+
 def stream_ingest_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load exports as they land, and return the ledger of loaded and rejected records per file."""
     out = OutputFolder.for_job(spark, "stream_ingest_files", output)
     files = _arriving(spark, data_dir, "delimited_files", out)
-    return IngestFiles(files, out.root, StructType.fromDDL(ACCOUNT_FILE_COLUMNS)).catch_up()
+    job = IngestFiles(files, out.root, StructType.fromDDL(ACCOUNT_FILE_COLUMNS), ACCOUNT_FILE_DIALECT)
+    return job.catch_up(_partitions_for(spark, data_dir, "delimited_files"))
 
 
 def clean_account_rows(rows: DataFrame) -> DataFrame:
@@ -44,18 +62,30 @@ def stream_clean_rows(spark: SparkSession, data_dir: str, output: str | None = N
     return CleanRows(_arriving(spark, data_dir, "account_rows", out), out.root, clean_account_rows).catch_up()
 
 
-def stream_scan_issues(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Check arriving account rows against statistics that are taken once and stored; tally their issues."""
+def stream_scan_issues(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    keep_statistics: bool = False,
+    state_partitions: int | None = None,
+) -> DataFrame:
+    """Check arriving account rows against stored statistics of the whole table, and tally their issues.
+
+    If rows that landed since the last run have moved the statistics, all cells are checked again, so that the
+    tally equals a scan's. ``keep_statistics`` holds new rows to the statistics of the last run instead.
+    """
     out, scanner = OutputFolder.for_job(spark, "stream_scan_issues", output), Scanner(ROW_ID)
-    statistics = out.write_once(spark, "statistics", lambda: scanner.statistics(accounts(spark, data_dir)))
-    rows = _arriving(spark, data_dir, "account_rows", out)
-    return ScanIssues(rows, out.root, scanner, statistics).catch_up()
+    fit = partial(scanner.statistics, accounts(spark, data_dir))
+    stored = out.write_once(spark, "statistics", fit) if keep_statistics else out.write("statistics", fit())
+    job = ScanIssues(_arriving(spark, data_dir, "account_rows", out), out.root, scanner, stored)
+    return job.catch_up(state_partitions or _partitions_for(spark, data_dir, "account_rows"))
 
 
 def stream_upsert_decisions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Follow late, repeated and revised review clicks, and return the current decision per issue."""
     out = OutputFolder.for_job(spark, "stream_upsert_decisions", output)
-    return UpsertDecisions(_arriving(spark, data_dir, "review_decisions", out), out.root, ROW_ID).catch_up()
+    job = UpsertDecisions(_arriving(spark, data_dir, "review_decisions", out), out.root, ROW_ID)
+    return job.catch_up(_partitions_for(spark, data_dir, "review_decisions"))
 
 
 def stream_fill_forward(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -63,21 +93,29 @@ def stream_fill_forward(spark: SparkSession, data_dir: str, output: str | None =
     out = OutputFolder.for_job(spark, "stream_fill_forward", output)
     readings = _arriving(spark, data_dir, "series_readings", out)
     job = FillForward(readings, out.root, "reading_id", "series_id", "taken_at", MEASURES)
-    return job.catch_up().drop("taken_at")
+    return job.catch_up(_partitions_for(spark, data_dir, "series_readings")).drop("taken_at")
 
 
 def stream_classify_requests(
-    spark: SparkSession, data_dir: str, output: str | None = None, models: ModelCatalog | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    models: ModelCatalog | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Score classification requests once each as they arrive, and return daily counts per label."""
     out = OutputFolder.for_job(spark, "stream_classify_requests", output)
     models = models or ModelCatalog(spark, data_dir)
     by_task = {task: models[task] for task in TEXT_CLASSIFICATION_TASKS}
     requests = _arriving(spark, data_dir, "task_requests", out)
-    return ClassifyRequests(requests, out.root, models.tokenizer, by_task).catch_up()
+    job = ClassifyRequests(requests, out.root, models.tokenizer, by_task)
+    return job.catch_up(state_partitions or _partitions_for(spark, data_dir, "task_requests"))
 
 
-def stream_training_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_training_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Accumulate loss and accuracy per run, phase and epoch while outputs are being logged."""
     out = OutputFolder.for_job(spark, "stream_training_metrics", output)
-    return TrainingMetrics(_arriving(spark, data_dir, "model_outputs", out), out.root).catch_up()
+    job = TrainingMetrics(_arriving(spark, data_dir, "model_outputs", out), out.root)
+    return job.catch_up(state_partitions or _partitions_for(spark, data_dir, "model_outputs"))

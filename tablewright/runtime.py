@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 from urllib.parse import unquote
 
@@ -24,6 +24,7 @@ MIN_BYTES_PER_SPREAD_TASK = 256 << 10
 MAX_FILES_TO_SPREAD = 4
 MAX_SHUFFLE_PARTITIONS = 100_000
 MAX_CONCURRENT_ACTIONS = 8
+MAX_COLLECTED_BYTES = 512 << 20
 
 # The JVM never compiles a method over 8,000 bytes, which a projection that rewrites every cell exceeds.
 # With this limit, Spark splits such a stage into small methods instead.
@@ -45,16 +46,25 @@ def get_session(app_name: str = "tablewright", master: str | None = None, **sett
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of the settings that the session leaves open, and take them back afterwards."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the whole session, and take them back afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like ``with_settings``, for those of the settings that the session leaves open."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    return with_settings(spark, unset)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -148,10 +158,12 @@ def collect_if_few(df: DataFrame, max_rows: int) -> list[Row] | None:
 
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> pa.Table:
-    """Fetch a table that has to be small, such as model weights; refuse one that is not."""
+    """Fetch a table that has to be small enough to ship to every task; refuse one that is not."""
     table = df.limit(max_rows + 1).toArrow()
     if table.num_rows > max_rows:
         raise ValueError(f"{what} has more than {max_rows:,} rows.")
+    if table.nbytes > MAX_COLLECTED_BYTES:
+        raise ValueError(f"{what} has more than {MAX_COLLECTED_BYTES:,} bytes.")
     return table
 
 

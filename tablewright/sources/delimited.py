@@ -2,51 +2,73 @@
 
 Files become *records*, a row each with ``file_path``, ``column_names``, ``record_no`` (from 0 per file),
 ``raw_record``, ``fields`` and, if it is malformed, a ``defect``. A file without records keeps one row with
-a null ``record_no``, so that it is not lost from view. Records are then typed or have their types inferred.
+a null ``record_no``, so that it is not lost from view. A quote that never closes makes the rest of a file one
+record, which may be too large for a cell and then takes a row per block, numbered by ``piece_no``.
+Records are then typed or have their types inferred.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.functions import delimited
-from tablewright.functions.columns import as_schema, column, constant, kind_of, quoted
+from tablewright.functions.columns import SPARK_TYPES, as_schema, column, constant, kind_of, quoted
+from tablewright.functions.delimited import Dialect
 from tablewright.runtime import collect_bounded, shuffle_width, task_count
 from tablewright.sources.files import read_files
-from tablewright.sources.large_files import BLOCK_BYTES, read_in_blocks
+from tablewright.sources.large_files import BLOCK_BYTES, read_in_blocks, with_allowed_encoding
+from tablewright.sources.tables import OUTCOME
 
 RECORD_KEY = ["file_path", "record_no"]
-SPARK_TYPES = {"integer": "long", "float": "double", "boolean": "boolean", "text": "string"}
+REJECTION_COLUMNS = ["reject_reason", "raw_record", "piece_no"]
+OWN_NAMES = [*RECORD_KEY, *REJECTION_COLUMNS, OUTCOME]
 MAX_INFERRED_COLUMNS = 10_000
 TINY_FILE_BYTES = 1 << 20
 
 
-def read_delimited(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """All records below a path, typed as ``to_typed`` describes, by the given schema or an inferred one."""
-    records = read_records(spark, path)
+def read_delimited(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    sep: str | None = None,
+    encodings: Sequence[str] | None = None,
+) -> DataFrame:
+    """All records below a path, typed as ``to_typed`` describes, by the given schema or an inferred one.
+
+    ``sep`` is the delimiter, or several characters among which each file's header decides; by default comma,
+    semicolon, tab and vertical bar. ``encodings`` are tried in order; by default utf-8, utf-16 and latin-1.
+    """
+    records = read_records(spark, path, dialect=Dialect.of(sep, encodings))
     return to_typed(records, infer_schema(records) if schema is None else as_schema(schema))
 
 
-def detect_formats(files: DataFrame) -> DataFrame:
+def detect_formats(files: DataFrame, dialect: Dialect = Dialect()) -> DataFrame:
     """Each ``payload``'s encoding, delimiter (as a word) and standardized names, and whether two collide."""
-    word = F.element_at(constant(delimited.DELIMITERS, "map<string, string>"), column("delimiter"))
-    formats = _with_layout(_decoded(files)).withColumn("delimiter", word)
+    word = F.try_element_at(constant(delimited.DELIMITERS, "map<string, string>"), column("delimiter"))
+    formats = _with_layout(_decoded(files, dialect), dialect)
+    formats = formats.withColumn("delimiter", F.coalesce(word, "delimiter"))
     return formats.select("file_path", "encoding", "delimiter", "column_names", "has_collision")
 
 
-def records_of(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def records_of(files: DataFrame, block_bytes: int = BLOCK_BYTES, dialect: Dialect = Dialect()) -> DataFrame:
     """The records of a table, or stream, of ``file_path`` and ``payload``.
 
     A payload is one cell, so one task has to cut it into records. Those of a payload over ``block_bytes``
     are then dealt among all tasks for the much larger work of reading their fields.
     """
     is_large = F.ifnull(F.length("payload") > block_bytes, F.lit(False))
-    of_small, of_large = (_raw_records(_whole_bodies(files.where(size))) for size in (~is_large, is_large))
+    of_small, of_large = (
+        _raw_records(_whole_bodies(files.where(size), dialect), dialect) for size in (~is_large, is_large)
+    )
     dealt = of_large.repartition(shuffle_width(files.sparkSession), *RECORD_KEY)
-    return _with_fields(of_small.unionByName(dealt))
+    return _with_fields(of_small.unionByName(dealt), dialect)
 
 
-def read_records(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES, dialect: Dialect = Dialect()
+) -> DataFrame:
     """The records of all files below a path.
 
     A file over ``block_bytes`` is shared among many tasks. A flood of tiny files is dealt into fewer tasks
@@ -59,22 +81,33 @@ def read_records(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES)
     small = files.where(~is_large)
     if n_small and small_bytes < n_small * TINY_FILE_BYTES:
         small = small.repartition(task_count(spark, small_bytes))
-    bodies = _whole_bodies(small)
+    bodies = _whole_bodies(small, dialect)
     if large_bytes:
         large = files.where(is_large).drop("payload")
-        bodies = bodies.unionByName(read_in_blocks(large, large_bytes, block_bytes))
-    return _with_fields(_raw_records(bodies))
+        bodies = bodies.unionByName(read_in_blocks(large, large_bytes, block_bytes, dialect))
+    return _with_fields(_raw_records(bodies, dialect), dialect)
+
+
+def stored_names(schema: StructType) -> list[str]:
+    """The schema's names, each followed by as many underscores as keep it apart from the loader's own."""
+    taken, names = {*OWN_NAMES, ""}, []
+    for original in schema.names:
+        name = original
+        while name.upper().lower() in taken or (name != original and name in schema.names):
+            name += "_"
+        taken.add(name.upper().lower())
+        names.append(name)
+    return names
 
 
 def to_typed(records: DataFrame, schema: StructType) -> DataFrame:
     """Match fields to a schema by standardized name: absent columns are null and others are ignored.
 
-    Returns the ``RECORD_KEY``, the schema's columns, and ``reject_reason``, which is null for a good record.
-    A rejected one keeps its text in ``raw_record``. All records of a file with colliding names are
-    rejected; if it has none, it is listed with a null ``record_no``.
+    Returns the ``RECORD_KEY``, the schema's columns under their ``stored_names``, and ``reject_reason``,
+    which is null for a good record. A rejected one keeps its whole text in ``raw_record``, over several rows
+    in the order of ``piece_no`` if need be. All records of a file with colliding names are rejected; if it
+    has none, it is listed with a null ``record_no``.
     """
-    if taken := {*RECORD_KEY, "reject_reason", "raw_record"} & set(schema.names):
-        raise ValueError(f"The loader adds columns named {sorted(taken)}; pass a schema without them.")
 
     def field_named(name: Column) -> Column:
         place = F.array_position("column_names", name).cast("int")
@@ -95,9 +128,10 @@ def to_typed(records: DataFrame, schema: StructType) -> DataFrame:
         .withColumn("reject_reason", F.coalesce(*reasons))
         .selectExpr(
             *RECORD_KEY,
-            *(f"{value} AS {quoted(name)}" for value, name in zip(values, schema.names, strict=True)),
+            *(f"_value{no} AS {quoted(name)}" for no, name in enumerate(stored_names(schema))),
             "reject_reason",
             "IF(reject_reason IS NULL, NULL, raw_record) AS raw_record",
+            "IF(reject_reason IS NULL, NULL, piece_no) AS piece_no",
         )
     )
 
@@ -137,7 +171,7 @@ def infer_column_types(records: DataFrame) -> DataFrame:
 def infer_schema(records: DataFrame) -> StructType:
     """One schema that fits all files, with the columns in the order in which they first appear."""
     types = (
-        infer_column_types(records.where("NOT has_collision"))
+        infer_column_types(records.where("is_decoded AND NOT has_collision"))
         .withColumn("kind", F.expr("IF(n_values > 0, inferred_type, NULL)"))
         .groupBy("col_name")
         .agg(_common_kind().alias("kind"), F.expr("min(struct(file_path, col_no)) AS first_seen"))
@@ -160,43 +194,49 @@ def _common_kind() -> Column:
     )
 
 
-def _decoded(files: DataFrame) -> DataFrame:
+def _decoded(files: DataFrame, dialect: Dialect) -> DataFrame:
     return (
         files.withColumn("encoding", delimited.encoding_of(column("payload")))
+        .transform(with_allowed_encoding, dialect)
         .withColumn("text", delimited.decode_text(column("payload"), column("encoding")))
         .withColumn("header", delimited.header_line(column("text")))
     )
 
 
-def _with_layout(df: DataFrame) -> DataFrame:
+def _with_layout(df: DataFrame, dialect: Dialect) -> DataFrame:
     header = column("header")
-    names = F.transform(delimited.split_fields(header, column("delimiter")), delimited.standard_name)
+    names = F.transform(dialect.split_fields(header, column("delimiter")), delimited.standard_name)
     return (
-        df.withColumn("delimiter", delimited.delimiter_of(header))
+        df.withColumn("delimiter", dialect.delimiter_of(header))
         .withColumn("column_names", F.ifnull(names, F.array()))
         .withColumn("has_collision", F.expr("size(array_distinct(column_names)) < size(column_names)"))
     )
 
 
-def _whole_bodies(files: DataFrame) -> DataFrame:
-    bodies = _decoded(files).withColumn("body", delimited.after_header(column("text")))
-    return bodies.selectExpr("file_path", "header", "body", "0L AS first_record_no")
+def _whole_bodies(files: DataFrame, dialect: Dialect) -> DataFrame:
+    bodies = _decoded(files, dialect).withColumn("body", delimited.after_header(column("text")))
+    numbers = "0L AS first_record_no", "0 AS piece_no"
+    return bodies.selectExpr("file_path", "is_decoded", "header", "body", *numbers)
 
 
-def _raw_records(bodies: DataFrame) -> DataFrame:
-    records = delimited.split_records(column("body"), column("delimiter"))
+def _raw_records(bodies: DataFrame, dialect: Dialect) -> DataFrame:
+    records = dialect.split_records(column("body"), column("delimiter"))
+    records = F.when(column("piece_no") == 0, records).otherwise(F.array("body"))
+    layout = "is_decoded", "delimiter", "column_names", "has_collision"
     return (
-        _with_layout(bodies)
+        _with_layout(bodies, dialect)
         .select("*", F.posexplode_outer(records).alias("place", "raw_record"))
         .withColumn("record_no", F.expr("first_record_no + place"))
-        .select(*RECORD_KEY, "delimiter", "column_names", "has_collision", "raw_record")
+        .select(*RECORD_KEY, "piece_no", *layout, "raw_record")
     )
 
 
-def _with_fields(records: DataFrame) -> DataFrame:
+def _with_fields(records: DataFrame, dialect: Dialect) -> DataFrame:
     delimiter, record = column("delimiter"), column("raw_record")
-    defect = F.when(delimited.has_unclosed_quote(record, delimiter), "unclosed quote").when(
-        F.expr("array_size(fields) > array_size(column_names)"), "surplus fields"
+    defect = (
+        F.when(~column("is_decoded"), "unknown encoding")
+        .when((column("piece_no") > 0) | dialect.has_unclosed_quote(record, delimiter), "unclosed quote")
+        .when(F.expr("array_size(fields) > array_size(column_names)"), "surplus fields")
     )
-    split = records.withColumn("fields", delimited.split_fields(record, delimiter))
-    return split.withColumn("defect", defect).drop("delimiter")
+    fields = F.when(column("piece_no") == 0, dialect.split_fields(record, delimiter))
+    return records.withColumn("fields", fields).withColumn("defect", defect).drop("delimiter")

@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column, constant
+from tablewright.runtime import small_table
 from tablewright.sources import filesystem
 
 ESCAPED_NAMES_MARKER = "_ESCAPED_NAMES"
@@ -19,6 +21,14 @@ UNSAFE_IN_PATH = re.compile(r"(?<![^/])[._/]|_(?![^/])|/\Z")
 JOINT = "%/%"
 OVERLONG_NAME = re.compile("[^/]{200}(?=[^/]{20})")
 
+# Spark's file sources skip these names, and all that lies in folders of such names.
+HIDDEN_FROM_SPARK = re.compile(r"/(?:\.|_(?![^/]*=|metadata|common_metadata))")
+# What Spark, Hadoop, version control and desktops leave among data files.
+BOOKKEEPING = re.compile(
+    r"/(?:_SUCCESS|_temporary|_spark_metadata|\.git|\.ipynb_checkpoints|\.DS_Store|\._[^/]*)(?![^/])|\.crc\Z"
+)
+MAX_HIDDEN_FILES = 100_000
+
 # File endings of the media that can be scored.
 MEDIA_KINDS = {"ppm": "image", "wav": "audio"}
 
@@ -27,22 +37,51 @@ def read_files(spark: SparkSession, path: str, name_pattern: str = "*") -> DataF
     """The non-empty files below a folder, or one file: ``file_path``, ``location``, ``n_bytes``, ``payload``.
 
     ``file_path`` is relative to the folder. Files are opened only if the query uses ``payload``, and
-    a filter on ``n_bytes`` applies before that.
+    a filter on ``n_bytes`` applies before that. Names may start with ``_`` or ``.``; of those, only
+    ``BOOKKEEPING`` is skipped.
     """
     filesystem.require(spark, path)
     root = filesystem.qualified(spark, path)
     if not filesystem.is_folder(spark, path):
         root = root.rpartition("/")[0]
-    relative = F.substr("path", F.lit(len(root.rstrip("/")) + 2))
+    relative = F.substr("location", F.lit(len(root.rstrip("/")) + 2))
+    files = _visible_files(spark, path, name_pattern)
     if filesystem.exists(spark, filesystem.join(root, ESCAPED_NAMES_MARKER)):
         relative = F.url_decode(F.replace(relative, F.lit(JOINT)))
+    elif hidden := _hidden_files(spark, path, root, name_pattern):
+        listed = small_table(spark, hidden, "location string, n_bytes long").repartition(len(hidden))
+        files = files.unionByName(listed.withColumn("payload", F.arrow_udf(_contents, "binary")("location")))
+    return files.select(relative.alias("file_path"), "*")
+
+
+def _visible_files(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
     files = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return files.select(
-        relative.alias("file_path"),
-        F.col("path").alias("location"),
-        F.col("length").alias("n_bytes"),
-        F.col("content").alias("payload"),
+    return files.selectExpr("path AS location", "length AS n_bytes", "content AS payload")
+
+
+def _hidden_files(spark: SparkSession, path: str, root: str, name_pattern: str) -> list[tuple[str, int]]:
+    """The files that Spark's readers pass over. They are sought only if bytes are unaccounted for."""
+    [n_visible_bytes] = _visible_files(spark, path).agg(F.sum("n_bytes")).first()
+    if n_visible_bytes == filesystem.size_of(spark, path):
+        return []
+    start = len(root.rstrip("/"))
+    found = (
+        (location, n_bytes)
+        for location, n_bytes in filesystem.walk(spark, path, name_pattern)
+        if n_bytes and HIDDEN_FROM_SPARK.search(location, start) and not BOOKKEEPING.search(location, start)
     )
+    if len(hidden := list(islice(found, MAX_HIDDEN_FILES + 1))) > MAX_HIDDEN_FILES:
+        raise ValueError(f"Over {MAX_HIDDEN_FILES:,} names below {path} start with _ or .; rename them.")
+    return hidden
+
+
+def _contents(locations: pa.Array) -> pa.Array:
+    def read(location: str) -> bytes:
+        storage, name = filesystem.open_in_task(location)
+        with storage.open_input_file(name) as file:
+            return file.read()
+
+    return pa.array(map(read, locations.to_pylist()), pa.binary())
 
 
 def escape_path(relative_path: str) -> str:
@@ -51,12 +90,14 @@ def escape_path(relative_path: str) -> str:
 
 
 def unpack_files(df: DataFrame, folder: str, path: str = "file_path", payload: str = "payload") -> str:
-    """Have the executors write each non-null payload to its relative path below ``folder``.
+    """Have the executors write each non-null payload to its relative path below a new ``folder``.
 
     Paths come from the data, so unsafe characters are percent-encoded: no file can land outside the
     folder or be hidden from Spark. A marker tells ``read_files`` to restore the names.
     """
     spark = df.sparkSession
+    if filesystem.entries(spark, folder):
+        raise FileExistsError(f"{folder} is not empty: its files would be taken for rows of the table.")
     root = filesystem.qualified(spark, folder)
     filesystem.touch(spark, filesystem.join(root, ESCAPED_NAMES_MARKER))
 

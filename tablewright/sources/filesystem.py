@@ -1,5 +1,6 @@
 """Path questions, asked of whatever storage Spark is configured for."""
 
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyarrow import fs
@@ -7,6 +8,7 @@ from pyspark.sql import SparkSession
 
 # Hadoop URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+MAX_SMALL_FILE_BYTES = 64 << 20
 
 
 def join(folder: str, *names: str) -> str:
@@ -41,6 +43,17 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in listed)
 
 
+def walk(spark: SparkSession, path: str, name_pattern: str = "*") -> Iterator[tuple[str, int]]:
+    """The ``qualified`` path and size of each file below a folder whose name matches, one at a time."""
+    hadoop, hadoop_path = locate(spark, path)
+    wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(name_pattern)
+    files = hadoop.listFiles(hadoop_path, True)
+    while files.hasNext():
+        file = files.next()
+        if wanted.accept(location := file.getPath()):
+            yield location.toString(), file.getLen()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, spelled as Spark's file sources report it."""
     hadoop, hadoop_path = locate(spark, path)
@@ -61,7 +74,7 @@ def row_group_count(spark: SparkSession, path: str) -> int:
         return file.getRowGroups().size()
 
 
-def read_bytes(spark: SparkSession, path: str, max_bytes: int) -> bytes:
+def read_bytes(spark: SparkSession, path: str, max_bytes: int = MAX_SMALL_FILE_BYTES) -> bytes:
     """The content of a file that has to be small."""
     require(spark, path)
     if size_of(spark, path) > max_bytes:
@@ -71,6 +84,13 @@ def read_bytes(spark: SparkSession, path: str, max_bytes: int) -> bytes:
         return bytes(file.readAllBytes())
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, and its folder if that is absent."""
+    hadoop, hadoop_path = locate(spark, path)
+    with closing(hadoop.create(hadoop_path)) as file:
+        file.write(content)
+
+
 def finished_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
     """The numbers N, ascending, of the subfolders ``name=N`` whose writing has finished."""
     hadoop, pattern = locate(spark, join(folder, f"{name}=*", "_SUCCESS"))
@@ -80,8 +100,7 @@ def finished_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its folder if that is absent."""
-    hadoop, hadoop_path = locate(spark, path)
-    hadoop.create(hadoop_path).close()
+    write_bytes(spark, path, b"")
 
 
 def open_in_task(path: str) -> tuple[fs.FileSystem, str]:

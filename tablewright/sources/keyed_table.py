@@ -1,7 +1,9 @@
-"""Upserts and deletes on plain Parquet: a snapshot, plus a folder of changed rows per merge."""
+"""Upserts and deletes on plain Parquet, at a cost that follows the changes and not the table."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,20 +14,28 @@ from tablewright.operators.duplicates import latest_per_key
 from tablewright.runtime import small_table
 from tablewright.sources import filesystem
 
-VERSION = "version"
-DELETED = "_deleted"
+VERSION, DELETED, PART = "_version", "_deleted", "_part"
 INITIAL_VERSION = -1
 
 
-@dataclass(frozen=True)
+class Run(NamedTuple):
+    """A folder of rows that belong to one part and have unique keys."""
+
+    folder: str
+    n_bytes: int
+
+
+@dataclass
 class KeyedTable:
     """A stored table with one row per key, for one writer at a time. Keys are never null.
 
-    A merge writes only its own rows, so its cost follows the change and not the table. Reading lays the
-    changes over the last snapshot, and every ``snapshot_every`` merges they are folded into a new one.
-    Folders count only once they are complete, so a merge that dies half-way leaves the table as it was.
-    Folders older than the last snapshot are never read again and may be expired.
+    ``part_by``, an integer expression over the keys, cuts the table into parts. A merge adds its rows as a
+    new run to the parts that it touches, and neither reads nor writes any other. When a part has over
+    ``max_runs``, its newest are folded into one, together with older ones only once they have caught up
+    with them in size. A row is thus rewritten a logarithmic number of times.
 
+    A merge counts once its entry in ``log`` lists the current runs, so one that dies half-way changes
+    nothing. Folders that the last entry does not list are never read again and may be expired.
     The latest merge of a key wins or, if given, the row that sorts last by ``newest_by``.
     """
 
@@ -34,12 +44,13 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
-    snapshot_every: int = 16
+    part_by: Column | None = None
+    max_runs: int = 16
+    _n_entries: int | None = field(default=None, init=False, repr=False)
 
     def create_if_absent(self, rows: DataFrame) -> None:
         """Start the table from rows with unique keys."""
-        if self.is_new():
-            self._write(rows.select(columns(self.schema.names)), "snapshots", INITIAL_VERSION)
+        self.merge(rows, INITIAL_VERSION)
 
     def merge(self, changes: DataFrame, version: int | None = None, delete_if: Column | None = None) -> None:
         """Insert or replace rows, of which there is one per key, and delete those that meet ``delete_if``.
@@ -47,54 +58,99 @@ class KeyedTable:
         ``version`` is the next one by default. A stream passes its batch id, so that a batch that is
         delivered again is recognized and skipped.
         """
-        merged = self._versions("changes")
-        snapshot = max(self._versions("snapshots"), default=INITIAL_VERSION)
-        version = max([snapshot, *merged]) + 1 if version is None else version
-        if version in merged or version <= snapshot:
+        latest, runs = self._state()
+        if version is None:
+            version = 0 if latest is None else latest + 1
+        if latest is not None and version <= latest:
             return
         is_deleted = F.lit(False) if delete_if is None else F.coalesce(delete_if, F.lit(False))
         rows = changes.select(*columns(self.schema.names), is_deleted.alias(DELETED))
-        self._write(rows, "changes", version)
-        if sum(earlier > snapshot for earlier in merged) + 1 >= self.snapshot_every:
-            self._write(self.read(), "snapshots", version)
+        for part, run in self._write(rows, "changes", version).items():
+            runs.setdefault(part, []).append(run)
+        self._fold(runs, version)
+        entry = json.dumps({"version": version, "runs": runs}).encode()
+        filesystem.write_bytes(self.spark, self._entry(self._n_entries, "runs.json"), entry)
+        filesystem.touch(self.spark, self._entry(self._n_entries, "_SUCCESS"))
 
     def is_new(self) -> bool:
         return not self.has_version(INITIAL_VERSION)
 
     def has_version(self, version: int) -> bool:
-        return any(done >= version for kind in ("changes", "snapshots") for done in self._versions(kind))
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        snapshots = self._versions("snapshots")
-        folded_through = max(snapshots, default=INITIAL_VERSION)
-        pending = [version for version in self._versions("changes") if version > folded_through]
-        if snapshots:
-            snapshot = self.spark.read.schema(self.schema).parquet(self._folder("snapshots", folded_through))
-        else:
-            snapshot = small_table(self.spark, [], self.schema)
-        return self._overlay(snapshot, pending) if pending else snapshot
-
-    def _overlay(self, snapshot: DataFrame, versions: list[int]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(DELETED, "boolean").add(VERSION, "long")
-        reader = self.spark.read.schema(schema).option("basePath", filesystem.join(self.path, "changes"))
-        changes = reader.parquet(*(self._folder("changes", version) for version in versions))
-        keys = list(self.keys)
+        latest, _ = self._state()
+        return latest is not None and latest >= version
+
+    def read(self, from_part: int | None = None) -> DataFrame:
+        """The current rows, or only those of the parts from that number on."""
+        _, runs = self._state()
+        wanted = (own for part, own in runs.items() if from_part is None or part >= from_part)
+        return self._overlay(wanted).where(~F.col(DELETED)).select(columns(self.schema.names))
+
+    def _fold(self, runs: dict[int, list[Run]], version: int) -> None:
+        """Shorten, in place, the lists of runs that have grown too long."""
+        starts = {part: _first_to_fold(own) for part, own in runs.items() if len(own) > self.max_runs}
+        if not starts:
+            return
+        rows = self._overlay(runs[part][start:] for part, start in starts.items())
+        # A deletion has to be remembered for as long as an older run may hold its row.
+        is_oldest = self._part().isin([part for part, start in starts.items() if start == 0])
+        folded = self._write(rows.where(~(F.col(DELETED) & is_oldest)), "folded", version)
+        for part, start in starts.items():
+            runs[part][start:] = [folded[part]] if part in folded else []
+
+    def _overlay(self, runs_by_part: Iterable[list[Run]]) -> DataFrame:
+        """The winning row per key. A part's oldest run is only joined, so few changes do not shuffle it."""
+        lists = [own for own in runs_by_part if own]
+        oldest, later = self._scan([own[0] for own in lists]), [run for own in lists for run in own[1:]]
+        if not later:
+            return oldest
+        changes, keys = self._scan(later), list(self.keys)
         changed = changes.select(columns(keys))
         if self.newest_by:
-            as_oldest_change = {DELETED: F.lit(False), VERSION: F.lit(INITIAL_VERSION)}
-            rivals = snapshot.join(changed, keys, "left_semi").withColumns(as_oldest_change)
-            changes = changes.unionByName(rivals)
-        if self.newest_by or len(versions) > 1:
+            changes = changes.unionByName(oldest.join(changed, keys, "left_semi"))
+        if self.newest_by or max(map(len, lists)) > 2:
             changes = latest_per_key(changes, keys, [*self.newest_by, VERSION])
-        current = changes.where(~F.col(DELETED)).select(columns(self.schema.names))
-        return current.unionByName(snapshot.join(changed, keys, "left_anti"))
-
-    def _versions(self, kind: str) -> list[int]:
-        return filesystem.finished_numbers(self.spark, filesystem.join(self.path, kind), VERSION)
+        return changes.unionByName(oldest.join(changed, keys, "left_anti"))
 
-    def _folder(self, kind: str, version: int) -> str:
-        return filesystem.join(self.path, kind, f"{VERSION}={version}")
-
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(kind, version))
+    def _scan(self, runs: list[Run]) -> DataFrame:
+        schema = StructType(list(self.schema)).add(DELETED, "boolean").add(VERSION, "long")
+        if not runs:
+            return small_table(self.spark, [], schema)
+        folders = (filesystem.join(self.path, run.folder) for run in runs)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> dict[int, Run]:
+        name = f"{kind}/version={version}"
+        folder = filesystem.join(self.path, name)
+        rows = rows.withColumns({VERSION: F.lit(version).cast("long"), PART: self._part()})
+        if self.part_by is not None:
+            rows = rows.hint("rebalance", PART)
+        rows.write.mode("overwrite").partitionBy(PART).parquet(folder)
+        parts = [entry for entry in filesystem.entries(self.spark, folder) if entry.startswith(f"{PART}=")]
+        sizes = {part: filesystem.size_of(self.spark, filesystem.join(folder, part)) for part in parts}
+        return {int(part.partition("=")[2]): Run(f"{name}/{part}", size) for part, size in sizes.items()}
+
+    def _part(self) -> Column:
+        return F.lit(0) if self.part_by is None else self.part_by
+
+    def _state(self) -> tuple[int | None, dict[int, list[Run]]]:
+        """The latest version and its runs per part, oldest first. The log is listed only the first time."""
+        if self._n_entries is None:
+            finished = filesystem.finished_numbers(self.spark, filesystem.join(self.path, "log"), "entry")
+            self._n_entries = max(finished, default=-1) + 1
+        while filesystem.exists(self.spark, self._entry(self._n_entries, "_SUCCESS")):
+            self._n_entries += 1
+        if not self._n_entries:
+            return None, {}
+        entry = json.loads(filesystem.read_bytes(self.spark, self._entry(self._n_entries - 1, "runs.json")))
+        return entry["version"], {int(part): list(map(Run._make, own)) for part, own in entry["runs"].items()}
+
+    def _entry(self, number: int, name: str) -> str:
+        return filesystem.join(self.path, "log", f"entry={number}", name)
+
+
+def _first_to_fold(runs: list[Run]) -> int:
+    """The two newest runs are folded, and each older one that is no larger than all after it together."""
+    start = len(runs) - 2
+    while start and runs[start - 1].n_bytes <= sum(run.n_bytes for run in runs[start:]):
+        start -= 1
+    return start

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tablewright.functions.batches import apply_in_batches
-from tablewright.functions.delimited import RECORD, UNCLOSED_RECORD, delimiter_of
+from tablewright.functions.delimited import RECORD, UNCLOSED_RECORD, Dialect, for_delimiter
 from tablewright.runtime import task_count
 from tablewright.sources.filesystem import open_in_task
 
@@ -31,8 +31,20 @@ BYTE_ORDER_MARKS = {
 BLOCK_READING = "struct<begin: long, n_records: long, ends_in_quotes: boolean>"
 
 
-def read_in_blocks(files: DataFrame, total_bytes: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Turn a listing from ``read_files`` into ``file_path``, ``header``, ``body`` and ``first_record_no``."""
+def with_allowed_encoding(files: DataFrame, dialect: Dialect) -> DataFrame:
+    """Fall back on latin-1 where the dialect rules ``encoding`` out; ``is_decoded`` says if it may."""
+    is_allowed = dialect.allows(F.col("encoding"))
+    encoding = F.when(is_allowed, F.col("encoding")).otherwise("latin-1")
+    is_decoded = is_allowed | F.lit("latin-1" in dialect.encodings)
+    return files.withColumns({"encoding": encoding, "is_decoded": is_decoded})
+
+
+def read_in_blocks(files: DataFrame, total_bytes: int, block_bytes: int, dialect: Dialect) -> DataFrame:
+    """Turn a listing from ``read_files`` into a ``body`` per block, with its file's ``header``.
+
+    A body holds whole records from ``first_record_no`` on or, if ``piece_no`` is positive, a further piece
+    of that one record.
+    """
     if block_bytes < 2 or block_bytes % 2:
         raise ValueError("block_bytes must be even, so that blocks do not cut UTF-16 code units.")
     n_tasks = task_count(files.sparkSession, total_bytes)
@@ -48,11 +60,12 @@ def read_in_blocks(files: DataFrame, total_bytes: int, block_bytes: int = BLOCK_
         .withColumn("encoding", _per_file(_block_encoding, "string", "start", "stop"))
         .groupBy("file_path", "location", "n_bytes")
         .agg(F.min("encoding").alias("encoding"))
+        .transform(with_allowed_encoding, dialect)
     )
     headed = (
         encodings.withColumn("top", _per_file(_header, "header string, body_start long", "encoding"))
         .select(*encodings.columns, "top.*")
-        .withColumn("delimiter", F.coalesce(delimiter_of(F.col("header")), F.lit(",")))
+        .withColumn("delimiter", F.coalesce(dialect.delimiter_of(F.col("header")), F.lit(",")))
     )
     readings = _per_file(
         _read_both_ways,
@@ -63,7 +76,7 @@ def read_in_blocks(files: DataFrame, total_bytes: int, block_bytes: int = BLOCK_
         _record_runs(blocks(headed).withColumn("readings", readings))
         .repartition(n_tasks)
         .withColumn("body", _per_file(_text_between, "string", "encoding", "begin", "end"))
-        .select("file_path", "header", "body", "first_record_no")
+        .select("file_path", "is_decoded", "header", "body", "first_record_no", "piece_no")
     )
 
 
@@ -79,16 +92,24 @@ def _record_runs(blocks: DataFrame) -> DataFrame:
     in_quotes = (F.zeroifnull(F.last(fixed_state, ignorenulls=True).over(before)) + F.col("flips")) % 2 == 1
     true_reading = F.when(in_quotes, F.col("readings.inside")).otherwise(F.col("readings.outside"))
     is_file_without_records = (F.col("stop") >= F.col("n_bytes")) & (F.col("first_record_no") == 0)
-    # A quote that never closes makes the rest of the file one rejected record. Its first block shows that.
-    end_of_last_run = F.when(F.col("never_closes"), F.col("readings.end")).otherwise(F.col("n_bytes"))
+    # A quote that never closes makes the rest of the file one record. Each later block is a piece of it.
+    whole_file, own_begin = Window.partitionBy("location"), F.col("readings.outside.begin")
+    is_piece = (
+        F.max_by("ends_in_quotes", "start").over(whole_file)
+        & (F.col("first_record_no") == F.sum("n_records").over(whole_file))
+        & (own_begin < F.col("readings.end"))
+    )
     return (
         blocks.withColumn("flips", flips)
         .withColumn("reading", true_reading)
         .select("*", "reading.*")
         .withColumn("first_record_no", F.zeroifnull(F.sum("n_records").over(before)))
-        .withColumn("never_closes", F.max_by("ends_in_quotes", "start").over(Window.partitionBy("location")))
-        .where((F.col("n_records") > 0) | is_file_without_records)
-        .withColumn("end", F.coalesce(F.lead("begin").over(in_file), end_of_last_run))
+        .withColumn("is_piece", is_piece)
+        .where((F.col("n_records") > 0) | F.col("is_piece") | is_file_without_records)
+        .withColumn("begin", F.when(F.col("is_piece"), own_begin).otherwise(F.col("begin")))
+        .withColumn("end", F.coalesce(F.lead("begin").over(in_file), "n_bytes"))
+        .withColumn("piece_no", F.count_if("is_piece").over(in_file).cast("int"))
+        .withColumn("first_record_no", F.expr("first_record_no - int(is_piece)"))
     )
 
 
@@ -156,9 +177,7 @@ def _read_both_ways(
     """Read the lines that start in a block as if begun outside and inside quotes; also give their end."""
     begin, end = (max(body_start, _line_start(file, encoding, offset)) for offset in (start, stop))
     text = _text_between(file, encoding, begin, end)
-    record, unclosed = (
-        re.compile(template.replace("%s", delimiter)) for template in (RECORD, UNCLOSED_RECORD)
-    )
+    record, unclosed = (re.compile(for_delimiter(each, delimiter)) for each in (RECORD, UNCLOSED_RECORD))
     outside, inside = record.findall(text), record.findall('"' + text)
     after_carried_over = begin + len(inside[0][1:].encode(encoding))
     return (

@@ -1,6 +1,7 @@
 """Parquet tables: those that a job reads by name, and the folder that it writes its own to."""
 
 import logging
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -73,6 +74,10 @@ class OutputFolder:
     def path(self, *names: str) -> str:
         return filesystem.join(self.root, *names)
 
+    def new_path(self, name: str) -> str:
+        """A folder below ``name`` that no earlier run has used."""
+        return self.path(name, uuid.uuid4().hex)
+
     def store(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
         log.info("Wrote %s", self.path(name))

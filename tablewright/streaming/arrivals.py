@@ -1,37 +1,45 @@
 """Streams of stored tables, and dropping what is delivered more than once."""
 
+import json
 import math
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.runtime import core_count
 from tablewright.sources import filesystem
 
-MIN_BYTES_PER_FILE = 256 << 10
-MAX_ROWS_PER_FILE = 1_000_000
-MAX_FILES_PER_BATCH = 10_000
+MIN_BYTES_PER_PIECE = 256 << 10
+MAX_ROWS_PER_PIECE = 1_000_000
+MAX_BATCH_BYTES_PER_CORE = 1 << 30
 
 
 def replay(
     spark: SparkSession, path: str, staging: str, schema: str | None = None, n_batches: int = 3
 ) -> DataFrame:
-    """Read a Parquet table as a stream, under a declared schema or its own, in about ``n_batches``.
+    """Read a Parquet table, to which files may be added, as a stream of about ``n_batches`` or more.
 
-    A table of many files is streamed where it lies. One of too few is first cut into more, in the folder
-    ``staging``, where a later run finds them again.
+    Spark never divides a file among batches. So that even a table of one file arrives in several, the
+    first run cuts one file into pieces in the folder ``staging``. All other files, present or future, are
+    streamed where they lie. Both sources thus stay the same for the life of a checkpoint.
     """
-    table = spark.read.load(path, "parquet", schema)
-    if len(table.inputFiles()) < n_batches:
-        if not filesystem.exists(spark, filesystem.join(staging, "_SUCCESS")):
-            _cut_into_files(table, staging, n_batches)
-        path, table = staging, spark.read.schema(table.schema).parquet(staging)
-    n_files = len(table.inputFiles())
-    files_per_batch = min(max(1, round(n_files / n_batches)), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    table, pieces = spark.read.load(path, "parquet", schema), filesystem.join(staging, "pieces")
+    record = filesystem.join(staging, "cut_file.json")
+    if not filesystem.exists(spark, filesystem.join(staging, "_SUCCESS")):
+        filesystem.write_bytes(spark, record, json.dumps(_cut_one_file(table, pieces, n_batches)).encode())
+        filesystem.touch(spark, filesystem.join(staging, "_SUCCESS"))
+    cut_file, pieces_per_batch = json.loads(filesystem.read_bytes(spark, record))
+    share = math.ceil(filesystem.size_of(spark, path) / n_batches)
+    bytes_per_batch = max(1, min(share, MAX_BATCH_BYTES_PER_CORE * core_count(spark)))
+    if not filesystem.is_folder(spark, path):
+        # A stream's source has to be a folder or a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    staged = spark.readStream.load(pieces, "parquet", table.schema, maxFilesPerTrigger=pieces_per_batch)
+    in_place = spark.readStream.load(path, "parquet", table.schema, maxBytesPerTrigger=bytes_per_batch)
+    return staged.unionByName(in_place.where(F.col("_metadata.file_path") != cut_file))
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
@@ -49,10 +57,14 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
 
 
-def _cut_into_files(table: DataFrame, folder: str, n_batches: int) -> None:
-    """Copy a table, in stored order, into enough files that each batch has work for several cores."""
-    spark = table.sparkSession
-    n_bytes = sum(filesystem.size_of(spark, unquote(uri)) for uri in table.inputFiles())
-    files_per_batch = max(1, min(core_count(spark), n_bytes // (n_batches * MIN_BYTES_PER_FILE)))
-    rows_per_file = min(math.ceil(table.count() / (n_batches * files_per_batch)), MAX_ROWS_PER_FILE)
-    table.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+def _cut_one_file(table: DataFrame, folder: str, n_batches: int) -> tuple[str, int]:
+    """Copy one file, in stored order, into enough pieces that each batch has work for several cores.
+
+    Returns its path, which is empty if the table has no rows, and the pieces per batch.
+    """
+    path, n_bytes = table.select("_metadata.file_path", "_metadata.file_size").first() or ("", 0)
+    rows = table.where(F.col("_metadata.file_path") == path)
+    per_batch = max(1, min(core_count(table.sparkSession), n_bytes // (n_batches * MIN_BYTES_PER_PIECE)))
+    rows_per_piece = min(math.ceil(rows.count() / (n_batches * per_batch)), MAX_ROWS_PER_PIECE)
+    rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_piece).parquet(folder)
+    return path, per_batch

@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tablewright.functions.columns import column, columns
+from tablewright.functions.columns import column, columns, data_columns
+from tablewright.functions.delimited import Dialect
 from tablewright.operators.cleaning import blank_non_finite
 from tablewright.operators.lookups import join_lookup
 from tablewright.operators.ordering import RangeWindow
@@ -40,9 +41,9 @@ class IngestFiles(StreamJob):
     Every batch has folders of its own in both tables and replaces them if it is run again.
     """
 
-    def __init__(self, stream: DataFrame, output: str, schema: StructType):
+    def __init__(self, stream: DataFrame, output: str, schema: StructType, dialect: Dialect = Dialect()):
         super().__init__(stream, output)
-        self.files, self.schema = stream, schema
+        self.files, self.schema, self.dialect = stream, schema, dialect
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"records": self.files.writeStream.foreachBatch(self._load)}
@@ -58,7 +59,7 @@ class IngestFiles(StreamJob):
         return by_outcome(self.read("records", schema).drop("batch"))
 
     def _typed(self, files: DataFrame) -> DataFrame:
-        return to_typed(records_of(files), self.schema)
+        return to_typed(records_of(files, dialect=self.dialect), self.schema)
 
     def _load(self, files: DataFrame, batch_id: int) -> None:
         is_good = F.col("reject_reason").isNull()
@@ -77,12 +78,20 @@ class FillForward(StreamJob):
     """Keeps the table ``filled``, in which gaps take the last earlier finite value of their series.
 
     Readings are ordered by ``time``, then ``key``, not by arrival, so a late one revises the fills after it.
-    Each stored row knows when the next of its series was taken. That lets a batch refill only the rows from
-    just before its earliest reading on, and write only those that come out differently.
+    Each stored row knows when the next of its series was taken, and is filed by the period of that time,
+    which is ``days_per_part`` long. A batch reads only the periods from its earliest reading on, refills the
+    rows from just before its readings, and writes only those that come out differently.
     """
 
     def __init__(
-        self, stream: DataFrame, output: str, key: str, series: str, time: str, measures: Sequence[str]
+        self,
+        stream: DataFrame,
+        output: str,
+        key: str,
+        series: str,
+        time: str,
+        measures: Sequence[str],
+        days_per_part: int = 7,
     ):
         super().__init__(stream, output)
         self.key, self.series, self.time, self.measures = key, series, time, list(measures)
@@ -91,7 +100,9 @@ class FillForward(StreamJob):
             F.array(*(measure.isNotNull() for measure in columns(measures))).alias("was_observed"),
             F.lit(None).cast(stream.schema[time].dataType).alias("next_at"),
         )
-        self.table = KeyedTable(self.spark, self.out.path("filled"), self.readings.schema, [key])
+        self.days_per_part = days_per_part
+        folder, period = self.out.path("filled"), self._period(F.col("next_at"))
+        self.table = KeyedTable(self.spark, folder, self.readings.schema, [key, "next_at"], part_by=period)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"filled": self.readings.writeStream.foreachBatch(self._absorb)}
@@ -116,13 +127,22 @@ class FillForward(StreamJob):
         never = F.lit(END_OF_TIME).cast(rows.schema[self.time].dataType)
         fills = {name: window.last_present(column(name)) for name in self.measures}
         refilled = window.with_columns({**fills, "next_at": F.coalesce(window.following(time), never)})
-        self.table.merge(refilled.where(~derived.eqNullSafe(F.col("_stored"))), batch_id)
+        # A row that got a new successor moves to another period, so its old version is deleted.
+        versions = F.array_distinct(F.array_compact(F.array("next_at", "_stored.next_at")))
+        changes = refilled.where(~derived.eqNullSafe(F.col("_stored"))).select(
+            *columns(data_columns(self.readings, "next_at")), F.posexplode(versions).alias("_age", "next_at")
+        )
+        self.table.merge(changes, batch_id, delete_if=F.col("_age") > 0)
+
+    def _period(self, time: Column) -> Column:
+        return F.floor(F.unix_date(time.cast("date")) / self.days_per_part)
 
     def _affected_rows(self, arrived: DataFrame) -> DataFrame:
         """The stored rows from just before their series' ``_earliest`` arrival on."""
-        if self.table.is_new():
+        earliest = F.min(column(self.time))
+        [first_period] = arrived.agg(self._period(earliest)).first()
+        if self.table.is_new() or first_period is None:
             return arrived.withColumn("_earliest", column(self.time)).limit(0)
-        earliest = F.min(column(self.time)).alias("_earliest")
-        recent = self.table.read().where(F.col("next_at") >= arrived.agg(earliest).scalar())
-        per_series = arrived.groupBy(column(self.series)).agg(earliest)
+        recent = self.table.read(from_part=first_period)
+        per_series = arrived.groupBy(column(self.series)).agg(earliest.alias("_earliest"))
         return join_lookup(recent, per_series, self.series, self.key).where("next_at >= _earliest")

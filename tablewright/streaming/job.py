@@ -1,12 +1,13 @@
 """What all streaming jobs share: checkpoints, state storage, and ways to run them."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tablewright.runtime import default_settings, shuffle_width, small_table
+from tablewright.runtime import default_settings, shuffle_width, small_table, with_settings
 from tablewright.sources import filesystem
 from tablewright.sources.keyed_table import KeyedTable
 from tablewright.sources.tables import OutputFolder
@@ -20,6 +21,9 @@ STATE_SETTINGS = {
     # Counting the rows in the state would cost a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+# A query copies the session's settings when it starts, so jobs take turns in lending them theirs.
+STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -41,21 +45,22 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The outcome of all batches so far."""
 
-    def start(self, **trigger: str | bool) -> list[StreamingQuery]:
+    def start(self, state_partitions: int | None = None, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job with a trigger such as ``processingTime="1 minute"``.
 
-        The first start splits the state into ``shuffle_width`` parts for good.
+        The first start splits the state into ``state_partitions`` for good, so choose them for the size
+        that the stream will reach. The default is the session's ``shuffle_width``.
         """
-        partitions = {"spark.sql.shuffle.partitions": str(shuffle_width(self.spark))}
-        with default_settings(self.spark, STATE_SETTINGS | partitions):
+        partitions = {STATE_PARTITIONS: str(state_partitions or shuffle_width(self.spark))}
+        with STARTING, default_settings(self.spark, STATE_SETTINGS), with_settings(self.spark, partitions):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.out.path("checkpoints", name))
                 for name, writer in self.writers().items()
             ]
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Work off all that has arrived, stop, and return the ``result``."""
-        queries = self.start(availableNow=True)
+        queries = self.start(state_partitions, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()

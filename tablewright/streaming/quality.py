@@ -15,8 +15,10 @@ from tablewright.streaming.job import StreamJob, upsert_into
 class ScanIssues(StreamJob):
     """Checks arriving rows against fixed ``statistics``, as ``Scanner.statistics`` gives them.
 
-    Cell issues are appended to ``issues``. Rows are remembered by a SHA-256 digest of their values, and
-    each set of equal rows is kept in ``copies``, with its size and its lowest key.
+    Cell issues are appended to a table under ``issues`` that is named after the statistics. A job that
+    resumes with other statistics checks all cells again, so one tally never mixes two standards. Rows are
+    remembered by a SHA-256 digest of their values, and each set of equal rows is kept in ``copies``, with
+    its size and its lowest key.
     """
 
     def __init__(self, stream: DataFrame, output: str, scanner: Scanner, statistics: DataFrame):
@@ -24,6 +26,8 @@ class ScanIssues(StreamJob):
         if scanner.by:
             raise ValueError("A stream is checked against the statistics of one whole table, not of groups.")
         self.issues = with_hints(scanner.cell_issues(stream, statistics))
+        [digest] = statistics.selectExpr("hex(bit_xor(xxhash64(to_json(struct(*)))))").first()
+        self.issue_table = f"issues/{digest}"
         self.repeated = (
             stream.where(F.lit(scanner.finds_duplicates))
             .groupBy(row_digest(stream, scanner.key).alias("digest"))
@@ -34,14 +38,14 @@ class ScanIssues(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {
-            "issues": self.append_to("issues", self.issues),
+            self.issue_table.replace("/", "-"): self.append_to(self.issue_table, self.issues),
             "copies": upsert_into(self.copies, self.repeated),
         }
 
     def result(self) -> DataFrame:
         """``n_issues`` per column, rule and cause."""
         of_rows = self.copies.read().selectExpr(*DUPLICATE_KIND, "sum(n_rows - 1) AS n_issues")
-        of_cells = issue_counts(self.read("issues", self.issues.schema))
+        of_cells = issue_counts(self.read(self.issue_table, self.issues.schema))
         return of_cells.unionByName(of_rows.where("n_issues > 0"))
 
 

@@ -30,13 +30,13 @@ FILE_KINDS = {
 class DelimitedFile:
     """A payload, read character by character. Records are (fields, whether they are well-formed)."""
 
-    def __init__(self, payload: bytes):
+    def __init__(self, payload: bytes, delimiters: str = ",;\t"):
         self.encoding, text = self._decode(payload)
         header = ""
         while text and not header:
             header, line_feed, text = text.partition("\n")
             header = header.removesuffix("\r") if line_feed else header
-        self.delimiter = max(",;\t", key=header.count) if header else None
+        self.delimiter = max(delimiters, key=header.count) if header else None
         self.names = ["_".join(name.lower().split()) for name in self._split(header)[0][0]] if header else []
         self.collides = len(set(self.names)) < len(self.names)
         self.records = [

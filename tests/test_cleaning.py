@@ -140,3 +140,11 @@ def test_the_recipe_offers_each_strategy_for_gaps(spark, strategy, expected):
     assert values(cleaned, "y.") == pytest.approx(expected, abs=1e-6)
     assert_rows(reports["missing"].select("col_name", "n_missing"), [("unit_price", 0), ("y.", 2)])
     assert_rows(reports["duplicates"], [(False, 5), (True, 1)])
+
+
+def test_the_recipe_takes_the_ids_of_a_melt_and_a_name_for_an_extracted_number(spark):
+    df = table(spark, "id long, town string, parcel string, a double, b double", [(0, "Ur", "12 kg", 1, 2)])
+    named = CleaningSteps(extract_number={"parcel": "kilos"}, melt=["a", "b"], melt_ids=["kilos"])
+    assert_rows(clean(df, "id", named).table, [(0, 12.0, "a", 1.0), (0, 12.0, "b", 2.0)])
+    rest = clean(df, "id", CleaningSteps(melt_ids=["town", "parcel", "a"])).table
+    assert_rows(rest, [(0, "Ur", "12 kg", 1.0, "b", 2.0)])

@@ -7,21 +7,22 @@ from statistics import fmean
 
 from tablewright.queries import files, streams
 from tests import plain
-from tests.support import assert_rows, rows_of, stored_rows
+from tests.support import assert_rows, rows_of, stored_rows, with_tables
 
 QUERIES = [
     files.detect_file_formats,
     files.infer_column_types,
     files.ingest_delimited_files,
+    files.load_files_without_schema,
     streams.stream_ingest_files,
     files.inspect_and_repair_files,
     files.clean_files_to_csv,
 ]
 
 
-def exports(data_dir: str) -> dict[str, plain.DelimitedFile]:
+def exports(data_dir: str, delimiters: str = ",;\t") -> dict[str, plain.DelimitedFile]:
     rows = sorted(stored_rows(data_dir, "delimited_files"), key=lambda row: row["file_path"])
-    return {row["file_path"]: plain.DelimitedFile(row["payload"]) for row in rows}
+    return {row["file_path"]: plain.DelimitedFile(row["payload"], delimiters) for row in rows}
 
 
 def first_copies(rows: dict) -> dict:
@@ -71,6 +72,44 @@ def test_ingestion_loads_good_records_and_quarantines_the_rest_on_every_run(spar
         assert_rows(quarantine.where("reject_reason IS NOT NULL").select("file_path", "record_no"), bad)
 
 
+def test_a_rerun_on_fewer_files_forgets_the_others(spark, data_dir, tmp_path):
+    exported = [{"file_path": name, "payload": f"account\n{name}\n".encode()} for name in "ab"]
+    for n_files in (2, 1):
+        tables = with_tables(data_dir, tmp_path / str(n_files), delimited_files=exported[:n_files])
+        loaded = files.ingest_delimited_files(spark, tables, str(tmp_path / "out"))
+        assert_rows(loaded.select("account"), ["a", "b"][:n_files])
+
+
+def test_columns_and_types_are_inferred_across_all_files(spark, results, any_dir):
+    usable = {path: file for path, file in exports(any_dir, ",;\t|").items() if not file.collides}
+    records = {
+        (path, record_no): {name: text for name, text in zip(file.names, fields) if text not in plain.MARKERS}
+        for path, file in usable.items()
+        for record_no, (fields, is_sound) in enumerate(file.records)
+        if is_sound
+    }
+    kinds, inferred, expected = ["integer", "float", "boolean", "text"], {}, []
+    for name in {name for file in usable.values() for name in file.names}:
+        texts = {key: record[name] for key, record in records.items() if name in record}
+        fitting = (kind for kind in kinds if None not in (plain.typed(text, kind) for text in texts.values()))
+        inferred[name] = kind = next(fitting) if texts else "float"
+        for key in records:
+            value = plain.typed(texts[key], kind) if key in texts else None
+            expected.append((*key, name, kind, *(value if each == kind else None for each in kinds)))
+    assert_rows(results[files.load_files_without_schema], expected)
+    report = spark.read.parquet(f"{results.output_of(files.load_files_without_schema)}/reports/columns")
+    shape = len(records), len(inferred)
+    assert_rows(report.drop("col_no", "stored_as"), [(*column, *shape) for column in inferred.items()])
+
+
+def test_only_the_loader_without_a_schema_splits_at_bars(spark, data_dir, tmp_path):
+    exported = [{"file_path": "a", "payload": b"Account|Visits\nx|3\n"}]
+    tables = with_tables(data_dir, tmp_path, delimited_files=exported)
+    cells = files.load_files_without_schema(spark, tables).select("col_name", "integer_value", "text_value")
+    assert_rows(cells, [("account", None, "x"), ("visits", 3, None)])
+    assert_rows(files.detect_file_formats(spark, tables).select("column_names"), [[["account|visits"]]])
+
+
 def test_streamed_ingestion_keeps_a_ledger(results, any_dir):
     expected = []
     for row in stored_rows(any_dir, "delimited_files"):

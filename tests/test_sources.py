@@ -1,10 +1,13 @@
 import random
+from collections import defaultdict
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.functions.delimited import Dialect
 from tablewright.plans.ingestion import ingest_files
 from tablewright.sources import delimited
 from tablewright.sources.csv_files import read_csv, write_csv
@@ -27,6 +30,13 @@ def scrambled_payloads(count: int) -> list[bytes]:
     ]
 
 
+def joined_pieces(records: list[dict]) -> dict[tuple, str]:
+    texts = defaultdict(str)
+    for row in sorted(records, key=lambda row: row["piece_no"]):
+        texts[row["file_path"], row["record_no"], row["defect"]] += row["raw_record"] or ""
+    return texts
+
+
 @pytest.mark.parametrize("block_bytes", [2, 14, 64, 1 << 20])
 def test_records_are_the_same_however_files_are_cut_into_blocks(spark, tmp_path, block_bytes):
     expected = []
@@ -40,11 +50,14 @@ def test_records_are_the_same_however_files_are_cut_into_blocks(spark, tmp_path,
             for record_no, (fields, is_sound) in enumerate(file.records)
         ]
         expected += [(f"{no}.csv", file.names, *record) for record in records or [(None, None)] if payload]
-    records = delimited.read_records(spark, str(tmp_path), block_bytes)
-    assert_rows(
-        records.select("file_path", "column_names", "record_no", F.when(F.isnull("defect"), F.col("fields"))),
-        expected,
+    records = rows_of(delimited.read_records(spark, str(tmp_path), block_bytes))
+    found = (
+        (row["file_path"], row["column_names"], row["record_no"], None if row["defect"] else row["fields"])
+        for row in records
+        if row["piece_no"] == 0
     )
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    assert joined_pieces(records) == joined_pieces(rows_of(delimited.read_records(spark, str(tmp_path))))
 
 
 def test_the_records_of_a_large_payload_are_dealt_among_tasks(spark):
@@ -77,14 +90,46 @@ def test_a_job_writes_only_into_a_new_folder_or_its_own(spark, tmp_path):
 def test_one_schema_is_inferred_across_encodings_and_delimiters(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("N,Is On,Town\n1,true,Orléans\n".encode("latin-1"))
     (tmp_path / "b.csv").write_bytes("town;n;Clerk No.\nNA;2.5;7\n".encode("utf-16"))
-    loaded = delimited.read_delimited(spark, str(tmp_path)).drop("reject_reason", "raw_record")
+    loaded = delimited.read_delimited(spark, str(tmp_path)).drop(*delimited.REJECTION_COLUMNS)
     assert loaded.dtypes[2:] == [
         ("n", "double"), ("is_on", "boolean"), ("town", "string"), ("clerk_no.", "bigint")
     ]
     assert_rows(loaded, [("a.csv", 0, 1.0, True, "Orléans", None), ("b.csv", 0, 2.5, None, None, 7)])
-    assert_rows(
-        delimited.read_delimited(spark, str(tmp_path / "a.csv"), "n int"), [("a.csv", 0, 1, None, None)]
-    )
+    one_file = delimited.read_delimited(spark, str(tmp_path / "a.csv"), "n int")
+    assert_rows(one_file, [("a.csv", 0, 1, None, None, None)])
+
+
+@pytest.mark.parametrize("block_bytes", [4, 1 << 20])
+@pytest.mark.parametrize(
+    ("dialect", "expected"),
+    [
+        (Dialect(), [("bar", ["é", "x|y"], None), ("caret", ["é^2"], None)]),
+        (Dialect("^|", ["latin-1", "utf-8"]), [("bar", ["Ã©", "x|y"], None), ("caret", ["é", "2"], None)]),
+        (Dialect.of("|", "utf-8"), [("bar", ["é", "x|y"], None), ("caret", ["é^2"], "unknown encoding")]),
+    ],
+)
+def test_delimiters_and_encodings_can_be_chosen(spark, tmp_path, block_bytes, dialect, expected):
+    (tmp_path / "bar").write_bytes('a|b\né|"x|y"\n'.encode())
+    (tmp_path / "caret").write_bytes("a^b\né^2\n".encode("latin-1"))
+    records = delimited.read_records(spark, str(tmp_path), block_bytes, dialect)
+    assert_rows(records.select("file_path", "fields", "defect"), expected)
+
+
+def test_files_that_spark_would_hide_are_loaded_but_bookkeeping_is_not(spark, tmp_path):
+    wanted = ["plain.csv", "_x.csv", ".x.csv", "_old/y.csv", "_k=v/z.csv"]
+    for name in [*wanted, "_SUCCESS", ".git/config", "_temporary/0/part.csv", ".DS_Store"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f"name;n\n{name};1\n")
+    loaded = delimited.read_delimited(spark, str(tmp_path), sep=";", encodings=["utf-8"])
+    assert_rows(loaded.select("file_path", "name"), zip(wanted, wanted, strict=True))
+    assert_rows(read_files(spark, str(tmp_path / "_x.csv")).select("file_path"), [["_x.csv"]])
+
+
+def test_columns_named_like_the_loaders_own_are_kept_apart(spark, tmp_path):
+    (source := tmp_path / "a.csv").write_text("File Path,file_path_,,Outcome\n1,2.5,x,true\n")
+    loaded = ingest_files(spark, str(source), str(tmp_path / "out")).accepted
+    assert loaded.columns == ["file_path", "record_no", "file_path__", "file_path_", "_", "outcome_"]
+    assert_rows(loaded, [("a.csv", 0, 1, 2.5, "x", True)])
 
 
 def test_rejected_records_keep_their_text_and_reason(spark, tmp_path):
@@ -138,10 +183,10 @@ def test_a_split_is_read_from_its_own_folder_or_named_path(spark, folder):
     assert_rows(read_splits(spark, {"dev": f"{folder}/set/split_name=train"}, "n int", "json"), [(1, "dev")])
 
 
-@pytest.mark.parametrize("snapshot_every", [1, 2, 16])
-def test_a_keyed_table_upserts_deletes_and_skips_replays(spark, folder, snapshot_every):
+@pytest.mark.parametrize("max_runs", [1, 2, 16])
+def test_a_keyed_table_upserts_deletes_and_skips_replays(spark, folder, max_runs):
     schema = "id long, word string"
-    stored = KeyedTable(spark, folder, StructType.fromDDL(schema), ["id"], snapshot_every=snapshot_every)
+    stored = KeyedTable(spark, folder, StructType.fromDDL(schema), ["id"], max_runs=max_runs)
     assert stored.read().isEmpty()
     stored.create_if_absent(table(spark, schema, [(1, "a"), (2, "b"), (3, "c")]))
     stored.merge(
@@ -156,10 +201,30 @@ def test_a_keyed_table_upserts_deletes_and_skips_replays(spark, folder, snapshot
     assert_rows(stored.read(), [(1, "new"), (2, "back"), (3, "c"), (4, None)])
 
 
-def test_an_older_row_never_replaces_a_newer_one_in_a_snapshot(spark, folder):
+def test_an_older_row_never_replaces_a_newer_one_that_was_folded(spark, folder):
     stored = KeyedTable(
-        spark, folder, StructType.fromDDL("id long, at int"), ["id"], ["at"], snapshot_every=2
+        spark, folder, StructType.fromDDL("id long, at int"), ["id"], ["at"], max_runs=1
     )
     for batch in ([(1, 5)], [(2, 5)], [(1, 4), (2, 6)]):
         stored.merge(table(spark, "id long, at int", batch))
     assert_rows(stored.read(), [(1, 5), (2, 6)])
+
+
+def test_forty_small_merges_neither_read_nor_rewrite_untouched_rows(spark, tmp_path):
+    rows = spark.range(100_000).selectExpr("id", "md5(string(id)) AS word")
+    stored = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], part_by=F.expr("id DIV 50000"))
+    stored.create_if_absent(rows)
+    initial = set(tmp_path.rglob("*.parquet"))
+    # The files of the untouched part are overwritten with made-up bytes, so reading them would fail.
+    for file in tmp_path.glob("changes/*/_part=0/*.parquet"):
+        file.write_text("unreadable")
+    for number in range(40):
+        stored.merge(table(spark, rows.schema, [(50_000 + number, "new")]), delete_if=F.expr("id % 2 = 1"))
+    n_initial, n_written = (
+        sum(pq.read_metadata(file).num_rows for file in files if "_part=1" in file.parts)
+        for files in (initial, set(tmp_path.rglob("*.parquet")) - initial)
+    )
+    assert n_initial == 50_000 and 40 < n_written < 120
+    current = stored.read(from_part=1)
+    assert len(current.inputFiles()) <= stored.max_runs + 8
+    assert_rows(current.selectExpr("count(*)", "count_if(word = 'new')"), [(49_980, 20)])

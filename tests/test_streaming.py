@@ -1,21 +1,27 @@
 """A streaming job that is stopped, loses its last commit and resumes ends like one that ran through."""
 
+from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
 from tablewright.models.catalog import ModelCatalog
 from tablewright.operators.scanner import Scanner
+from tablewright.queries import streams
 from tablewright.queries.datasets import ACCOUNT_FILE_COLUMNS, MEASURES
 from tablewright.queries.files import ingest_delimited_files
 from tablewright.queries.streams import clean_account_rows
+from tablewright.runtime import concurrently
+from tablewright.sources.delimited import REJECTION_COLUMNS
 from tablewright.sources.tables import read_table, table_path
 from tablewright.streaming.arrivals import replay
 from tablewright.streaming.cleaning import CleanRows, FillForward, IngestFiles
 from tablewright.streaming.quality import ScanIssues, UpsertDecisions
 from tablewright.streaming.scoring import ClassifyRequests, TrainingMetrics
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, table, values
 
 
 def scanner_settings(spark, data_dir):
@@ -71,7 +77,62 @@ def test_streamed_files_give_the_records_of_a_batch_load(spark, awkward_dir, fol
     job = IngestFiles(arriving, f"{folder}/out", StructType.fromDDL(ACCOUNT_FILE_COLUMNS))
     n_rejected = sum(row["n_rejected"] for row in rows_of(job.catch_up()))
     loaded, quarantined = job.records()
-    assert_rows(
-        loaded.drop("reject_reason", "raw_record"), rows_of(ingest_delimited_files(spark, awkward_dir))
-    )
+    assert_rows(loaded.drop(*REJECTION_COLUMNS), rows_of(ingest_delimited_files(spark, awkward_dir)))
     assert quarantined.where("record_no IS NOT NULL AND reject_reason IS NOT NULL").count() == n_rejected
+
+
+@pytest.mark.parametrize(
+    ("query", "name"),
+    [
+        (streams.stream_clean_rows, "account_rows"),
+        (streams.stream_scan_issues, "account_rows"),
+        (streams.stream_ingest_files, "delimited_files"),
+        (streams.stream_upsert_decisions, "review_decisions"),
+        (streams.stream_fill_forward, "series_readings"),
+        (streams.stream_classify_requests, "task_requests"),
+        (streams.stream_training_metrics, "model_outputs"),
+    ],
+)
+def test_a_stream_follows_its_table_from_one_file_to_four(spark, awkward_dir, tmp_path, query, name):
+    rows, inbox = pq.read_table(table_path(awkward_dir, name)), tmp_path / f"{name}.parquet"
+    inbox.mkdir()
+    for fixed in ("vocabulary", "model_weights"):
+        (tmp_path / f"{fixed}.parquet").symlink_to(table_path(awkward_dir, fixed))
+
+    def run(output: str):
+        return query(spark, str(tmp_path), str(tmp_path / output)).toArrow()
+
+    for landed in ([1], [3], [0, 2]):
+        for number in landed:
+            pq.write_table(rows.take(list(range(number, len(rows), 4))), inbox / f"{number}.parquet")
+        if landed == [1]:
+            run("resumed")
+        else:
+            resumed, fresh = concurrently(spark, partial(run, "resumed"), partial(run, f"fresh{landed[0]}"))
+            assert_rows(resumed, rows_of(fresh))
+    assert len(resumed) > 0
+
+
+def test_the_number_of_state_partitions_can_be_chosen(spark, awkward_dir, folder):
+    streams.stream_training_metrics(spark, awkward_dir, folder, state_partitions=3)
+    assert len(list(Path(folder).glob("checkpoints/metrics/state/0/[0-9]"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_filling_reads_only_the_periods_that_a_batch_touches(spark, tmp_path):
+    schema, inbox = "id long, series long, at timestamp_ntz, x double", str(tmp_path / "inbox")
+
+    def absorb(*readings: tuple[int, float | None]) -> FillForward:
+        rows = [(day, 1, datetime(2020, 1, 1) + timedelta(day), value) for day, value in readings]
+        table(spark, schema, rows).coalesce(1).write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(schema).parquet(inbox)
+        (job := FillForward(stream, str(tmp_path / "out"), "id", "series", "at", ["x"])).catch_up()
+        return job
+
+    absorb((0, 1.0), (30, 2.0), (60, None))
+    *past, _ = sorted(tmp_path.glob("out/filled/changes/*/_part=*"), key=lambda part: int(part.name[6:]))
+    # The files of past periods are overwritten with made-up bytes, so reading them would fail.
+    for file in (file for part in past for file in part.glob("*.parquet")):
+        file.write_text("unreadable")
+    recent = absorb((400, None)).table.read(from_part=int(past[-1].name[6:]) + 1)
+    assert len(past) == 2 and values(recent, "x") == [2.0, 2.0]
