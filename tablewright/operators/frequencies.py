@@ -6,12 +6,23 @@ holds a whole column.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import Names, as_list, columns, constant, numeric_columns, quoted
+from tablewright.functions.columns import (
+    Names,
+    as_list,
+    column,
+    column_kinds,
+    columns,
+    constant,
+    numeric_columns,
+    quoted,
+)
 from tablewright.operators.cleaning import blank_nan
 
+MAX_SHUFFLED_CHARS = 96
+
 
 def value_counts(df: DataFrame, names: Sequence[str], by: Names = ()) -> DataFrame:
     """``by``, ``col_name`` and ``_count`` for each distinct value of each group and column.
@@ -64,3 +75,25 @@ def frequency_profile(df: DataFrame, names: Sequence[str], by: Names = ()) -> Da
             F.expr("min_by(_text, struct(-_count, _value)) FILTER (WHERE _is_present) AS mode"),
         )
     )
+
+
+def commonest_values(df: DataFrame, names: Sequence[str]) -> list[Row]:
+    """The ``frequency_profile`` of a whole table, for which long texts are shuffled only as digests.
+
+    A long text stands in by its beginning, which sorts like it, and its SHA-256. Only a column that such a
+    text wins is read again, and of it only the texts that begin alike.
+    """
+    texts = [name for name, kind in column_kinds(df).items() if kind == "text" and name in names]
+    stand_in = f"IF(length(%s) > {MAX_SHUFFLED_CHARS}, left(%s, {MAX_SHUFFLED_CHARS}) || sha2(%s, 256), %s)"
+    shortened = df.withColumns({name: F.expr(stand_in.replace("%s", quoted(name))) for name in texts})
+    profile = frequency_profile(shortened, names).collect()
+    beginnings = {
+        row.col_name: row.mode[:MAX_SHUFFLED_CHARS]
+        for row in profile
+        if row.col_name in texts and len(row.mode or "") > MAX_SHUFFLED_CHARS
+    }
+    if not beginnings:
+        return profile
+    alike = {name: F.when(column(name).startswith(start), column(name)) for name, start in beginnings.items()}
+    modes = dict(frequency_profile(df.withColumns(alike), list(alike)).select("col_name", "mode").collect())
+    return [Row(**row.asDict() | {"mode": modes.get(row.col_name, row.mode)}) for row in profile]

@@ -3,6 +3,7 @@
 A gap is a null or NaN. Infinities are values; use ``blank_non_finite`` first to fill them as well.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
@@ -21,12 +22,13 @@ from tablewright.functions.columns import (
     numeric_columns,
 )
 from tablewright.operators.cleaning import blank_nan
-from tablewright.operators.frequencies import frequency_profile
+from tablewright.operators.frequencies import commonest_values
 from tablewright.operators.ordering import RangeWindow
 from tablewright.operators.quantiles import exact_quantiles
 from tablewright.runtime import concurrently
 
 UNKNOWN = "UNK"
+MEAN_SCALE = 2.0**64
 
 SEQUENCE_FILLS: dict[str, Callable[[RangeWindow, Column], Column]] = {
     "forward": RangeWindow.last_present,
@@ -41,7 +43,7 @@ SEQUENCE_FILLS: dict[str, Callable[[RangeWindow, Column], Column]] = {
 def fill_mean(df: DataFrame, names: Names | None = None, key: Names = ()) -> DataFrame:
     """Fill numeric columns, by default all, with their mean. They become doubles to hold a fraction."""
     names = numeric_columns(df, key) if names is None else as_list(names)
-    return _fill_constants(df, _aggregate(df, names, F.avg), as_double=True)
+    return _fill_constants(df, _aggregate(df, names, _mean), as_double=True)
 
 
 def fill_median(df: DataFrame, names: Names | None = None, key: Names = ()) -> DataFrame:
@@ -143,11 +145,17 @@ def _aggregate(df: DataFrame, names: Sequence[str], aggregate: Callable[[Column]
     return dict(zip(names, values, strict=True))
 
 
+def _mean(value: Column) -> Column:
+    """The average. Where the plain sum overflows, it is taken of values scaled down by a power of two."""
+    plain, scaled = F.avg(value).cast("double"), F.avg(value / MEAN_SCALE) * MEAN_SCALE
+    return F.when(F.abs(plain) < math.inf, plain).otherwise(scaled)
+
+
 def _medians(df: DataFrame, names: Sequence[str]) -> dict[str, float | None]:
     return {name: found.values[0] for name, found in exact_quantiles(df, names, [0.5]).items()}
 
 
 def _modes(df: DataFrame, names: Sequence[str], default: str) -> dict[str, str]:
     kinds = column_kinds(df)
-    found = frequency_profile(df, names).where("n_values > 0").select("col_name", "mode").collect()
-    return {name: default for name in names if kinds[name] == "text"} | dict(found)
+    found = {row.col_name: row.mode for row in commonest_values(df, names) if row.n_values}
+    return {name: default for name in names if kinds[name] == "text"} | found

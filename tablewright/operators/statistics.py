@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import Names, as_list, columns, constant, data_columns, numeric_columns
-from tablewright.operators.frequencies import frequency_profile
+from tablewright.operators.frequencies import commonest_values, frequency_profile
 from tablewright.operators.imputation import UNKNOWN
 from tablewright.operators.lookups import join_lookup
 from tablewright.operators.quantiles import exact_quantiles, quantiles_by_group
@@ -28,13 +28,11 @@ def column_statistics(df: DataFrame, key: Names, by: Names = ()) -> DataFrame:
 
 
 def _of_whole_table(df: DataFrame, numeric: list[str], others: list[str]) -> DataFrame:
-    quartiles, frequencies, n_rows = concurrently(
-        df.sparkSession,
-        lambda: exact_quantiles(df, numeric),
-        lambda: frequency_profile(df, others).select("col_name", "n_values", "mode").collect(),
-        df.count,
+    quartiles, frequencies = concurrently(
+        df.sparkSession, lambda: exact_quantiles(df, numeric), lambda: commonest_values(df, others)
     )
-    modes = {name: (n_values, mode) for name, n_values, mode in frequencies if n_values}
+    n_rows = frequencies[0].n_rows if frequencies else df.count()
+    modes = {row.col_name: (row.n_values, row.mode) for row in frequencies if row.n_values}
     rows = [(name, n_rows, n_values, *values, None) for name, (n_values, values) in quartiles.items()]
     for name in others:
         n_values, mode = modes.get(name, (0, UNKNOWN))

@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 
 N_FEATURES = 5
 STEPS_PER_EPOCH = 2
+ROWS_PER_BLOCK = 32
 HISTORY = (
     "epoch_no int, n_train long, n_validation long, n_positive long, tp long, fp long, fn long, tn long, "
     "accuracy double, f1 double, train_loss double, validation_loss double"
@@ -83,7 +84,7 @@ def train_pairs(
     """
     train, network, history = get_split(labelled(examples), "train"), None, []
     if not train.isEmpty():
-        trainer = Trainer([N_FEATURES, 2], STEPS_PER_EPOCH, seed=seed)
+        trainer = Trainer([N_FEATURES, 2], STEPS_PER_EPOCH, ROWS_PER_BLOCK, seed)
         for epoch_no, network in trainer.epochs(train, epochs, checkpoints):
             if validate and (scores := _validate(examples, network)):
                 log.info("Epoch %d: %s", epoch_no, scores.asDict())

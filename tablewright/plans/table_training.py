@@ -11,7 +11,7 @@ from tablewright.functions.columns import column, data_columns, quoted
 from tablewright.operators.encoding import (
     decode_labels,
     encode_labels,
-    fit_categories,
+    fit_with_classes,
     fitted_columns,
     one_hot,
 )
@@ -19,9 +19,13 @@ from tablewright.operators.metrics import accuracy
 from tablewright.operators.splitting import split_counts, split_dataset
 from tablewright.operators.training import predict_classes, to_examples
 from tablewright.runtime import concurrently, spread
+from tablewright.sources import filesystem
 from tablewright.sources.splits import SPLIT, get_split, store_splits
 from tablewright.sources.tables import OutputFolder
 
+MAX_STEPS = 15
+REGULARIZATION = 1e-3
+
 
 class TrainingTable(NamedTuple):
     """``rows`` has the key, ``class_name``, ``features``, ``label`` and ``split_name``."""
@@ -38,10 +42,9 @@ def prepare_table(df: DataFrame, key: str, label: str, output: str, seed: int =
     """
     out, features = OutputFolder.claim(df.sparkSession, output), data_columns(df, [key, label])
     labelled = df.where(column(label).isNotNull())
-    categories, classes, split, _ = concurrently(
+    (categories, classes), split, _ = concurrently(
         df.sparkSession,
-        lambda: out.write("categories", fit_categories(labelled, features)),
-        lambda: out.write("classes", fit_categories(labelled, [label])),
+        lambda: _fit_encoders(labelled, features, label, out),
         lambda: split_dataset(labelled, key, seed=seed),
         lambda: out.store("unlabelled", df.where(column(label).isNull())),
     )
@@ -59,7 +62,7 @@ def prepare_table(df: DataFrame, key: str, label: str, output: str, seed: int =
 
 
 def train_table_classifier(
-    table: TrainingTable, output: str, max_steps: int = 15, regularization: float = 1e-3
+    table: TrainingTable, output: str, max_steps: int = MAX_STEPS, regularization: float = REGULARIZATION
 ) -> DataFrame:
     """Fit a logistic regression on the train split and give every row ``predicted_name`` and ``probability``.
 
@@ -71,7 +74,7 @@ def train_table_classifier(
     kept = [quoted(name) for name in data_columns(rows, ["features", "label_no"])]
     train = get_split(rows, "train")
     if train.isEmpty():
-        return rows.selectExpr(*kept, "string(NULL) AS predicted_name", "double(NULL) AS probability")
+        return _unpredicted(rows, kept)
     classifier = LogisticRegression(maxIter=max_steps, regParam=regularization).fit(to_examples(train))
 
     def predict() -> DataFrame:
@@ -86,18 +89,50 @@ def train_table_classifier(
     return predictions
 
 
+def fit_and_save_classifier(df: DataFrame, key: str, label: str, folder: str) -> None:
+    """Fit the encoders and a logistic regression on all labelled rows, and save them for ``classify_table``.
+
+    Writes ``categories``, ``classes`` and, if there is a labelled row, ``model``.
+    """
+    out, features = OutputFolder.claim(df.sparkSession, folder), data_columns(df, [key, label])
+    labelled = df.where(column(label).isNotNull())
+    categories, classes = _fit_encoders(labelled, features, label, out)
+    if not classes.isEmpty():
+        encoded = one_hot(encode_labels(spread(labelled), classes, label, "_label_no"), categories, features)
+        examples = to_examples(encoded.selectExpr("features", "_label_no AS label_no"))
+        classifier = LogisticRegression(maxIter=MAX_STEPS, regParam=REGULARIZATION).fit(examples)
+        classifier.write().overwrite().save(out.path("model"))
+
+
 def classify_table(df: DataFrame, key: str, trained: str) -> DataFrame:
-    """Predict new rows from the folder that ``prepare_table`` and ``train_table_classifier`` wrote to.
+    """Predict new rows from nothing but the folder to which a classifier and its encoders were saved.
 
     Gives ``key``, ``unknown_columns``, ``predicted_name`` and ``probability``. A row with a category that was
-    never fitted gets no prediction.
+    never fitted gets no prediction. If nothing was fitted, that goes for all columns of all rows.
     """
     spark, stored = df.sparkSession, OutputFolder(trained)
+    filesystem.require(spark, trained)
     categories, classes = (spark.read.parquet(stored.path(name)) for name in ("categories", "classes"))
+    features, kept = fitted_columns(categories), [quoted(key), "unknown_columns"]
+    encoded = one_hot(df, categories, features or data_columns(df, key))
+    unknown = _unpredicted(encoded.where("features IS NULL"), kept)
+    if not features:
+        return unknown
     classifier = LogisticRegressionModel.read().session(spark).load(stored.path("model"))
-    encoded, kept = one_hot(df, categories, fitted_columns(categories)), [quoted(key), "unknown_columns"]
-    predicted = _likeliest(encoded.where("features IS NOT NULL"), kept, classifier, classes)
-    return predicted.unionByName(encoded.where("features IS NULL").select(kept), allowMissingColumns=True)
+    return _likeliest(encoded.where("features IS NOT NULL"), kept, classifier, classes).unionByName(unknown)
+
+
+def _fit_encoders(
+    labelled: DataFrame, features: list[str], label: str, out: OutputFolder
+) -> tuple[DataFrame, DataFrame]:
+    categories, classes = fit_with_classes(labelled, features, label)
+    spark = labelled.sparkSession
+    concurrently(spark, lambda: out.store("categories", categories), lambda: out.store("classes", classes))
+    return categories, classes
+
+
+def _unpredicted(rows: DataFrame, kept: list[str]) -> DataFrame:
+    return rows.selectExpr(*kept, "string(NULL) AS predicted_name", "double(NULL) AS probability")
 
 
 def _likeliest(rows: DataFrame, kept: list[str], classifier: Transformer, classes: DataFrame) -> DataFrame:

@@ -1,13 +1,19 @@
 """Training classifiers on the specimens, the images and the sentence pairs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.models.tokenizing import SubwordTokenizer
 from tablewright.models.weights import load_vocabulary
 from tablewright.operators.images import SMALL_COLOUR_IMAGES
 from tablewright.plans import image_training, pair_training
 from tablewright.plans.pair_training import labelled, pair_features, train_pairs, with_probability
-from tablewright.plans.table_training import prepare_table, train_table_classifier
+from tablewright.plans.table_training import (
+    classify_table,
+    fit_and_save_classifier,
+    prepare_table,
+    train_table_classifier,
+)
 from tablewright.queries.datasets import load
 from tablewright.runtime import concurrently
 from tablewright.sources.splits import get_split
@@ -26,6 +32,20 @@ def train_specimen_classifier(spark: SparkSession, data_dir: str, output: str |
     return train_table_classifier(table, out.root)
 
 
+def predict_unlabelled_specimens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save a classifier of the labelled specimens, and predict the others from the saved folder alone.
+
+    Specimens with a category that no labelled one has get no prediction and are quarantined.
+    """
+    out = OutputFolder.for_job(spark, "predict_unlabelled_specimens", output)
+    specimens, folder = load(spark, data_dir, "specimens"), out.path("classifier")
+    fit_and_save_classifier(specimens, "specimen_id", "class_name", folder)
+    unlabelled = specimens.where(F.col("class_name").isNull()).drop("class_name")
+    predictions = classify_table(unlabelled, "specimen_id", folder)
+    stored = out.write_screened("predictions", predictions, F.size("unknown_columns") == 0)
+    return stored.all_rows().select("specimen_id", "predicted_name", "probability", "unknown_columns")
+
+
 def train_image_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train on the valid train images for five epochs and predict the valid test images."""
     out = OutputFolder.for_job(spark, "train_image_classifier", output)

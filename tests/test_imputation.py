@@ -74,3 +74,15 @@ def test_chained_regressions_cope_with_many_columns(spark):
     df = table(spark, schema, [(no, *row) for no, row in enumerate(matrix)])
     expected = [(no, *row) for no, row in enumerate(plain.chained_regressions(matrix).tolist())]
     assert_rows(iterative.fill_iterative(df, key="id"), expected, 1e-6)
+
+
+def test_the_mean_of_huge_values_does_not_overflow(spark):
+    df = table(spark, "id long, x double", enumerate([1.5e308, 1.5e308, None]))
+    assert values(imputation.fill_mean(df, "x"), "x") == [1.5e308] * 3
+
+
+def test_long_texts_tie_for_the_mode_by_their_whole_value(spark):
+    long_texts = ["x" * 200 + ending for ending in "edcba"]
+    rows = [(0, None, None), *((1, text, "y") for text in long_texts)]
+    df = table(spark, "id long, a string, b string", rows)
+    assert_rows(imputation.fill_mode(df, key="id").where("id = 0"), [(0, long_texts[-1], "y")])

@@ -27,6 +27,8 @@ QUERIES = [
     features.prepare_labelled_table,
     features.shuffle_image_batches,
     training.train_specimen_classifier,
+    training.predict_unlabelled_specimens,
+    features.encode_new_specimens,
     training.train_image_classifier,
     training.train_pair_classifier,
     training.train_pairs_by_epoch,
@@ -273,3 +275,25 @@ def test_a_resumed_run_ends_where_an_unbroken_one_does(results, any_dir):
     assert sum(
         abs(row["probability_resumed"] - row["probability_at_stop"]) > 1e-3 for row in rows
     ) >= len(rows) / 2
+
+
+def test_unlabelled_specimens_are_predicted_unless_a_category_is_unknown(results, any_dir):
+    predicted = results[training.predict_unlabelled_specimens]
+    encoded = results[features.encode_new_specimens]
+    assert_rows(predicted.select(["specimen_id", "unknown_columns"]), rows_of(encoded.drop(["features"])))
+    for row in rows_of(predicted):
+        assert (row["predicted_name"] is None) == (row["probability"] is None) == bool(row["unknown_columns"])
+        assert row["unknown_columns"] or 0 < row["probability"] <= 1
+
+
+def test_a_reloaded_classifier_gives_blanked_labels_back(spark, data_dir, tmp_path):
+    rows = stored_rows(data_dir, "specimens")
+    blanked = {row["specimen_id"]: row.pop("class_name") for row in rows[::14]}
+    tables, output = with_tables(data_dir, tmp_path / "tables", specimens=rows), tmp_path / "out"
+    predicted = rows_of(training.predict_unlabelled_specimens(spark, tables, str(output)))
+    pairs = ((row["predicted_name"], blanked.get(row["specimen_id"])) for row in predicted)
+    assert np.mean([name == label for name, label in pairs if name and label]) >= 0.85
+    quarantined = spark.read.parquet(f"{output}/predictions/outcome=quarantined")
+    assert_rows(quarantined.select(*predicted[0]), [row for row in predicted if row["unknown_columns"]])
+    with pytest.raises(FileNotFoundError):
+        classify_table(load(spark, tables, "specimens"), "specimen_id", f"{output}/absent")
