@@ -28,14 +28,6 @@ STORED_MODELS = {
     "audio-classification": lambda stored: media.byte_histogram_classifier(stored.layers["sound"]),
 }
 
-BASELINE_MODELS = {
-    "object-detection": media.contrast_detector,
-    "image-to-text": media.colour_captioner,
-    "image-text-to-text": media.colour_captioner,
-    "automatic-speech-recognition": media.tone_transcriber,
-    "text-to-speech": media.tone_synthesizer,
-}
-
 
 class ModelCatalog:
     """The models made from a folder's tables ``vocabulary`` and ``model_weights``, read when first needed.
@@ -72,14 +64,16 @@ class ModelCatalog:
         concurrently(self._spark, lambda: self.vocabulary, lambda: self.layers)
 
     def has_model(self, task: str) -> bool:
-        """Whether the task has a stored or supplied model, as opposed to a mere baseline."""
+        """Whether the task has a stored or supplied model."""
         return task in self._supplied or task in STORED_MODELS
 
     def __getitem__(self, task: str) -> Model:
         """The task's model. Tasks that share a model get the same object."""
         if task in self._supplied:
             return self._supplied[task]
-        build = STORED_MODELS.get(task) or BASELINE_MODELS[task]
+        if task not in STORED_MODELS:
+            raise LookupError(f"There is no stored model for {task}; pass your own in models.")
+        build = STORED_MODELS[task]
         if build not in self._built:
-            self._built[build] = build(self) if task in STORED_MODELS else build()
+            self._built[build] = build(self)
         return self._built[build]

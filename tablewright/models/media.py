@@ -1,48 +1,13 @@
-"""Models over the bytes of picture and sound files.
-
-The classifier uses stored weights. The others are untrained baselines for tasks that have none: they let
-the jobs run end to end and fix the result types, but they recognize neither real objects nor real speech.
-A file that a baseline cannot decode gives null.
-"""
-
-import io
-import re
-import unicodedata
-import wave
-from collections.abc import Callable
-from itertools import filterfalse, groupby
-from typing import Any
+"""The stored classifier over the bytes of picture and sound files."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from tablewright.functions.batches import from_matrix
 from tablewright.models.model import Model
 from tablewright.models.weights import Layer
 
 FILES_PER_BATCH = 64
-BOX = "struct<label_name: string, score: double, xmin: int, ymin: int, xmax: int, ymax: int>"
-
-PPM_HEADER = re.compile(rb"P6\s+(\d{1,9})\s+(\d{1,9})\s+255\s")
-MIN_CONTRAST = 48
-COLOURS = {
-    "black": (0, 0, 0),
-    "grey": (128, 128, 128),
-    "white": (255, 255, 255),
-    "red": (220, 40, 40),
-    "yellow": (230, 220, 50),
-    "green": (50, 190, 70),
-    "cyan": (60, 220, 220),
-    "blue": (50, 80, 220),
-    "purple": (150, 60, 190),
-}
-
-SAMPLE_RATE = 8000
-FRAME_SAMPLES = 100
-# The n-th symbol sounds as a tone of n cycles per frame; the first stands for silence.
-TONE_ALPHABET = "_abcdefghijklmnopqrstuvwxyz0123456789 .,?"
 
 
 def byte_histogram_classifier(head: Layer) -> Model:
@@ -57,114 +22,3 @@ def byte_histogram_classifier(head: Layer) -> Model:
         return from_matrix(head(np.array([shares(payload) for payload in payloads])))
 
     return Model(lambda: run, "array<double>", head.unit_names, FILES_PER_BATCH)
-
-
-def row_model(function: Callable[..., Any], returns: str) -> Model:
-    """A model from a function of one row's Python values."""
-    arrow_type = to_arrow_type(DataType.fromDDL(returns))
-
-    def run(*inputs: pa.Array) -> pa.Array:
-        return pa.array(map(function, *(values.to_pylist() for values in inputs)), arrow_type)
-
-    return Model(lambda: run, returns, batch_size=FILES_PER_BATCH)
-
-
-def contrast_detector() -> Model:
-    """PPM bytes -> boxes around what stands out from the picture's border, labelled by colour."""
-
-    def detect(payload: bytes) -> list[tuple] | None:
-        picture = _read_ppm(payload)
-        return None if picture is None else _boxes(picture)
-
-    return row_model(detect, f"array<{BOX}>")
-
-
-def colour_captioner() -> Model:
-    """(PPM bytes, prompt) -> the prompt, if any, continued by the colours of objects and background."""
-
-    def caption(payload: bytes, prompt: str | None) -> str | None:
-        picture = _read_ppm(payload)
-        if picture is None:
-            return None
-        objects = " and ".join(dict.fromkeys(f"a {box[0]}" for box in _boxes(picture))) or "nothing"
-        return f"{prompt or ''} {objects} on a {_colour_name(_background(picture))} background".lstrip()
-
-    return row_model(caption, "string")
-
-
-def tone_synthesizer() -> Model:
-    """text -> a WAV file that spells it in the ``TONE_ALPHABET``."""
-
-    def synthesize(text: str) -> bytes:
-        plain = "".join(filterfalse(unicodedata.combining, unicodedata.normalize("NFD", text.lower())))
-        spelled = re.sub(f"[^{TONE_ALPHABET[1:]}]", "?", " ".join(plain.split()))
-        cycles = [TONE_ALPHABET.index(symbol) for symbol in re.sub(r"(.)(?=\1)", r"\1_", spelled)]
-        samples = 128 + 100 * np.sin(2 * np.pi * np.outer(cycles, np.arange(FRAME_SAMPLES) / FRAME_SAMPLES))
-        content = io.BytesIO()
-        with wave.open(content, "wb") as sound:
-            sound.setparams((1, 1, SAMPLE_RATE, 0, "NONE", ""))
-            sound.writeframes(samples.round().astype(np.uint8).tobytes())
-        return content.getvalue()
-
-    return row_model(synthesize, "binary")
-
-
-def tone_transcriber() -> Model:
-    """WAV bytes -> the ``TONE_ALPHABET`` symbol of each sustained tone; undoes ``tone_synthesizer``."""
-
-    def transcribe(payload: bytes) -> str | None:
-        samples = _read_wav(payload)
-        if samples is None:
-            return None
-        frames = samples[: len(samples) - len(samples) % FRAME_SAMPLES].reshape(-1, FRAME_SAMPLES)
-        loudest = np.abs(np.fft.rfft(frames))[:, : len(TONE_ALPHABET)].argmax(axis=1)
-        return "".join(TONE_ALPHABET[cycles] for cycles, _ in groupby(loudest) if cycles)
-
-    return row_model(transcribe, "string")
-
-
-def _read_ppm(payload: bytes) -> np.ndarray | None:
-    header = PPM_HEADER.match(payload)
-    if not header:
-        return None
-    width, height = int(header[1]), int(header[2])
-    pixels = np.frombuffer(payload, np.uint8)[header.end() :][: height * width * 3]
-    return pixels.reshape(height, width, 3).astype(int) if 0 < len(pixels) == height * width * 3 else None
-
-
-def _read_wav(payload: bytes) -> np.ndarray | None:
-    """The most significant byte of each sample of the first channel, centred on zero."""
-    try:
-        with wave.open(io.BytesIO(payload)) as sound:
-            width, channels = sound.getsampwidth(), sound.getnchannels()
-            frames = sound.readframes(sound.getnframes())
-    except (wave.Error, EOFError, RuntimeError):
-        return None
-    high_bytes = np.frombuffer(frames, np.uint8)[width - 1 :: width * channels]
-    return high_bytes - 128.0 if width == 1 else high_bytes.astype(np.int8).astype(float)
-
-
-def _background(picture: np.ndarray) -> np.ndarray:
-    return np.median(np.concatenate([picture[0], picture[-1], picture[:, 0], picture[:, -1]]), axis=0)
-
-
-def _colour_name(colour: np.ndarray) -> str:
-    return min(COLOURS, key=lambda name: np.square(colour - COLOURS[name]).sum())
-
-
-def _runs(flags: np.ndarray) -> np.ndarray:
-    """The (start, end) of each run of true values."""
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
-
-
-def _boxes(picture: np.ndarray) -> list[tuple]:
-    """Cut the contrasting pixels apart at empty rows, then columns. The score is how full a box is."""
-    stands_out = np.abs(picture - _background(picture)).max(axis=2) > MIN_CONTRAST
-    boxes = []
-    for top, bottom in _runs(stands_out.any(axis=1)):
-        for left, right in _runs(stands_out[top:bottom].any(axis=0)):
-            rows = top + np.flatnonzero(stands_out[top:bottom, left:right].any(axis=1))
-            box = np.s_[rows[0] : rows[-1] + 1, left:right]
-            colour = _colour_name(picture[box][stands_out[box]].mean(axis=0))
-            boxes.append((f"{colour} object", stands_out[box].mean(), left, rows[0], right - 1, rows[-1]))
-    return boxes

@@ -7,6 +7,7 @@ from tablewright.functions.columns import Names, as_list, columns, data_columns
 from tablewright.runtime import checkpoint, small_table
 
 MAX_BROADCAST_BYTES = 64 << 20
+FILTER_BITS = 27
 ROWS_PER_SALT = 1_000_000
 MAX_SALTED_KEYS = 100_000
 KEY, KEY_HASH, N_SALTS, SALT = "_key", "_key_hash", "_n_salts", "_salt"
@@ -18,14 +19,31 @@ def rows_for(df: DataFrame, ids: DataFrame, key: Names) -> DataFrame:
     return df.join(ids.select(columns(key)).distinct(), key, "left_semi")
 
 
+def likely_rows_for(df: DataFrame, ids: DataFrame, key: Names) -> DataFrame:
+    """The rows whose key occurs in ``ids`` and, by chance, some others, without shuffling ``df``.
+
+    The keys travel as a Bloom filter of ``2 ** FILTER_BITS`` bits, however many they are.
+    """
+    slot = F.shiftrightunsigned(F.xxhash64(*columns(as_list(key))), 64 - FILTER_BITS)
+    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    words = ids.groupBy(word.alias("_word")).agg(F.bit_or(own_bit).alias("_bits"))
+    return df.join(F.broadcast(words), (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1), "left_semi")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a stored table, and tell whether every task may be given a copy."""
+    [[n_bytes]] = table.selectExpr("sum(octet_length(to_json(struct(*))))").collect()
+    return (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
 def join_lookup(df: DataFrame, lookup: DataFrame, on: Names, row_key: Names) -> DataFrame:
     """Left-join a table that has one row per ``on``, although one key may dominate ``df``. Null keys match.
 
     The lookup is computed and measured first. A small one is broadcast; a large one gets a ``salted_join``.
     """
     lookup = checkpoint(lookup)
-    [[n_bytes]] = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").collect()
-    if (n_bytes or 0) > MAX_BROADCAST_BYTES:
+    if not fits_broadcast(lookup):
         return salted_join(df, lookup, on, row_key, ROWS_PER_SALT)
     return _keyed(df, on).join(F.broadcast(_details(lookup, on)), KEY, "left").drop(KEY)
 

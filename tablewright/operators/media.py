@@ -1,18 +1,19 @@
 """Scoring the picture and sound files that requests point to.
 
-A file is scored once, however many requests name it, and only its small result is joined back to them.
-So a popular file is never copied per request, and files that nobody asks for never reach a model.
+The requested paths travel to the files, not the files to the requests. A file is scored once, in the task
+that reads it, however many requests name it, and only its small result is joined back to them.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import Names, as_list, columns
+from tablewright.functions.columns import Names, as_list, columns, constant
 from tablewright.models.model import Model
 from tablewright.operators.inference import best_label
-from tablewright.operators.lookups import join_lookup, salted_join
+from tablewright.operators.lookups import fits_broadcast, join_lookup, likely_rows_for, salted_join
+from tablewright.runtime import checkpoint
 
 PATH = "media_path"
 INPUTS_PER_FILE_COPY = 1_000
@@ -34,7 +35,7 @@ def classify_media(
 ) -> DataFrame:
     """Add the ``label_name`` and ``score`` of each request's file, by the model that ``route_by`` names."""
     return _per_distinct_input(
-        requests, media, key, route_by, lambda files: best_label(files, "payload", models, route_by)
+        requests, media, key, route_by, lambda files: best_label(files, "payload", models, route_by), models
     )
 
 
@@ -47,14 +48,26 @@ def media_inventory(media: DataFrame, requests: DataFrame, key: Names) -> DataFr
 
 
 def _per_distinct_input(
-    requests: DataFrame, media: DataFrame, key: Names, also_by: Names, score: Callable[[DataFrame], DataFrame]
+    requests: DataFrame,
+    media: DataFrame,
+    key: Names,
+    also_by: Names,
+    score: Callable[[DataFrame], DataFrame],
+    routes: Collection[str] = (),
 ) -> DataFrame:
+    """``routes`` lists the values of a single ``also_by`` column, where they are known beforehand."""
     inputs = [PATH, *as_list(also_by)]
     files = media.where(F.length("payload") > 0).select(PATH, "payload")
-    wanted = requests.select(columns(inputs)).dropna(subset=PATH).distinct()
-    if also_by:
-        # One file may come with any number of further inputs, so these are spread as well.
-        fetched = salted_join(wanted, files, PATH, inputs, INPUTS_PER_FILE_COPY)
+    wanted = checkpoint(requests.select(columns(inputs)).dropna(subset=PATH).distinct())
+    if fits_broadcast(wanted):
+        fetched = files.join(F.broadcast(wanted), PATH)
+    elif not also_by:
+        fetched = likely_rows_for(files, wanted, PATH)
+    elif routes:
+        routed = files.withColumn(inputs[1], F.explode(constant(list(routes), "array<string>")))
+        fetched = likely_rows_for(routed, wanted, inputs)
     else:
-        fetched = wanted.join(files, PATH)
+        # Prompts that are too many to broadcast can meet their files only in a shuffle.
+        requested = likely_rows_for(files, wanted, PATH)
+        fetched = salted_join(wanted, requested, PATH, inputs, INPUTS_PER_FILE_COPY)
     return join_lookup(requests, score(fetched).drop("payload"), inputs, key)

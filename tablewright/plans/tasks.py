@@ -22,7 +22,6 @@ DEFAULT_TOP_K = 5
 LABEL_SEPARATOR = ", "
 TEXT_CLASSIFICATION_TASKS = ("sentiment-analysis", "text-classification")
 MEDIA_CLASSIFICATION_TASKS = ("image-classification", "audio-classification")
-CAPTION_TASKS = ("image-to-text", "image-text-to-text")
 
 
 def with_trimmed_task(requests: DataFrame) -> DataFrame:

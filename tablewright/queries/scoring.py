@@ -1,8 +1,4 @@
-"""Scoring requests, documents and images with the stored models, or with those of a given catalog.
-
-Detection, captioning, transcription and speech have no stored model. By default they run the untrained
-baselines of ``models.media``.
-"""
+"""Scoring requests, documents and images with the stored models, or with those of a given catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +13,6 @@ from tablewright.operators.cleaning import truncate_chars
 from tablewright.operators.images import SMALL_COLOUR_IMAGES, readable_images
 from tablewright.plans.requests import run_requests
 from tablewright.plans.tasks import (
-    CAPTION_TASKS,
     KEY,
     MEDIA_CLASSIFICATION_TASKS,
     TEXT_CLASSIFICATION_TASKS,
@@ -75,31 +70,11 @@ def generate_text(spark: SparkSession, data_dir: str, models: ModelCatalog | Non
     return _text_runner(spark, data_dir, models).generate_text(*GENERATION_TASKS)
 
 
-def synthesize_speech(spark: SparkSession, data_dir: str, models: ModelCatalog | None = None) -> DataFrame:
-    """A WAV ``payload`` for each text-to-speech request, null if it has no prompt."""
-    return _text_runner(spark, data_dir, models).synthesize_speech("text-to-speech")
-
-
 def classify_media(spark: SparkSession, data_dir: str, models: ModelCatalog | None = None) -> DataFrame:
     """The best label and its score for the file behind each image or audio classification request."""
     return _media_runner(spark, data_dir, models).classify_media(*MEDIA_CLASSIFICATION_TASKS)
 
 
-def detect_objects(spark: SparkSession, data_dir: str, models: ModelCatalog | None = None) -> DataFrame:
-    """Labelled boxes in the picture behind each object-detection request."""
-    return _media_runner(spark, data_dir, models).detect_objects("object-detection")
-
-
-def caption_images(spark: SparkSession, data_dir: str, models: ModelCatalog | None = None) -> DataFrame:
-    """Text for the picture, and any prompt, of each captioning request."""
-    return _media_runner(spark, data_dir, models).caption_images(*CAPTION_TASKS)
-
-
-def transcribe_speech(spark: SparkSession, data_dir: str, models: ModelCatalog | None = None) -> DataFrame:
-    """A transcript of the sound behind each speech-recognition request."""
-    return _media_runner(spark, data_dir, models).transcribe_speech("automatic-speech-recognition")
-
-
 def run_task_requests(
     spark: SparkSession, data_dir: str, output: str | None = None, models: ModelCatalog | None = None
 ) -> DataFrame:

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from tablewright.operators import lookups
 from tablewright.operators.scanner import Scanner
-from tablewright.queries import cleaning, evaluation, imputation, profiling, quality, scoring
+from tablewright.queries import cleaning, evaluation, imputation, profiling, quality, scoring, text
 from tablewright.queries.datasets import accounts
-from tests.support import plan_of
+from tablewright.runtime import checkpoint
+from tests.support import assert_rows, plan_of, rows_of
 
 ROW_WISE = [
     cleaning.blank_invalid_values,
@@ -66,3 +68,33 @@ def test_cells_are_checked_in_one_scan_without_a_shuffle(spark, awkward_dir):
 def test_a_filter_on_the_result_does_not_run_the_model_twice(spark, awkward_dir):
     scored = scoring.score_images(spark, awkward_dir).where("predicted_no = 3")
     assert plan_of(scored).count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "n_python_stages"),
+    [(text.look_up_word_ids, 0), (text.decode_token_ids, 1), (text.batch_plan_report, 0)],
+)
+def test_texts_are_tokenized_once_and_looked_up_in_the_jvm(spark, awkward_dir, query, n_python_stages):
+    plan = plan_of(query(spark, awkward_dir))
+    assert plan.count("ArrowEvalPython") == n_python_stages
+    assert plan.count("sentence1:string") <= n_python_stages
+
+
+def test_candidate_labels_are_ranked_without_a_window(spark, awkward_dir):
+    assert "Window" not in plan_of(scoring.zero_shot_classify(spark, awkward_dir))
+
+
+@pytest.mark.parametrize("query", [scoring.classify_media, scoring.run_task_requests])
+def test_media_payloads_enter_no_exchange_however_many_are_wanted(spark, awkward_dir, monkeypatch, query):
+    plans = []
+
+    def recorded(df):
+        plans.append(spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted"))
+        return checkpoint(df)
+
+    monkeypatch.setattr(lookups, "checkpoint", recorded)
+    with_broadcast = rows_of(query(spark, awkward_dir))
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    assert_rows(query(spark, awkward_dir), with_broadcast)
+    exchanged = re.findall(r"\) \w*Exchange\nInput .*", "".join(plans))
+    assert exchanged and "payload" in "".join(plans) and "payload" not in "".join(exchanged)

@@ -3,8 +3,14 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
+from tablewright.models.catalog import ModelCatalog
+from tablewright.models.model import Model
+from tablewright.plans.tasks import TASKS, TaskRunner
 from tablewright.queries import scoring, streams
+from tablewright.queries.datasets import load
 from tests import plain
 from tests.support import assert_rows, rows_of, stored_rows
 
@@ -21,10 +27,6 @@ QUERIES = [
     scoring.score_images,
     scoring.score_with_saved_model,
     scoring.run_task_requests,
-    scoring.detect_objects,
-    scoring.caption_images,
-    scoring.transcribe_speech,
-    scoring.synthesize_speech,
 ]
 GENERATION = ("text-generation", "summarization", "translation")
 TEXT_LAYERS = {"sentiment-analysis": "sentiment", "text-classification": "topic"}
@@ -293,22 +295,32 @@ def test_a_rerun_leaves_one_result_per_ready_request(spark, awkward_dir, folder)
         assert_rows(spark.read.parquet(f"{folder}/results/{task}"), expected)
 
 
-def test_baseline_media_jobs_answer_every_request(results, any_dir):
-    files = payloads(any_dir)
-    jobs = [
-        (scoring.detect_objects, "box_no", ["object-detection"]),
-        (scoring.caption_images, "generated_text", ["image-to-text", "image-text-to-text"]),
-        (scoring.transcribe_speech, "transcript", ["automatic-speech-recognition"]),
-    ]
-    for query, result, tasks in jobs:
-        rows = rows_of(results[query])
-        assert {row["request_id"] for row in rows} == {
-            row["request_id"] for row in plain.requests(any_dir, *tasks)
-        }
-        assert all(row[result] is None for row in rows if row["media_path"] not in files)
-    spoken = {
-        row["request_id"]: row["payload"] and row["payload"][:4]
-        for row in rows_of(results[scoring.synthesize_speech])
+def test_supplied_media_models_answer_every_ready_request(spark, data_dir):
+    def model(function, returns: str) -> Model:
+        """A made-up model whose results show which inputs it was given."""
+        return Model(lambda: lambda *inputs: pa.array(map(function, *(x.tolist() for x in inputs))), returns)
+
+    supplied = {
+        "object-detection": model(lambda data: [{"n": len(data)}, {"n": data[0]}], "array<struct<n: long>>"),
+        "image-text-to-text": model(lambda data, prompt: f"{len(data)} {prompt}", "string"),
+        "automatic-speech-recognition": model(lambda data: data[-4:].hex(), "string"),
+        "text-to-speech": model(str.encode, "binary"),
     }
-    asked = plain.requests(any_dir, "text-to-speech")
-    assert spoken == {row["request_id"]: None if row["prompt"] is None else b"RIFF" for row in asked}
+    requests, media = (load(spark, data_dir, name) for name in ("task_requests", "media_files"))
+    runner, files = TaskRunner(requests, ModelCatalog(spark, data_dir, supplied), media), payloads(data_dir)
+    answers = {
+        "object-detection": lambda data, _: [len(data), data[0]] if data else [None],
+        "image-text-to-text": lambda data, prompt: [data and f"{len(data)} {prompt}"],
+        "automatic-speech-recognition": lambda data, _: [data and data[-4:].hex()],
+        "text-to-speech": lambda _, prompt: [None if prompt is None else prompt.encode()],
+    }
+    for task, answer in answers.items():
+        result = TASKS[task].score(runner, task)
+        expected = [
+            (row["request_id"], value)
+            for row in plain.requests(data_dir, task)
+            for value in answer(files.get(row["media_path"]), row["prompt"])
+        ]
+        assert_rows(result.select("request_id", result.columns[-1]), expected)
+        with pytest.raises(LookupError, match="no stored model"):
+            ModelCatalog(spark, data_dir)[task]
