@@ -55,7 +55,8 @@ def drop_repeated_runs(
     """
     key, removed = unused_name(df, "_document"), unused_name(df, "_removed")
     repeats = materialize(repeated_lines(df, id_col, text_col, length).toDF(key, removed))
-    text = column(text_col)
+    # Lists of line numbers compress so well that their stored size is no ground for a broadcast.
+    repeats, text = repeats.hint("merge"), column(text_col)
     # The lambda binds the split text, which Catalyst might otherwise compute again for every line.
     shortened = F.transform(F.array(F.split(text, "\n")), lambda lines: _without(lines, F.col(removed)))[0]
     return (
@@ -96,7 +97,8 @@ def winnow(df: DataFrame, id_col: str, text_col: str, length: RunLength) -> Data
     reach = length.min_lines - 1
 
     def describe(line: Column, number: Column) -> Column:
-        return F.struct(number.alias("line_no"), F.xxhash64(line).alias("hash"), F.length(line).alias("n_chars"))
+        content = F.xxhash64(line).alias("hash"), F.length(line).alias("n_chars")
+        return F.struct(number.alias("line_no"), *content)
 
     def neighbourhood(line: Column, index: Column) -> Column:
         n_before = F.least(index, F.lit(reach))
