@@ -105,11 +105,11 @@ class Adam:
         self._means = {name: np.zeros_like(values) for name, values in parameters.items()}
         self._squares = {name: np.zeros_like(values) for name, values in parameters.items()}
 
-    def step(self, gradients: Parameters, learning_rate: float) -> None:
+    def step(self, gradients: Parameters, learning_rates: dict[str, float]) -> None:
         self._n_steps += 1
         unbiased = (1 - self.SQUARE_DECAY**self._n_steps) ** 0.5 / (1 - self.MEAN_DECAY**self._n_steps)
         for name, gradient in gradients.items():
             mean, square = self._means[name], self._squares[name]
             mean += (1 - self.MEAN_DECAY) * (gradient - mean)
             square += (1 - self.SQUARE_DECAY) * (gradient**2 - square)
-            self._parameters[name] -= learning_rate * unbiased * mean / (np.sqrt(square) + self.EPSILON)
+            self._parameters[name] -= learning_rates[name] * unbiased * mean / (square**0.5 + self.EPSILON)

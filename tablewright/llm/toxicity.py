@@ -39,6 +39,10 @@ MAX_TERMS = 1 << 16
 MIN_TEXTS_PER_TERM = 2
 PRIOR_TEXTS = 4.0
 TEXTS_PER_CLASS_AND_STEP = 12
+# The assumed chance that a clean text is labelled toxic. It keeps the network from explaining such labels.
+UNFOUNDED_LABELS = 0.2
+# Embeddings learn slowly, or they would memorize a small sample before the network has learned to read.
+RELATIVE_RATES = {"words": 0.1, "trigrams": 0.1}
 
 
 class Words(NamedTuple):
@@ -160,7 +164,9 @@ class ToxicityModel:
         order = np.lexsort([-self._logits(reading.vectors, windows), owners])
         worst = windows[:, order[np.diff(owners, prepend=-1) > 0]]
         run = recurrent.forward(self.parameters, reading.vectors[worst], worst >= 0, remember=True)
-        d_logits = (recurrent.sigmoid(run.logits) - label) / len(texts)
+        scores = recurrent.sigmoid(run.logits)
+        belief = label * scores / (scores + UNFOUNDED_LABELS * (1 - scores))
+        d_logits = (scores - belief) / len(texts)
         gradients, d_inputs = recurrent.backward(self.parameters, run, d_logits)
         used = worst[worst >= 0]
         d_words, d_spellings, _ = np.hsplit(d_inputs[worst >= 0], [EMBEDDING_SIZE, 2 * EMBEDDING_SIZE])
@@ -212,7 +218,9 @@ def fit_toxicity_model(
     return train_network(by_label, n_steps, learning_rate, seed)
 
 
-def train_network(texts_by_label: list[pa.Array], n_steps: int, learning_rate: float, seed: int) -> ToxicityModel:
+def train_network(
+    texts_by_label: list[pa.Array], n_steps: int, learning_rate: float, seed: int
+) -> ToxicityModel:
     """Each step draws as many clean texts as toxic ones. The learning rate falls to zero."""
     if not all(map(len, texts_by_label)):
         return ToxicityModel(constant=float(len(texts_by_label[1]) > 0))
@@ -227,5 +235,6 @@ def train_network(texts_by_label: list[pa.Array], n_steps: int, learning_rate: f
             model.gradients(texts.take(random.permutation(len(texts))[:TEXTS_PER_CLASS_AND_STEP]), label)
             for label, texts in enumerate(texts_by_label)
         )
-        optimizer.step({name: clean[name] + toxic[name] for name in clean}, learning_rate * (1 - step / n_steps))
+        rates = {name: learning_rate * (1 - step / n_steps) * RELATIVE_RATES.get(name, 1) for name in clean}
+        optimizer.step({name: clean[name] + toxic[name] for name in clean}, rates)
     return model
