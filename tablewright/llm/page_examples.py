@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.runtime import small_table
 
-N_PAGES = 150
+N_PAGES = 240
 STYLES = ("elements", "classes", "bare")
 # The semantic element and the class name that stand for each part of a page.
 PARTS = {
@@ -38,57 +38,64 @@ class PageWriter:
         self.article_blocks: list[str] = []
 
     def page(self) -> str:
+        site_name = self._block(self._random.choice(["h1", "div"]), 1, 12 if self._is_marked else 4)
         above = [
-            self._part("masthead", self._block(self._random.choice(["h1", "div"]), 1, 4) + self._links(2, 4)),
-            self._part("notice", self._block("div", 8, 30 if self._is_marked else 14) + self._links(1, 2)),
-            self._part("advert", self._block("div", 2, 12)),
-            self._block("div", 1, 10),
+            self._part("masthead", site_name + self._links(2, 4)),
+            self._part("notice", self._aside() + self._links(1, 2)),
+            self._part("advert", self._aside()),
+            self._aside(),
         ]
         below = [
-            self._part("sidebar", self._block("h3", 1, 3) + self._links(3, 7) + self._teaser()),
-            self._part("form", self._block("div", 3, 12) + self._block("div", 1, 3)),
+            self._part("sidebar", self._block("h3", 1, 3) + self._links(2, 5) + self._aside()),
+            self._part("form", self._aside() + self._block("div", 1, 3)),
             self._part("comments", self._block("h3", 1, 2) + self._comment() + self._comment()),
-            self._teaser(),
+            self._links(1, 3) + self._aside(),
         ]
-        menu = self._part("menu", self._links(3, 8))
-        footer = self._part("footer", self._links(2, 4) + self._block(self._random.choice(["p", "div"]), 3, 14))
-        return f"<html><body>{self._some(above)}{menu}{self._article()}{self._some(below)}{footer}</body></html>"
+        menu = self._part("menu", self._links(3, 6))
+        top = self._some([*above, menu]) if self._is_marked else self._some(above) + menu
+        footer = self._part("footer", self._links(0 if self._is_marked else 1, 3) + self._aside())
+        return f"<html><body>{top}{self._article()}{self._some(below)}{footer}</body></html>"
 
     def _article(self) -> str:
-        title = self._block("h1", 1, 12, is_article=True)
-        parts = [self._part("headline", title + self._links(1, 1)) if self._chance(0.3) else title]
+        parts = [self._block("h1", 1, 12, is_article=True)] if self._chance(0.8) else []
+        if parts and self._chance(0.3):
+            parts = [self._part("headline", parts[0] + self._links(0, 1))]
         for number in range(self._random.randint(1, 8)):
             if number and self._chance(0.2):
                 parts.append(self._block("h2", 1, 7, is_article=True))
             if number and self._chance(0.2):
                 tag = self._random.choice(["li", "td", "div"] if self._is_marked else ["li"])
-                parts += [self._block(tag, 1 if self._is_marked else 4, 15, is_article=True) for _ in range(3)]
-            tag = self._random.choice(["p", "p", "p", "p", "blockquote", "div"])
-            is_short = self._chance(0.4 if self._is_marked else 0.15) and (number or self._is_marked)
-            lengths = (1, 12) if is_short else (18, 120)
-            link_share = self._random.choice([0, 0, 0, 0, 0.1, 0.3, 1 if self._is_marked and tag == "p" else 0])
-            parts.append(self._block(tag, *lengths, link_share, is_article=True))
+                parts += [self._block(tag, 1, 15, is_article=True) for _ in range(3)]
+            parts.append(self._paragraph())
             if self._is_marked and self._chance(0.15):
-                parts.append(self._part("advert", self._block("h3", 1, 4) + self._teaser()))
+                parts.append(self._part("advert", self._block("h3", 1, 4) + self._aside()))
         if self._is_marked and self._chance(0.3):
             parts.append(self._part("comments", self._block("h2", 1, 2) + self._comment()))
         return self._part("article", "".join(parts) + (self._links(2, 4) if self._chance(0.2) else ""))
 
+    def _paragraph(self) -> str:
+        tag = self._random.choice(["p", "p", "p", "p", "blockquote", "div"])
+        lengths = (1, 17) if self._chance(0.4 if self._is_marked else 0.1) else (18, 120)
+        link_share = self._random.choice([0, 0, 0, 0, 0.1, 0.3, int(self._is_marked and tag == "p")])
+        return self._block(tag, *lengths, link_share, is_article=True)
+
     def _comment(self) -> str:
-        return self._links(1, 1) + self._block("p", 3, 60) + self._links(1, 2)
+        return self._links(1, 1) + self._block("p", 3, 120 if self._is_marked else 60) + self._links(1, 2)
 
-    def _teaser(self) -> str:
-        return self._block("p", 5, 60 if self._is_marked else 15) + self._links(0 if self._is_marked else 1, 1)
+    def _aside(self) -> str:
+        """Text outside the article. Only where markup sets it apart can it be as long as a paragraph."""
+        most = 120 if self._is_marked and self._chance(0.4) else 14
+        return self._block(self._random.choice(["p", "div"]), 1, most, self._random.choice([0, 0, 0.2, 0.5]))
 
     def _links(self, fewest: int, most: int) -> str:
-        items = (self._block("li", 1, 5, link_share=1) for _ in range(self._random.randint(fewest, most)))
+        items = (self._block("li", 1, 5, linked=1) for _ in range(self._random.randint(fewest, most)))
         return f"<ul>{''.join(items)}</ul>"
 
-    def _block(self, tag: str, fewest: int, most: int, link_share: float = 0, is_article: bool = False) -> str:
+    def _block(self, tag: str, fewest: int, most: int, linked: float = 0, is_article: bool = False) -> str:
         words = [f"word{next(self._word_numbers)}" for _ in range(self._random.randint(fewest, most))]
         if is_article:
             self.article_blocks.append(" ".join(words))
-        n_linked = int(link_share * len(words))
+        n_linked = int(linked * len(words))
         return f"<{tag}><a href='/'>{' '.join(words[:n_linked])}</a> {' '.join(words[n_linked:])}</{tag}>"
 
     def _part(self, name: str, content: str) -> str:
