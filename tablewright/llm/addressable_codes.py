@@ -68,7 +68,8 @@ class AddressableCodes:
             values[unfinished] |= level.chunks_at(positions) << shift
             if level is not self.levels[-1]:
                 more = level.continues_at(positions)
-                unfinished, positions, shift = unfinished[more], level.rank(positions[more]), shift + level.width
+                unfinished, positions = unfinished[more], level.rank(positions[more])
+                shift += level.width
         return values.astype(np.uint32)
 
     def to_numpy(self) -> np.ndarray:

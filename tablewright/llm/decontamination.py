@@ -32,6 +32,8 @@ PIECES_PER_SECTION = 3
 SECTION_LETTERS = 32
 HITS_PER_STEP = 1 << 14
 
+Bits = int | np.ndarray
+
 
 @dataclass(frozen=True)
 class Decontaminator:
@@ -170,14 +172,14 @@ class ItemMatcher:
         masks, rows = self._section_masks.ravel(), 256 * sections
         steps = range(-slack, lengths.max() + slack)
         matches = (masks.take(rows + symbols.take(starts + step, mode="clip")) for step in steps)
-        lengths = lengths.astype(np.uint32)
-        confirmed = reduce(np.minimum, myers_distances(matches, lengths, (1 << SECTION_LETTERS) - 1)) <= budgets
+        distances = myers_distances(matches, lengths.astype(np.uint32), (1 << SECTION_LETTERS) - 1)
+        confirmed = reduce(np.minimum, distances) <= budgets
         texts = offsets.searchsorted(last_letters[hits][confirmed], "right") - 1
         item_starts = (starts - places_in_item)[confirmed]
         return zip(texts.tolist(), items[confirmed].tolist(), item_starts.tolist(), strict=True)
 
 
-def myers_distances[Bits: (int, np.ndarray)](matches: Iterable[Bits], length: Bits, ones: int) -> Iterator[Bits]:
+def myers_distances(matches: Iterable[Bits], length: Bits, ones: int) -> Iterator[Bits]:
     """After each letter of a text, the least edit distance of a pattern to a part that ends there.
 
     ``matches`` gives, per letter, the bits of the pattern positions that hold it, and ``ones`` covers all
@@ -209,7 +211,7 @@ def _match_masks(pattern: str) -> dict[str, int]:
 
 
 def _letters_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The letters and digits of all texts, where each stood among their characters, and the texts' offsets."""
+    """The letters and digits of all texts, where each stood among all characters, and each text's start."""
     characters, offsets = folded_characters(texts, "LMN")
     sources = np.flatnonzero(characters != SPACE)
     return characters[sources], sources, sources.searchsorted(offsets)

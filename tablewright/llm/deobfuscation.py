@@ -13,10 +13,12 @@ LOOKALIKES = str.maketrans(
 )
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 DIGIT_WORD = f"(?:{'|'.join(DIGIT_WORDS)})"
+LETTER = r"[a-z\xc0-\xff]"
 OPEN, CLOSE = r" ?[\[({<] ?", r" ?[\])}>] ?"
 # An accented Latin letter is never a disguise, and is too common to look at one by one.
 UNUSUAL_CHARACTER = r"[^\x00-\x7f\xc0-\xff]"
 IGNORE_CASE = re.IGNORECASE | re.ASCII
+MAX_MAILBOX_CHARS = 64
 
 
 class Edit(NamedTuple):
@@ -87,7 +89,7 @@ def _symbol(symbol: str, spellings: str, before: str = "", after: str = "") -> T
 
 HOMOGLYPHS = Transducer(re.compile(UNUSUAL_CHARACTER), _plain_character, UNUSUAL_CHARACTER)
 SPELLED_DIGITS = Transducer(
-    re.compile(rf"(?<![a-z\xc0-\xff])({DIGIT_WORD})(?![a-z\xc0-\xff])(?:(?:, |[ -])(?={DIGIT_WORD}\b))?", IGNORE_CASE),
+    re.compile(rf"(?<!{LETTER})({DIGIT_WORD})(?!{LETTER})(?:(?:, |[ -])(?={DIGIT_WORD}\b))?", IGNORE_CASE),
     lambda match: str(DIGIT_WORDS.index(match[1].lower())),
     rf"(?i)(?:^|[^a-z]){DIGIT_WORD}(?:[^a-z]|$)",
 )
@@ -111,7 +113,6 @@ TRANSDUCERS = (
     _symbol(".", MARKED_DOT, "[a-z0-9]", "[a-z0-9]"),
     AT_AFTER_MAILBOX,
 )
-MAX_MAILBOX_CHARS = 64
 
 
 def _follows_mailbox(match: re.Match) -> bool:

@@ -36,7 +36,9 @@ def with_group_summary(
     return salted.join(groups, [key, SALT]).drop(SALT)
 
 
-def sample_per_class(df: DataFrame, text_col: str, label_col: str, max_rows: int, max_chars: int) -> DataFrame:
+def sample_per_class(
+    df: DataFrame, text_col: str, label_col: str, max_rows: int, max_chars: int
+) -> DataFrame:
     """A stored, repeatable sample of distinct labelled texts, as ``label``, ``text`` and ``rank`` from 1.
 
     Each class gives at most ``max_rows`` whole texts of ``max_chars`` characters in all. Rows without a

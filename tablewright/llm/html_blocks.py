@@ -142,7 +142,7 @@ def _naming_words(attributes: dict[str, str | None]) -> frozenset[str]:
 def read_blocks(html: str) -> list[Block]:
     """The page's visible blocks in order, with entities decoded and each run of white space as one space."""
     reader = BlockReader()
-    reader.feed(OVERLONG_CHARACTER_NUMBER.sub(r"&#\1", html.removeprefix("﻿")))
+    reader.feed(OVERLONG_CHARACTER_NUMBER.sub(r"&#\1", html.removeprefix("\ufeff")))
     # What is left unread of a page that was cut off inside a tag or comment is markup, not text.
     if not re.match(r"<[A-Za-z!/?]", reader.rawdata):
         reader.close()

@@ -78,7 +78,7 @@ class KDIndex:
         unbounded = queries.withColumns({"kth_score": F.lit(NO_SCORE), "kth_id": F.lit(NO_ID)})
         first = materialize(self._visit(unbounded, math.ceil(n_blocks / self.n_shards), k, skip_own_id))
         kth = first.where(F.col("rank") == k).select("query_id", "score", "neighbour_id")
-        other_shards = F.array_remove(F.sequence(F.lit(0).cast("long"), F.lit(self.n_shards - 1)), F.col("shard"))
+        other_shards = F.expr(f"array_remove(sequence(0L, {self.n_shards - 1}L), shard)")
         bounded = queries.join(kth.toDF("id", "kth_score", "kth_id"), "id", "left").select(
             "id",
             "vector",
@@ -147,7 +147,11 @@ def _build_tree(rows: pa.Table, leaf_size: int) -> pa.Table:
 
 
 class Traversal:
-    """A block of queries that walk one tree in step, each always opening its own most promising node."""
+    """A block of queries that walk one tree in step, each always opening its own most promising node.
+
+    A box bounds a query's scores by its best corner: ``high`` where the query is positive, else ``low``.
+    ``scores`` and ``ids`` hold the k best so far, and start out filled with the kth that the query brings.
+    """
 
     def __init__(self, nodes: pa.Table, queries: pa.Table, k: int, skip_own_id: bool):
         low, high = _matrix(nodes["low"]), _matrix(nodes["high"])
@@ -158,10 +162,11 @@ class Traversal:
         self._corners = np.hstack([high, low]).astype(exact)
         self._signed = np.hstack([np.maximum(vectors, 0), np.minimum(vectors, 0)]).astype(exact)
         self._ids, self._offsets = to_ragged(nodes["ids"].combine_chunks())
-        self._points = to_ragged(nodes["points"].combine_chunks())[0].reshape(len(self._ids), -1).astype(exact)
+        components, _ = to_ragged(nodes["points"].combine_chunks())
+        self._points = components.reshape(len(self._ids), -1).astype(exact)
         self._least_ids = nodes["least_id"].to_numpy()
         self._skipped = queries["id"].to_numpy() if skip_own_id else None
-        self.scores, self.ids = (np.tile(queries[name].to_numpy()[:, None], k) for name in ("kth_score", "kth_id"))
+        self.scores, self.ids = (np.tile(given, k) for given in _kth_of(queries))
         self.n_scored = 0
 
     def run(self) -> "Traversal":
@@ -200,13 +205,18 @@ class Traversal:
         self.ids[visitors] = np.take_along_axis(ids, best, axis=1)
 
 
+def _kth_of(queries: pa.Table) -> list[np.ndarray]:
+    """The score and id that a row has to beat, as one column each."""
+    return [queries[name].to_numpy()[:, None] for name in ("kth_score", "kth_id")]
+
+
 def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     products = left @ right.T
     return (products.clip(-NO_ID, NO_ID) if products.dtype == object else products).astype(np.int64)
 
 
 def _search_tree(nodes: pa.Table, queries: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    scores, ids = given = [queries[name].to_numpy()[:, None] for name in ("kth_score", "kth_id")]
+    scores, ids = given = _kth_of(queries)
     if len(nodes) and len(queries):
         traversal = Traversal(nodes.sort_by("node"), queries, k, skip_own_id).run()
         scores, ids = traversal.scores, traversal.ids

@@ -36,7 +36,9 @@ class Split:
 Tree = Split | bool
 
 
-def extract_main_text(df: DataFrame, html_col: str = "html", out: str = "text", tree: Tree | None = None) -> DataFrame:
+def extract_main_text(
+    df: DataFrame, html_col: str = "html", out: str = "text", tree: Tree | None = None
+) -> DataFrame:
     """Add the kept blocks of each whole page, in order and joined by blank lines, without a shuffle.
 
     A page that is null or empty, or has no article, gives an empty text. Broken markup is read as far as it
@@ -84,7 +86,7 @@ def fit_block_tree(labelled: DataFrame, max_depth: int = 10, min_leaf_size: int
         majority = 2 * n_kept >= len(rows)
         if depth == max_depth or n_kept in (0, len(rows)):
             return majority
-        cuts = ((*_best_cut(values[rows], labels[rows], min_leaf_size), name) for name, values in features.items())
+        cuts = ((*_best_cut(features[name][rows], labels[rows], min_leaf_size), name) for name in features)
         impurity, threshold, name = min(cuts)
         if impurity == np.inf:
             return majority

@@ -43,9 +43,10 @@ def find_pii(
 ) -> DataFrame:
     """Add the identifiers in each whole text, ordered by kind as in ``KINDS`` and then by position.
 
-    A span has ``kind``, ``start``, ``end`` (exclusive, in code points of the original text) and ``disguised``,
+    A span has ``kind``, ``start``, ``end`` (exclusive, in code points of the given text) and ``disguised``,
     which is true if only the transducers revealed it. Plain spans of one kind never overlap, but a disguised
-    span may overlap a plain one. A null or empty text has none. Nothing is shuffled.
+    span may overlap a plain one. A null or empty text has none. Every row is judged alone, repeated ones
+    too, in time that is linear in its length. Nothing is shuffled.
     """
 
     def run(texts: pa.Array) -> pa.Array:
@@ -54,7 +55,9 @@ def find_pii(
     return df.withColumn(out, map_texts(lambda: run, SPANS_TYPE, text_col))
 
 
-def redact_pii(df: DataFrame, text_col: str = "text", transducers: Sequence[Transducer] = TRANSDUCERS) -> DataFrame:
+def redact_pii(
+    df: DataFrame, text_col: str = "text", transducers: Sequence[Transducer] = TRANSDUCERS
+) -> DataFrame:
     """Replace each identifier by its kind, as in ``<EMAIL>``. Overlapping ones share the first one's mask.
 
     A null text becomes empty.

@@ -1,7 +1,5 @@
 """Ready-made jobs that apply one corpus operator each to a whole table and report per row."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from tablewright.llm.pii import KINDS, find_pii
 from tablewright.llm.simhash import SimHash
 from tablewright.llm.token_files import file_encoder, write_token_files
 from tablewright.llm.toxicity import fit_toxicity_model
+from tablewright.models.tokenizing import default_tokenizer_path
 from tablewright.runtime import scratch_folder, spread
 from tablewright.sources import filesystem
 from tablewright.sources.tables import read_table
@@ -28,14 +27,12 @@ LABELS_PER_CLASS = 3_000
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     """A vocabulary file in the given folder, or else in the local folder that ``TOKENIZER_DIR`` names."""
-    if tokenizer_dir is None:
-        if "TOKENIZER_DIR" not in os.environ:
-            raise ValueError(f"Pass the folder that holds {name}, or name it in TOKENIZER_DIR.")
-        tokenizer_dir = "file://" + os.path.abspath(os.environ["TOKENIZER_DIR"])
-    return filesystem.join(tokenizer_dir, name)
+    return filesystem.join(tokenizer_dir, name) if tokenizer_dir else default_tokenizer_path(name)
 
 
-def encode_and_decode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def encode_and_decode_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Count each document's BPE tokens, with digests of its ids and of the bytes that they decode to."""
     ranks = MergeRanks.read(spark, tokenizer_path(RANK_FILE, tokenizer_dir))
     return bpe_decode(bpe_encode(_texts(spark, data_dir), ranks), ranks).select(
@@ -79,10 +76,11 @@ def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
 
     counts = (F.expr(f"bigint(size(filter(plain, s -> s.kind = '{kind}'))) AS n_{kind}") for kind in KINDS)
+    digest = F.sha2(listed("plain"), 256)
     return (
         find_pii(_texts(spark, data_dir))
         .withColumn("plain", F.expr("filter(spans, s -> NOT s.disguised)"))
-        .select("doc_id", *counts, F.sha2(listed("plain"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+        .select("doc_id", *counts, digest.alias("base_sha256"), listed("spans").alias("spans"))
     )
 
 
@@ -120,7 +118,7 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_toxicity(spark: SparkSession, data_dir: str, labels_per_class: int = LABELS_PER_CLASS) -> DataFrame:
-    """Learn toxicity from up to ``labels_per_class`` labels outside a held-out fifth, and score every document.
+    """Learn from up to ``labels_per_class`` labels outside a held-out fifth, and score every document.
 
     The labels are drawn before their texts are fetched, so that the corpus need not be shuffled to meet them.
     """

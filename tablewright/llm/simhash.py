@@ -124,7 +124,7 @@ class SimHash:
         for start in range(0, n_shingles, SHINGLES_PER_STEP):
             stop = min(start + SHINGLES_PER_STEP, n_shingles)
             shingles = map(b" ".join, zip(*(words[start + shift : stop + shift] for shift in range(width))))
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(self.seed)), "<u8", stop - start)
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(self.seed)), "<u8")
             counts += np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
         return 2 * counts > n_shingles
 

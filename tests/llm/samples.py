@@ -15,16 +15,16 @@ ODD_TEXTS = [
     "a  ",
     "b",
     "\n\n \t\r\n",
-    "It's what they'll say: we've 12,345.6 of  them   — DON'T   'stop'  \n",
-    "a   b  c \x85 d \x1c  e 　　f  \x00 g",
-    "İstanbul ǅ ß ẞ é 日本語のテキスト 🙂🙂 العربية",
+    "It's what they'll say: we've 12,345.6 of\u00a0 them\u2003  — DON'T   'stop'  \n",
+    "a\u00a0  b \u00a0c \x85 d \x1c  e \u3000\u3000f  \x00 g",
+    "İstanbul ǅ ß ẞ e\u0301 日本語のテキスト 🙂🙂 العربية",
     "before <|endoftext|> after  <|endoftext|>  x<|endoftext|>",
     "1234 5678 !!! ???",
     "a" * 3_001,
     "ab" * 700 + " " * 900 + "=" * 1_025,
     "the quick brown fox " * 20_000,
 ]
-CLASHING_NAMES = ("_result", "_KEY", "_salt", "_tokens", "_blocks", "_document", "_removed", "key", "a.b", "lines")
+CLASHING_NAMES = "_result _KEY _salt _tokens _blocks _document _removed _n_removed key lines a.b".split()
 
 
 def documents(spark, texts, ids=None) -> DataFrame:

@@ -25,7 +25,8 @@ def read_ranks(name: str) -> dict[bytes, int]:
 
 
 def library(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +54,8 @@ def test_odd_and_repeated_rows_come_back_exactly(spark, ranks, expected):
     given_rows = with_clashes(documents(spark, texts, [None, *range(len(texts) - 3), 99, 99]))
     decoded = bpe_decode(bpe_encode(given_rows, ranks), ranks)
     for text, row in zip(texts, rows_with_clashes_kept(decoded), strict=True):
-        assert (row["text"], row["ids"], row["decoded"]) == (text, expected(text or ""), (text or "").encode())
+        assert row["text"] == text
+        assert (row["ids"], row["decoded"]) == (expected(text or ""), (text or "").encode())
     assert "Exchange" not in plan_of(decoded)
 
 
@@ -67,7 +69,7 @@ def test_unknown_ids_decode_to_nothing(spark):
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.text(" \n\t  \x1f'stlre aé1.!語", max_size=24), min_size=1, max_size=30))
+@given(st.lists(st.text(" \n\t\u00a0\u2003\x1f'stlre aé1.!語", max_size=24), min_size=1, max_size=30))
 def test_any_mix_of_spaces_and_letters_is_split_like_tiktoken(ranks, expected, texts):
     assert bpe_encoder(ranks)(pa.array(texts)).to_pylist() == list(map(expected, texts))
 
@@ -90,7 +92,8 @@ def test_a_full_cache_changes_no_id(data_dir, ranks, expected, monkeypatch):
     texts = pa.array([row["text"] or "" for row in stored_rows(data_dir, "documents")[:60]])
     encode = bpe_encoder(ranks)
     for start in range(0, len(texts), 10):
-        assert encode(texts[start : start + 15]).to_pylist() == list(map(expected, texts[start : start + 15].tolist()))
+        batch = texts[start : start + 15]
+        assert encode(batch).to_pylist() == list(map(expected, batch.to_pylist()))
 
 
 def test_trees_keep_their_minimum_under_updates():

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tablewright.llm import queries
 from tablewright.llm.decontamination import Decontaminator, ItemMatcher, closest_end
 from tests.llm.samples import ODD_TEXTS, documents, prose, rows_with_clashes_kept, with_clashes
-from tests.support import assert_rows, plan_of, rows_of, stored_rows, table
+from tests.support import assert_rows, plan_of, stored_rows, table
 
 
 def letters(text: str | None) -> str:
@@ -38,8 +38,9 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, data_dir):
     items = [letters(row["text"]) for row in stored_rows(data_dir, "benchmark") if row["text"]]
     texts = {row["doc_id"]: letters(row["text"]) for row in stored_rows(data_dir, "documents")}
     expected = {key: any(item in text for item in items) for key, text in texts.items()}
-    found = {row["doc_id"]: row["contaminated"] for row in rows_of(queries.flag_benchmark_leaks(spark, data_dir))}
-    assert found == expected and any(found.values())
+    assert any(expected.values())
+    flagged = queries.flag_benchmark_leaks(spark, data_dir)
+    assert_rows(flagged.select("doc_id", "contaminated"), expected.items())
 
 
 @given(st.text("abc", min_size=1, max_size=150), st.text("abc", max_size=150))
@@ -58,8 +59,8 @@ def test_pieces_and_sections_miss_no_match_within_the_budget(rate, alphabet):
     texts += [items[0][:10], items[0][10:]]
     found = ItemMatcher(pa.table({"item_id": range(8), "text": items}), rate, 1)(pa.array(texts)).to_pylist()
     for text, leaks in zip(texts, found, strict=True):
-        distances = {number: distances_by_table(item, letters(text)).min() for number, item in enumerate(items)}
-        within = {number: each for number, each in distances.items() if each <= int(rate * len(items[number]))}
+        distances = {no: distances_by_table(item, letters(text)).min() for no, item in enumerate(items)}
+        within = {no: each for no, each in distances.items() if each <= int(rate * len(items[no]))}
         assert {leak["item_id"]: leak["distance"] for leak in leaks} == within
         for item_id, distance, start, end in map(dict.values, leaks):
             assert distances_by_table(items[item_id], letters(text[start:end]))[-1] == distance

@@ -11,8 +11,9 @@ from tests.support import INF, NAN, assert_matches_sql, assert_rows, plan_of, ta
 
 def brute_force(vectors: dict, query_ids, k: int, skip_own_id: bool):
     for query in query_ids:
-        scores = ((sum(a * b for a, b in zip(vectors[query], vector)), key) for key, vector in vectors.items())
-        order = sorted((-max(-NO_ID, min(NO_ID, score)), key) for score, key in scores if key != query or not skip_own_id)
+        keys = (key for key in vectors if key != query or not skip_own_id)
+        scores = ((sum(a * b for a, b in zip(vectors[query], vectors[key])), key) for key in keys)
+        order = sorted((-max(-NO_ID, min(NO_ID, score)), key) for score, key in scores)
         yield from ((query, rank, key, -score) for rank, (score, key) in enumerate(order[:k], 1))
 
 
@@ -39,7 +40,8 @@ def test_many_shards_blocks_and_ties_give_the_exact_result(spark, n_components,
 
 def test_odd_rows_and_fewer_rows_than_k(spark):
     vectors = {1: [1, 2, 3], 2: [5], 3: [], 4: [2**62, -(2**63)], 5: [2**31 + 1, 1], 6: [2**31 + 1, 0]}
-    rows = as_table(spark, [*vectors.items(), (1, [1, 2, 3]), (2, [4]), (None, [9]), (7, None), (8, [1, None])])
+    ignored = [(1, [1, 2, 3]), (2, [4]), (None, [9]), (7, None), (8, [1, None])]
+    rows = as_table(spark, [*vectors.items(), *ignored])
     found = KDIndex.build(rows, "id", "v", leaf_size=2).search(rows, "id", "v", 9, skip_own_id=True)
     assert_rows(found, brute_force(vectors, vectors, 9, True))
 
@@ -50,7 +52,8 @@ def test_an_empty_index_finds_nothing(spark):
 
 
 def test_quantizing_floors_and_rejects_what_is_not_finite(spark):
-    vectors = table(spark, "id int, v array<float>", enumerate([[0.5, -0.001], [], None, [None], [NAN], [1, -INF]]))
+    rows = enumerate([[0.5, -0.001], [], None, [None], [NAN], [1, -INF]])
+    vectors = table(spark, "id int, v array<float>", rows)
     quantized = vectors.withColumn("v", quantize(F.col("v"), 256))
     assert values(quantized, "v") == [[128, -1], [], None, None, None, None]
 
@@ -61,7 +64,7 @@ def test_boxes_and_a_given_kth_score_prune_the_tree(spark):
     tree = nodes.where("shard = 0").toArrow().sort_by("node")
 
     def n_scored(kth_score: int) -> int:
-        block = {"id": range(50), "vector": points[:50], "kth_score": [kth_score] * 50, "kth_id": [NO_ID] * 50}
+        block = {"vector": points[:50], "kth_score": [kth_score] * 50, "kth_id": [NO_ID] * 50}
         return Traversal(tree, pa.table(block), 3, False).run().n_scored
 
     assert n_scored(10**7) == 0 < n_scored(NO_SCORE) < 0.05 * 50 * len(tree["ids"].combine_chunks().flatten())

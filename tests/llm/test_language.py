@@ -29,7 +29,8 @@ def model(labelled):
 def test_the_query_is_right_on_held_out_documents(spark, data_dir):
     truth = {row["doc_id"]: row for row in stored_rows(data_dir, "documents")}
     rows = [row | truth[row["doc_id"]] for row in rows_of(queries.identify_languages(spark, data_dir))]
-    held_out = [row["lang_pred"] == row["lang"] for row in rows if row["held_out"] and row["text"] and row["lang"]]
+    judged = [row for row in rows if row["held_out"] and row["text"] and row["lang"]]
+    held_out = [row["lang_pred"] == row["lang"] for row in judged]
     assert len(rows) == len(truth) and 0.2 < len(held_out) / len(rows) < 0.3
     assert np.mean(held_out) > 0.97
     assert all(0 <= row["score"] <= 1 and (row["lang_pred"] == "und") == (not row["text"]) for row in rows)
@@ -46,13 +47,15 @@ def test_odd_texts_get_a_language_unless_they_have_no_letter(spark, model):
 def test_the_whole_text_decides_and_unknown_scripts_are_rejected(spark, model):
     chance = random.Random(1)
     late_majority = prose(chance, 2_000, ALPHABETS["aa"]) + " " + prose(chance, 20_000, ALPHABETS["bb"])
-    texts = documents(spark, [late_majority, prose(chance, 4, ALPHABETS["cc"]), "Совсем другой язык", None, "42"])
+    short = prose(chance, 4, ALPHABETS["cc"])
+    texts = documents(spark, [late_majority, short, "Совсем другой язык", None, "42"])
     assert values(model.identify(texts), "lang_pred", "doc_id")[:2] == ["bb", "cc"]
     assert values(model.keep_identified(texts), "doc_id", "doc_id") == [0, 1]
 
 
 def test_without_labels_nothing_is_identified(spark, labelled):
-    assert_rows(fit_language_model(labelled.limit(0)).identify(documents(spark, ["abc"])), [(0, "abc", "und", 0.0)])
+    ignorant = fit_language_model(labelled.limit(0))
+    assert_rows(ignorant.identify(documents(spark, ["abc"])), [(0, "abc", "und", 0.0)])
 
 
 def test_the_kernel_counts_the_ngrams_that_are_present_in_both():
@@ -69,4 +72,4 @@ def test_the_sample_keeps_its_bounds_under_any_partitioning(labelled):
     sample = rows_of(sample_per_class(labelled, "text", "lang", max_rows=20, max_chars=3_000))
     for name in ALPHABETS:
         assert 0 < sum(len(row["text"]) for row in sample if row["label"] == name) <= 3_000
-    assert_rows(sample_per_class(labelled.repartition(5), "text", "lang", max_rows=20, max_chars=3_000), sample)
+    assert_rows(sample_per_class(labelled.repartition(5), "text", "lang", 20, 3_000), sample)

@@ -64,7 +64,7 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_winnowing_selects_few_lines_but_one_in_every_window(spark):
     text = documents(spark, ["\n".join(map(str, range(2_000)))])
-    selected = sorted(row["position"]["line_no"] for row in winnow(text, "doc_id", "text", RunLength(9)).collect())
+    selected = sorted(row.position.line_no for row in winnow(text, "doc_id", "text", RunLength(9)).collect())
     assert len(selected) < 500
     assert max(after - before for before, after in zip([-1, *selected], [*selected, 2_000], strict=True)) <= 9
 

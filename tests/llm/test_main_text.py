@@ -14,7 +14,8 @@ from tests.support import assert_rows, plan_of, rows_of, stored_rows, table
 SENTENCE = "The river rose through the night and by morning the lower meadows lay under a foot of brown water"
 MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/a>About us</a></ul>"
 MARKED_PAGE = f"""<!doctype html><html><head><title>Floods</title><script>w("<p>no</p>")</script>
-<body class="has-sidebar"><div id="cookieBanner"><p>{SENTENCE}, and we use cookies.</p><button>OK</button></div>
+<body class="has-sidebar">
+<div id="cookieBanner"><p>{SENTENCE}, and we use cookies.</p><button>OK</button></div>
 <header><h1>Valley Post</h1><nav>{MENU}</nav></header><div class="layout with-sidebar"><main>
 <article class="post tag-social"><header><h1>Floods &amp;
   mud</h1></header><p>{SENTENCE}.<p>Yes.<div class="ad-slot"><p>{SENTENCE}: buy boots.</p></div>
@@ -23,9 +24,9 @@ MARKED_PAGE = f"""<!doctype html><html><head><title>Floods</title><script>w("<p>
 <article class="comment"><div class="content"><p>{SENTENCE}, I saw it.</p></div></article></section></article>
 </main><aside><h3>Popular</h3><p>{SENTENCE}.</p></aside></div><form><p>Sign up<input></p></form>
 <footer><p>&copy; Valley Post</p></footer>"""
-MARKED_TEXT = ["Floods & mud", f"{SENTENCE}.", "Yes.", "What next", "See the map, or wait…", "Sandbags", "Pumps"]
-BARE_PAGE = f"""<div>Valley Post</div>{MENU}<div><h1>Floods</h1><p>{SENTENCE} again.</p><p>{SENTENCE}, {SENTENCE}.</p>
-</div>{MENU}<div>Copyright Valley Post</div>"""
+MARKED_TEXT = f"Floods & mud|{SENTENCE}.|Yes.|What next|See the map, or wait…|Sandbags|Pumps".split("|")
+BARE_PAGE = f"""<div>Valley Post</div>{MENU}<div><h1>Floods</h1><p>{SENTENCE} again.</p>
+<p>{SENTENCE}, {SENTENCE}.</p></div>{MENU}<div>Copyright Valley Post</div>"""
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +53,7 @@ def test_whole_broken_and_missing_pages(spark, tree):
         ("", ""),
         (f"<nav>{MENU}</nav>", ""),
         ("<article></b></div><![odd]><p>Cut off</p><a href='/nowh", "Cut off"),
-        ("<article><p>1 < 2 &#" + "9" * 5_000 + "; AT&T<!-- never closed", "1 < 2 � AT&T"),
+        ("<article><p>1 < 2 &#" + "9" * 5_000 + "; AT&T<!-- never closed", "1 < 2 \ufffd AT&T"),
         ("<article>" + "<div>" * 5_000 + "<p>Deep." * 20_000, "\n\n".join(["Deep."] * 20_000)),
     ]
     pages = table(spark, "doc_id int, html string", enumerate(page for page, _ in cases))

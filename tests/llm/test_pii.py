@@ -25,7 +25,7 @@ DISGUISED = [
     ("email", "jo dot doe at example dot co dot uk"),
     ("email", "jo.doe7 at mail.example.com"),
     ("email", "jo＠example．com"),
-    ("email", "j​о@ехample.com"),
+    ("email", "j\u200bо@ехample.com"),
     ("email", "jo&#64;example.com"),
     ("ip", "192[.]0[.]2[.]1"),
     ("ip", "one nine two dot zero dot two dot 17"),
@@ -35,7 +35,8 @@ DISGUISED = [
     ("phone", "plus one five five five zero one zero zero one nine nine"),
     ("phone", "+1 555 dash 010 dash 0199"),
 ]
-FRAGMENTS = [*"@.+- (a_0125é４​", "255", "256", "4111111111111111", "1.1", " at ", " dot ", "one", "[at]", "plus"]
+FRAGMENTS = [*"@.+- (a_0125é４\u200b", "255", "256", "4111111111111111", "1.1"]
+FRAGMENTS += [" at ", " dot ", "one", "[at]", "plus"]
 MIXTURES = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=20)
 
 
@@ -44,7 +45,9 @@ def passes(kind: str, found: str) -> bool:
     luhn = sum(digit if place % 2 == 0 else digit * 2 - 9 * (digit > 4) for place, digit in enumerate(digits))
     if kind == "ip":
         return max(map(int, found.split("."))) <= 255
-    return {"email": True, "card": 13 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+    if kind == "card":
+        return 13 <= len(digits) <= 19 and luhn % 10 == 0
+    return kind == "email" or 9 <= len(digits) <= 15
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -59,22 +62,25 @@ def test_the_query_finds_the_plain_identifiers_and_invents_none(spark, data_dir)
         counts = (sum(span[0] == kind for span in spans) for kind in KINDS)
         return row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
 
-    assert_rows(queries.report_personal_data(spark, data_dir), map(expected, stored_rows(data_dir, "documents")))
+    result = queries.report_personal_data(spark, data_dir)
+    assert_rows(result, map(expected, stored_rows(data_dir, "documents")))
 
 
 @settings(max_examples=150, deadline=None)
 @given(MIXTURES)
 def test_plain_spans_are_those_of_the_simple_patterns_and_triggers_miss_nothing(texts):
     found = spans_of(pa.array(texts))
-    assert [[span[:3] for span in spans if not span.disguised] for spans in found] == list(map(plain_spans, texts))
+    undisguised = [[span[:3] for span in spans if not span.disguised] for spans in found]
+    assert undisguised == list(map(plain_spans, texts))
     assert found == spans_of(pa.array(texts), [each._replace(trigger="") for each in TRANSDUCERS])
 
 
 @pytest.mark.parametrize(("kind", "disguise"), DISGUISED)
 def test_a_disguise_is_traced_to_its_own_characters(kind, disguise):
-    text = f"🙂 ﬁne​, two ½ things: {disguise}; and again: {disguise}"
+    text = f"🙂 ﬁne\u200b, two ½ things: {disguise}; and again: {disguise}"
     [spans] = spans_of(pa.array([text]))
-    assert [(span.kind, text[span.start : span.end]) for span in spans if span.disguised] == [(kind, disguise)] * 2
+    revealed = [(span.kind, text[span.start : span.end]) for span in spans if span.disguised]
+    assert revealed == [(kind, disguise)] * 2
 
 
 def test_ordinary_prose_is_left_alone():
@@ -92,4 +98,5 @@ def test_odd_long_and_repeated_rows(spark):
 
 def test_redaction_masks_overlapping_spans_once(spark):
     texts = ["Mail jo dot doe@example.com or 192[.]0[.]2[.]1.", None, "Nothing"]
-    assert values(redact_pii(documents(spark, texts)), "text", "doc_id") == ["Mail <EMAIL> or <IP>.", "", "Nothing"]
+    redacted = redact_pii(documents(spark, texts))
+    assert values(redacted, "text", "doc_id") == ["Mail <EMAIL> or <IP>.", "", "Nothing"]

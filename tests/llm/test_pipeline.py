@@ -24,11 +24,15 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, data_dir, tmp
         106: f"{prose(chance, 50, letters)} {item[:80]}x{item[82:]} {prose(chance, 50, letters)}",
     }
     texts, labels = dict(enumerate(clean)) | planted, dict(enumerate(languages))
-    rows = [{"doc_id": key, "text": text, "lang": labels.get(key), "n_chars": len(text or "")} for key, text in texts.items()]
-    tables = with_tables(data_dir, tmp_path, documents=rows + rows[5:6], benchmark=[{"item_id": 1, "text": item}])
+    rows = [
+        {"doc_id": key, "text": text, "lang": labels.get(key), "n_chars": len(text or "")}
+        for key, text in texts.items()
+    ]
+    tables = with_tables(data_dir, tmp_path, documents=rows + rows[5:6], benchmark=[{"text": item}])
     docs = with_clashes(spark.read.parquet(f"{tables}/documents.parquet"))
     types, left = docs.dtypes, set(texts)
-    for (_, stage), dropped in zip(corpus_pipeline.STAGES, [{100, 101}, {102}, {105}, {106}, set()], strict=True):
+    dropped_by_stage = [{100, 101}, {102}, {105}, {106}, set()]
+    for (_, stage), dropped in zip(corpus_pipeline.STAGES, dropped_by_stage, strict=True):
         assert docs.dtypes == types
         docs, left = materialize(stage(spark, docs, tables)), left - dropped
         assert {row["doc_id"] for row in rows_of(docs)} == left
@@ -48,4 +52,5 @@ def test_a_run_keeps_most_documents_and_no_two_alike(spark, data_dir):
 
 
 def test_empty_tables_pass_through_every_stage(spark, data_dir, tmp_path):
-    assert rows_of(corpus_pipeline.run(spark, with_tables(data_dir, tmp_path, documents=[], benchmark=[]))) == []
+    tables = with_tables(data_dir, tmp_path, documents=[], benchmark=[])
+    assert rows_of(corpus_pipeline.run(spark, tables)) == []

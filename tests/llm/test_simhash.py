@@ -19,7 +19,7 @@ def fingerprint(text: str | None) -> int:
     lowered = (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     shingles = [" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, bool(words)))]
-    hashes = np.array([xxhash.xxh64(shingle.encode(), seed=42).intdigest() for shingle in shingles], np.uint64)
+    hashes = np.array([xxhash.xxh64(each.encode(), seed=42).intdigest() for each in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -74,7 +74,8 @@ def test_an_empty_table_has_no_groups(spark):
 
 
 def test_a_huge_group_meets_its_summary_under_many_salts(spark):
-    rows = spark.range(3_000).withColumn("k", F.expr("IF(id < 2000, 0, id DIV 2 * 2 + id % 2 * (id DIV 2998))"))
+    huge_then_pairs_then_singles = "CASE WHEN id < 2000 THEN 0 WHEN id < 2998 THEN id - id % 2 ELSE id END"
+    rows = spark.range(3_000).withColumn("k", F.expr(huge_then_pairs_then_singles))
     joined = with_group_summary(rows.hint("merge"), "k", ["id"], {"least": F.min("id")}, min_rows=2)
     assert sorted(row["id"] for row in rows_of(joined) if row["least"] == row["k"]) == list(range(2_998))
     assert re.search(r"hashpartitioning\(k#\w+, _salt", plan_of(joined))

@@ -31,7 +31,7 @@ def test_the_query_reads_back_what_the_library_encodes(spark, data_dir):
     rows, encode = sorted(stored_rows(data_dir, "documents"), key=lambda row: row["doc_id"]), library()
     ids = [np.array([*encode(row["text"]), 2], "<u4") for row in rows]
     starts = accumulate(map(len, ids), initial=0)
-    expected = [(row["doc_id"], start, len(each), zlib.crc32(each)) for row, start, each in zip(rows, starts, ids)]
+    expected = zip((row["doc_id"] for row in rows), starts, map(len, ids), map(zlib.crc32, ids))
     assert_rows(queries.store_and_reread_tokens(spark, data_dir), expected)
 
 
@@ -68,7 +68,7 @@ def test_an_empty_table_gives_no_shards(spark, folder, encoder):
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_any_tokenizer_file_gives_the_ids_of_the_library(spark, name):
     chance = np.random.default_rng(0)
-    parts = [" ", " ", "\n", " ", "'s", "the", "é", "1", "!", "<|endoftext|>", "語"]
+    parts = [" ", " ", "\n", "\u00a0", "'s", "the", "é", "1", "!", "<|endoftext|>", "語"]
     texts = ["".join(chance.choice(parts, chance.integers(12))) for _ in range(2_000)]
     encode = file_encoder(spark, queries.tokenizer_path(name))()
     assert encode(pa.array(texts)).to_pylist() == list(map(library(name), texts))

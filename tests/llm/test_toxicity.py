@@ -24,7 +24,7 @@ def chatter(chance: random.Random, n_words: int, is_toxic: bool = False) -> str:
 @pytest.fixture(scope="module")
 def labelled(spark):
     chance = random.Random(1)
-    rows = [(chatter(chance, chance.randint(3, 200), number % 4 == 0), int(number % 4 == 0)) for number in range(240)]
+    rows = [(chatter(chance, chance.randint(3, 200), bool(label)), label) for label in [1, 0, 0, 0] * 60]
     odd = [(None, 1), ("", 0), ("?!", 1), ("no label", None), ("other label", 7), *rows[:2] * 30]
     return with_clashes(table(spark, "text string, toxic int", rows + odd))
 
@@ -41,8 +41,8 @@ def test_the_query_is_right_on_held_out_documents(spark, data_root):
     assert len(rows) == len(stored_rows(data_dir, "documents"))
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in rows)
     for label, least in ((0, 0.98), (1, 0.9)):
-        held_out = [row["predicted"] == label for row in rows if row["held_out"] and truth.get(row["doc_id"]) == label]
-        assert np.mean(held_out) > least
+        held_out = [row for row in rows if row["held_out"] and truth.get(row["doc_id"]) == label]
+        assert np.mean([row["predicted"] == label for row in held_out]) > least
 
 
 def test_one_insult_is_found_anywhere_in_a_long_text(spark, model):
@@ -62,7 +62,8 @@ def test_odd_texts_score_alike_alone_and_in_a_batch(spark, model):
 
 @pytest.mark.parametrize(("condition", "score"), [("false", 0.0), ("toxic = 1", 1.0)])
 def test_fewer_than_two_classes_give_a_constant(labelled, condition, score):
-    assert fit_toxicity_model(labelled.where(condition)).score_texts(pa.array(["word", ""])).tolist() == [score, 0]
+    constant = fit_toxicity_model(labelled.where(condition))
+    assert constant.score_texts(pa.array(["word", ""])).tolist() == [score, 0]
 
 
 def test_windows_overlap_and_cover_every_word():
@@ -76,10 +77,11 @@ def test_gradients_equal_finite_differences():
     chance = np.random.default_rng(0)
     shapes = {name: each.shape for name, each in recurrent.initial_parameters(3, 2, chance).items()}
     parameters = {name: chance.normal(size=shape) for name, shape in shapes.items()}
-    inputs, mask, weights = chance.normal(size=(5, 2, 3)), np.arange(5)[:, None] < [5, 3], np.array([1.0, -2.0])
+    inputs, mask = chance.normal(size=(5, 2, 3)), np.arange(5)[:, None] < [5, 3]
+    weights = np.array([1.0, -2.0])
     run = recurrent.forward(parameters, inputs, mask, remember=True)
     gradients, d_inputs = recurrent.backward(parameters, run, weights)
-    for array, gradient in [(inputs, d_inputs), *((parameters[name], gradients[name]) for name in parameters)]:
+    for array, gradient in [(inputs, d_inputs), *((parameters[name], gradients[name]) for name in shapes)]:
         for place in np.ndindex(array.shape):
             array[place] += 1e-7
             moved = recurrent.forward(parameters, inputs, mask).logits
