@@ -27,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of runs of lines, update ``n_chars``, and drop documents that this leaves empty."""
+    """Delete later repeats of runs of lines, update ``n_chars``, and drop documents that are left empty."""
     n_removed = unused_name(docs, "_n_removed")
     is_unchanged, n_chars = F.col(n_removed) == 0, F.length("text").cast("long")
     return (
@@ -64,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each reads its predecessor's result from Parquet on shared storage."""
+    """Apply the stages to ``documents``. Each reads its predecessor's result from shared Parquet files."""
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         docs = stage(spark, materialize(docs) if number else docs, sf_dir)
