@@ -2,12 +2,14 @@
 
 Every piece of text gets a segment tree over its byte positions, whose root is the leftmost pair of lowest
 rank. A merge changes three leaves, so a piece of n bytes takes O(n log n) however long it is. The trees of
-a batch's pieces lie side by side in one array and merge in step.
+a batch's pieces lie side by side in one array and merge in step; a very long piece has its tree to itself.
 """
 
 import base64
+from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.batches import BatchFunction, expand, from_ragged, offsets_of, to_ragged
 from tablewright.functions.columns import column
 from tablewright.llm.texts import map_texts, unused_name
-from tablewright.llm.word_cache import ENCODED_BYTES_PER_CALL, SPLIT_PATTERN, WordCache
+from tablewright.llm.word_cache import ENCODED_BYTES_PER_CALL, IDS_TYPE, SPLIT_PATTERN, WordCache
 from tablewright.runtime import small_table
 from tablewright.sources import filesystem
 
@@ -31,6 +33,8 @@ NO_RANK = (1 << 31) - 1
 NO_PAIR = NO_RANK << POSITION_BITS
 NO_TOKEN = -1
 LEAVES_PER_STEP = 1 << 16
+# Wider pieces are too few per step to be worth the overhead of array operations.
+MAX_SHARED_WIDTH = 1 << 11
 
 
 @dataclass(frozen=True)
@@ -64,6 +68,10 @@ class MergeRanks:
         lines = map(bytes.split, filesystem.read_bytes(spark, path, MAX_RANK_FILE_BYTES).splitlines())
         return cls.of({base64.b64decode(token): int(rank) for token, rank in filter(None, lines)})
 
+    @cached_property
+    def by_pair(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), self.merged.tolist(), strict=True))
+
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of ids, or ``NO_RANK`` if it does not merge or a side is ``NO_TOKEN``."""
         wanted = left << POSITION_BITS | right
@@ -117,6 +125,31 @@ def _merge(ranks: MergeRanks, pieces: Sequence[bytes], width: int) -> pa.Array:
     return from_ragged(ids[is_live].astype(np.int32), offsets_of(is_live.sum(axis=1)))
 
 
+def _merge_long(ranks: MergeRanks, piece: bytes, width: int) -> list[int]:
+    """Like ``_merge`` for one piece. An update stops at the first ancestor that it does not change."""
+    ids = ranks.byte_ids[np.frombuffer(piece, np.uint8)].tolist() + [NO_TOKEN]
+    before, after = array("q", range(-1, len(piece))), array("q", range(1, len(piece) + 2))
+    tree, rank_of = array("q", [NO_PAIR]) * (2 * width), ranks.by_pair.get
+
+    def refresh(place: int) -> None:
+        rank = rank_of(ids[place] << POSITION_BITS | ids[after[place]])
+        node, least = width + place, NO_PAIR if rank is None else rank << POSITION_BITS | place
+        while node and tree[node] != least:
+            tree[node] = least
+            node, least = node >> 1, min(least, tree[node ^ 1])
+
+    for place in range(len(piece)):
+        refresh(place)
+    while tree[1] < NO_PAIR:
+        merged, place = divmod(tree[1], 1 << POSITION_BITS)
+        absorbed = after[place]
+        ids[place], ids[absorbed] = merged, NO_TOKEN
+        after[place], before[after[absorbed]] = after[absorbed], place
+        for changed in (absorbed, place, max(before[place], 0)):
+            refresh(changed)
+    return [token_id for token_id in ids if token_id != NO_TOKEN]
+
+
 def _encode_pieces(ranks: MergeRanks, pieces: pa.BinaryArray) -> pa.Array:
     """A piece that is a token stays whole. The others are merged together with those of like length."""
     whole = pc.index_in(pieces, ranks.tokens).fill_null(NO_TOKEN).to_numpy()
@@ -128,7 +161,11 @@ def _encode_pieces(ranks: MergeRanks, pieces: pa.BinaryArray) -> pa.Array:
         step = max(1, LEAVES_PER_STEP // width)
         for start in range(0, len(alike), step):
             groups.append(alike[start : start + step])
-            encoded.append(_merge(ranks, pieces.take(groups[-1]).to_numpy(zero_copy_only=False), width))
+            some = pieces.take(groups[-1]).to_numpy(zero_copy_only=False)
+            if width <= MAX_SHARED_WIDTH:
+                encoded.append(_merge(ranks, some, width))
+            else:
+                encoded.append(pa.array([_merge_long(ranks, piece, width) for piece in some], IDS_TYPE))
     return pa.concat_arrays(encoded).take(np.concatenate(groups).argsort())
 
 

@@ -29,7 +29,7 @@ from tablewright.functions.batches import BatchFunction, bounded_slices, from_ra
 from tablewright.functions.columns import column
 from tablewright.llm.addressable_codes import WORD, AddressableCodes, encode_addressable
 from tablewright.llm.texts import TEXTS_PER_CALL, text_of
-from tablewright.llm.word_cache import ENCODED_BYTES_PER_CALL, WordCache
+from tablewright.llm.word_cache import ENCODED_BYTES_PER_CALL, IDS_TYPE, WordCache
 from tablewright.operators.lookups import join_lookup
 from tablewright.operators.ordering import RangeWindow
 from tablewright.runtime import materialize, task_count
@@ -56,7 +56,7 @@ def file_encoder(spark: SparkSession, path: str) -> Callable[[], BatchFunction]:
 
         def encode(texts: pa.Array) -> pa.Array:
             encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-            return pa.array([np.array(each.ids, np.int32) for each in encodings], pa.list_(pa.int32()))
+            return pa.array([np.array(each.ids, np.int32) for each in encodings], IDS_TYPE)
 
         return WordCache(_word_encoder(tokenizer)) if by_words else encode
 

@@ -9,6 +9,7 @@ from tablewright.functions.batches import BatchFunction, from_ragged, to_ragged
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes with which a white-space character can begin in UTF-8.
 WHITE_SPACE_LEAD_BYTES = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
+IDS_TYPE = pa.list_(pa.int32())
 MAX_CACHED_BYTES = 24 << 20
 ENCODED_BYTES_PER_CALL = 6 << 20
 
@@ -23,7 +24,7 @@ class WordCache:
     def __init__(self, encode_words: BatchFunction):
         self._encode_words = encode_words
         self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._ids = pa.array([], IDS_TYPE)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         self._shrink()

@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import os
+import random
 from pathlib import Path
 
 import numpy as np
@@ -74,6 +75,12 @@ def test_any_mix_of_spaces_and_letters_is_split_like_tiktoken(ranks, expected, t
     assert bpe_encoder(ranks)(pa.array(texts)).to_pylist() == list(map(expected, texts))
 
 
+def test_words_of_many_thousands_of_letters_merge_like_short_ones(ranks, expected):
+    chance = random.Random(0)
+    words = ["".join(chance.choices("aetnsh語", k=length)) for length in (1_500, 1_700, 50_000)]
+    assert bpe_encoder(ranks)(pa.array(words)).to_pylist() == list(map(expected, words))
+
+
 def test_the_leftmost_of_equal_pairs_merges_first():
     encode = bpe_encoder(MergeRanks.of(BYTES | {b"aa": 256, b"ab": 257}))
     assert encode(pa.array(["aaa", "aaab", "aab"])).to_pylist() == [[256, 97], [256, 257], [256, 98]]
