@@ -46,14 +46,14 @@ def sample_per_class(
     """
     labelled = df.select(column(label_col).alias("label"), text_of(text_col).alias("text"))
     labelled = labelled.where(F.col("label").isNotNull())
-    sizes = labelled.groupBy("label").agg(F.count("*").alias("n_rows"))
+    sizes = labelled.groupBy("label").agg(F.approx_count_distinct("text").alias("n_texts"))
     known = collect_bounded(sizes, MAX_CLASSES, f"The list of values of {label_col}").to_pylist()
     sizes = small_table(df.sparkSession, (size.values() for size in known), sizes.schema)
     order = Window.partitionBy("label").orderBy("draw", "text")
     return materialize(
         labelled.join(F.broadcast(sizes), "label")
         .withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(DRAW_RANGE)) / DRAW_RANGE)
-        .where((F.col("draw") * F.col("n_rows") < max_rows) & F.length("text").between(1, max_chars))
+        .where((F.col("draw") * F.col("n_texts") < max_rows) & F.length("text").between(1, max_chars))
         .distinct()
         .withColumns({"rank": F.row_number().over(order), "n_chars": F.sum(F.length("text")).over(order)})
         .where((F.col("rank") <= max_rows) & (F.col("n_chars") <= max_chars))

@@ -22,11 +22,13 @@ from tablewright.llm.texts import (
     TEXTS_PER_CALL,
     folded_characters,
     map_texts,
+    text_of,
     with_fields,
 )
 from tablewright.runtime import core_count
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 # The odd number nearest to 2^32 divided by the golden ratio.
 HASH_MULTIPLIER = np.uint32(0x9E3779B9)
 WINDOWS_PER_PRODUCT = 32
@@ -95,7 +97,9 @@ class LanguageModel:
         return with_fields(df, self.prediction(text_col))
 
     def keep_identified(self, df: DataFrame, text_col: str = "text", min_score: float = 0.4) -> DataFrame:
-        """The rows that are in a learned language with at least that score."""
+        """The rows that have a letter and, if any language was learned, at least that score."""
+        if not self.languages:
+            return df.where(text_of(text_col).rlike(LETTER))
         return df.where(self.prediction(text_col)["score"] >= max(min_score, np.finfo(float).tiny))
 
     def prediction(self, text_col: str) -> Column:
@@ -103,7 +107,7 @@ class LanguageModel:
 
     def _predict(self, texts: pa.Array) -> pa.Array:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        has_letter = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
         if self.languages and has_letter.any():
             owners, outputs = self.kernel.products(texts.filter(has_letter).to_pylist(), self.weights)
             means = np.array([np.bincount(owners, each) for each in outputs.T]) / np.bincount(owners)

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.batches import expand, to_ragged
-from tablewright.functions.columns import columns
 from tablewright.llm.components import connected_components, star_forest
 from tablewright.llm.grouping import with_group_summary
 from tablewright.llm.texts import document_key, map_texts, unused_name
@@ -77,7 +76,7 @@ class SimHash:
         key = unused_name(df, "_key")
         later = materialize(self._members(df, id_col, text_col).where("key != first").select("key").toDF(key))
         kept = df.withColumn(key, document_key(id_col, text_col)).join(later, key, "left_anti")
-        return kept.dropDuplicates([key]).select(columns(df.columns))
+        return kept.dropDuplicates([key]).drop(key)
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Links that connect exactly what the close pairs of a stored table of distinct fingerprints do.

@@ -53,9 +53,10 @@ def test_the_whole_text_decides_and_unknown_scripts_are_rejected(spark, model):
     assert values(model.keep_identified(texts), "doc_id", "doc_id") == [0, 1]
 
 
-def test_without_labels_nothing_is_identified(spark, labelled):
+def test_without_labels_no_language_is_named_or_rejected(spark, labelled):
     ignorant = fit_language_model(labelled.limit(0))
     assert_rows(ignorant.identify(documents(spark, ["abc"])), [(0, "abc", "und", 0.0)])
+    assert_rows(ignorant.keep_identified(documents(spark, ["abc", "123", None])), [(0, "abc")])
 
 
 def test_the_kernel_counts_the_ngrams_that_are_present_in_both():
@@ -68,6 +69,11 @@ def test_the_kernel_counts_the_ngrams_that_are_present_in_both():
     assert present[0] @ present[1] == len(ngrams(texts[0]) & ngrams(texts[1]))
 
 
+def test_a_class_that_is_mostly_copies_still_gives_all_its_texts(spark):
+    rows = spark.range(20_000).selectExpr("string(id % 5) AS text", "'aa' AS lang")
+    assert_rows(sample_per_class(rows, "text", "lang", 10, 100).select("text"), "01234")
+
+
 def test_the_sample_keeps_its_bounds_under_any_partitioning(labelled):
     sample = rows_of(sample_per_class(labelled, "text", "lang", max_rows=20, max_chars=3_000))
     for name in ALPHABETS:
