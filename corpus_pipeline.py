@@ -1,33 +1,38 @@
 """From raw documents to token ids: keep known languages, drop repeats and benchmark leaks, and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All stages but
-the last return the columns of ``docs``.
+the last return the columns of ``docs``, extra ones included, and an empty table passes through them all.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.bpe import MergeRanks, bpe_encode
+from tablewright.llm.bpe import MergeRanks, bpe_decode, bpe_encode
 from tablewright.llm.decontamination import Decontaminator
 from tablewright.llm.language import fit_language_model
 from tablewright.llm.line_dedup import drop_repeated_runs
 from tablewright.llm.queries import RANK_FILE, tokenizer_path
 from tablewright.llm.simhash import SimHash
-from tablewright.llm.texts import unused_name
-from tablewright.runtime import materialize, spread
-from tablewright.sources.tables import read_table
+from tablewright.llm.texts import text_of, unused_name
+from tablewright.runtime import default_settings, get_session, materialize, shuffle_settings, spread
+from tablewright.sources.tables import read_table, table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop texts that have no letter or resemble none of them.
 
-    A document's own label, or lack of one, plays no part in whether it stays.
+    A document stays or goes by its text, whether or not it has a label. If none has, all with a letter stay.
     """
     return fit_language_model(docs).keep_identified(spread(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of runs of lines, update ``n_chars``, and drop documents that are left empty."""
+    """Delete later repeats of runs of lines, update ``n_chars``, and drop documents that are left empty.
+
+    Documents that lose no line, such as null and empty ones, stay exactly as they are.
+    """
     n_removed = unused_name(docs, "_n_removed")
     is_unchanged, n_chars = F.col(n_removed) == 0, F.length("text").cast("long")
     return (
@@ -39,19 +44,30 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of least id from each group of near duplicates."""
+    """Keep the document of least id from each group of near duplicates, once even if its row is repeated.
+
+    Null and empty texts form one group.
+    """
     return SimHash(shingle_words=3, max_distance=3).deduplicate(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table."""
+    """Drop the documents that hold an item of the ``benchmark`` table. Null and empty texts stay."""
     return Decontaminator(read_table(spark, sf_dir, "benchmark")).drop_leaks(spread(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's byte-level BPE ``ids`` and their number, ``n_tokens``."""
-    encoded = bpe_encode(spread(docs), MergeRanks.read(spark, tokenizer_path(RANK_FILE)))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """Add each document's byte-level BPE ``ids``, ``n_tokens``, and whether decoding them ``is_lossless``.
+
+    A null text has no ids, like an empty one.
+    """
+    ranks, decoded = MergeRanks.read(spark, tokenizer_path(RANK_FILE)), unused_name(docs, "_decoded")
+    return (
+        bpe_decode(bpe_encode(spread(docs), ranks), ranks, out=decoded)
+        .withColumn("n_tokens", F.size("ids").cast("long"))
+        .withColumn("is_lossless", F.col(decoded) == text_of("text").cast("binary"))
+        .drop(decoded)
+    )
 
 
 STAGES = [
@@ -69,3 +85,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         docs = stage(spark, materialize(docs) if number else docs, sf_dir)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options, spark = parser.parse_args(), get_session("corpus-pipeline")
+    with default_settings(spark, shuffle_settings(spark, table_path(options.tables, "documents"))):
+        run(spark, options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
