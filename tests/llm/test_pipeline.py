@@ -48,7 +48,7 @@ def test_a_run_keeps_most_documents_and_no_two_alike(spark, data_dir):
     result = rows_of(corpus_pipeline.run(spark, data_dir))
     assert 0.8 < len(result) / len(stored_rows(data_dir, "documents")) < 0.95
     assert len({row["text"] for row in result}) == len(result)
-    assert all(row["n_tokens"] == len(row["ids"]) > 0 for row in result)
+    assert all(row["n_tokens"] == len(row["ids"]) > 0 and row["is_lossless"] for row in result)
 
 
 def test_empty_tables_pass_through_every_stage(spark, data_dir, tmp_path):
