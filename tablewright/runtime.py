@@ -132,8 +132,10 @@ def spread(df: DataFrame) -> DataFrame:
     A scan cannot split a row group. Input whose scan occupies enough cores is returned without a shuffle.
     """
     spark = df.sparkSession
-    paths = [] if df.isStreaming else [unquote(uri) for uri in df.inputFiles()]
-    if not 0 < len(paths) <= MAX_FILES_TO_SPREAD or not all(path.endswith(".parquet") for path in paths):
+    # The names stay in the JVM unless they are few.
+    uris = [] if df.isStreaming else df._jdf.inputFiles()
+    paths = [unquote(uri) for uri in uris] if len(uris) <= MAX_FILES_TO_SPREAD else []
+    if not paths or not all(path.endswith(".parquet") for path in paths):
         return df
     sizes = {path: filesystem.size_of(spark, path) for path in paths}
     n_scan_tasks = sum(

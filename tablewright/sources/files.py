@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column, constant
-from tablewright.runtime import small_table
+from tablewright.runtime import small_table, task_count
 from tablewright.sources import filesystem
 
 ESCAPED_NAMES_MARKER = "_ESCAPED_NAMES"
@@ -49,7 +49,8 @@ def read_files(spark: SparkSession, path: str, name_pattern: str = "*") -> DataF
     if filesystem.exists(spark, filesystem.join(root, ESCAPED_NAMES_MARKER)):
         relative = F.url_decode(F.replace(relative, F.lit(JOINT)))
     elif hidden := _hidden_files(spark, path, root, name_pattern):
-        listed = small_table(spark, hidden, "location string, n_bytes long").repartition(len(hidden))
+        n_tasks = task_count(spark, sum(n_bytes for _, n_bytes in hidden))
+        listed = small_table(spark, hidden, "location string, n_bytes long").repartition(n_tasks)
         files = files.unionByName(listed.withColumn("payload", F.arrow_udf(_contents, "binary")("location")))
     return files.select(relative.alias("file_path"), "*")
 
