@@ -94,6 +94,7 @@ class SimHash:
         higher, lower = "explode(sequence(cell, n_cells - 1))", "explode(sequence(0, cell))"
         left = cells.selectExpr("bucket", "cell AS low", f"{higher} AS high", "members AS left")
         right = cells.selectExpr("bucket", f"{lower} AS low", "cell AS high", "members AS right")
+        # A merge join fixes the order of the rows, so a task that is run again finds the same forests.
         tiles = left.join(right.hint("merge"), ["bucket", "low", "high"]).select("left", "right")
         return tiles.mapInArrow(self._verify, "node long, root long")
 
