@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import Names, as_list, columns
 from tablewright.functions.pixels import pool
 from tablewright.operators.images import ImageFormat, readable_images, validate_images
 from tablewright.operators.metrics import accuracy
@@ -56,11 +57,14 @@ def train_image_classifier(
     return predictions
 
 
-def classify_images(images: DataFrame, image_format: ImageFormat, model_folder: str) -> DataFrame:
+def classify_images(
+    images: DataFrame, image_format: ImageFormat, model_folder: str, keep: Names = "image_id"
+) -> DataFrame:
     """Predict each readable image with the ``model`` that ``train_image_classifier`` saved."""
-    examples = readable_images(images, image_format).select("image_id", _features(image_format))
+    kept = columns(as_list(keep))
+    examples = readable_images(images, image_format).select(*kept, _features(image_format))
     scored = predict_classes(examples, load_network(images.sparkSession, model_folder))
-    return scored.select("image_id", "predicted_no", "probabilities")
+    return scored.select(*kept, "predicted_no", "probabilities")
 
 
 def _features(image_format: ImageFormat) -> Column:

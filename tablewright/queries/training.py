@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.logits import label_name
 from tablewright.models.tokenizing import SubwordTokenizer
 from tablewright.models.weights import load_vocabulary
-from tablewright.operators.images import SMALL_COLOUR_IMAGES
+from tablewright.operators.images import SMALL_COLOUR_IMAGES, validate_images
 from tablewright.plans import image_training, pair_training
 from tablewright.plans.pair_training import labelled, pair_features, train_pairs, with_probability
 from tablewright.plans.table_training import (
@@ -15,10 +16,13 @@ from tablewright.plans.table_training import (
     train_table_classifier,
 )
 from tablewright.queries.datasets import load
-from tablewright.runtime import concurrently
+from tablewright.runtime import concurrently, small_table
+from tablewright.sources import filesystem
 from tablewright.sources.splits import get_split
 from tablewright.sources.tables import OutputFolder
 
+SUGGESTED_LABELS = "image_id long, label_no int, predicted_name string, probability double"
+
 
 def _pair_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = labelled(load(spark, data_dir, "sentence_pairs")).where("split_name IN ('train', 'validation')")
@@ -53,6 +57,24 @@ def train_image_classifier(spark: SparkSession, data_dir: str, output: str | Non
     return image_training.train_image_classifier(images, SMALL_COLOUR_IMAGES, out.root)
 
 
+def suggest_image_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Propose a class for each readable image without a valid label, by a saved and reloaded classifier.
+
+    Gives ``image_id``, the given ``label_no``, ``predicted_name`` and ``probability``; no rows if there is
+    nothing to train on.
+    """
+    out = OutputFolder.for_job(spark, "suggest_image_labels", output)
+    images, trained = load(spark, data_dir, "labelled_images"), out.new_path("training")
+    image_training.train_image_classifier(images, SMALL_COLOUR_IMAGES, trained)
+    if not filesystem.exists(spark, model := filesystem.join(trained, "model")):
+        return small_table(spark, [], SUGGESTED_LABELS)
+    unlabelled = validate_images(images, SMALL_COLOUR_IMAGES).where("status = 'bad_label'")
+    scored = image_training.classify_images(unlabelled, SMALL_COLOUR_IMAGES, model, ["image_id", "label_no"])
+    name = label_name(F.col("predicted_no"), SMALL_COLOUR_IMAGES.classes).alias("predicted_name")
+    probability = F.array_max("probabilities").alias("probability")
+    return out.write("suggestions", scored.select("image_id", "label_no", name, probability))
+
+
 def train_pair_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the paraphrase classifier for three epochs, save it, and predict every usable test pair."""
     out = OutputFolder.for_job(spark, "train_pair_classifier", output)

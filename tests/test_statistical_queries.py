@@ -293,7 +293,28 @@ def test_a_reloaded_classifier_gives_blanked_labels_back(spark, data_dir, tmp_pa
     predicted = rows_of(training.predict_unlabelled_specimens(spark, tables, str(output)))
     pairs = ((row["predicted_name"], blanked.get(row["specimen_id"])) for row in predicted)
     assert np.mean([name == label for name, label in pairs if name and label]) >= 0.85
+    cells = pd.DataFrame(rows).set_index("specimen_id")
+    classes, codes = cells.pop("class_name"), cells.apply(lambda feature: pd.factorize(feature)[0])
+    known, agreements = codes[classes.notna()].to_numpy(), []
+    for row in (row for row in predicted if row["predicted_name"]):
+        distances = (known != codes.loc[row["specimen_id"]].to_numpy()).sum(axis=1)
+        if len(commonest := classes.dropna()[distances == distances.min()].mode()) == 1:
+            agreements.append(commonest[0] == row["predicted_name"])
+    assert np.mean(agreements) >= 0.7
     quarantined = spark.read.parquet(f"{output}/predictions/outcome=quarantined")
     assert_rows(quarantined.select(*predicted[0]), [row for row in predicted if row["unknown_columns"]])
     with pytest.raises(FileNotFoundError):
         classify_table(load(spark, tables, "specimens"), "specimen_id", f"{output}/absent")
+
+
+def test_images_whose_labels_were_spoiled_get_them_back(spark, data_root, empty_dir, tmp_path):
+    data_dir = str(data_root / "sf0.01")
+    rows = stored_rows(data_dir, "labelled_images")
+    spoiled = {row["image_id"]: row.pop("label_no") for row in rows if row["split_name"] == "test"}
+    suggested = training.suggest_image_labels(spark, with_tables(data_dir, tmp_path, labelled_images=rows))
+    judged = [row for row in rows_of(suggested) if row["image_id"] in spoiled]
+    numbers = [SMALL_COLOUR_IMAGES.classes.index(row["predicted_name"]) for row in judged]
+    assert len(judged) > 0.8 * len(spoiled)
+    assert np.mean(np.equal(numbers, [spoiled[row["image_id"]] for row in judged])) >= 0.7
+    nothing = training.suggest_image_labels(spark, empty_dir)
+    assert nothing.isEmpty() and nothing.dtypes == suggested.dtypes

@@ -3,7 +3,6 @@
 import re
 from collections import Counter, defaultdict
 
-import pytest
 import tokenizers
 
 from tablewright.queries import text
