@@ -35,7 +35,7 @@ FURNITURE_WORDS = frozenset(
     "sponsor sponsored subscribe widget".split()
 )
 # Classes such as "has-sidebar" and "tag-social" say something about an element, not what it is.
-QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+QUALIFIER = re.compile(r"(?<!\S)(?:(?:category|has|no|tag|with)[-_]|\S*?layout)\S*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits, and no character has even eight.
 OVERLONG_CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -129,9 +129,10 @@ def _enter(outer: Context, tag: str, attributes: dict[str, str | None]) -> Conte
     if tag not in BLOCK_TAGS or tag in ("html", "body"):
         return Context(tag, outer.block_tag, is_unseen, in_link, outer.in_article, outer.in_furniture)
     words = _naming_words(attributes) if attributes else frozenset()
-    in_article = outer.in_article or tag in ARTICLE_TAGS or bool(words & ARTICLE_WORDS)
-    in_furniture = outer.in_furniture or tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS)
-    return Context(tag, tag, is_unseen, in_link, in_article, in_furniture and tag != "main")
+    is_furniture = tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS)
+    in_furniture = (outer.in_furniture or is_furniture) and tag != "main"
+    is_article = (tag in ARTICLE_TAGS or bool(words & ARTICLE_WORDS)) and not in_furniture
+    return Context(tag, tag, is_unseen, in_link, outer.in_article or is_article, in_furniture)
 
 
 def _naming_words(attributes: dict[str, str | None]) -> frozenset[str]:

@@ -20,6 +20,7 @@ from tablewright.runtime import collect_bounded
 BLOCK_SEPARATOR = "\n\n"
 NEIGHBOURS = {"previous": -1, "next": 1}
 NEIGHBOUR_FEATURES = ("n_words", "link_density")
+ROOT_FEATURE = "page_marks_article"
 MAX_LABELLED_BLOCKS = 200_000
 
 
@@ -75,18 +76,24 @@ def label_blocks(pages: DataFrame, html_col: str = "html", text_col: str = "main
     return pages.select(F.inline(F.transform("blocks", labelled)))
 
 
-def fit_block_tree(labelled: DataFrame, max_depth: int = 10, min_leaf_size: int = 3) -> Tree:
-    """Grow a tree by Gini impurity on a table from ``label_blocks`` of up to ``MAX_LABELLED_BLOCKS`` rows."""
+def fit_block_tree(labelled: DataFrame, max_depth: int = 10, min_leaf_size: int = 5) -> Tree:
+    """Grow a tree by Gini impurity on a table from ``label_blocks`` of up to ``MAX_LABELLED_BLOCKS`` rows.
+
+    The root asks whether the page marks its article. That alone separates nothing, so a greedy search would
+    not find it, but it decides how far the other features can be trusted.
+    """
     table = collect_bounded(labelled, MAX_LABELLED_BLOCKS, "The table of labelled blocks")
     features = {name: table[name].to_numpy() for name in table.column_names}
     labels = features.pop("is_article")
+    has_both_kinds = min_leaf_size <= sum(features.get(ROOT_FEATURE, ())) <= len(labels) - min_leaf_size
 
     def grow(rows: np.ndarray, depth: int) -> Tree:
         n_kept = int(labels[rows].sum())
         majority = 2 * n_kept >= len(rows)
         if depth == max_depth or n_kept in (0, len(rows)):
             return majority
-        cuts = ((*_best_cut(features[name][rows], labels[rows], min_leaf_size), name) for name in features)
+        names = [ROOT_FEATURE] if depth == 0 and has_both_kinds else features
+        cuts = ((*_best_cut(features[name][rows], labels[rows], min_leaf_size), name) for name in names)
         impurity, threshold, name = min(cuts)
         if impurity == np.inf:
             return majority

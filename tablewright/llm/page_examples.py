@@ -1,8 +1,9 @@
 """The small labelled table from which the default block classifier learns: invented pages with their article.
 
 The classifier sees counts and markup but never the words, so filler serves as text. Each page is put together
-from the usual parts of a site and written in one of three styles: with semantic elements, with telling class
-names, or with bare ``div`` elements, where only word counts and link densities tell the parts apart.
+from the usual parts of a site and written in one of four styles: with semantic elements, with telling class
+names, with such names on all but the article, or with bare ``div`` elements, where only word counts and link
+densities tell the parts apart.
 """
 
 import random
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.runtime import small_table
 
-N_PAGES = 240
-STYLES = ("elements", "classes", "bare")
+N_PAGES = 280
+STYLES = ("elements", "classes", "unnamed article", "bare")
 # The semantic element and the class name that stand for each part of a page.
 PARTS = {
     "masthead": ("header", "site-header"),
@@ -34,7 +35,8 @@ class PageWriter:
 
     def __init__(self, seed: int):
         self._random, self._style = random.Random(seed), STYLES[seed % len(STYLES)]
-        self._is_marked, self._word_numbers = self._style != "bare", count()
+        self._is_marked, self._marks_article = self._style != "bare", self._style in ("elements", "classes")
+        self._word_numbers = count()
         self.article_blocks: list[str] = []
 
     def page(self) -> str:
@@ -43,22 +45,23 @@ class PageWriter:
             self._part("masthead", site_name + self._links(2, 4)),
             self._part("notice", self._aside() + self._links(1, 2)),
             self._part("advert", self._aside()),
-            self._aside(),
+            self._aside(is_loose=True),
         ]
         below = [
             self._part("sidebar", self._block("h3", 1, 3) + self._links(2, 5) + self._aside()),
             self._part("form", self._aside() + self._block("div", 1, 3)),
             self._part("comments", self._block("h3", 1, 2) + self._comment() + self._comment()),
-            self._links(1, 3) + self._aside(),
+            self._links(1, 3) + self._aside(is_loose=True),
         ]
         menu = self._part("menu", self._links(3, 6))
         top = self._some([*above, menu]) if self._is_marked else self._some(above) + menu
         footer = self._part("footer", self._links(0 if self._is_marked else 1, 3) + self._aside())
-        return f"<html><body>{top}{self._article()}{self._some(below)}{footer}</body></html>"
+        article = self._article() if self._chance(0.9) else ""
+        return f"<html><body>{top}{article}{self._some(below)}{footer}</body></html>"
 
     def _article(self) -> str:
         parts = [self._block("h1", 1, 12, is_article=True)] if self._chance(0.8) else []
-        if parts and self._chance(0.3):
+        if parts and self._marks_article and self._chance(0.3):
             parts = [self._part("headline", parts[0] + self._links(0, 1))]
         for number in range(self._random.randint(1, 8)):
             if number and self._chance(0.2):
@@ -75,16 +78,17 @@ class PageWriter:
 
     def _paragraph(self) -> str:
         tag = self._random.choice(["p", "p", "p", "p", "blockquote", "div"])
-        lengths = (1, 17) if self._chance(0.4 if self._is_marked else 0.1) else (18, 120)
-        link_share = self._random.choice([0, 0, 0, 0, 0.1, 0.3, int(self._is_marked and tag == "p")])
+        lengths = (1, 17) if self._chance(0.4 if self._marks_article else 0.15) else (18, 120)
+        link_share = self._random.choice([0, 0, 0, 0, 0.1, 0.3, int(self._marks_article and tag == "p")])
         return self._block(tag, *lengths, link_share, is_article=True)
 
     def _comment(self) -> str:
         return self._links(1, 1) + self._block("p", 3, 120 if self._is_marked else 60) + self._links(1, 2)
 
-    def _aside(self) -> str:
+    def _aside(self, is_loose: bool = False) -> str:
         """Text outside the article. Only where markup sets it apart can it be as long as a paragraph."""
-        most = 120 if self._is_marked and self._chance(0.4) else 14
+        is_set_apart = self._marks_article if is_loose else self._is_marked
+        most = 120 if is_set_apart and self._chance(0.4) else 14
         return self._block(self._random.choice(["p", "div"]), 1, most, self._random.choice([0, 0, 0.2, 0.5]))
 
     def _links(self, fewest: int, most: int) -> str:
@@ -102,7 +106,8 @@ class PageWriter:
         element, class_name = PARTS[name]
         if self._style == "elements":
             return f"<{element}>{content}</{element}>"
-        return f"<div class='{class_name if self._is_marked else ''}'>{content}</div>"
+        is_named = self._marks_article if name == "article" else self._is_marked
+        return f"<div class='{class_name if is_named else ''}'>{content}</div>"
 
     def _some(self, parts: list[str]) -> str:
         return "".join(self._random.sample(parts, self._random.randint(0, len(parts))))

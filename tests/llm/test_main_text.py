@@ -25,6 +25,8 @@ MARKED_PAGE = f"""<!doctype html><html><head><title>Floods</title><script>w("<p>
 </main><aside><h3>Popular</h3><p>{SENTENCE}.</p></aside></div><form><p>Sign up<input></p></form>
 <footer><p>&copy; Valley Post</p></footer>"""
 MARKED_TEXT = f"Floods & mud|{SENTENCE}.|Yes.|What next|See the map, or wait…|Sandbags|Pumps".split("|")
+UNNAMED_ARTICLE = f"""<div class="main-header"><h1>Valley Post</h1></div><div class="sidebar-layout">
+<div><p>{SENTENCE}.</p><p>{SENTENCE}!</p></div><aside><p>{SENTENCE}?</p></aside></div>"""
 BARE_PAGE = f"""<div>Valley Post</div>{MENU}<div><h1>Floods</h1><p>{SENTENCE} again.</p>
 <p>{SENTENCE}, {SENTENCE}.</p></div>{MENU}<div>Copyright Valley Post</div>"""
 
@@ -49,6 +51,8 @@ def test_whole_broken_and_missing_pages(spark, tree):
         (MARKED_PAGE, "\n\n".join(MARKED_TEXT)),
         (MARKED_PAGE, "\n\n".join(MARKED_TEXT)),
         (BARE_PAGE, f"Floods\n\n{SENTENCE} again.\n\n{SENTENCE}, {SENTENCE}."),
+        (UNNAMED_ARTICLE, f"{SENTENCE}.\n\n{SENTENCE}!"),
+        (f"<div class=ad>{SENTENCE}</div><article><h1></h1></article><footer>{SENTENCE}</footer>", ""),
         (None, ""),
         ("", ""),
         (f"<nav>{MENU}</nav>", ""),
