@@ -1,5 +1,6 @@
 """A streaming job that is stopped, loses its last commit and resumes ends like one that ran through."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -14,7 +15,6 @@ from tablewright.queries import streams
 from tablewright.queries.datasets import ACCOUNT_FILE_COLUMNS, MEASURES
 from tablewright.queries.files import ingest_delimited_files
 from tablewright.queries.streams import clean_account_rows
-from tablewright.runtime import concurrently
 from tablewright.sources.delimited import REJECTION_COLUMNS
 from tablewright.sources.tables import read_table, table_path
 from tablewright.streaming.arrivals import replay
@@ -42,6 +42,15 @@ JOBS = [
     (ClassifyRequests, "task_requests", classifier_settings),
     (TrainingMetrics, "model_outputs", lambda *_: []),
 ]
+TABLE_OF = {
+    streams.stream_fill_forward: "series_readings",
+    streams.stream_scan_issues: "account_rows",
+    streams.stream_training_metrics: "model_outputs",
+    streams.stream_ingest_files: "delimited_files",
+    streams.stream_classify_requests: "task_requests",
+    streams.stream_upsert_decisions: "review_decisions",
+    streams.stream_clean_rows: "account_rows",
+}
 
 
 @pytest.mark.parametrize(("job", "name", "settings_for"), JOBS, ids=[job.__name__ for job, *_ in JOBS])
@@ -81,35 +90,34 @@ def test_streamed_files_give_the_records_of_a_batch_load(spark, awkward_dir, fol
     assert quarantined.where("record_no IS NOT NULL AND reject_reason IS NOT NULL").count() == n_rejected
 
 
-@pytest.mark.parametrize(
-    ("query", "name"),
-    [
-        (streams.stream_clean_rows, "account_rows"),
-        (streams.stream_scan_issues, "account_rows"),
-        (streams.stream_ingest_files, "delimited_files"),
-        (streams.stream_upsert_decisions, "review_decisions"),
-        (streams.stream_fill_forward, "series_readings"),
-        (streams.stream_classify_requests, "task_requests"),
-        (streams.stream_training_metrics, "model_outputs"),
-    ],
-)
-def test_a_stream_follows_its_table_from_one_file_to_four(spark, awkward_dir, tmp_path, query, name):
-    rows, inbox = pq.read_table(table_path(awkward_dir, name)), tmp_path / f"{name}.parquet"
+def grow_and_rerun(spark, source_dir: str, folder: Path, query) -> list[tuple]:
+    """Land a table in one, two and four files; after each growth, give a resumed and a fresh result."""
+    name = TABLE_OF[query]
+    rows, inbox = pq.read_table(table_path(source_dir, name)), folder / f"{name}.parquet"
     inbox.mkdir()
     for fixed in ("vocabulary", "model_weights"):
-        (tmp_path / f"{fixed}.parquet").symlink_to(table_path(awkward_dir, fixed))
+        (folder / f"{fixed}.parquet").symlink_to(table_path(source_dir, fixed))
 
-    def run(output: str):
-        return query(spark, str(tmp_path), str(tmp_path / output)).toArrow()
-
-    for landed in ([1], [3], [0, 2]):
-        for number in landed:
+    def run(output: str, *landing: int):
+        for number in landing:
             pq.write_table(rows.take(list(range(number, len(rows), 4))), inbox / f"{number}.parquet")
-        if landed == [1]:
-            run("resumed")
-        else:
-            resumed, fresh = concurrently(spark, partial(run, "resumed"), partial(run, f"fresh{landed[0]}"))
-            assert_rows(resumed, rows_of(fresh))
+        return query(spark, str(folder), str(folder / output)).toArrow()
+
+    run("resumed", 1)
+    return [(run("resumed", 3), run("of_two")), (run("resumed", 0, 2), run("of_four"))]
+
+
+@pytest.fixture(scope="module")
+def growing(spark, awkward_dir, tmp_path_factory):
+    with ThreadPoolExecutor(4) as pool:
+        start = partial(pool.submit, grow_and_rerun, spark, awkward_dir)
+        return {query: start(tmp_path_factory.mktemp("growing"), query) for query in TABLE_OF}
+
+
+@pytest.mark.parametrize("query", TABLE_OF)
+def test_a_stream_follows_its_table_from_one_file_to_four(growing, query):
+    for resumed, fresh in growing[query].result():
+        assert_rows(resumed, rows_of(fresh))
     assert len(resumed) > 0
 
 
