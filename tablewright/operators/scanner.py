@@ -21,7 +21,7 @@ from tablewright.operators.duplicates import drop_duplicates, duplicate_counts,
 from tablewright.operators.repairs import as_stored, finished
 from tablewright.operators.rules import ALL_RULES, CELL_RULES, DUPLICATE, RULE_NAMES, WHOLE_ROW, Rule
 from tablewright.operators.statistics import STATISTICS, column_statistics, with_statistics
-from tablewright.runtime import spread
+from tablewright.runtime import checkpoint, concurrently, spread
 
 ISSUE_KIND = ("col_name", "rule_no", "cause")
 DUPLICATE_KIND = (
@@ -67,8 +67,11 @@ class Scanner:
 
     def scan(self, df: DataFrame, statistics: DataFrame | None = None) -> DataFrame:
         """All issues of the table; a clean table has none."""
-        statistics = self.statistics(df) if statistics is None else statistics
-        return self.duplicate_issues(df).unionByName(self.cell_issues(spread(df), statistics))
+        copies = self.duplicate_issues(df)
+        if statistics is None:
+            fit, find_copies = partial(self.statistics, df), partial(checkpoint, copies)
+            statistics, copies = concurrently(df.sparkSession, fit, find_copies)
+        return copies.unionByName(self.cell_issues(spread(df), statistics))
 
     def count_issues(
         self, df: DataFrame, statistics: DataFrame | None = None, deduplicated: DataFrame | None = None

@@ -1,6 +1,7 @@
 """Training a classifier that tells whether two sentences say the same."""
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -11,7 +12,7 @@ from tablewright.models.weights import Vocabulary, load_vocabulary, save_vocabul
 from tablewright.operators.metrics import binary_metrics, judge_outputs
 from tablewright.operators.tokenization import tokenize_pairs
 from tablewright.operators.training import Network, Trainer, load_network, predict_classes
-from tablewright.runtime import checkpoint, concurrently, small_table, spread
+from tablewright.runtime import as_they_come, checkpoint, concurrently, small_table, spread
 from tablewright.sources import filesystem
 from tablewright.sources.splits import SPLIT, get_split
 from tablewright.sources.tables import OutputFolder
@@ -80,16 +81,21 @@ def train_pairs(
 ) -> PairTraining:
     """Fit on the labelled train rows of ``pair_features``, scoring the validation split after each epoch.
 
-    With a ``checkpoints`` folder, the run continues after the last complete epoch that it finds there.
+    An epoch is scored while the next is trained. With a ``checkpoints`` folder, the run continues after the
+    last complete epoch that it finds there.
     """
-    train, network, history = get_split(labelled(examples), "train"), None, []
-    if not train.isEmpty():
-        trainer = Trainer([N_FEATURES, 2], STEPS_PER_EPOCH, ROWS_PER_BLOCK, seed)
-        for epoch_no, network in trainer.epochs(train, epochs, checkpoints):
-            if validate and (scores := _validate(examples, network)):
-                log.info("Epoch %d: %s", epoch_no, scores.asDict())
-                history.append((epoch_no, *scores))
-    return PairTraining(network, small_table(examples.sparkSession, history, HISTORY))
+    spark, train = examples.sparkSession, get_split(labelled(examples), "train")
+    trainer = Trainer([N_FEATURES, 2], STEPS_PER_EPOCH, ROWS_PER_BLOCK, seed)
+
+    def judge(epoch_no: int, network: Network) -> tuple[Network, Row | None]:
+        if scores := _validate(examples, network) if validate else None:
+            log.info("Epoch %d: %s", epoch_no, scores.asDict())
+        return network, scores
+
+    trained = () if train.isEmpty() else trainer.epochs(train, epochs, checkpoints)
+    judged = as_they_come(spark, (partial(judge, *epoch) for epoch in trained))
+    history = [(epoch_no, *scores) for epoch_no, (_, scores) in enumerate(judged, 1) if scores]
+    return PairTraining(judged[-1][0] if judged else None, small_table(spark, history, HISTORY))
 
 
 def _validate(examples: DataFrame, network: Network) -> Row | None:

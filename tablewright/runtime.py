@@ -148,6 +148,11 @@ def spread(df: DataFrame) -> DataFrame:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
+    return as_they_come(spark, actions)
+
+
+def as_they_come(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
+    """Like ``concurrently``, but each action starts while the next is still being prepared."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
