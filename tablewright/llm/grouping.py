@@ -33,7 +33,8 @@ def with_group_summary(
         .where(F.col("_n_rows") >= min_rows)
         .select(key, *summary, F.explode("_salts").alias(SALT))
     )
-    return salted.join(groups, [key, SALT]).drop(SALT)
+    # Spark's size estimates ignore exploded rows, so it might try to broadcast a side that is far too large.
+    return salted.join(groups.hint("merge"), [key, SALT]).drop(SALT)
 
 
 def sample_per_class(

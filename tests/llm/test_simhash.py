@@ -76,6 +76,6 @@ def test_an_empty_table_has_no_groups(spark):
 def test_a_huge_group_meets_its_summary_under_many_salts(spark):
     huge_then_pairs_then_singles = "CASE WHEN id < 2000 THEN 0 WHEN id < 2998 THEN id - id % 2 ELSE id END"
     rows = spark.range(3_000).withColumn("k", F.expr(huge_then_pairs_then_singles))
-    joined = with_group_summary(rows.hint("merge"), "k", ["id"], {"least": F.min("id")}, min_rows=2)
+    joined = with_group_summary(rows, "k", ["id"], {"least": F.min("id")}, min_rows=2)
     assert sorted(row["id"] for row in rows_of(joined) if row["least"] == row["k"]) == list(range(2_998))
     assert re.search(r"hashpartitioning\(k#\w+, _salt", plan_of(joined))
