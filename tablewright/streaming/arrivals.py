@@ -24,17 +24,21 @@ def replay(
 
     Spark never divides a file among batches. So that even a table of one file arrives in several, the
     first run cuts one file into pieces in the folder ``staging``. All other files, present or future, are
-    streamed where they lie. Both sources thus stay the same for the life of a checkpoint.
+    streamed where they lie. Both sources thus stay the same for the life of a checkpoint. Files are known by
+    their paths, so a table that is to grow has to be a folder from the start.
     """
     table, pieces = spark.read.load(path, "parquet", schema), filesystem.join(staging, "pieces")
-    record = filesystem.join(staging, "cut_file.json")
+    record, is_folder = filesystem.join(staging, "cut_file.json"), filesystem.is_folder(spark, path)
     if not filesystem.exists(spark, filesystem.join(staging, "_SUCCESS")):
-        filesystem.write_bytes(spark, record, json.dumps(_cut_one_file(table, pieces, n_batches)).encode())
+        noted = [*_cut_one_file(table, pieces, n_batches), is_folder]
+        filesystem.write_bytes(spark, record, json.dumps(noted).encode())
         filesystem.touch(spark, filesystem.join(staging, "_SUCCESS"))
-    cut_file, pieces_per_batch = json.loads(filesystem.read_bytes(spark, record))
+    cut_file, pieces_per_batch, was_folder = json.loads(filesystem.read_bytes(spark, record))
+    if is_folder != was_folder:
+        raise ValueError(f"{path} changed between file and folder, so rows already read would count again.")
     share = math.ceil(filesystem.size_of(spark, path) / n_batches)
     bytes_per_batch = max(1, min(share, MAX_BATCH_BYTES_PER_CORE * core_count(spark)))
-    if not filesystem.is_folder(spark, path):
+    if not is_folder:
         # A stream's source has to be a folder or a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     staged = spark.readStream.load(pieces, "parquet", table.schema, maxFilesPerTrigger=pieces_per_batch)

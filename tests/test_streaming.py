@@ -81,6 +81,17 @@ def test_a_single_file_is_replayed_in_several_batches(spark, awkward_dir, folder
     assert len(list(Path(folder).glob("out/checkpoints/clean/commits/[0-9]"))) == 3
 
 
+def test_a_file_that_became_a_folder_is_not_read_a_second_time(spark, awkward_dir, tmp_path):
+    rows, path = pq.read_table(table_path(awkward_dir, "specimens")), tmp_path / "table.parquet"
+    pq.write_table(rows, path)
+    replay(spark, str(path), str(tmp_path / "staging"))
+    moved = path.rename(tmp_path / "first.parquet")
+    path.mkdir()
+    moved.rename(path / moved.name)
+    with pytest.raises(ValueError, match="between file and folder"):
+        replay(spark, str(path), str(tmp_path / "staging"))
+
+
 def test_streamed_files_give_the_records_of_a_batch_load(spark, awkward_dir, folder):
     arriving = replay(spark, table_path(awkward_dir, "delimited_files"), f"{folder}/staging")
     job = IngestFiles(arriving, f"{folder}/out", StructType.fromDDL(ACCOUNT_FILE_COLUMNS))
