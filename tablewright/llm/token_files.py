@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,7 @@ from tablewright.sources.tables import OutputFolder
 MAGIC = int.from_bytes(b"TWDAC001", "little")
 TOKENS_PER_SHARD = 1 << 22
 MAX_TOKENIZER_FILE_BYTES = 64 << 20
-WORDS_PER_LIBRARY_CALL = 512
+WORDS_PER_LIBRARY_CALL = 64
 POSITIONS_PER_PAGE = 1 << 22
 
 
@@ -81,20 +82,19 @@ def _encodes_words_separately(definition: dict) -> bool:
 
 
 def _word_encoder(tokenizer: Tokenizer) -> BatchFunction:
-    """Encodes many words per library call, and tells their tokens apart by counting bytes."""
+    """Joins words into one library call where no token can span them, and parts the ids by their bytes."""
     sizes = {token_id: len(token) for token, token_id in tokenizer.get_vocab().items()}
     added = tokenizer.get_added_tokens_decoder()
     sizes |= {token_id: len(token.content.encode()) for token_id, token in added.items()}
     token_bytes = np.array([sizes.get(token_id, 0) for token_id in range(max(sizes) + 1)])
 
     def encode(words: pa.Array) -> pa.Array:
-        strings, parts = words.to_numpy(zero_copy_only=False).tolist(), []
-        for start in range(0, len(strings), WORDS_PER_LIBRARY_CALL):
-            some = strings[start : start + WORDS_PER_LIBRARY_CALL]
-            [encoding] = tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-            parts.append(np.array(encoding.ids, np.int32))
-        ids = np.concatenate(parts)
-        word_starts = offsets_of([len(word.encode()) for word in strings])
+        can_follow = pc.match_substring_regex(words, r"^ \pL").to_numpy(zero_copy_only=False)
+        firsts = np.flatnonzero(~can_follow | (np.arange(len(words)) % WORDS_PER_LIBRARY_CALL == 0))
+        phrases = pc.binary_join(from_ragged(words, np.append(firsts, len(words))), "").to_pylist()
+        encodings = (tokenizer.encode_batch_fast([phrase], add_special_tokens=False) for phrase in phrases)
+        ids = np.concatenate([np.array(encoding.ids, np.int32) for [encoding] in encodings])
+        word_starts = offsets_of(pc.binary_length(words).to_numpy())
         return from_ragged(ids, offsets_of(token_bytes[ids]).searchsorted(word_starts))
 
     return encode
