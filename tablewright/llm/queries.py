@@ -11,7 +11,8 @@ from tablewright.llm.line_dedup import drop_repeated_runs
 from tablewright.llm.main_text import extract_main_text
 from tablewright.llm.pii import KINDS, find_pii
 from tablewright.llm.simhash import SimHash
-from tablewright.llm.token_files import file_encoder, write_token_files
+from tablewright.llm.token_files import write_token_files
+from tablewright.llm.tokenizer_files import file_encoder
 from tablewright.llm.toxicity import fit_toxicity_model
 from tablewright.models.tokenizing import default_tokenizer_path
 from tablewright.runtime import scratch_folder, spread

@@ -10,8 +10,6 @@ Every task attempt names its shards anew, and only the attempts that Spark commi
 A lost executor thus leaves at worst a file that nothing refers to.
 """
 
-import json
-import os
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -19,18 +17,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tablewright.functions.batches import BatchFunction, bounded_slices, from_ragged, offsets_of, to_ragged
 from tablewright.functions.columns import column
 from tablewright.llm.addressable_codes import WORD, AddressableCodes, encode_addressable
 from tablewright.llm.texts import TEXTS_PER_CALL, text_of
-from tablewright.llm.word_cache import ENCODED_BYTES_PER_CALL, IDS_TYPE, WordCache
+from tablewright.llm.word_cache import ENCODED_BYTES_PER_CALL
 from tablewright.operators.lookups import join_lookup
 from tablewright.operators.ordering import RangeWindow
 from tablewright.runtime import materialize, task_count
@@ -39,67 +35,9 @@ from tablewright.sources.tables import OutputFolder
 
 MAGIC = int.from_bytes(b"TWDAC001", "little")
 TOKENS_PER_SHARD = 1 << 22
-MAX_TOKENIZER_FILE_BYTES = 64 << 20
-WORDS_PER_LIBRARY_CALL = 64
 POSITIONS_PER_PAGE = 1 << 22
 
 
-def file_encoder(spark: SparkSession, path: str) -> Callable[[], BatchFunction]:
-    """What makes, inside a task, a function that encodes texts by a ``tokenizers`` file, adding no tokens."""
-    definition = filesystem.read_bytes(spark, path, MAX_TOKENIZER_FILE_BYTES).decode()
-    by_words = _encodes_words_separately(json.loads(definition))
-
-    def load() -> BatchFunction:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(texts: pa.Array) -> pa.Array:
-            encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-            return pa.array([np.array(each.ids, np.int32) for each in encodings], IDS_TYPE)
-
-        return WordCache(_word_encoder(tokenizer)) if by_words else encode
-
-    return load
-
-
-def _encodes_words_separately(definition: dict) -> bool:
-    """Whether a tokenizer is plain byte-level BPE, whose tokens spell a text out piece by piece."""
-    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
-    return (
-        not definition.get("normalizer")
-        and (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
-        and splitter.get("use_regex", True)
-        and model.get("type") == "BPE"
-        and sum(len(token) == 1 for token in model["vocab"]) >= 256
-        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
-            for token in definition.get("added_tokens", ())
-        )
-    )
-
-
-def _word_encoder(tokenizer: Tokenizer) -> BatchFunction:
-    """Joins words into one library call where no token can span them, and parts the ids by their bytes."""
-    sizes = {token_id: len(token) for token, token_id in tokenizer.get_vocab().items()}
-    added = tokenizer.get_added_tokens_decoder()
-    sizes |= {token_id: len(token.content.encode()) for token_id, token in added.items()}
-    token_bytes = np.array([sizes.get(token_id, 0) for token_id in range(max(sizes) + 1)])
-
-    def encode(words: pa.Array) -> pa.Array:
-        can_follow = pc.match_substring_regex(words, r"^ \pL").to_numpy(zero_copy_only=False)
-        firsts = np.flatnonzero(~can_follow | (np.arange(len(words)) % WORDS_PER_LIBRARY_CALL == 0))
-        phrases = pc.binary_join(from_ragged(words, np.append(firsts, len(words))), "").to_pylist()
-        encodings = (tokenizer.encode_batch_fast([phrase], add_special_tokens=False) for phrase in phrases)
-        ids = np.concatenate([np.array(encoding.ids, np.int32) for [encoding] in encodings])
-        word_starts = offsets_of(pc.binary_length(words).to_numpy())
-        return from_ragged(ids, offsets_of(token_bytes[ids]).searchsorted(word_starts))
-
-    return encode
-
-
 class Shard(NamedTuple):
     """One open file: its documents' ids, where their tokens start followed by the total, and the tokens."""
 

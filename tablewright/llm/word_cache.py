@@ -9,6 +9,7 @@ from tablewright.functions.batches import BatchFunction, from_ragged, to_ragged
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes with which a white-space character can begin in UTF-8.
 WHITE_SPACE_LEAD_BYTES = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
+LOWER_CASE_BIT = 0x20
 IDS_TYPE = pa.list_(pa.int32())
 MAX_CACHED_BYTES = 24 << 20
 ENCODED_BYTES_PER_CALL = 6 << 20
@@ -17,8 +18,9 @@ ENCODED_BYTES_PER_CALL = 6 << 20
 class WordCache:
     """Turns a function that encodes words into one that encodes texts, and remembers its results.
 
-    Texts are cut before each space that is followed by something other than white space. No piece of
-    ``SPLIT_PATTERN`` reaches across such a cut, so the ids equal those of the whole text.
+    Texts are cut before a space and around a line break where these end a run of white space, and where
+    ASCII letters give way to other ASCII characters. No piece of ``SPLIT_PATTERN`` reaches across such a cut,
+    so the ids equal those of the whole text.
     """
 
     def __init__(self, encode_words: BatchFunction):
@@ -51,8 +53,11 @@ def _cut_into_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     content = byte_buffer[offsets[0] : offsets[-1]]
     data, offsets = np.frombuffer(content, np.uint8), offsets - offsets[0]
     is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces] = ~np.isin(np.arange(256), list(WHITE_SPACE_LEAD_BYTES))[data[spaces + 1]]
+    is_letter = (data | LOWER_CASE_BIT) - ord("a") < 26
+    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    gaps = gaps[~np.isin(np.arange(256), list(WHITE_SPACE_LEAD_BYTES))[data[gaps + 1]]]
+    is_cut[gaps] = is_cut[gaps[data[gaps] == ord("\n")] + 1] = True
     is_cut[offsets[offsets > 0] - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)

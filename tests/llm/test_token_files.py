@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from tablewright.llm import queries
 from tablewright.llm.addressable_codes import AddressableCodes, best_widths, encode_addressable
-from tablewright.llm.token_files import Shard, TokenFiles, file_encoder, write_token_files
+from tablewright.llm.token_files import Shard, TokenFiles, write_token_files
+from tablewright.llm.tokenizer_files import file_encoder
 from tests.llm.samples import ODD_TEXTS, documents, with_clashes
 from tests.support import assert_rows, rows_of, stored_rows, table
 
@@ -74,6 +75,16 @@ def test_any_tokenizer_file_gives_the_ids_of_the_library(spark, name):
     assert encode(pa.array(texts)).to_pylist() == list(map(library(name), texts))
 
 
+def test_no_cut_between_words_and_no_separator_changes_an_id(encoder):
+    chance, expected, encode = np.random.default_rng(1), library(), encoder()
+    parts = [*" \n\n\t\r\x01\x85\u2003.,'@[`{azAZ09éāÿ×яλب語", "\u0301", "'ll", "'re", " of", "<|endoftext|>"]
+    for n_texts in (1, 2, 5_000, 5_000):
+        texts = ["".join(chance.choice(parts, chance.integers(14))) for _ in range(n_texts)]
+        assert encode(pa.array(texts)).to_pylist() == list(map(expected, texts))
+    for texts in ([f" a{chr(code)}b {chr(code)}" for code in range(0x600)], ["a\n\n<|endoftext|>"], [""]):
+        assert encode(pa.array(texts)).to_pylist() == list(map(expected, texts))
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.integers(0, 2_000), st.integers(0, 32), st.integers(0, 99))
 def test_codes_give_back_each_value_alone_and_all_together(n_values, n_bits, seed):
