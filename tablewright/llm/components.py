@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.grouping import with_group_summary
 from tablewright.runtime import materialize
 
 
@@ -26,31 +27,31 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of nodes. The graph is rewired into stars by alternating two steps (Kiveris
     et al., 2014), which takes a number of passes that is polylogarithmic in a component's size. Each pass
     is stored, never adds links, and learns of a node's neighbours only their minimum, which is combined
-    before the shuffle. Adaptive execution splits the join partition of a very popular root.
+    before the shuffle and joined back under a salt, so no task gets all the links of a popular node.
     """
     ends = links.toDF("left", "right").where("left != right")
     edges = ends.selectExpr("greatest(left, right) AS node", "least(left, right) AS root")
     edges = materialize(edges.distinct())
     while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Move the lower end of each edge to that end's least neighbour."""
-    lower = _least_neighbours(edges).toDF("root", "least")
-    return edges.join(lower, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    """Move the lower end of each edge to that end's least neighbour, if it has a lower one."""
+    both_ways = edges.selectExpr("stack(2, node, root, root, node) AS (node, other)")
+    upward = _with_least(both_ways, "other").where("other > node")
+    return upward.selectExpr("other AS node", "least(node, least) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and its other lower neighbours, to its least neighbour."""
-    lower = _least_neighbours(edges)
-    others = edges.join(lower, "node").where("root != least").select("root", "least")
-    return lower.union(others).toDF("node", "root").distinct()
+    moved = _with_least(edges, "root").selectExpr("IF(root = least, node, root) AS node", "least AS root")
+    return moved.distinct()
+
+
+def _with_least(edges: DataFrame, neighbour: str) -> DataFrame:
+    return with_group_summary(edges, "node", [neighbour], {"least": F.min(neighbour)})
 
 
 def _forms_stars(edges: DataFrame) -> bool:

@@ -7,10 +7,11 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tablewright.llm import queries
+from tablewright.llm import components, queries
 from tablewright.llm.components import connected_components
 from tablewright.llm.grouping import with_group_summary
 from tablewright.llm.simhash import SimHash
+from tablewright.runtime import materialize
 from tests.llm.samples import ODD_TEXTS, documents, prose, rows_with_clashes_kept, with_clashes
 from tests.support import assert_rows, plan_of, rows_of, stored_rows, table
 
@@ -73,6 +74,15 @@ def test_an_empty_table_has_no_groups(spark):
     assert_rows(SimHash().deduplicate(documents(spark, [])), [])
 
 
+def test_the_links_of_a_hub_are_only_joined_under_a_salt(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(components, "materialize", lambda df: plans.append(plan_of(df)) or materialize(df))
+    spokes = spark.range(3_000).selectExpr("id", "1500L AS hub")
+    assert_rows(connected_components(spokes), [(node, 0) for node in range(1, 3_000)])
+    joins = re.findall(r"Join \[.*?\]", "".join(plans))
+    assert joins and all("_salt" in keys for keys in joins)
+
+
 def test_a_huge_group_meets_its_summary_under_many_salts(spark):
     huge_then_pairs_then_singles = "CASE WHEN id < 2000 THEN 0 WHEN id < 2998 THEN id - id % 2 ELSE id END"
     rows = spark.range(3_000).withColumn("k", F.expr(huge_then_pairs_then_singles))
