@@ -26,7 +26,7 @@ from tablewright.functions.batches import BatchFunction, bounded_slices, from_ra
 from tablewright.functions.columns import column
 from tablewright.llm.addressable_codes import WORD, AddressableCodes, encode_addressable
 from tablewright.llm.texts import TEXTS_PER_CALL, text_of
-from tablewright.llm.word_cache import ENCODED_BYTES_PER_CALL
+from tablewright.llm.word_cache import ENCODED_BYTES_PER_CALL, once_per_worker
 from tablewright.operators.lookups import join_lookup
 from tablewright.operators.ordering import RangeWindow
 from tablewright.runtime import materialize, task_count
@@ -167,12 +167,11 @@ def write_token_files(
     spark = df.sparkSession
     output = OutputFolder.claim(spark, folder)
     shard_folder = filesystem.qualified(spark, output.path("shards"))
+    encoder = once_per_worker(spark, load_encoder)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = None
         for batch in bounded_slices(batches, TEXTS_PER_CALL, ENCODED_BYTES_PER_CALL):
-            encode = encode or load_encoder()
-            ids, offsets = to_ragged(encode(batch["text"]))
+            ids, offsets = to_ragged(encoder()(batch["text"]))
             if end_id is not None:
                 ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": from_ragged(ids, offsets)})

@@ -1,7 +1,10 @@
-"""Encoding each distinct word of a corpus once per task instead of once per occurrence."""
+"""Encoding each distinct word of a corpus once per worker instead of once per occurrence."""
+
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from tablewright.functions.batches import BatchFunction, from_ragged, to_ragged
 
@@ -33,9 +36,9 @@ class WordCache:
         words, first_words = _cut_into_words(texts.cast(pa.string()))
         n_known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        if len(self._words) > n_known:
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[n_known:])])
+        if len(numbered.dictionary) > n_known:
+            new_ids = self._encode_words(numbered.dictionary[n_known:])
+            self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
         ids, word_starts = to_ragged(self._ids.take(numbered.indices[n_known:]))
         return from_ragged(ids, word_starts[first_words])
 
@@ -46,6 +49,21 @@ class WordCache:
             self._words, self._ids = self._words[:half], self._ids[:half]
 
 
+def once_per_worker(spark: SparkSession, load: Callable[[], BatchFunction]) -> Callable[[], BatchFunction]:
+    """Let the tasks that a Python worker runs in a row share one encoder, with the words that it knows.
+
+    A worker keeps its copy of a broadcast value until it is given a task that has no use for it.
+    """
+    loaded = spark.sparkContext.broadcast([])
+
+    def load_once() -> BatchFunction:
+        if not loaded.value:
+            loaded.value.append(load())
+        return loaded.value[0]
+
+    return load_once
+
+
 def _cut_into_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """The words as a view of the texts' bytes, and the number of each text's first word, then their total."""
     _, offset_buffer, byte_buffer = texts.buffers()

@@ -1,4 +1,5 @@
 import os
+import secrets
 import zlib
 from itertools import accumulate, chain
 from pathlib import Path
@@ -14,6 +15,7 @@ from tablewright.llm import queries
 from tablewright.llm.addressable_codes import AddressableCodes, best_widths, encode_addressable
 from tablewright.llm.token_files import Shard, TokenFiles, write_token_files
 from tablewright.llm.tokenizer_files import file_encoder
+from tablewright.runtime import core_count, with_settings
 from tests.llm.samples import ODD_TEXTS, documents, with_clashes
 from tests.support import assert_rows, rows_of, stored_rows, table
 
@@ -62,6 +64,21 @@ def test_files_of_failed_attempts_and_earlier_runs_are_ignored(spark, folder, en
         Shard.open(broken.as_uri())
 
 
+def test_the_tasks_of_a_worker_share_one_encoder(spark, folder):
+    def load():
+        own_id = secrets.randbits(31)
+        return lambda texts: pa.array([[own_id]] * len(texts), pa.list_(pa.int32()))
+
+    n_tasks = 12 * core_count(spark)
+    many_tasks = {
+        "spark.sql.shuffle.partitions": str(n_tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with with_settings(spark, many_tasks):
+        files = write_token_files(documents(spark, ["text"] * n_tasks), folder, load)
+    assert len({row["ids"] for row in rows_of(files.documents())}) < files.manifest().count()
+
+
 def test_an_empty_table_gives_no_shards(spark, folder, encoder):
     assert_rows(write_token_files(documents(spark, []), folder, encoder).documents(), [])
 
