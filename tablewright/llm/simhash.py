@@ -75,9 +75,9 @@ class SimHash:
         """Keep exactly one row of each group, one with the least id, with all its columns."""
         key = unused_name(df, "_key")
         later = materialize(self._members(df, id_col, text_col).where("key != first").select("key").toDF(key))
-        # Repeats of a row collapse before the shuffle, which the join then reuses.
-        distinct = df.withColumn(key, document_key(id_col, text_col)).dropDuplicates([key])
-        return distinct.join(later, key, "left_anti").drop(key)
+        # Repeats of a row collapse before the shuffle. The join reuses it only if its keys have one type.
+        keyed = df.withColumn(key, document_key(id_col, text_col).cast(later.schema[key].dataType))
+        return keyed.dropDuplicates([key]).join(later, key, "left_anti").drop(key)
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Links that connect exactly what the close pairs of a stored table of distinct fingerprints do.

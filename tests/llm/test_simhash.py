@@ -11,7 +11,7 @@ from tablewright.llm import components, queries
 from tablewright.llm.components import connected_components
 from tablewright.llm.grouping import with_group_summary
 from tablewright.llm.simhash import SimHash
-from tablewright.runtime import materialize
+from tablewright.runtime import materialize, with_settings
 from tests.llm.samples import ODD_TEXTS, documents, prose, rows_with_clashes_kept, with_clashes
 from tests.support import assert_rows, plan_of, rows_of, stored_rows, table
 
@@ -83,6 +83,14 @@ def test_the_links_of_a_hub_are_only_joined_under_a_salt(spark, monkeypatch):
     assert joins and all("_salt" in keys for keys in joins)
 
 
+def test_texts_are_shuffled_once_even_if_nothing_is_broadcast(spark):
+    given = documents(spark, ["one row, many times"] * 50 + ["another row"], [7] * 50 + [8])
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = SimHash().deduplicate(given)
+        assert plan_of(kept).count("Exchange hashpartitioning") == len(["texts", "dropped keys"])
+        assert_rows(kept, [(7, "one row, many times"), (8, "another row")])
+
+
 def test_a_huge_group_meets_its_summary_under_many_salts(spark):
     huge_then_pairs_then_singles = "CASE WHEN id < 2000 THEN 0 WHEN id < 2998 THEN id - id % 2 ELSE id END"
     rows = spark.range(3_000).withColumn("k", F.expr(huge_then_pairs_then_singles))
