@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -23,19 +24,27 @@ UNSEEN_TAGS = frozenset(
 )
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = frozenset("blockquote p pre".split())
-CLOSED_BY_NEXT_OF_KIND = frozenset("a dd dt li td th".split())
+# The parts of lists and tables need no end tag: each start tag here ends the open parts listed with it.
+IMPLIED_ENDS = {
+    "li": ("li",),
+    **dict.fromkeys(("dd", "dt"), ("dd", "dt")),
+    **dict.fromkeys(("td", "th"), ("td", "th")),
+    "tr": ("td", "th", "tr"),
+    **dict.fromkeys(("tbody", "tfoot", "thead"), ("td", "th", "tr", "tbody", "tfoot", "thead")),
+}
+SCOPE_TAGS = frozenset("dl menu ol table ul".split()).union(IMPLIED_ENDS, UNSEEN_TAGS)
 # Elements, and words in classes, ids and roles, by which authors mark the article and the page's furniture.
 ARTICLE_TAGS = frozenset("article main".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS.union(
+    "alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup related replies reply share sidebar social subscribe widget".split()
 )
-# Classes such as "has-sidebar" and "tag-social" say something about an element, not what it is.
-QUALIFIER = re.compile(r"(?<!\S)(?:(?:category|has|no|tag|with)[-_]|\S*?layout)\S*")
+# Classes such as "has-sidebar" and "comments-open" say something about an element, not what it is.
+QUALIFIER = re.compile(r"(?<!\S)(?:(?:category|has|no|tag|with)[-_]|comments-(?:open|closed)|\S*?layout)\S*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits, and no character has even eight.
 OVERLONG_CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -46,6 +55,7 @@ class Context(NamedTuple):
 
     tag: str = ""
     block_tag: str = ""
+    scope_tag: str = ""
     is_unseen: bool = False
     in_link: bool = False
     in_article: bool = False
@@ -78,11 +88,14 @@ class BlockReader(HTMLParser):
         self._parts, self._n_linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in CLOSED_BY_NEXT_OF_KIND and tag in (self._open[-1].tag, self._open[-1].block_tag):
+        if tag == self._open[-1].tag == "a":
             self._close(tag)
-        if tag in BLOCK_TAGS and not self._open[-1].is_unseen:
+        while self._open[-1].scope_tag in IMPLIED_ENDS.get(tag, ()):
+            self._close(self._open[-1].scope_tag)
+        outer = self._open[-1]
+        if tag in BLOCK_TAGS and not outer.is_unseen:
             self.end_block()
-        if tag in BLOCK_TAGS and self._open[-1].block_tag == "p" and self._open[-1].tag not in UNSEEN_TAGS:
+        if tag in BLOCK_TAGS and outer.block_tag == "p" and outer.scope_tag not in UNSEEN_TAGS:
             self._close("p")
         if tag == "br":
             self.handle_data(" ")
@@ -91,6 +104,9 @@ class BlockReader(HTMLParser):
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        """Browsers supply the start of a stray ``</p>`` or ``</br>``, and ignore other stray end tags."""
+        if tag in ("br", "p") and not self._n_open[tag]:
+            self.handle_starttag(tag, [])
         if self._n_open[tag]:
             self._close(tag)
 
@@ -106,7 +122,8 @@ class BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if words := "".join(self._parts).split():
-            text, (_, tag, _, _, *place) = " ".join(words), self._open[-1]
+            text, context = " ".join(words), self._open[-1]
+            tag, place = context.block_tag, (context.in_article, context.in_furniture)
             link_density = self._n_linked / (len(text) - len(words) + 1)
             kinds = tag in PROSE_TAGS, tag in HEADING_TAGS, tag == "h1"
             self.blocks.append(Block(text, len(words), link_density, *kinds, *place))
@@ -126,18 +143,24 @@ def _enter(outer: Context, tag: str, attributes: dict[str, str | None]) -> Conte
     is_hidden = "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
     is_unseen = outer.is_unseen or tag in UNSEEN_TAGS or is_hidden
     in_link = outer.in_link or (tag == "a" and "href" in attributes)
-    if tag not in BLOCK_TAGS or tag in ("html", "body"):
-        return Context(tag, outer.block_tag, is_unseen, in_link, outer.in_article, outer.in_furniture)
-    words = _naming_words(attributes) if attributes else frozenset()
+    scope_tag, place = tag if tag in SCOPE_TAGS else outer.scope_tag, (outer.in_article, outer.in_furniture)
+    if tag in ("html", "body"):
+        return Context(tag, outer.block_tag, scope_tag, is_unseen, in_link, *place)
+    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
+    words = _naming_words(names)
+    if tag not in BLOCK_TAGS:
+        # These have no block of their own for the tree to drop, so their text is passed over here.
+        is_inset = bool(words & ADVERT_WORDS or ("-" in tag and _naming_words(tag) & FURNITURE_WORDS))
+        return Context(tag, outer.block_tag, scope_tag, is_unseen or is_inset, in_link, *place)
     is_furniture = tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS)
-    in_furniture = (outer.in_furniture or is_furniture) and tag != "main"
+    in_furniture = (outer.in_furniture or is_furniture) and "main" not in (tag, attributes.get("role"))
     is_article = (tag in ARTICLE_TAGS or bool(words & ARTICLE_WORDS)) and not in_furniture
-    return Context(tag, tag, is_unseen, in_link, outer.in_article or is_article, in_furniture)
+    return Context(tag, tag, scope_tag, is_unseen, in_link, outer.in_article or is_article, in_furniture)
 
 
-def _naming_words(attributes: dict[str, str | None]) -> frozenset[str]:
-    names = QUALIFIER.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
-    return frozenset(word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names))
+@lru_cache
+def _naming_words(names: str) -> frozenset[str]:
+    return frozenset(word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", QUALIFIER.sub("", names)))
 
 
 def read_blocks(html: str) -> list[Block]:

@@ -67,6 +67,27 @@ def test_whole_broken_and_missing_pages(spark, tree):
     assert_rows(extract_main_text(pages.limit(0), tree=tree), [])
 
 
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        ('<table><tr class="ad"><td>Buy<tr><th>Tide<td>High</table>', ["Tide", "High"]),
+        ('<table><thead class="ad"><tr><td>Buy<tbody><tr><td>Tide</table>', ["Tide"]),
+        ('<dl><dt class="ad">Buy<dd>Tide</dl>', ["Tide"]),
+        ('<ul><li class="ad"><p>Buy<ul><li>Boats<li>Boots</ul><li><p>Tide</ul>', ["Tide"]),
+        ('<p>High <span class="sponsored">Buy</span> tide', ["High tide"]),
+        ('<pre>x = 1 <span class="comment"># metres</span></pre>', ["x = 1 # metres"]),
+        ("<cookie-banner><p>Accept</p></cookie-banner><p>At <local-time>six</local-time>", ["At six"]),
+        ("<p>High <button><b><div>Share</div></b> it</button> tide", ["High tide"]),
+        ('<form><nav>Home</nav><div role="main"><p>Tide</div></form>', ["Tide"]),
+        ('<article class="post comments-open"><p>Tide', ["Tide"]),
+        ('<body class="ads"><p>Tide', ["Tide"]),
+        ("<div>Low</p>High</br>tide</div>", ["Low", "High tide"]),
+    ],
+)
+def test_furniture_takes_in_all_of_its_own_text_and_no_other(page, expected):
+    assert [block.text for block in read_blocks(page) if not block.in_furniture] == expected
+
+
 def test_blocks_count_their_words_and_links():
     [block] = read_blocks("<p>one <a href=/>two</a> six <a name=x>ten</a></p>")
     assert block[:3] == ("one two six ten", 4, 0.25)
