@@ -1,5 +1,6 @@
 """Undoing the disguises of addresses and numbers, while remembering where each character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -14,7 +15,9 @@ LOOKALIKES = str.maketrans(
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 DIGIT_WORD = f"(?:{'|'.join(DIGIT_WORDS)})"
 LETTER = r"[a-z\xc0-\xff]"
-OPEN, CLOSE = r" ?[\[({<] ?", r" ?[\])}>] ?"
+REPEAT_WORDS = {"double": 2, "triple": 3}
+OPEN, CLOSE = r" {0,3}[\[({<] {0,3}", r" {0,3}[\])}>] {0,3}"
+CHARACTER_REFERENCE = r"&#?[A-Za-z0-9]{2,10};"
 # An accented Latin letter is never a disguise, and is too common to look at one by one.
 UNUSUAL_CHARACTER = r"[^\x00-\x7f\xc0-\xff]"
 IGNORE_CASE = re.IGNORECASE | re.ASCII
@@ -71,9 +74,9 @@ def _origin(position: int, edits: list[Edit]) -> tuple[int, int]:
 
 
 def _plain_character(match: re.Match) -> str:
-    """Invisible characters go. Digits of any script, wide or styled forms and lookalikes become ASCII."""
+    """Marks and invisible characters go. Any script's digits, styled forms and lookalikes become ASCII."""
     character = match[0]
-    if unicodedata.category(character) == "Cf":
+    if unicodedata.category(character) in ("Cf", "Me", "Mn"):
         return ""
     if character.isdecimal():
         return str(int(character))
@@ -87,14 +90,25 @@ def _symbol(symbol: str, spellings: str, before: str = "", after: str = "") -> T
     return Transducer(pattern, lambda _: symbol, f"(?i){before}(?:{spellings})(?:{after})")
 
 
+REFERENCES = Transducer(re.compile(CHARACTER_REFERENCE), lambda match: html.unescape(match[0]), "&")
 HOMOGLYPHS = Transducer(re.compile(UNUSUAL_CHARACTER), _plain_character, UNUSUAL_CHARACTER)
 SPELLED_DIGITS = Transducer(
     re.compile(rf"(?<!{LETTER})({DIGIT_WORD})(?!{LETTER})(?:(?:, |[ -])(?={DIGIT_WORD}\b))?", IGNORE_CASE),
     lambda match: str(DIGIT_WORDS.index(match[1].lower())),
     rf"(?i)(?:^|[^a-z]){DIGIT_WORD}(?:[^a-z]|$)",
 )
-MARKED_DOT = rf"{OPEN}(?:dot|\.){CLOSE}| dot |_dot_|&#0*46;"
-MARKED_AT = rf"{OPEN}(?:at|@){CLOSE}| @ |_at_|&#0*64;|%40"
+REPEATED_DIGITS = Transducer(
+    re.compile(rf"\b({'|'.join(REPEAT_WORDS)}) ([0-9])", IGNORE_CASE),
+    lambda match: match[2] * REPEAT_WORDS[match[1].lower()],
+    f"(?i)(?:{'|'.join(REPEAT_WORDS)}) [0-9]",
+)
+SPOKEN_ZEROS = Transducer(
+    re.compile("(?<=[0-9])(?: oh)+ (?=[0-9])", IGNORE_CASE),
+    lambda match: "0" * len(match[0].split()),
+    "(?i)[0-9] oh ",
+)
+MARKED_DOT = rf"{OPEN}(?:dot|\.){CLOSE}| dot |_dot_"
+MARKED_AT = rf"{OPEN}(?:at|@){CLOSE}| ?@ |_at_|%40"
 # A bare "at" is an ordinary word. It is a disguise only before a disguised dot, or after a word that holds
 # a digit, dot or underscore: "look at example.com" stays as it is.
 AT_BEFORE_DISGUISED_DOT = _symbol("@", " at ", "[a-z0-9]", rf"[a-z0-9.-]*[a-z0-9](?:{MARKED_DOT})[a-z0-9]")
@@ -104,14 +118,19 @@ AT_AFTER_MAILBOX = Transducer(
     r"(?i) at [a-z0-9-]+\.[a-z]",
 )
 TRANSDUCERS = (
+    REFERENCES,
     HOMOGLYPHS,
     SPELLED_DIGITS,
+    REPEATED_DIGITS,
+    SPOKEN_ZEROS,
     _symbol("+", r"\bplus ?", after="[0-9]"),
-    _symbol("-", " (?:dash|hyphen) ", "[0-9]", "[0-9]"),
+    _symbol("-", " (?:dash|hyphen) |—", "[0-9]", "[0-9]"),
+    _symbol(".", " point ", "[0-9]", "[0-9]"),
     _symbol("@", MARKED_AT, "[a-z0-9]", "[a-z0-9]"),
     AT_BEFORE_DISGUISED_DOT,
     _symbol(".", MARKED_DOT, "[a-z0-9]", "[a-z0-9]"),
     AT_AFTER_MAILBOX,
+    _symbol(".", r" \. ", "[a-z0-9]", r"(?:com|edu|gov|net|org)\b"),
 )
 
 

@@ -27,16 +27,24 @@ DISGUISED = [
     ("email", "jo＠example．com"),
     ("email", "j\u200bо@ехample.com"),
     ("email", "jo&#64;example.com"),
+    ("email", "j&#111;&#x40;example&period;com"),
+    ("email", "jo  [at]  example  [dot]  com"),
+    ("email", "jo (at) example . com"),
+    ("email", "jo@ example.com"),
+    ("email", "j\u0337o@example.com"),
     ("ip", "192[.]0[.]2[.]1"),
+    ("ip", "192 point 0 point 2 point 1"),
     ("ip", "one nine two dot zero dot two dot 17"),
     ("ip", "१९२.०.२.१"),
     ("card", "four one one one 1111 1111 one-one-one-ONE"),
     ("card", "４１１１–１１１１–１１１１–１１１１"),
+    ("card", "4111—1111—1111—1111"),
+    ("phone", "+1 triple five oh one oh oh one double nine"),
     ("phone", "plus one five five five zero one zero zero one nine nine"),
     ("phone", "+1 555 dash 010 dash 0199"),
 ]
 FRAGMENTS = [*"@.+- (a_0125é４\u200b", "255", "256", "4111111111111111", "1.1"]
-FRAGMENTS += [" at ", " dot ", "one", "[at]", "plus"]
+FRAGMENTS += [" at ", " dot ", "one", "[at]", "plus", " oh", "double ", " point ", "&#64;", "&#1;", "com"]
 MIXTURES = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=20)
 
 
@@ -85,6 +93,7 @@ def test_a_disguise_is_traced_to_its_own_characters(kind, disguise):
 
 def test_ordinary_prose_is_left_alone():
     texts = ["Look at example.com", "Meet at noon. One or two, three at most.", "5 @ 3.20", "Привет, мир."]
+    texts += ["Follow @example.com", "Look at this . Net gains", "Won 2 oh 1, by 3 point 5", "&#xD800;"]
     assert spans_of(pa.array(texts)) == [[]] * len(texts)
 
 
