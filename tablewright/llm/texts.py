@@ -4,6 +4,7 @@ import unicodedata
 from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,3 +66,17 @@ def folded_characters(texts: Sequence[str], categories: str) -> tuple[np.ndarray
 
 def as_string(codes: np.ndarray) -> str:
     return str(codes.data, "utf-32-le")
+
+
+def to_utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A view of the bytes of all texts end to end, and where each text starts, followed by their total."""
+    texts = texts.cast(pa.large_binary())
+    _, offset_buffer, content = texts.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def from_utf8(data: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
+    """The texts that start at ``offsets`` in valid UTF-8, without copying it."""
+    starts = pa.array(offsets, pa.int32())
+    return pa.StringArray.from_buffers(len(starts) - 1, starts.buffers()[1], pa.py_buffer(data))
