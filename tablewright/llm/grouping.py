@@ -1,9 +1,13 @@
 """Working with groups of which one may hold most of the rows."""
 
-from collections.abc import Mapping, Sequence
+import hashlib
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched, groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablewright.functions.columns import column
 from tablewright.llm.texts import text_of
@@ -13,6 +17,8 @@ SALT = "_salt"
 MIN_SALTS = 256
 MAX_CLASSES = 1_000
 DRAW_RANGE = 1 << 40
+ID_BLOCK_BITS = 12
+DIGESTS_PER_BATCH = 10_000
 
 
 def with_group_summary(
@@ -37,6 +43,33 @@ def with_group_summary(
     return salted.join(groups.hint("merge"), [key, SALT]).drop(SALT)
 
 
+def digest_ids(rows: DataFrame, keys: Sequence[str], id_col: str, out: str) -> DataFrame:
+    """Per group, the SHA-256 in hexadecimal of its distinct integer ids, ascending and joined by commas.
+
+    Ids are sorted and spelled in blocks of neighbouring values, by many tasks. Only the hashing itself cannot
+    be shared: a group's blocks stream through it in order, and are never held together.
+    """
+    spelled = F.array_join(F.sort_array(F.collect_set(id_col)).cast("array<string>"), ",").cast("binary")
+    blocks = rows.groupBy(*keys, F.shiftright(id_col, ID_BLOCK_BITS).alias("_block")).agg(spelled.alias(out))
+    ordered = blocks.repartition(*keys).sortWithinPartitions(*keys, "_block").drop("_block")
+    schema = ordered.withColumn(out, F.lit("")).schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        parts = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for key, group in groupby(parts, key=lambda part: part[:-1]):
+            digest = hashlib.sha256(next(group)[-1])
+            for part in group:
+                digest.update(b"," + part[-1])
+            yield *key, digest.hexdigest()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(digests(batches), DIGESTS_PER_BATCH):
+            yield pa.record_batch(list(zip(*some, strict=True)), arrow_schema)
+
+    return ordered.mapInArrow(run, schema)
+
+
 def sample_per_class(
     df: DataFrame, text_col: str, label_col: str, max_rows: int, max_chars: int
 ) -> DataFrame:
