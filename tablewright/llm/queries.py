@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.bpe import MergeRanks, bpe_decode, bpe_encode
 from tablewright.llm.decontamination import Decontaminator
+from tablewright.llm.fill_in_middle import FillInMiddle
+from tablewright.llm.grouping import digest_ids
 from tablewright.llm.kd_search import KDIndex, quantize
 from tablewright.llm.language import fit_language_model
 from tablewright.llm.line_dedup import drop_repeated_runs
 from tablewright.llm.main_text import extract_main_text
+from tablewright.llm.piece_model import PieceModel
 from tablewright.llm.pii import KINDS, find_pii
+from tablewright.llm.prefix_trie import PrefixTrie
+from tablewright.llm.sentence_pieces import piece_decode, piece_encode
 from tablewright.llm.simhash import SimHash
+from tablewright.llm.texts import text_of
 from tablewright.llm.token_files import write_token_files
 from tablewright.llm.tokenizer_files import file_encoder
 from tablewright.llm.toxicity import fit_toxicity_model
@@ -19,7 +25,7 @@ from tablewright.runtime import scratch_folder, spread
 from tablewright.sources import filesystem
 from tablewright.sources.tables import read_table
 
-RANK_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
+RANK_FILE, TOKENIZER_FILE, PIECE_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 VECTOR_SCALE, QUERY_EVERY, N_NEIGHBOURS = 256, 50, 5
 TOXIC_FROM = 0.5
@@ -36,12 +42,7 @@ def encode_and_decode_documents(
 ) -> DataFrame:
     """Count each document's BPE tokens, with digests of its ids and of the bytes that they decode to."""
     ranks = MergeRanks.read(spark, tokenizer_path(RANK_FILE, tokenizer_dir))
-    return bpe_decode(bpe_encode(_texts(spark, data_dir), ranks), ranks).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return _round_trip_report(bpe_decode(bpe_encode(_texts(spark, data_dir), ranks), ranks))
 
 
 def store_and_reread_tokens(
@@ -136,6 +137,46 @@ def score_toxicity(spark: SparkSession, data_dir: str, labels_per_class: int = L
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def rearrange_for_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle form and cuts, with digests of its output and restored text."""
+    infilling = FillInMiddle()
+    return infilling.restore(infilling.transform(_texts(spark, data_dir))).select(
+        "doc_id",
+        F.length(text_of("text")).cast("long").alias("n"),
+        *("form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def encode_and_decode_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Count each document's SentencePiece ids, the end id included, with digests of ids and text."""
+    model = PieceModel.read(spark, tokenizer_path(PIECE_FILE, tokenizer_dir))
+    return _round_trip_report(piece_decode(piece_encode(_texts(spark, data_dir), model, add_end=True), model))
+
+
+def describe_shared_prefixes(turns: DataFrame, more_ids: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' prefix trie, each with a digest of the ids of those that end there."""
+    trie, node = PrefixTrie.build(turns, more_ids=more_ids), ["conv_id", "depth"]
+    ends = digest_ids(trie.ends, ["node_conv_id", "depth"], "conv_id", "ends").toDF(*node, "ends")
+    return trie.nodes.join(ends.hint("merge"), node, "left").select(
+        *node,
+        *("parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"),
+        F.coalesce("ends", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def _round_trip_report(decoded: DataFrame) -> DataFrame:
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
