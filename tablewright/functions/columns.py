@@ -80,6 +80,12 @@ def columns(names: Iterable[str]) -> list[Column]:
     return [column(name) for name in names]
 
 
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """The list of those names whose condition holds."""
+    listed = F.array(*(F.when(holds, name) for name, holds in conditions.items()))
+    return F.array_compact(listed.cast("array<string>"))
+
+
 def kind_of(data_type: T.DataType) -> str:
     """One of integer, float, decimal, boolean and text, or else Spark's name for the type."""
     kinds = (kind for kind, types in TYPES_BY_KIND.items() if isinstance(data_type, types))

@@ -85,6 +85,12 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return filesystem.join(shared_root(spark), "tablewright", f"{name}-{uuid.uuid4().hex}")
 
 
+def remove_on_exit(spark: SparkSession, folder: str) -> None:
+    """Have a ``scratch_folder`` that this application has just created removed when the application ends."""
+    hadoop, path = filesystem.locate(spark, folder)
+    hadoop.deleteOnExit(path)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a table once for several readers of whole rows, in a form that outlives any executor."""
     shared_root(df.sparkSession)
@@ -99,8 +105,7 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = scratch_folder(spark, "step")
     df.write.parquet(folder)
-    hadoop, path = filesystem.locate(spark, folder)
-    hadoop.deleteOnExit(path)
+    remove_on_exit(spark, folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 

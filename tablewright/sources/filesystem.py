@@ -91,6 +91,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         file.write(content)
 
 
+def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The ``qualified`` paths that a glob pattern matches, in order."""
+    hadoop, hadoop_path = locate(spark, pattern)
+    return (status.getPath().toString() for status in hadoop.globStatus(hadoop_path) or [])
+
+
 def finished_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
     """The numbers N, ascending, of the subfolders ``name=N`` whose writing has finished."""
     hadoop, pattern = locate(spark, join(folder, f"{name}=*", "_SUCCESS"))

@@ -66,6 +66,13 @@ class OutputFolder:
             filesystem.touch(spark, marker)
         return cls(str(root))
 
+    @classmethod
+    def claim_new(cls, spark: SparkSession, root: str) -> "OutputFolder":
+        """A folder that holds nothing yet, for a job that never replaces an earlier run's results."""
+        if set(filesystem.entries(spark, root)) - {OWNER_MARKER}:
+            raise FileExistsError(f"{root} is not empty.")
+        return cls.claim(spark, root)
+
     @classmethod
     def for_job(cls, spark: SparkSession, name: str, root: str | None) -> "OutputFolder":
         """Claim the given folder, or else a new one on shared scratch storage."""

@@ -1,6 +1,9 @@
 """Building small tables and comparing results."""
 
+import json
 import math
+import subprocess
+import sys
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from inspect import signature
@@ -121,5 +124,14 @@ def assert_matches_sql(actual: pa.Table, data_dir: str, sql: str) -> None:
     assert_rows(actual, expected.to_pylist(), 1e-6 if is_single_precision else 1e-9)
 
 
+def in_new_session(script: str, master: str, **names: str):
+    """The ``result`` of a script that is given ``spark`` and these names in a process of its own."""
+    start = "import json\nfrom tablewright.runtime import core_count, get_session"
+    given = f"globals().update({names!r}, spark=get_session(master={master!r}))"
+    program = "\n".join([start, given, script, "print(json.dumps(result))"])
+    printed = subprocess.check_output([sys.executable, "-c", program], cwd=Path(__file__).parents[1])
+    return json.loads(printed.splitlines()[-1])
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
