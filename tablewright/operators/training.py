@@ -1,8 +1,10 @@
 """Training classifiers with MLlib, an epoch at a time, on ``features`` (a list) and ``label_no``."""
 
+import json
 import logging
+import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import Transformer
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
@@ -11,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.logits import argmax
+from tablewright.operators.layout import Layout
 from tablewright.sources import filesystem
 
 log = logging.getLogger(__name__)
 
+RUN_RECORD = "run.json"
+
 Network = MultilayerPerceptronClassificationModel
 
 
@@ -23,9 +28,9 @@ class Trainer:
     """Fits a dense network by cross-entropy. ``layers`` are the widths from the features to the classes.
 
     An epoch is ``steps_per_epoch`` quasi-Newton steps, each on the gradient of all rows, and continues from
-    the weights of the epoch before. These weights are the whole state, so a run that is resumed from
-    a checkpoint ends where an unbroken one does. MLlib averages the gradient over blocks of ``block_size``
-    rows: larger blocks are faster, but only with 1 is the fit independent of the partitioning.
+    the weights of the epoch before. MLlib averages the gradient over blocks of ``block_size`` rows, so the
+    rows are first put into a ``Layout``. Weights and layout are the whole state: a run that is resumed from
+    a checkpoint ends where an unbroken one does, on any cluster and for any partitioning of the input.
     """
 
     layers: Sequence[int]
@@ -36,26 +41,46 @@ class Trainer:
     def epochs(
         self, train: DataFrame, last_epoch: int, checkpoints: str | None = None
     ) -> Iterator[tuple[int, Network]]:
-        """Yield the model after each epoch from 1 to ``last_epoch``. ``train`` should be a stored table.
+        """Yield the number and model of each epoch up to ``last_epoch``. ``train`` is read twice.
 
-        With a ``checkpoints`` folder, each epoch is saved there, and epochs that it holds complete are
-        loaded instead of being trained again.
+        With a ``checkpoints`` folder, each epoch is saved there with the settings and the layout. Epochs that
+        it holds complete are loaded, and training goes on after the last of them. It is an error to resume
+        with other settings or other rows.
         """
-        spark, network = train.sparkSession, None
-        examples = to_examples(train)
-        finished = filesystem.finished_numbers(spark, checkpoints, "epoch") if checkpoints else []
-        for epoch_no in range(1, last_epoch + 1):
-            folder = checkpoints and filesystem.join(checkpoints, f"epoch={epoch_no}")
-            if epoch_no in finished:
-                network = load_network(spark, filesystem.join(folder, "network"))
-            else:
-                network = self._estimator(network).fit(examples)
-                log.info("Finished epoch %d of %d.", epoch_no, last_epoch)
-                if folder:
-                    network.write().overwrite().save(filesystem.join(folder, "network"))
-                    filesystem.touch(spark, filesystem.join(folder, "_SUCCESS"))
+        spark, network, epoch_no = train.sparkSession, None, 0
+        layout = Layout.of(train, self.layers[0])
+        for epoch_no, folder in _finished_epochs(spark, checkpoints, last_epoch):
+            layout = self._recorded_layout(spark, folder, layout)
+            network = load_network(spark, filesystem.join(folder, "network"))
+            yield epoch_no, network
+        remaining = range(epoch_no + 1, last_epoch + 1)
+        examples = to_examples(layout.arrange(train)) if remaining else None
+        for epoch_no in remaining:
+            network = self._estimator(network).fit(examples)
+            log.info("Finished epoch %d of %d.", epoch_no, last_epoch)
+            if checkpoints:
+                # Each attempt has a folder of its own, so one that was cut off is in nobody's way.
+                folder = filesystem.join(checkpoints, f"epoch={epoch_no}", uuid.uuid4().hex)
+                self._save(spark, folder, network, layout)
             yield epoch_no, network
 
+    def _save(self, spark: SparkSession, folder: str, network: Network, layout: Layout) -> None:
+        record = {"settings": self._settings(), "layout": asdict(layout)}
+        network.save(filesystem.join(folder, "network"))
+        filesystem.write_bytes(spark, filesystem.join(folder, RUN_RECORD), json.dumps(record).encode())
+        filesystem.touch(spark, filesystem.join(folder, "_SUCCESS"))
+
+    def _recorded_layout(self, spark: SparkSession, folder: str, of_input: Layout) -> Layout:
+        record = json.loads(filesystem.read_bytes(spark, filesystem.join(folder, RUN_RECORD)))
+        if record["settings"] != self._settings():
+            raise ValueError(f"{folder} was trained with other settings: {record['settings']}.")
+        if not (layout := Layout(**record["layout"])).has_same_rows_as(of_input):
+            raise ValueError(f"{folder} was trained on other rows.")
+        return layout
+
+    def _settings(self) -> dict:
+        return asdict(self) | {"layers": list(self.layers)}
+
     def _estimator(self, previous: Network | None) -> MultilayerPerceptronClassifier:
         estimator = MultilayerPerceptronClassifier(
             layers=list(self.layers), maxIter=self.steps_per_epoch, blockSize=self.block_size, seed=self.seed
@@ -63,6 +88,14 @@ class Trainer:
         return estimator.setInitialWeights(previous.weights) if previous else estimator
 
 
+def _finished_epochs(spark: SparkSession, checkpoints: str | None, last_epoch: int) -> list[tuple[int, str]]:
+    """The number and folder of each complete checkpoint up to ``last_epoch``, in order."""
+    markers = filesystem.matching(spark, f"{checkpoints}/epoch=*/*/_SUCCESS") if checkpoints else ()
+    folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
+    by_epoch = {int(folder.split("/")[-2].removeprefix("epoch=")): folder for folder in folders}
+    return sorted(each for each in by_epoch.items() if each[0] <= last_epoch)
+
+
 def load_network(spark: SparkSession, folder: str) -> Network:
     return Network.read().session(spark).load(folder)
 

@@ -87,15 +87,15 @@ def train_pairs(
     spark, train = examples.sparkSession, get_split(labelled(examples), "train")
     trainer = Trainer([N_FEATURES, 2], STEPS_PER_EPOCH, ROWS_PER_BLOCK, seed)
 
-    def judge(epoch_no: int, network: Network) -> tuple[Network, Row | None]:
+    def judge(epoch_no: int, network: Network) -> tuple[int, Network, Row | None]:
         if scores := _validate(examples, network) if validate else None:
             log.info("Epoch %d: %s", epoch_no, scores.asDict())
-        return network, scores
+        return epoch_no, network, scores
 
     trained = () if train.isEmpty() else trainer.epochs(train, epochs, checkpoints)
     judged = as_they_come(spark, (partial(judge, *epoch) for epoch in trained))
-    history = [(epoch_no, *scores) for epoch_no, (_, scores) in enumerate(judged, 1) if scores]
-    return PairTraining(judged[-1][0] if judged else None, small_table(spark, history, HISTORY))
+    history = [(epoch_no, *scores) for epoch_no, _, scores in judged if scores]
+    return PairTraining(judged[-1][1] if judged else None, small_table(spark, history, HISTORY))
 
 
 def _validate(examples: DataFrame, network: Network) -> Row | None:
