@@ -85,6 +85,17 @@ def one_hot(
     return located.withColumns({"features": features, "unknown_columns": unknown}).drop(*positions)
 
 
+def locate_categories(
+    df: DataFrame, categories: DataFrame, names: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """Add the ``feature_no`` of each column's value, null if it is unknown; also give the added names.
+
+    Few categories become literals of the plan. Many are joined: broadcast if a column's are measured to be
+    small enough, and else salted against a dominant one.
+    """
+    return _locate(df, categories, names)[0], [f"_position{no}" for no in range(len(names))]
+
+
 def encode_labels(df: DataFrame, classes: DataFrame, name: str, out: str = "label") -> DataFrame:
     """Add each class's rank from 0, null if unknown. ``classes`` is ``fit_categories(df, [name])``."""
     located, _ = _locate(df, classes, [name])

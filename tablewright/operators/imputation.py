@@ -5,7 +5,7 @@ A gap is a null or NaN. Infinities are values; use ``blank_non_finite`` first to
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 from typing import Any
 
@@ -29,6 +29,7 @@ from tablewright.runtime import concurrently
 
 UNKNOWN = "UNK"
 MEAN_SCALE = 2.0**64
+FRACTIONAL_FILLS = ("mean", "median")
 
 SEQUENCE_FILLS: dict[str, Callable[[RangeWindow, Column], Column]] = {
     "forward": RangeWindow.last_present,
@@ -90,6 +91,25 @@ def fill_worst(df: DataFrame, names: Names, worst: str = "min") -> DataFrame:
     return _fill_constants(df, _aggregate(df, as_list(names), F.min if worst == "min" else F.max))
 
 
+def fill_values(df: DataFrame, methods: Mapping[str, str], default: str = UNKNOWN) -> dict[str, Any]:
+    """What each column's ``mean``, ``median``, ``mode``, ``min`` or ``max`` is, for filling other rows later.
+
+    The ``FRACTIONAL_FILLS`` are floats and the others text. A column without a value has None or no entry.
+    """
+    statistics = {
+        "mean": lambda names: _aggregate(df, names, _mean),
+        "median": lambda names: _medians(df, names),
+        "mode": lambda names: _modes(df, names, default),
+        "min": lambda names: _aggregate(df, names, lambda value: F.min(value).cast("string")),
+        "max": lambda names: _aggregate(df, names, lambda value: F.max(value).cast("string")),
+    }
+    if unknown := set(methods.values()) - set(statistics):
+        raise ValueError(f"Unknown fill methods {sorted(unknown)}; choose from {list(statistics)}.")
+    wanted = {method: [name for name in methods if methods[name] == method] for method in methods.values()}
+    found = concurrently(df.sparkSession, *(partial(statistics[each], wanted[each]) for each in wanted))
+    return {name: value for values in found for name, value in values.items()}
+
+
 def fill_sequences(
     df: DataFrame, methods: Mapping[str, str], order_by: Names, partition_by: Names = ()
 ) -> DataFrame:
