@@ -1,4 +1,4 @@
-"""Training classifiers on the specimens, the images and the sentence pairs."""
+"""Training classifiers on the specimens, the accounts, the images and the sentence pairs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,21 +7,24 @@ from tablewright.functions.logits import label_name
 from tablewright.models.tokenizing import SubwordTokenizer
 from tablewright.models.weights import load_vocabulary
 from tablewright.operators.images import SMALL_COLOUR_IMAGES, validate_images
-from tablewright.plans import image_training, pair_training
+from tablewright.plans import image_training, pair_training, text_training
 from tablewright.plans.pair_training import labelled, pair_features, train_pairs, with_probability
+from tablewright.plans.table_models import fit_table_model, score_new_rows, train_on_categories
 from tablewright.plans.table_training import (
     classify_table,
     fit_and_save_classifier,
     prepare_table,
     train_table_classifier,
 )
-from tablewright.queries.datasets import load
+from tablewright.queries.datasets import ROW_ID, accounts, load
 from tablewright.runtime import concurrently, small_table
 from tablewright.sources import filesystem
-from tablewright.sources.splits import get_split
+from tablewright.sources.splits import SPLIT, get_split
 from tablewright.sources.tables import OutputFolder
 
 SUGGESTED_LABELS = "image_id long, label_no int, predicted_name string, probability double"
+ACCOUNT_FEATURES = ["home_branch", "checking", "savings", "visits", "credit_limit"]
+WIDE_ACCOUNT_FEATURES = ["account", "home_branch", "url", "birthday"]
 
 
 def _pair_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +32,10 @@ def _pair_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_features(pairs, SubwordTokenizer(load_vocabulary(spark, data_dir)))
 
 
+def _second_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "sentence_pairs").drop("sentence1")
+
+
 def train_specimen_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Encode and split the labelled specimens, fit on the train split, and predict all three splits."""
     out = OutputFolder.for_job(spark, "train_specimen_classifier", output)
@@ -50,6 +57,47 @@ def predict_unlabelled_specimens(spark: SparkSession, data_dir: str, output: str
     return stored.all_rows().select("specimen_id", "predicted_name", "probability", "unknown_columns")
 
 
+def prepare_and_score_new_accounts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Save gap filling, encoding and a classifier of tiers as one ``model``, and score rows without one.
+
+    Those rows are filled with the training rows' statistics. Any of an unknown branch are quarantined.
+    """
+    out = OutputFolder.for_job(spark, "prepare_and_score_new_accounts", output)
+    rows = accounts(spark, data_dir).select(ROW_ID, *ACCOUNT_FEATURES, "tier")
+    fit_table_model(rows, "tier", ACCOUNT_FEATURES, out.path("model"))
+    scored = score_new_rows(rows.where("tier IS NULL").drop("tier"), out.path("model"), out.path("scored"))
+    return scored.all_rows().selectExpr(
+        *(ROW_ID, *ACCOUNT_FEATURES, "missing_columns", "size(unknown_columns) > 0 AS is_unknown"),
+        *("predicted_name AS predicted_tier", "probability"),
+    )
+
+
+def train_on_wide_categories(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Learn the tier from every distinct account, branch, URL and birthday, and predict all three splits."""
+    out = OutputFolder.for_job(spark, "train_on_wide_categories", output)
+    rows = train_on_categories(accounts(spark, data_dir), ROW_ID, "tier", WIDE_ACCOUNT_FEATURES, out.root)
+    return rows.selectExpr(
+        ROW_ID, "tier", SPLIT, "n_features", "positions", "predicted_name AS predicted_tier", "probability"
+    )
+
+
+def train_text_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Learn each pair's label from the subword tokens of its second sentence, and score every split."""
+    out = OutputFolder.for_job(spark, "train_text_classifier", output)
+    pairs, vocabulary = _second_sentences(spark, data_dir), load_vocabulary(spark, data_dir)
+    scored = text_training.train_text_classifier(pairs, "sentence2", "label_no", out.root, vocabulary)
+    return scored.withColumnRenamed("term_ids", "token_ids")
+
+
+def train_on_hashed_words(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Like ``train_text_classifier`` for a corpus without a vocabulary: the terms are hashed whole words."""
+    out = OutputFolder.for_job(spark, "train_on_hashed_words", output)
+    pairs = _second_sentences(spark, data_dir)
+    return text_training.train_text_classifier(pairs, "sentence2", "label_no", out.root)
+
+
 def train_image_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train on the valid train images for five epochs and predict the valid test images."""
     out = OutputFolder.for_job(spark, "train_image_classifier", output)
@@ -90,15 +138,18 @@ def train_pairs_by_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_training_after_stop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stop training after one epoch, resume it from ``checkpoints``, and compare it with an unbroken run.
 
-    Gives each validation pair its probability under the three models.
+    The resumed run shares nothing with the others but the input tables and that folder. Gives each validation
+    pair its probability under the three models.
     """
     checkpoints = OutputFolder.for_job(spark, "resume_training_after_stop", output).path("checkpoints")
     examples = _pair_examples(spark, data_dir)
-    (at_stop, resumed), straight = concurrently(
+    at_stop, straight, read_again = concurrently(
         spark,
-        lambda: [train_pairs(examples, epochs, checkpoints=checkpoints, validate=False) for epochs in (1, 3)],
+        lambda: train_pairs(examples, 1, checkpoints=checkpoints, validate=False),
         lambda: train_pairs(examples, 3, validate=False),
+        lambda: _pair_examples(spark, data_dir),
     )
+    resumed = train_pairs(read_again, 3, checkpoints=checkpoints, validate=False)
     scored = get_split(examples, "validation").select("pair_id", "label_no", "features")
     for name, run in {"at_stop": at_stop, "resumed": resumed, "straight": straight}.items():
         scored = with_probability(scored, run.network, f"probability_{name}")
