@@ -2,22 +2,24 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 
 from tablewright.functions.batches import BatchFunction, apply_in_batches, apply_to_each
 from tablewright.functions.columns import column
+from tablewright.models.caching import cached_in_worker
 
 
 @dataclass(frozen=True, eq=False)
 class Model:
     """Any function over Arrow arrays, called on columns: ``df.withColumn("logits", model("input_ids"))``.
 
-    ``load`` runs once in each task and returns that function, so heavy weights can be opened on the
-    executor. The function gets one array per input, with at most ``batch_size`` rows, and returns an array
-    of the Spark type ``returns`` with a value per row. It must give a row the same result in any batch,
-    since tasks may be run again. Rows with a null first input skip the model and give null.
-    ``labels`` names the outputs of a classifier.
+    ``load`` returns that function. It runs on the executors, once in each Python worker however many tasks
+    and jobs use this object, so it can open heavy weights. The function gets one array per input, with at
+    most ``batch_size`` rows, and returns an array of the Spark type ``returns`` with a value per row. It must
+    give a row the same result in any batch, since tasks may be run again. Rows with a null first input skip
+    the model and give null. ``labels`` names the outputs of a classifier.
     """
 
     load: Callable[[], BatchFunction]
@@ -27,8 +29,12 @@ class Model:
 
     def __call__(self, *inputs: Column | str) -> Column:
         values = (column(value) if isinstance(value, str) else value for value in inputs)
-        return apply_in_batches(self.load, self.returns, self.batch_size, *values)
+        return apply_in_batches(self._load_once, self.returns, self.batch_size, *values)
 
     def over_lists(self, lists: Column) -> Column:
         """The result for each element of a list, for a model with one input."""
-        return apply_to_each(self.load, self.returns, self.batch_size, lists)
+        return apply_to_each(self._load_once, self.returns, self.batch_size, lists)
+
+    @cached_property
+    def _load_once(self) -> Callable[[], BatchFunction]:
+        return cached_in_worker(self.load)

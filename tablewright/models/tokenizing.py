@@ -24,6 +24,7 @@ from tablewright.functions.batches import (
 )
 from tablewright.functions.columns import constant_lookup
 from tablewright.functions.tokens import SPECIAL_TOKENS, UNK, join_pieces
+from tablewright.models.caching import cached_in_worker
 from tablewright.models.weights import Vocabulary
 from tablewright.sources import filesystem
 
@@ -165,7 +166,7 @@ class FileTokenizer:
             backend.encode_special_tokens = True
             return lambda batch: function(backend, batch)
 
-        return load
+        return cached_in_worker(load)
 
 
 def default_tokenizer_path(name: str) -> str:
