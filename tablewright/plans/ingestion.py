@@ -1,5 +1,7 @@
 """Loading jobs: they store what is good and quarantine the rest with a reason."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,9 +9,11 @@ from pyspark.sql.types import StructType
 from tablewright.functions.columns import as_schema, kind_of
 from tablewright.functions.delimited import Dialect
 from tablewright.operators.images import ImageFormat, validate_images
+from tablewright.operators.splitting import split_counts
 from tablewright.runtime import small_table
 from tablewright.sources import delimited
-from tablewright.sources.splits import SPLIT, with_restored_names
+from tablewright.sources.json_splits import MergedSplits, merge_json_splits
+from tablewright.sources.splits import SPLIT, store_splits, with_restored_names
 from tablewright.sources.tables import OutputFolder, Screened
 
 COLUMN_REPORT = (
@@ -45,6 +49,19 @@ def _column_report(table: DataFrame, columns: StructType) -> DataFrame:
     return small_table(table.sparkSession, rows, COLUMN_REPORT).coalesce(1)
 
 
+def ingest_json_splits(spark: SparkSession, source: str | Mapping[str, str], output: str) -> MergedSplits:
+    """Load JSON splits as ``merge_json_splits`` does, and store them in a new folder as ``rows``, by split.
+
+    The report ``differences`` lists the fields that a split lacks or whose type differs among the splits,
+    and ``splits`` counts the rows. If no record has any field, only the reports are written.
+    """
+    merged, out = merge_json_splits(spark, source), OutputFolder.claim_new(spark, output)
+    rows = store_splits(out, "rows", merged.rows) if merged.schema else merged.rows
+    differences = merged.fields().where("has_conflict OR split_type IS DISTINCT FROM merged_type")
+    out.write_reports({"differences": differences, "splits": split_counts(rows)})
+    return MergedSplits(rows, merged.schema, merged.shapes)
+
+
 def ingest_images(images: DataFrame, image_format: ImageFormat, output: str) -> Screened:
     """Validate a labelled image set and store it as the table ``images``, partitioned by split."""
     validated, out = validate_images(images, image_format), OutputFolder.claim(images.sparkSession, output)
