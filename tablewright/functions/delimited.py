@@ -46,10 +46,14 @@ UTF16_BIG_ENDIAN = r"\xFE\xFF(?:[^\xD8-\xDF].|[\xD8-\xDB].[\xDC-\xDF].)*+"
 
 @dataclass(frozen=True)
 class Dialect:
-    """The characters that may be a file's delimiter, and the encodings to try, in order of preference."""
+    """The characters that may be a file's delimiter, and the encodings to try, in order of preference.
+
+    With ``decompress``, a file in a folder is opened by its ending, such as ``.gz``.
+    """
 
     delimiters: str = "".join(DELIMITERS)
     encodings: Sequence[str] = ENCODINGS
+    decompress: bool = True
 
     def __post_init__(self):
         if not self.delimiters or set(self.delimiters) & set('"\r\n'):

@@ -50,7 +50,8 @@ ACCOUNT_FILE_COLUMNS = (
     "account string, home_branch string, checking double, savings double, visits long, is_active boolean, "
     "price string, parcel string, url string, birthday string"
 )
-ACCOUNT_FILE_DIALECT = Dialect(delimiters=",;\t")
+# The payloads are plain text, whatever their paths end in.
+ACCOUNT_FILE_DIALECT = Dialect(delimiters=",;\t", decompress=False)
 MEASURES = ["temperature", "humidity", "wind", "ozone"]
 PAIR_LABELS = ("not_equivalent", "equivalent")
 

@@ -1,6 +1,7 @@
 """Reading and writing files: raw exports from many senders, CSV, split data sets, images and media."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +81,8 @@ def load_files_without_schema(
     """
     out = OutputFolder.for_job(spark, "load_files_without_schema", output)
     folder = unpack_files(_exports(spark, data_dir), out.new_path("files"))
-    table = ingest_files(spark, folder, out.root, dialect=Dialect.of(sep, encodings)).accepted
+    dialect = replace(Dialect.of(sep, encodings), decompress=False)
+    table = ingest_files(spark, folder, out.root, dialect=dialect).accepted
     names = dict(out.read_reports(spark)["columns"].select("stored_as", "col_name").collect())
     return typed_cells(table, delimited.RECORD_KEY, names).withColumnRenamed("kind", "inferred_type")
 

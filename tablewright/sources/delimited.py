@@ -9,7 +9,7 @@ Records are then typed or have their types inferred.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,7 @@ from tablewright.functions import delimited
 from tablewright.functions.columns import SPARK_TYPES, as_schema, column, constant, kind_of, quoted
 from tablewright.functions.delimited import Dialect
 from tablewright.runtime import collect_bounded, shuffle_width, task_count
+from tablewright.sources.compression import UNCOMPRESSED, compression_of, decompress_files
 from tablewright.sources.files import read_files
 from tablewright.sources.large_files import BLOCK_BYTES, read_in_blocks, with_allowed_encoding
 from tablewright.sources.tables import OUTCOME
@@ -39,6 +40,7 @@ def read_delimited(
 
     ``sep`` is the delimiter, or several characters among which each file's header decides; by default comma,
     semicolon, tab and vertical bar. ``encodings`` are tried in order; by default utf-8, utf-16 and latin-1.
+    Files that end in ``.gz``, ``.bz2``, ``.xz``, ``.zip`` or ``.zst`` are decompressed.
     """
     records = read_records(spark, path, dialect=Dialect.of(sep, encodings))
     return to_typed(records, infer_schema(records) if schema is None else as_schema(schema))
@@ -72,20 +74,19 @@ def read_records(
     """The records of all files below a path.
 
     A file over ``block_bytes`` is shared among many tasks. A flood of tiny files is dealt into fewer tasks
-    by size, so that it does not become a flood of tiny output files.
+    by size, so that it does not become a flood of tiny output files. A compressed file gives the records of
+    its plain twin or, if it is damaged, a single row with nothing but its path and ``defect``.
     """
-    files, is_large = read_files(spark, path), column("n_bytes") > block_bytes
-    [[n_small, small_bytes, large_bytes]] = files.agg(
-        F.count_if(~is_large), *(F.sum(F.when(side, column("n_bytes"))) for side in (~is_large, is_large))
-    ).collect()
-    small = files.where(~is_large)
-    if n_small and small_bytes < n_small * TINY_FILE_BYTES:
-        small = small.repartition(task_count(spark, small_bytes))
-    bodies = _whole_bodies(small, dialect)
-    if large_bytes:
-        large = files.where(is_large).drop("payload")
-        bodies = bodies.unionByName(read_in_blocks(large, large_bytes, block_bytes, dialect))
-    return _with_fields(_raw_records(bodies, dialect), dialect)
+    files = read_files(spark, path)
+    is_packed = F.lit(dialect.decompress) & (compression_of(column("file_path")) != UNCOMPRESSED)
+    sizes = _measure(files, block_bytes, is_packed)
+    if not sizes.packed_bytes:
+        return _plain_records(files, sizes, block_bytes, dialect)
+    opened, damaged = decompress_files(files.where(is_packed), sizes.packed_bytes)
+    if sizes.packed_bytes < sizes.small_bytes + sizes.large_bytes:
+        opened = opened.unionByName(files.where(~is_packed))
+    records = _plain_records(opened, _measure(opened, block_bytes, F.lit(False)), block_bytes, dialect)
+    return records.unionByName(damaged, allowMissingColumns=True)
 
 
 def stored_names(schema: StructType) -> list[str]:
@@ -106,7 +107,7 @@ def to_typed(records: DataFrame, schema: StructType) -> DataFrame:
     Returns the ``RECORD_KEY``, the schema's columns under their ``stored_names``, and ``reject_reason``,
     which is null for a good record. A rejected one keeps its whole text in ``raw_record``, over several rows
     in the order of ``piece_no`` if need be. All records of a file with colliding names are rejected; if it
-    has none, it is listed with a null ``record_no``.
+    has none, it is listed with a null ``record_no``, as is a damaged file.
     """
 
     def field_named(name: Column) -> Column:
@@ -122,7 +123,7 @@ def to_typed(records: DataFrame, schema: StructType) -> DataFrame:
             is_unfit = F.expr(f"_value{no} IS NULL AND _texts[{no}] IS NOT NULL")
             reasons.append(F.when(is_unfit, f"unfit value for {field.name}"))
     return (
-        records.where("record_no IS NOT NULL OR has_collision")
+        records.where("record_no IS NOT NULL OR has_collision OR column_names IS NULL")
         .withColumn("_texts", F.transform(fields, delimited.present_value))
         .withColumns(values)
         .withColumn("reject_reason", F.coalesce(*reasons))
@@ -183,6 +184,26 @@ def infer_schema(records: DataFrame) -> StructType:
     return schema
 
 
+def _measure(files: DataFrame, block_bytes: int, is_packed: Column) -> Row:
+    size = column("n_bytes")
+    is_large = size > block_bytes
+    kinds = {"small_bytes": ~is_large, "large_bytes": is_large, "packed_bytes": is_packed}
+    totals = (F.zeroifnull(F.sum(F.when(kind, size))).alias(name) for name, kind in kinds.items())
+    return files.agg(F.count_if(~is_large).alias("n_small"), *totals).first()
+
+
+def _plain_records(files: DataFrame, sizes: Row, block_bytes: int, dialect: Dialect) -> DataFrame:
+    is_large = column("n_bytes") > block_bytes
+    small = files.where(~is_large)
+    if sizes.small_bytes < sizes.n_small * TINY_FILE_BYTES:
+        small = small.repartition(task_count(files.sparkSession, sizes.small_bytes))
+    bodies = _whole_bodies(small, dialect)
+    if sizes.large_bytes:
+        large = files.where(is_large).drop("payload")
+        bodies = bodies.unionByName(read_in_blocks(large, sizes.large_bytes, block_bytes, dialect))
+    return _with_fields(_raw_records(bodies, dialect), dialect)
+
+
 def _common_kind() -> Column:
     """The narrowest kind that holds every non-null ``kind`` of a group."""
     return (

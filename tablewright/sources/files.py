@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 from urllib.parse import quote
 
@@ -96,24 +96,13 @@ def unpack_files(df: DataFrame, folder: str, path: str = "file_path", payload: s
     Paths come from the data, so unsafe characters are percent-encoded: no file can land outside the
     folder or be hidden from Spark. A marker tells ``read_files`` to restore the names.
     """
-    spark = df.sparkSession
-    if filesystem.entries(spark, folder):
-        raise FileExistsError(f"{folder} is not empty: its files would be taken for rows of the table.")
-    root = filesystem.qualified(spark, folder)
-    filesystem.touch(spark, filesystem.join(root, ESCAPED_NAMES_MARKER))
+    root = start_escaped_folder(df.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = filesystem.open_in_task(root)
+        write_file = file_writer(root)
         for batch in batches:
             for name, content in zip(*batch.columns, strict=True):
-                target = f"{base}/{escape_path(name.as_py())}"
-                parent = target.rpartition("/")[0]
-                storage.create_dir(parent)
-                # Moving a finished file into place keeps a failed attempt from leaving half of one.
-                unfinished = f"{parent}/.{uuid.uuid4().hex}"
-                with storage.open_output_stream(unfinished, compression=None) as file:
-                    file.write(content.as_buffer())
-                storage.move(unfinished, target)
+                write_file(name.as_py(), [content.as_buffer()])
         yield from ()
 
     present = df.select(column(path), column(payload)).where(column(payload).isNotNull())
@@ -121,6 +110,33 @@ def unpack_files(df: DataFrame, folder: str, path: str = "file_path", payload: s
     return root
 
 
+def start_escaped_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder for ``file_writer``, and return its ``qualified`` path."""
+    if filesystem.entries(spark, folder):
+        raise FileExistsError(f"{folder} is not empty: its files would be taken for rows of the table.")
+    root = filesystem.qualified(spark, folder)
+    filesystem.touch(spark, filesystem.join(root, ESCAPED_NAMES_MARKER))
+    return root
+
+
+def file_writer(root: str) -> Callable[[str, Iterable[bytes]], None]:
+    """Inside a task: a function that writes chunks to a relative path, which then holds all or none."""
+    storage, base = filesystem.open_in_task(root)
+
+    def write(relative_path: str, chunks: Iterable[bytes]) -> None:
+        target = f"{base}/{escape_path(relative_path)}"
+        parent = target.rpartition("/")[0]
+        storage.create_dir(parent)
+        # Readers pass over this name, so a failed attempt leaves no half of a file in their way.
+        unfinished = f"{parent}/.{uuid.uuid4().hex}"
+        with storage.open_output_stream(unfinished, compression=None) as file:
+            for chunk in chunks:
+                file.write(chunk)
+        storage.move(unfinished, target)
+
+    return write
+
+
 def read_media(spark: SparkSession, folder: str) -> DataFrame:
     """A tree's non-empty pictures and sounds: ``media_path``, ``media_kind``, ``n_bytes``, ``payload``.
 
