@@ -1,217 +1,164 @@
-"""Finding benchmark items in documents, verbatim or with a few edits.
+"""Finding benchmark items in documents, verbatim or with a few edits, for a benchmark of any size.
 
-An item that may have k errors is cut into k + 1 pieces, of which a match must hold one unchanged. All
-pieces are searched in one pass. Around a hit, Myers' bit-parallel edit distance (1999) first checks the
-piece's section, a few neighbouring pieces, and only then the whole item. That loses nothing: if every
-section had as many errors as pieces, there would be more than k (Navarro and Baeza-Yates, 1999).
+The items' pieces are a distributed table, and only a Bloom filter of bounded size has to reach every task.
+One scan of the corpus finds the places that pass it. These are joined to the pieces, and checked against
+their sections on the few letters that they carry. Only documents that are still suspect are fetched again, to
+be compared with whole items. ``edit_matching`` explains why no match is lost.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import chain, islice, pairwise, repeat
+from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from tablewright.functions.batches import expand, offsets_of
+from tablewright.functions.batches import apply_in_batches, bounded_slices
 from tablewright.functions.columns import column
-from tablewright.llm.texts import SPACE, as_string, folded_characters, map_texts, text_of
-from tablewright.operators.ordering import RangeWindow
+from tablewright.llm.edit_matching import (
+    FILTER_SHIFTS,
+    LEAKS,
+    PIECES,
+    WINDOW_LETTERS,
+    MatchRule,
+    find_seeds,
+    section_distances,
+)
+from tablewright.llm.texts import TEXT_BYTES_PER_CALL, TEXTS_PER_CALL, document_key, text_of, unused_name
+from tablewright.operators import lookups
 from tablewright.runtime import materialize
 
-LEAK_FIELDS = ("item_id", "distance", "start", "end")
-LEAKS_TYPE = f"array<struct<{', '.join(f'{name}: long' for name in LEAK_FIELDS)}>>"
-PIECES_PER_SECTION = 3
-# A section is checked on as many of its letters as fit into one 32-bit word, with letters hashed to bytes.
-SECTION_LETTERS = 32
-HITS_PER_STEP = 1 << 14
+FILTER_WORDS_PER_PIECE, MAX_FILTER_WORD_BITS = 16, 22
+HITS_PER_CALL = 10_000
+ITEM_BYTES_PER_CALL = 256 << 10
 
-Bits = int | np.ndarray
+
+class PieceTable(NamedTuple):
+    rows: DataFrame
+    n_pieces: int
+    n_letters: int
+    seed_lengths: list[int]
 
 
 @dataclass(frozen=True)
 class Decontaminator:
-    """Searches documents for the rows of ``benchmark``, which has an integer id and a text.
+    """Searches documents for the rows of ``benchmark``, which has an integer id and a text, by a ``rule``.
 
-    Both sides are compared by their lower-cased letters and digits alone. An item of n letters leaks if
-    some part of a document is within ``floor(max_error_rate * n)`` insertions, deletions and substitutions
-    of it. Items under ``min_letters``, among them null and empty ones, prove nothing and never leak.
-    Items that share an id count as one, by their closest match.
+    Every item with a letter or digit is searched, however short; null and empty ones have nothing to find.
+    Items that share an id, even a null one, count as one, by their closest match. An empty table on either
+    side gives no leak, and other columns are left alone.
 
-    Tasks hold at most ``chars_per_pass`` characters of items, plus one item. A larger benchmark takes more
-    passes over the documents, which are never shuffled.
+    The last two settings change only the work. Up to ``max_broadcast_pieces`` pieces of some 100 bytes are
+    broadcast, and more meet the hits in a salted shuffle. A document is compared with items of about
+    ``letters_per_block`` letters at a time.
     """
 
     benchmark: DataFrame
     id_col: str = "item_id"
     text_col: str = "text"
-    max_error_rate: float = 0.1
-    min_letters: int = 20
-    chars_per_pass: int = 1_000_000
-
-    def __post_init__(self):
-        if not 0 <= self.max_error_rate < 1 or self.min_letters < 1:
-            raise ValueError("max_error_rate must be at least 0 and below 1, and min_letters positive.")
+    rule: MatchRule = MatchRule()
+    max_broadcast_pieces: int = 500_000
+    letters_per_block: int = 4_000_000
 
     def find_leaks(self, df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """A row for each document row and item in it: ``id_col``, ``item_id``, ``distance``, and the span.
 
         ``start`` and ``end`` (exclusive) are code points of the original text. Of equally close matches,
-        the one that ends first is given. A null or empty text holds no item.
+        the one that ends first is given. A null or empty text holds no item. ``df`` should be a stored table.
         """
-        found = (
-            materialize(df.select(column(id_col), F.inline(self._leaks(items, text_col))))
-            for items in self._item_blocks()
+        documents, items = _keyed(df, id_col, text_col, "document"), self._items()
+        pieces = self._pieces(items)
+        suspects = materialize(self._suspects(self._hits(documents, pieces), pieces, items))
+        fetched = lookups.likely_rows_for(documents, suspects, "document")
+        fetched = materialize(fetched.withColumn("row", F.monotonically_increasing_id()))
+        rule, inputs = self.rule, (F.col("text"), F.col("suspects"))
+        leaks = apply_in_batches(lambda: rule.verify, from_arrow_type(LEAKS).simpleString(), 256, *inputs)
+        return (
+            fetched.join(suspects.hint("merge"), "document")
+            .select("row", "id", F.inline(leaks))
+            .groupBy("row", "id", "item_id")
+            .agg(F.min(F.struct("distance", "end", "start")).alias("best"))
+            .select(F.col("id").alias(id_col), "item_id", "best.distance", "best.start", "best.end")
         )
-        return reduce(DataFrame.unionByName, found)
-
-    def drop_leaks(self, df: DataFrame, text_col: str = "text") -> DataFrame:
-        """The rows whose text holds no item."""
-        for number, items in enumerate(self._item_blocks()):
-            df = (materialize(df) if number else df).where(F.size(self._leaks(items, text_col)) == 0)
-        return df
-
-    def _item_blocks(self) -> Iterator[pa.Table]:
-        item_id, text = column(self.id_col).cast("long"), text_of(self.text_col)
-        items = self.benchmark.select(item_id.alias("item_id"), text.alias("text"))
-        items = items.where(F.length("text") >= self.min_letters)
-        [n_chars] = items.agg(F.sum(F.length("text"))).first()
-        if (n_chars or 0) <= self.chars_per_pass:
-            yield items.toArrow()
-            return
-        window = RangeWindow(materialize(items.distinct()), ["item_id", "text"])
-        block = F.floor((window.running_sum(F.length("text")) - 1) / self.chars_per_pass)
-        items = materialize(window.with_columns({"block": block}))
-        for number in range(math.ceil(n_chars / self.chars_per_pass)):
-            if len(block_items := items.where(F.col("block") == number).toArrow()):
-                yield block_items
-
-    def _leaks(self, items: pa.Table, text_col: str) -> Column:
-        settings = self.max_error_rate, self.min_letters
-        return map_texts(lambda: ItemMatcher(items, *settings), LEAKS_TYPE, text_col)
-
-
-class ItemMatcher:
-    """Maps an Arrow array of texts to the leaks in each, for one block of items."""
-
-    def __init__(self, items: pa.Table, max_error_rate: float, min_letters: int):
-        letters, _, offsets = _letters_of(items["text"].to_pylist())
-        spans = zip(items["item_id"].to_pylist(), pairwise(offsets.tolist()), strict=True)
-        self._items = [
-            (item_id, as_string(letters[start:end]), int(max_error_rate * (end - start)))
-            for item_id, (start, end) in spans
-            if end - start >= min_letters
-        ]
-        sections, uses = [], defaultdict(list)
-        for item_no, (_, item, budget) in enumerate(self._items):
-            cuts = [len(item) * number // (budget + 1) for number in range(budget + 2)]
-            for pieces in np.array_split(range(budget + 1), max(1, (budget + 1) // PIECES_PER_SECTION)):
-                start, end = cuts[pieces[0]], cuts[pieces[-1] + 1]
-                for piece in pieces:
-                    uses[item[cuts[piece] : cuts[piece + 1]]].append((len(sections), cuts[piece + 1] - start))
-                sections.append((item_no, start, min(end - start, SECTION_LETTERS), len(pieces) - 1))
-        self._sections = np.array(sections).reshape(-1, 4)
-        self._section_masks = np.zeros((len(sections), 256), np.uint32)
-        for masks, (item_no, start, length, _) in zip(self._section_masks, sections, strict=True):
-            for letter, mask in _match_masks(self._items[item_no][1][start : start + length]).items():
-                masks[ord(letter) % 256] |= mask
-        self._uses = np.array(list(chain.from_iterable(uses.values()))).reshape(-1, 2)
-        self._first_uses = offsets_of([len(each) for each in uses.values()])
-        self._pieces = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, piece in enumerate(uses):
-            self._pieces.add_word(piece, number)
-        self._pieces.make_automaton()
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        strings = texts.to_pylist()
-        letters, sources, offsets = _letters_of(strings)
-        joined, text_starts = as_string(letters), offsets_of([len(text) for text in strings])
-        closest = [{} for _ in strings]
-        for text_no, item_no, low, high in self._regions(joined, letters.astype(np.uint8), offsets):
-            item_id, item, budget = self._items[item_no]
-            distance, end = closest_end(item, joined[low:high])
-            if distance <= budget:
-                _, length = closest_end(item[::-1], joined[low : low + end][::-1][: len(item) + budget])
-                first, last = (sources[[low + end - length, low + end - 1]] - text_starts[text_no]).tolist()
-                match = distance, last + 1, first
-                closest[text_no][item_id] = min(match, closest[text_no].get(item_id, match))
-        leaks = [[(item_id, d, start, end) for item_id, (d, end, start) in each.items()] for each in closest]
-        return pa.array(leaks, pa.list_(pa.struct([(name, pa.int64()) for name in LEAK_FIELDS])))
-
-    def _regions(self, joined: str, symbols: np.ndarray, offsets: np.ndarray) -> list[list[int]]:
-        """Text, item and span of letters wherever the item may lie, with overlapping spans merged."""
-        hits = chain.from_iterable(self._pieces.iter(joined) if self._items else ())
-        places = set()
-        while len(some := np.fromiter(islice(hits, 2 * HITS_PER_STEP), np.int64)):
-            places.update(self._confirm_sections(*some.reshape(-1, 2).T, symbols, offsets))
-        regions = []
-        for text_no, item_no, start in sorted(places):
-            _, item, budget = self._items[item_no]
-            low = max(start - budget, offsets[text_no])
-            high = min(start + len(item) + budget, offsets[text_no + 1])
-            if regions and regions[-1][:2] == [text_no, item_no] and low <= regions[-1][3]:
-                regions[-1][3] = high
-            else:
-                regions.append([text_no, item_no, low, high])
-        return regions
-
-    def _confirm_sections(
-        self, last_letters: np.ndarray, pieces: np.ndarray, symbols: np.ndarray, offsets: np.ndarray
-    ) -> Iterable[tuple[int, int, int]]:
-        """Text, item and the item's likely start for the hits whose section is within its own budget."""
-        hits, use_numbers = expand(self._first_uses[pieces + 1] - self._first_uses[pieces])
-        sections, piece_ends = self._uses[self._first_uses[pieces[hits]] + use_numbers].T
-        items, places_in_item, lengths, budgets = self._sections[sections].T
-        starts, slack = last_letters[hits] + 1 - piece_ends, budgets.max()
-        masks, rows = self._section_masks.ravel(), 256 * sections
-        steps = range(-slack, lengths.max() + slack)
-        matches = (masks.take(rows + symbols.take(starts + step, mode="clip")) for step in steps)
-        distances = myers_distances(matches, lengths.astype(np.uint32), (1 << SECTION_LETTERS) - 1)
-        confirmed = reduce(np.minimum, distances) <= budgets
-        texts = offsets.searchsorted(last_letters[hits][confirmed], "right") - 1
-        item_starts = (starts - places_in_item)[confirmed]
-        return zip(texts.tolist(), items[confirmed].tolist(), item_starts.tolist(), strict=True)
-
-
-def myers_distances(matches: Iterable[Bits], length: Bits, ones: int) -> Iterator[Bits]:
-    """After each letter of a text, the least edit distance of a pattern to a part that ends there.
-
-    ``matches`` gives, per letter, the bits of the pattern positions that hold it, and ``ones`` covers all
-    positions. Python integers serve for one pattern of any length, unsigned arrays for many short ones.
-    """
-    rises, falls, distance, top = ones, 0, length, length - 1
-    for equal in matches:
-        vertical = equal | falls
-        horizontal = (((equal & rises) + rises) ^ rises) | equal
-        up, down = falls | ~(horizontal | rises), rises & horizontal
-        distance = distance + (up >> top & 1) - (down >> top & 1)
-        up, down = up << 1, down << 1
-        rises, falls = (down | ~(vertical | up)) & ones, up & vertical
-        yield distance
-
-
-def closest_end(pattern: str, text: str) -> tuple[int, int]:
-    """The least edit distance of a pattern to any part of a text, and where the first such part ends."""
-    matches = map(_match_masks(pattern).get, text, repeat(0))
-    distances = [len(pattern), *myers_distances(matches, len(pattern), (1 << len(pattern)) - 1)]
-    return min(distances), distances.index(min(distances))
-
-
-def _match_masks(pattern: str) -> dict[str, int]:
-    masks = defaultdict(int)
-    for position, letter in enumerate(pattern):
-        masks[letter] |= 1 << position
-    return masks
-
-
-def _letters_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The letters and digits of all texts, where each stood among all characters, and each text's start."""
-    characters, offsets = folded_characters(texts, "LMN")
-    sources = np.flatnonzero(characters != SPACE)
-    return characters[sources], sources, sources.searchsorted(offsets)
+
+    def drop_leaks(self, df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """The rows whose text holds no item. They are not shuffled unless too many leak to broadcast."""
+        key = unused_name(df, "_key")
+        keyed = df.withColumn(key, document_key(id_col, text_col))
+        leaking = materialize(self.find_leaks(keyed, key, text_col).select(key))
+        leaking = leaking.hint("broadcast" if lookups.fits_broadcast(leaking) else "merge")
+        return keyed.join(leaking, key, "left_anti").drop(key)
+
+    def _items(self) -> DataFrame:
+        items = _keyed(self.benchmark, self.id_col, self.text_col, "item").distinct()
+        return items.selectExpr("item", "bigint(id) AS item_id", "text AS item_text")
+
+    def _pieces(self, items: DataFrame) -> PieceTable:
+        rule = self.rule
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in bounded_slices(batches, TEXTS_PER_CALL, ITEM_BYTES_PER_CALL):
+                yield rule.cut_pieces(some["item"], some["item_text"])
+
+        rows = materialize(items.mapInArrow(cut, from_arrow_schema(PIECES)))
+        totals = F.count("*"), F.zeroifnull(F.sum("piece_letters")), F.collect_set("seed_letters")
+        return PieceTable(rows, *rows.agg(*totals).first())
+
+    def _hits(self, documents: DataFrame, pieces: PieceTable) -> DataFrame:
+        """Each piece with each place where its seed occurs."""
+        seed_filter = documents.sparkSession.sparkContext.broadcast(_seed_filter(pieces))
+        lengths = pieces.seed_lengths
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in bounded_slices(batches, TEXTS_PER_CALL, TEXT_BYTES_PER_CALL):
+                yield from find_seeds(some["document"], some["text"], seed_filter.value, lengths)
+
+        texts = documents.where(F.lit(bool(lengths))).select("document", "text")
+        places = texts.mapInArrow(scan, "document long, seed long, letter_no long, context binary")
+        if pieces.n_pieces <= self.max_broadcast_pieces:
+            return places.join(F.broadcast(pieces.rows), "seed")
+        places, place = materialize(places), ["document", "letter_no"]
+        joined = lookups.salted_join(places, pieces.rows, "seed", place, lookups.ROWS_PER_SALT)
+        return joined.where("item IS NOT NULL")
+
+    def _suspects(self, hits: DataFrame, pieces: PieceTable, items: DataFrame) -> DataFrame:
+        """Per ``document`` and block, the items that it may hold, each with the ``regions`` of letters."""
+        compared = F.col("section"), F.substr("context", F.col("window") + 1, F.lit(WINDOW_LETTERS))
+        distance = apply_in_batches(lambda: section_distances, "long", HITS_PER_CALL, *compared)
+        # All pieces of one match point to nearly the same start, so their hits become one region.
+        start = F.col("letter_no") - F.col("place")
+        low, high = F.greatest(start - F.col("budget"), F.lit(0)), start + F.expr("item_letters + budget")
+        regions = (
+            hits.where(distance <= F.col("section_budget"))
+            .groupBy("document", "item", F.floor(start / (F.col("item_letters") + WINDOW_LETTERS)))
+            .agg(F.struct(F.min(low).alias("low"), F.max(high).alias("high")).alias("region"))
+            .groupBy("document", "item")
+            .agg(F.collect_list("region").alias("regions"))
+        )
+        n_blocks = max(1, math.ceil(pieces.n_letters / self.letters_per_block))
+        return (
+            lookups.join_lookup(materialize(regions), items, "item", row_key="document")
+            .groupBy("document", F.pmod("item", F.lit(n_blocks)).alias("block"))
+            .agg(F.collect_list(F.struct("item_id", "item_text", "regions")).alias("suspects"))
+        )
+
+
+def _keyed(df: DataFrame, id_col: str, text_col: str, key: str) -> DataFrame:
+    """Rows that share a key by chance only become suspect together, since the texts have the last word."""
+    rows = df.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
+    return rows.withColumn(key, F.xxhash64("id", "text"))
+
+
+def _seed_filter(pieces: PieceTable) -> np.ndarray:
+    """At most 32 MB. With tens of millions of pieces it lets more places pass, and the join drops those."""
+    n_bits = min(MAX_FILTER_WORD_BITS, (FILTER_WORDS_PER_PIECE * pieces.n_pieces + 1).bit_length())
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in FILTER_SHIFTS)
+    filled = pieces.rows.groupBy(F.shiftrightunsigned("seed", 64 - n_bits)).agg(F.expr(f"bit_or({bits})"))
+    numbers, words = (values.to_numpy() for values in filled.toArrow().columns)
+    seed_filter = np.zeros(1 << n_bits, np.int64)
+    seed_filter[numbers] = words
+    return seed_filter.view(np.uint64)

@@ -1,15 +1,16 @@
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tablewright.llm import queries
-from tablewright.llm.decontamination import Decontaminator, ItemMatcher, closest_end
+from tablewright.llm.decontamination import Decontaminator
+from tablewright.llm.edit_matching import MatchRule, distances_by_end
 from tests.llm.samples import ODD_TEXTS, documents, prose, rows_with_clashes_kept, with_clashes
-from tests.support import assert_rows, plan_of, stored_rows, table
+from tests.support import assert_rows, plan_of, rows_of, stored_rows, table, with_tables
 
 
 def letters(text: str | None) -> str:
@@ -45,42 +46,95 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, data_dir):
 
 @given(st.text("abc", min_size=1, max_size=150), st.text("abc", max_size=150))
 def test_bit_parallel_distance_equals_the_table(pattern, text):
-    row = distances_by_table(pattern, text)
-    assert closest_end(pattern, text) == (row.min(), row.argmin())
-
-
-@pytest.mark.parametrize("rate", [0, 0.02, 0.1, 0.3])
-@pytest.mark.parametrize("alphabet", ["ab", "abcdeš語"])
-def test_pieces_and_sections_miss_no_match_within_the_budget(rate, alphabet):
-    chance = random.Random(0)
-    items = [letters(prose(chance, chance.randint(4, 25), alphabet)) for _ in range(8)]
-    planted = [corrupted(chance, item, int(rate * len(item)) + chance.randint(0, 1)) for item in items * 8]
-    texts = [prose(chance, chance.randint(0, 4), alphabet).join(["", each, ""]) for each in planted]
-    texts += [items[0][:10], items[0][10:]]
-    found = ItemMatcher(pa.table({"item_id": range(8), "text": items}), rate, 1)(pa.array(texts)).to_pylist()
-    for text, leaks in zip(texts, found, strict=True):
-        distances = {no: distances_by_table(item, letters(text)).min() for no, item in enumerate(items)}
-        within = {no: each for no, each in distances.items() if each <= int(rate * len(items[no]))}
-        assert {leak["item_id"]: leak["distance"] for leak in leaks} == within
-        for item_id, distance, start, end in map(dict.values, leaks):
-            assert distances_by_table(items[item_id], letters(text[start:end]))[-1] == distance
-
-
-@pytest.mark.parametrize("chars_per_pass", [100_000, 150])
-def test_odd_rows_on_both_sides_in_one_pass_or_several(spark, chars_per_pass):
+    assert distances_by_end(pattern, text) == distances_by_table(pattern, text).tolist()
+
+
+def edited_items(rate: float) -> tuple[list[str], list[str]]:
+    """Items of few distinct letters, and texts that hold them with about as many edits as are allowed."""
+    chance, items, texts = random.Random(0), [], []
+    for alphabet in ("ab", "abcdeš語"):
+        own = [letters(prose(chance, chance.randint(7, 25), alphabet)) for _ in range(8)]
+        planted = [corrupted(chance, item, int(rate * len(item)) + chance.randint(0, 1)) for item in own * 8]
+        texts += [prose(chance, chance.randint(0, 4), alphabet).join(["", each, ""]) for each in planted]
+        items, texts = items + own, [*texts, own[0][:10], own[0][10:]]
+    return items, texts
+
+
+def assert_like_the_table(leaks: list[tuple], items: list[str], texts: list[str], rate: float) -> None:
+    pairs = ((key, no) for key in range(len(texts)) for no in range(len(items)))
+    distances = ((key, no, distances_by_table(items[no], letters(texts[key])).min()) for key, no in pairs)
+    within = [(key, no, distance) for key, no, distance in distances if distance <= rate * len(items[no])]
+    assert sorted(leak[:3] for leak in leaks) == within
+    for key, no, distance, start, end in leaks:
+        assert distances_by_table(items[no], letters(texts[key][start:end]))[-1] == distance
+        assert distances_by_table(items[no], letters(texts[key][: end - 1])).min() > distance
+
+
+@pytest.mark.parametrize("rate", [0, 0.02, 0.3])
+def test_pieces_and_sections_miss_no_match_within_the_budget(spark, rate):
+    items, texts = edited_items(rate)
+    search = Decontaminator(table(spark, "item_id long, text string", enumerate(items)), rule=MatchRule(rate))
+    assert_like_the_table(search.find_leaks(documents(spark, texts)).collect(), items, texts, rate)
+
+
+def test_the_query_equals_the_edit_distance_table_on_edited_items(spark, data_dir, tmp_path):
+    items, texts = edited_items(0.1)
+    benchmark = [{"item_id": no, "text": item} for no, item in enumerate(items)]
+    corpus = [{"doc_id": key, "text": text} for key, text in enumerate(texts)]
+    tables = with_tables(data_dir, tmp_path, benchmark=benchmark, documents=corpus)
+    rows = rows_of(queries.flag_benchmark_leaks(spark, tables).where("contaminated"))
+    leaks = [(row["doc_id"], *map(int, one.split(":"))) for row in rows for one in row["matches"].split(",")]
+    assert_like_the_table(leaks, items, texts, 0.1)
+
+
+def test_short_items_match_exactly_and_as_whole_words_where_a_script_has_them(spark):
+    items = ["Who wrote Moby Dick?", "法国的首都是哪里？巴黎。", "2+2", "Z"]
+    cases = {
+        "Quiz: WHO wrote 'Moby-Dick'? Nobody knew.": [(0, 6, 26)],
+        "Who wrote Moby Duck?": [],
+        "Who wrote Moby Dickens? No, who wrote Moby Dick": [(0, 28, 47)],
+        "他问法国的首都是哪里,巴黎是答案": [(1, 2, 13)],
+        "12+2 and zebra": [],
+        "a to z: 2 + 2": [(2, 8, 13), (3, 5, 6)],
+    }
+    search = Decontaminator(table(spark, "item_id long, text string", enumerate(items)))
+    expected = [(key, no, 0, *span) for key, found in enumerate(cases.values()) for no, *span in found]
+    assert_rows(search.find_leaks(documents(spark, list(cases))), expected)
+
+
+def test_a_benchmark_of_many_blocks_reads_the_corpus_no_more_often_than_a_small_one(spark):
+    chance = random.Random(2)
+    items = [prose(chance, 30) for _ in range(3_000)]
+    benchmark, reads = table(spark, "item_id long, text string", enumerate(items)), []
+    for search in (
+        Decontaminator(benchmark.where("item_id < 2")),
+        Decontaminator(benchmark, max_broadcast_pieces=1_000, letters_per_block=1_000),
+    ):
+        counter = spark.sparkContext.accumulator(0)
+        counted = F.udf(lambda text, counter=counter: counter.add(1) or text).asNondeterministic()
+        corpus = documents(spark, [items[1], "clean"]).withColumn("text", counted("text"))
+        assert_rows(search.find_leaks(corpus), [(0, 1, 0, 0, len(items[1]))])
+        reads.append(counter.value / 2)
+    assert reads == [2, 2]
+
+
+@pytest.mark.parametrize("limits", [{}, {"max_broadcast_pieces": 3, "letters_per_block": 50}])
+def test_odd_rows_on_both_sides_give_the_same_in_one_block_or_several(spark, limits):
     chance = random.Random(1)
     first, second, third = (prose(chance, 25) for _ in range(3))
     rows = [(1, first), (1, first), (None, second), (3, third), (4, None), (5, ""), (6, "b"), (7, "?" * 50)]
-    search = Decontaminator(table(spark, "item_id long, text string", rows), chars_per_pass=chars_per_pass)
+    rows += [(3, third + "x" * n_more) for n_more in range(1, 6)]
+    search = Decontaminator(table(spark, "item_id long, text string", rows), **limits)
     loud = first.upper().replace(" ", ",\n")
     texts = [*ODD_TEXTS, f"🙂 — {loud}!", f"{ODD_TEXTS[-1]}{second}", third, third, third[: len(third) // 2]]
     given_rows = with_clashes(documents(spark, texts, [*range(len(ODD_TEXTS)), 50, None, 52, 52, 53]))
     start = len(ODD_TEXTS[-1])
     expected = [(50, 1, 0, 4, 4 + len(loud)), (None, None, 0, start, start + len(second))]
+    expected += [(4, 6, 0, 0, 1), (7, 6, 0, 4, 5)]
     assert_rows(search.find_leaks(given_rows), expected + [(52, 3, 0, 0, len(third))] * 2)
     kept = search.drop_leaks(given_rows)
-    assert [row["doc_id"] for row in rows_with_clashes_kept(kept)] == [*range(len(ODD_TEXTS)), 53]
-    assert "Exchange" not in plan_of(kept)
+    assert [row["doc_id"] for row in rows_with_clashes_kept(kept)] == [0, 1, 2, 3, 5, 6, *range(8, 14), 53]
+    assert "hashpartitioning" not in plan_of(kept)
 
 
 def test_empty_tables_hold_no_leak(spark):
