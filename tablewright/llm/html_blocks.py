@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from functools import lru_cache
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tablewright.llm.page_hints import ADVERT_WORDS, FURNITURE_WORDS, STOCK_PHRASE, hints_of, naming_words
 from tablewright.llm.texts import map_texts
 
 # HTML elements by how they are laid out.
@@ -33,45 +34,75 @@ IMPLIED_ENDS = {
     **dict.fromkeys(("tbody", "tfoot", "thead"), ("td", "th", "tr", "tbody", "tfoot", "thead")),
 }
 SCOPE_TAGS = frozenset("dl menu ol table ul".split()).union(IMPLIED_ENDS, UNSEEN_TAGS)
-# Elements, and words in classes, ids and roles, by which authors mark the article and the page's furniture.
-ARTICLE_TAGS = frozenset("article main".split())
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-ARTICLE_WORDS = frozenset("article content entry main post story".split())
-ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
-FURNITURE_WORDS = ADVERT_WORDS.union(
-    "alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
-    "cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup related replies reply share sidebar social subscribe widget".split()
+# These shape a run of text without setting it apart: their blocks are siblings of the blocks around them.
+FLOW_TAGS = HEADING_TAGS.union(
+    PROSE_TAGS, "caption dd dl dt figcaption figure hgroup li ol table tbody tfoot thead tr ul".split()
 )
-# Classes such as "has-sidebar" and "comments-open" say something about an element, not what it is.
-QUALIFIER = re.compile(r"(?<!\S)(?:(?:category|has|no|tag|with)[-_]|comments-(?:open|closed)|\S*?layout)\S*")
+MAX_NOTICE_WORDS = 40
+FAR_FROM_ANY_TITLE = 9
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read numbers of thousands of digits, and no character has even eight.
 OVERLONG_CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
+@dataclass(eq=False, slots=True)
+class Box:
+    """A block element. ``n_words`` counts the unlinked words at any depth; ``own`` are its sibling blocks."""
+
+    tag: str = ""
+    parent: "Box | None" = None
+    furniture_hint: int = 0
+    article_hint: int = 0
+    has_boxes: bool = False
+    n_words: float = 0.0
+    title_depth: int = FAR_FROM_ANY_TITLE
+    title_distance: int = FAR_FROM_ANY_TITLE
+    container: "Box | None" = None
+    furniture: "Box | None" = None
+    inner_article_hint: int = 0
+    n_own_blocks: int = 0
+    n_own_words: float = 0.0
+    n_own_linked: float = 0.0
+    n_own_prose: int = 0
+
+
 class Context(NamedTuple):
     """An open element, and what holds for the text inside it."""
 
-    tag: str = ""
-    block_tag: str = ""
+    tag: str
+    box: Box
     scope_tag: str = ""
     is_unseen: bool = False
     in_link: bool = False
-    in_article: bool = False
-    in_furniture: bool = False
 
 
 class Block(NamedTuple):
+    """A run of text, with its own counts, those of its siblings, and hints from the markup around it.
+
+    Siblings share their container, such as a ``div``. ``sibling_word_share`` compares their unlinked words
+    with those of the page's wordiest container, and ``title_distance`` counts the containers on the way to
+    an ``h1``. The ``furniture`` fields describe the innermost element that looks like furniture. Its weight
+    is its hint times the share of the page's words that lie outside it, which is little for a mere wrapper.
+    ``inner_article_hint`` is the part of ``article_hint`` that comes from within that element.
+    """
+
     text: str
     n_words: int
     link_density: float
     is_prose: bool
-    is_heading: bool
-    is_title: bool
-    in_article: bool
-    in_furniture: bool
-    page_marks_article: bool = False
+    heading_level: int
+    has_stock_phrase: bool
+    sibling_word_share: float
+    sibling_mean_words: float
+    sibling_link_density: float
+    sibling_prose_words: int
+    title_distance: int
+    in_section: bool
+    article_hint: int
+    inner_article_hint: int
+    furniture_hint: int
+    furniture_weight: float
+    furniture_has_title: bool
 
 
 ARROW_TYPES = {str: pa.string(), int: pa.int32(), float: pa.float64(), bool: pa.bool_()}
@@ -83,8 +114,9 @@ class BlockReader(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.blocks: list[Block] = []
-        self._open, self._n_open = [Context()], Counter()
+        self.boxes: list[Box] = [Box()]
+        self.runs: list[tuple[Box, str, int, float]] = []
+        self._open, self._n_open = [Context("", self.boxes[0])], Counter()
         self._parts, self._n_linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -95,12 +127,12 @@ class BlockReader(HTMLParser):
         outer = self._open[-1]
         if tag in BLOCK_TAGS and not outer.is_unseen:
             self.end_block()
-        if tag in BLOCK_TAGS and outer.block_tag == "p" and outer.scope_tag not in UNSEEN_TAGS:
+        if tag in BLOCK_TAGS and outer.box.tag == "p" and outer.scope_tag not in UNSEEN_TAGS:
             self._close("p")
         if tag == "br":
             self.handle_data(" ")
         if tag not in EMPTY_TAGS:
-            self._open.append(_enter(self._open[-1], tag, dict(attrs)))
+            self._open.append(self._enter(self._open[-1], tag, dict(attrs)))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -122,11 +154,9 @@ class BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if words := "".join(self._parts).split():
-            text, context = " ".join(words), self._open[-1]
-            tag, place = context.block_tag, (context.in_article, context.in_furniture)
+            text = " ".join(words)
             link_density = self._n_linked / (len(text) - len(words) + 1)
-            kinds = tag in PROSE_TAGS, tag in HEADING_TAGS, tag == "h1"
-            self.blocks.append(Block(text, len(words), link_density, *kinds, *place))
+            self.runs.append((self._open[-1].box, text, len(words), link_density))
         self._parts, self._n_linked = [], 0
 
     def _close(self, tag: str) -> None:
@@ -138,29 +168,19 @@ class BlockReader(HTMLParser):
                 self.end_block()
             self._n_open[self._open.pop().tag] -= 1
 
-
-def _enter(outer: Context, tag: str, attributes: dict[str, str | None]) -> Context:
-    is_hidden = "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
-    is_unseen = outer.is_unseen or tag in UNSEEN_TAGS or is_hidden
-    in_link = outer.in_link or (tag == "a" and "href" in attributes)
-    scope_tag, place = tag if tag in SCOPE_TAGS else outer.scope_tag, (outer.in_article, outer.in_furniture)
-    if tag in ("html", "body"):
-        return Context(tag, outer.block_tag, scope_tag, is_unseen, in_link, *place)
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-    words = _naming_words(names)
-    if tag not in BLOCK_TAGS:
-        # These have no block of their own for the tree to drop, so their text is passed over here.
-        is_inset = bool(words & ADVERT_WORDS or ("-" in tag and _naming_words(tag) & FURNITURE_WORDS))
-        return Context(tag, outer.block_tag, scope_tag, is_unseen or is_inset, in_link, *place)
-    is_furniture = tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS)
-    in_furniture = (outer.in_furniture or is_furniture) and "main" not in (tag, attributes.get("role"))
-    is_article = (tag in ARTICLE_TAGS or bool(words & ARTICLE_WORDS)) and not in_furniture
-    return Context(tag, tag, scope_tag, is_unseen, in_link, outer.in_article or is_article, in_furniture)
-
-
-@lru_cache
-def _naming_words(names: str) -> frozenset[str]:
-    return frozenset(word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", QUALIFIER.sub("", names)))
+    def _enter(self, outer: Context, tag: str, attributes: dict[str, str | None]) -> Context:
+        is_hidden = "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
+        is_unseen, box = outer.is_unseen or tag in UNSEEN_TAGS or is_hidden, outer.box
+        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
+        if tag not in BLOCK_TAGS:
+            # These have no block of their own for the tree to drop, so their text is passed over here.
+            is_widget = "-" in tag and not naming_words(tag).isdisjoint(FURNITURE_WORDS)
+            is_unseen = is_unseen or is_widget or not naming_words(names).isdisjoint(ADVERT_WORDS)
+        elif not is_unseen and tag not in ("html", "body"):
+            outer.box.has_boxes = True
+            self.boxes.append(box := Box(tag, outer.box, *hints_of(tag, names)))
+        in_link = outer.in_link or (tag == "a" and "href" in attributes)
+        return Context(tag, box, tag if tag in SCOPE_TAGS else outer.scope_tag, is_unseen, in_link)
 
 
 def read_blocks(html: str) -> list[Block]:
@@ -171,8 +191,57 @@ def read_blocks(html: str) -> list[Block]:
     if not re.match(r"<[A-Za-z!/?]", reader.rawdata):
         reader.close()
     reader.end_block()
-    is_marked = any(block.in_article and not block.in_furniture for block in reader.blocks)
-    return [Block(*block[:-1], is_marked) for block in reader.blocks]
+    _count_words(reader.boxes, reader.runs)
+    most = max(box.n_own_words for box in reader.boxes)
+    return [_describe(*run, max(most, 1), max(reader.boxes[0].n_words, 1)) for run in reader.runs]
+
+
+def _count_words(boxes: list[Box], runs: list[tuple[Box, str, int, float]]) -> None:
+    """Fill in what the boxes, which come after their parents, learn from those above and below them."""
+    page, *inner = boxes
+    page.container = page.furniture = page
+    for box in inner:
+        box.container = box if box.has_boxes and box.tag not in FLOW_TAGS else box.parent.container
+        box.furniture = box if box.furniture_hint else box.parent.furniture
+        if not box.furniture_hint:
+            box.inner_article_hint = max(box.article_hint, box.parent.inner_article_hint)
+        box.article_hint = max(box.article_hint, box.parent.article_hint)
+    for box, _, n_words, link_density in runs:
+        box.n_words += n_words * (1 - link_density)
+        box.container.n_own_blocks += 1
+        box.container.n_own_words += n_words * (1 - link_density)
+        box.container.n_own_linked += n_words * link_density
+        box.container.n_own_prose += n_words * (box.tag in PROSE_TAGS)
+        box.title_depth = 0 if box.tag == "h1" else box.title_depth
+    for box in reversed(inner):
+        box.parent.n_words += box.n_words
+        box.parent.title_depth = min(box.parent.title_depth, box.title_depth + (box.container is box))
+    page.title_distance = page.title_depth
+    for box in inner:
+        box.title_distance = min(box.title_depth, box.parent.title_distance + (box.container is box))
+
+
+def _describe(box: Box, text: str, n_words: int, link_density: float, most: float, total: float) -> Block:
+    siblings, furniture = box.container, box.furniture
+    return Block(
+        text,
+        n_words,
+        link_density,
+        is_prose=box.tag in PROSE_TAGS,
+        heading_level=int(box.tag[1]) if box.tag in HEADING_TAGS else 0,
+        has_stock_phrase=n_words <= MAX_NOTICE_WORDS and bool(STOCK_PHRASE.search(text.lower())),
+        sibling_word_share=siblings.n_own_words / most,
+        sibling_mean_words=siblings.n_own_words / siblings.n_own_blocks,
+        sibling_link_density=siblings.n_own_linked / (siblings.n_own_linked + siblings.n_own_words),
+        sibling_prose_words=siblings.n_own_prose,
+        title_distance=siblings.title_distance,
+        in_section=siblings.tag == "section",
+        article_hint=box.article_hint,
+        inner_article_hint=box.inner_article_hint,
+        furniture_hint=furniture.furniture_hint,
+        furniture_weight=furniture.furniture_hint * (1 - furniture.n_words / total),
+        furniture_has_title=furniture.furniture_hint > 0 and furniture.title_depth < FAR_FROM_ANY_TITLE,
+    )
 
 
 def blocks_of(html_col: str) -> Column:

@@ -1,26 +1,26 @@
 """The article of a web page, without its menus, notices, adverts and comments.
 
 A page is a flat list of text blocks. A decision tree keeps or drops each by the word count and link density
-of the block and of its two neighbours (Kohlschütter, Fankhauser and Nejdl, 2010), and by what the markup
-says of it. Python only reads the markup: features, tree and joining are column expressions.
+of the block, of its two neighbours (Kohlschütter, Fankhauser and Nejdl, 2010) and of its siblings. Tags and
+names are further features, and the tree learns how far to trust them. Python only reads the markup: the tree
+and the joining are column expressions.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.columns import literal, struct_of
 from tablewright.llm.html_blocks import Block, blocks_of
 from tablewright.llm.page_examples import example_pages
 from tablewright.llm.texts import text_of, unused_name
-from tablewright.runtime import collect_bounded
+from tablewright.runtime import collect_bounded, core_count
 
 BLOCK_SEPARATOR = "\n\n"
 NEIGHBOURS = {"previous": -1, "next": 1}
 NEIGHBOUR_FEATURES = ("n_words", "link_density")
-ROOT_FEATURE = "page_marks_article"
 MAX_LABELLED_BLOCKS = 200_000
 
 
@@ -43,57 +43,51 @@ def extract_main_text(
     """Add the kept blocks of each whole page, in order and joined by blank lines, without a shuffle.
 
     A page that is null or empty, or has no article, gives an empty text. Broken markup is read as far as it
-    goes. By default, the tree is fitted on the built-in example pages.
+    goes. Repeated rows stay, a column named ``out`` is replaced, and no rows give no rows. By default, the
+    tree is fitted on the built-in example pages.
     """
     if tree is None:
-        tree = fit_block_tree(label_blocks(example_pages(df.sparkSession).coalesce(1)))
+        tree = default_block_tree(df.sparkSession)
     name = unused_name(df, "_blocks")
-    blocks = F.col(name)
-    kept = F.filter(blocks, lambda block, index: _decision(tree, block_features(blocks, block, index)))
+    kept = F.expr(f"filter({name}, (block, no) -> {_decision(tree, block_features(name))})")
     text = F.array_join(kept["text"], BLOCK_SEPARATOR)
     return df.withColumn(name, blocks_of(html_col)).withColumn(out, text).drop(name)
 
 
-def block_features(blocks: Column, block: Column, index: Column) -> dict[str, Column]:
-    """What the tree may ask of a block. A missing neighbour has no words and no links."""
-    features = {name: block[name] for name in Block._fields if name != "text"}
+def default_block_tree(spark: SparkSession) -> Tree:
+    pages = example_pages(spark).repartition(core_count(spark))
+    return fit_block_tree(label_blocks(pages), min_leaf_size=8)
+
+
+def block_features(blocks: str) -> dict[str, str]:
+    """What the tree may ask of ``block`` number ``no`` of a list, as SQL. A missing neighbour is empty."""
+    features = {name: f"block.{name}" for name in Block._fields if name != "text"}
     for side, step in NEIGHBOURS.items():
         for name in NEIGHBOUR_FEATURES:
-            features[f"{side}_{name}"] = F.coalesce(F.get(blocks, index + step)[name], F.lit(0))
-    return {name: value.cast("double") for name, value in features.items()}
+            features[f"{side}_{name}"] = f"coalesce(get({blocks}, no + {step}).{name}, 0)"
+    return {name: f"double({value})" for name, value in features.items()}
 
 
 def label_blocks(pages: DataFrame, html_col: str = "html", text_col: str = "main_text") -> DataFrame:
     """The features of all blocks of pages whose article is known, and whether each ``is_article``."""
     wanted = F.split(text_of(text_col), BLOCK_SEPARATOR)
-
-    def labelled(block: Column, index: Column) -> Column:
-        fields = block_features(F.col("blocks"), block, index)
-        fields["is_article"] = F.array_contains("wanted", block["text"])
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
+    labelled = struct_of(block_features("blocks") | {"is_article": "array_contains(wanted, block.text)"})
     pages = pages.select(blocks_of(html_col).alias("blocks"), wanted.alias("wanted"))
-    return pages.select(F.inline(F.transform("blocks", labelled)))
-
+    return pages.selectExpr(f"inline(transform(blocks, (block, no) -> {labelled}))")
 
-def fit_block_tree(labelled: DataFrame, max_depth: int = 10, min_leaf_size: int = 5) -> Tree:
-    """Grow a tree by Gini impurity on a table from ``label_blocks`` of up to ``MAX_LABELLED_BLOCKS`` rows.
 
-    The root asks whether the page marks its article. That alone separates nothing, so a greedy search would
-    not find it, but it decides how far the other features can be trusted.
-    """
+def fit_block_tree(labelled: DataFrame, max_depth: int = 14, min_leaf_size: int = 5) -> Tree:
+    """Grow a tree by Gini impurity on a table from ``label_blocks`` of up to ``MAX_LABELLED_BLOCKS`` rows."""
     table = collect_bounded(labelled, MAX_LABELLED_BLOCKS, "The table of labelled blocks")
     features = {name: table[name].to_numpy() for name in table.column_names}
     labels = features.pop("is_article")
-    has_both_kinds = min_leaf_size <= sum(features.get(ROOT_FEATURE, ())) <= len(labels) - min_leaf_size
 
     def grow(rows: np.ndarray, depth: int) -> Tree:
         n_kept = int(labels[rows].sum())
         majority = 2 * n_kept >= len(rows)
         if depth == max_depth or n_kept in (0, len(rows)):
             return majority
-        names = [ROOT_FEATURE] if depth == 0 and has_both_kinds else features
-        cuts = ((*_best_cut(features[name][rows], labels[rows], min_leaf_size), name) for name in names)
+        cuts = ((*_best_cut(features[name][rows], labels[rows], min_leaf_size), name) for name in features)
         impurity, threshold, name = min(cuts)
         if impurity == np.inf:
             return majority
@@ -116,8 +110,8 @@ def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf_size: int) -> tup
     return float(impurity[best]), float(values[best : best + 2].mean())
 
 
-def _decision(tree: Tree, features: Mapping[str, Column]) -> Column:
+def _decision(tree: Tree, features: dict[str, str]) -> str:
     if isinstance(tree, bool):
-        return F.lit(tree)
+        return str(tree)
     at_most, above = _decision(tree.at_most, features), _decision(tree.above, features)
-    return F.when(features[tree.feature] <= tree.threshold, at_most).otherwise(above)
+    return f"IF({features[tree.feature]} <= {literal(tree.threshold)}, {at_most}, {above})"

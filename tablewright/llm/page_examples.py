@@ -1,9 +1,9 @@
 """The small labelled table from which the default block classifier learns: invented pages with their article.
 
-The classifier sees counts and markup but never the words, so filler serves as text. Each page is put together
-from the usual parts of a site and written in one of four styles: with semantic elements, with telling class
-names, with such names on all but the article, or with bare ``div`` elements, where only word counts and link
-densities tell the parts apart.
+The classifier sees counts and markup, so filler serves as text. Each page is put together from the usual
+parts of a site. A part may be a semantic element, have a telling name or be a bare ``div``, where only word
+counts and link densities give it away. Many pages also mislead: the article lies in a wrapper that is named
+like furniture or has sections that are, or a teaser is marked like an article.
 """
 
 import random
@@ -13,104 +13,148 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.runtime import small_table
 
-N_PAGES = 280
-STYLES = ("elements", "classes", "unnamed article", "bare")
-# The semantic element and the class name that stand for each part of a page.
+N_PAGES = 1_500
+STYLES = ("element", "name", "bare")
+# The semantic element, and some names, that stand for each part of a page.
 PARTS = {
-    "masthead": ("header", "site-header"),
-    "menu": ("nav", "menu"),
-    "notice": ("dialog", "cookie-notice"),
-    "advert": ("aside", "advert"),
-    "article": ("article", "post"),
+    "masthead": ("header", "site-header", "masthead"),
+    "menu": ("nav", "menu", "topmost-nav"),
+    "notice": ("dialog", "cookie-notice", "cookie-law", "alert"),
+    "advert": ("aside", "advert", "ad-slot", "leader-ad"),
+    "article": ("article", "post", "entry-content"),
     "headline": ("header", "post-header"),
+    "teaser": ("article", "latest-post", "featured-story"),
+    "sharing": ("aside", "share", "related-reading", "social-icons"),
     "sidebar": ("aside", "sidebar"),
     "form": ("form", "newsletter"),
-    "comments": ("aside", "comments"),
-    "footer": ("footer", "footer"),
+    "comments": ("section id='comments'", "comments", "discussion", "responses"),
+    "comment": ("article", "comment", "content", "post"),
+    "footer": ("footer", "footer", "site-footer"),
 }
+WRAPPERS = ("form", "div class='site sidebar-right'", "div class='content-sidebar-wrap'", "div id='ad-free'")
+REGIONS = ("main", "div id='content'")
 
 
 class PageWriter:
     """Writes one page, and notes the blocks of its article."""
 
     def __init__(self, seed: int):
-        self._random, self._style = random.Random(seed), STYLES[seed % len(STYLES)]
-        self._is_marked, self._marks_article = self._style != "bare", self._style in ("elements", "classes")
-        self._word_numbers = count()
+        self._random, self._block_numbers = random.Random(seed), count()
+        self._styles = self._pick(STYLES, STYLES[:2], STYLES[:1], STYLES[1:2], STYLES[2:], STYLES[2:])
         self.article_blocks: list[str] = []
 
     def page(self) -> str:
-        site_name = self._block(self._random.choice(["h1", "div"]), 1, 12 if self._is_marked else 4)
-        above = [
-            self._part("masthead", site_name + self._links(2, 4)),
-            self._part("notice", self._aside() + self._links(1, 2)),
-            self._part("advert", self._aside()),
-            self._aside(is_loose=True),
-        ]
+        menu = self._part("menu", self._links(3, 6))
+        site_name = self._block(self._pick("h1", "h1", "div"), 1, 4)
+        masthead = self._part("masthead", site_name + self._pick("", "", self._links(1, 4), menu))
+        insets = [self._inset("notice", self._links(0, 2)), self._inset("advert")]
         below = [
-            self._part("sidebar", self._block("h3", 1, 3) + self._links(2, 5) + self._aside()),
-            self._part("form", self._aside() + self._block("div", 1, 3)),
-            self._part("comments", self._block("h3", 1, 2) + self._comment() + self._comment()),
-            self._links(1, 3) + self._aside(is_loose=True),
+            self._inset("sidebar", self._links(0, 4), self._block("h3", 1, 3)),
+            self._inset("form", self._block("div", 1, 3)),
+            self._teaser(),
         ]
-        menu = self._part("menu", self._links(3, 6))
-        top = self._some([*above, menu]) if self._is_marked else self._some(above) + menu
-        footer = self._part("footer", self._links(0 if self._is_marked else 1, 3) + self._aside())
-        article = self._article() if self._chance(0.9) else ""
-        return f"<html><body>{top}{article}{self._some(below)}{footer}</body></html>"
-
-    def _article(self) -> str:
-        parts = [self._block("h1", 1, 12, is_article=True)] if self._chance(0.8) else []
-        if parts and self._marks_article and self._chance(0.3):
-            parts = [self._part("headline", parts[0] + self._links(0, 1))]
-        for number in range(self._random.randint(1, 8)):
-            if number and self._chance(0.2):
-                parts.append(self._block("h2", 1, 7, is_article=True))
-            if number and self._chance(0.2):
-                tag = self._random.choice(["li", "td", "div"] if self._is_marked else ["li"])
+        middle = self._middle() if self._chance(0.95) else ""
+        middle = self._some([self._teaser()], 0.15) + middle + self._some(below)
+        middle = self._wrapped(middle, WRAPPERS, 0.15)
+        top = self._some(insets, 0.15) + self._some([masthead]) + self._some([menu], 0.6) + self._some(insets)
+        footer = self._some([self._inset("footer", self._some([self._links(1, 3)]))], 0.8)
+        return self._wrapped(top + middle + footer, WRAPPERS, 0.15) if self._chance(0.85) else middle
+
+    def _middle(self) -> str:
+        """The article with what follows it, either on their own or together in a region of the page."""
+        if not self._chance(0.45):
+            return self._part("article", self._article(True)) + self._some([self._comments()])
+        has_own_box = self._chance(0.5)
+        article = self._part("article", self._article(True)) if has_own_box else self._article(False)
+        after = [self._comments(), self._inset("advert"), self._notice(), self._notice(), self._links(1, 3)]
+        return self._wrapped(self._some([self._notice()], 0.15) + article + self._some(after), REGIONS, 1)
+
+    def _article(self, has_own_box: bool) -> str:
+        parts = [self._block("h1", 1, self._pick(4, 12, 24), is_article=True)] if self._chance(0.75) else []
+        is_terse = has_own_box and self._chance(0.3 if parts else 0.1)
+        if parts and self._chance(0.2):
+            lead = self._block("p", 8, 40, is_article=True) if self._chance(0.6) else ""
+            parts = [self._part("headline", parts[0] + lead + self._links(0, 1))]
+        for number in range(self._random.randint(1, self._pick(2 - is_terse, 7))):
+            if number and self._chance(0.1):
+                parts.append(self._inset("advert", style=self._pick(*STYLES[:2])))
+            if number and self._chance(0.1):
+                tag = self._pick("li", "td")
                 parts += [self._block(tag, 1, 15, is_article=True) for _ in range(3)]
-            parts.append(self._paragraph())
-            if self._is_marked and self._chance(0.15):
-                parts.append(self._part("advert", self._block("h3", 1, 4) + self._aside()))
-        if self._is_marked and self._chance(0.3):
-            parts.append(self._part("comments", self._block("h2", 1, 2) + self._comment()))
-        return self._part("article", "".join(parts) + (self._links(2, 4) if self._chance(0.2) else ""))
-
-    def _paragraph(self) -> str:
-        tag = self._random.choice(["p", "p", "p", "p", "blockquote", "div"])
-        lengths = (1, 17) if self._chance(0.4 if self._marks_article else 0.15) else (18, 120)
-        link_share = self._random.choice([0, 0, 0, 0, 0.1, 0.3, int(self._marks_article and tag == "p")])
-        return self._block(tag, *lengths, link_share, is_article=True)
-
-    def _comment(self) -> str:
-        return self._links(1, 1) + self._block("p", 3, 120 if self._is_marked else 60) + self._links(1, 2)
-
-    def _aside(self, is_loose: bool = False) -> str:
-        """Text outside the article. Only where markup sets it apart can it be as long as a paragraph."""
-        is_set_apart = self._marks_article if is_loose else self._is_marked
-        most = 120 if is_set_apart and self._chance(0.4) else 14
-        return self._block(self._random.choice(["p", "div"]), 1, most, self._random.choice([0, 0, 0.2, 0.5]))
+            if (number or parts) and self._chance(0.2):
+                parts.append(self._section())
+            else:
+                parts.append(self._paragraph(0.8 if is_terse else 0.15, has_own_box and self._chance(0.15)))
+        after = [self._part("sharing", self._block("h3", 1, 3) + self._links(2, 4)), self._comments()]
+        return "".join(parts) + self._some(after, 0.12)
+
+    def _section(self) -> str:
+        heading = self._block("h2", 1, 7, is_article=True) if self._chance(0.8) else ""
+        content = heading + "".join(self._paragraph(0.1) for _ in range(self._random.randint(1, 2)))
+        name = self._pick("", "history", "market-share", "related-work", "social-impact", "header-files")
+        starts = [f"section id='{name}'"] * 3 + [f"div id='{name}'"] * bool(heading)
+        return self._wrapped(content, starts, 0.7)
+
+    def _paragraph(self, chance_of_short: float, is_stock: bool = False) -> str:
+        tag = self._pick(*"pppppppp", "blockquote", "div")
+        lengths = (1, self._pick(5, 17)) if self._chance(chance_of_short) else (15, self._pick(30, 90))
+        link_share = self._pick(0, 0, 0, 0, 0, 0, 0.1, 0.4)
+        return self._block(tag, *lengths, link_share, is_article=True, is_stock=is_stock)
+
+    def _comments(self) -> str:
+        def comment() -> str:
+            author = self._pick("", self._links(1, 1), self._block("div", 1, 5))
+            content = author + self._block("p", 2, self._pick(12, 25, 50)) + self._links(0, 1)
+            return self._part("comment", content) if has_boxes else content
+
+        style = self._pick(*self._styles)
+        has_boxes = style == "bare" or self._chance(0.6)
+        heading = self._some([self._block(self._pick("h2", "h3"), 1, 3)], 0.7)
+        return self._part("comments", heading + "".join(comment() for _ in range(self._pick(1, 2, 3))), style)
+
+    def _teaser(self) -> str:
+        return self._part("teaser", self._some([self._block("h3", 2, 8, 1)], 0.7) + self._block("p", 3, 20))
+
+    def _notice(self) -> str:
+        return self._block(self._pick("p", "div"), 2, 16, self._pick(0, 0, 0.3), is_stock=True)
+
+    def _inset(self, name: str, after: str = "", before: str = "", style: str | None = None) -> str:
+        """A part around one text. Only where markup sets it apart can that be as long as a paragraph."""
+        style = style or self._pick(*self._styles)
+        most = self._pick(8, 14, 25) if style == "bare" else self._pick(14, 25, 80)
+        tag = self._pick("span", "span", "p", "div") if before or after or style != "bare" else "span"
+        text = self._block(tag, 1, most, self._pick(0, 0, 0, 0.2, 0.5), is_stock=self._chance(0.4))
+        return self._part(name, before + text + after, style)
 
     def _links(self, fewest: int, most: int) -> str:
-        items = (self._block("li", 1, 5, linked=1) for _ in range(self._random.randint(fewest, most)))
-        return f"<ul>{''.join(items)}</ul>"
-
-    def _block(self, tag: str, fewest: int, most: int, linked: float = 0, is_article: bool = False) -> str:
-        words = [f"word{next(self._word_numbers)}" for _ in range(self._random.randint(fewest, most))]
+        items = "".join(self._block("li", 1, 4, linked=1) for _ in range(self._random.randint(fewest, most)))
+        return items and f"<ul>{items}</ul>"
+
+    def _block(
+        self, tag: str, fewest: int, most: int, linked: float = 0, is_article=False, is_stock=False
+    ) -> str:
+        first = f"{'©' * is_stock}w{next(self._block_numbers)}"
+        words = [first, *["word"] * (self._random.randint(fewest, most) - 1)]
         if is_article:
             self.article_blocks.append(" ".join(words))
-        n_linked = int(linked * len(words))
-        return f"<{tag}><a href='/'>{' '.join(words[:n_linked])}</a> {' '.join(words[n_linked:])}</{tag}>"
-
-    def _part(self, name: str, content: str) -> str:
-        element, class_name = PARTS[name]
-        if self._style == "elements":
-            return f"<{element}>{content}</{element}>"
-        is_named = self._marks_article if name == "article" else self._is_marked
-        return f"<div class='{class_name if is_named else ''}'>{content}</div>"
-
-    def _some(self, parts: list[str]) -> str:
-        return "".join(self._random.sample(parts, self._random.randint(0, len(parts))))
+        if n_linked := int(linked * len(words)):
+            words[:n_linked] = [f"<a href='/'>{' '.join(words[:n_linked])}</a>"]
+        return f"<{tag}>{' '.join(words)}</{tag}>"
+
+    def _part(self, name: str, content: str, style: str | None = None) -> str:
+        element, *names = PARTS[name]
+        starts = {"element": element, "name": f"div class='{self._pick(*names)}'", "bare": "div"}
+        return self._wrapped(content, [starts[style or self._pick(*self._styles)]], 1)
+
+    def _wrapped(self, content: str, starts: list[str] | tuple[str, ...], probability: float) -> str:
+        start = self._pick(*starts)
+        return f"<{start}>{content}</{start.split()[0]}>" if self._chance(probability) else content
+
+    def _some(self, parts: list[str], probability: float = 0.4) -> str:
+        return "".join(part for part in self._random.sample(parts, len(parts)) if self._chance(probability))
+
+    def _pick(self, *options):
+        return self._random.choice(options)
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability

@@ -5,64 +5,73 @@ import pytest
 
 from tablewright.llm import queries
 from tablewright.llm.html_blocks import read_blocks
-from tablewright.llm.main_text import Split, extract_main_text, fit_block_tree, label_blocks
+from tablewright.llm.main_text import (
+    Split,
+    default_block_tree,
+    extract_main_text,
+    fit_block_tree,
+    label_blocks,
+)
 from tablewright.llm.page_examples import example_pages
+from tests.llm.pages import MISLEADING, WHOLE_AND_BROKEN
 from tests.llm.samples import rows_with_clashes_kept, with_clashes
-from tests.support import assert_rows, plan_of, rows_of, stored_rows, table
-
-# These pages, and the reader comments in them, are made up for the test.
-SENTENCE = "The river rose through the night and by morning the lower meadows lay under a foot of brown water"
-MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/a>About us</a></ul>"
-MARKED_PAGE = f"""<!doctype html><html><head><title>Floods</title><script>w("<p>no</p>")</script>
-<body class="has-sidebar">
-<div id="cookieBanner"><p>{SENTENCE}, and we use cookies.</p><button>OK</button></div>
-<header><h1>Valley Post</h1><nav>{MENU}</nav></header><div class="layout with-sidebar"><main>
-<article class="post tag-social"><header><h1>Floods &amp;
-  mud</h1></header><p>{SENTENCE}.<p>Yes.<div class="ad-slot"><p>{SENTENCE}: buy boots.</p></div>
-<h2>What next</h2><p>See <a href=/m>the map</a>,<br>or&nbsp;<b>w</b>ait&#8230;<p hidden>Draft</p>
-<ul><li>Sandbags<li>Pumps</ul><section id="comments"><h2>Comments</h2>
-<article class="comment"><div class="content"><p>{SENTENCE}, I saw it.</p></div></article></section></article>
-</main><aside><h3>Popular</h3><p>{SENTENCE}.</p></aside></div><form><p>Sign up<input></p></form>
-<footer><p>&copy; Valley Post</p></footer>"""
-MARKED_TEXT = f"Floods & mud|{SENTENCE}.|Yes.|What next|See the map, or wait…|Sandbags|Pumps".split("|")
-UNNAMED_ARTICLE = f"""<div class="main-header"><h1>Valley Post</h1></div><div class="sidebar-layout">
-<div><p>{SENTENCE}.</p><p>{SENTENCE}!</p></div><aside><p>{SENTENCE}?</p></aside></div>"""
-BARE_PAGE = f"""<div>Valley Post</div>{MENU}<div><h1>Floods</h1><p>{SENTENCE} again.</p>
-<p>{SENTENCE}, {SENTENCE}.</p></div>{MENU}<div>Copyright Valley Post</div>"""
+from tests.support import assert_rows, plan_of, rows_of, stored_rows, table, values
 
 
 @pytest.fixture(scope="module")
 def tree(spark):
-    return fit_block_tree(label_blocks(example_pages(spark)))
+    return default_block_tree(spark)
+
+
+def marked_article(page: str | None) -> str:
+    article = "".join(re.findall("(?s)<article>(.*)</article>", page or ""))
+    blocks = (re.sub("<.*?>", " ", block) for block in re.split("</?(?:p|h1)>", article))
+    return "\n\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+
+
+def without_hints(page: str | None) -> str:
+    unnamed = re.sub(r' (?:class|id|role)="[^"]*"', "", page or "")
+    return re.sub(r"<(/?)(?:article|aside|footer|header|main|nav|section)\b", r"<\1div", unnamed)
+
+
+def by_walking(tree, page: str) -> tuple[str, list[set[str]]]:
+    """The text that a plain walk down the tree keeps, and the features on each block's path."""
+    blocks, kept, paths = read_blocks(page), [], []
+    for previous, block, following in zip([None, *blocks], blocks, [*blocks[1:], None], strict=False):
+        features, node, path = block._asdict(), tree, set()
+        for side, other in (("previous", previous), ("next", following)):
+            features |= {f"{side}_{name}": getattr(other, name, 0) for name in ("n_words", "link_density")}
+        while isinstance(node, Split):
+            path.add(node.feature)
+            node = node.at_most if features[node.feature] <= node.threshold else node.above
+        kept, paths = kept + [block.text] * node, [*paths, path]
+    return "\n\n".join(kept), paths
 
 
 def test_the_query_returns_the_article_of_every_page(spark, data_dir):
     def expected(row: dict) -> tuple:
-        article = "".join(re.findall("(?s)<article>(.*)</article>", row["html"] or ""))
-        blocks = (re.sub("<.*?>", " ", block) for block in re.split("</?(?:p|h1)>", article))
-        text = "\n\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
-        return row["page_id"], row["url"], text, len(text)
+        return row["page_id"], row["url"], (text := marked_article(row["html"])), len(text)
 
     assert_rows(queries.extract_articles(spark, data_dir), map(expected, stored_rows(data_dir, "pages")))
 
 
-def test_whole_broken_and_missing_pages(spark, tree):
-    cases = [
-        (MARKED_PAGE, "\n\n".join(MARKED_TEXT)),
-        (MARKED_PAGE, "\n\n".join(MARKED_TEXT)),
-        (BARE_PAGE, f"Floods\n\n{SENTENCE} again.\n\n{SENTENCE}, {SENTENCE}."),
-        (UNNAMED_ARTICLE, f"{SENTENCE}.\n\n{SENTENCE}!"),
-        (f"<div class=ad>{SENTENCE}</div><article><h1></h1></article><footer>{SENTENCE}</footer>", ""),
-        (None, ""),
-        ("", ""),
-        (f"<nav>{MENU}</nav>", ""),
-        ("<article></b></div><![odd]><p>Cut off</p><a href='/nowh", "Cut off"),
-        ("<article><p>1 < 2 &#" + "9" * 5_000 + "; AT&T<!-- never closed", "1 < 2 \ufffd AT&T"),
-        ("<article>" + "<div>" * 5_000 + "<p>Deep." * 20_000, "\n\n".join(["Deep."] * 20_000)),
-    ]
+def test_counts_of_words_and_links_find_the_article_when_all_hints_are_gone(spark, data_root, tree):
+    given = [row["html"] for row in stored_rows(str(data_root / "sf0.1"), "pages")]
+    bare = list(map(without_hints, given))
+    result = extract_main_text(table(spark, "id int, html string", enumerate(bare)), tree=tree)
+    texts, paths = zip(*(by_walking(tree, page) for page in bare), strict=True)
+    assert values(result, "text") == list(texts) == list(map(marked_article, given))
+    paths = [" ".join(path) for of_page in paths for path in of_page]
+    assert all("words" in path for path in paths)
+    for part in ("link_density", "previous_|next_"):
+        assert sum(bool(re.search(part, path)) for path in paths) > len(paths) / 2
+
+
+@pytest.mark.parametrize("cases", [WHOLE_AND_BROKEN, MISLEADING], ids=["whole and broken", "misleading"])
+def test_pages_give_their_article_and_nothing_else(spark, tree, cases):
     pages = table(spark, "doc_id int, html string", enumerate(page for page, _ in cases))
-    result = extract_main_text(with_clashes(pages), tree=tree)
-    assert [row["text"] for row in rows_with_clashes_kept(result)] == [text for _, text in cases]
+    result = extract_main_text(with_clashes(pages).withColumn("text", pages["doc_id"]), tree=tree)
+    assert [row["text"] for row in rows_with_clashes_kept(result)] == ["\n\n".join(own) for _, own in cases]
     assert "Exchange" not in plan_of(result)
     assert_rows(extract_main_text(pages.limit(0), tree=tree), [])
 
@@ -85,7 +94,8 @@ def test_whole_broken_and_missing_pages(spark, tree):
     ],
 )
 def test_furniture_takes_in_all_of_its_own_text_and_no_other(page, expected):
-    assert [block.text for block in read_blocks(page) if not block.in_furniture] == expected
+    outside = (block for block in read_blocks(page) if block.inner_article_hint or not block.furniture_hint)
+    assert [block.text for block in outside] == expected
 
 
 def test_blocks_count_their_words_and_links():
