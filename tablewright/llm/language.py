@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.batches import bounded_slices, expand, from_matrix, to_matrix
 from tablewright.llm.grouping import sample_per_class
 from tablewright.llm.texts import (
+    HASH_MULTIPLIER,
     SPACE,
     TEXT_BYTES_PER_CALL,
     TEXTS_PER_CALL,
@@ -29,8 +30,6 @@ from tablewright.runtime import core_count
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
-# The odd number nearest to 2^32 divided by the golden ratio.
-HASH_MULTIPLIER = np.uint32(0x9E3779B9)
 WINDOWS_PER_PRODUCT = 32
 MAX_FITTING_TASKS = 32
 SNIPPET_CHARS = 40
@@ -43,7 +42,9 @@ class SpectrumKernel:
     """The blended-spectrum presence kernel, over n-grams hashed to ``slot_bits`` bits.
 
     Presence ignores how often an n-gram occurs, so in a long text one foreign line would weigh too much.
-    Texts are therefore cut evenly into windows of up to ``window_chars``, all of which are scored.
+    Texts are therefore cut evenly into windows of up to ``window_chars``, all of which are scored. Before
+    that, each run of other characters than letters shrinks to one space. A stretch of text thus has a say in
+    proportion to its letters, and a table of figures has none.
     """
 
     max_ngram: int = 4
@@ -54,7 +55,11 @@ class SpectrumKernel:
         """Blocks of windows: the number of each one's text, and its row of 0s and 1s, one per slot."""
         margin = self.max_ngram - 1
         characters, offsets = folded_characters([f" {text}{' ' * margin}" for text in texts], "LM")
-        characters = np.append(np.full(margin, SPACE, np.uint32), characters)
+        is_kept = (characters != SPACE) | (np.roll(characters, -1) != SPACE)
+        is_kept[offsets[1:, None] - np.arange(1, margin + 1)] = True
+        kept = np.flatnonzero(is_kept)
+        characters = np.append(np.full(margin, SPACE, np.uint32), characters[kept])
+        offsets = kept.searchsorted(offsets)
         lengths = np.diff(offsets)
         n_windows = -(-lengths // self.window_chars)
         owners, numbers = expand(n_windows)
@@ -93,6 +98,7 @@ class LanguageModel:
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if no language was
         learned. A tie goes to the language that sorts first. In an unknown script, all score about alike.
+        Repeated rows stay, columns of those two names are replaced, and no rows give no rows.
         """
         return with_fields(df, self.prediction(text_col))
 

@@ -2,12 +2,15 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.llm import queries
 from tablewright.llm.grouping import sample_per_class
-from tablewright.llm.language import SpectrumKernel, fit_language_model
+from tablewright.llm.language import SHARPNESS, LanguageModel, SpectrumKernel, fit_language_model
+from tablewright.llm.texts import HASH_MULTIPLIER
 from tests.llm.samples import ODD_TEXTS, documents, prose, rows_with_clashes_kept, with_clashes
-from tests.support import assert_rows, rows_of, stored_rows, table, values
+from tests.plain import softmax
+from tests.support import assert_rows, rows_of, stored_rows, table, values, with_tables
 
 # Invented languages, which differ only in some of their letters.
 ALPHABETS = {"aa": "aeioubcdf", "bb": "aeiouklmn", "cc": "aeiourstß"}
@@ -79,3 +82,50 @@ def test_the_sample_keeps_its_bounds_under_any_partitioning(labelled):
     for name in ALPHABETS:
         assert 0 < sum(len(row["text"]) for row in sample if row["label"] == name) <= 3_000
     assert_rows(sample_per_class(labelled.repartition(5), "text", "lang", 20, 3_000), sample)
+
+
+def test_figures_change_no_prediction(spark, model):
+    chance = random.Random(3)
+    texts, figures = [prose(chance, 6, letters) for letters in ALPHABETS.values()], " 1,234.5 | 6%\n" * 2_000
+    padded = [text + figures for text in texts] + [text.replace(" ", figures, 1) for text in texts]
+    result = model.identify(documents(spark, texts + padded).withColumn("score", F.lit("old")))
+    assert values(result, "lang_pred", "doc_id") == [*ALPHABETS] * 3
+    assert (scores := values(result, "score", "doc_id")) == pytest.approx(scores[:3] * 3, abs=1e-5)
+
+
+def test_with_every_example_as_a_landmark_the_model_is_kernel_ridge_regression(spark):
+    def slots(text: str) -> set[int]:
+        padded, found = f"    {text}   ", set()
+        for end in range(3, len(padded)):
+            hashed = 0
+            for character in reversed(padded[end - 3 : end + 1]):
+                hashed = (hashed + ord(character)) * int(HASH_MULTIPLIER) % 2**32
+                found.add(hashed >> 32 - SpectrumKernel.slot_bits)
+        return found
+
+    def kernels(texts: list[str]) -> np.ndarray:
+        pairs = ((ours, theirs) for ours in map(slots, texts) for theirs in map(slots, examples))
+        return np.reshape([len(a & b) / (len(a) * len(b)) ** 0.5 for a, b in pairs], (len(texts), -1))
+
+    chance, names = random.Random(4), [*ALPHABETS] * 8
+    examples, new = ([prose(chance, 4, ALPHABETS[name]) for name in names] for _ in range(2))
+    fitted = fit_language_model(table(spark, "text string, lang string", zip(examples, names)), ridge=0.2)
+    # Each of these short examples is also its own snippet, and counting it twice halves the ridge.
+    outputs = kernels(new) @ np.linalg.solve(kernels(examples) + 0.1 * np.eye(24), np.tile(np.eye(3), (8, 1)))
+    expected = ((names[row.argmax()], softmax(SHARPNESS * row).max()) for row in outputs)
+    result = fitted.identify(documents(spark, new)).drop("text")
+    assert_rows(result, [(key, *each) for key, each in enumerate(expected)], tolerance=1e-4)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark):
+    undecided = LanguageModel(SpectrumKernel(), ("aa", "bb"), np.zeros((1 << SpectrumKernel.slot_bits, 2)))
+    assert_rows(undecided.identify(documents(spark, ["abc"])), [(0, "abc", "aa", 0.5)])
+
+
+def test_held_out_labels_change_nothing(spark, data_dir, tmp_path):
+    result = rows_of(queries.identify_languages(spark, data_dir))
+    held_out = {row["doc_id"] for row in result if row["held_out"]}
+    rows = stored_rows(data_dir, "documents")
+    relabelled = [row | {"lang": "xx"} if row["doc_id"] in held_out else row for row in rows]
+    again = queries.identify_languages(spark, with_tables(data_dir, tmp_path, documents=relabelled))
+    assert_rows(again, result, tolerance=1e-4)
