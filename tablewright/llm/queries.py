@@ -21,7 +21,7 @@ from tablewright.llm.token_files import write_token_files
 from tablewright.llm.tokenizer_files import file_encoder
 from tablewright.llm.toxicity import fit_toxicity_model
 from tablewright.models.tokenizing import default_tokenizer_path
-from tablewright.runtime import scratch_folder, spread
+from tablewright.runtime import materialize, scratch_folder, spread
 from tablewright.sources import filesystem
 from tablewright.sources.tables import read_table
 
@@ -131,7 +131,7 @@ def score_toxicity(spark: SparkSession, data_dir: str, labels_per_class: int = L
         for label in (0, 1)
     )
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labelled = documents.join(F.broadcast(clean.union(toxic)), "doc_id")
+    labelled = materialize(documents.join(F.broadcast(clean.union(toxic)), "doc_id"))
     scored = fit_toxicity_model(labelled, max_examples=labels_per_class).score(_texts(spark, data_dir))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
@@ -182,4 +182,5 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:
+    """Null for a null ``doc_id``. Such a document is predicted, but never learned from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds == fold

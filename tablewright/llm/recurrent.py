@@ -10,6 +10,8 @@ import numpy as np
 
 Parameters = dict[str, np.ndarray]
 MASKED = np.float32(-1e9)
+TINY = 1e-30
+MAX_PULL = 100.0
 
 
 class Pass(NamedTuple):
@@ -105,11 +107,43 @@ class Adam:
         self._means = {name: np.zeros_like(values) for name, values in parameters.items()}
         self._squares = {name: np.zeros_like(values) for name, values in parameters.items()}
 
-    def step(self, gradients: Parameters, learning_rates: dict[str, float]) -> None:
+    def step(self, gradients: Parameters, learning_rate: float) -> None:
         self._n_steps += 1
         unbiased = (1 - self.SQUARE_DECAY**self._n_steps) ** 0.5 / (1 - self.MEAN_DECAY**self._n_steps)
         for name, gradient in gradients.items():
             mean, square = self._means[name], self._squares[name]
             mean += (1 - self.MEAN_DECAY) * (gradient - mean)
             square += (1 - self.SQUARE_DECAY) * (gradient**2 - square)
-            self._parameters[name] -= learning_rates[name] * unbiased * mean / (square**0.5 + self.EPSILON)
+            self._parameters[name] -= learning_rate * unbiased * mean / (square**0.5 + self.EPSILON)
+
+
+def pulls_of(gradients: np.ndarray, share_given: float) -> np.ndarray:
+    """The gradients of single uses of an embedding, in units of their mean length, up to ``MAX_PULL``.
+
+    A last column holds their lengths. Clipping keeps one mislabelled example from outweighing many others.
+    The mean also covers the uses beyond ``share_given``, whose gradients are taken as zero.
+    """
+    lengths = np.linalg.norm(gradients, axis=1, keepdims=True)
+    unit = share_given * lengths.mean() + TINY
+    return np.hstack([gradients, lengths]) / np.maximum(lengths / MAX_PULL, unit)
+
+
+class EmbeddingDescent:
+    """Updates an embedding in place, each row at a speed that says how well its recent ``pulls_of`` agree.
+
+    Adam would hurry rare rows along, and let a network memorize its examples by their rare words. Here the
+    sum of a row's pulls is divided by their lengths, plus ``prior_uses`` per step that pull nowhere. Rows
+    that are slower than ``SHRINKAGE`` go back to zero.
+    """
+
+    DECAY, SHRINKAGE = 0.98, 0.25
+
+    def __init__(self, table: np.ndarray, prior_uses: float):
+        self._table, self._prior_uses, self._pulls = table, prior_uses, 0
+
+    def step(self, pulls: np.ndarray, learning_rate: float) -> None:
+        self._pulls = self.DECAY * self._pulls + pulls
+        self._pulls[:, -1] += self._prior_uses
+        self._table -= learning_rate / self._pulls[:, -1:] * self._pulls[:, :-1]
+        sizes = np.sqrt(np.einsum("ij,ij->i", self._table, self._table))[:, None]
+        self._table *= np.maximum(0, 1 - self.SHRINKAGE * learning_rate / (sizes + TINY))

@@ -1,8 +1,8 @@
 """Toxicity scores from a recurrent network that reads every overlapping window of a text.
 
-A word enters the network as its own embedding, the mean embedding of its character trigrams, and how much
-likelier it and its stem are in toxic examples than in clean ones. The last two let a few dozen labelled
-texts suffice. A text scores as its worst window, in training too, since labels do not say where the abuse is.
+A word enters the network as its own embedding and as the pooled embeddings of its character n-grams. All of
+them start at zero and are learned through the network. A text scores as its worst window. Labels do not say
+where the abuse is, and an untrained network cannot tell, so training first pools all windows softly.
 """
 
 from dataclasses import dataclass
@@ -19,6 +19,7 @@ from tablewright.functions.columns import column
 from tablewright.llm import recurrent
 from tablewright.llm.grouping import sample_per_class
 from tablewright.llm.texts import (
+    HASH_MULTIPLIER,
     SPACE,
     TEXT_BYTES_PER_CALL,
     TEXTS_PER_CALL,
@@ -27,22 +28,25 @@ from tablewright.llm.texts import (
     map_texts,
 )
 
-WINDOW_WORDS, WINDOW_STRIDE = 64, 48
+WINDOW_WORDS, WINDOW_STRIDE = 32, 24
 WINDOWS_PER_PASS = 512
 N_UNITS, EMBEDDING_SIZE = 16, 8
-EMBEDDED_TERMS = 1 << 14
-TRIGRAM_BITS = 14
-# Large odd multipliers, one per character of a trigram.
-TRIGRAM_MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
-STEM_CHARS, STEM_MARK = 5, "-"
-MAX_TERMS = 1 << 16
-MIN_TEXTS_PER_TERM = 2
-PRIOR_TEXTS = 4.0
-TEXTS_PER_CLASS_AND_STEP = 12
+MAX_WORDS, MIN_TEXTS_PER_WORD = 1 << 15, 2
+NGRAM_SIZES, NGRAM_BITS = (4, 7), 16
+
+CLEAN_PER_STEP, TOXIC_PER_STEP = 20, 12
 # The assumed chance that a clean text is labelled toxic. It keeps the network from explaining such labels.
 UNFOUNDED_LABELS = 0.2
-# Embeddings learn slowly, or they would memorize a small sample before the network has learned to read.
-RELATIVE_RATES = {"words": 0.1, "trigrams": 0.1}
+# How strongly pooling favours the worst window, in the first and in the last step.
+SHARPNESS = (0.5, 8.0)
+# A text is drawn in proportion to this power of its length. Short ones cost less and hide their abuse less.
+LENGTH_POWER = -0.2
+# In the first steps only the embeddings learn, so that the network does not settle on the commonest insults.
+WARM_UP_STEPS = 30
+EMBEDDING_RATE = 0.2
+PRIOR_USES_PER_SAMPLE = 12
+# Windows that sway the loss less than this, relative to the one that sways it most, are not traced back.
+NEGLIGIBLE_SLOPE = 1e-4
 
 
 class Words(NamedTuple):
@@ -61,69 +65,28 @@ class Words(NamedTuple):
         numbered = words[: len(starts)].dictionary_encode()
         return cls(numbered.dictionary, numbered.indices.to_numpy(), starts.searchsorted(offsets))
 
-    def terms(self) -> pa.StringArray:
-        """The distinct words, followed by the stem of each."""
-        stems = pc.utf8_slice_codeunits(self.distinct, 0, STEM_CHARS)
-        return pa.concat_arrays([self.distinct, pc.binary_join_element_wise(stems, STEM_MARK, "")])
+    def ngrams(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashed n-grams that end at each character of the distinct words, and the words' offsets.
 
-    def trigrams(self) -> tuple[np.ndarray, np.ndarray]:
-        """The hashed trigram around each character of the distinct words, and the offsets of the words."""
-        spelled = " ".join(["", *self.distinct.to_numpy(zero_copy_only=False), ""])
-        codes = np.frombuffer(spelled.encode("utf-32-le"), np.uint32)
-        before, own, after = TRIGRAM_MULTIPLIERS
-        hashes = (before * codes[:-2] + own * codes[1:-1] + after * codes[2:])[codes[1:-1] != SPACE]
-        return hashes >> 32 - TRIGRAM_BITS, offsets_of(pc.utf8_length(self.distinct).to_numpy())
+        An n-gram that would reach out of its word has zeros there, so beginnings differ from middles.
+        """
+        codes = np.frombuffer("".join(self.distinct.to_pylist()).encode("utf-32-le"), np.uint32)
+        lengths = pc.utf8_length(self.distinct).to_numpy()
+        (_, places), hashes, rows = expand(lengths), np.uint32(1), []
+        for back in range(max(NGRAM_SIZES)):
+            hashes = (hashes + np.roll(codes, back) * (places >= back)) * HASH_MULTIPLIER
+            if back + 1 in NGRAM_SIZES:
+                rows.append(hashes >> 32 - NGRAM_BITS)
+        return np.column_stack(rows).ravel(), len(NGRAM_SIZES) * offsets_of(lengths)
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """The text of each window, and a matrix of time x window with word numbers, or -1 past the end."""
         lengths = np.diff(self.offsets)
         n_further = -(-np.maximum(lengths - WINDOW_WORDS, 0) // WINDOW_STRIDE)
         owners, numbers = expand((lengths > 0) + n_further)
-        places = self.offsets[owners] + WINDOW_STRIDE * numbers + np.arange(WINDOW_WORDS)[:, None]
-        return owners, np.where(places < self.offsets[owners + 1], self.numbers.take(places, mode="clip"), -1)
-
-
-class Lexicon(NamedTuple):
-    """Words and stems, commonest first, and in how many clean and toxic examples each occurs.
-
-    ``counts`` has a last column of zeros for all unknown terms.
-    """
-
-    terms: pa.StringArray
-    counts: np.ndarray
-
-    @classmethod
-    def of(cls, texts_by_label: list[pa.Array]) -> "Lexicon":
-        tallies = []
-        for label, texts in enumerate(texts_by_label):
-            for some in bounded_slices([texts], TEXTS_PER_CALL, TEXT_BYTES_PER_CALL):
-                words = Words.of(some)
-                terms = words.terms().dictionary_encode()
-                used = terms.indices.to_numpy().astype(np.int64).reshape(2, -1)[:, words.numbers]
-                pairs = np.sort((used * len(some) + expand(np.diff(words.offsets))[0]).ravel())
-                n_texts = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] // len(some))
-                tallies.append(pa.table({"term": terms.dictionary, "all": n_texts, "toxic": label * n_texts}))
-        totals = pa.concat_tables(tallies).group_by("term", use_threads=False)
-        totals = totals.aggregate([("all", "sum"), ("toxic", "sum")])
-        totals = totals.filter(pc.field("all_sum") >= MIN_TEXTS_PER_TERM)
-        totals = totals.sort_by([("all_sum", "descending"), ("term", "ascending")])[:MAX_TERMS]
-        n_all, n_toxic = (np.append(totals[name].to_numpy(), 0) for name in ("all_sum", "toxic_sum"))
-        return cls(totals["term"].combine_chunks(), np.array([n_all - n_toxic, n_toxic], np.int32))
-
-    def numbers(self, words: Words) -> np.ndarray:
-        """Two rows of term numbers: those of the distinct words, and those of their stems."""
-        return pc.index_in(words.terms(), self.terms).fill_null(len(self.terms)).to_numpy().reshape(2, -1)
-
-    def evidence(self, numbers: np.ndarray, own_label: int | None) -> np.ndarray:
-        """The smoothed log odds ratio of terms, where it speaks for toxicity.
-
-        For an example, its own occurrence is taken out, so that it looks as an unseen text would.
-        """
-        counts, sizes = self.counts[:, numbers], self.counts.sum(axis=1) + 1
-        if own_label is not None:
-            counts[own_label] = np.maximum(counts[own_label] - 1, 0)
-        clean, toxic = (n / share + PRIOR_TEXTS for n, share in zip(counts, sizes / sizes.sum(), strict=True))
-        return np.log(np.maximum(toxic / clean, 1)) * (counts.sum(axis=0) >= MIN_TEXTS_PER_TERM)
+        starts = np.minimum(WINDOW_STRIDE * numbers, np.maximum(lengths - WINDOW_WORDS, 0)[owners])
+        places = self.offsets[owners] + starts + np.arange(WINDOW_WORDS)[:, None]
+        return owners, np.append(self.numbers, -1)[np.where(places < self.offsets[owners + 1], places, -1)]
 
 
 class Reading(NamedTuple):
@@ -131,20 +94,33 @@ class Reading(NamedTuple):
 
     vectors: np.ndarray
     word_rows: np.ndarray
-    trigram_rows: np.ndarray
-    trigram_offsets: np.ndarray
+    ngram_rows: np.ndarray
+    ngram_counts: np.ndarray
+
+
+class Gradients(NamedTuple):
+    """The gradients of the ``network``, and for each row of the ``embeddings`` the sum of its uses' pulls."""
+
+    network: recurrent.Parameters
+    embeddings: recurrent.Parameters
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted network. Without ``parameters``, every text that has words scores ``constant``."""
+    """A fitted network. Without ``parameters``, every text that has words scores ``constant``.
 
-    lexicon: Lexicon | None = None
+    Words outside the ``vocabulary`` share the last embedding, and differ only in their characters.
+    """
+
+    vocabulary: pa.StringArray | None = None
     parameters: recurrent.Parameters | None = None
     constant: float = 0.0
 
     def score(self, df: DataFrame, text_col: str = "text", out: str = "score") -> DataFrame:
-        """Add a score from 0 to 1 by all windows of each text, without a shuffle. No words, or null: 0."""
+        """Add a score from 0 to 1 by all windows of each text, without a shuffle. No words, or null: 0.
+
+        Repeated rows stay and score alike, a column named ``out`` is replaced, and no rows give no rows.
+        """
         return df.withColumn(out, map_texts(lambda: self.score_texts, "double", text_col))
 
     def score_texts(self, texts: pa.Array) -> pa.Array:
@@ -157,43 +133,40 @@ class ToxicityModel:
             scores[owners] = self.constant
         return pa.array(scores)
 
-    def gradients(self, texts: pa.Array, label: int) -> recurrent.Parameters:
-        """Of the mean log loss of examples that have words, each judged by its worst window."""
+    def gradients(self, texts: pa.Array, labels: np.ndarray, sharpness: float) -> Gradients:
+        """Of the mean log loss of texts that have words, each judged by a soft maximum of its windows."""
         words = Words.of(texts)
-        reading, (owners, windows) = self._read(words, label), words.windows()
-        order = np.lexsort([-self._logits(reading.vectors, windows), owners])
-        worst = windows[:, order[np.diff(owners, prepend=-1) > 0]]
-        run = recurrent.forward(self.parameters, reading.vectors[worst], worst >= 0, remember=True)
-        scores = recurrent.sigmoid(run.logits)
-        belief = label * scores / (scores + UNFOUNDED_LABELS * (1 - scores))
-        d_logits = (scores - belief) / len(texts)
-        gradients, d_inputs = recurrent.backward(self.parameters, run, d_logits)
-        used = worst[worst >= 0]
-        d_words, d_spellings, _ = np.hsplit(d_inputs[worst >= 0], [EMBEDDING_SIZE, 2 * EMBEDDING_SIZE])
-        lengths = np.diff(reading.trigram_offsets)[used]
-        spelled, places = expand(lengths)
-        trigram_rows = reading.trigram_rows[reading.trigram_offsets[used[spelled]] + places]
-        d_trigrams = (d_spellings / lengths[:, None].astype(np.float32))[spelled]
-        gradients |= {name: np.zeros_like(self.parameters[name]) for name in ("words", "trigrams")}
-        np.add.at(gradients["words"], reading.word_rows[used], d_words)
-        np.add.at(gradients["trigrams"], trigram_rows, d_trigrams)
-        return gradients
-
-    def _read(self, words: Words, own_label: int | None = None) -> Reading:
-        numbers, (trigram_rows, offsets) = self.lexicon.numbers(words), words.trigrams()
-        word_rows = np.minimum(numbers[0], EMBEDDED_TERMS - 1)
-        spellings = np.add.reduceat(self.parameters["trigrams"].take(trigram_rows, axis=0), offsets[:-1])
-        parts = [
-            self.parameters["words"][word_rows],
-            spellings / np.diff(offsets)[:, None],
-            self.lexicon.evidence(numbers, own_label).T,
-        ]
-        return Reading(np.hstack(parts, dtype=np.float32), word_rows, trigram_rows, offsets)
+        reading, (owners, windows) = self._read(words), words.windows()
+        d_logits = _loss_slopes(self._logits(reading.vectors, windows), owners, labels, sharpness)
+        matters = np.abs(d_logits) >= NEGLIGIBLE_SLOPE * np.abs(d_logits).max()
+        of_network, of_words = {}, 0
+        for some, slopes in zip(_passes(windows[:, matters]), _passes(d_logits[matters]), strict=True):
+            run = self._forward(reading.vectors, some, remember=True)
+            own, d_inputs = recurrent.backward(self.parameters, run, slopes)
+            of_network = {name: of_network.get(name, 0) + own[name] for name in own}
+            halves = np.hsplit(d_inputs[some >= 0], 2)
+            pulls = np.hstack([recurrent.pulls_of(half, matters.mean(dtype=half.dtype)) for half in halves])
+            of_words += _sum_rows(pulls, some[some >= 0], len(reading.vectors))
+        (own, spelled), counts = np.hsplit(of_words, 2), reading.ngram_counts
+        spelled = np.repeat(spelled / np.sqrt(counts)[:, None], counts, axis=0)
+        pulls = {
+            "words": _sum_rows(own, reading.word_rows, len(self.parameters["words"])),
+            "ngrams": _sum_rows(spelled, reading.ngram_rows, len(self.parameters["ngrams"])),
+        }
+        return Gradients(of_network, pulls)
+
+    def _read(self, words: Words) -> Reading:
+        word_rows = pc.index_in(words.distinct, self.vocabulary).fill_null(len(self.vocabulary)).to_numpy()
+        ngram_rows, offsets = words.ngrams()
+        spellings = np.add.reduceat(self.parameters["ngrams"].take(ngram_rows, axis=0), offsets[:-1])
+        parts = [self.parameters["words"][word_rows], spellings / np.sqrt(np.diff(offsets))[:, None]]
+        return Reading(np.hstack(parts, dtype=spellings.dtype), word_rows, ngram_rows, np.diff(offsets))
 
     def _logits(self, vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        passes = np.array_split(windows, -(-windows.shape[1] // WINDOWS_PER_PASS), axis=1)
-        runs = (recurrent.forward(self.parameters, vectors.take(some, axis=0), some >= 0) for some in passes)
-        return np.concatenate([run.logits for run in runs])
+        return np.concatenate([self._forward(vectors, some).logits for some in _passes(windows)])
+
+    def _forward(self, vectors: np.ndarray, windows: np.ndarray, remember: bool = False) -> recurrent.Pass:
+        return recurrent.forward(self.parameters, vectors.take(windows, axis=0), windows >= 0, remember)
 
 
 def fit_toxicity_model(
@@ -221,20 +194,60 @@ def fit_toxicity_model(
 def train_network(
     texts_by_label: list[pa.Array], n_steps: int, learning_rate: float, seed: int
 ) -> ToxicityModel:
-    """Each step draws as many clean texts as toxic ones. The learning rate falls to zero."""
+    """Each step draws a fixed number of texts from each class. The learning rates fall to zero."""
     if not all(map(len, texts_by_label)):
         return ToxicityModel(constant=float(len(texts_by_label[1]) > 0))
-    random = np.random.default_rng(seed)
-    parameters = recurrent.initial_parameters(2 * EMBEDDING_SIZE + 2, N_UNITS, random) | {
-        "words": np.zeros((EMBEDDED_TERMS, EMBEDDING_SIZE), np.float32),
-        "trigrams": np.zeros((1 << TRIGRAM_BITS, EMBEDDING_SIZE), np.float32),
-    }
-    model, optimizer = ToxicityModel(Lexicon.of(texts_by_label), parameters), recurrent.Adam(parameters)
-    for step in range(n_steps):
-        clean, toxic = (
-            model.gradients(texts.take(random.permutation(len(texts))[:TEXTS_PER_CLASS_AND_STEP]), label)
-            for label, texts in enumerate(texts_by_label)
-        )
-        rates = {name: learning_rate * (1 - step / n_steps) * RELATIVE_RATES.get(name, 1) for name in clean}
-        optimizer.step({name: clean[name] + toxic[name] for name in clean}, rates)
+    random, vocabulary = np.random.default_rng(seed), _common_words(texts_by_label)
+    n_drawn = CLEAN_PER_STEP, TOXIC_PER_STEP
+    labels = np.repeat([0, 1], n_drawn)
+    network = recurrent.initial_parameters(2 * EMBEDDING_SIZE, N_UNITS, random)
+    # At this bias, the two classes pull equally hard on a word that says nothing.
+    network["output_bias"] += np.log((labels.mean() - UNFOUNDED_LABELS) / (1 - labels.mean()))
+    n_rows = {"words": len(vocabulary) + 1, "ngrams": 1 << NGRAM_BITS}
+    tables = {name: np.zeros((n_rows[name], EMBEDDING_SIZE), np.float32) for name in n_rows}
+    prior_uses = PRIOR_USES_PER_SAMPLE * TOXIC_PER_STEP / min(map(len, texts_by_label))
+    descents = {name: recurrent.EmbeddingDescent(table, prior_uses) for name, table in tables.items()}
+    model, optimizer = ToxicityModel(vocabulary, network | tables), recurrent.Adam(network)
+    odds = [pc.utf8_length(texts).to_numpy() ** LENGTH_POWER for texts in texts_by_label]
+    for step, sharpness in enumerate(np.geomspace(*SHARPNESS, n_steps)):
+        drawn = (random.choice(len(each), n, p=each / each.sum()) for each, n in zip(odds, n_drawn))
+        texts = pa.concat_arrays(list(map(pa.Array.take, texts_by_label, drawn)))
+        gradients, pace = model.gradients(texts, labels, sharpness), 1.0
+        if step >= WARM_UP_STEPS:
+            pace = 1 - step / n_steps
+            optimizer.step(gradients.network, pace * learning_rate)
+        for name, pull in gradients.embeddings.items():
+            descents[name].step(pull, pace * EMBEDDING_RATE)
     return model
+
+
+def _common_words(texts: list[pa.Array]) -> pa.StringArray:
+    """The words that the most texts hold, whatever their labels."""
+    tallies = []
+    for some in bounded_slices(texts, TEXTS_PER_CALL, TEXT_BYTES_PER_CALL):
+        words = Words.of(some)
+        pairs = np.sort(words.numbers.astype(np.int64) * len(some) + expand(np.diff(words.offsets))[0])
+        n_texts = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] // len(some))
+        tallies.append(pa.table({"word": words.distinct, "texts": n_texts}))
+    totals = pa.concat_tables(tallies).group_by("word", use_threads=False).aggregate([("texts", "sum")])
+    common = totals.filter(pc.field("texts_sum") >= MIN_TEXTS_PER_WORD)
+    common = common.sort_by([("texts_sum", "descending"), ("word", "ascending")])
+    return common["word"][:MAX_WORDS].combine_chunks()
+
+
+def _loss_slopes(logits: np.ndarray, owners: np.ndarray, labels: np.ndarray, sharpness: float) -> np.ndarray:
+    """The loss's derivative by each window's logit. A text's logit is the log-mean-exp of its windows'."""
+    worst = np.maximum.reduceat(logits, owners.searchsorted(np.arange(len(labels))))
+    weights = np.exp(sharpness * (logits - worst[owners]))
+    totals = np.bincount(owners, weights)
+    scores = recurrent.sigmoid(worst + np.log(totals / np.bincount(owners)) / sharpness)
+    beliefs = labels * scores / (scores + UNFOUNDED_LABELS * (1 - scores))
+    return (((scores - beliefs) / totals / len(labels))[owners] * weights).astype(logits.dtype)
+
+
+def _passes(by_window: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(by_window, -(-by_window.shape[-1] // WINDOWS_PER_PASS), axis=-1)
+
+
+def _sum_rows(values: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    return np.stack([np.bincount(rows, part, n_rows) for part in values.T], axis=1, dtype=np.float32)

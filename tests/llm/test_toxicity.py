@@ -1,12 +1,21 @@
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tablewright.llm import queries, recurrent
-from tablewright.llm.toxicity import WINDOW_WORDS, Words, fit_toxicity_model
+from tablewright.llm.toxicity import (
+    N_UNITS,
+    WINDOW_STRIDE,
+    WINDOW_WORDS,
+    ToxicityModel,
+    Words,
+    fit_toxicity_model,
+)
 from tests.llm.samples import ODD_TEXTS, documents, prose, rows_with_clashes_kept, with_clashes
+from tests.plain import softmax
 from tests.support import assert_rows, rows_of, stored_rows, table, values
 
 # Made up for the test: nonsense words stand in for insults.
@@ -87,3 +96,51 @@ def test_gradients_equal_finite_differences():
             moved = recurrent.forward(parameters, inputs, mask).logits
             array[place] -= 1e-7
             assert gradient[place] == pytest.approx((moved - run.logits) @ weights / 1e-7, abs=1e-4)
+
+
+def test_scores_equal_a_plain_loop_over_windows_words_and_gates(model):
+    weights, known = model.parameters, model.vocabulary.to_pylist()
+
+    def vector(word: str) -> np.ndarray:
+        rows, _ = Words.of(pa.array([word])).ngrams()
+        own = weights["words"][known.index(word) if word in known else -1]
+        return np.append(own, weights["ngrams"][rows].sum(axis=0) / len(rows) ** 0.5)
+
+    def states(words: list[str], direction: int):
+        state = np.zeros(N_UNITS)
+        for word in words:
+            fed = np.split(weights["input"][direction] @ vector(word) + weights["bias"][direction, :, 0], 3)
+            carried = np.split(weights["recurrent"][direction] @ state, 3)
+            reset, update = (1 / (1 + np.exp(-fed[gate] - carried[gate])) for gate in (0, 1))
+            state = (1 - update) * state + update * np.tanh(fed[2] + reset * carried[2])
+            yield state
+
+    def window_score(words: list[str]) -> float:
+        both = np.hstack([list(states(words, 0)), list(states(words[::-1], 1))[::-1]])
+        pooled = softmax(both @ weights["attention"]) @ both
+        return 1 / (1 + np.exp(-pooled @ weights["output"] - weights["output_bias"][0]))
+
+    chance = random.Random(3)
+    texts = [f"{chatter(chance, n, is_toxic)} unheard" for n in (1, 31, 32, 99) for is_toxic in (False, True)]
+    for words, score in zip(map(str.split, texts), model.score_texts(pa.array(texts)).tolist(), strict=True):
+        last = max(0, len(words) - WINDOW_WORDS)
+        windows = (words[start : start + WINDOW_WORDS] for start in [*range(0, last, WINDOW_STRIDE), last])
+        assert score == pytest.approx(max(map(window_score, windows)), abs=1e-5)
+
+
+def test_all_knowledge_lies_in_the_word_and_character_embeddings(model):
+    def margin(insult: str, *erased: str) -> float:
+        parameters = model.parameters | {name: 0 * model.parameters[name] for name in erased}
+        texts = pa.array([clean := chatter(random.Random(4), 20), f"{clean} {insult}"])
+        return np.diff(replace(model, parameters=parameters).score_texts(texts))[0]
+
+    assert margin("grobnax") > 0.5 and margin("grobnaxes") > 0.5
+    assert margin("grobnax", "words", "ngrams") < 0.01 and margin("grobnaxes", "ngrams") < 0.01
+
+
+def test_held_out_labels_never_reach_the_training(spark, data_dir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(queries, "fit_toxicity_model", lambda df, **_: seen.append(df) or ToxicityModel())
+    held_out = {row["doc_id"] for row in rows_of(queries.score_toxicity(spark, data_dir)) if row["held_out"]}
+    learned_from = {row["doc_id"] for row in rows_of(*seen)}
+    assert held_out and learned_from and held_out.isdisjoint(learned_from)
