@@ -1,27 +1,34 @@
 """Exact top-k search by inner product, with a KD-tree for each shard of the vectors.
 
-Every query first searches one shard. The kth best score found there travels with it to all other shards,
-where it prunes from the first step on. Tasks meet one shard and one block of queries at a time.
+Shards are the cells of a few top median splits, so their boxes hardly overlap. Their trees are files on
+shared storage and stay there. Each task takes a block of similar queries from shard to shard, carrying their
+kth scores along, and opens only the shards whose box can still beat one. Vectors and queries are thus
+shuffled in proportion to their number, and never once per shard or block that they meet.
 """
 
 import math
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.batches import expand, from_matrix, from_ragged, offsets_of, to_ragged
+from tablewright.functions.batches import apply_in_batches
 from tablewright.functions.columns import column
-from tablewright.runtime import core_count, materialize
+from tablewright.llm.kd_tree import BlockSearch, as_matrix, build_tree, split_at_medians
+from tablewright.runtime import core_count, materialize, remove_on_exit, scratch_folder
+from tablewright.sources import filesystem
 
-NO_SCORE, NO_ID = np.iinfo(np.int64).min, np.iinfo(np.int64).max
-EXACT_IN_DOUBLES = 1 << 52
-NODE_SCHEMA = (
-    "shard long, node long, low array<long>, high array<long>, least_id long, "
-    "ids array<long>, points array<long>"
-)
+ROOTS = "roots"
+ROOT_SCHEMA = "low array<long>, high array<long>, least_id long, shard long, file_name string"
+SAMPLED_ROWS_PER_CELL, MAX_SAMPLED_VALUES = 64, 1 << 23
+BOUNDS_PER_STEP, MAX_ROOTS_PER_STEP = 1 << 23, 4096
+VECTORS_PER_CALL = 10_000
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -33,29 +40,36 @@ def quantize(vector: Column, scale: int) -> Column:
 
 @dataclass(frozen=True)
 class KDIndex:
-    """A stored table with a row per tree node. Node n has the children 2n + 1 and 2n + 2."""
+    """A ``folder`` on shared scratch storage with a file per tree, and the table of their root boxes."""
 
-    nodes: DataFrame
+    folder: str
     n_shards: int
 
     @classmethod
     def build(
         cls, df: DataFrame, id_col: str, vector_col: str, rows_per_shard: int = 16_000, leaf_size: int = 256
     ) -> "KDIndex":
-        """Index integer vectors under integer ids. Shards are dealt by id, so equal vectors do not pile up.
+        """Index integer vectors under integer ids. Splits part equal vectors by id, so they do not pile up.
 
-        Rows with a null id, vector or component take no part. A repeated id counts once, with its greatest
-        vector. Vectors may differ in length: missing components are 0.
+        Rows with a null id, vector or component take no part, and other columns are ignored. A repeated id
+        counts once, with its greatest vector. Vectors may differ in length: missing components are 0.
         """
         if leaf_size < 2:
             raise ValueError("leaf_size must be at least 2.")
-        vectors = _usable(df, id_col, vector_col)
-        n_rows = vectors.count()
-        worthwhile = min(core_count(df.sparkSession), math.ceil(n_rows / leaf_size))
-        n_shards = max(1, worthwhile, math.ceil(n_rows / rows_per_shard))
-        shards = vectors.withColumn("shard", _dealt(n_shards)).groupBy("shard")
-        nodes = shards.applyInArrow(lambda rows: _build_tree(rows, leaf_size), NODE_SCHEMA)
-        return cls(materialize(nodes), n_shards)
+        spark = df.sparkSession
+        folder = filesystem.qualified(spark, scratch_folder(spark, "trees"))
+        shards, n_shards = _in_cells(df, id_col, vector_col, rows_per_shard, fewest_rows=4 * leaf_size)
+
+        def store_tree(rows: pa.Table) -> pa.Table:
+            (storage, base), name = filesystem.open_in_task(folder), f"{uuid.uuid4().hex}.parquet"
+            storage.create_dir(base)
+            pq.write_table(tree := build_tree(rows, leaf_size), f"{base}/{name}", filesystem=storage)
+            root = tree.select(["low", "high", "least_id"]).take([0])
+            return root.append_column("shard", rows["cell"][:1]).append_column("file_name", [[name]])
+
+        shards.groupBy("cell").applyInArrow(store_tree, ROOT_SCHEMA).write.parquet(f"{folder}/{ROOTS}")
+        remove_on_exit(spark, folder)
+        return cls(folder, n_shards)
 
     def search(
         self,
@@ -68,163 +82,65 @@ class KDIndex:
     ) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``neighbour_id`` and ``score`` of each query's k highest scores.
 
-        Ties go to the smaller id, and a query gets all rows if there are fewer than k. Queries are screened
-        like the indexed rows. A score beyond the range of a long is given as plus or minus 2^63 - 1.
+        Ties go to the smaller id, and a query gets all rows if there are fewer than k, or none if the index
+        is empty. Queries are screened like the indexed rows. A score beyond the range of a long is given as
+        plus or minus 2^63 - 1. If there are fewer blocks than cores, several tasks share the shards of each
+        block.
         """
         if k < 1:
             raise ValueError("k must be positive.")
-        queries = _usable(queries, id_col, vector_col).withColumn("shard", _dealt(self.n_shards))
-        n_blocks = math.ceil(queries.count() / queries_per_block) or 1
-        unbounded = queries.withColumns({"kth_score": F.lit(NO_SCORE), "kth_id": F.lit(NO_ID)})
-        first = materialize(self._visit(unbounded, math.ceil(n_blocks / self.n_shards), k, skip_own_id))
-        kth = first.where(F.col("rank") == k).select("query_id", "score", "neighbour_id")
-        other_shards = F.expr(f"array_remove(sequence(0L, {self.n_shards - 1}L), shard)")
-        bounded = queries.join(kth.toDF("id", "kth_score", "kth_id"), "id", "left").select(
-            "id",
-            "vector",
-            F.explode(other_shards).alias("shard"),
-            F.coalesce("kth_score", F.lit(NO_SCORE)).alias("kth_score"),
-            F.coalesce("kth_id", F.lit(NO_ID)).alias("kth_id"),
-        )
+        blocks, n_blocks = _in_cells(queries, id_col, vector_col, queries_per_block, queries_per_block // 32)
+        n_lanes = min(self.n_shards, math.ceil(core_count(queries.sparkSession) / n_blocks))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if block := [batch for batch in batches if len(batch)]:
+                search = BlockSearch(pa.Table.from_batches(block), k, skip_own_id)
+                self.walk(search, block[0]["lane"][0].as_py(), n_lanes)
+                yield from search.result().to_batches()
+
+        lanes = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+        tasks = lanes.repartitionById(n_blocks * n_lanes, F.expr(f"int(cell * {n_lanes} + lane)"))
+        found = tasks.mapInArrow(run, "query_id long, rank int, neighbour_id long, score long")
         best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "neighbour_id")
-        found = first.unionByName(self._visit(bounded, n_blocks, k, skip_own_id))
         return found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
-    def _visit(self, queries: DataFrame, n_blocks: int, k: int, skip_own_id: bool) -> DataFrame:
-        """For each query, up to k rows of its ``shard`` that beat its ``kth_score`` and ``kth_id``."""
-        blocks = queries.withColumn("block", F.pmod(F.hash("id"), F.lit(n_blocks)))
-        trees = self.nodes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        meetings = trees.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
-        return meetings.applyInArrow(
-            lambda nodes, block: _search_tree(nodes, block, k, skip_own_id),
-            "query_id long, rank int, neighbour_id long, score long",
-        )
+    def walk(self, search: BlockSearch, lane: int = 0, n_lanes: int = 1) -> set[int]:
+        """Inside a task: take a block through every ``n_lanes``-th shard, and tell which it had to open."""
+        (storage, base), opened = filesystem.open_in_task(self.folder), set()
+
+        def open_tree(number: int) -> pa.Table:
+            opened.add(some[number]["shard"])
+            return pq.read_table(f"{base}/{some[number]['file_name']}", filesystem=storage, use_threads=False)
+
+        batches = ds.dataset(f"{base}/{ROOTS}", filesystem=storage).to_batches(use_threads=False)
+        own = (batch.filter(batch["shard"].to_numpy() % n_lanes == lane) for batch in batches)
+        n_at_once = min(MAX_ROOTS_PER_STEP, math.ceil(BOUNDS_PER_STEP / len(search.scores)))
+        for some in batched((root for batch in own for root in batch.to_pylist()), n_at_once):
+            search.visit(pa.Table.from_pylist(some), open_tree)
+        return opened
 
 
-def _usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+def _in_cells(
+    df: DataFrame, id_col: str, vector_col: str, most_rows: int, fewest_rows: int
+) -> tuple[DataFrame, int]:
+    """The usable rows as ``id``, ``vector`` and a ``cell`` of similar vectors; also the number of cells.
+
+    Cells have up to about ``most_rows``, and as few as ``fewest_rows`` if that keeps more cores busy. Their
+    splits come from a sample of bounded size, which affects only the work. Where that sample is too small
+    for all the splits, a hash of the id cuts the cells further.
+    """
     rows = df.select(column(id_col).cast("long"), column(vector_col).cast("array<long>")).toDF("id", "vector")
     complete = rows.where(F.col("id").isNotNull() & F.forall("vector", F.isnotnull))
-    return materialize(complete.groupBy("id").agg(F.max("vector").alias("vector")))
-
-
-def _dealt(n_shards: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(n_shards))
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """Lists as the rows of a matrix, cut or filled up with zeros to ``width``, or to the longest."""
-    values, offsets = to_ragged(vectors.combine_chunks())
-    lengths = np.diff(offsets)
-    matrix = np.zeros((len(vectors), max(lengths.max(initial=1), width or 0)), np.int64)
-    matrix[expand(lengths)] = values
-    return matrix[:, :width]
-
-
-def _build_tree(rows: pa.Table, leaf_size: int) -> pa.Table:
-    """Halve the rows at the median of their widest component until they fit into leaves."""
-    ids, points = rows["id"].to_numpy(), _matrix(rows["vector"])
-    n_inner = (1 << (math.ceil(len(ids) / leaf_size) - 1).bit_length()) - 1
-    members, boxes = [np.arange(len(ids))], []
-    for node in range(2 * n_inner + 1):
-        inside = points[members[node]]
-        boxes.append((inside.min(axis=0), inside.max(axis=0), ids[members[node]].min()))
-        if node < n_inner:
-            widest = np.argmax(boxes[node][1].astype(float) - boxes[node][0])
-            members += np.array_split(members[node][np.lexsort([ids[members[node]], inside[:, widest]])], 2)
-    low, high, least_ids = map(np.array, zip(*boxes, strict=True))
-    order = np.concatenate(members[n_inner:])
-    offsets = offsets_of([0] * n_inner + [len(leaf) for leaf in members[n_inner:]])
-    nodes = {
-        "shard": pa.repeat(rows["shard"][0], len(members)),
-        "node": np.arange(len(members)),
-        "low": from_matrix(low),
-        "high": from_matrix(high),
-        "least_id": least_ids,
-        "ids": from_ragged(ids[order], offsets),
-        "points": from_ragged(points[order].ravel(), offsets * points.shape[1]),
-    }
-    return pa.table(nodes)
-
-
-class Traversal:
-    """A block of queries that walk one tree in step, each always opening its own most promising node.
-
-    A box bounds a query's scores by its best corner: ``high`` where the query is positive, else ``low``.
-    ``scores`` and ``ids`` hold the k best so far, and start out filled with the kth that the query brings.
-    """
-
-    def __init__(self, nodes: pa.Table, queries: pa.Table, k: int, skip_own_id: bool):
-        low, high = _matrix(nodes["low"]), _matrix(nodes["high"])
-        vectors = _matrix(queries["vector"], low.shape[1])
-        reach = np.abs([low[0], high[0]], dtype=float).max(axis=0)
-        exact = float if (np.abs(vectors, dtype=float) @ reach).max() < EXACT_IN_DOUBLES else object
-        self._vectors = vectors.astype(exact)
-        self._corners = np.hstack([high, low]).astype(exact)
-        self._signed = np.hstack([np.maximum(vectors, 0), np.minimum(vectors, 0)]).astype(exact)
-        self._ids, self._offsets = to_ragged(nodes["ids"].combine_chunks())
-        components, _ = to_ragged(nodes["points"].combine_chunks())
-        self._points = components.reshape(len(self._ids), -1).astype(exact)
-        self._least_ids = nodes["least_id"].to_numpy()
-        self._skipped = queries["id"].to_numpy() if skip_own_id else None
-        self.scores, self.ids = (np.tile(given, k) for given in _kth_of(queries))
-        self.n_scored = 0
-
-    def run(self) -> "Traversal":
-        active = np.arange(len(self._vectors))
-        frontier = np.full((len(active), len(self._corners)), NO_SCORE)
-        frontier[:, :1] = _products(self._signed, self._corners[:1])
-        while len(active):
-            nodes = frontier[active].argmax(axis=1)
-            bounds, kth_scores = frontier[active, nodes], self.scores[active, -1]
-            frontier[active, nodes] = NO_SCORE
-            goes_on = (bounds > NO_SCORE) & (bounds >= kth_scores)
-            may_win = goes_on & ((bounds > kth_scores) | (self._least_ids[nodes] < self.ids[active, -1]))
-            for node in np.unique(nodes[may_win]).tolist():
-                visitors, children = active[may_win & (nodes == node)], slice(2 * node + 1, 2 * node + 3)
-                if children.start < len(self._corners):
-                    frontier[visitors, children] = _products(self._signed[visitors], self._corners[children])
-                else:
-                    self._scan(slice(*self._offsets[node : node + 2]), visitors)
-            active = active[goes_on]
-        return self
-
-    def _scan(self, leaf: slice, visitors: np.ndarray) -> None:
-        scores = _products(self._vectors[visitors], self._points[leaf])
-        self.n_scored += scores.size
-        improves = scores.max(axis=1) >= self.scores[visitors, -1]
-        if not improves.any():
-            return
-        visitors, scores = visitors[improves], scores[improves]
-        ids = np.tile(self._ids[leaf], (len(visitors), 1))
-        if self._skipped is not None:
-            is_own = ids == self._skipped[visitors, None]
-            scores[is_own], ids[is_own] = NO_SCORE, NO_ID
-        scores, ids = np.hstack([self.scores[visitors], scores]), np.hstack([self.ids[visitors], ids])
-        best = np.lexsort([ids, ~scores])[:, : self.scores.shape[1]]
-        self.scores[visitors] = np.take_along_axis(scores, best, axis=1)
-        self.ids[visitors] = np.take_along_axis(ids, best, axis=1)
-
-
-def _kth_of(queries: pa.Table) -> list[np.ndarray]:
-    """The score and id that a row has to beat, as one column each."""
-    return [queries[name].to_numpy()[:, None] for name in ("kth_score", "kth_id")]
-
-
-def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    products = left @ right.T
-    return (products.clip(-NO_ID, NO_ID) if products.dtype == object else products).astype(np.int64)
-
-
-def _search_tree(nodes: pa.Table, queries: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    scores, ids = given = _kth_of(queries)
-    if len(nodes) and len(queries):
-        traversal = Traversal(nodes.sort_by("node"), queries, k, skip_own_id).run()
-        scores, ids = traversal.scores, traversal.ids
-    rows, places = np.nonzero((scores != given[0]) | (ids != given[1]))
-    found = {
-        "query_id": queries["id"].take(rows),
-        "rank": places.astype(np.int32) + 1,
-        "neighbour_id": ids[rows, places],
-        "score": scores[rows, places],
-    }
-    return pa.table(found)
+    rows = materialize(complete.groupBy("id").agg(F.max("vector").alias("vector")))
+    n_rows, width = rows.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+    worthwhile = min(core_count(df.sparkSession), n_rows // max(1, fewest_rows))
+    if (wanted := max(worthwhile, math.ceil(n_rows / most_rows))) <= 1:
+        return rows.withColumn("cell", F.lit(0).cast("long")), 1
+    depth = (wanted - 1).bit_length()
+    n_sampled = min(SAMPLED_ROWS_PER_CELL << depth, MAX_SAMPLED_VALUES // width)
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(n_rows)) < n_sampled).toArrow()
+    depth = min(depth, (len(sample) // SAMPLED_ROWS_PER_CELL).bit_length())
+    _, splits = split_at_medians(sample["id"].to_numpy(), as_matrix(sample["vector"]), depth)
+    leaf = apply_in_batches(lambda: splits.leaves_of, "long", VECTORS_PER_CALL, F.col("id"), F.col("vector"))
+    n_parts = math.ceil(wanted / (1 << depth))
+    return rows.withColumn("cell", leaf * n_parts + F.pmod(F.hash("id"), F.lit(n_parts))), n_parts << depth

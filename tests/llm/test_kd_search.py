@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm import queries, queries_sql
-from tablewright.llm.kd_search import NO_ID, NO_SCORE, KDIndex, Traversal, quantize
+from tablewright.llm.kd_search import KDIndex, quantize
+from tablewright.llm.kd_tree import NO_ID, NO_SCORE, BlockSearch, build_tree
 from tests.llm.samples import with_clashes
 from tests.support import INF, NAN, assert_matches_sql, assert_rows, plan_of, table, values
 
@@ -58,13 +59,25 @@ def test_quantizing_floors_and_rejects_what_is_not_finite(spark):
     assert values(quantized, "v") == [[128, -1], [], None, None, None, None]
 
 
-def test_boxes_and_a_given_kth_score_prune_the_tree(spark):
-    points = np.random.default_rng(1).integers(-1_000, 1_000, (16_000, 3)).tolist()
-    nodes = KDIndex.build(as_table(spark, enumerate(points)), "id", "v", leaf_size=8).nodes
-    tree = nodes.where("shard = 0").toArrow().sort_by("node")
+def test_boxes_and_a_given_kth_score_prune_the_tree():
+    points = np.random.default_rng(1).integers(-1_000, 1_000, (2_000, 3)).tolist()
+    rows = pa.table({"id": range(len(points)), "vector": points})
+    tree = build_tree(rows, leaf_size=8)
 
     def n_scored(kth_score: int) -> int:
-        block = {"vector": points[:50], "kth_score": [kth_score] * 50, "kth_id": [NO_ID] * 50}
-        return Traversal(tree, pa.table(block), 3, False).run().n_scored
-
-    assert n_scored(10**7) == 0 < n_scored(NO_SCORE) < 0.05 * 50 * len(tree["ids"].combine_chunks().flatten())
+        search = BlockSearch(rows[:50], 3, False)
+        search.scores[:] = kth_score
+        search.visit(tree[:1], lambda _: tree)
+        return search.n_scored
+
+    assert n_scored(10**7) == 0 < n_scored(NO_SCORE) < 0.05 * 50 * len(points)
+
+
+def test_whole_shards_of_clustered_vectors_are_never_opened(spark):
+    chance = np.random.default_rng(2)
+    points = chance.integers(-100, 100, (8, 64)).repeat(1_000, axis=0) + chance.integers(-5, 5, (8_000, 64))
+    index = KDIndex.build(as_table(spark, enumerate(points.tolist())), "id", "v", 250, leaf_size=32)
+    search = BlockSearch(pa.table({"id": range(20), "vector": points[:20].tolist()}), 5, False)
+    assert len(index.walk(search)) <= index.n_shards / 2 == 16
+    assert search.n_scored < 0.25 * 20 * len(points)
+    assert (search.scores == -np.sort(-points[:20] @ points.T)[:, :5]).all()
