@@ -27,6 +27,17 @@ from tablewright.runtime import small_table
 from tablewright.sources import filesystem
 
 MAX_RANK_FILE_BYTES = 16 << 20
+# The letters, and then the numbers, that Unicode has added since version 16, the one that tiktoken splits by.
+NEWER_CHARACTERS = (
+    "0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF "
+    "10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 "
+    "187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 "
+    "1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED "
+    "1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F "
+    "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
+)
+NEWER_CHARACTER = "[" + regex.sub(r"(\w+) ?", r"\\x{\1}", NEWER_CHARACTERS) + "]"
+UNASSIGNED = "\uffff"
 # A leaf holds its pair's rank above its own position, so the least leaf is the leftmost of lowest rank.
 POSITION_BITS = 32
 NO_RANK = (1 << 31) - 1
@@ -171,10 +182,15 @@ def _encode_pieces(ranks: MergeRanks, pieces: pa.BinaryArray) -> pa.Array:
 
 def bpe_encoder(ranks: MergeRanks, pattern: str = SPLIT_PATTERN) -> BatchFunction:
     """A function from an Arrow array of texts to their lists of ids."""
-    find_pieces = regex.compile(pattern).findall
+    splitter = regex.compile(pattern)
 
     def encode(texts: pa.Array) -> pa.Array:
-        found = list(map(find_pieces, texts.to_numpy(zero_copy_only=False)))
+        strings = texts.to_numpy(zero_copy_only=False)
+        found = list(map(splitter.findall, strings))
+        newer = pc.indices_nonzero(pc.match_substring_regex(texts, NEWER_CHARACTER))
+        masked = pc.replace_substring_regex(texts.take(newer), NEWER_CHARACTER, UNASSIGNED)
+        for row, text in zip(newer.to_pylist(), masked.to_pylist(), strict=True):
+            found[row] = [strings[row][slice(*piece.span())] for piece in splitter.finditer(text)]
         pieces = pa.array(list(chain.from_iterable(found)), pa.binary()).dictionary_encode()
         ids, piece_starts = to_ragged(_encode_pieces(ranks, pieces.dictionary).take(pieces.indices))
         return from_ragged(ids, piece_starts[offsets_of(list(map(len, found)))])
@@ -188,7 +204,8 @@ def bpe_encode(
     """Add the token ids of each whole text, without a shuffle. A null or empty text has no ids.
 
     Each match of ``pattern``, which has no capturing groups, is encoded on its own. There are no special
-    tokens: their spellings are ordinary text. Of pairs with equal rank, the leftmost merges first.
+    tokens: their spellings are ordinary text. Of pairs with equal rank, the leftmost merges first. Repeated
+    rows stay, a column named ``out`` is replaced, and no rows give no rows.
     """
     ids = map_texts(lambda: bpe_encoder(ranks, pattern), "array<int>", text_col, ENCODED_BYTES_PER_CALL)
     return df.withColumn(out, ids)
