@@ -44,6 +44,7 @@ def drop_repeated_runs(
     text_col: str = "text",
     length: RunLength = RunLength(),
     count_col: str = "n_removed_lines",
+    spared: DataFrame | None = None,
 ) -> DataFrame:
     """Delete from each text the lines of every run that also starts earlier, and count them in ``count_col``.
 
@@ -51,20 +52,30 @@ def drop_repeated_runs(
     hash, without the white space around them. Blank lines neither count nor break a run, and go only if
     they lie inside a deleted one. Every row is returned: a text that loses all its lines becomes empty,
     and a null text stays null. Null ids come first, different texts under one id are ordered by their
-    hash, and rows that agree in id and text are one document, so they get the same result.
+    hash, and rows that agree in id and text are one document, so they get the same result. A column named
+    ``count_col`` is replaced, and no rows give no rows.
+
+    ``spared`` lists spans of code points, as ``id_col``, ``start`` and ``end``, whose lines are never
+    deleted.
     """
-    key, removed = unused_name(df, "_document"), unused_name(df, "_removed")
-    repeats = materialize(repeated_lines(df, id_col, text_col, length).toDF(key, removed))
+    key, removed, spans = (unused_name(df, stem) for stem in ("_document", "_removed", "_spans"))
+    repeats, text = repeated_lines(df, id_col, text_col, length).toDF(key, removed), column(text_col)
+    doomed = F.col(removed)
+    if spared is not None:
+        listed = spared.groupBy(column(id_col).alias("id")).agg(F.collect_set(F.struct("start", "end")))
+        repeats = repeats.join(listed.toDF("id", spans), F.col(key)["id"].eqNullSafe(F.col("id")), "left")
+        repeats, doomed = repeats.drop("id"), F.array_except(removed, _lines_touched(text, F.col(spans)))
     # Lists of line numbers compress so well that their stored size is no ground for a broadcast.
-    repeats, text = repeats.hint("merge"), column(text_col)
+    repeats = materialize(repeats).hint("merge")
     # The lambda binds the split text, which Catalyst might otherwise compute again for every line.
     shortened = F.transform(F.array(F.split(text, "\n")), lambda lines: _without(lines, F.col(removed)))[0]
     return (
         df.withColumn(key, document_key(id_col, text_col))
         .join(repeats, key, "left")
+        .withColumn(removed, doomed)
         .withColumn(text_col, F.when(F.col(removed).isNull(), text).otherwise(shortened))
         .withColumn(count_col, F.coalesce(F.array_size(removed), F.lit(0)))
-        .drop(key, removed)
+        .drop(key, removed, spans)
     )
 
 
@@ -161,6 +172,14 @@ def _count_while(holds: Callable[[int], Column], limit: int) -> Column:
     return F.coalesce(*failures, F.lit(limit))
 
 
+def _lines_touched(text: Column, spans: Column) -> Column:
+    def line_at(place: Column) -> Column:
+        return F.regexp_count(F.left(text, place), F.lit("\n"))
+
+    by_span = F.transform(spans, lambda span: F.sequence(line_at(span["start"]), line_at(span["end"] - 1)))
+    return F.coalesce(F.flatten(by_span), F.array())
+
+
 def _without(lines: Column, line_numbers: Column) -> Column:
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_numbers)
     text = F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
