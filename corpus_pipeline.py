@@ -19,27 +19,34 @@ from tablewright.llm.texts import text_of, unused_name
 from tablewright.runtime import default_settings, get_session, materialize, shuffle_settings, spread
 from tablewright.sources.tables import read_table, table_path
 
+MIN_OWN_SHARE = 1 / 3
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop texts that have no letter or resemble none of them.
 
     A document stays or goes by its text, whether or not it has a label. If none has, all with a letter stay.
+    Repeated rows stay or go together.
     """
     return fit_language_model(docs).keep_identified(spread(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of runs of lines, update ``n_chars``, and drop documents that are left empty.
+    """Delete later repeats of runs of lines and update ``n_chars``, hiding nothing from the later stages.
 
-    Documents that lose no line, such as null and empty ones, stay exactly as they are.
+    Lines that hold part of a benchmark item stay, so that the leak is still found whole. A document that
+    keeps less than ``MIN_OWN_SHARE`` of its characters was a near copy, and goes instead of staying as a
+    stub. Documents that lose no line, such as null and empty ones, stay as they are, and repeated rows fare
+    alike.
     """
-    n_removed = unused_name(docs, "_n_removed")
+    n_removed, n_before = unused_name(docs, "_n_removed"), unused_name(docs, "_n_before")
     is_unchanged, n_chars = F.col(n_removed) == 0, F.length("text").cast("long")
+    leaks = _decontaminator(spark, sf_dir).find_leaks(spread(docs))
     return (
-        drop_repeated_runs(docs, count_col=n_removed)
-        .where(is_unchanged | (F.col("text") != ""))
+        drop_repeated_runs(docs.withColumn(n_before, n_chars), count_col=n_removed, spared=leaks)
+        .where(is_unchanged | (n_chars >= MIN_OWN_SHARE * F.col(n_before)))
         .withColumn("n_chars", F.when(is_unchanged, F.col("n_chars")).otherwise(n_chars))
-        .drop(n_removed)
+        .drop(n_removed, n_before)
     )
 
 
@@ -52,15 +59,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table. Null and empty texts stay."""
-    return Decontaminator(read_table(spark, sf_dir, "benchmark")).drop_leaks(spread(docs))
+    """Drop every row that holds an item of the ``benchmark`` table. Null and empty texts stay.
+
+    Repeated rows stay or go together.
+    """
+    return _decontaminator(spark, sf_dir).drop_leaks(spread(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's byte-level BPE ``ids``, ``n_tokens``, and whether decoding them ``is_lossless``.
 
-    A null text has no ids, like an empty one.
+    A null text has no ids, like an empty one, and repeated rows stay. A column that already has one of those
+    three names is kept, with as many underscores appended as set it apart.
     """
+    for name in ("ids", "n_tokens", "is_lossless"):
+        docs = docs.withColumnRenamed(name, unused_name(docs, name))
     ranks, decoded = MergeRanks.read(spark, tokenizer_path(RANK_FILE)), unused_name(docs, "_decoded")
     return (
         bpe_decode(bpe_encode(spread(docs), ranks), ranks, out=decoded)
@@ -70,6 +83,10 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     )
 
 
+def _decontaminator(spark: SparkSession, sf_dir: str) -> Decontaminator:
+    return Decontaminator(read_table(spark, sf_dir, "benchmark"))
+
+
 STAGES = [
     ("language_id", keep_known_languages),
     ("line_dedup", drop_repeated_lines),
