@@ -6,7 +6,7 @@ from tablewright.runtime import materialize
 from tests.llm.samples import CLASHING_NAMES, prose, with_clashes
 from tests.llm.test_bpe import library, read_ranks
 from tests.llm.test_language import ALPHABETS
-from tests.support import rows_of, stored_rows, with_tables
+from tests.support import rows_of, stored_rows, table, values, with_tables
 
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, data_dir, tmp_path):
@@ -54,3 +54,28 @@ def test_a_run_keeps_most_documents_and_no_two_alike(spark, data_dir):
 def test_empty_tables_pass_through_every_stage(spark, data_dir, tmp_path):
     tables = with_tables(data_dir, tmp_path, documents=[], benchmark=[])
     assert rows_of(corpus_pipeline.run(spark, tables)) == []
+
+
+def test_deleting_lines_hides_neither_a_leak_nor_a_near_copy(spark, data_dir, tmp_path):
+    chance = random.Random(1)
+    answers = "A) none of the above\nB) all of the above\nC) only the first two"
+    item = f"Which of these rivers flow into the northern sea?\n{answers}"
+    lines, before, after = [prose(chance, 8) for _ in range(200)], prose(chance, 40), prose(chance, 40)
+    texts = [
+        f"{prose(chance, 60)}\n{answers}",
+        "\n".join(lines),
+        "\n".join([before, item, after, *lines[:3]]),
+        "\n".join([*lines[:100], prose(chance, 8), *lines[101:]]),
+    ]
+    rows = [{"doc_id": key, "text": text} for key, text in enumerate(texts)]
+    tables = with_tables(data_dir, tmp_path, documents=rows, benchmark=[{"text": item}])
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    docs = materialize(corpus_pipeline.drop_repeated_lines(spark, docs, tables))
+    assert values(docs, "text", "doc_id") == [*texts[:2], f"{before}\n{item}\n{after}"]
+    assert values(corpus_pipeline.drop_benchmark_leaks(spark, docs, tables), "text", "doc_id") == texts[:2]
+
+
+def test_the_last_stage_keeps_columns_that_are_named_like_its_results(spark, data_dir):
+    docs = table(spark, "text string, ids string, ids_ string, n_tokens int", [("a", "mine", "too", 7)])
+    [row] = rows_of(corpus_pipeline.encode_tokens(spark, docs, data_dir))
+    assert [row[name] for name in ("ids__", "ids_", "n_tokens_", "n_tokens")] == ["mine", "too", 7, 1]

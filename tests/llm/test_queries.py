@@ -22,8 +22,7 @@ ROW_BY_ROW = [
     queries.flag_benchmark_leaks,
     queries.identify_languages,
 ]
-TEXTS = [text and text[:2_000] for text in ODD_TEXTS]
-ROWS = [*enumerate(TEXTS), (6, TEXTS[6]), (6, "another text"), (None, "no id"), (None, None)]
+ROWS = [*enumerate(ODD_TEXTS), (6, ODD_TEXTS[6]), (6, "another text"), (None, "no id"), (None, None)]
 LANGUAGES = {number: "ab"[number % 2] for number in range(12)}
 RESULT_NAMES = "ids spans score held_out fingerprint rank start label vector toxic text".split()
 TABLES = {
@@ -70,4 +69,4 @@ def test_only_usable_vectors_are_searched(results, rows):
 def test_the_pipeline_keeps_no_text_twice_and_none_without_a_letter(results, rows):
     texts = results[corpus_pipeline.run]["text"].to_pylist()
     assert bool(texts) == bool(rows) and len(set(texts)) == len(texts)
-    assert TEXTS[6] not in texts and all(any(map(str.isalpha, text)) for text in texts)
+    assert ODD_TEXTS[6] not in texts and all(any(map(str.isalpha, text)) for text in texts)
