@@ -33,6 +33,7 @@ from tablewright.operators import lookups
 from tablewright.runtime import materialize
 
 FILTER_WORDS_PER_PIECE, MAX_FILTER_WORD_BITS = 16, 22
+PLACES = "document long, seed long, letter_no long, context binary"
 HITS_PER_CALL = 10_000
 ITEM_BYTES_PER_CALL = 256 << 10
 
@@ -118,10 +119,11 @@ class Decontaminator:
                 yield from find_seeds(some["document"], some["text"], seed_filter.value, lengths)
 
         texts = documents.where(F.lit(bool(lengths))).select("document", "text")
-        places = texts.mapInArrow(scan, "document long, seed long, letter_no long, context binary")
+        # Storing the places keeps a task from needing a second Python worker for the sections.
+        places = materialize(texts.mapInArrow(scan, PLACES))
         if pieces.n_pieces <= self.max_broadcast_pieces:
             return places.join(F.broadcast(pieces.rows), "seed")
-        places, place = materialize(places), ["document", "letter_no"]
+        place = ["document", "letter_no"]
         joined = lookups.salted_join(places, pieces.rows, "seed", place, lookups.ROWS_PER_SALT)
         return joined.where("item IS NOT NULL")
 
