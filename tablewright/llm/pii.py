@@ -46,7 +46,8 @@ def find_pii(
     A span has ``kind``, ``start``, ``end`` (exclusive, in code points of the given text) and ``disguised``,
     which is true if only the transducers revealed it. Plain spans of one kind never overlap, but a disguised
     span may overlap a plain one. A null or empty text has none. Every row is judged alone, repeated ones
-    too, in time that is linear in its length. Nothing is shuffled.
+    too, in time that is linear in its length. Nothing is shuffled. A column named ``out`` is replaced, and
+    no rows give no rows.
     """
 
     def run(texts: pa.Array) -> pa.Array:

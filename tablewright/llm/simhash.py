@@ -65,7 +65,8 @@ class SimHash:
         """Each row's ``id_col``, ``fingerprint`` and ``component_id``: the least id that links reach.
 
         Equal fingerprints are linked, so copies share a group, and so do all texts without words.
-        Repeated rows are returned as often as they are given. A null id counts as the least.
+        Repeated rows are returned as often as they are given. A null id counts as the least. Other columns
+        are ignored, and no rows give no rows.
         """
         members = self._members(df, id_col, text_col)
         ids = F.col("key.id").alias(id_col), F.col("first.id").alias("component_id")

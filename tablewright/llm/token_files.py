@@ -163,6 +163,8 @@ def write_token_files(
     A null or empty text gives the end id alone. Every row is stored: null ids come first, and rows that
     share an id follow the order of their texts' hashes. A document is never split, so a shard exceeds
     ``tokens_per_shard`` by less than its last document. The texts are shuffled once, into ranges of ids.
+    Other columns are ignored, and no rows give no shards. Writing to the same folder again replaces its
+    manifest; the earlier shards are then no longer listed, and are left for the caller to remove.
     """
     spark = df.sparkSession
     output = OutputFolder.claim(spark, folder)

@@ -2,11 +2,14 @@ import base64
 import hashlib
 import os
 import random
+import sys
+import unicodedata
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -112,3 +115,9 @@ def test_trees_keep_their_minimum_under_updates():
         leaves[rows, places] = new
         trees.update(rows, places, new)
         assert (trees.minimum(rows) == leaves.min(axis=1)).all()
+
+
+def test_letters_and_numbers_are_those_that_tiktoken_knows(ranks, expected):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = [f"{each}'s" for each in characters if unicodedata.category(each) == "Cn"] + ["a\u0558's"]
+    assert bpe_encoder(ranks)(pa.array(texts)).to_pylist() == list(map(expected, texts))
