@@ -1,20 +1,26 @@
-"""The command line: clean or inspect a folder of delimited files, or run a ready-made job by name."""
+"""The command line: load, clean or inspect files, fit or apply a model, or run a ready-made job by name."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.delimited import ENCODINGS, Dialect
 from tablewright.functions.text import NOT_PART_OF_A_NUMBER
 from tablewright.plans.cleaning import MISSING_STRATEGIES, CleaningSteps, clean_files
+from tablewright.plans.ingestion import ingest_json_splits
 from tablewright.plans.inspection import inspect_files
+from tablewright.plans.ordered_cleaning import clean_in_file_order
+from tablewright.plans.table_models import fit_table_model, score_new_rows
 from tablewright.queries.catalog import ready_made_queries
 from tablewright.runtime import default_settings, get_session, shuffle_settings
+from tablewright.sources import filesystem
 from tablewright.sources.tables import OutputFolder
 
+SPLITS = "each split's path within the input; else its folders are named split_name=NAME"
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -65,6 +71,24 @@ def _inspect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
+def _clean_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return clean_in_file_order(spark, options.input, options.output, options.backward)
+
+
+def _merge_splits(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    paths = {name: filesystem.join(options.input, path) for name, path in options.splits}
+    return ingest_json_splits(spark, paths or options.input, options.output).rows
+
+
+def _fit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    rows = spark.read.parquet(options.input)
+    return fit_table_model(rows, options.label, options.features, options.output).transform(rows)
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return score_new_rows(spark.read.parquet(options.input), options.model, options.output).all_rows()
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = ready_made_queries()[options.query]
     if not options.output:
@@ -113,6 +137,26 @@ def _parser() -> argparse.ArgumentParser:
     scan.add_argument("--missing-threshold", type=float, default=0.5, help="share of gaps that is too high")
     scan.add_argument("--decisions", help="a Parquet table of decisions; without it, all repairs are made")
 
+    def add_job(name: str, job: Callable, purpose: str, reads: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=[session], help=purpose)
+        command.set_defaults(job=job)
+        command.add_argument("input", help=reads)
+        command.add_argument("output", help="a new folder for the results")
+        return command
+
+    table = add_job("clean-table", _clean_table, "drop copies and fill gaps in file order", "a Parquet table")
+    table.add_argument("--backward", nargs="+", default=(), metavar="COLUMN", help="fill from later rows")
+
+    merge = add_job("merge-splits", _merge_splits, "load JSON splits as one table", "a folder of JSON lines")
+    merge.add_argument("--splits", nargs="+", default=(), type=_assignment, metavar="NAME=PATH", help=SPLITS)
+
+    fit = add_job("fit", _fit, "save a classifier with all its preparation", "a Parquet table")
+    fit.add_argument("--label", required=True, help="the column of class names")
+    fit.add_argument("--features", nargs="+", required=True, metavar="COLUMN", help="what to learn from")
+
+    score = add_job("score", _score, "apply what 'fit' saved to raw rows", "a Parquet table")
+    score.add_argument("--model", required=True, help="the folder that 'fit' wrote")
+
     run = commands.add_parser("run", parents=[session], help="run a ready-made job")
     run.set_defaults(job=_run)
     run.add_argument("query", choices=ready_made_queries(), metavar="job", help="a name that 'list' prints")

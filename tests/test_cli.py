@@ -1,4 +1,5 @@
 import csv
+import json
 from pathlib import Path
 
 import pytest
@@ -70,3 +71,18 @@ def test_a_malformed_step_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["clean", "in", "out", "--rename", "town"])
     assert "COLUMN=VALUE" in capsys.readouterr().err
+
+
+def test_json_splits_are_merged_cleaned_learned_from_and_scored(spark, tmp_path):
+    rows = [("Oslo", "north"), (None, "north"), ("Bern", "south"), (None, "south")] * 2
+    (tmp_path / "a.jsonl").write_text("\n".join(json.dumps({"town": one, "kind": two}) for one, two in rows))
+    commands = [
+        "merge-splits ~ ~/merged --splits train=a.jsonl",
+        "clean-table ~/merged/rows ~/cleaned",
+        "fit ~/cleaned ~/model --label kind --features town",
+        "score ~/merged/rows ~/scored --model ~/model",
+    ]
+    for command in commands:
+        main([word.replace("~", str(tmp_path)) for word in f"{command} --show 0".split()])
+    scored = spark.read.parquet(str(tmp_path / "scored" / "predictions")).select("town", "predicted_name")
+    assert_rows(scored, [("Oslo", "north")] * 2 + [("Bern", "south")] * 6)
