@@ -12,4 +12,5 @@ def test_the_examples_in_the_readme_run(spark, awkward_dir, folder):
         exec(example, names)
     assert 0 < names["filled"].count() < names["accounts"].count()
     assert {row.label_name for row in names["scored"].collect()} == {"short", "long", None}
+    assert names["tiers"].count() == names["accounts"].where("tier IS NULL").count()
     assert sum(row.n_issues for row in names["tally"].collect()) == names["issues"].count()
