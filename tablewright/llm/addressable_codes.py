@@ -8,11 +8,13 @@ time (Brisaboa, Ladra and Navarro, 2013). The encoding is a run of little-endian
     for each level: chunks, and unless it is the last, continuation bitmap and rank directory
 """
 
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-WORD = np.dtype("<u8")
+from tablewright.llm.file_words import WORD, Words
+
 WORD_BITS = 64
 WORDS_PER_RANK = 8
 FLAG_BITS = 1 + 1 / WORDS_PER_RANK
@@ -21,9 +23,9 @@ FLAG_BITS = 1 + 1 / WORDS_PER_RANK
 class Level(NamedTuple):
     width: int
     n_values: int
-    chunks: np.ndarray
-    continues: np.ndarray
-    ranks: np.ndarray
+    chunks: Words
+    continues: Words
+    ranks: Words
 
     def chunks_at(self, positions: np.ndarray) -> np.ndarray:
         word, bit = np.divmod(positions * self.width, WORD_BITS)
@@ -37,23 +39,26 @@ class Level(NamedTuple):
         """How many of the values before each position continue."""
         word, bit = np.divmod(positions, WORD_BITS)
         block, n_whole = np.divmod(word, WORDS_PER_RANK)
-        counts = np.bitwise_count(self.continues.reshape(-1, WORDS_PER_RANK)[block])
-        whole = counts.sum(axis=1, dtype=WORD, where=np.arange(WORDS_PER_RANK) < n_whole[:, None])
+        steps = np.arange(WORDS_PER_RANK, dtype=WORD)
+        counts = np.bitwise_count(self.continues[block[:, None] * WORDS_PER_RANK + steps])
+        whole = counts.sum(axis=1, dtype=WORD, where=steps < n_whole[:, None])
         return self.ranks[block] + whole + np.bitwise_count(self.continues[word] & (1 << bit) - 1)
 
 
 class AddressableCodes:
-    """A view of encoded words, which may be a memory map: a lookup touches a few words per level."""
+    """A view of encoded words, in memory or in a file: a lookup touches a few words per level."""
 
-    def __init__(self, words: np.ndarray):
-        shapes = words[1 : 1 + 2 * int(words[0])].reshape(-1, 2).tolist()
-        rest = words[1 + 2 * len(shapes) :]
+    def __init__(self, words: Words):
+        [n_levels] = np.asarray(words[:1]).tolist()
+        end = 1 + 2 * n_levels
+        shapes = np.asarray(words[1:end]).reshape(-1, 2).tolist()
         self.levels: list[Level] = []
         for number, (width, n_values) in enumerate(shapes, 1):
             n_ranks = _ceil_div(n_values, WORD_BITS * WORDS_PER_RANK) if number < len(shapes) else 0
             sizes = [_ceil_div(n_values, WORD_BITS) * width, n_ranks * WORDS_PER_RANK, n_ranks]
-            *parts, rest = np.split(rest, np.cumsum(sizes))
+            parts = (words[start:stop] for start, stop in pairwise(accumulate(sizes, initial=end)))
             self.levels.append(Level(width, n_values, *parts))
+            end += sum(sizes)
 
     def __len__(self) -> int:
         return self.levels[0].n_values

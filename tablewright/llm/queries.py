@@ -21,9 +21,9 @@ from tablewright.llm.token_files import write_token_files
 from tablewright.llm.tokenizer_files import file_encoder
 from tablewright.llm.toxicity import fit_toxicity_model
 from tablewright.models.tokenizing import default_tokenizer_path
-from tablewright.runtime import materialize, scratch_folder, spread
+from tablewright.runtime import materialize, scratch_folder, spread, task_count
 from tablewright.sources import filesystem
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import read_table, table_path
 
 RANK_FILE, TOKENIZER_FILE, PIECE_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
@@ -51,8 +51,9 @@ def store_and_reread_tokens(
     """Write the corpus as token shards, and report from them each document's place, length and checksum."""
     encoder = file_encoder(spark, tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
     documents, folder = read_table(spark, data_dir, "documents"), output or scratch_folder(spark, "tokens")
-    stored = write_token_files(documents, folder, encoder, end_id=END_OF_DOCUMENT).documents()
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    n_tasks = task_count(spark, filesystem.size_of(spark, table_path(data_dir, "documents")))
+    files = write_token_files(documents, folder, encoder, end_id=END_OF_DOCUMENT, min_ranges=n_tasks)
+    return files.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.batches import BatchFunction, bounded_slices, from_ragged, offsets_of, to_ragged
 from tablewright.functions.columns import column
-from tablewright.llm.addressable_codes import WORD, AddressableCodes, encode_addressable
+from tablewright.llm.addressable_codes import AddressableCodes, encode_addressable
+from tablewright.llm.file_words import WORD, FileWords, Words
 from tablewright.llm.texts import TEXTS_PER_CALL, text_of
 from tablewright.llm.word_cache import ENCODED_BYTES_PER_CALL, once_per_worker
 from tablewright.operators.lookups import join_lookup
@@ -34,6 +35,7 @@ from tablewright.sources import filesystem
 from tablewright.sources.tables import OutputFolder
 
 MAGIC = int.from_bytes(b"TWDAC001", "little")
+HEADER_WORDS = 3
 TOKENS_PER_SHARD = 1 << 22
 POSITIONS_PER_PAGE = 1 << 22
 
@@ -52,14 +54,28 @@ class Shard(NamedTuple):
         is_local = isinstance(storage, fs.LocalFileSystem)
         with pa.memory_map(name) if is_local else storage.open_input_file(name) as file:
             words = np.frombuffer(file.read_buffer(), WORD)
-        if len(words) < 3 or words[0] != MAGIC:
-            raise ValueError(f"{path} is not a token shard.")
-        n_documents, n_without_id = words[1:3].tolist()
-        doc_ids, ends, codes = np.split(words[3:], [n_documents, 2 * n_documents])
+        n_documents, n_without_id = _document_counts(words, path)
+        doc_ids, ends, codes = np.split(words[HEADER_WORDS:], [n_documents, 2 * n_documents])
         doc_ids = pa.array(doc_ids.view(np.int64), mask=np.arange(n_documents) < n_without_id)
         return cls(doc_ids, np.append(0, ends.view(np.int64)), AddressableCodes(codes))
 
 
+def read_tokens(path: str, positions: np.ndarray) -> np.ndarray:
+    """The tokens at some positions of one shard, by ranged reads of the words that lead to them."""
+    storage, name = filesystem.open_in_task(path)
+    with storage.open_input_file(name) as file:
+        words = FileWords.of(file)
+        n_documents, _ = _document_counts(words, path)
+        return AddressableCodes(words[HEADER_WORDS + 2 * n_documents :]).take(positions)
+
+
+def _document_counts(words: Words, path: str) -> list[int]:
+    header = np.asarray(words[:HEADER_WORDS]).tolist()
+    if len(header) < HEADER_WORDS or header[0] != MAGIC:
+        raise ValueError(f"{path} is not a token shard.")
+    return header[1:]
+
+
 def _write_shard(path: str, documents: pa.Table) -> dict[str, int]:
     doc_ids = documents["doc_id"].combine_chunks()
     tokens, offsets = to_ragged(documents["ids"].combine_chunks())
@@ -120,14 +136,14 @@ class TokenFiles:
     def tokens_at(self, positions: DataFrame, position_col: str = "position") -> DataFrame:
         """``position`` and ``token_id`` of each distinct position that lies in the corpus, counted from 0.
 
-        Only the chunks of these tokens are decoded. Shards are found by an equi-join on pages of positions.
+        Only the chunks of these tokens are fetched. Shards are found by an equi-join on pages of positions.
         """
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 by_shard = pa.table(batch).group_by(["path", "start"]).aggregate([("position", "list")])
                 for path, start, wanted in zip(*by_shard.columns, strict=True):
-                    found = Shard.open(path.as_py()).tokens.take(wanted.values.to_numpy() - start.as_py())
+                    found = read_tokens(path.as_py(), wanted.values.to_numpy() - start.as_py())
                     yield pa.record_batch({"position": wanted.values, "token_id": found.astype(np.int64)})
 
         covered = f"sequence(start DIV {POSITIONS_PER_PAGE}, (start + n_tokens) DIV {POSITIONS_PER_PAGE})"
@@ -157,12 +173,15 @@ def write_token_files(
     text_col: str = "text",
     end_id: int | None = None,
     tokens_per_shard: int = TOKENS_PER_SHARD,
+    min_ranges: int = 1,
 ) -> TokenFiles:
     """Encode every whole text, append ``end_id``, and store the ids in ascending order of integer ``id_col``.
 
     A null or empty text gives the end id alone. Every row is stored: null ids come first, and rows that
     share an id follow the order of their texts' hashes. A document is never split, so a shard exceeds
-    ``tokens_per_shard`` by less than its last document. The texts are shuffled once, into ranges of ids.
+    ``tokens_per_shard`` by less than its last document. The texts are shuffled once, into ranges of ids:
+    as many as the session's shuffle partitions, or ``min_ranges`` if that is more.
+
     Other columns are ignored, and no rows give no shards. Writing to the same folder again replaces its
     manifest; the earlier shards are then no longer listed, and are left for the caller to remove.
     """
@@ -188,9 +207,11 @@ def write_token_files(
 
     listing = "range_no long, shard_no long, file_name string, n_documents long, n_tokens long, n_bytes long"
     order = "doc_id", F.xxhash64("text")
+    # Without a count, Spark is free to merge ranges that turn out small.
+    n_ranges = [min_ranges] if min_ranges > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
     shards = materialize(
         df.select(column(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
-        .repartitionByRange(*order)
+        .repartitionByRange(*n_ranges, *order)
         .sortWithinPartitions(*order)
         .mapInArrow(write, listing)
     )

@@ -1,8 +1,10 @@
+import io
 import os
 import secrets
 import zlib
 from itertools import accumulate, chain
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +15,11 @@ from tokenizers import Tokenizer
 
 from tablewright.llm import queries
 from tablewright.llm.addressable_codes import AddressableCodes, best_widths, encode_addressable
-from tablewright.llm.token_files import Shard, TokenFiles, write_token_files
+from tablewright.llm.file_words import FileWords
+from tablewright.llm.token_files import Shard, TokenFiles, read_tokens, write_token_files
 from tablewright.llm.tokenizer_files import file_encoder
 from tablewright.runtime import core_count, with_settings
+from tablewright.sources import filesystem
 from tests.llm.samples import ODD_TEXTS, documents, with_clashes
 from tests.support import assert_rows, rows_of, stored_rows, table
 
@@ -79,6 +83,32 @@ def test_the_tasks_of_a_worker_share_one_encoder(spark, folder):
     assert len({row["ids"] for row in rows_of(files.documents())}) < files.manifest().count()
 
 
+def test_a_lookup_fetches_a_few_words_of_a_large_shard(spark, folder, monkeypatch):
+    ids = np.random.default_rng(0).zipf(1.2, 400_000).clip(max=50_000).astype(np.int32)
+    files = write_token_files(documents(spark, ["text"]), folder, lambda: lambda _: pa.array([ids]))
+    [listed], fetched = rows_of(files.manifest()), []
+
+    class CountingFile(io.FileIO):
+        def read(self, n_bytes):
+            fetched.append(n_bytes)
+            return super().read(n_bytes)
+
+    storage = SimpleNamespace(open_input_file=lambda name: pa.PythonFile(CountingFile(name), "r"))
+    monkeypatch.setattr(filesystem, "open_in_task", lambda path: (storage, path.removeprefix("file:")))
+    positions = np.array([399_999, ids.argmax(), 200_000])
+    assert read_tokens(listed["path"], positions).tolist() == ids[positions].tolist()
+    for position in positions:
+        fetched.clear()
+        assert read_tokens(listed["path"], [position]).tolist() == [ids[position]]
+        assert sum(fetched) < 1_000 and listed["n_bytes"] > 300_000
+
+
+def test_a_large_input_gets_more_ranges_than_the_session_would_give(spark, folder, encoder):
+    files = write_token_files(documents(spark, ["some text"] * 120), folder, encoder, min_ranges=12)
+    assert files.manifest().count() == 12
+    assert_rows(files.documents().select("doc_id", "start"), [(no, 2 * no) for no in range(120)])
+
+
 def test_an_empty_table_gives_no_shards(spark, folder, encoder):
     assert_rows(write_token_files(documents(spark, []), folder, encoder).documents(), [])
 
@@ -110,6 +140,8 @@ def test_codes_give_back_each_value_alone_and_all_together(n_values, n_bits, see
     codes, positions = AddressableCodes(encode_addressable(values)), chance.permutation(n_values)
     assert codes.to_numpy().tolist() == values.tolist()
     assert codes.take(positions).tolist() == values[positions].tolist()
+    in_file = AddressableCodes(FileWords.of(pa.BufferReader(encode_addressable(values).tobytes())))
+    assert in_file.take(positions).tolist() == values[positions].tolist()
     with pytest.raises(IndexError):
         codes.take([n_values])
 
