@@ -22,6 +22,8 @@ CHARACTER_REFERENCE = r"&#?[A-Za-z0-9]{2,10};"
 UNUSUAL_CHARACTER = r"[^\x00-\x7f\xc0-\xff]"
 IGNORE_CASE = re.IGNORECASE | re.ASCII
 MAX_MAILBOX_CHARS = 64
+INVITATION = r"\b(?:e?mail|contact|write|reach|send|message|address)\b[^.!?\n]*"
+MAILBOX = re.compile(rf"(?:[a-z][0-9]*[._][a-z][a-z0-9]*|{INVITATION}[a-z][._]?[0-9]+)\Z", IGNORE_CASE)
 
 
 class Edit(NamedTuple):
@@ -109,8 +111,9 @@ SPOKEN_ZEROS = Transducer(
 )
 MARKED_DOT = rf"{OPEN}(?:dot|\.){CLOSE}| dot |_dot_"
 MARKED_AT = rf"{OPEN}(?:at|@){CLOSE}| ?@ |_at_|%40"
-# A bare "at" is an ordinary word. It is a disguise only before a disguised dot, or after a word that holds
-# a digit, dot or underscore: "look at example.com" stays as it is.
+# A bare "at" is an ordinary word. It is a disguise only before a disguised dot, after a word that holds a dot
+# or underscore, or after a numbered name that the reader is asked to write to. "Look at example.com" and
+# "section2 at example.com" stay as they are.
 AT_BEFORE_DISGUISED_DOT = _symbol("@", " at ", "[a-z0-9]", rf"[a-z0-9.-]*[a-z0-9](?:{MARKED_DOT})[a-z0-9]")
 AT_AFTER_MAILBOX = Transducer(
     re.compile(r" at (?=[a-z0-9-]+\.[a-z])", IGNORE_CASE),
@@ -136,4 +139,4 @@ TRANSDUCERS = (
 
 def _follows_mailbox(match: re.Match) -> bool:
     before = match.string[max(0, match.start() - MAX_MAILBOX_CHARS) : match.start()]
-    return bool(re.search(r"[a-z](?:[._][a-z0-9]+|[0-9]+)\Z", before, IGNORE_CASE))
+    return bool(MAILBOX.search(before))

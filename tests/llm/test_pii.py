@@ -97,6 +97,14 @@ def test_ordinary_prose_is_left_alone():
     assert spans_of(pa.array(texts)) == [[]] * len(texts)
 
 
+def test_a_numbered_word_before_a_bare_at_is_a_mailbox_only_if_the_reader_is_asked_to_write():
+    openings = ["See section2", "Get v1.2", "Send help. Read page3", "E-mail: jo77", "Please write to jo_77"]
+    texts = [f"{opening} at example.com" for opening in openings]
+    found = zip(texts, spans_of(pa.array(texts)), strict=True)
+    addresses = [text[span.start : span.end] for text, spans in found for span in spans]
+    assert addresses == ["jo77 at example.com", "jo_77 at example.com"]
+
+
 def test_odd_long_and_repeated_rows(spark):
     texts = [*ODD_TEXTS, "9" * 300_000, "a" * 300_000 + "@", "1." * 3 + "7" * 5_000, *["jo@example.com"] * 2]
     rows = rows_with_clashes_kept(find_pii(with_clashes(documents(spark, texts))))
