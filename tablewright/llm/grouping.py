@@ -17,6 +17,7 @@ SALT = "_salt"
 MIN_SALTS = 256
 MAX_CLASSES = 1_000
 DRAW_RANGE = 1 << 40
+FIRST_OVERDRAW, REDRAW_GROWTH = 2, 16
 ID_BLOCK_BITS = 12
 DIGESTS_PER_BATCH = 10_000
 
@@ -75,21 +76,34 @@ def sample_per_class(
 ) -> DataFrame:
     """A stored, repeatable sample of distinct labelled texts, as ``label``, ``text`` and ``rank`` from 1.
 
-    Each class gives at most ``max_rows`` whole texts of ``max_chars`` characters in all. Rows without a
-    label or text are passed over. Texts are drawn by their hash at the scan, so only the sample is shuffled.
+    Each class gives its whole texts of least hash: at most ``max_rows``, of ``max_chars`` characters in all.
+    Rows without a label or text are passed over. Counting the labels tells how low a hash has to be, so the
+    texts are scanned once and few more than the sample are shuffled. Only if most rows of a class turn out
+    to be copies or unusable is the draw repeated with a higher bound.
     """
     labelled = df.select(column(label_col).alias("label"), text_of(text_col).alias("text"))
     labelled = labelled.where(F.col("label").isNotNull())
-    sizes = labelled.groupBy("label").agg(F.approx_count_distinct("text").alias("n_texts"))
-    known = collect_bounded(sizes, MAX_CLASSES, f"The list of values of {label_col}").to_pylist()
-    sizes = small_table(df.sparkSession, (size.values() for size in known), sizes.schema)
+    draw = F.pmod(F.xxhash64("text"), F.lit(DRAW_RANGE)) / DRAW_RANGE
+    usable = labelled.where(F.length("text").between(1, max_chars)).withColumn("draw", draw)
     order = Window.partitionBy("label").orderBy("draw", "text")
-    return materialize(
-        labelled.join(F.broadcast(sizes), "label")
-        .withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(DRAW_RANGE)) / DRAW_RANGE)
-        .where((F.col("draw") * F.col("n_texts") < max_rows) & F.length("text").between(1, max_chars))
-        .distinct()
-        .withColumns({"rank": F.row_number().over(order), "n_chars": F.sum(F.length("text")).over(order)})
-        .where((F.col("rank") <= max_rows) & (F.col("n_chars") <= max_chars))
-        .select("label", "text", "rank")
-    )
+    bounds_schema = usable.select("label", F.col("draw").alias("bound")).schema
+
+    def class_sizes(rows: DataFrame) -> dict:
+        counts = rows.groupBy("label").count()
+        sizes = collect_bounded(counts, MAX_CLASSES, f"The list of values of {label_col}")
+        return dict(zip(*sizes.to_pydict().values(), strict=True))
+
+    bounds = {label: FIRST_OVERDRAW * max_rows / size for label, size in class_sizes(labelled).items()}
+    while True:
+        drawn = materialize(
+            usable.join(F.broadcast(small_table(df.sparkSession, bounds.items(), bounds_schema)), "label")
+            .where("draw < bound")
+            .distinct()
+            .withColumns({"rank": F.row_number().over(order), "n_chars": F.sum(F.length("text")).over(order)})
+            .where(F.col("rank") <= max_rows)
+        )
+        thinned = [label for label, bound in bounds.items() if bound < 1]
+        found = class_sizes(drawn) if thinned else {}
+        if not (short := [label for label in thinned if found.get(label, 0) < max_rows]):
+            return drawn.where(F.col("n_chars") <= max_chars).select("label", "text", "rank")
+        bounds |= {label: REDRAW_GROWTH * bounds[label] for label in short}
