@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.bpe import MergeRanks, bpe_decode, bpe_encode
 from tablewright.llm.decontamination import Decontaminator
 from tablewright.llm.language import fit_language_model
-from tablewright.llm.line_dedup import drop_repeated_runs
+from tablewright.llm.line_dedup import RunLength, drop_repeated_runs
 from tablewright.llm.queries import RANK_FILE, tokenizer_path
 from tablewright.llm.simhash import SimHash
 from tablewright.llm.texts import text_of, unused_name
@@ -20,6 +20,8 @@ from tablewright.runtime import default_settings, get_session, materialize, shuf
 from tablewright.sources.tables import read_table, table_path
 
 MIN_OWN_SHARE = 1 / 3
+# Short enough that a notice of one line counts, and long enough that a heading or greeting does not.
+REPEATED_RUN = RunLength(min_lines=3, min_chars=40)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +44,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     n_removed, n_before = unused_name(docs, "_n_removed"), unused_name(docs, "_n_before")
     is_unchanged, n_chars = F.col(n_removed) == 0, F.length("text").cast("long")
     leaks = _decontaminator(spark, sf_dir).find_leaks(spread(docs))
+    measured = docs.withColumn(n_before, n_chars)
     return (
-        drop_repeated_runs(docs.withColumn(n_before, n_chars), count_col=n_removed, spared=leaks)
+        drop_repeated_runs(measured, length=REPEATED_RUN, count_col=n_removed, spared=leaks)
         .where(is_unchanged | (n_chars >= MIN_OWN_SHARE * F.col(n_before)))
         .withColumn("n_chars", F.when(is_unchanged, F.col("n_chars")).otherwise(n_chars))
         .drop(n_removed, n_before)

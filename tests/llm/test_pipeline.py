@@ -75,6 +75,16 @@ def test_deleting_lines_hides_neither_a_leak_nor_a_near_copy(spark, data_dir, tm
     assert values(corpus_pipeline.drop_benchmark_leaks(spark, docs, tables), "text", "doc_id") == texts[:2]
 
 
+def test_a_repeated_notice_of_one_line_goes_and_a_repeated_heading_stays(spark, data_dir, tmp_path):
+    chance, notice = random.Random(2), "This site uses cookies to give you a better visit."
+    bodies = [f"Introduction\n{prose(chance, 40)}" for _ in range(3)]
+    rows = [{"doc_id": key, "text": f"{body}\n{notice}"} for key, body in enumerate(bodies)]
+    tables = with_tables(data_dir, tmp_path, documents=rows, benchmark=[])
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    docs = corpus_pipeline.drop_repeated_lines(spark, docs, tables)
+    assert values(docs, "text", "doc_id") == [rows[0]["text"], *bodies[1:]]
+
+
 def test_the_last_stage_keeps_columns_that_are_named_like_its_results(spark, data_dir):
     docs = table(spark, "text string, ids string, ids_ string, n_tokens int", [("a", "mine", "too", 7)])
     [row] = rows_of(corpus_pipeline.encode_tokens(spark, docs, data_dir))
