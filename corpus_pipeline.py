@@ -9,13 +9,13 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.bpe import MergeRanks, bpe_decode, bpe_encode
+from tablewright.llm.bpe import ROUND_TRIP_COLUMNS, MergeRanks, bpe_round_trip
 from tablewright.llm.decontamination import Decontaminator
 from tablewright.llm.language import fit_language_model
 from tablewright.llm.line_dedup import RunLength, drop_repeated_runs
 from tablewright.llm.queries import RANK_FILE, tokenizer_path
 from tablewright.llm.simhash import SimHash
-from tablewright.llm.texts import text_of, unused_name
+from tablewright.llm.texts import unused_name
 from tablewright.runtime import default_settings, get_session, materialize, shuffle_settings, spread
 from tablewright.sources.tables import read_table, table_path
 
@@ -75,15 +75,9 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A null text has no ids, like an empty one, and repeated rows stay. A column that already has one of those
     three names is kept, with as many underscores appended as set it apart.
     """
-    for name in ("ids", "n_tokens", "is_lossless"):
+    for name in ROUND_TRIP_COLUMNS:
         docs = docs.withColumnRenamed(name, unused_name(docs, name))
-    ranks, decoded = MergeRanks.read(spark, tokenizer_path(RANK_FILE)), unused_name(docs, "_decoded")
-    return (
-        bpe_decode(bpe_encode(spread(docs), ranks), ranks, out=decoded)
-        .withColumn("n_tokens", F.size("ids").cast("long"))
-        .withColumn("is_lossless", F.col(decoded) == text_of("text").cast("binary"))
-        .drop(decoded)
-    )
+    return bpe_round_trip(spread(docs), MergeRanks.read(spark, tokenizer_path(RANK_FILE)))
 
 
 def _decontaminator(spark: SparkSession, sf_dir: str) -> Decontaminator:

@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.batches import BatchFunction, expand, from_ragged, offsets_of, to_ragged
 from tablewright.functions.columns import column
-from tablewright.llm.texts import map_texts, unused_name
-from tablewright.llm.word_cache import ENCODED_BYTES_PER_CALL, IDS_TYPE, SPLIT_PATTERN, WordCache
+from tablewright.llm.texts import map_texts, unused_name, with_fields
+from tablewright.llm.word_cache import IDS_TYPE, SPLIT_PATTERN, WordCache
 from tablewright.runtime import small_table
 from tablewright.sources import filesystem
 
 MAX_RANK_FILE_BYTES = 16 << 20
+ROUND_TRIP_COLUMNS = ("ids", "n_tokens", "is_lossless")
 # The letters, and then the numbers, that Unicode has added since version 16, the one that tiktoken splits by.
 NEWER_CHARACTERS = (
     "0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF "
@@ -89,6 +90,11 @@ class MergeRanks:
         found = self.pairs.searchsorted(wanted)
         return np.where(self.pairs[found] == wanted, self.merged[found], NO_RANK)
 
+    def decode(self, lists: pa.Array) -> pa.BinaryArray:
+        """The bytes that each list of this vocabulary's ids stands for."""
+        ids, starts = to_ragged(lists)
+        return pc.binary_join(from_ragged(self.tokens.take(ids), starts), b"")
+
 
 class SegmentTrees:
     """Minimum trees over the rows of a matrix whose width is a power of two. Node n has 2n and 2n + 1."""
@@ -207,8 +213,27 @@ def bpe_encode(
     tokens: their spellings are ordinary text. Of pairs with equal rank, the leftmost merges first. Repeated
     rows stay, a column named ``out`` is replaced, and no rows give no rows.
     """
-    ids = map_texts(lambda: bpe_encoder(ranks, pattern), "array<int>", text_col, ENCODED_BYTES_PER_CALL)
-    return df.withColumn(out, ids)
+    return df.withColumn(out, map_texts(lambda: bpe_encoder(ranks, pattern), "array<int>", text_col))
+
+
+def bpe_round_trip(df: DataFrame, ranks: MergeRanks, text_col: str = "text") -> DataFrame:
+    """Like ``bpe_encode``, adding ``ids``, ``n_tokens``, and whether decoding the ids ``is_lossless``.
+
+    Each batch is decoded and compared where it was encoded, so the decoded text never reaches the JVM.
+    """
+
+    def load() -> BatchFunction:
+        encode = bpe_encoder(ranks)
+
+        def run(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            is_lossless = pc.equal(ranks.decode(ids), texts.cast(pa.binary()))
+            n_tokens = ids.value_lengths().cast(pa.int64())
+            return pa.StructArray.from_arrays([ids, n_tokens, is_lossless], ROUND_TRIP_COLUMNS)
+
+        return run
+
+    return with_fields(df, map_texts(load, "ids array<int>, n_tokens long, is_lossless boolean", text_col))
 
 
 def bpe_decode(df: DataFrame, ranks: MergeRanks, ids_col: str = "ids", out: str = "decoded") -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from tablewright.functions.batches import BatchFunction, from_ragged, to_ragged
+from tablewright.functions.batches import BatchFunction, bounded_slices, from_ragged, to_ragged
 
 # The pattern by which byte-level BPE vocabularies cut a text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -16,6 +16,8 @@ LOWER_CASE_BIT = 0x20
 IDS_TYPE = pa.list_(pa.int32())
 MAX_CACHED_BYTES = 24 << 20
 ENCODED_BYTES_PER_CALL = 6 << 20
+# An encoder holds some hundreds of bytes of objects for each word that it is given.
+NEW_WORDS_PER_CALL = 1 << 15
 
 
 class WordCache:
@@ -36,9 +38,12 @@ class WordCache:
         words, first_words = _cut_into_words(texts.cast(pa.string()))
         n_known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        # Arrow would hold on to the pages of its hash table, which neither NumPy nor Python can reuse.
+        pa.default_memory_pool().release_unused()
         if len(numbered.dictionary) > n_known:
-            new_ids = self._encode_words(numbered.dictionary[n_known:])
-            self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
+            new = bounded_slices([numbered.dictionary[n_known:]], NEW_WORDS_PER_CALL, ENCODED_BYTES_PER_CALL)
+            self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, new)])
+            self._words = numbered.dictionary
         ids, word_starts = to_ragged(self._ids.take(numbered.indices[n_known:]))
         return from_ragged(ids, word_starts[first_words])
 

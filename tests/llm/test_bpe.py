@@ -4,6 +4,7 @@ import os
 import random
 import sys
 import unicodedata
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablewright.llm import queries, word_cache
-from tablewright.llm.bpe import MergeRanks, SegmentTrees, bpe_decode, bpe_encode, bpe_encoder
+from tablewright.llm.bpe import MergeRanks, SegmentTrees, bpe_decode, bpe_encode, bpe_encoder, bpe_round_trip
 from tablewright.llm.word_cache import SPLIT_PATTERN
 from tests.llm.samples import ODD_TEXTS, documents, rows_with_clashes_kept, with_clashes
 from tests.support import assert_rows, plan_of, stored_rows, table, values
@@ -53,6 +54,17 @@ def test_the_query_agrees_with_tiktoken(spark, data_dir, expected):
     assert_rows(result, map(report, stored_rows(data_dir, "documents")))
 
 
+def test_the_round_trip_check_passes_odd_texts_and_notices_a_wrong_token(spark, ranks, expected):
+    checked = bpe_round_trip(with_clashes(documents(spark, ODD_TEXTS)), ranks)
+    for text, row in zip(ODD_TEXTS, rows_with_clashes_kept(checked), strict=True):
+        ids = expected(text or "")
+        assert (row["ids"], row["n_tokens"], row["is_lossless"]) == (ids, len(ids), True)
+    # Corrupted for the test: the id of "a" decodes to "b".
+    broken = replace(MergeRanks.of(BYTES), tokens=pa.array([token.replace(b"a", b"b") for token in BYTES]))
+    checked = bpe_round_trip(documents(spark, ["cat", "dog"]), broken)
+    assert values(checked, "is_lossless", "doc_id") == [False, True]
+
+
 def test_odd_and_repeated_rows_come_back_exactly(spark, ranks, expected):
     texts = [*ODD_TEXTS, "twice", "twice"]
     given_rows = with_clashes(documents(spark, texts, [None, *range(len(texts) - 3), 99, 99]))
