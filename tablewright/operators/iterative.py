@@ -7,8 +7,9 @@ at which to stop. Only a table with too many patterns for that is fitted a pass
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import combinations_with_replacement
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -19,10 +20,12 @@ from tablewright.functions.columns import (
     as_list,
     column,
     columns,
+    constant,
     constant_lookup,
     literal,
     numeric_columns,
 )
+from tablewright.functions.logits import dot
 from tablewright.functions.missing import finite_or_null
 from tablewright.operators.profiling import per_column
 from tablewright.runtime import checkpoint, collect_if_few
@@ -47,7 +50,65 @@ def fill_iterative(
     as much as ``tolerance`` times the largest observed magnitude. A column without any value stays null.
     """
     names = numeric_columns(df, key) if names is None else as_list(names)
-    table = df.withColumns({name: finite_or_null(column(name).cast("double")) for name in names})
+    estimates, observed = _first_estimates(df, names)
+    if incomplete := [no for no, found in observed.items() if found.n_values < found.n_rows]:
+        estimates = _Chain.over(observed, incomplete, max_sweeps, tolerance).refine(estimates)
+    fills = {found.col_name: column(f"_x{no}") + found.mean for no, found in observed.items()}
+    filled = {name: _rounded(F.ifnull(column(name), fill), decimals) for name, fill in fills.items()}
+    return estimates.withColumns(filled).select(columns(df.columns))
+
+
+class FittedChain(NamedTuple):
+    """The column means of a table and its regressions in the order of their fitting, to fill other rows by.
+
+    A regression has a ``target`` and ``weights``. Both refer to a row's estimates: 1, and then each column of
+    ``means`` less its mean. Their number follows the columns and sweeps, never the rows.
+    """
+
+    means: dict[str, float]
+    regressions: list[dict]
+
+    def fills(self, decimals: int | None = None) -> Column:
+        """A row's filled values in the order of ``means``. A row without gaps skips the regressions."""
+        values = F.array(*map(finite_double, self.means)).cast("array<double>")
+        means = constant(list(self.means.values()), "array<double>")
+
+        def refill(estimates: Column, regression: Column) -> Column:
+            target, predicted = regression["target"], dot(regression["weights"], estimates)
+            refilled = F.transform(estimates, lambda old, no: F.when(no == target, predicted).otherwise(old))
+            return F.when(F.element_at(values, target).isNull(), refilled).otherwise(estimates)
+
+        def finish(estimates: Column) -> Column:
+            return F.transform(values, lambda value, no: F.ifnull(value, estimates[no + 1] + means[no]))
+
+        centred = F.zip_with(values, means, lambda value, mean: F.zeroifnull(value - mean))
+        regressions = constant(self.regressions, "array<struct<target: int, weights: array<double>>>")
+        first = F.array_prepend(centred, 1.0).cast("array<double>")
+        refined = F.aggregate(regressions, first, refill, finish)
+        filled = F.when(F.exists(values, F.isnull), refined).otherwise(values)
+        return F.transform(filled, lambda value: _rounded(value, decimals))
+
+
+def fit_chain(df: DataFrame, names: Names, max_sweeps: int = 10, tolerance: float = 1e-3) -> FittedChain:
+    """Run the sweeps of ``fill_iterative`` and keep their regressions, which fill ``df`` just as it does.
+
+    Complete columns get regressions too, since other rows may lack them. Those without a value are left out.
+    """
+    estimates, observed = _first_estimates(df, as_list(names))
+    if not observed:
+        return FittedChain({}, [])
+    chain = _Chain.over(observed, list(observed), max_sweeps, tolerance)
+    chain.refine(estimates)
+    return FittedChain({found.col_name: found.mean for found in observed.values()}, chain.regressions)
+
+
+def finite_double(name: str) -> Column:
+    return finite_or_null(column(name).cast("double"))
+
+
+def _first_estimates(df: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict[int, Row]]:
+    """The table with the state of a ``_Chain``, and by number the profile of each column with a value."""
+    table = df.withColumns({name: finite_double(name) for name in names})
     profile = per_column(table, names, _profile)
     observed = dict(enumerate(profile.where("n_values > 0").collect(), start=1))
 
@@ -56,15 +117,7 @@ def fill_iterative(
     for no, found in observed.items():
         value = column(found.col_name)
         state |= {f"_gap{no}": F.isnull(value), f"_x{no}": F.zeroifnull(value - found.mean)}
-    estimates = table.withColumns(state)
-    if incomplete := [no for no, found in observed.items() if found.n_values < found.n_rows]:
-        targets = sorted(incomplete, key=lambda no: -observed[no].n_values)
-        settled = tolerance * max(found.largest for found in observed.values())
-        estimates = _Chain(len(observed) + 1, targets, max_sweeps, settled).refine(estimates)
-
-    fills = {found.col_name: column(f"_x{no}") + found.mean for no, found in observed.items()}
-    filled = {name: _rounded(F.ifnull(column(name), fill), decimals) for name, fill in fills.items()}
-    return estimates.withColumns(filled).select(columns(df.columns))
+    return table.withColumns(state), observed
 
 
 @dataclass(frozen=True)
@@ -75,6 +128,13 @@ class _Chain:
     targets: list[int]
     max_sweeps: int
     settled: float
+    regressions: list[dict] = field(default_factory=list)
+
+    @classmethod
+    def over(cls, observed: dict[int, Row], targets: list[int], max_sweeps: int, tolerance: float) -> Self:
+        in_order = sorted(targets, key=lambda no: -observed[no].n_values)
+        settled = tolerance * max(found.largest for found in observed.values())
+        return cls(len(observed) + 1, in_order, max_sweeps, settled)
 
     def refine(self, state: DataFrame) -> DataFrame:
         flags = ", ".join(f"IF(_gap{target}, '1', '0')" for target in self.targets)
@@ -93,7 +153,7 @@ class _Chain:
             for place, target in enumerate(self.targets):
                 lacks_target = np.array([pattern[place] == "1" for pattern in patterns])
                 refill = np.eye(self.width)
-                refill[target] = _least_squares(moments[~lacks_target].sum(axis=0), target)
+                refill[target] = self._regress(moments[~lacks_target].sum(axis=0), target)
                 moments[lacks_target] = refill @ moments[lacks_target] @ refill.T
                 maps[lacks_target] = refill @ maps[lacks_target]
             # While a pattern's rows move too much on average, there is no need to look for one that does.
@@ -126,7 +186,7 @@ class _Chain:
             state = state.withColumns({f"_was{target}": column(f"_x{target}") for target in self.targets})
             for target in self.targets:
                 [[triangle]] = state.where(f"NOT _gap{target}").agg(self._moments()).collect()
-                weights = _least_squares(self._symmetric(triangle), target)
+                weights = self._regress(self._symmetric(triangle), target)
                 prediction = " + ".join(f"{literal(weight)} * _x{no}" for no, weight in enumerate(weights))
                 state = state.withColumn(f"_x{target}", F.expr(f"IF(_gap{target}, {prediction}, _x{target})"))
             state = checkpoint(state)
@@ -135,6 +195,11 @@ class _Chain:
                 break
         return state
 
+    def _regress(self, moments: np.ndarray, target: int) -> np.ndarray:
+        weights = _least_squares(moments, target)
+        self.regressions.append({"target": target, "weights": weights.tolist()})
+        return weights
+
     def _has_settled(self, changes: DataFrame) -> bool:
         """Whether all rows moved little, given the change of each estimate in its place."""
         moved = " + ".join(f"abs(_x{target})" for target in self.targets)

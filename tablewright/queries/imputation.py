@@ -1,5 +1,8 @@
 """Filling the gaps of the account export and of the station readings."""
 
+from datetime import timedelta
+
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +10,11 @@ from tablewright.operators import imputation, iterative
 from tablewright.operators.cleaning import blank_non_finite
 from tablewright.operators.schema import select_kinds
 from tablewright.queries.datasets import MEASURES, ROW_ID, accounts, load
+from tablewright.sources.tables import OutputFolder
+from tablewright.stages.base import load_pipeline, save_pipeline
+from tablewright.stages.filling import ChainedFiller
+
+NEW_READINGS = timedelta(days=7)
 
 
 def fill_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +72,16 @@ def fill_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = blank_non_finite(load(spark, data_dir, "series_readings"))
     n_missing = sum(F.isnull(name).cast("int") for name in MEASURES).alias("n_missing")
     return iterative.fill_iterative(readings.select("reading_id", n_missing, *MEASURES), MEASURES, decimals=2)
+
+
+def fill_new_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit chained regressions on all but the last seven days, save them, and fill those days' readings.
+
+    The fills come from the saved ``model`` alone. Each row lists its gaps in ``missing_columns``.
+    """
+    folder = OutputFolder.for_job(spark, "fill_new_readings", output).path("model")
+    readings = load(spark, data_dir, "series_readings")
+    is_new = F.col("taken_at") > readings.agg(F.max("taken_at") - NEW_READINGS).scalar()
+    filler = ChainedFiller(numeric=MEASURES, decimals=2)
+    save_pipeline(spark, Pipeline(stages=[filler]).fit(readings.where(~is_new)), folder)
+    return load_pipeline(spark, folder).transform(readings.where(is_new).select("reading_id", *MEASURES))

@@ -1,4 +1,4 @@
-"""Filling the gaps of new rows with the statistics of the training rows."""
+"""Filling the gaps of new rows with the statistics or the regressions of the training rows."""
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,7 @@ from tablewright.functions.columns import column, column_kinds, columns, names_w
 from tablewright.functions.missing import finite_or_null
 from tablewright.operators.cleaning import blank_non_finite
 from tablewright.operators.imputation import FRACTIONAL_FILLS, UNKNOWN, fill_values
+from tablewright.operators.iterative import FittedChain, finite_double, fit_chain
 from tablewright.stages.base import Stage, setting
 
 MISSING_COLUMNS = "missing_columns"
@@ -45,3 +46,41 @@ class GapFillerModel(Stage, Model):
         filled = {name: F.ifnull(present(name), F.lit(value).cast(each)) for name, value, each in fills}
         missing = names_where({name: present(name).isNull() for name in filled})
         return df.withColumns(filled | {MISSING_COLUMNS: missing})
+
+
+class ChainedFiller(Stage, Estimator):
+    """Learns to predict each of some correlated numeric columns from the others: see ``fit_chain``."""
+
+    numeric = setting("numeric", "the columns that are filled, each from the others")
+    max_sweeps = setting("max_sweeps", "how often each column's regression is refitted at most")
+    tolerance = setting("tolerance", "the change, as a share of the largest value, below which sweeps end")
+    decimals = setting("decimals", "to how many places all values are rounded, if at all")
+    DEFAULTS = {"max_sweeps": 10, "tolerance": 1e-3, "decimals": None}
+
+    def _fit(self, df: DataFrame) -> "ChainedFillerModel":
+        names = list(self.get("numeric"))
+        chain = fit_chain(df.select(columns(names)), names, self.get("max_sweeps"), self.get("tolerance"))
+        return ChainedFillerModel(numeric=names, decimals=self.get("decimals"), **chain._asdict())
+
+
+class ChainedFillerModel(Stage, Model):
+    """Like ``GapFillerModel``, for any pattern of gaps, also one that no training row had.
+
+    The columns become doubles. One that had no training value keeps its gaps and predicts no other.
+    """
+
+    numeric = setting("numeric", "the columns that are filled")
+    means = setting("means", "the training mean of each column that had a value")
+    regressions = setting("regressions", "target and weights of each regression, in the order of fitting")
+    decimals = setting("decimals", "to how many places all values are rounded, if at all")
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        chain = FittedChain(self.get("means"), self.get("regressions"))
+        given = {name: finite_double(name) for name in self.get("numeric")}
+        missing = names_where({name: value.isNull() for name, value in given.items()})
+        filled = {name: F.get("_filled", no) for no, name in enumerate(chain.means)}
+        return (
+            df.withColumn("_filled", chain.fills(self.get("decimals")))
+            .withColumns(given | filled | {MISSING_COLUMNS: missing})
+            .drop("_filled")
+        )
