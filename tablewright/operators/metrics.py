@@ -75,9 +75,11 @@ def accuracy(
 
 
 def binary_metrics(
-    df: DataFrame, by: Names = (), predicted: str = "predicted_no", label: str = "label_no", more: Sequence[
-        Column
-    ] = ()
+    df: DataFrame,
+    by: Names = (),
+    predicted: str = "predicted_no",
+    label: str = "label_no",
+    more: Sequence[Column] = (),
 ) -> DataFrame:
     """The confusion counts with class 1 as positive, ``accuracy``, and ``f1``, which is 0 where undefined.
 

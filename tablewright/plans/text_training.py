@@ -1,4 +1,4 @@
-"""Learning a two-class label from the words of a text, weighted by their rarity among the training texts."""
+"""Learning a two-class label from the words of a text or a pair, weighted by their rarity in training."""
 
 import math
 
@@ -8,7 +8,7 @@ from pyspark.ml.feature import IDF, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 
-from tablewright.functions.columns import column
+from tablewright.functions.columns import column, columns
 from tablewright.models.weights import Vocabulary
 from tablewright.operators.metrics import binary_metrics
 from tablewright.runtime import concurrently, materialize, spread
@@ -40,14 +40,46 @@ def train_text_classifier(
     The text gives way to the columns of ``stages.terms.TextScores``. Writes ``model``, ``predictions`` (by
     split) and a report of accuracy and F1 per split to a new folder. Each text is tokenized once.
     """
-    spark, is_labelled = df.sparkSession, column(label).isin(0, 1)
-    out = OutputFolder.claim_new(spark, output)
     if vocabulary is None:
-        counting = terms.hashed_word_counter(text, n_slots)
+        counting = terms.hashed_counter(terms.WordTerms(text=text), n_slots)
     else:
-        counting, n_slots = terms.subword_counter(spark, text, vocabulary), len(vocabulary.ids)
-    counted = PipelineModel(counting).transform(spread(df.where(column(text).isNotNull())))
-    counted = materialize(counted.drop(text, terms.TERMS))
+        counting, n_slots = terms.subword_counter(df.sparkSession, text, vocabulary), len(vocabulary.ids)
+    return _train(df, [text], label, output, counting, n_slots, caution)
+
+
+def train_text_pair_classifier(
+    df: DataFrame,
+    first: str,
+    second: str,
+    label: str,
+    output: str,
+    n_slots: int = HASH_SLOTS,
+    caution: float = 1.0,
+) -> DataFrame:
+    """Like ``train_text_classifier`` for the rows that have both texts, by their hashed ``PairTerms``."""
+    counting = terms.hashed_counter(terms.PairTerms(first=first, second=second), n_slots)
+    return _train(df, [first, second], label, output, counting, n_slots, caution)
+
+
+def score_texts(df: DataFrame, model_folder: str) -> DataFrame:
+    """Add the columns of ``TextScores`` to a table or stream, by a saved ``model``, without a shuffle."""
+    return load_pipeline(df.sparkSession, model_folder).transform(df)
+
+
+def _train(
+    df: DataFrame,
+    texts: list[str],
+    label: str,
+    output: str,
+    counting: list[Transformer],
+    n_slots: int,
+    caution: float,
+) -> DataFrame:
+    spark, is_labelled = df.sparkSession, column(label).isin(0, 1)
+    out = OutputFolder.claim_new(spark, output)
+    for text in columns(texts):
+        df = df.where(text.isNotNull())
+    counted = materialize(PipelineModel(counting).transform(spread(df)).drop(*texts, terms.TERMS))
     train = get_split(counted, "train").where(is_labelled).select(terms.COUNTS, column(label).alias("label"))
     scoring = [*_fit(train, n_slots, caution), terms.TextScores()]
 
@@ -60,11 +92,6 @@ def train_text_classifier(
     return concurrently(spark, predict, lambda: save_pipeline(spark, model, out.path("model")))[0]
 
 
-def score_texts(df: DataFrame, model_folder: str) -> DataFrame:
-    """Add the columns of ``TextScores`` to a table or stream, by a saved ``model``, without a shuffle."""
-    return load_pipeline(df.sparkSession, model_folder).transform(df)
-
-
 def _fit(train: DataFrame, n_slots: int, caution: float) -> list[Transformer]:
     weighing = {"inputCol": terms.COUNTS, "outputCol": terms.WEIGHTS}
     if not (n_texts := train.count()):

@@ -98,6 +98,13 @@ def train_on_hashed_words(spark: SparkSession, data_dir: str, output: str | None
     return text_training.train_text_classifier(pairs, "sentence2", "label_no", out.root)
 
 
+def train_pairs_on_words(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Learn each pair's label from the words that its sentences share and those in which they differ."""
+    out = OutputFolder.for_job(spark, "train_pairs_on_words", output)
+    pairs = load(spark, data_dir, "sentence_pairs")
+    return text_training.train_text_pair_classifier(pairs, "sentence1", "sentence2", "label_no", out.root)
+
+
 def train_image_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train on the valid train images for five epochs and predict the valid test images."""
     out = OutputFolder.for_job(spark, "train_image_classifier", output)

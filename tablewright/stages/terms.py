@@ -3,7 +3,7 @@
 from pyspark.ml import Transformer
 from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import column
@@ -15,6 +15,7 @@ from tablewright.stages.base import Stage, TableStage, setting
 WORD = r"[\p{L}\p{M}\p{N}]+"
 TERMS, TOKEN_IDS, COUNTS, WEIGHTS = "_terms", "_token_ids", "_counts", "_weights"
 SCALED, PROBABILITIES = "_scaled", "_probabilities"
+OVERLAP_GRADES = 10
 
 
 class SubwordTerms(TableStage, Transformer):
@@ -35,8 +36,42 @@ class WordTerms(Stage, Transformer):
     text = setting("text", "the column to read")
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        text = F.lower(F.coalesce(column(self.get("text")), F.lit("")))
-        return df.withColumn(TERMS, F.regexp_extract_all(text, F.lit(WORD), 0))
+        return df.withColumn(TERMS, _words(self.get("text")))
+
+
+class PairTerms(Stage, Transformer):
+    """The distinct words of two texts, each marked as in ``both``, or only the ``first`` or the ``second``.
+
+    A linear model can thus learn that "not" matters when only one side has it. Two more terms say, in tenths,
+    how many of their words and of their neighbouring word pairs the texts share. Null is an empty text.
+    """
+
+    first = setting("first", "the column of one text")
+    second = setting("second", "the column of the other")
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        def marked(mark: str, words: Column) -> Column:
+            return F.transform(words, lambda word: F.concat(F.lit(f"{mark}:"), word))
+
+        def overlap(ours: Column, theirs: Column) -> Column:
+            n_shared, n_all = F.size(F.array_intersect(ours, theirs)), F.size(F.array_union(ours, theirs))
+            return F.array_compact(F.array(F.try_divide(OVERLAP_GRADES * n_shared, n_all).cast("int")))
+
+        def neighbours(words: Column) -> Column:
+            n_pairs = F.greatest(F.size(words) - 1, F.lit(0))
+            lefts, rights = F.slice(words, 1, n_pairs), F.slice(words, 2, n_pairs)
+            return F.zip_with(lefts, rights, lambda left, right: F.xxhash64(left, right))
+
+        first, second = F.col("_first"), F.col("_second")
+        terms = F.concat(
+            marked("both", F.array_intersect(first, second)),
+            marked("first", F.array_except(first, second)),
+            marked("second", F.array_except(second, first)),
+            marked("words", overlap(first, second)),
+            marked("neighbours", overlap(neighbours(first), neighbours(second))),
+        )
+        sides = {"_first": _words(self.get("first")), "_second": _words(self.get("second"))}
+        return df.withColumns(sides).withColumn(TERMS, terms).drop(*sides)
 
 
 class TextScores(Stage, Transformer):
@@ -63,6 +98,10 @@ def subword_counter(spark: SparkSession, text: str, vocabulary: Vocabulary) -> l
     return [SubwordTerms(text=text).holding(vocabulary.to_table(spark).coalesce(1)), counter]
 
 
-def hashed_word_counter(text: str, n_slots: int) -> list[Transformer]:
-    """Stages that count words by their hash, which needs no vocabulary and bounds the model's size."""
-    return [WordTerms(text=text), HashingTF(inputCol=TERMS, outputCol=COUNTS, numFeatures=n_slots)]
+def hashed_counter(splitter: Transformer, n_slots: int) -> list[Transformer]:
+    """Stages that count terms by their hash, which needs no vocabulary and bounds the model's size."""
+    return [splitter, HashingTF(inputCol=TERMS, outputCol=COUNTS, numFeatures=n_slots)]
+
+
+def _words(name: str) -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce(column(name), F.lit(""))), F.lit(WORD), 0)

@@ -5,11 +5,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tablewright.plans.text_training import score_texts, train_text_classifier
+from tablewright.plans.text_training import score_texts, train_text_classifier, train_text_pair_classifier
 from tablewright.queries import training
+from tablewright.stages.terms import TERMS, PairTerms
 from tests.support import assert_rows, plan_of, rows_of, stored_rows, table
 
-QUERIES = [training.train_text_classifier, training.train_on_hashed_words]
+QUERIES = [training.train_text_classifier, training.train_on_hashed_words, training.train_pairs_on_words]
 SCORES = ["weights", "probability", "predicted_no"]
 
 
@@ -39,7 +40,8 @@ def test_held_out_texts_are_classified_and_a_reloaded_model_agrees(spark, result
         judged = [row for row in rows if row["split_name"] == "validation" and row["label_no"] in (0, 1)]
         report = spark.read.parquet(f"{output}/reports/metrics").where("split_name = 'validation'").first()
         assert report.accuracy == np.mean([row["predicted_no"] == row["label_no"] for row in judged]) > 0.72
-        pairs = spark.read.parquet(f"{any_dir}/sentence_pairs.parquet").where("sentence2 IS NOT NULL")
+        texts = ["sentence1", "sentence2"] if query is training.train_pairs_on_words else ["sentence2"]
+        pairs = spark.read.parquet(f"{any_dir}/sentence_pairs.parquet").dropna(subset=texts)
         again = score_texts(pairs, f"{output}/model").select("pair_id", *SCORES)
         assert_rows(again, rows_of(results[query].select(again.columns)), tolerance=0)
         assert "Exchange" not in plan_of(again)
@@ -66,3 +68,26 @@ def test_no_training_text_or_only_one_class(spark, folder, label, probability):
     given = table(spark, "split_name string, said string, fine int", [("train", "a a b", label)])
     scored = train_text_classifier(given, "said", "fine", folder, n_slots=64)
     assert_rows(scored.select(SCORES), [([0.0, 0.0], probability, label)])
+
+
+def test_the_terms_of_a_pair_tell_shared_words_from_differing_ones(spark):
+    rows = [(0, "It is so, so red", "it IS not red"), (1, "one", None), (2, "", "?")]
+    pairs = table(spark, "id int, a string, b string", rows)
+    differing = ["both:it", "both:is", "both:red", "first:so", "second:not", "words:6", "neighbours:1"]
+    found = PairTerms(first="a", second="b").transform(pairs).select("id", TERMS)
+    assert_rows(found, [(0, differing), (1, ["first:one", "words:0"]), (2, [])])
+
+
+def test_a_word_decides_when_only_one_side_of_the_pair_has_it(spark, folder):
+    chance, filler = random.Random(0), [f"w{no}" for no in range(300)]
+
+    def pair(no: int) -> tuple:
+        shared = chance.sample(filler, chance.randint(4, 9))
+        negations = ["not"] * (no % 2), ["not"] * (no // 2 % 2)
+        sides = (" ".join([*shared, *chance.sample(filler, chance.randint(0, 4)), *own]) for own in negations)
+        return "train" if no < 800 else "test", *sides, int(negations[0] == negations[1])
+
+    rows = [*map(pair, range(1_000)), ("test", "lonely", None, 1)]
+    given = table(spark, "split_name string, a string, b string, agree int", rows)
+    scored = train_text_pair_classifier(given, "a", "b", "agree", folder).where("split_name = 'test'")
+    assert_rows(scored.selectExpr("count(*)", "count_if(predicted_no = agree)"), [(200, 200)])
