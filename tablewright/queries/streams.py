@@ -18,7 +18,7 @@ from tablewright.queries.datasets import (
     URL_PREFIX,
     accounts,
 )
-from tablewright.runtime import core_count, task_count
+from tablewright.runtime import BYTES_PER_SCAN_TASK, core_count, task_count
 from tablewright.sources import filesystem
 from tablewright.sources.tables import OutputFolder, table_path
 from tablewright.streaming.arrivals import replay
@@ -26,6 +26,8 @@ from tablewright.streaming.cleaning import CleanRows, FillForward, IngestFiles
 from tablewright.streaming.quality import ScanIssues, UpsertDecisions
 from tablewright.streaming.scoring import ClassifyRequests, TrainingMetrics
 
+MAX_SERIES_BUCKETS = 256
+
 
 def _arriving(spark: SparkSession, data_dir: str, table: str, out: OutputFolder) -> DataFrame:
     return replay(spark, table_path(data_dir, table), out.path("arrivals"), SCHEMAS[table])
@@ -92,7 +94,11 @@ def stream_fill_forward(spark: SparkSession, data_dir: str, output: str | None =
     """Carry each station's last observations forward, revising them as late readings arrive."""
     out = OutputFolder.for_job(spark, "stream_fill_forward", output)
     readings = _arriving(spark, data_dir, "series_readings", out)
-    job = FillForward(readings, out.root, "reading_id", "series_id", "taken_at", MEASURES)
+    n_bytes = filesystem.size_of(spark, table_path(data_dir, "series_readings"))
+    n_buckets = min(MAX_SERIES_BUCKETS, 1 + n_bytes // BYTES_PER_SCAN_TASK)
+    job = FillForward(
+        readings, out.root, "reading_id", "series_id", "taken_at", MEASURES, n_buckets=n_buckets
+    )
     return job.catch_up(_partitions_for(spark, data_dir, "series_readings")).drop("taken_at")
 
 

@@ -1,7 +1,7 @@
 """Upserts and deletes on plain Parquet, at a cost that follows the changes and not the table."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -29,7 +29,7 @@ class Run(NamedTuple):
 class KeyedTable:
     """A stored table with one row per key, for one writer at a time. Keys are never null.
 
-    ``part_by``, an integer expression over the keys, cuts the table into parts. A merge adds its rows as a
+    ``part_by``, an integer that is fixed for a key, cuts the table into parts. A merge adds its rows as a
     new run to the parts that it touches, and neither reads nor writes any other. When a part has over
     ``max_runs``, its newest are folded into one, together with older ones only once they have caught up
     with them in size. A row is thus rewritten a logarithmic number of times.
@@ -79,10 +79,10 @@ class KeyedTable:
         latest, _ = self._state()
         return latest is not None and latest >= version
 
-    def read(self, from_part: int | None = None) -> DataFrame:
-        """The current rows, or only those of the parts from that number on."""
+    def read(self, is_wanted: Callable[[int], bool] = lambda part: True) -> DataFrame:
+        """The current rows, or only those of the wanted parts."""
         _, runs = self._state()
-        wanted = (own for part, own in runs.items() if from_part is None or part >= from_part)
+        wanted = (own for part, own in runs.items() if is_wanted(part))
         return self._overlay(wanted).where(~F.col(DELETED)).select(columns(self.schema.names))
 
     def _fold(self, runs: dict[int, list[Run]], version: int) -> None:

@@ -1,5 +1,6 @@
 """Loading, cleaning and filling rows as they arrive."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from tablewright.operators.cleaning import blank_non_finite
 from tablewright.operators.lookups import join_lookup
 from tablewright.operators.ordering import RangeWindow
 from tablewright.runtime import checkpoint
+from tablewright.sources import filesystem
 from tablewright.sources.delimited import records_of, to_typed
 from tablewright.sources.keyed_table import KeyedTable
 from tablewright.sources.tables import Screened, by_outcome, with_outcome
@@ -79,8 +81,10 @@ class FillForward(StreamJob):
 
     Readings are ordered by ``time``, then ``key``, not by arrival, so a late one revises the fills after it.
     Each stored row knows when the next of its series was taken, and is filed by the period of that time,
-    which is ``days_per_part`` long. A batch reads only the periods from its earliest reading on, refills the
-    rows from just before its readings, and writes only those that come out differently.
+    which is ``days_per_part`` long, and by the one of ``n_buckets`` that its series hashes to. A batch reads
+    each bucket only from its earliest reading there on, so a late reading sends no other bucket into the
+    past. It refills the rows from just before its readings, and writes only those that come out differently.
+    A table keeps the number of buckets that it was started with.
     """
 
     def __init__(
@@ -92,6 +96,7 @@ class FillForward(StreamJob):
         time: str,
         measures: Sequence[str],
         days_per_part: int = 7,
+        n_buckets: int = 1,
     ):
         super().__init__(stream, output)
         self.key, self.series, self.time, self.measures = key, series, time, list(measures)
@@ -100,9 +105,9 @@ class FillForward(StreamJob):
             F.array(*(measure.isNotNull() for measure in columns(measures))).alias("was_observed"),
             F.lit(None).cast(stream.schema[time].dataType).alias("next_at"),
         )
-        self.days_per_part = days_per_part
-        folder, period = self.out.path("filled"), self._period(F.col("next_at"))
-        self.table = KeyedTable(self.spark, folder, self.readings.schema, [key, "next_at"], part_by=period)
+        self.table = KeyedTable(self.spark, self.out.path("filled"), self.readings.schema, [key, "next_at"])
+        self.days_per_part, self.n_buckets = days_per_part, self._settle_buckets(n_buckets)
+        self.table.part_by = self._period(F.col("next_at")) * self.n_buckets + self._bucket()
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"filled": self.readings.writeStream.foreachBatch(self._absorb)}
@@ -134,15 +139,29 @@ class FillForward(StreamJob):
         )
         self.table.merge(changes, batch_id, delete_if=F.col("_age") > 0)
 
+    def _settle_buckets(self, wanted: int) -> int:
+        record = self.out.path("n_buckets")
+        if self.table.is_new():
+            filesystem.write_bytes(self.spark, record, b"%d" % wanted)
+        return int(filesystem.read_bytes(self.spark, record)) if filesystem.exists(self.spark, record) else 1
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(column(self.series)), F.lit(self.n_buckets))
+
     def _period(self, time: Column) -> Column:
         return F.floor(F.unix_date(time.cast("date")) / self.days_per_part)
 
     def _affected_rows(self, arrived: DataFrame) -> DataFrame:
         """The stored rows from just before their series' ``_earliest`` arrival on."""
         earliest = F.min(column(self.time))
-        [first_period] = arrived.agg(self._period(earliest)).first()
-        if self.table.is_new() or first_period is None:
+        by_bucket = arrived.groupBy(self._bucket()).agg(self._period(earliest)).toDF("bucket", "period")
+        if self.table.is_new() or not (first_periods := dict(by_bucket.dropna().collect())):
             return arrived.withColumn("_earliest", column(self.time)).limit(0)
-        recent = self.table.read(from_part=first_period)
+
+        def is_touched(part: int) -> bool:
+            period, bucket = divmod(part, self.n_buckets)
+            return period >= first_periods.get(bucket, math.inf)
+
+        recent = self.table.read(is_touched)
         per_series = arrived.groupBy(column(self.series)).agg(earliest.alias("_earliest"))
         return join_lookup(recent, per_series, self.series, self.key).where("next_at >= _earliest")

@@ -225,6 +225,6 @@ def test_forty_small_merges_neither_read_nor_rewrite_untouched_rows(spark, tmp_p
         for files in (initial, set(tmp_path.rglob("*.parquet")) - initial)
     )
     assert n_initial == 50_000 and 40 < n_written < 120
-    current = stored.read(from_part=1)
+    current = stored.read(lambda part: part >= 1)
     assert len(current.inputFiles()) <= stored.max_runs + 8
     assert_rows(current.selectExpr("count(*)", "count_if(word = 'new')"), [(49_980, 20)])

@@ -153,5 +153,31 @@ def test_filling_reads_only_the_periods_that_a_batch_touches(spark, tmp_path):
     # The files of past periods are overwritten with made-up bytes, so reading them would fail.
     for file in (file for part in past for file in part.glob("*.parquet")):
         file.write_text("unreadable")
-    recent = absorb((400, None)).table.read(from_part=int(past[-1].name[6:]) + 1)
+    recent = absorb((400, None)).table.read(lambda part: part > int(past[-1].name[6:]))
     assert len(past) == 2 and values(recent, "x") == [2.0, 2.0]
+
+
+def test_a_late_reading_opens_the_past_of_its_own_bucket_only(spark, tmp_path):
+    schema, inbox = "id long, series long, at timestamp_ntz, x double", str(tmp_path / "inbox")
+
+    def absorb(n_buckets: int, readings: list[tuple]) -> FillForward:
+        rows = [(100 * no + day, no, datetime(2020, 1, 1) + timedelta(day), x) for no, day, x in readings]
+        table(spark, schema, rows).coalesce(1).write.mode("append").parquet(inbox)
+        stream = spark.readStream.schema(schema).parquet(inbox)
+        job = FillForward(stream, str(tmp_path / "out"), "id", "series", "at", ["x"], n_buckets=n_buckets)
+        job.catch_up()
+        return job
+
+    absorb(4, [(no, day, x) for no in range(12) for day, x in [(0, 1.0), (30, None), (60, None)]])
+    stored = tmp_path.glob("out/filled/changes/*/*/*.parquet")
+    series_in = {file: pq.read_table(file)["series"].to_pylist() for file in stored}
+    others = {file: file.read_bytes() for file, series in series_in.items() if 7 not in series}
+    # For one batch, the files of other buckets hold made-up bytes, so reading them would fail.
+    for file in others:
+        file.write_text("unreadable")
+    resumed = absorb(9, [(7, 10, 5.0)])
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert others and resumed.n_buckets == 4
+    expected = {100 * no + day: 1.0 for no in range(12) for day in (0, 30, 60)} | {710: 5, 730: 5, 760: 5}
+    assert_rows(resumed.result().select("id", "x"), expected.items())
