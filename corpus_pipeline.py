@@ -36,21 +36,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later repeats of runs of lines and update ``n_chars``, hiding nothing from the later stages.
 
-    Lines that hold part of a benchmark item stay, so that the leak is still found whole. A document that
-    keeps less than ``MIN_OWN_SHARE`` of its characters was a near copy, and goes instead of staying as a
-    stub. Documents that lose no line, such as null and empty ones, stay as they are, and repeated rows fare
-    alike.
+    Lines that hold part of a benchmark item stay, so that the leak is still found whole. A document of which
+    less than ``MIN_OWN_SHARE`` is new was a near copy, and goes instead of staying as a stub. Documents that
+    repeat no line, such as null and empty ones, stay as they are, and repeated rows fare alike.
     """
-    n_removed, n_before = unused_name(docs, "_n_removed"), unused_name(docs, "_n_before")
-    is_unchanged, n_chars = F.col(n_removed) == 0, F.length("text").cast("long")
+    n_removed = unused_name(docs, "_n_removed")
+    n_chars = F.when(F.col(n_removed) == 0, F.col("n_chars")).otherwise(F.length("text").cast("long"))
     leaks = _decontaminator(spark, sf_dir).find_leaks(spread(docs))
-    measured = docs.withColumn(n_before, n_chars)
-    return (
-        drop_repeated_runs(measured, length=REPEATED_RUN, count_col=n_removed, spared=leaks)
-        .where(is_unchanged | (n_chars >= MIN_OWN_SHARE * F.col(n_before)))
-        .withColumn("n_chars", F.when(is_unchanged, F.col("n_chars")).otherwise(n_chars))
-        .drop(n_removed, n_before)
+    kept = drop_repeated_runs(
+        docs, length=REPEATED_RUN, count_col=n_removed, spared=leaks, min_own_share=MIN_OWN_SHARE
     )
+    return kept.withColumn("n_chars", n_chars).drop(n_removed)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

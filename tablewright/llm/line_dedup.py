@@ -45,6 +45,7 @@ def drop_repeated_runs(
     length: RunLength = RunLength(),
     count_col: str = "n_removed_lines",
     spared: DataFrame | None = None,
+    min_own_share: float = 0.0,
 ) -> DataFrame:
     """Delete from each text the lines of every run that also starts earlier, and count them in ``count_col``.
 
@@ -56,7 +57,8 @@ def drop_repeated_runs(
     ``count_col`` is replaced, and no rows give no rows.
 
     ``spared`` lists spans of code points, as ``id_col``, ``start`` and ``end``, whose lines are never
-    deleted.
+    deleted. With ``min_own_share``, a row is dropped after all if less than that share of its characters lies
+    outside repeated runs, be they spared or not.
     """
     key, removed, spans = (unused_name(df, stem) for stem in ("_document", "_removed", "_spans"))
     repeats, text = repeated_lines(df, id_col, text_col, length).toDF(key, removed), column(text_col)
@@ -69,10 +71,11 @@ def drop_repeated_runs(
     repeats = materialize(repeats).hint("merge")
     # The lambda binds the split text, which Catalyst might otherwise compute again for every line.
     shortened = F.transform(F.array(F.split(text, "\n")), lambda lines: _without(lines, F.col(removed)))[0]
+    marked = df.withColumn(key, document_key(id_col, text_col)).join(repeats, key, "left")
+    if min_own_share:
+        marked = marked.where(F.isnull(removed) | (F.length(shortened) >= min_own_share * F.length(text)))
     return (
-        df.withColumn(key, document_key(id_col, text_col))
-        .join(repeats, key, "left")
-        .withColumn(removed, doomed)
+        marked.withColumn(removed, doomed)
         .withColumn(text_col, F.when(F.col(removed).isNull(), text).otherwise(shortened))
         .withColumn(count_col, F.coalesce(F.array_size(removed), F.lit(0)))
         .drop(key, removed, spans)

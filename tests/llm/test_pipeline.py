@@ -66,6 +66,7 @@ def test_deleting_lines_hides_neither_a_leak_nor_a_near_copy(spark, data_dir, tm
         "\n".join(lines),
         "\n".join([before, item, after, *lines[:3]]),
         "\n".join([*lines[:100], prose(chance, 8), *lines[101:]]),
+        "\n".join([item, lines[0]]),
     ]
     rows = [{"doc_id": key, "text": text} for key, text in enumerate(texts)]
     tables = with_tables(data_dir, tmp_path, documents=rows, benchmark=[{"text": item}])
