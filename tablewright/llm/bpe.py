@@ -7,7 +7,7 @@ a batch's pieces lie side by side in one array and merge in step; a very long pi
 
 import base64
 from array import array
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
@@ -217,9 +217,26 @@ def bpe_encode(
 
 
 def bpe_round_trip(df: DataFrame, ranks: MergeRanks, text_col: str = "text") -> DataFrame:
-    """Like ``bpe_encode``, adding ``ids``, ``n_tokens``, and whether decoding the ids ``is_lossless``.
+    """Like ``bpe_encode``, adding ``ids``, ``n_tokens``, and whether decoding the ids ``is_lossless``."""
 
-    Each batch is decoded and compared where it was encoded, so the decoded text never reaches the JVM.
+    def compare(texts: pa.Array, ids: pa.Array, decoded: pa.Array) -> dict[str, pa.Array]:
+        results = ids, ids.value_lengths().cast(pa.int64()), pc.equal(decoded, texts.cast(pa.binary()))
+        return dict(zip(ROUND_TRIP_COLUMNS, results, strict=True))
+
+    returns = "ids array<int>, n_tokens long, is_lossless boolean"
+    return summarize_round_trip(df, ranks, compare, returns, text_col)
+
+
+def summarize_round_trip(
+    df: DataFrame,
+    ranks: MergeRanks,
+    summarize: Callable[[pa.Array, pa.Array, pa.Array], dict[str, pa.Array]],
+    returns: str,
+    text_col: str = "text",
+) -> DataFrame:
+    """Encode as ``bpe_encode`` does, decode, and add the columns of ``summarize(texts, ids, decoded)``.
+
+    All of it happens in one worker, batch by batch, which spares the JVM an object for every token.
     """
 
     def load() -> BatchFunction:
@@ -227,13 +244,11 @@ def bpe_round_trip(df: DataFrame, ranks: MergeRanks, text_col: str = "text") ->
 
         def run(texts: pa.Array) -> pa.Array:
             ids = encode(texts)
-            is_lossless = pc.equal(ranks.decode(ids), texts.cast(pa.binary()))
-            n_tokens = ids.value_lengths().cast(pa.int64())
-            return pa.StructArray.from_arrays([ids, n_tokens, is_lossless], ROUND_TRIP_COLUMNS)
+            return pa.record_batch(summarize(texts, ids, ranks.decode(ids))).to_struct_array()
 
         return run
 
-    return with_fields(df, map_texts(load, "ids array<int>, n_tokens long, is_lossless boolean", text_col))
+    return with_fields(df, map_texts(load, returns, text_col))
 
 
 def bpe_decode(df: DataFrame, ranks: MergeRanks, ids_col: str = "ids", out: str = "decoded") -> DataFrame:

@@ -1,9 +1,13 @@
 """Ready-made jobs that apply one corpus operator each to a whole table and report per row."""
 
+import hashlib
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.bpe import MergeRanks, bpe_decode, bpe_encode
+from tablewright.llm.bpe import MergeRanks, summarize_round_trip
 from tablewright.llm.decontamination import Decontaminator
 from tablewright.llm.fill_in_middle import FillInMiddle
 from tablewright.llm.grouping import digest_ids
@@ -42,7 +46,17 @@ def encode_and_decode_documents(
 ) -> DataFrame:
     """Count each document's BPE tokens, with digests of its ids and of the bytes that they decode to."""
     ranks = MergeRanks.read(spark, tokenizer_path(RANK_FILE, tokenizer_dir))
-    return _round_trip_report(bpe_decode(bpe_encode(_texts(spark, data_dir), ranks), ranks))
+
+    def sha256(values: pa.BinaryArray) -> pa.Array:
+        return pa.array([hashlib.sha256(value).hexdigest() for value in values.to_pylist()])
+
+    def digests(_: pa.Array, ids: pa.Array, decoded: pa.Array) -> dict[str, pa.Array]:
+        spelled = pc.binary_join(ids.cast(pa.list_(pa.string())), " ").cast(pa.binary())
+        n_tokens = ids.value_lengths().cast(pa.int64())
+        return {"n_tokens": n_tokens, "ids_sha256": sha256(spelled), "decoded_sha256": sha256(decoded)}
+
+    returns = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return summarize_round_trip(_texts(spark, data_dir), ranks, digests, returns).drop("text")
 
 
 def store_and_reread_tokens(
