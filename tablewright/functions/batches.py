@@ -44,23 +44,37 @@ def apply_in_batches(
     return F.arrow_udf(run, returns).asNondeterministic()(packed)
 
 
-def apply_to_each(load: Callable[[], BatchFunction], returns: str, batch_size: int, lists: Column) -> Column:
+def apply_to_each(
+    load: Callable[[], BatchFunction],
+    returns: str,
+    batch_size: int,
+    lists: Column,
+    max_bytes: int | None = None,
+) -> Column:
     """Like ``apply_in_batches`` for each element of some lists. Gives lists of ``returns``."""
 
     def load_for_lists() -> BatchFunction:
         function = load()
 
         def run(rows: pa.Array) -> pa.Array:
-            elements = rows.flatten()
-            present = elements.is_valid().to_numpy(zero_copy_only=False)
-            parts = bounded_slices([elements.drop_null()], batch_size, MAX_BYTES_PER_CALL)
-            results = pa.concat_arrays(list(map(function, parts)) or [pa.nulls(0)])
-            results = results.take(pa.array(present.cumsum() - 1, mask=~present))
+            results = call_in_slices(function, rows.flatten(), batch_size, max_bytes)
             return from_ragged(results, offsets_of(rows.value_lengths().to_numpy()))
 
         return run
 
-    return apply_in_batches(load_for_lists, f"array<{returns}>", batch_size, lists)
+    return apply_in_batches(load_for_lists, f"array<{returns}>", batch_size, lists, max_bytes=max_bytes)
+
+
+def call_in_slices(
+    function: BatchFunction, values: pa.Array, batch_size: int, max_bytes: int | None = None
+) -> pa.Array:
+    """A function's result for each value, from calls on ``bounded_slices``. Null gives null."""
+    present = values.is_valid().to_numpy(zero_copy_only=False)
+    parts = bounded_slices([values.drop_null()], batch_size, max_bytes or MAX_BYTES_PER_CALL)
+    results = [pa.table({"result": function(part)}) for part in parts] or [pa.table({"result": pa.nulls(0)})]
+    # A type that Arrow infers from the values may differ from one call to the next.
+    joined = pa.concat_tables(results, promote_options="permissive")["result"].combine_chunks()
+    return joined if present.all() else joined.take(pa.array(present.cumsum() - 1, mask=~present))
 
 
 def bounded_slices(batches: Iterable[pa.Array], max_rows: int, max_bytes: int) -> Iterator[pa.Array]:

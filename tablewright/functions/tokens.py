@@ -10,12 +10,17 @@ CONTINUATION = "##"
 def framed(ids: Column, cls_id: int, sep_id: int, max_length: int | None = None) -> Column:
     """``[CLS] ids [SEP]``, with the ids cut on the right so that the whole has at most ``max_length``."""
     if max_length is not None:
-        if max_length < 2:
-            raise ValueError("max_length must leave room for two special tokens.")
-        ids = F.slice(ids, 1, max_length - 2)
+        ids = F.slice(ids, 1, room_in_frame(max_length))
     return F.concat(F.array(F.lit(cls_id)), ids, F.array(F.lit(sep_id)))
 
 
+def room_in_frame(max_length: int) -> int:
+    """How many ids fit between ``[CLS]`` and ``[SEP]``."""
+    if max_length < 2:
+        raise ValueError("max_length must leave room for two special tokens.")
+    return max_length - 2
+
+
 def truncated_pair(first: Column, second: Column, budget: int) -> tuple[Column, Column]:
     """Cut two lists on the right to ``budget`` elements in all.
 

@@ -19,21 +19,25 @@ class Model:
     and jobs use this object, so it can open heavy weights. The function gets one array per input, with at
     most ``batch_size`` rows, and returns an array of the Spark type ``returns`` with a value per row. It must
     give a row the same result in any batch, since tasks may be run again. Rows with a null first input skip
-    the model and give null. ``labels`` names the outputs of a classifier.
+    the model and give null. ``labels`` names the outputs of a classifier. ``max_bytes`` bounds the inputs
+    of a call on several rows, in place of ``MAX_BYTES_PER_CALL``.
     """
 
     load: Callable[[], BatchFunction]
     returns: str
     labels: tuple[str, ...] = ()
     batch_size: int = 1024
+    max_bytes: int | None = None
 
     def __call__(self, *inputs: Column | str) -> Column:
         values = (column(value) if isinstance(value, str) else value for value in inputs)
-        return apply_in_batches(self._load_once, self.returns, self.batch_size, *values)
+        return apply_in_batches(
+            self._load_once, self.returns, self.batch_size, *values, max_bytes=self.max_bytes
+        )
 
     def over_lists(self, lists: Column) -> Column:
         """The result for each element of a list, for a model with one input."""
-        return apply_to_each(self._load_once, self.returns, self.batch_size, lists)
+        return apply_to_each(self._load_once, self.returns, self.batch_size, lists, self.max_bytes)
 
     @cached_property
     def _load_once(self) -> Callable[[], BatchFunction]:

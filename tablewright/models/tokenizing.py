@@ -4,7 +4,7 @@ import json
 import os
 from collections.abc import Callable, Mapping
 from itertools import chain
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +60,14 @@ class Tokenizer(Protocol):
         """The id of one of the ``SPECIAL_TOKENS``."""
 
 
+@runtime_checkable
+class BatchTokenizer(Tokenizer, Protocol):
+    """A tokenizer that can also run in the Python worker of the model that it feeds."""
+
+    def encoder(self) -> Callable[[], BatchFunction]:
+        """What a task calls to get the function from an array of texts, none null, to their ``ids``."""
+
+
 class SubwordTokenizer:
     """Uncased word pieces: each word is cut from the left into the longest pieces of the vocabulary.
 
@@ -71,12 +79,12 @@ class SubwordTokenizer:
         self.vocabulary = vocabulary
 
     def ids(self, text: Column) -> Column:
-        return apply_in_batches(self._encoder(), "array<long>", TEXTS_PER_BATCH, text)
+        return apply_in_batches(self.encoder(), "array<long>", TEXTS_PER_BATCH, text)
 
     def ids_of_each(self, texts: Column) -> Column:
-        return apply_to_each(self._encoder(), "array<long>", TEXTS_PER_BATCH, texts)
+        return apply_to_each(self.encoder(), "array<long>", TEXTS_PER_BATCH, texts)
 
-    def _encoder(self) -> Callable[[], BatchFunction]:
+    def encoder(self) -> Callable[[], BatchFunction]:
         token_ids, tokens = self.vocabulary.ids, self.vocabulary.tokens
 
         def load() -> BatchFunction:
@@ -125,10 +133,10 @@ class FileTokenizer:
         self._special_ids = added | dict(special_ids or {})
 
     def ids(self, text: Column) -> Column:
-        return apply_in_batches(self._encoder(), "array<int>", TEXTS_PER_BATCH, text)
+        return apply_in_batches(self.encoder(), "array<int>", TEXTS_PER_BATCH, text)
 
     def ids_of_each(self, texts: Column) -> Column:
-        return apply_to_each(self._encoder(), "array<int>", TEXTS_PER_BATCH, texts)
+        return apply_to_each(self.encoder(), "array<int>", TEXTS_PER_BATCH, texts)
 
     def tokens(self, ids: Column) -> Column:
         def look_up(backend: tokenizers.Tokenizer, lists: pa.Array) -> pa.Array:
@@ -152,7 +160,7 @@ class FileTokenizer:
             raise ValueError(f"The tokenizer file has no {token}; pass its id in special_ids.")
         return self._special_ids[token]
 
-    def _encoder(self) -> Callable[[], BatchFunction]:
+    def encoder(self) -> Callable[[], BatchFunction]:
         encode = _encode_distinct_words if self._encodes_words_alone else _encode
         return self._bound(lambda backend, texts: from_ragged(*encode(backend, texts)))
 

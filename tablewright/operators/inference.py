@@ -1,12 +1,13 @@
 """Scoring jobs around a model that the caller supplies.
 
-The model only turns token ids into raw scores. Encoding, fanning out, normalizing, ranking and grouping
+The model only turns the tokenizer's ids into raw scores. Fanning out, normalizing, ranking and grouping
 are Spark expressions. ``key`` names the columns that identify an input row; every window and group here
 lies within one such row, so none can grow with the table.
 """
 
 import re
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from tablewright.functions.columns import Names, as_list, column, columns
 from tablewright.functions.logits import argmax, cross_entropy, dot, label_name, softmax, top_probability
 from tablewright.functions.text import strip_prefix
 from tablewright.functions.tokens import CONTINUATION, MASK, join_pieces
+from tablewright.models.chaining import prepared_by, routed
 from tablewright.models.model import Model
-from tablewright.models.tokenizing import Tokenizer
-from tablewright.operators.tokenization import MODEL_MAX_LENGTH, input_ids
+from tablewright.models.tokenizing import BatchTokenizer, Tokenizer
+from tablewright.operators.tokenization import MODEL_MAX_LENGTH, input_encoder, input_ids
 from tablewright.runtime import shuffle_width
 
 OUTSIDE_TAG = "O"
@@ -41,15 +43,15 @@ def best_label(
     Given several models, each row goes to the one that its ``route_by`` column names, all in one pass.
     """
     if isinstance(models, Model):
-        routes = [(F.lit(True), models)]
+        classifiers, route_no = [models], F.lit(0)
     else:
-        routes = [(column(route_by) == route, model) for route, model in models.items()]
-    logits, labels = {}, []
-    for number, (is_routed_here, model) in enumerate(routes):
-        logits[f"_logits{number}"] = model(F.when(is_routed_here, column(values)))
-        labels.append(label_name(argmax(column(f"_logits{number}")), model.labels))
+        classifiers = list(models.values())
+        route_no = F.coalesce(*(F.when(column(route_by) == route, no) for no, route in enumerate(models)))
+    outputs = routed(classifiers)(F.when(route_no.isNotNull(), column(values)), route_no)
+    logits = [F.col(f"_outputs.logits{no}") for no in range(len(classifiers))]
+    labels = [label_name(argmax(own), model.labels) for own, model in zip(logits, classifiers, strict=True)]
     results = {"label_name": F.coalesce(*labels), "score": top_probability(F.coalesce(*logits))}
-    return df.withColumns(logits).withColumns(results).drop(*logits)
+    return df.withColumn("_outputs", outputs).withColumns(results).drop("_outputs")
 
 
 def classify(
@@ -61,8 +63,13 @@ def classify(
     max_length: int | None = MODEL_MAX_LENGTH,
 ) -> DataFrame:
     """Give each text its ``best_label``."""
-    encoded = df.withColumn("_ids", input_ids(text, tokenizer, max_length))
-    return best_label(encoded, "_ids", models, route_by).drop("_ids")
+    if not isinstance(tokenizer, BatchTokenizer):
+        encoded = df.withColumn("_ids", input_ids(text, tokenizer, max_length))
+        return best_label(encoded, "_ids", models, route_by).drop("_ids")
+    for_texts = partial(prepared_by, input_encoder(tokenizer, max_length))
+    if isinstance(models, Model):
+        return best_label(df, text, for_texts(models))
+    return best_label(df, text, {route: for_texts(model) for route, model in models.items()}, route_by)
 
 
 def label_scores(

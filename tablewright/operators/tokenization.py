@@ -1,12 +1,17 @@
 """Turning text columns into model input: ``input_ids``, ``token_type_ids`` and ``attention_mask``."""
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.batches import BatchFunction, expand, from_ragged, offsets_of, to_ragged
 from tablewright.functions.columns import Names, as_list, column, columns
 from tablewright.functions.text import characters, words
-from tablewright.functions.tokens import CLS, SEP, UNK, framed, truncated_pair
-from tablewright.models.tokenizing import Tokenizer
+from tablewright.functions.tokens import CLS, SEP, UNK, framed, room_in_frame, truncated_pair
+from tablewright.models.tokenizing import BatchTokenizer, Tokenizer
 from tablewright.runtime import small_table
 
 MODEL_MAX_LENGTH = 512
@@ -25,6 +30,28 @@ def input_ids(text: str, tokenizer: Tokenizer, max_length: int | None = MODEL_MA
     return framed(ids, tokenizer.special_id(CLS), tokenizer.special_id(SEP), max_length)
 
 
+def input_encoder(tokenizer: BatchTokenizer, max_length: int | None) -> Callable[[], BatchFunction]:
+    """Like the tokenizer's ``encoder``, for the ``input_ids`` of the texts."""
+    load_ids, frame = tokenizer.encoder(), [tokenizer.special_id(CLS), tokenizer.special_id(SEP)]
+    room = None if max_length is None else room_in_frame(max_length)
+
+    def load() -> BatchFunction:
+        ids_of = load_ids()
+
+        def run(texts: pa.Array) -> pa.Array:
+            ids, offsets = to_ragged(ids_of(texts))
+            lengths = np.diff(offsets).clip(0, room)
+            (owners, positions), starts = expand(lengths), offsets_of(lengths + len(frame))
+            values = np.empty(starts[-1], ids.dtype)
+            values[starts[:-1]], values[starts[1:] - 1] = frame
+            values[starts[owners] + 1 + positions] = ids[offsets[owners] + positions]
+            return from_ragged(values, starts)
+
+        return run
+
+    return load
+
+
 def encode(
     df: DataFrame, text: str, tokenizer: Tokenizer, max_length: int | None = MODEL_MAX_LENGTH
 ) -> DataFrame:
