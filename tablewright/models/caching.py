@@ -2,14 +2,13 @@
 
 import uuid
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.ml.model_cache import ModelCache
 
-from tablewright.functions.batches import BatchFunction
 
-
-def cached_in_worker(load: Callable[[], BatchFunction]) -> Callable[[], BatchFunction]:
-    """Like ``load``, but a worker that has called it before gets the same function again, in any later job.
+def cached_in_worker(load: Callable[[], Any]) -> Callable[[], Any]:
+    """Like ``load``, but a worker that has called it before gets the same object again, in any later job.
 
     The cache is the one behind ``predict_batch_udf``, which keeps the few models that a worker used last.
     Each call of this function takes a new key in it, so a file that has changed is never mistaken for the
@@ -17,9 +16,9 @@ def cached_in_worker(load: Callable[[], BatchFunction]) -> Callable[[], BatchFun
     """
     key = uuid.uuid4()
 
-    def load_once() -> BatchFunction:
-        if (function := ModelCache.get(key)) is None:
-            ModelCache.add(key, function := load())
-        return function
+    def load_once() -> Any:
+        if (loaded := ModelCache.get(key)) is None:
+            ModelCache.add(key, loaded := load())
+        return loaded
 
     return load_once

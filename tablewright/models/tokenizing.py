@@ -2,8 +2,11 @@
 
 import json
 import os
-from collections.abc import Callable, Mapping
-from itertools import chain
+from array import array
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
+from itertools import islice
+from string import ascii_letters
 from typing import Protocol, runtime_checkable
 
 import numpy as np
@@ -18,6 +21,7 @@ from tablewright.functions.batches import (
     BatchFunction,
     apply_in_batches,
     apply_to_each,
+    bounded_slices,
     from_ragged,
     offsets_of,
     to_ragged,
@@ -29,9 +33,16 @@ from tablewright.models.weights import Vocabulary
 from tablewright.sources import filesystem
 
 TEXTS_PER_BATCH = 10_000
+BYTES_PER_BATCH = 1 << 20
+# The ``tokenizers`` library holds some hundreds of bytes for each token until its call returns.
+BYTES_PER_BACKEND_CALL = 64 << 10
+MAX_REMEMBERED_WORDS = 100_000
+MAX_REMEMBERED_WORD_BYTES = 48
 MAX_WORD_LENGTH = 100
 MAX_TOKENIZER_BYTES = 256 << 20
 
+# The bytes with which a white-space character can begin in UTF-8.
+WHITE_SPACE_LEAD_BYTES = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 INVISIBLE = r"[\p{Cc}\p{Cf}&&[^\t\n\r]]"
 PUNCTUATION = r"\p{P}!-/:-@\[-`{-~"
 # The blocks of CJK ideographs: unified, extensions A to E, and the compatibility ideographs.
@@ -79,19 +90,19 @@ class SubwordTokenizer:
         self.vocabulary = vocabulary
 
     def ids(self, text: Column) -> Column:
-        return apply_in_batches(self.encoder(), "array<long>", TEXTS_PER_BATCH, text)
+        return _apply(self.encoder(), "array<long>", text)
 
     def ids_of_each(self, texts: Column) -> Column:
-        return apply_to_each(self.encoder(), "array<long>", TEXTS_PER_BATCH, texts)
+        return apply_to_each(self.encoder(), "array<long>", TEXTS_PER_BATCH, texts, BYTES_PER_BATCH)
 
     def encoder(self) -> Callable[[], BatchFunction]:
         token_ids, tokens = self.vocabulary.ids, self.vocabulary.tokens
 
         def load() -> BatchFunction:
-            backend = _word_piece_backend(tokens)
+            encode = _WordEncoder(_word_piece_backend(tokens), _spaces_before_words)
 
             def run(texts: pa.Array) -> pa.Array:
-                rows, offsets = _encode_distinct_words(backend, texts)
+                rows, offsets = to_ragged(encode(texts))
                 return from_ragged(token_ids[rows], offsets)
 
             return run
@@ -127,16 +138,18 @@ class FileTokenizer:
     def __init__(self, spark: SparkSession, path: str, special_ids: Mapping[str, int] | None = None):
         content = filesystem.read_bytes(spark, path, MAX_TOKENIZER_BYTES)
         rules = json.loads(content)
-        self._content = spark.sparkContext.broadcast(content)
+        shared = spark.sparkContext.broadcast(content)
+        self._load_backend = cached_in_worker(lambda: _file_backend(shared.value))
         self._encodes_words_alone = _encodes_words_alone(rules)
+        self._adds_space = (rules.get("pre_tokenizer") or {}).get("add_prefix_space", True)
         added = {token["content"]: token["id"] for token in rules["added_tokens"]}
         self._special_ids = added | dict(special_ids or {})
 
     def ids(self, text: Column) -> Column:
-        return apply_in_batches(self.encoder(), "array<int>", TEXTS_PER_BATCH, text)
+        return _apply(self.encoder(), "array<int>", text)
 
     def ids_of_each(self, texts: Column) -> Column:
-        return apply_to_each(self.encoder(), "array<int>", TEXTS_PER_BATCH, texts)
+        return apply_to_each(self.encoder(), "array<int>", TEXTS_PER_BATCH, texts, BYTES_PER_BATCH)
 
     def tokens(self, ids: Column) -> Column:
         def look_up(backend: tokenizers.Tokenizer, lists: pa.Array) -> pa.Array:
@@ -145,7 +158,7 @@ class FileTokenizer:
             spellings = pa.array(map(backend.id_to_token, distinct), pa.string())
             return from_ragged(spellings.take(places), offsets)
 
-        return apply_in_batches(self._bound(look_up), "array<string>", TEXTS_PER_BATCH, ids)
+        return _apply(self._bound(look_up), "array<string>", ids)
 
     def text(self, ids: Column, skip_special: bool = False, tokens: Column | None = None) -> Column:
         def decode(backend: tokenizers.Tokenizer, lists: pa.Array) -> pa.Array:
@@ -153,7 +166,7 @@ class FileTokenizer:
             texts = (backend.decode(one.tolist(), skip_special) for one in np.split(values, offsets[1:-1]))
             return pa.array(texts, pa.string())
 
-        return apply_in_batches(self._bound(decode), "string", TEXTS_PER_BATCH, ids)
+        return _apply(self._bound(decode), "string", ids)
 
     def special_id(self, token: str) -> int:
         if token not in self._special_ids:
@@ -161,20 +174,46 @@ class FileTokenizer:
         return self._special_ids[token]
 
     def encoder(self) -> Callable[[], BatchFunction]:
-        encode = _encode_distinct_words if self._encodes_words_alone else _encode
-        return self._bound(lambda backend, texts: from_ragged(*encode(backend, texts)))
+        if not self._encodes_words_alone:
+            return self._bound(lambda backend, texts: _unpacked(list(_encode(backend, texts))))
+        load_backend = self._load_backend
+        find_cuts = _spaces_before_words if self._adds_space else _edges_of_words
+        return lambda: _WordEncoder(load_backend(), find_cuts)
 
     def _bound(self, function: Callable[..., pa.Array]) -> Callable[[], BatchFunction]:
-        content = self._content
+        load_backend = self._load_backend
+        return lambda: partial(function, load_backend())
 
-        def load() -> BatchFunction:
-            backend = tokenizers.Tokenizer.from_buffer(content.value)
-            backend.no_padding()
-            backend.no_truncation()
-            backend.encode_special_tokens = True
-            return lambda batch: function(backend, batch)
 
-        return cached_in_worker(load)
+class _WordEncoder:
+    """Encodes texts word by word, and remembers a bounded number of words from one batch to the next.
+
+    ``find_cuts`` marks the bytes of UTF-8 before which a text can be cut without changing its ids.
+    """
+
+    def __init__(self, backend: tokenizers.Tokenizer, find_cuts: Callable[[np.ndarray], np.ndarray]):
+        self._backend, self._find_cuts = backend, find_cuts
+        self._known: dict[bytes, bytes] = {}
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words, first_words = _cut_into_words(texts, self._find_cuts)
+        numbered = words.dictionary_encode()
+        ids, word_offsets = to_ragged(self._ids_of(numbered.dictionary).take(numbered.indices))
+        return from_ragged(ids, word_offsets[first_words])
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        spellings = words.view(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        packed = list(map(self._known.get, spellings))
+        new = [place for place, ids in enumerate(packed) if ids is None]
+        encoded = _encode(self._backend, words.take(pa.array(new, pa.int64())))
+        for place, ids in zip(new, encoded, strict=True):
+            packed[place] = ids
+            if len(spellings[place]) <= MAX_REMEMBERED_WORD_BYTES:
+                self._known[spellings[place]] = ids
+        if len(self._known) > MAX_REMEMBERED_WORDS:
+            # Frequent words tend to be met first.
+            self._known = dict(islice(self._known.items(), MAX_REMEMBERED_WORDS // 2))
+        return _unpacked(packed)
 
 
 def default_tokenizer_path(name: str) -> str:
@@ -184,10 +223,22 @@ def default_tokenizer_path(name: str) -> str:
     return f"file://{os.path.abspath(os.path.join(os.environ['TOKENIZER_DIR'], name))}"
 
 
+def _apply(load: Callable[[], BatchFunction], returns: str, values: Column) -> Column:
+    return apply_in_batches(load, returns, TEXTS_PER_BATCH, values, max_bytes=BYTES_PER_BATCH)
+
+
 def _look_up_each(keys: Column, entries: Mapping, types: tuple[str, str], default: str | int) -> Column:
     return F.transform(keys, lambda key: F.coalesce(constant_lookup(key, entries, *types), F.lit(default)))
 
 
+def _file_backend(content: bytes) -> tokenizers.Tokenizer:
+    backend = tokenizers.Tokenizer.from_buffer(content)
+    backend.no_padding()
+    backend.no_truncation()
+    backend.encode_special_tokens = True
+    return backend
+
+
 def _word_piece_backend(tokens: tuple[str, ...]) -> tokenizers.Tokenizer:
     rows = {token: row for row, token in enumerate(tokens)}
     backend = tokenizers.Tokenizer(WordPiece(rows, unk_token=UNK, max_input_chars_per_word=MAX_WORD_LENGTH))
@@ -216,22 +267,39 @@ def _encodes_words_alone(rules: dict) -> bool:
     )
 
 
-def _encode(backend: tokenizers.Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    encoded = [one.ids for one in backend.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
-    return np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of([len(one) for one in encoded])
+def _encode(backend: tokenizers.Tokenizer, texts: pa.Array) -> Iterator[bytes]:
+    """The ids of each text, packed as 32-bit integers."""
+    # Spark has a task on every core already, and each further thread would keep a heap of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    for some in bounded_slices([texts], TEXTS_PER_BATCH, BYTES_PER_BACKEND_CALL):
+        for encoding in backend.encode_batch_fast(some.to_pylist(), add_special_tokens=False):
+            yield array("i", encoding.ids).tobytes()
+
+
+def _unpacked(packed: list[bytes]) -> pa.Array:
+    ids = np.frombuffer(b"".join(packed), np.int32)
+    return from_ragged(ids, offsets_of(list(map(len, packed))) // ids.itemsize)
+
+
+def _is_among(letters: np.ndarray, wanted: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(wanted))[letters]
+
+
+def _spaces_before_words(letters: np.ndarray) -> np.ndarray:
+    """The spaces that end a run of white space."""
+    return (letters == ord(" ")) & ~np.roll(_is_among(letters, WHITE_SPACE_LEAD_BYTES), -1)
 
 
-def _encode_distinct_words(backend: tokenizers.Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The result of ``_encode`` at a fraction of the cost: each distinct word is encoded once per batch."""
-    words, first_words = _cut_before_words(texts)
-    numbered = words.dictionary_encode()
-    ids_of_distinct = from_ragged(*_encode(backend, numbered.dictionary))
-    values, word_offsets = to_ragged(ids_of_distinct.take(numbered.indices))
-    return values, word_offsets[first_words]
+def _edges_of_words(letters: np.ndarray) -> np.ndarray:
+    """The ``_spaces_before_words``, and the other ASCII characters that follow a run of ASCII letters."""
+    is_letter = _is_among(letters, ascii_letters.encode())
+    return _spaces_before_words(letters) | (np.roll(is_letter, 1) & ~is_letter & (letters < 0x80))
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts, without copying them, before each space that a visible ASCII character follows.
+def _cut_into_words(
+    texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray]
+) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts, without copying them, before the bytes that ``find_cuts`` marks.
 
     Returns the pieces, and the number of each text's first piece, followed by their total.
     """
@@ -241,7 +309,7 @@ def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     starts = offsets - offsets[0]
     letters = np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]]
     is_cut = np.zeros(len(letters) + 1, bool)
-    is_cut[:-2] = (letters[:-1] == ord(" ")) & (letters[1:] >= ord("!")) & (letters[1:] <= ord("~"))
+    is_cut[:-1] = find_cuts(letters)
     is_cut[starts - 1] = False
     is_cut[starts] = True
     cuts = np.flatnonzero(is_cut)

@@ -1,14 +1,21 @@
 """What keeps the Python side of a task small: one worker, and calls of bounded size."""
 
+import json
+import tracemalloc
+from pathlib import Path
+
 import pyarrow as pa
 import pytest
+import tokenizers
 from pyspark.sql import DataFrame
 
 from tablewright.models.catalog import ModelCatalog
 from tablewright.models.model import Model
+from tablewright.models.tokenizing import FileTokenizer, default_tokenizer_path
 from tablewright.operators import inference
 from tablewright.plans.tasks import TEXT_CLASSIFICATION_TASKS
 from tests.support import assert_rows, plan_of, rows_of, table
+from tests.test_models import scrambled_texts
 
 # The prompts are made up for the test.
 PROMPTS = [None, "", " ", "A fine day, [MASK] said.", "中文 naïve\u200b café", "the long way round " * 300]
@@ -59,3 +66,34 @@ def test_classifiers_that_share_a_worker_keep_their_own_types_and_batch_sizes(ca
     scored = inference.classify(requests.coalesce(1), "prompt", catalog.tokenizer, models)
     labelled = scored.where("label_name IS NOT NULL").select("task", "label_name")
     assert_rows(labelled, [("sentiment-analysis", "1"), ("other", "5")] * 5)
+
+
+def test_ever_new_words_are_encoded_rightly_in_bounded_memory(spark):
+    path = default_tokenizer_path("byte_bpe_50k.json")
+    direct = tokenizers.Tokenizer.from_file(path.removeprefix("file://"))
+    encode = FileTokenizer(spark, path).encoder()()
+    # Made-up texts: numbered words, and long runs without a space, of which none comes twice.
+    numbered = [" ".join(f"w{text_no}x{no} the" for no in range(250)) for text_no in range(1200)]
+    unspaced = [f"{'龘靐' * 400}{text_no}" for text_no in range(600)]
+    batches = [*(numbered[start : start + 80] for start in range(0, len(numbered), 80)), unspaced, [""]]
+    tracemalloc.start()
+    try:
+        encoded = [encode(pa.array(texts)) for texts in batches]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 32 << 20
+    for texts, ids in zip(batches, encoded, strict=True):
+        assert ids[::20].to_pylist() == [one.ids for one in direct.encode_batch(texts[::20], False, False)]
+
+
+@pytest.mark.parametrize("options", [{}, {"add_prefix_space": True}, {"use_regex": False}])
+def test_remembered_words_give_the_ids_of_whole_texts(spark, tmp_path, options):
+    rules = json.loads(Path(default_tokenizer_path("byte_bpe_50k.json").removeprefix("file://")).read_bytes())
+    rules["pre_tokenizer"] |= options
+    path, texts = tmp_path / "tokenizer.json", scrambled_texts(5000)
+    path.write_text(json.dumps(rules))
+    encode = FileTokenizer(spark, str(path)).encoder()()
+    direct = tokenizers.Tokenizer.from_file(str(path)).encode_batch(texts, add_special_tokens=False)
+    for start in (2500, 0):
+        assert encode(pa.array(texts)[start:]).to_pylist() == [one.ids for one in direct[start:]]
