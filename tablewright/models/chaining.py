@@ -37,6 +37,18 @@ def prepared_by(load_prepare: Callable[[], BatchFunction], model: Model) -> Mode
     return _Chain(load, model.returns, model.labels, ROWS_PER_CALL, RAW_BYTES_PER_CALL)
 
 
+def with_input(model: Model, describe: BatchFunction, returns: str) -> Model:
+    """values -> the model's ``output``, and as ``input`` of the type ``returns``, ``describe(values)``."""
+    load_model = model._load_once
+
+    def load() -> BatchFunction:
+        steps = describe, load_model()
+        return lambda values: pa.StructArray.from_arrays([run(values) for run in steps], ["input", "output"])
+
+    fields = f"input {returns}, output {model.returns}"
+    return _Chain(load, fields, model.labels, model.batch_size, model.max_bytes)
+
+
 def routed(models: Sequence[Model]) -> Model:
     """(values, number of a model) -> ``logits0``, ``logits1`` and so on, null for all but that classifier."""
     loads = [model._load_once for model in models]

@@ -6,7 +6,7 @@ from array import array
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from itertools import islice
-from string import ascii_letters
+from string import ascii_letters, punctuation
 from typing import Protocol, runtime_checkable
 
 import numpy as np
@@ -22,6 +22,7 @@ from tablewright.functions.batches import (
     apply_in_batches,
     apply_to_each,
     bounded_slices,
+    expand,
     from_ragged,
     offsets_of,
     to_ragged,
@@ -75,8 +76,11 @@ class Tokenizer(Protocol):
 class BatchTokenizer(Tokenizer, Protocol):
     """A tokenizer that can also run in the Python worker of the model that it feeds."""
 
-    def encoder(self) -> Callable[[], BatchFunction]:
-        """What a task calls to get the function from an array of texts, none null, to their ``ids``."""
+    def encoder(self, enough: int | None = None) -> Callable[[], BatchFunction]:
+        """What a task calls to get the function from an array of texts, none null, to their ``ids``.
+
+        A caller that keeps only the first ``enough`` ids of a text may be spared those after them.
+        """
 
 
 class SubwordTokenizer:
@@ -95,11 +99,11 @@ class SubwordTokenizer:
     def ids_of_each(self, texts: Column) -> Column:
         return apply_to_each(self.encoder(), "array<long>", TEXTS_PER_BATCH, texts, BYTES_PER_BATCH)
 
-    def encoder(self) -> Callable[[], BatchFunction]:
+    def encoder(self, enough: int | None = None) -> Callable[[], BatchFunction]:
         token_ids, tokens = self.vocabulary.ids, self.vocabulary.tokens
 
         def load() -> BatchFunction:
-            encode = _WordEncoder(_word_piece_backend(tokens), _spaces_before_words)
+            encode = _WordEncoder(_word_piece_backend(tokens), _word_piece_edges, enough)
 
             def run(texts: pa.Array) -> pa.Array:
                 rows, offsets = to_ragged(encode(texts))
@@ -173,12 +177,12 @@ class FileTokenizer:
             raise ValueError(f"The tokenizer file has no {token}; pass its id in special_ids.")
         return self._special_ids[token]
 
-    def encoder(self) -> Callable[[], BatchFunction]:
+    def encoder(self, enough: int | None = None) -> Callable[[], BatchFunction]:
         if not self._encodes_words_alone:
             return self._bound(lambda backend, texts: _unpacked(list(_encode(backend, texts))))
         load_backend = self._load_backend
         find_cuts = _spaces_before_words if self._adds_space else _edges_of_words
-        return lambda: _WordEncoder(load_backend(), find_cuts)
+        return lambda: _WordEncoder(load_backend(), find_cuts, enough)
 
     def _bound(self, function: Callable[..., pa.Array]) -> Callable[[], BatchFunction]:
         load_backend = self._load_backend
@@ -189,14 +193,34 @@ class _WordEncoder:
     """Encodes texts word by word, and remembers a bounded number of words from one batch to the next.
 
     ``find_cuts`` marks the bytes of UTF-8 before which a text can be cut without changing its ids.
+    Given ``enough``, the ids of a text may end anywhere after that many.
     """
 
-    def __init__(self, backend: tokenizers.Tokenizer, find_cuts: Callable[[np.ndarray], np.ndarray]):
-        self._backend, self._find_cuts = backend, find_cuts
+    def __init__(
+        self, backend: tokenizers.Tokenizer, find_cuts: Callable[[np.ndarray], np.ndarray], enough: int | None
+    ):
+        self._backend, self._find_cuts, self._enough = backend, find_cuts, enough
         self._known: dict[bytes, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, first_words = _cut_into_words(texts, self._find_cuts)
+        return (self._whole if self._enough is None else self._beginnings)(words, first_words)
+
+    def _beginnings(self, words: pa.Array, first_words: np.ndarray) -> pa.Array:
+        """Go on through each text, in growing steps, until it has enough ids or ends."""
+        starts, n_ids = first_words[:-1], np.zeros(len(first_words) - 1, np.int64)
+        steps, width = [], self._enough // 16 + 1
+        while (counts := np.minimum(first_words[1:] - starts, width) * (n_ids < self._enough)).any():
+            owners, places = expand(counts)
+            steps.append(self._whole(words.take(starts[owners] + places), offsets_of(counts)))
+            n_ids += steps[-1].value_lengths().to_numpy()
+            starts, width = starts + counts, width + width // 4 + 1
+        if not steps:
+            return _unpacked([b""] * len(n_ids))
+        by_text = np.arange(len(steps) * len(n_ids)).reshape(len(steps), -1).T.ravel()
+        return from_ragged(pa.concat_arrays(steps).take(by_text).flatten(), offsets_of(n_ids))
+
+    def _whole(self, words: pa.Array, first_words: np.ndarray) -> pa.Array:
         numbered = words.dictionary_encode()
         ids, word_offsets = to_ragged(self._ids_of(numbered.dictionary).take(numbered.indices))
         return from_ragged(ids, word_offsets[first_words])
@@ -296,6 +320,11 @@ def _edges_of_words(letters: np.ndarray) -> np.ndarray:
     return _spaces_before_words(letters) | (np.roll(is_letter, 1) & ~is_letter & (letters < 0x80))
 
 
+def _word_piece_edges(letters: np.ndarray) -> np.ndarray:
+    """ASCII white space, ASCII punctuation that ends no special token, and ideographs U+5000 to U+9FFF."""
+    return _is_among(letters, b" \t\n\r" + punctuation.replace("]", "").encode() + b"\xe5\xe6\xe7\xe8\xe9")
+
+
 def _cut_into_words(
     texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray]
 ) -> tuple[pa.Array, np.ndarray]:

@@ -9,6 +9,7 @@ import re
 from collections.abc import Mapping, Sequence
 from functools import partial
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from tablewright.functions.columns import Names, as_list, column, columns
 from tablewright.functions.logits import argmax, cross_entropy, dot, label_name, softmax, top_probability
 from tablewright.functions.text import strip_prefix
 from tablewright.functions.tokens import CONTINUATION, MASK, join_pieces
-from tablewright.models.chaining import prepared_by, routed
+from tablewright.models.chaining import prepared_by, routed, with_input
 from tablewright.models.model import Model
 from tablewright.models.tokenizing import BatchTokenizer, Tokenizer
 from tablewright.operators.tokenization import MODEL_MAX_LENGTH, input_encoder, input_ids
@@ -27,11 +28,15 @@ OUTSIDE_TAG = "O"
 
 def predict(df: DataFrame, model: Model, *inputs: str) -> DataFrame:
     """Add a classifier's ``logits``, their ``probabilities``, ``predicted_no`` and ``predicted_name``."""
+    return _with_prediction(df, model(*inputs), model.labels)
+
+
+def _with_prediction(df: DataFrame, output: Column, labels: Sequence[str]) -> DataFrame:
     logits = F.col("logits")
     return (
-        df.withColumn("logits", model(*inputs))
+        df.withColumn("logits", output)
         .withColumns({"probabilities": softmax(logits), "predicted_no": argmax(logits)})
-        .withColumn("predicted_name", label_name(F.col("predicted_no"), model.labels))
+        .withColumn("predicted_name", label_name(F.col("predicted_no"), labels))
     )
 
 
@@ -76,9 +81,14 @@ def label_scores(
     df: DataFrame, text: str, tokenizer: Tokenizer, model: Model, max_length: int | None = MODEL_MAX_LENGTH
 ) -> DataFrame:
     """A row per text and label: ``label_name``, ``n_tokens``, ``logit``, ``probability`` and ``is_top``."""
-    scored = predict(df.withColumn("_ids", input_ids(text, tokenizer, max_length)), model, "_ids")
+    counting = with_input(model, pc.list_value_length, "int")
+    if isinstance(tokenizer, BatchTokenizer):
+        result = prepared_by(input_encoder(tokenizer, max_length), counting)(text)
+    else:
+        result = counting(input_ids(text, tokenizer, max_length))
+    scored = _with_prediction(df.withColumn("_result", result), F.col("_result.output"), model.labels)
     per_label = scored.select(
-        "*", F.size("_ids").alias("n_tokens"), F.posexplode("logits").alias("_label_no", "logit")
+        "*", F.col("_result.input").alias("n_tokens"), F.posexplode("logits").alias("_label_no", "logit")
     )
     return per_label.select(
         *columns(df.columns),

@@ -32,8 +32,8 @@ def input_ids(text: str, tokenizer: Tokenizer, max_length: int | None = MODEL_MA
 
 def input_encoder(tokenizer: BatchTokenizer, max_length: int | None) -> Callable[[], BatchFunction]:
     """Like the tokenizer's ``encoder``, for the ``input_ids`` of the texts."""
-    load_ids, frame = tokenizer.encoder(), [tokenizer.special_id(CLS), tokenizer.special_id(SEP)]
     room = None if max_length is None else room_in_frame(max_length)
+    load_ids, frame = tokenizer.encoder(room), [tokenizer.special_id(CLS), tokenizer.special_id(SEP)]
 
     def load() -> BatchFunction:
         ids_of = load_ids()

@@ -9,11 +9,13 @@ import pytest
 import tokenizers
 from pyspark.sql import DataFrame
 
+from tablewright.models import tokenizing
 from tablewright.models.catalog import ModelCatalog
 from tablewright.models.model import Model
 from tablewright.models.tokenizing import FileTokenizer, default_tokenizer_path
 from tablewright.operators import inference
 from tablewright.plans.tasks import TEXT_CLASSIFICATION_TASKS
+from tablewright.operators.tokenization import input_encoder
 from tests.support import assert_rows, plan_of, rows_of, table
 from tests.test_models import scrambled_texts
 
@@ -97,3 +99,27 @@ def test_remembered_words_give_the_ids_of_whole_texts(spark, tmp_path, options):
     direct = tokenizers.Tokenizer.from_file(str(path)).encode_batch(texts, add_special_tokens=False)
     for start in (2500, 0):
         assert encode(pa.array(texts)[start:]).to_pylist() == [one.ids for one in direct[start:]]
+
+
+@pytest.mark.parametrize("max_length", [2, 3, 9, 512])
+def test_the_model_input_is_the_beginning_of_the_whole_encoding(catalog, max_length):
+    # Made-up texts; the last has its only tokens behind thousands of words that have none.
+    texts = [*scrambled_texts(3000), " ".join(scrambled_texts(500)), "\u200b " * 5000 + "the end"]
+    backend = tokenizing._word_piece_backend(catalog.vocabulary.tokens)
+    start, end = map(catalog.tokenizer.special_id, ("[CLS]", "[SEP]"))
+    whole = (catalog.vocabulary.ids[one.ids].tolist() for one in backend.encode_batch(texts, False, False))
+    encoded = input_encoder(catalog.tokenizer, max_length)()(pa.array(texts))
+    assert encoded.to_pylist() == [[start, *ids[: max_length - 2], end] for ids in whole]
+
+
+def test_words_far_beyond_the_model_input_cost_no_encoding(catalog, monkeypatch):
+    encode, counts = tokenizing._encode, []
+
+    def counting(backend, words):
+        counts.append(len(words))
+        return encode(backend, words)
+
+    monkeypatch.setattr(tokenizing, "_encode", counting)
+    text = " ".join(f"w{no}" for no in range(50_000))
+    [ids] = input_encoder(catalog.tokenizer, 512)()(pa.array([text]))
+    assert len(ids) == 512 and 0 < sum(counts) < 1000
