@@ -13,7 +13,7 @@ from tablewright.operators.repairs import IS_DROPPED, apply_fixes, finished, mar
 from tablewright.operators.review import accepted_issues, current_decisions, issue_key
 from tablewright.operators.scanner import Scanner, compare_issue_counts, with_hints
 from tablewright.plans.ingestion import ingest_files
-from tablewright.runtime import CODEGEN_SETTINGS, concurrently, default_settings
+from tablewright.runtime import CODEGEN_SETTINGS, concurrently, default_settings, tasks_sized_for
 from tablewright.sources.keyed_table import KeyedTable
 from tablewright.sources.tables import OutputFolder
 
@@ -89,7 +89,8 @@ def merge_decisions(df: DataFrame, decisions: DataFrame, scanner: Scanner, outpu
         decided = current_decisions(decisions, key).join(issues, issue_key(key), "left")
         return out.write_screened("decisions", decided, F.col("cause").isNotNull()).accepted
 
-    _, matched = concurrently(df.sparkSession, lambda: table.create_if_absent(untouched), match_decisions)
-    changes = mark_fixes(rows_for(df, matched, key), matched.where("accepted"), key)
-    table.merge(changes, delete_if=F.col(IS_DROPPED))
+    with tasks_sized_for(df.sparkSession, sum(concurrently(df.sparkSession, df.count, decisions.count))):
+        _, matched = concurrently(df.sparkSession, lambda: table.create_if_absent(untouched), match_decisions)
+        changes = mark_fixes(rows_for(df, matched, key), matched.where("accepted"), key)
+        table.merge(changes, delete_if=F.col(IS_DROPPED))
     return table.read()

@@ -23,6 +23,9 @@ MIN_BYTES_PER_SCAN_TASK = 4 << 20
 MIN_BYTES_PER_SPREAD_TASK = 256 << 10
 MAX_FILES_TO_SPREAD = 4
 MAX_SHUFFLE_PARTITIONS = 100_000
+# A task holds what it sorts or groups unpacked, at some ten times its stored size.
+ROWS_PER_SORT_TASK = 200_000
+STORED_BYTES_PER_SORT_TASK = 8 << 20
 MAX_CONCURRENT_ACTIONS = 8
 MAX_COLLECTED_BYTES = 512 << 20
 
@@ -131,6 +134,20 @@ def shuffle_settings(spark: SparkSession, input_path: str) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": str(n_partitions)}
 
 
+@contextmanager
+def tasks_sized_for(spark: SparkSession, n_rows: int) -> Iterator[None]:
+    """Let the sorts, groups and joins that run meanwhile meet more rows with more tasks, not larger ones."""
+    n_tasks = min(math.ceil(n_rows / ROWS_PER_SORT_TASK), MAX_SHUFFLE_PARTITIONS)
+    partitions = "spark.sql.shuffle.partitions"
+    wider = {partitions: str(n_tasks)} if n_tasks > int(spark.conf.get(partitions)) else {}
+    sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(STORED_BYTES_PER_SORT_TASK),
+        "spark.sql.files.maxPartitionBytes": str(2 * STORED_BYTES_PER_SORT_TASK),
+    }
+    with with_settings(spark, wider), default_settings(spark, sizes if n_tasks > 1 else {}):
+        yield
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Hand the rows of a few Parquet files to all cores, ahead of work that is heavy per row.
 

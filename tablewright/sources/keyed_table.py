@@ -1,6 +1,7 @@
 """Upserts and deletes on plain Parquet, at a cost that follows the changes and not the table."""
 
 import json
+import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -11,11 +12,13 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import columns
 from tablewright.operators.duplicates import latest_per_key
-from tablewright.runtime import small_table
+from tablewright.runtime import MAX_SHUFFLE_PARTITIONS, STORED_BYTES_PER_SORT_TASK, small_table
 from tablewright.sources import filesystem
 
 VERSION, DELETED, PART = "_version", "_deleted", "_part"
 INITIAL_VERSION = -1
+# The keys of more stored changes than this are too many to hand to every task.
+MAX_BROADCAST_CHANGES_BYTES = 16 << 20
 
 
 class Run(NamedTuple):
@@ -105,6 +108,11 @@ class KeyedTable:
             return oldest
         changes, keys = self._scan(later), list(self.keys)
         changed = changes.select(columns(keys))
+        if sum(run.n_bytes for run in later) > MAX_BROADCAST_CHANGES_BYTES:
+            n_bytes = sum(run.n_bytes for own in lists for run in own)
+            n_tasks = min(math.ceil(n_bytes / STORED_BYTES_PER_SORT_TASK), MAX_SHUFFLE_PARTITIONS)
+            oldest, changed = (side.repartition(n_tasks, *columns(keys)) for side in (oldest, changed))
+            changed = changed.hint("merge")
         if self.newest_by:
             changes = changes.unionByName(oldest.join(changed, keys, "left_semi"))
         if self.newest_by or max(map(len, lists)) > 2:
