@@ -7,6 +7,7 @@ lies within one such row, so none can grow with the table.
 
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 import pyarrow.compute as pc
@@ -24,6 +25,8 @@ from tablewright.operators.tokenization import MODEL_MAX_LENGTH, input_encoder,
 from tablewright.runtime import shuffle_width
 
 OUTSIDE_TAG = "O"
+# A logit per token and tag takes some fifty times the bytes of the text.
+TAGGED_BYTES_PER_CALL = 128 << 10
 
 
 def predict(df: DataFrame, model: Model, *inputs: str) -> DataFrame:
@@ -172,9 +175,14 @@ def entities(
     """
     keys, position, tag, logits = columns(as_list(key)), F.col("position"), F.col("tag"), F.col("_at.logits")
     entity = F.when(F.col("grouped"), F.regexp_replace(tag, "^[BI]-", "")).otherwise(tag)
+    with_ids = with_input(model, lambda ids: ids, "array<long>")
+    if isinstance(tokenizer, BatchTokenizer):
+        result = replace(prepared_by(tokenizer.encoder(), with_ids), max_bytes=TAGGED_BYTES_PER_CALL)(text)
+    else:
+        result = with_ids(tokenizer.ids(column(text)))
     tagged = (
-        df.withColumns({"grouped": F.coalesce(grouped, F.lit(False)), "_ids": tokenizer.ids(column(text))})
-        .withColumns({"token": tokenizer.tokens(F.col("_ids")), "logits": model("_ids")})
+        df.withColumns({"grouped": F.coalesce(grouped, F.lit(False)), "_result": result})
+        .withColumns({"token": tokenizer.tokens(F.col("_result.input")), "logits": F.col("_result.output")})
         .select(*keys, "grouped", F.posexplode(F.arrays_zip("token", "logits")).alias("position", "_at"))
         .withColumn("tag", label_name(argmax(logits), model.labels))
         .where(tag != OUTSIDE_TAG)

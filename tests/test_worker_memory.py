@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 import tokenizers
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.models import tokenizing
 from tablewright.models.catalog import ModelCatalog
@@ -123,3 +124,12 @@ def test_words_far_beyond_the_model_input_cost_no_encoding(catalog, monkeypatch)
     text = " ".join(f"w{no}" for no in range(50_000))
     [ids] = input_encoder(catalog.tokenizer, 512)()(pa.array([text]))
     assert len(ids) == 512 and 0 < sum(counts) < 1000
+
+
+def test_the_tokenizer_and_the_tagger_share_one_worker(catalog, requests):
+    together, apart = (
+        inference.entities(requests, "id", "prompt", F.col("task") == "other", tokenizer, catalog["ner"])
+        for tokenizer in (catalog.tokenizer, ColumnTokenizer(catalog.tokenizer))
+    )
+    assert n_workers(together) == 1
+    assert_rows(together, rows_of(apart))
