@@ -17,6 +17,7 @@ from tablewright.models.tokenizing import FileTokenizer, default_tokenizer_path
 from tablewright.operators import inference
 from tablewright.plans.tasks import TEXT_CLASSIFICATION_TASKS
 from tablewright.operators.tokenization import input_encoder
+from tablewright.queries import scoring
 from tests.support import assert_rows, plan_of, rows_of, table
 from tests.test_models import scrambled_texts
 
@@ -133,3 +134,23 @@ def test_the_tokenizer_and_the_tagger_share_one_worker(catalog, requests):
     )
     assert n_workers(together) == 1
     assert_rows(together, rows_of(apart))
+
+
+def test_prompts_are_scored_in_one_worker(spark, data_dir, folder, catalog, requests):
+    assert n_workers(scoring.score_prompts_and_save_model(spark, data_dir, folder)) == 1
+    together, apart = (
+        inference.label_scores(requests, "prompt", tokenizer, catalog["sentiment-analysis"], 128)
+        for tokenizer in (catalog.tokenizer, ColumnTokenizer(catalog.tokenizer))
+    )
+    assert_rows(together, rows_of(apart), tolerance=0)
+
+
+def test_a_model_gets_fewer_texts_per_call_when_they_are_long(spark, catalog):
+    def count_ids(ids: pa.Array) -> pa.Array:
+        return pa.array([[float(len(ids.flatten()))]] * len(ids))
+
+    texts = spark.range(1000, numPartitions=1).selectExpr("repeat('a ', 600) || id AS text")
+    model = Model(lambda: count_ids, "array<double>", ("n_ids",))
+    scores = rows_of(inference.label_scores(texts, "text", catalog.tokenizer, model))
+    assert [row["n_tokens"] for row in scores] == [512] * 1000
+    assert max(row["logit"] for row in scores) <= 1 << 16
