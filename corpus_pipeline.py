@@ -5,6 +5,7 @@ the last return the columns of ``docs``, extra ones included, and an empty table
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.bpe import ROUND_TRIP_COLUMNS, MergeRanks, bpe_round_trip
 from tablewright.llm.decontamination import Decontaminator
 from tablewright.llm.language import fit_language_model
+from tablewright.llm.leak_spans import leak_spans
 from tablewright.llm.line_dedup import RunLength, drop_repeated_runs
 from tablewright.llm.queries import RANK_FILE, tokenizer_path
 from tablewright.llm.simhash import SimHash
@@ -42,7 +44,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """
     n_removed = unused_name(docs, "_n_removed")
     n_chars = F.when(F.col(n_removed) == 0, F.col("n_chars")).otherwise(F.length("text").cast("long"))
-    leaks = _decontaminator(spark, sf_dir).find_leaks(spread(docs))
+    leaks = partial(leak_spans, benchmark=read_table(spark, sf_dir, "benchmark"))
     kept = drop_repeated_runs(
         docs, length=REPEATED_RUN, count_col=n_removed, spared=leaks, min_own_share=MIN_OWN_SHARE
     )
@@ -62,7 +64,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Repeated rows stay or go together.
     """
-    return _decontaminator(spark, sf_dir).drop_leaks(spread(docs))
+    return Decontaminator(read_table(spark, sf_dir, "benchmark")).drop_leaks(spread(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,10 +78,6 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return bpe_round_trip(spread(docs), MergeRanks.read(spark, tokenizer_path(RANK_FILE)))
 
 
-def _decontaminator(spark: SparkSession, sf_dir: str) -> Decontaminator:
-    return Decontaminator(read_table(spark, sf_dir, "benchmark"))
-
-
 STAGES = [
     ("language_id", keep_known_languages),
     ("line_dedup", drop_repeated_lines),

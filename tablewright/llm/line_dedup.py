@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import column
 from tablewright.llm.grouping import with_group_summary
 from tablewright.llm.texts import document_key, unused_name
+from tablewright.operators.lookups import likely_rows_for
 from tablewright.runtime import materialize
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -44,7 +45,7 @@ def drop_repeated_runs(
     text_col: str = "text",
     length: RunLength = RunLength(),
     count_col: str = "n_removed_lines",
-    spared: DataFrame | None = None,
+    spared: DataFrame | Callable[[DataFrame], DataFrame] | None = None,
     min_own_share: float = 0.0,
 ) -> DataFrame:
     """Delete from each text the lines of every run that also starts earlier, and count them in ``count_col``.
@@ -57,12 +58,16 @@ def drop_repeated_runs(
     ``count_col`` is replaced, and no rows give no rows.
 
     ``spared`` lists spans of code points, as ``id_col``, ``start`` and ``end``, whose lines are never
-    deleted. With ``min_own_share``, a row is dropped after all if less than that share of its characters lies
+    deleted. It may be a function that finds them in some rows; most rows that repeat no line are kept from
+    it. With ``min_own_share``, a row is dropped after all if less than that share of its characters lies
     outside repeated runs, be they spared or not.
     """
     key, removed, spans = (unused_name(df, stem) for stem in ("_document", "_removed", "_spans"))
     repeats, text = repeated_lines(df, id_col, text_col, length).toDF(key, removed), column(text_col)
     doomed = F.col(removed)
+    if callable(spared):
+        repeats = materialize(repeats)
+        spared = spared(likely_rows_for(df, repeats.select(F.col(key)["id"].alias(id_col)), id_col))
     if spared is not None:
         listed = spared.groupBy(column(id_col).alias("id")).agg(F.collect_set(F.struct("start", "end")))
         repeats = repeats.join(listed.toDF("id", spans), F.col(key)["id"].eqNullSafe(F.col("id")), "left")

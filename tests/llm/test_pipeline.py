@@ -1,4 +1,5 @@
 import random
+import re
 
 import corpus_pipeline
 from tablewright.llm import queries
@@ -6,7 +7,7 @@ from tablewright.runtime import materialize
 from tests.llm.samples import CLASHING_NAMES, prose, with_clashes
 from tests.llm.test_bpe import library, read_ranks
 from tests.llm.test_language import ALPHABETS
-from tests.support import rows_of, stored_rows, table, values, with_tables
+from tests.support import plan_of, rows_of, stored_rows, table, values, with_tables
 
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, data_dir, tmp_path):
@@ -76,6 +77,22 @@ def test_deleting_lines_hides_neither_a_leak_nor_a_near_copy(spark, data_dir, tm
     assert values(corpus_pipeline.drop_benchmark_leaks(spark, docs, tables), "text", "doc_id") == texts[:2]
 
 
+def test_deleting_lines_spares_an_edited_leak_without_a_python_worker(spark, data_dir, tmp_path, monkeypatch):
+    chance = random.Random(3)
+    question, answer, notice, first, second = (prose(chance, n_words) for n_words in (20, 20, 20, 90, 90))
+    texts = [f"{first}\n{answer}\n{notice}", f"{second}\n{question}\n{answer}\n{notice}"]
+    rows = [{"doc_id": key, "text": text} for key, text in enumerate(texts)]
+    # The item is corrupted on purpose, so that no line of it is in a document verbatim.
+    item = f"{question[:30]}x{question[32:]} {answer[:30]}x{answer[32:]}"
+    tables = with_tables(data_dir, tmp_path, documents=rows, benchmark=[{"text": item}])
+    docs, plans = spark.read.parquet(f"{tables}/documents.parquet"), []
+    writer_of = type(docs).write.fget
+    monkeypatch.setattr(type(docs), "write", property(lambda df: plans.append(plan_of(df)) or writer_of(df)))
+    kept = materialize(corpus_pipeline.drop_repeated_lines(spark, docs, tables))
+    assert values(kept, "text", "doc_id") == [texts[0], f"{second}\n{question}\n{answer}"]
+    assert plans and not re.search("EvalPython|InArrow|InPandas", "".join(plans))
+
+
 def test_a_repeated_notice_of_one_line_goes_and_a_repeated_heading_stays(spark, data_dir, tmp_path):
     chance, notice = random.Random(2), "This site uses cookies to give you a better visit."
     bodies = [f"Introduction\n{prose(chance, 40)}" for _ in range(3)]
