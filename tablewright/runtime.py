@@ -1,6 +1,7 @@
 """Session set-up, shared scratch storage and the few ways in which jobs steer Spark."""
 
 import math
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -70,6 +71,12 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Abstra
     return with_settings(spark, unset)
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``64m`` in bytes, whether the session sets it or leaves it to Spark."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The storage that all executors share: ``spark.checkpoint.dir``. Only local mode may leave it unset."""
     context = spark.sparkContext
@@ -136,15 +143,22 @@ def shuffle_settings(spark: SparkSession, input_path: str) -> dict[str, str]:
 
 @contextmanager
 def tasks_sized_for(spark: SparkSession, n_rows: int) -> Iterator[None]:
-    """Let the sorts, groups and joins that run meanwhile meet more rows with more tasks, not larger ones."""
+    """Let the sorts, groups and joins that run meanwhile meet more rows with more tasks, not larger ones.
+
+    The session's own settings hold only where they make tasks smaller still. Given a larger size to aim
+    at, Spark would merge the partitions back into about one per core.
+    """
     n_tasks = min(math.ceil(n_rows / ROWS_PER_SORT_TASK), MAX_SHUFFLE_PARTITIONS)
-    partitions = "spark.sql.shuffle.partitions"
-    wider = {partitions: str(n_tasks)} if n_tasks > int(spark.conf.get(partitions)) else {}
-    sizes = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(STORED_BYTES_PER_SORT_TASK),
-        "spark.sql.files.maxPartitionBytes": str(2 * STORED_BYTES_PER_SORT_TASK),
+    partitions = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions"
+    wider = {name: str(n_tasks) for name in partitions if n_tasks > int(spark.conf.get(name) or n_tasks)}
+    limits = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": STORED_BYTES_PER_SORT_TASK,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": STORED_BYTES_PER_SORT_TASK,
+        "spark.sql.autoBroadcastJoinThreshold": 2 * STORED_BYTES_PER_SORT_TASK,
+        "spark.sql.files.maxPartitionBytes": 2 * STORED_BYTES_PER_SORT_TASK,
     }
-    with with_settings(spark, wider), default_settings(spark, sizes if n_tasks > 1 else {}):
+    smaller = {name: str(limit) for name, limit in limits.items() if size_setting(spark, name) > limit}
+    with with_settings(spark, wider | smaller if n_tasks > 1 else {}):
         yield
 
 

@@ -12,7 +12,13 @@ from pyspark.sql.types import StructType
 
 from tablewright.functions.columns import columns
 from tablewright.operators.duplicates import latest_per_key
-from tablewright.runtime import MAX_SHUFFLE_PARTITIONS, STORED_BYTES_PER_SORT_TASK, small_table
+from tablewright.runtime import (
+    MAX_SHUFFLE_PARTITIONS,
+    STORED_BYTES_PER_SORT_TASK,
+    core_count,
+    size_setting,
+    small_table,
+)
 from tablewright.sources import filesystem
 
 VERSION, DELETED, PART = "_version", "_deleted", "_part"
@@ -108,17 +114,25 @@ class KeyedTable:
             return oldest
         changes, keys = self._scan(later), list(self.keys)
         changed = changes.select(columns(keys))
-        if sum(run.n_bytes for run in later) > MAX_BROADCAST_CHANGES_BYTES:
-            n_bytes = sum(run.n_bytes for own in lists for run in own)
-            n_tasks = min(math.ceil(n_bytes / STORED_BYTES_PER_SORT_TASK), MAX_SHUFFLE_PARTITIONS)
-            oldest, changed = (side.repartition(n_tasks, *columns(keys)) for side in (oldest, changed))
+        changed_bytes, all_bytes = _stored_bytes(later), sum(map(_stored_bytes, lists))
+        session_limit = size_setting(self.spark, "spark.sql.autoBroadcastJoinThreshold")
+        if changed_bytes > min(MAX_BROADCAST_CHANGES_BYTES, session_limit):
+            oldest, changed = (self._dealt_by_key(side, all_bytes) for side in (oldest, changed))
             changed = changed.hint("merge")
         if self.newest_by:
             changes = changes.unionByName(oldest.join(changed, keys, "left_semi"))
         if self.newest_by or max(map(len, lists)) > 2:
-            changes = latest_per_key(changes, keys, [*self.newest_by, VERSION])
+            versions = self._dealt_by_key(changes, changed_bytes)
+            changes = latest_per_key(versions, keys, [*self.newest_by, VERSION])
         return changes.unionByName(oldest.join(changed, keys, "left_anti"))
 
+    def _dealt_by_key(self, rows: DataFrame, n_bytes: int) -> DataFrame:
+        """The rows in enough partitions to sort ``n_bytes`` of runs, whatever settings their reader has."""
+        n_tasks = min(math.ceil(n_bytes / STORED_BYTES_PER_SORT_TASK), MAX_SHUFFLE_PARTITIONS)
+        if n_tasks <= 1:
+            return rows
+        return rows.repartition(max(n_tasks, core_count(self.spark)), *columns(self.keys))
+
     def _scan(self, runs: list[Run]) -> DataFrame:
         schema = StructType(list(self.schema)).add(DELETED, "boolean").add(VERSION, "long")
         if not runs:
@@ -156,6 +170,10 @@ class KeyedTable:
         return filesystem.join(self.path, "log", f"entry={number}", name)
 
 
+def _stored_bytes(runs: list[Run]) -> int:
+    return sum(run.n_bytes for run in runs)
+
+
 def _first_to_fold(runs: list[Run]) -> int:
     """The two newest runs are folded, and each older one that is no larger than all after it together."""
     start = len(runs) - 2

@@ -1,6 +1,8 @@
 """Jobs that sort and join take more tasks for more rows, whatever the session's shuffle partitions are."""
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright import runtime
@@ -12,6 +14,11 @@ from tablewright.sources.keyed_table import KeyedTable
 from tests.support import assert_rows
 
 
+def most_rows_in_a_task(df: DataFrame) -> int:
+    per_task = df.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return per_task.agg(F.max("count")).first()[0]
+
+
 def test_decisions_are_matched_and_merged_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(runtime, "ROWS_PER_SORT_TASK", 200)
     rows = spark.range(2000).selectExpr("id", "string(id % 1000) AS name")
@@ -40,3 +47,56 @@ def test_many_changes_are_read_in_tasks_of_bounded_size(spark, folder, monkeypat
     stored.merge(rows.where("id % 2 = 1").withColumn("value", F.lit(1)), delete_if=F.expr("id % 4 = 3"))
     assert stored.read().where("value = 0").select(F.spark_partition_id()).distinct().count() >= 20
     assert_rows(stored.read(), [(no, no % 2) for no in range(4000) if no % 4 != 3])
+
+
+def test_a_session_that_asks_for_large_tasks_still_merges_in_small_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_SORT_TASK", 200)
+    monkeypatch.setattr(runtime, "STORED_BYTES_PER_SORT_TASK", 2000)
+    rows = spark.range(2000, numPartitions=2).selectExpr("id", "string(id % 1000) AS name")
+    decisions = rows.withColumn("col_name", F.lit(WHOLE_ROW)).selectExpr(
+        "id", "col_name", "1 AS rule_no", "true AS accepted", "0 AS decided_at", "id AS decision_id"
+    )
+    large_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "2",
+        "spark.sql.autoBroadcastJoinThreshold": "1g",
+        "spark.sql.files.maxPartitionBytes": "128MB",
+    }
+    with runtime.with_settings(spark, large_tasks):
+        before = spark.conf.getAll
+        merged = merge_decisions(rows, decisions, Scanner("id"), str(tmp_path))
+        assert spark.conf.getAll == before
+    assert_rows(merged, [(no, str(no), 0) for no in range(1000)])
+    for written in ("decisions/outcome=accepted", "table/changes/version=0"):
+        per_task = [pq.read_metadata(file).num_rows for file in (tmp_path / written).rglob("*.parquet")]
+        assert sum(per_task) == 1000 and max(per_task) <= 200
+
+
+@pytest.mark.parametrize("newest_by", [(), ("value",)])
+def test_few_changes_without_a_broadcast_are_read_in_small_tasks(spark, folder, monkeypatch, newest_by):
+    monkeypatch.setattr(keyed_table, "STORED_BYTES_PER_SORT_TASK", 1000)
+    rows = spark.range(4000, numPartitions=1).withColumn("value", F.lit(0))
+    stored = KeyedTable(spark, folder, rows.schema, ["id"], newest_by)
+    stored.create_if_absent(rows)
+    stored.merge(rows.where("id < 10").withColumn("value", F.lit(1)))
+    with runtime.with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert most_rows_in_a_task(stored.read()) <= 400
+        assert_rows(stored.read(), [(no, int(no < 10)) for no in range(4000)])
+
+
+@pytest.mark.parametrize("newest_by", [(), ("value",)])
+def test_repeated_merges_are_read_in_tasks_of_bounded_size(spark, folder, monkeypatch, newest_by):
+    monkeypatch.setattr(keyed_table, "STORED_BYTES_PER_SORT_TASK", 1000)
+    rows = spark.range(4000, numPartitions=1).withColumn("value", F.lit(0))
+    stored = KeyedTable(spark, folder, rows.schema, ["id"], newest_by)
+    for value in range(3):
+        stored.merge(rows.withColumn("value", F.lit(value)))
+    assert most_rows_in_a_task(stored.read()) <= 400
+    assert_rows(stored.read(), [(no, 2) for no in range(4000)])
+
+
+@pytest.mark.parametrize(("text", "n_bytes"), [("-1", -1), ("5b", 5), ("3k", 3072), (" 2GB ", 2 << 30)])
+def test_a_size_is_read_in_any_of_its_spellings(spark, text, n_bytes):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    with runtime.with_settings(spark, {name: text}):
+        assert runtime.size_setting(spark, name) == n_bytes
