clean_table_in_file_order: cut and shuffle the ordered rows only once

Symptom: Cleaning a keyless table went over all its rows eleven times and shuffled them four times.
Evidence: On 1,000,000 rows, two passes only counted and sampled positions whose bounds were already known, and the output was sampled and shuffled again (109 MB) although the fill had left it in ordered ranges.
Fix: Cut the ranges from the row counts per file, keep them in a checkpoint, and write each range as one output file.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1088 -> 848 s, shuffle 4.35 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.09 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 4114 -> 3526 s, shuffle 25.69 -> 19.19 GB, spill 14.53 -> 14.72 GB, read 21.54 -> 12.53 GB, longest task 38 -> 29 s, peak JVM execution memory of a task 1242 -> 973 MB; with hot keys, at 1 GB of input CPU 961 -> 898 s, shuffle 4.34 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.05 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -7,6 +7,7 @@ through. That summary has at most two rows per range, so it can be broadcast, an
 is shuffled once. The cuts are literals in the plan: a task that is run again sees the same ranges.
 """
 
+import json
 import math
 from collections.abc import Callable, Mapping
 from functools import cache
@@ -185,6 +186,23 @@ class RangeWindow:
         return ranged.where(f"xxhash64(0, {', '.join(map(quoted, self._group))}) IN ({hashes})")
 
 
+class PositionWindow(RangeWindow):
+    """A ``RangeWindow`` in the order of a ``position`` from 0 to below ``n_positions``, gaps allowed.
+
+    The positions are cut evenly, so the table is neither counted nor sampled. No range can hold more
+    rows than it has positions.
+    """
+
+    def __init__(self, df: DataFrame, position: str, n_positions: int):
+        super().__init__(df, position)
+        self._n_positions = n_positions
+
+    def _choose_cuts(self, key: Column) -> list[Row]:
+        n_ranges = range_count(self._df.sparkSession, self._n_positions)
+        ends = (no * self._n_positions // n_ranges - 1 for no in range(1, n_ranges))
+        return [Row(as_json=json.dumps({self._order[0]: end})) for end in ends]
+
+
 def _with_range(df: DataFrame, key: Column, cuts: list[str | None]) -> DataFrame:
     """Add how many cuts lie below each row's key, by a bisection that is unrolled so that it is compiled."""
     ranged = df.withColumns({"_key": key, RANGE: F.lit(0)})

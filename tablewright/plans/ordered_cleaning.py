@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.functions.columns import Names, as_list, column, columns, data_columns
 from tablewright.operators.cleaning import blank_non_finite
 from tablewright.operators.duplicates import drop_duplicates
-from tablewright.operators.ordering import RangeWindow
-from tablewright.runtime import materialize, task_count
-from tablewright.sources import filesystem
-from tablewright.sources.ordered_files import read_in_file_order, write_in_order
+from tablewright.operators.ordering import PositionWindow
+from tablewright.runtime import checkpoint, materialize
+from tablewright.sources.ordered_files import N_POSITIONS, read_in_file_order, write_in_order
 
 SOURCE_ROW_NO, NEW_ROW_NO = "source_row_no", "new_row_no"
 
@@ -25,13 +24,13 @@ def clean_in_file_order(spark: SparkSession, input_path: str, output: str, backw
     if NEW_ROW_NO in names or not backward <= set(names):
         raise ValueError(f"The table must have the columns {sorted(backward)}, and no {NEW_ROW_NO}.")
     kept = materialize(blank_non_finite(drop_duplicates(rows, SOURCE_ROW_NO)))
-    window = RangeWindow(kept, SOURCE_ROW_NO)
+    window = PositionWindow(kept, SOURCE_ROW_NO, rows.schema[SOURCE_ROW_NO].metadata[N_POSITIONS])
     fills = {
         name: (window.next_present if name in backward else window.last_present)(column(name))
         for name in names
     }
     cleaned = window.with_columns(fills | {NEW_ROW_NO: window.position()})
-    cleaned = materialize(cleaned.select(SOURCE_ROW_NO, NEW_ROW_NO, *columns(names)))
-    n_files = task_count(spark, filesystem.size_of(spark, input_path))
-    write_in_order(cleaned.drop(SOURCE_ROW_NO), output, NEW_ROW_NO, n_files)
+    # Unlike a Parquet copy, a checkpoint keeps the window's ranges as its partitions, in their order.
+    cleaned = checkpoint(cleaned.select(SOURCE_ROW_NO, NEW_ROW_NO, *columns(names)))
+    write_in_order(cleaned.drop(SOURCE_ROW_NO), output, NEW_ROW_NO)
     return cleaned

@@ -10,6 +10,7 @@ from tablewright.runtime import materialize
 from tablewright.sources import filesystem
 
 FILE, ROWS_BEFORE = "_file", "_rows_before"
+N_POSITIONS = "n_positions"
 # Spark numbers its files with five digits, so the names of more would not sort by number.
 MAX_ORDERED_FILES = 100_000
 
@@ -20,6 +21,7 @@ def read_in_file_order(spark: SparkSession, path: str, name: str = "row_no") ->
     Paths are compared by code point. Folders named ``column=value`` give columns, as usual. A position is the
     row's index in its file plus the rows of all earlier files, so it is the same however the scan is split.
     Only the counts per file are shuffled, unless there are too many files to broadcast their offsets.
+    Their total is noted as ``n_positions`` in the metadata of the new column.
     """
     filesystem.require(spark, path)
     is_partitioned = any(filesystem.matching(spark, filesystem.join(path, "*=*", "*")))
@@ -28,23 +30,29 @@ def read_in_file_order(spark: SparkSession, path: str, name: str = "row_no") ->
         raise ValueError(f"{path} already has a column {name}; choose another name for the positions.")
     origin = table.metadataColumn("_metadata")
     rows = table.select(origin["file_path"].alias(FILE), origin["row_index"].alias(name), "*")
-    numbered = join_lookup(rows, _file_offsets(rows), FILE, row_key=name)
-    return numbered.withColumn(name, numbered[name] + F.col(ROWS_BEFORE)).drop(FILE, ROWS_BEFORE)
+    counts = materialize(rows.groupBy(FILE).count())
+    [[n_rows]] = counts.agg(F.sum("count")).collect()
+    numbered = join_lookup(rows, _file_offsets(counts), FILE, row_key=name)
+    numbered = numbered.withColumn(name, numbered[name] + F.col(ROWS_BEFORE)).drop(FILE, ROWS_BEFORE)
+    return numbered.withMetadata(name, {N_POSITIONS: n_rows or 0})
 
 
-def write_in_order(df: DataFrame, folder: str, order_by: Names, n_files: int) -> None:
+def write_in_order(df: DataFrame, folder: str, order_by: Names, n_files: int | None = None) -> None:
     """Write a new folder without the ``order_by`` columns, which ``read_in_file_order`` gives in their order.
 
-    ``df`` is read twice, first to find ranges of about equal size.
+    To make ``n_files``, ``df`` is shuffled and read twice, first to find ranges of about equal size.
+    Without ``n_files``, its partitions must be ascending ranges of ``order_by`` already; each becomes a file.
     """
     order = columns(as_list(order_by))
-    ranges = df.repartitionByRange(min(n_files, MAX_ORDERED_FILES), *order).sortWithinPartitions(*order)
+    if n_files or df.rdd.getNumPartitions() > MAX_ORDERED_FILES:
+        df = df.repartitionByRange(min(n_files or MAX_ORDERED_FILES, MAX_ORDERED_FILES), *order)
+    ranges = df.sortWithinPartitions(*order)
     ranges.drop(*as_list(order_by)).write.option("maxRecordsPerFile", 0).parquet(str(folder))
 
 
-def _file_offsets(rows: DataFrame) -> DataFrame:
+def _file_offsets(counts: DataFrame) -> DataFrame:
     # Spark reports paths as URIs, whose escapes do not sort like the characters that they stand for.
     plain_path = F.url_decode(F.replace(FILE, F.lit("+"), F.lit("%2B")))
-    window = RangeWindow(materialize(rows.groupBy(FILE).count().withColumn("path", plain_path)), "path")
+    window = RangeWindow(counts.withColumn("path", plain_path), "path")
     rows_before = window.running_sum(F.col("count")) - F.col("count")
     return window.with_columns({ROWS_BEFORE: rows_before}).select(FILE, ROWS_BEFORE)

@@ -4,10 +4,12 @@ import json
 import math
 import subprocess
 import sys
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from inspect import signature
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -135,3 +137,29 @@ def in_new_session(script: str, master: str, **names: str):
 
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+class Work(NamedTuple):
+    rows_read: int
+    rows_shuffled: int
+    shuffled_rows_read: int
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """What all the tasks of an action have counted."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    jvm_context, tracker = context._jsc.sc(), context.statusTracker()
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = jvm_context.statusTracker().getJobIdsForTag(tag)
+    stage_ids = {stage_id for job in jobs for stage_id in tracker.getJobInfo(job).stageIds}
+    stages = [jvm_context.statusStore().lastStageAttempt(stage_id) for stage_id in stage_ids]
+    return Work(
+        sum(stage.inputRecords() for stage in stages),
+        sum(stage.shuffleWriteRecords() for stage in stages),
+        sum(stage.shuffleReadRecords() for stage in stages),
+    )

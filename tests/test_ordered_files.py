@@ -5,10 +5,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tablewright.operators import ordering
 from tablewright.plans.ordered_cleaning import clean_in_file_order
 from tablewright.runtime import with_settings
+from tablewright.sources import ordered_files
 from tablewright.sources.ordered_files import read_in_file_order
-from tests.support import INF, NAN, assert_rows, plan_of
+from tests.support import INF, NAN, assert_rows, plan_of, work_of
 
 
 def write_files(folder: Path, files: dict[str, pa.Table]) -> None:
@@ -48,3 +50,35 @@ def test_copies_go_first_and_fills_reach_across_files(spark, tmp_path):
     assert_rows(cleaned, [(source_no, new_no, *kept[source_no]) for new_no, source_no in enumerate(kept)])
     written = pa.concat_tables(map(pq.read_table, sorted(tmp_path.glob("out/*.parquet"))))
     assert [tuple(row.values()) for row in written.to_pylist()] == list(kept.values())
+
+
+def test_cleaning_reads_the_rows_five_times_and_shuffles_them_twice(spark, tmp_path):
+    rows = pa.table({"n": range(5000), "back": [None, 1.0] * 2500})
+    write_files(tmp_path / "in", {"1": rows[:2000], "2": rows[2000:]})
+    folders = str(tmp_path / "in"), str(tmp_path / "out")
+    work = work_of(spark, lambda: clean_in_file_order(spark, *folders, backward="back"))
+    assert 5000 <= work.rows_read < 5.1 * 5000 and work.rows_shuffled < 2.1 * 5000
+
+
+@pytest.mark.parametrize("max_files", [3, 100])
+def test_files_keep_the_order_when_whole_ranges_are_copies_or_gaps(spark, tmp_path, monkeypatch, max_files):
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 20)
+    monkeypatch.setattr(ordered_files, "MAX_ORDERED_FILES", max_files)
+    numbers = [*range(200, 0, -1), *[7] * 100, None, None, *range(201, 300)]
+    rows = pa.table({"n": numbers, "back": [{200: "", 299: "x"}.get(n) for n in numbers]})
+    write_files(tmp_path / "in", {"1": rows[:150], "2": rows[150:]})
+    cleaned = clean_in_file_order(spark, str(tmp_path / "in"), str(tmp_path / "out"), backward="back")
+    source_nos = [*range(200), 300, *range(302, 401)]
+    kept = [(numbers[no] or 1, "x" if no else "") for no in source_nos]
+    assert_rows(cleaned, [(no, new_no, *kept[new_no]) for new_no, no in enumerate(source_nos)])
+    files = sorted(tmp_path.glob("out/*.parquet"))
+    assert 1 < len(files) <= max_files
+    assert [tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist()] == kept
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 3])
+def test_a_table_of_no_rows_or_only_null_ones_is_cleaned(spark, tmp_path, n_rows):
+    write_files(tmp_path / "in", {"1": pa.table({"text": pa.nulls(n_rows, pa.string())})})
+    cleaned = clean_in_file_order(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert_rows(cleaned, [(0, 0, None)][:n_rows])
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), [[None]][:n_rows])
