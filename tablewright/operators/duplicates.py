@@ -20,6 +20,7 @@ from tablewright.functions.columns import (
     struct_of,
 )
 from tablewright.operators.cleaning import blank_nan
+from tablewright.runtime import small_table
 
 
 def row_digest(df: DataFrame, key: Names = ()) -> Column:
@@ -56,12 +57,20 @@ def later_copies(df: DataFrame, key: str, by: Names = ()) -> DataFrame:
     return df.select(*groups, column(key)).alias("every").join(kept, is_kept, "left_anti")
 
 
-def duplicate_counts(df: DataFrame, key: Names = (), deduplicated: DataFrame | None = None) -> DataFrame:
+def duplicate_counts(
+    df: DataFrame,
+    key: Names = (),
+    deduplicated: DataFrame | None = None,
+    sizes: tuple[int, int] | None = None,
+) -> DataFrame:
     """``n_rows`` of first occurrences and of later copies (``is_duplicate``); a count of 0 is left out.
 
     A job that has stored the ``deduplicated`` table anyway can pass it, which spares grouping the rows again.
+    One that knows the ``sizes``, in rows before and after dropping the copies, spares reading them too.
     """
-    if deduplicated is None:
+    if sizes:
+        tally = small_table(df.sparkSession, [sizes], "total long, firsts long").coalesce(1)
+    elif deduplicated is None:
         sets = df.groupBy(row_digest(df, key)).agg(F.count("*").alias("_copies"))
         tally = sets.selectExpr("1 AS firsts", "_copies AS total")
     else:

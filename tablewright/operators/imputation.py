@@ -23,7 +23,7 @@ from tablewright.functions.columns import (
 )
 from tablewright.operators.cleaning import blank_nan
 from tablewright.operators.frequencies import commonest_values
-from tablewright.operators.ordering import RangeWindow
+from tablewright.operators.ordering import CutWindow, RangeWindow
 from tablewright.operators.quantiles import exact_quantiles
 from tablewright.runtime import concurrently
 
@@ -111,17 +111,24 @@ def fill_values(df: DataFrame, methods: Mapping[str, str], default: str = UNKNOW
 
 
 def fill_sequences(
-    df: DataFrame, methods: Mapping[str, str], order_by: Names, partition_by: Names = ()
+    df: DataFrame,
+    methods: Mapping[str, str],
+    order_by: Names,
+    partition_by: Names = (),
+    cuts: Sequence[int] = (),
 ) -> DataFrame:
     """Fill each named column by its own method, from its own sequence only, in one shuffle.
 
     The methods are ``forward``, ``backward``, ``mean``, ``first``, ``min`` and ``max``. A sequence is the
     whole table or one group, however large. A row with a null in ``partition_by`` belongs to no group
-    and keeps its gaps.
+    and keeps its gaps. For a whole table, the ``cuts`` of ``count_and_cut`` spare two passes.
     """
     if unknown := set(methods.values()) - set(SEQUENCE_FILLS):
         raise ValueError(f"Unknown fill methods {sorted(unknown)}; choose from {list(SEQUENCE_FILLS)}.")
-    window = RangeWindow(blank_nan(df), order_by, partition_by)
+    if cuts and partition_by:
+        raise ValueError("cuts apply to a whole table, not together with partition_by.")
+    df = blank_nan(df)
+    window = CutWindow(df, order_by, cuts) if cuts else RangeWindow(df, order_by, partition_by)
     has_group = reduce(and_, map(F.isnotnull, columns(as_list(partition_by))), F.lit(True))
     fills = {name: SEQUENCE_FILLS[method](window, column(name)) for name, method in methods.items()}
     return window.with_columns(

@@ -9,7 +9,7 @@ is shuffled once. The cuts are literals in the plan: a task that is run again se
 
 import json
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
@@ -186,21 +186,40 @@ class RangeWindow:
         return ranged.where(f"xxhash64(0, {', '.join(map(quoted, self._group))}) IN ({hashes})")
 
 
-class PositionWindow(RangeWindow):
-    """A ``RangeWindow`` in the order of a ``position`` from 0 to below ``n_positions``, gaps allowed.
+class CutWindow(RangeWindow):
+    """A ``RangeWindow`` in the order of one integer column, with ``cuts`` that are known already.
 
-    The positions are cut evenly, so the table is neither counted nor sampled. No range can hold more
-    rows than it has positions.
+    The table is neither counted nor sampled. The cuts ascend, and make a power of two of ranges.
     """
 
-    def __init__(self, df: DataFrame, position: str, n_positions: int):
-        super().__init__(df, position)
-        self._n_positions = n_positions
+    def __init__(self, df: DataFrame, order_by: Names, cuts: Sequence[int]):
+        super().__init__(df, order_by)
+        self._cuts = cuts
 
     def _choose_cuts(self, key: Column) -> list[Row]:
-        n_ranges = range_count(self._df.sparkSession, self._n_positions)
-        ends = (no * self._n_positions // n_ranges - 1 for no in range(1, n_ranges))
-        return [Row(as_json=json.dumps({self._order[0]: end})) for end in ends]
+        [name] = self._order
+        return [Row(as_json=json.dumps({name: cut})) for cut in self._cuts]
+
+
+class PositionWindow(CutWindow):
+    """A window in the order of a ``position`` from 0 to below ``n_positions``, gaps allowed.
+
+    The positions are cut evenly. No range can hold more rows than it has positions.
+    """
+
+    def __init__(self, df: DataFrame, position: str, n_positions: int):
+        n_ranges = range_count(df.sparkSession, n_positions)
+        super().__init__(df, position, [no * n_positions // n_ranges - 1 for no in range(1, n_ranges)])
+
+
+def count_and_cut(df: DataFrame, order_by: str, max_rows: int) -> tuple[int, list[int]]:
+    """The number of rows and the cuts for a ``CutWindow``, from one pass over at most ``max_rows``."""
+    spark = df.sparkSession
+    share = max(MIN_SAMPLED_KEYS, SAMPLED_KEYS_PER_RANGE * range_count(spark, max_rows)) / max(max_rows, 1)
+    sampled = df.select(F.when(F.rand(seed=0) < share, column(order_by)).alias("key"))
+    [[n_rows, keys]] = sampled.selectExpr("count(*)", "sort_array(collect_list(key))").collect()
+    n_ranges = range_count(spark, n_rows)
+    return n_rows, [keys[no * len(keys) // n_ranges] if keys else 0 for no in range(1, n_ranges)]
 
 
 def _with_range(df: DataFrame, key: Column, cuts: list[str | None]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.columns import Names, literal, numeric_columns, quoted
 from tablewright.operators.cleaning import blank_non_finite
-from tablewright.operators.profiling import per_column
+from tablewright.operators.profiling import Measures, per_column
 from tablewright.operators.quantiles import QUARTILES, exact_quantiles
 
 
@@ -45,8 +45,11 @@ def fit_fences(
     }
 
 
-def count_outliers(df: DataFrame, fences: dict[str, Fences]) -> DataFrame:
-    """Per fenced column: its number of finite values, its quartiles and fences, and ``n_outliers``."""
+def count_outliers(df: DataFrame, fences: dict[str, Fences], also: Measures | None = None) -> DataFrame:
+    """Per fenced column: its number of finite values, its quartiles and fences, and ``n_outliers``.
+
+    Other measures of the finite values can ``also`` be taken in the same pass.
+    """
 
     def measures(name: str, value: str) -> dict[str, str]:
         fenced = fences.get(name, Fences())
@@ -54,14 +57,20 @@ def count_outliers(df: DataFrame, fences: dict[str, Fences]) -> DataFrame:
             "n_values": f"count({value})",
             **{label: literal(number) for label, number in fenced._asdict().items()},
             "n_outliers": f"count_if({fenced.exclude(value)})",
+            **(also(name, value) if also else {}),
         }
 
     return per_column(blank_non_finite(df), list(fences), measures)
 
 
-def outlier_summary(df: DataFrame, fences: dict[str, Fences]) -> DataFrame:
-    """Quartiles, fences and outlier counts of the columns that have outliers."""
-    return count_outliers(df, fences).where("n_outliers > 0").drop("n_values", "median")
+def outlier_summary(df: DataFrame, fences: dict[str, Fences], counts: DataFrame | None = None) -> DataFrame:
+    """Quartiles, fences and outlier counts of the columns that have outliers.
+
+    Given the ``counts`` of ``count_outliers``, the table is not read again.
+    """
+    counts = count_outliers(df, fences) if counts is None else counts
+    summary = counts.select("col_name", "q1", "q3", "lower_fence", "upper_fence", "n_outliers")
+    return summary.where("n_outliers > 0")
 
 
 def outlier_rows(df: DataFrame, fences: dict[str, Fences]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reports with a row per column. Each measures all columns in the same passes; ``key`` is not data."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -20,9 +21,11 @@ from tablewright.functions.columns import (
 from tablewright.operators.cleaning import blank_nan, blank_non_finite
 from tablewright.operators.frequencies import frequency_profile
 from tablewright.operators.quantiles import exact_quantiles
+from tablewright.runtime import small_table
 
 # 2**15 registers give a standard error of about 0.6%.
 SKETCH_PRECISION = 15
+TALLIES = "col_name string, n_rows long, n_distinct long, n_missing long"
 
 Measures = Callable[[str, str], dict[str, str]]
 
@@ -49,15 +52,38 @@ def overview(df: DataFrame, key: Names = ()) -> DataFrame:
     return per_column(df, data_columns(df, key), _shape_measures(df, key, n_rows="count(*)"))
 
 
-def distinct_counts(df: DataFrame, key: Names = ()) -> DataFrame:
-    """The ``overview`` with each column's exact number of distinct values other than null and NaN."""
+def column_tallies(df: DataFrame, key: Names = ()) -> tuple[int, DataFrame]:
+    """The number of rows, and the ``TALLIES`` for ``distinct_counts`` and ``missing_report``, in one pass."""
+    kinds = column_kinds(df, key)
+    # An infinity is a distinct value and yet a missing cell, so infinities get columns of their own.
+    flags = {name: f"_infinite_{name}" for name, kind in kinds.items() if kind == "float"}
+    flagged = df.withColumns({flags[name]: F.when(F.abs(column(name)) == math.inf, True) for name in flags})
+    profile = frequency_profile(flagged, [*kinds, *flags.values()]).drop("mode").collect()
+    n_values = {row.col_name: row.n_values for row in profile}
+    tallies = [
+        (name, n_rows, n_distinct, n_rows - n_present + n_values.get(flags.get(name), 0))
+        for name, n_rows, n_present, n_distinct in profile
+        if name in kinds
+    ]
+    return profile[0].n_rows if profile else 0, small_table(df.sparkSession, tallies, TALLIES).coalesce(1)
+
+
+def distinct_counts(df: DataFrame, key: Names = (), tallies: DataFrame | None = None) -> DataFrame:
+    """The ``overview`` with each column's exact number of distinct values other than null and NaN.
+
+    Given its ``column_tallies``, the table is not read again.
+    """
     names, shape = data_columns(df, key), _shape_measures(df, key, n_rows="coalesce(max(n_rows), 0)")
 
     def measures(name: str, value: str) -> dict[str, str]:
-        own_count = f"max(n_distinct) FILTER (WHERE col_name = {literal(name)})"
-        return {**shape(name, value), "n_distinct": f"coalesce({own_count}, 0)"}
+        return {**shape(name, value), "n_distinct": _own_count("n_distinct", name)}
+
+    return per_column(frequency_profile(df, names) if tallies is None else tallies, names, measures)
+
 
-    return per_column(frequency_profile(df, names), names, measures)
+def _own_count(count: str, name: str) -> str:
+    """The SQL for one column's count among rows per column; 0 if it has no row."""
+    return f"coalesce(max({count}) FILTER (WHERE col_name = {literal(name)}), 0)"
 
 
 def _shape_measures(df: DataFrame, key: Names, n_rows: str) -> Measures:
@@ -82,14 +108,22 @@ def approx_distinct_counts(df: DataFrame, key: Names = ()) -> DataFrame:
     return per_column(blank_nan(df), data_columns(df, key), measures)
 
 
-def missing_report(df: DataFrame, key: Names = (), threshold: float = 0.5) -> DataFrame:
-    """Count null, NaN and infinite cells, and flag columns whose share is strictly above the threshold."""
+def missing_report(
+    df: DataFrame, key: Names = (), threshold: float = 0.5, tallies: DataFrame | None = None
+) -> DataFrame:
+    """Count null, NaN and infinite cells, and flag columns whose share is strictly above the threshold.
 
-    def measures(_: str, value: str) -> dict[str, str]:
-        n_missing = f"count(*) - count({value})"
-        return {"n_missing": n_missing, "missing_rate": f"try_divide({n_missing}, count(*))"}
+    Given its ``column_tallies``, the table is not read again.
+    """
 
-    report = per_column(blank_non_finite(df), data_columns(df, key), measures)
+    def measures(name: str, value: str) -> dict[str, str]:
+        if tallies is None:
+            n_rows, n_missing = "count(*)", f"count(*) - count({value})"
+        else:
+            n_rows, n_missing = "max(n_rows)", _own_count("n_missing", name)
+        return {"n_missing": n_missing, "missing_rate": f"try_divide({n_missing}, {n_rows})"}
+
+    report = per_column(blank_non_finite(df) if tallies is None else tallies, data_columns(df, key), measures)
     return report.withColumn("is_high", F.coalesce(column("missing_rate") > threshold, F.lit(False)))
 
 
@@ -103,11 +137,18 @@ def missing_crosstab(df: DataFrame, by: str, key: Names = ()) -> DataFrame:
     )
 
 
-def negative_counts(df: DataFrame, key: Names = ()) -> DataFrame:
-    """Count finite values below zero, for the numeric columns that have any."""
-    finite, names = blank_non_finite(df), numeric_columns(df, key)
-    counts = per_column(finite, names, lambda _, value: {"n_negative": f"count_if({value} < 0)"})
-    return counts.where("n_negative > 0")
+def negative_measures(_: str, value: str) -> dict[str, str]:
+    return {"n_negative": f"count_if({value} < 0)"}
+
+
+def negative_counts(df: DataFrame, key: Names = (), counts: DataFrame | None = None) -> DataFrame:
+    """Count finite values below zero, for the numeric columns that have any.
+
+    ``counts`` from another pass that took the ``negative_measures`` along spare reading the table again.
+    """
+    if counts is None:
+        counts = per_column(blank_non_finite(df), numeric_columns(df, key), negative_measures)
+    return counts.select("col_name", "n_negative").where("n_negative > 0")
 
 
 def describe(df: DataFrame, key: Names = ()) -> DataFrame:

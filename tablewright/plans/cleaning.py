@@ -14,9 +14,9 @@ from tablewright.operators import cleaning, imputation, profiling, reshaping, sc
 from tablewright.operators.duplicates import drop_duplicates, duplicate_counts
 from tablewright.operators.iterative import fill_iterative
 from tablewright.operators.ordering import head
-from tablewright.operators.outliers import fit_fences, outlier_rows, outlier_summary
+from tablewright.operators.outliers import count_outliers, fit_fences, outlier_rows, outlier_summary
 from tablewright.plans.ingestion import ingest_files
-from tablewright.runtime import concurrently, materialize
+from tablewright.runtime import concurrently, materialize, small_table
 from tablewright.sources.csv_files import write_csv
 from tablewright.sources.delimited import RECORD_KEY
 from tablewright.sources.tables import OutputFolder
@@ -74,7 +74,10 @@ class Cleaned(NamedTuple):
 
 
 def clean(df: DataFrame, key: Names, steps: CleaningSteps) -> Cleaned:
-    """Apply the steps to a table whose rows ``key`` identifies and orders. Reports are computed when read."""
+    """Apply the steps to a table whose rows ``key`` identifies and orders.
+
+    Reports are computed when read, except for the fences and counts that ``report_outliers`` needs.
+    """
     key = as_list(key)
     wrangled = materialize(_wrangle(df, key, steps))
     reports = {
@@ -93,11 +96,16 @@ def clean(df: DataFrame, key: Names, steps: CleaningSteps) -> Cleaned:
 
 def value_reports(df: DataFrame, key: Names, with_outliers: bool = True) -> dict[str, DataFrame]:
     """Negative counts and, if asked for, the outliers per column and the rows that hold them."""
-    reports = {"negatives": profiling.negative_counts(df, key)}
-    if with_outliers:
-        fences = fit_fences(df, key)
-        reports |= {"outliers": outlier_summary(df, fences), "outlier_rows": outlier_rows(df, fences)}
-    return reports
+    if not with_outliers:
+        return {"negatives": profiling.negative_counts(df, key)}
+    fences = fit_fences(df, key)
+    counts = count_outliers(df, fences, also=profiling.negative_measures)
+    counts = small_table(df.sparkSession, counts.collect(), counts.schema).coalesce(1)
+    return {
+        "negatives": profiling.negative_counts(df, key, counts),
+        "outliers": outlier_summary(df, fences, counts),
+        "outlier_rows": outlier_rows(df, fences),
+    }
 
 
 def _wrangle(df: DataFrame, key: list[str], steps: CleaningSteps) -> DataFrame:

@@ -7,7 +7,7 @@ from tablewright.functions import text
 from tablewright.operators import cleaning, profiling, reshaping, schema
 from tablewright.operators.duplicates import drop_duplicates, duplicate_counts
 from tablewright.operators.imputation import fill_sequences
-from tablewright.operators.ordering import number_rows
+from tablewright.operators.ordering import count_and_cut, number_rows
 from tablewright.plans.cleaning import value_reports
 from tablewright.queries.datasets import BALANCES, BIRTHDAY_PARTS, ROW_ID, URL_PREFIX, accounts, load
 from tablewright.runtime import concurrently, materialize
@@ -106,16 +106,20 @@ def wrangle_and_tidy_accounts(spark: SparkSession, data_dir: str, output: str |
     Reports the duplicates, distinct values and gaps of the input, and negatives and outliers after filling.
     """
     out, rows = OutputFolder.for_job(spark, "wrangle_and_tidy_accounts", output), accounts(spark, data_dir)
+    parsed, (n_rows, tallies) = concurrently(
+        spark, lambda: materialize(_parsed(rows)), lambda: profiling.column_tallies(rows, ROW_ID)
+    )
+    n_kept, cuts = count_and_cut(parsed, ROW_ID, max_rows=n_rows)
     profile = {
-        "distinct_values": profiling.distinct_counts(rows, ROW_ID),
-        "missing": profiling.missing_report(rows, ROW_ID),
+        "distinct_values": profiling.distinct_counts(rows, ROW_ID, tallies),
+        "missing": profiling.missing_report(rows, ROW_ID, tallies=tallies),
+        "duplicates": duplicate_counts(rows, ROW_ID, sizes=(n_rows, n_kept)),
     }
-    parsed, _ = concurrently(spark, lambda: materialize(_parsed(rows)), lambda: out.write_reports(profile))
     complete = cleaning.drop_missing(parsed, ["account", "birthday"])
     filled, _ = concurrently(
         spark,
-        lambda: materialize(fill_sequences(complete, ACCOUNT_FILLS, ROW_ID)),
-        lambda: out.write_reports({"duplicates": duplicate_counts(rows, ROW_ID, deduplicated=parsed)}),
+        lambda: materialize(fill_sequences(complete, ACCOUNT_FILLS, ROW_ID, cuts=cuts)),
+        lambda: out.write_reports(profile),
     )
     tidy, _ = concurrently(
         spark,
