@@ -20,7 +20,8 @@ from tablewright.functions.columns import (
     struct_of,
 )
 from tablewright.operators.cleaning import blank_nan
-from tablewright.runtime import small_table
+from tablewright.operators.ordering import number_rows, range_count
+from tablewright.runtime import materialize, small_table
 
 
 def row_digest(df: DataFrame, key: Names = ()) -> Column:
@@ -46,6 +47,33 @@ def drop_duplicates(df: DataFrame, key: Names, subset: Names | None = None) -> D
     return firsts.select(columns(df.columns))
 
 
+def drop_and_renumber(df: DataFrame, key: str, name: str = "row_no") -> DataFrame:
+    """``drop_duplicates``, with a new column for each kept row's position from 0 in the order of ``key``.
+
+    The first rows are found among digests and numbered as bare keys, so the values are shuffled only once,
+    to meet their numbers. If a key is null or repeated it cannot stand for its row, and whole rows are used.
+    """
+    df = blank_nan(df)
+    [[n_rows, n_keys]] = df.agg(F.count("*"), F.count_distinct(column(key))).collect()
+    if n_keys < n_rows:
+        return number_rows(drop_duplicates(df, key), key, name, keys_like=df)
+    firsts = materialize(drop_duplicates(_digests(df, key), key).select(column(key)))
+    # A task holds the numbers of its own keys, so the number of tasks follows that of the rows.
+    n_tasks = range_count(df.sparkSession, n_rows)
+    numbers = number_rows(firsts, key, name).repartition(n_tasks, column(key)).hint("shuffle_hash")
+    # Adding zero turns -0.0 into 0.0, as grouping by the values does.
+    floats = [each for each, kind in column_kinds(df, key).items() if kind == "float"]
+    rows = df.withColumns({each: column(each) + F.lit(0).cast("float") for each in floats})
+    return rows.repartition(n_tasks, column(key)).join(numbers, key).select(columns([*df.columns, name]))
+
+
+def _digests(df: DataFrame, key: str) -> DataFrame:
+    """Each row's key and digest. Text goes in as bytes, so that malformed text keeps its differences."""
+    texts = [name for name, kind in column_kinds(df, key).items() if kind == "text"]
+    exact = df.withColumns({name: column(name).cast("binary") for name in texts})
+    return exact.select(column(key), row_digest(exact, key).alias("_digest"))
+
+
 def later_copies(df: DataFrame, key: str, by: Names = ()) -> DataFrame:
     """The ``by`` and ``key`` columns of the rows that repeat an earlier row of their group."""
     groups = columns(as_list(by))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import text
 from tablewright.operators import cleaning, profiling, reshaping, schema
-from tablewright.operators.duplicates import drop_duplicates, duplicate_counts
+from tablewright.operators.duplicates import drop_and_renumber, drop_duplicates, duplicate_counts
 from tablewright.operators.imputation import fill_sequences
-from tablewright.operators.ordering import count_and_cut, number_rows
+from tablewright.operators.ordering import count_and_cut
 from tablewright.plans.cleaning import value_reports
 from tablewright.queries.datasets import BALANCES, BIRTHDAY_PARTS, ROW_ID, URL_PREFIX, accounts, load
 from tablewright.runtime import concurrently, materialize
@@ -21,7 +21,7 @@ ACCOUNT_FILLS = {"checking": "forward", "savings": "backward", "credit_limit": "
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first of each set of equal rows, and renumber what is left in its old order."""
     rows = accounts(spark, data_dir)
-    numbered = number_rows(drop_duplicates(rows, ROW_ID), ROW_ID, "new_row_no", keys_like=rows)
+    numbered = drop_and_renumber(rows, ROW_ID, "new_row_no")
     return numbered.select(ROW_ID, "new_row_no", *rows.drop(ROW_ID).columns)
 
 

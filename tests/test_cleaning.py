@@ -1,3 +1,4 @@
+import re
 from datetime import datetime
 
 import pytest
@@ -5,11 +6,18 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tablewright.operators import cleaning, lookups, profiling, reshaping, schema
-from tablewright.operators.duplicates import drop_duplicates, duplicate_counts, later_copies
+from tablewright.operators.duplicates import (
+    drop_and_renumber,
+    drop_duplicates,
+    duplicate_counts,
+    later_copies,
+)
+from tablewright.operators.ordering import number_rows
 from tablewright.operators.outliers import fit_fences, outlier_rows, outlier_summary
 from tablewright.plans.cleaning import CleaningSteps, clean
+from tablewright.queries.cleaning import drop_duplicate_rows
 from tablewright.runtime import default_settings
-from tests.support import INF, NAN, assert_rows, table, values
+from tests.support import INF, NAN, assert_rows, plan_of, rows_of, table, values
 
 
 def texts(spark, *items):
@@ -88,6 +96,34 @@ def test_digests_tell_apart_exactly_the_rows_that_differ(spark):
     assert_rows(duplicate_counts(df, "id"), [(False, drop_duplicates(df, "id").count()), (True, 2)])
 
 
+@pytest.mark.parametrize(
+    "ids", [[9, 2, -4, 7, 5, 1, 8], [None, 2, -4, 7, 5, 1, 8], [2, 2, 3, 4, 2, 1, 8], []], ids=str
+)
+def test_renumbering_keeps_the_rows_that_comparing_values_keeps(spark, ids):
+    # The bytes that are not UTF-8 are made up for the test.
+    cells = [(b"a", None), (b"a", NAN), (b"", -0.0), (b"", 0.0), (b"", 0.0), (b"\xfe", INF), (b"\xff", INF)]
+    rows = [(key, *own) for key, own in zip(ids, cells, strict=False)]
+    df = table(spark, "`an.id` long, text binary, x float", rows).withColumn("text", F.expr("string(text)"))
+    expected, actual = (
+        result.withColumn("text", F.hex("text")).withColumn("sign", F.expr("string(x)"))
+        for result in (
+            number_rows(drop_duplicates(df, "an.id"), "an.id"),
+            drop_and_renumber(df, "an.id"),
+        )
+    )
+    assert actual.dtypes == expected.dtypes
+    assert_rows(actual.drop("row_no"), rows_of(expected.drop("row_no")))
+    assert values(actual, "an.id", "row_no") == values(expected, "an.id", "row_no")
+    assert values(actual, "row_no", "row_no") == list(range(4 if ids else 0))
+
+
+def test_dropping_copies_shuffles_the_values_once_and_broadcasts_no_keys(spark, awkward_dir):
+    result = drop_duplicate_rows(spark, awkward_dir)
+    plan = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*birthday", plan)) == 1
+    assert not re.search(r"BroadcastExchange\nInput .*row_id", plan) and "ShuffledHashJoin" in plan_of(result)
+
+
 def test_reports_on_a_table_without_numbers_are_empty(spark):
     df = texts(spark, "a")
     fences = fit_fences(df, "id")
